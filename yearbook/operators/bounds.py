@@ -1,0 +1,23 @@
+"""Size checks for the few things that are collected or broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from yearbook.errors import TooLargeError
+
+MAX_BROADCAST_ROWS = 500_000
+
+
+def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
+    """All rows of a table that has to be small. A larger one is an error, never cut short."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise TooLargeError(f"Found more than {max_rows:,} {what}.")
+    return rows
+
+
+def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a narrow table of at most `n_rows` rows if that is few; else it is shuffled."""
+    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
