@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import os
 from contextlib import contextmanager
@@ -15,11 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from yearbook.definitions import sql_definition
+from yearbook.jobs import JOBS
 from yearbook.sources.tables import SCHEMAS
 
 NAN = math.nan
 INF = math.inf
 
+# A line that crosses zero cancels large numbers, and a figure halfway between may be rounded either way.
+_TOLERANCES = {"forecast_series_trend": 1e-6, "publish_bundle": 1.01e-4}
+
 
 def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -86,6 +92,23 @@ def assert_same_rows(actual, expected, abs_tol: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_matches_definition(spark: SparkSession, name: str, data_dir: str | Path, output_dir: str) -> DataFrame:
+    """Run a job, check that it gives the columns and rows that its SQL does, and return its result."""
+    job = JOBS[name]
+    writes = "output_dir" in inspect.signature(job).parameters
+    result = job(spark, str(data_dir), **({"output_dir": output_dir} if writes else {}))
+    actual = result.toArrow()
+    expected = duckdb_over(data_dir).sql(sql_definition(name)).to_arrow_table()
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert_same_rows(actual, expected, _TOLERANCES.get(name, 1e-9))
+    return result
+
+
+def file_text(folder: str) -> str:
+    """The data files of a folder, one after the other in the order of their names."""
+    return "".join(path.read_bytes().decode() for path in sorted(Path(folder).glob("part-*")))
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -13,14 +13,16 @@ from yearbook.functions.values import parse_year
 # Cell texts that stand for "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "null")
 
-_NON_BLANK_LINE = r"(?dm)^(?:\A\x{FEFF})?+([ \t\r]*+[^\n]+?)\r?$"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _CELL_AFTER_COMMA = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _QUOTED_CELL = r'(?s)\A"(.*)"\z'
 
 
 def split_lines(content: Column) -> Column:
     """The non-blank lines of a file with LF or CRLF line ends, without a byte order mark."""
-    return F.regexp_extract_all(content, F.lit(_NON_BLANK_LINE))
+    text = F.concat(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit("\n"))
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.filter(lines, lambda line: line.rlike(r"[^ \t\r]"))
 
 
 def split_cells(line: Column) -> Column:

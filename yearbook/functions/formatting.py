@@ -15,7 +15,7 @@ _WHOLE_MAGNITUDE = 2.0**52
 
 def display_number(value: Column) -> Column:
     """A finite double's exact value to two places, halves to even, like `1,234,567.50`."""
-    exact = F.java_method(F.lit("scala.math.BigDecimal"), F.lit("exact"), value)
+    exact = _exact_digits(value)
     grouped = F.regexp_replace(exact, r"(?<=[0-9])(?=(?:[0-9]{3})+$)", ",")
     return (
         F.when(F.abs(value) < _ORDINARY_MAGNITUDE, F.format_number(value, 2))
@@ -35,13 +35,26 @@ def fixed_point(value: Column, places: int) -> Column:
     )
 
 
+def _exact_digits(value: Column) -> Column:
+    """All decimal digits of a large double. Spark's casts and formats stop after about seventeen."""
+    return F.java_method(F.lit("scala.math.BigDecimal"), F.lit("exact"), value)
+
+
 def _shortest_whole_number(value: Column) -> Column:
-    """Spell out a huge double. Java 17 prints 2e23 as 1.9999999999999998E23, so try fewer digits."""
-    forms = [F.format_string(f"%.{digits}e", F.abs(value)) for digits in (14, 15, 16)]
-    shortest = F.coalesce(*[F.when(form.try_cast("double") == F.abs(value), form) for form in forms[:-1]], forms[-1])
-    digits = F.replace(F.substring_index(shortest, "e", 1), F.lit("."))
-    length = F.substring_index(shortest, "e", -1).try_cast("int") + 1
-    return F.concat(F.when(value < 0, "-").otherwise(""), F.rpad(digits, length, "0"))
+    """A huge double with the fewest digits that still identify it. Java 17 gives 2e23 too many."""
+
+    def shortest(exact: Column) -> Column:
+        def candidates(n_digits: Column) -> Column:
+            head = F.left(exact, n_digits).try_cast("bigint")
+            nearest = head + (F.substring(exact, n_digits + 1, 1) >= "5").cast("int")
+            zeros = F.repeat(F.lit("0"), F.length(exact) - n_digits)
+            return F.array(F.concat(nearest, zeros), F.concat(head + 1, zeros))
+
+        texts = F.flatten(F.transform(F.expr("array(15, 16, 17)"), candidates))
+        return F.get(F.filter(texts, lambda text: text.try_cast("double") == F.abs(value)), 0)
+
+    digits = F.transform(F.array(_exact_digits(F.abs(value))), shortest)[0]
+    return F.concat(F.when(value < 0, "-").otherwise(""), digits)
 
 
 def sql_string(text: Column) -> Column:

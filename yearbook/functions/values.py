@@ -24,15 +24,22 @@ def has_value(value: Column | str) -> Column:
     return F.isnotnull(value) & ~F.isnan(value)
 
 
+def spells_number(text: Column) -> Column:
+    """True if the text is a finite decimal number."""
+    return text.rlike(DECIMAL_NUMBER) & is_finite(text.try_cast("double"))
+
+
+def spells_year(text: Column) -> Column:
+    """True if the text is one to four digits."""
+    return text.rlike(YEAR)
+
+
 def parse_number(text: Column) -> Column:
-    """The finite decimal number that `text` spells, else null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_NUMBER) & is_finite(number), number)
+    return F.when(spells_number(text), text.try_cast("double"))
 
 
 def parse_year(text: Column) -> Column:
-    """The year that `text` spells in one to four digits, else null."""
-    return F.when(text.rlike(YEAR), text.try_cast("int"))
+    return F.when(spells_year(text), text.try_cast("int"))
 
 
 def round_half_even(value: Column | str, places: int) -> Column:

@@ -39,7 +39,7 @@ def fit_two_way_effects(panel: DataFrame, column: str, years: YearRange) -> Data
 
 def _year_effects(entities: DataFrame, years: YearRange) -> np.ndarray:
     n_years = years.last - years.first + 1
-    weights = f"transform(sequence({years.first}, {years.last}), year -> if(array_contains(own, year), 1 / size(own), 0))"
+    weights = f"transform(sequence({years.first}, {years.last}), y -> if(array_contains(own, y), 1 / size(own), 0))"
     equations = (
         entities.selectExpr("*", "cells.year AS own")
         .selectExpr("cells", "entity_mean", f"{weights} AS weights")

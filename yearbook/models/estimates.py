@@ -1,4 +1,4 @@
-"""Predicting one indicator from the others, with rows held out to judge the result."""
+"""Predicting one indicator from the others, with rows held out to test the result."""
 
 from __future__ import annotations
 

@@ -47,7 +47,9 @@ def forecast_paths(panel: DataFrame, years: YearRange = YEARS, horizon: int = 5,
     histories = materialize(_summarize_histories(filter_years(panel, *years), names).join(groups, "entity", "left"))
     series = _with_peer_priors(_with_own_estimates(histories.fillna(_EVERYONE, ["cluster"])), years.last)
 
-    fields = "indicator, n_values, unit, last_year, level, level_var, walk_var, noise_var, peer_drift, surplus, precision"
+    fields = (
+        "indicator, n_values, unit, last_year, level, level_var, walk_var, noise_var, peer_drift, surplus, precision"
+    )
     entities = materialize(
         series.groupBy("entity", "cluster").agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS series"))
     )
@@ -62,7 +64,7 @@ def forecast_paths(panel: DataFrame, years: YearRange = YEARS, horizon: int = 5,
         .selectExpr(
             "*",
             f"level + (peer_drift + drifts[indicator]) * {steps} AS centre",
-            f"{literal(NormalDist().inv_cdf((1 + coverage) / 2))} * {spread} AS margin",
+            f"{_band_factor(coverage, names)} * {spread} AS margin",
         )
     )
     return paths.selectExpr(
@@ -83,7 +85,7 @@ def _summarize_histories(panel: DataFrame, names: Sequence[str]) -> DataFrame:
     values = panel.groupBy(*KEYS).agg(F.expr(f"array({means}) AS xs")).repartition("entity")
     series = "PARTITION BY entity, indicator"
     in_order = f"OVER ({series} ORDER BY year)"
-    is_signed = f"array({', '.join(str(scale_of(name) is SIGNED) for name in names)})[indicator]"
+    is_signed = _is_signed(names)
     is_spike = f"least(abs(x - before), abs(x - after)) > {_SPIKE} AND abs(before - after) < {_SPIKE}"
 
     def change(lag: int) -> str:
@@ -162,8 +164,9 @@ def _with_peer_priors(series: DataFrame, origin: int) -> DataFrame:
             F.expr("avg(unit) AS peer_unit"),
         )
     )
-    everyone = f"max(if(cluster = {_EVERYONE}, {{0}}, NULL)) OVER (PARTITION BY indicator)"
-    priors = priors.withColumns({name: F.expr(f"coalesce({name}, {everyone.format(name)})") for name in priors.columns[2:]})
+    or_everyones = f"coalesce({{0}}, max(if(cluster = {_EVERYONE}, {{0}}, NULL)) OVER (PARTITION BY indicator))"
+    priors = priors.withColumns({name: F.expr(or_everyones.format(name)) for name in priors.columns[2:]})
+    # There is one row per peer group and indicator.
     return series.join(F.broadcast(priors.fillna(0.0, ["peer_drift"])), ["cluster", "indicator"]).withColumns(
         {
             "surplus": F.expr("coalesce(slope - peer_drift, 0)"),
@@ -211,6 +214,21 @@ def _drift_shrinker(covariance: np.ndarray):
     return shrink
 
 
+def _band_factor(coverage: float, names: Sequence[str]) -> str:
+    """How many deviations a band reaches to either side.
+
+    The size of a signed series is known only from its own few values, which calls for Student's t.
+    """
+    z = NormalDist().inv_cdf((1 + coverage) / 2)
+    first, second = (z**3 + z) / 4, (5 * z**5 + 16 * z**3 + 3 * z) / 96
+    widening = f"{literal(first)} / greatest(n_values, 1) + {literal(second)} / pow(greatest(n_values, 1), 2)"
+    return f"({literal(z)} + if({_is_signed(names)}, {widening}, 0))"
+
+
+def _is_signed(names: Sequence[str]) -> str:
+    return f"array({', '.join(str(scale_of(name) is SIGNED) for name in names)})[indicator]"
+
+
 def _unscaled(value: str, names: Sequence[str]) -> str:
     positions: dict[str, list[str]] = {}
     for position, name in enumerate(names):

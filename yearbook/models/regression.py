@@ -20,8 +20,8 @@ from yearbook.models.scales import as_feature
 
 _MAX_DEVIATIONS = 5
 _RIDGE = 1e-3
-# Draws the common factor towards 0 where a row has only weak features, or none.
-_FACTOR_PRIOR = 0.05
+# No feature is trusted as if it had less than this share of variance of its own.
+_LEAST_NOISE = 0.01
 
 
 class _Feature(NamedTuple):
@@ -39,6 +39,8 @@ class LinearModel:
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the prediction as column `name`. It is finite whatever the features hold."""
+        if not self.features:
+            return df.withColumn(name, F.lit(self.intercept))
         terms = [f"{literal(weight)} * _filled[{i}]" for i, weight in enumerate(self.weights)]
         prediction = F.expr(" + ".join([literal(self.intercept), *terms]))
         return _with_filled_features(df, self.features).withColumn(name, prediction).drop("_filled")
@@ -46,37 +48,40 @@ class LinearModel:
 
 def fit_linear(training: DataFrame, features: Sequence[str], target: str, fallback: float) -> LinearModel:
     """Ridge regression of the finite column `target`. Without rows the model predicts `fallback`."""
-    moments = ", ".join(
-        f"struct(avg({x}), stddev_pop({x}), covar_pop({x}, {target}))" for x in map(as_feature, features)
-    )
-    target_mean, target_deviation, moments = training.selectExpr(
-        f"avg({target})", f"stddev_pop({target})", f"array({moments}) AS moments"
-    ).first()
+    values = training.selectExpr(f"{target} AS y", f"posexplode({_feature_array(features)}) AS (i, x)")
+    moments = values.groupBy("i").agg(
+        F.avg("x"), F.stddev_pop("x"), F.covar_pop("x", "y"), F.avg("y"), F.stddev_pop("y")
+    ).collect()
+    target_mean, target_deviation = moments[0][-2:] if moments else (fallback, 0.0)
     usable = [
-        _Feature(name, mean, deviation, max(-1.0, min(1.0, covariance / (deviation * target_deviation))))
-        for name, (mean, deviation, covariance) in zip(features, moments)
+        _Feature(features[i], mean, deviation, max(-1.0, min(1.0, covariance / (deviation * target_deviation))))
+        for i, mean, deviation, covariance, *_ in sorted(moments)
         if target_deviation and deviation and deviation > 1e-9 * abs(mean)
     ]
     if not usable:
-        return LinearModel([], [], fallback if target_mean is None else target_mean)
+        return LinearModel([], [], target_mean)
 
     examples = _with_filled_features(training, usable).select(array_to_vector("_filled").alias("features"), target)
     fitted = LinearRegression(labelCol=target, solver="normal", regParam=_RIDGE * target_deviation).fit(examples)
     return LinearModel(usable, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
+def _feature_array(names: Sequence[str]) -> str:
+    return f"array({', '.join(map(as_feature, names))})"
+
+
 def _with_filled_features(df: DataFrame, features: Sequence[_Feature]) -> DataFrame:
     """Add `_filled`: the features standardized, clipped and without gaps."""
-    scores = [f"({as_feature(f.name)} - {literal(f.mean)}) / {literal(f.deviation)}" for f in features]
-    clipped = [f"sign(_raw[{i}]) * least(abs(_raw[{i}]), {_MAX_DEVIATIONS})" for i in range(len(features))]
-    loadings = list(enumerate(literal(feature.loading) for feature in features))
-    signal = " + ".join(["0D", *[f"coalesce({loading} * _scores[{i}], 0)" for i, loading in loadings]])
-    evidence = " + ".join([literal(_FACTOR_PRIOR), *[f"nvl2(_scores[{i}], pow({w}, 2), 0)" for i, w in loadings]])
-    filled = [f"coalesce(_scores[{i}], {loading} * _factor)" for i, loading in loadings]
+    columns = {field: [getattr(feature, field) for feature in features] for field in _Feature._fields}
+    mean, deviation, loading = (f"{literal(columns[field])}[i]" for field in ("mean", "deviation", "loading"))
+    score = f"nvl2(x, greatest(-{_MAX_DEVIATIONS}, least({_MAX_DEVIATIONS}, (x - {mean}) / {deviation})), NULL)"
+    # The factor's expected value given the features at hand: near 0 if they say little about it.
+    weights = [(i, r / max(1 - r * r, _LEAST_NOISE), r) for i, r in enumerate(columns["loading"])]
+    signal = " + ".join(f"coalesce({literal(weight)} * _scores[{i}], 0)" for i, weight, _ in weights)
+    evidence = " + ".join(f"nvl2(_scores[{i}], {literal(weight * r)}, 0)" for i, weight, r in weights)
     return (
-        df.selectExpr("*", f"array({', '.join(scores)}) AS _raw")
-        .selectExpr("*", f"array({', '.join(clipped)}) AS _scores")
-        .selectExpr("*", f"({signal}) / ({evidence}) AS _factor")
-        .selectExpr("*", f"array({', '.join(filled)}) AS _filled")
-        .drop("_raw", "_scores", "_factor")
+        df.selectExpr("*", f"transform({_feature_array(columns['name'])}, (x, i) -> {score}) AS _scores")
+        .selectExpr("*", f"explode(array(({signal}) / (1 + {evidence}))) AS _factor")
+        .selectExpr("*", f"transform(_scores, (score, i) -> coalesce(score, {loading} * _factor)) AS _filled")
+        .drop("_scores", "_factor")
     )

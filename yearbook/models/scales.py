@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from yearbook.functions.sql_text import finite
+from yearbook.functions.sql_text import quote
 
 
 class Scale(NamedTuple):
-    """SQL templates that take a value `{0}` to the real line, null if it is implausible, and back."""
+    """SQL templates for a value `{0}`: whether it is plausible, its image on the real line, and back."""
 
+    plausible: str
     forward: str
     backward: str
 
 
-LOG = Scale("if({0} > 0, ln({0}), NULL)", "exp(least({0}, 700))")
+LOG = Scale("{0} > 0 AND {0} < double('inf')", "ln({0})", "exp(least({0}, 700))")
 # A logit, padded by half a point so that 0% and 100% stay finite.
 SHARE = Scale(
-    "if({0} BETWEEN 0 AND 100, ln(({0} + 0.5D) / (100.5D - {0})), NULL)",
+    "{0} >= 0 AND {0} <= 100",
+    "ln(({0} + 0.5D) / (100.5D - {0}))",
     "greatest(0, least(100, 101 / (1 + exp(-({0}))) - 0.5D))",
 )
-SIGNED = Scale("{0}", "{0}")
+SIGNED = Scale("abs({0}) < 1e15", "{0}", "{0}")
 
 _POSITIVE = ("total_population", "life_expectancy", "fertility_rate", "gdp_per_capita_usd")
 _SHARES = ("unemployment_rate", "literacy_rate", "poverty_national")
@@ -34,9 +36,13 @@ def scale_of(name: str) -> Scale:
 
 def scaled(name: str) -> str:
     """SQL for the column on its scale; null where it is missing or implausible."""
-    return scale_of(name).forward.format(finite(name))
+    return _if_plausible(name, scale_of(name).forward)
 
 
 def as_feature(name: str) -> str:
     """Like `scaled`, but percentages stay as they are: they relate linearly to most targets."""
-    return f"if({scaled(name)} IS NULL, NULL, {finite(name)})" if scale_of(name) is SHARE else scaled(name)
+    return _if_plausible(name, "{0}") if scale_of(name) is SHARE else scaled(name)
+
+
+def _if_plausible(name: str, template: str) -> str:
+    return f"if({scale_of(name).plausible}, {template}, NULL)".format(f"double({quote(name)})")

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from yearbook.errors import MissingInputError
 from yearbook.functions.sql_text import literal, quote
-from yearbook.functions.values import parse_number
 from yearbook.operators.bounds import collect_bounded
 from yearbook.operators.skew import salted_join
-from yearbook.sources.csv_files import file_rows, split_files
+from yearbook.sources.csv_files import dated_lines
 from yearbook.standards import KEYS, PanelRecipe
 from yearbook.storage.workspace import materialize
 
@@ -51,15 +50,13 @@ class MergedFiles:
         return self.rows.selectExpr(*KEYS, f"inline(concat({sources}))").where("value IS NOT NULL")
 
 
-def merge_files(source_files: DataFrame, recipe: PanelRecipe) -> MergedFiles:
-    """Full outer join of each entity's files on year; repeated years multiply.
+def merge_files(parsed: DataFrame, recipe: PanelRecipe) -> MergedFiles:
+    """Full outer join on year of each entity's files, as `parse_files` gives them; repeated years multiply.
 
-    Files without a year column and rows without a readable year are skipped, and cells that are not
-    finite numbers are missing.
+    Files without a year column and rows without a readable year are skipped.
     """
-    relevant = source_files.where(F.col("dataset").isin(recipe.datasets))
-    usable = split_files(relevant).where("year_position IS NOT NULL")
-    named = materialize(_with_published_names(usable, recipe))
+    relevant = parsed.where(F.col("dataset").isin(recipe.datasets))
+    named = materialize(_with_published_names(relevant.where("names IS NOT NULL").drop("problems"), recipe))
     names = _names_by_dataset(named, recipe.datasets)
     if not any(names.values()) and relevant.isEmpty():
         raise MissingInputError(f"There is no source file of {', '.join(recipe.datasets)}. Run the fetch stage first.")
@@ -68,37 +65,36 @@ def merge_files(source_files: DataFrame, recipe: PanelRecipe) -> MergedFiles:
     for source, dataset in enumerate(recipe.datasets):
         wanted = f"cast({literal(names[dataset])} AS array<string>)"
         positions = F.expr(f"transform({wanted}, name -> int(array_position(names, name)) - 1)")
-        rows = file_rows(named.where(F.col("dataset") == dataset).withColumn("positions", positions))
-        values = F.transform("positions", lambda position: parse_number(F.get("cells", position)))
-        sources.append(rows.where("year IS NOT NULL").select(*KEYS, values.alias(f"values_{source}")))
+        lines = dated_lines(named.where(F.col("dataset") == dataset).withColumn("positions", positions))
+        sources.append(lines.selectExpr(*KEYS, f"transform(positions, at -> get(numbers, at)) AS values_{source}"))
     return MergedFiles(salted_join(sources, KEYS), list(names.values()))
 
 
 def _with_published_names(files: DataFrame, recipe: PanelRecipe) -> DataFrame:
-    """Add `names`: for each header cell its name in the panel, or null for the year."""
+    """Replace each file's `names` by those that its columns have in the panel."""
     order = F.expr(f"array_position({literal(recipe.datasets)}, dataset)")
-    claims = files.select("entity", order.alias("source_no"), F.explode("header").alias("name"))
+    claims = files.select("entity", order.alias("source_no"), F.explode_outer("names").alias("name"))
     taken_before = ", ".join(
         f"struct({literal(dataset)} AS dataset, {literal(suffix)} AS suffix, "
         f"collect_set(name) FILTER (WHERE source_no < {source_no}) AS taken)"
         for source_no, (dataset, suffix) in enumerate(recipe.suffixes.items(), start=1)
     )
     taken = claims.groupBy("entity").agg(F.expr(f"array({taken_before}) AS taken")).select("entity", F.inline("taken"))
-    renames = F.create_map(*[F.lit(name) for pair in recipe.renames.items() for name in pair]).cast("map<string,string>")
+    pairs = ", ".join(literal(name) for pair in recipe.renames.items() for name in pair)
+    renames = F.expr(f"cast(map({pairs}) AS map<string, string>)")
 
     def published(name: Column) -> Column:
         suffixed = F.when(F.array_contains("taken", name), F.concat(name, "suffix"))
-        return F.when(name != "year", F.coalesce(suffixed, F.try_element_at(renames, name), name))
+        return F.coalesce(suffixed, F.try_element_at(renames, name), name)
 
     joined = files.join(taken, ["entity", "dataset"])
-    return joined.withColumn("names", F.transform("header", published)).drop("header", "taken", "suffix")
+    return joined.withColumn("names", F.transform("names", published)).drop("taken", "suffix")
 
 
 def _names_by_dataset(named: DataFrame, datasets: Iterable[str]) -> dict[str, list[str]]:
     """The names that each dataset supplies, in the order in which its files usually have them."""
     positions = (
         named.select("dataset", F.posexplode("names").alias("position", "name"))
-        .where("name IS NOT NULL")
         .groupBy("dataset", "name")
         .agg(F.avg("position").alias("position"))
     )

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from yearbook.functions.formatting import display_number
 from yearbook.functions.sql_text import finite, literal, quote, without_missing
-from yearbook.functions.values import is_finite, round_half_even, rounded_percent
+from yearbook.functions.values import round_half_even, rounded_percent
 from yearbook.operators.columns import indicator_columns, numeric_columns
 from yearbook.operators.quantiles import FIGURES, describe
 from yearbook.operators.reshape import melt
@@ -31,12 +31,13 @@ def profiled_fields(df: DataFrame, by: Sequence[str] = ()) -> list[StructField]:
 
 def dataset_overview(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`n_rows`, `n_columns`, `min_year` and `max_year`."""
-    return _shape_and_counts(df, by).drop("columns")
+    return df.groupBy(*by).agg(*_shape(df, by))
 
 
 def completeness(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per column: `ordinal`, `dtype`, `n_rows`, `non_null_count` and the unrounded `complete_pct`."""
-    counts = _shape_and_counts(df, by).select(*by, "n_rows", F.inline("columns"))
+    counts = df.groupBy(*by).agg(F.count("*").alias("n_rows"), _value_counts(df, by))
+    counts = counts.select(*by, "n_rows", F.inline("columns"))
     return counts.withColumn("complete_pct", F.expr("try_divide(100D * non_null_count, n_rows)"))
 
 
@@ -80,9 +81,8 @@ def build_dictionary(df: DataFrame, descriptions: DataFrame | None = None, by: S
 
 def column_statistics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per numeric column, over its finite values: count, mean, deviation, extremes, exact quartiles."""
-    values = melt(df, by, [name for name in numeric_columns(df) if name not in ("entity", *by)])
-    values = values.withColumn("value", F.when(is_finite("value"), F.col("value")))
-    return describe(values, [*by, "column_name"], find_crowded(df, by))
+    columns = [name for name in numeric_columns(df) if name not in ("entity", *by)]
+    return describe(df, by, columns, find_crowded(df, by))
 
 
 def round_statistics(statistics: DataFrame, places: int = 4) -> DataFrame:
@@ -99,7 +99,8 @@ def latest_figures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The largest finite value of each indicator in the greatest year, and its `display` text."""
     indicators = [name for name in indicator_columns(df) if name not in by]
     largest = [F.expr(f"max({finite(name)}) AS {quote(name)}") for name in indicators]
-    latest = latest_year(df, by).groupBy(*by, "year").agg(F.count("*"), *largest)
+    last = [F.expr(f"max_by({quote(name)}, year) AS {quote(name)}") for name in indicators]
+    latest = df.groupBy(*by, "year").agg(F.count("*"), *largest).groupBy(*by).agg(F.max("year").alias("year"), *last)
     return (
         melt(latest, [*by, "year"], indicators)
         .where("value IS NOT NULL")
@@ -110,7 +111,7 @@ def latest_figures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def entity_summaries(panel: DataFrame) -> DataFrame:
     """Per entity: its overview, `completeness` in percent by column, and its `latest_figures`."""
     by = ["entity"]
-    shape = _shape_and_counts(panel, by)
+    shape = panel.groupBy(*by).agg(*_shape(panel, by), _value_counts(panel, by))
     percentages = F.transform("columns.non_null_count", lambda filled: rounded_percent(filled, F.col("n_rows"), 1))
     figures = latest_figures(panel, by).groupBy(*by).agg(
         F.expr("map_from_entries(sort_array(collect_list(struct(column_name, display)))) AS latest_figures")
@@ -122,18 +123,20 @@ def entity_summaries(panel: DataFrame) -> DataFrame:
     )
 
 
-def _shape_and_counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The overview and, in `columns`, the count of values of every column: one pass for all."""
-    fields = profiled_fields(df, by)
+def _shape(df: DataFrame, by: Sequence[str]) -> list[Column]:
+    return [
+        F.count("*").alias("n_rows"),
+        F.lit(len(profiled_fields(df, by))).alias("n_columns"),
+        F.min("year").alias("min_year"),
+        F.max("year").alias("max_year"),
+    ]
+
+
+def _value_counts(df: DataFrame, by: Sequence[str]) -> Column:
+    """One aggregate, `columns`, that lists every column with its count of values."""
     columns = ", ".join(
         f"struct({literal(field.name)} AS column_name, {ordinal} AS ordinal, "
         f"{literal(field.dataType.simpleString())} AS dtype, count({without_missing(field)}) AS non_null_count)"
-        for ordinal, field in enumerate(fields, start=1)
-    )
-    return df.groupBy(*by).agg(
-        F.expr("count(1) AS n_rows"),
-        F.expr(f"{len(fields)} AS n_columns"),
-        F.expr("min(year) AS min_year"),
-        F.expr("max(year) AS max_year"),
-        F.expr(f"array({columns}) AS columns"),
+        for ordinal, field in enumerate(profiled_fields(df, by), start=1)
     )
+    return F.expr(f"array({columns}) AS columns")

@@ -143,6 +143,26 @@ def list_findings(panel: DataFrame, checks: Sequence[Check], by: Sequence[str] =
     return findings.where("rule IS NOT NULL")
 
 
+def report_text() -> Column:
+    """A row of a `validation_report` per entity, worded for people to read."""
+
+    def section(title: str, lines: str) -> str:
+        return f"'', '{title}', coalesce(nullif(array_join({lines}, '\\n'), ''), '  none')"
+
+    def findings(severity: str) -> str:
+        line = "format_string('  %s in %s: %d of %d rows', f.rule, f.column_name, f.n_bad, n_rows)"
+        return f"transform(filter(findings, f -> f.severity = '{severity}'), f -> {line})"
+
+    fill_rate = "format_string('  %s: %s%% (%s)', c.column_name, format_number(c.complete_pct, 1), c.grade)"
+    head = "format_string('%s: %d rows, %d columns, years %d to %d', entity, n_rows, n_columns, min_year, max_year)"
+    sections = [
+        section("Issues", findings(ISSUE)),
+        section("Warnings", findings(WARNING)),
+        section("Completeness", f"transform(completeness, c -> {fill_rate})"),
+    ]
+    return F.expr(f"concat_ws('\\n', {head}, {', '.join(sections)})")
+
+
 def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and repeated key: `n_rows`, and `n_versions`, the number of different rows among them."""
 
@@ -179,6 +199,7 @@ def summarize_rules(panel: DataFrame, rules: DataFrame, bad_cells: DataFrame) ->
         F.min("value").alias("min_bad"),
         F.max("value").alias("max_bad"),
     )
+    # `checked` has a row per panel column, so it is small whatever the data.
     counts = ["n_checked", "n_bad", "n_entities"]
     return (
         rules.join(F.broadcast(checked), "column_name", "left")

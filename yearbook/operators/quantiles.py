@@ -1,96 +1,140 @@
 """Descriptive statistics with exact quartiles, for groups of any size.
 
-Spark's exact `percentile` keeps all distinct values of a group in memory. For a crowded group we
-first find, with sketches, a narrow bracket that must contain each quartile, and then move every
-value outside the brackets onto a bracket's edge. No value crosses a quartile on the way, so the
-quartiles are unchanged, while few distinct values are left.
+A group that is known to be small is simply sorted. A crowded one is never gathered or sorted: a
+histogram tells which bucket holds each wanted rank, and that bucket alone is counted again more
+finely until one value is left. Only bucket counts are shuffled. It takes two passes over the values
+up to about a hundred million of them, and one more for each further factor of some thousands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearbook.functions.sql_text import finite, literal, quote
 from yearbook.operators.bounds import broadcast_if_small
+from yearbook.operators.reshape import melt
 from yearbook.operators.skew import group_limit
 from yearbook.storage.workspace import materialize
 
-FIGURES = ("mean", "std", "min", "q25", "q50", "q75", "max")
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+FIGURES = ("mean", "std", "min", *QUARTILES, "max")
 
-_QUARTILES = "array(0.25D, 0.5D, 0.75D)"
+# The first buckets are each about 2% wide, whatever the range of the values. The logarithm of a
+# double is above -750, so the buckets are in the order of their values.
+_MAGNITUDE_BUCKET = "if(value = 0, 0, sign(value) * floor((ln(abs(value)) + 750) * 50))"
+_FINER_BUCKETS = 4_096
 
-# One pass cuts a bracket into this many equally filled steps and keeps those around the quartile.
-# The margin is many times the sketch's error.
-_STEPS = 1_000
-_MARGIN_STEPS = 2
-_SKETCH_ACCURACY = 5 * _STEPS
-_LEAST_SHRINKAGE = 100
 
-_ONTO_BRACKETS = """
-    CASE WHEN value <= brackets[0].hi THEN greatest(value, brackets[0].lo)
-         WHEN value <= brackets[1].hi THEN greatest(value, brackets[1].lo)
-         WHEN value IS NOT NULL THEN least(greatest(value, brackets[2].lo), brackets[2].hi) END
-"""
-
-
-def describe(values: DataFrame, keys: Sequence[str], crowded: Column | None) -> DataFrame:
-    """Per group: `n_values` and the `FIGURES` of the column `value`, which is finite or null.
+def describe(df: DataFrame, by: Sequence[str], columns: Sequence[str], crowded: Column | None) -> DataFrame:
+    """Per group and `column_name`, over the finite values: `n_values` and the `FIGURES`.
 
     `std` is the sample deviation, and quartiles are interpolated linearly. `crowded` comes from
     `find_crowded` and picks the groups that are too large to hold in memory.
     """
-    keys = list(keys)
-    ranked = "value"
-    if crowded is not None:
-        brackets = _quartile_brackets(values.where(crowded & F.isnotnull("value")), keys)
-        values, ranked = values.join(brackets, keys, "left"), _ONTO_BRACKETS
-    return _summarize(values, keys, f"percentile({ranked}, {_QUARTILES})")
-
-
-def describe_roughly(values: DataFrame, keys: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Like `describe` in a single pass: a quartile's rank may be off by `rank_error` of the group."""
-    return _summarize(values, list(keys), f"percentile_approx(value, {_QUARTILES}, {round(1 / rank_error)})")
+    if crowded is None:
+        return _describe_by_sorting(df, by, columns).drop("n_rows")
+    values = melt(df.where(crowded), by, columns).withColumn("value", F.expr(finite("value")))
+    small = _describe_by_sorting(df.where(~crowded), by, columns).where("n_rows > 0").drop("n_rows")
+    return small.unionByName(_describe_by_counting(values, [*by, "column_name"]))
+
+
+def estimate_quartiles(values: DataFrame, by: Sequence[str], rank_error: float = 0.001) -> DataFrame:
+    """In a single pass over `value`: exact count and extremes, and quartiles off by at most `rank_error`."""
+    sketch = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
+    quartiles = [sketch[position].alias(name) for position, name in enumerate(QUARTILES)]
+    return values.groupBy(*by).agg(
+        F.count("value").alias("n_values"), F.min("value").alias("min"), *quartiles, F.max("value").alias("max")
+    )
 
 
-def _summarize(values: DataFrame, keys: list[str], quartiles: str) -> DataFrame:
-    figures = ["avg(value)", "stddev_samp(value)", "min(value)", *[f"{quartiles}[{i}]" for i in range(3)], "max(value)"]
-    return values.groupBy(*keys).agg(
-        F.expr("count(value) AS n_values"), *[F.expr(f"{figure} AS {name}") for figure, name in zip(figures, FIGURES)]
+def _describe_by_sorting(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    lists = ", ".join(f"struct({literal(name)} AS column_name, collect_list({finite(name)}) AS xs)" for name in columns)
+    figures = [f"{_quartile(share, 'get(xs, int({}))')} AS {name}" for name, share in QUARTILES.items()]
+    total = "aggregate(xs, 0D, (sum, x) -> sum + x)"
+    mean = f"if(get(xs, 0) = try_element_at(xs, -1), xs[0], try_divide({total}, n_values))"
+    squares = "aggregate(xs, 0D, (sum, x) -> sum + (x - mean) * (x - mean))"
+    std = f"if(n_values > 1, sqrt({squares} / (n_values - 1)), NULL)"
+    return (
+        df.groupBy(*by)
+        .agg(F.expr("count(1) AS n_rows"), F.expr(f"array({lists}) AS lists"))
+        .select(*by, "n_rows", F.inline("lists"))
+        .selectExpr(*by, "n_rows", "column_name", "sort_array(xs) AS xs", "bigint(size(xs)) AS n_values")
+        .selectExpr("*", f"{mean} AS mean")
+        .selectExpr("*", f"{std} AS std", "get(xs, 0) AS min", *figures, "try_element_at(xs, -1) AS max")
+        .drop("xs")
     )
 
 
-def _quartile_brackets(values: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group, `brackets`: three `(lo, hi)` with at most the group limit of values inside each."""
-    bracketed = values.selectExpr("*", f"{_QUARTILES} AS shares", "double('-inf') AS lo", "double('inf') AS hi")
-    while True:
-        brackets = materialize(_narrow(bracketed, keys))
-        n_brackets, widest = brackets.agg(F.count("*"), F.max("n_inside")).first()
-        if (widest or 0) // _LEAST_SHRINKAGE <= group_limit(values.sparkSession):
-            break
-        narrowed = brackets.selectExpr(*keys, "array(share) AS shares", "lo", "hi")
-        bracketed = values.join(broadcast_if_small(narrowed, n_brackets), keys)
-    per_group = brackets.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(share, lo, hi))) AS brackets"))
-    return broadcast_if_small(per_group, n_brackets)
-
-
-def _narrow(bracketed: DataFrame, keys: list[str]) -> DataFrame:
-    """One pass: a tighter `lo` and `hi` for each share. `n_inside` counts the bracket as it was."""
-    inside = "if(value > lo AND value < hi, value, NULL)"
-    steps = f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})"
-    sketches = bracketed.groupBy(*keys, "shares", "lo", "hi").agg(
-        F.expr("count(1) AS n"),
-        F.expr("count_if(value <= lo) AS n_below"),
-        F.expr(f"count({inside}) AS n_inside"),
-        F.expr(f"percentile_approx({inside}, {steps}, {_SKETCH_ACCURACY}) AS cuts"),
+def _describe_by_counting(values: DataFrame, keys: list[str]) -> DataFrame:
+    moments = [F.avg("value").alias("bucket_mean"), F.var_pop("value").alias("bucket_var")]
+    group = Window.partitionBy(*keys)
+    histogram = materialize(
+        _histogram(values, keys, _MAGNITUDE_BUCKET, *moments)
+        .withColumn("n_values", F.sum("size").over(group))
+        .withColumn("mean", F.sum(F.expr("bucket_mean * try_divide(size, n_values)")).over(group))
     )
-    first_step = f"floor(try_divide(floor(share * (n - 1)) - n_below, n_inside) * {_STEPS}) - {_MARGIN_STEPS}"
-    last_step = f"ceil(try_divide(ceil(share * (n - 1)) - n_below + 1, n_inside) * {_STEPS}) + {_MARGIN_STEPS}"
-    return sketches.withColumn("share", F.explode("shares")).selectExpr(
-        *keys,
-        "share",
-        "n_inside",
-        f"if({first_step} >= 0, cuts[least({first_step}, {_STEPS})], lo) AS lo",
-        f"if({last_step} <= {_STEPS}, cuts[greatest({last_step}, 0)], hi) AS hi",
+    summary = histogram.groupBy(*keys, "n_values", "mean").agg(
+        F.expr("sqrt(try_divide(sum(size * (bucket_var + pow(bucket_mean - mean, 2))), n_values - 1)) AS std"),
+        F.min("lo").alias("min"),
+        F.max("hi").alias("max"),
+    )
+    ranks = ", ".join(f"floor({_position(share)}), ceil({_position(share)})" for share in QUARTILES.values())
+    wanted = histogram.withColumn("rank", F.expr(f"explode(array_distinct(array({ranks})))"))
+    found = _values_at_ranks(values, keys, _enter_bucket(wanted.withColumn("offset", F.col("rank")), keys))
+    figures = [f"{_quartile(share, 'at_rank[{}]')} AS {name}" for name, share in QUARTILES.items()]
+    return _join(summary, found, keys, "left").selectExpr(*keys, "n_values", "mean", "std", "min", *figures, "max")
+
+
+def _values_at_ranks(values: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
+    """Per group, the map `at_rank`. A target is at `offset` among the `size` values from `lo` to `hi`."""
+    finer_bucket = f"""
+        if(range_size <= {group_limit(values.sparkSession)}, value,
+           floor((value - range_lo) / (range_hi - range_lo) * {_FINER_BUCKETS}))
+    """
+    while True:
+        targets = materialize(targets)
+        pending = targets.where("lo < hi").selectExpr(
+            *keys, "rank", "offset", "lo AS range_lo", "hi AS range_hi", "size AS range_size"
+        )
+        n_pending = pending.count()
+        if n_pending == 0:
+            return targets.groupBy(*keys).agg(F.expr("map_from_entries(collect_list(struct(rank, lo))) AS at_rank"))
+        ranges = broadcast_if_small(pending.drop("rank", "offset").distinct(), n_pending)
+        inside = _join(values, ranges, keys).where("value BETWEEN range_lo AND range_hi")
+        finer = _join(_histogram(inside, [*keys, "range_lo"], finer_bucket), pending, [*keys, "range_lo"])
+        targets = targets.where("lo = hi").unionByName(_enter_bucket(finer, keys))
+
+
+def _histogram(values: DataFrame, keys: list[str], bucket: str, *extras: Column) -> DataFrame:
+    """Per group and bucket: its `size`, its extremes `lo` and `hi`, and the number of values `before` it."""
+    buckets = values.groupBy(*keys, F.expr(bucket).alias("bucket")).agg(
+        F.count("value").alias("size"), F.min("value").alias("lo"), F.max("value").alias("hi"), *extras
     )
+    return buckets.withColumn("before", F.sum("size").over(Window.partitionBy(*keys).orderBy("bucket")) - F.col("size"))
+
+
+def _enter_bucket(candidates: DataFrame, keys: list[str]) -> DataFrame:
+    inside = candidates.where("offset >= before AND offset < before + size")
+    return inside.selectExpr(*keys, "rank", "offset - before AS offset", "size", "lo", "hi")
+
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on keys that may be null, as group keys may."""
+    same = " AND ".join(f"l.{quote(key)} <=> r.{quote(key)}" for key in keys)
+    added = [f"r.{name}" for name in right.columns if name not in keys]
+    return left.alias("l").join(right.alias("r"), F.expr(same), how).selectExpr("l.*", *added)
+
+
+def _position(share: float) -> str:
+    """SQL for where a quantile lies among the sorted values, counted from 0."""
+    return f"({share}D * (n_values - 1))"
+
+
+def _quartile(share: float, value_at: str) -> str:
+    """SQL that interpolates between the two nearest ranks, given a template for the value at a rank."""
+    position = _position(share)
+    below, above = (value_at.format(f"{side}({position})") for side in ("floor", "ceil"))
+    return f"if({below} = {above}, {below}, {below} * (ceil({position}) - {position}) + {above} * ({position} % 1))"

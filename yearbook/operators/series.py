@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearbook.functions.sql_text import literal
 from yearbook.functions.values import has_value, is_finite
 from yearbook.operators.selection import drop_missing, filter_years
 from yearbook.standards import YearRange
@@ -65,7 +66,8 @@ def find_gaps(observations: DataFrame, years: YearRange) -> DataFrame:
     return (
         neighbours.withColumn("after", F.expr("get(years, position + 1)"))
         .where("after > before + 1")
-        .selectExpr("entity", "code", "before + 1 AS gap_start", "after - 1 AS gap_end", "after - before - 1 AS n_years")
+        .selectExpr("entity", "code", "before + 1 AS gap_start", "after - 1 AS gap_end")
+        .withColumn("n_years", F.expr("gap_end - gap_start + 1"))
     )
 
 
@@ -90,6 +92,25 @@ def growth_rates(cells: DataFrame) -> DataFrame:
     )
 
 
+def find_slips(cells: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """Cells that would fit between their neighbours but for the sign or a power of ten.
+
+    The years before and after must agree within `tolerance`; their mean is `expected`. The cell must
+    lie as close to `factor` times that, where `factor` is -1 (`kind` sign) or a power of ten (unit).
+    """
+    series = Window.partitionBy("entity", "code").orderBy("year")
+    following = F.when(F.lead("year").over(series) == F.col("year") + 1, F.lead("value").over(series))
+    return (
+        with_previous_value(cells)
+        .withColumn("expected", F.col("previous_value") / 2 + following / 2)
+        .where(f"2 * abs(previous_value - expected) <= {literal(tolerance)} * abs(expected)")
+        .withColumn("ratio", F.try_divide("value", "expected"))
+        .withColumn("factor", F.expr("if(ratio < 0, -1, pow(10, rint(log10(ratio))))"))
+        .where(f"factor != 1 AND abs(try_divide(ratio, factor) - 1) <= {literal(tolerance)}")
+        .selectExpr(*CELL, "value", "expected", "factor", "if(factor < 0, 'sign', 'unit') AS kind")
+    )
+
+
 def code_coverage(observations: DataFrame, catalog_rows: DataFrame) -> DataFrame:
     """Per code in the log or the catalog: how much data it has, and its `state`."""
     valued_year = F.when(has_value("value"), F.col("year"))

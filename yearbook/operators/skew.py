@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.functions.sql_text import quote
+
 GROUP_LIMIT_SETTING = "spark.yearbook.maxGroupRows"
 
 _DEFAULT_GROUP_LIMIT = 100_000
@@ -54,10 +56,11 @@ def salted_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str = "fu
         return reduce(lambda left, right: left.join(right, keys, how), frames)
 
     n_salts = min(math.ceil(heavy[0]["n_joined"] / group_limit(frames[0].sparkSession)), _MAX_SALTS)
+    can_match = F.expr(" AND ".join(f"{quote(key)} IS NOT NULL" for key in keys))
     salted = []
     for side, frame in enumerate(frames):
         leads = key_hash.isin([row["key"] for row in heavy if row["leader"] == side])
-        follows = key_hash.isin([row["key"] for row in heavy if row["leader"] != side])
+        follows = key_hash.isin([row["key"] for row in heavy if row["leader"] != side]) & can_match
         # Exact copies differ only in where they lie; unlike a random salt, that survives a retry.
         dealt = F.pmod(F.xxhash64("*", F.spark_partition_id()), F.lit(n_salts))
         marked = frame.withColumns({"_salt": F.when(leads, dealt).otherwise(0), f"_original_{side}": ~follows})

@@ -10,9 +10,8 @@ from yearbook.operators.ordering import rank_descending
 from yearbook.operators.selection import filter_years
 from yearbook.operators.series import growth_rates, latest_cells
 from yearbook.operators.skew import find_crowded
-from yearbook.plans.series.alignment import load_series
 from yearbook.sources.catalog import Catalog
-from yearbook.sources.tables import load_table
+from yearbook.sources.tables import load_series, load_table
 from yearbook.standards import YEARS
 
 

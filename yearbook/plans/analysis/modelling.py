@@ -12,9 +12,8 @@ from yearbook.models.peers import peer_groups
 from yearbook.models.trends import backtest_next_year, project_trends
 from yearbook.operators.selection import filter_years
 from yearbook.operators.series import latest_cells
-from yearbook.plans.series.alignment import load_series
 from yearbook.sources.catalog import Catalog
-from yearbook.sources.tables import load_table
+from yearbook.sources.tables import load_series, load_table
 from yearbook.standards import DEVELOPMENT_FEATURES, KEYS, RECENT_YEARS, YEARS
 
 
@@ -40,7 +39,7 @@ def predict_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_missing_literacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the sparsely reported literacy rate, with every fifth year held out to judge by."""
+    """Estimate the sparsely reported literacy rate, with every fifth year held out as a test."""
     return estimate_percentage(filter_years(load_table(spark, data_dir, "panel"), *YEARS), "literacy_rate")
 
 

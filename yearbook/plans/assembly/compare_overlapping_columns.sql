@@ -11,7 +11,8 @@ WITH cells AS (
 )
 SELECT *, if(main_value IS NULL, 'only_side', 'differs') AS kind
 FROM (
-    SELECT entity, year, column_name, max(value) FILTER (is_main) AS main_value, max(value) FILTER (NOT is_main) AS side_value
+    SELECT entity, year, column_name, max(value) FILTER (is_main) AS main_value,
+           max(value) FILTER (NOT is_main) AS side_value
     FROM cells WHERE year IS NOT NULL AND isfinite(value) GROUP BY ALL
 )
 WHERE side_value IS NOT NULL AND side_value IS DISTINCT FROM main_value

@@ -1,7 +1,8 @@
 -- The text of each cell of the raw files. Row 0 is the header.
 WITH lines AS (
     SELECT file_path, entity, dataset, unnest(kept) AS line, generate_subscripts(kept, 1) - 1 AS row_no
-    FROM (SELECT *, list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: trim(l) <> '') AS kept FROM source_files)
+    FROM (SELECT *, list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: trim(l) <> '') AS kept
+        FROM source_files)
 ), cells AS (
     SELECT file_path, entity, dataset, row_no, unnest(parts) AS cell, generate_subscripts(parts, 1) AS ordinal
     FROM (SELECT *, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS parts FROM lines)

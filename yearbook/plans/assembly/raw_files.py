@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators.file_merge import merge_files
 from yearbook.sinks.bundle import PROCESSED_FOLDER, publish_panel
-from yearbook.sources.csv_files import infer_column_types, inventory, read_cells, unreadable_parts
+from yearbook.sources.csv_files import infer_column_types, inventory, parse_files, read_cells, unreadable_parts
 from yearbook.sources.tables import load_descriptions, load_table
 from yearbook.standards import SINGLE_RUN
 from yearbook.storage.editions import new_edition
-from yearbook.storage.workspace import output_folder
+from yearbook.storage.workspace import materialize, output_folder
 
 
 def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def infer_source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_source_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the files into typed long cells, and quarantine unreadable files, rows and cells."""
-    files = load_table(spark, data_dir, "source_files", spread=True)
+    files = _parse_once(spark, data_dir)
     with new_edition(spark, f"{output_folder(spark, output_dir)}/quarantine/source_files") as edition:
         edition.write("unreadable", unreadable_parts(files))
     return read_cells(files)
@@ -33,9 +33,13 @@ def read_source_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def process_source_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each entity's files by year and publish the panel; return its cells that have a value."""
-    files = load_table(spark, data_dir, "source_files", spread=True)
+    files = _parse_once(spark, data_dir)
     merged = merge_files(files, SINGLE_RUN)
     with new_edition(spark, f"{output_folder(spark, output_dir)}/{PROCESSED_FOLDER}") as edition:
         edition.write("skipped", unreadable_parts(files), "json")
         publish_panel(edition, merged.panel(), load_descriptions(spark, data_dir))
     return merged.cells()
+
+
+def _parse_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(parse_files(load_table(spark, data_dir, "source_files", spread=True)))

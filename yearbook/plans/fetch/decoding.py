@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearbook.sources import responses
 from yearbook.sources.landing import land_bodies, newest_bodies, scan_landed_bodies
 from yearbook.sources.responses import SERIES
-from yearbook.sources.tables import load_table
+from yearbook.sources.tables import load_payloads, load_table
 from yearbook.storage.editions import new_edition
 from yearbook.storage.workspace import materialize, output_folder
 
 
-def load_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "payloads", spread=True)
-
-
 def scan_landed_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land each page's newest body in keyed folders, and fingerprint what is read back from there."""
     root = f"{output_folder(spark, output_dir)}/landing"
@@ -48,15 +45,18 @@ def current_series_values(spark: SparkSession, data_dir: str, output_dir: str |
     """Store every provider's series as last fetched in one long table, in folders by provider."""
     items = responses.current_items(load_payloads(spark, data_dir))
     values = responses.average_items(items, [*SERIES, "request_id"])
+    values = values.select(*SERIES, "year", "value", "n_items", "request_id")
     with new_edition(spark, f"{output_folder(spark, output_dir)}/raw/series") as edition:
-        edition.write("values", values.select(*SERIES, "year", "value", "n_items", "request_id"), partition_by=["provider"])
+        edition.write("values", values, partition_by=["provider"])
     return edition.read("values")
 
 
 def classify_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every response its outcome, and set bad responses and rejected items aside for inspection."""
-    decoded = materialize(responses.decode_responses(load_payloads(spark, data_dir)))
+    classified = materialize(responses.classify(responses.decode_responses(load_payloads(spark, data_dir))))
+    is_bad = F.col("outcome").isin(responses.FAILED, responses.MALFORMED)
     with new_edition(spark, f"{output_folder(spark, output_dir)}/quarantine/responses") as edition:
-        edition.write("responses", responses.faulty_responses(decoded, [responses.FAILED, responses.MALFORMED]))
-        edition.write("items", responses.rejected_items(decoded))
-    return responses.classify(decoded)
+        edition.write("responses", classified.where(is_bad).drop("rejected", "n_usable"))
+        edition.write("items", classified.select("response_id", *SERIES, F.inline("rejected")))
+    n_rejected = F.size("rejected").cast("bigint").alias("n_rejected")
+    return classified.select("response_id", "provider", "outcome", "n_usable", n_rejected)

@@ -13,9 +13,9 @@ from yearbook.operators.ingest import build_manifest, rows_per_source, wide_sour
 from yearbook.operators.reshape import melt
 from yearbook.operators.selection import drop_missing, union_all
 from yearbook.operators.series import summarize_series
-from yearbook.plans.fetch.decoding import load_payloads
 from yearbook.sources.catalog import Catalog
 from yearbook.sources.responses import decode_responses, faulty_responses
+from yearbook.sources.tables import load_payloads
 from yearbook.standards import MID_YEAR, SINGLE_RUN, STAGED_RUN, THEMES, YEARS, YearRange
 from yearbook.storage.editions import Draft, Edition, new_edition
 from yearbook.storage.workspace import materialize, output_folder
@@ -75,7 +75,9 @@ def ingest_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return edition.read("manifest").select("entity", F.inline("sources"), "fetched_at")
 
 
-def refresh_source(decoded: DataFrame, catalog: Catalog, dataset: str, root: str, years: YearRange = YEARS) -> DataFrame:
+def refresh_source(
+    decoded: DataFrame, catalog: Catalog, dataset: str, root: str, years: YearRange = YEARS
+) -> DataFrame:
     """Replace the source stored under `root` with what the decoded responses give, and return it."""
     with new_edition(decoded.sparkSession, root) as edition:
         edition.write(dataset, wide_source(decoded, catalog, dataset, years))

@@ -12,7 +12,8 @@ WITH documents AS (
     )
 ), parts AS (
     SELECT origin, page_id, place,
-           regexp_extract(element, '(?is)^<a(?:"[^"]*"|''[^'']*''|[^>])*?\shref\s*=\s*("[^"]*"|''[^'']*''|[^\s>]+)', 1) AS target,
+           regexp_extract(element, '(?is)^<a(?:"[^"]*"|''[^'']*''|[^>])*?\shref\s*=\s*("[^"]*"|''[^'']*''|[^\s>]+)',
+               1) AS target,
            regexp_split_to_array(element, '<(?:"[^"]*"|''[^'']*''|[^>])*>') AS nodes
     FROM tags
 ), decoded AS (
@@ -22,6 +23,8 @@ WITH documents AS (
                     .replace('&quot;', '"').replace('&#x27;', '''').replace('&amp;', '&')) AS pieces
     FROM parts WHERE target <> ''
 )
-SELECT origin, page_id, (row_number() OVER (PARTITION BY origin, page_id ORDER BY place) - 1)::INT AS pos, pieces[1] AS href,
-       array_to_string(list_transform(pieces[2:], lambda node: regexp_replace(node, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), '') AS text
+SELECT origin, page_id, (row_number() OVER (PARTITION BY origin, page_id ORDER BY place) - 1)::INT AS pos,
+       pieces[1] AS href,
+       array_to_string(list_transform(pieces[2:], lambda node: regexp_replace(node, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')),
+           '') AS text
 FROM decoded

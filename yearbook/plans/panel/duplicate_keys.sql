@@ -2,7 +2,8 @@
 WITH main_rows AS (
     SELECT entity, year, nullif(COLUMNS(* EXCLUDE (entity, year))::VARCHAR, 'nan')::DOUBLE AS "\0" FROM source_main
 ), population AS (
-    SELECT entity, year, nullif(COLUMNS(* EXCLUDE (entity, year))::VARCHAR, 'nan')::DOUBLE AS "\0" FROM source_population
+    SELECT entity, year, nullif(COLUMNS(* EXCLUDE (entity, year))::VARCHAR, 'nan')::DOUBLE AS "\0"
+    FROM source_population
 ), housing AS (
     SELECT entity, year, nullif(COLUMNS(* EXCLUDE (entity, year))::VARCHAR, 'nan')::DOUBLE AS "\0" FROM source_housing
 ), counted AS (

@@ -1,5 +1,6 @@
 SELECT entity, year,
-       'INSERT INTO "panel" (' || (SELECT string_agg('"' || column_name || '"', ', ') FROM (DESCRIBE panel)) || ') VALUES ('
+       'INSERT INTO "panel" ('
+       || (SELECT string_agg('"' || column_name || '"', ', ') FROM (DESCRIBE panel)) || ') VALUES ('
        || concat_ws(', ',
            '''' || replace(entity, '''', '''''') || '''',
            year,
@@ -8,4 +9,7 @@ SELECT entity, year,
            coalesce(upper(provisional::VARCHAR), 'NULL'),
            coalesce('''' || replace(note, '''', '''''') || '''', 'NULL'))
        || ');' AS statement
-FROM (SELECT entity, year, provisional, note, [*COLUMNS(* EXCLUDE (entity, year, provisional, note))] AS figures FROM panel)
+FROM (
+    SELECT entity, year, provisional, note, [*COLUMNS(* EXCLUDE (entity, year, provisional, note))] AS figures
+    FROM panel
+)

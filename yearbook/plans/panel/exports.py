@@ -8,7 +8,7 @@ from yearbook.operators.columns import missing_to_null, nan_to_null
 from yearbook.operators.ordering import sort_rows
 from yearbook.operators.quantiles import FIGURES
 from yearbook.sinks.bundle import DICTIONARY, PANEL, STATISTICS, write_bundle
-from yearbook.sinks.sql_script import column_definitions, create_table_statement, insert_statement, write_sql_script
+from yearbook.sinks.sql_script import column_definitions, insert_statement, write_definition, write_inserts
 from yearbook.sources.tables import load_descriptions, load_table
 from yearbook.standards import KEYS
 from yearbook.storage.editions import new_edition
@@ -26,7 +26,8 @@ def export_sql_inserts(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Export the whole panel as a table definition and inserts; return each row's statement."""
     panel = load_table(spark, data_dir, "panel")
     with new_edition(spark, f"{output_folder(spark, output_dir)}/exports/script") as edition:
-        write_sql_script(edition, sort_rows(panel), PANEL)
+        write_inserts(edition, sort_rows(panel), PANEL)
+        write_definition(edition, column_definitions(panel, as_inserted=True), PANEL)
     return panel.select(*KEYS, insert_statement(panel, PANEL))
 
 
@@ -34,11 +35,13 @@ def infer_sql_schema(spark: SparkSession, data_dir: str, output_dir: str | None
     """Derive and write a SQL table definition that fits the panel's actual values."""
     definitions = materialize(column_definitions(load_table(spark, data_dir, "panel")))
     with new_edition(spark, f"{output_folder(spark, output_dir)}/exports/definition") as edition:
-        edition.write_text("create_table.sql", create_table_statement(definitions, PANEL))
+        write_definition(edition, definitions, PANEL)
     return definitions
 
 
-def publish_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+def publish_bundle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Publish the panel, its dictionary and its statistics together; return the last two side by side."""
     panel = nan_to_null(load_table(spark, data_dir, "panel"))
     with new_edition(spark, f"{output_folder(spark, output_dir)}/exports/bundle") as edition:

@@ -52,6 +52,13 @@ def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.list_findings(panel, quality.standard_checks(panel), ["entity"])
 
 
+def validation_report_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word each entity's validation report as plain text, ready to send to whoever supplied the figures."""
+    panel = load_table(spark, data_dir, "panel")
+    reports = quality.validation_report(panel, quality.standard_checks(panel), ["entity"])
+    return reports.select("entity", quality.report_text().alias("report"))
+
+
 def check_range_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the panel against the table of range rules, store the offending cells, and sum up per rule."""
     panel, rules = load_table(spark, data_dir, "panel"), load_table(spark, data_dir, "range_rules")

@@ -3,7 +3,8 @@ SELECT entity, 'duplicate_year' AS rule, 'year' AS column_name, 'issue' AS sever
        count(*) - count(DISTINCT year) AS n_bad, NULL::DOUBLE AS observed
 FROM panel GROUP BY entity HAVING n_bad > 0
 UNION ALL
-SELECT entity, 'mostly_missing', column_name, 'warning', count(*) - count(text), 100 * (count(*) - count(text)) / count(*)
+SELECT entity, 'mostly_missing', column_name, 'warning', count(*) - count(text),
+       100 * (count(*) - count(text)) / count(*)
 FROM panel_cells GROUP BY entity, column_name HAVING 2 * count(text) < count(*)
 UNION ALL
 SELECT entity, rule, column_name, severity, count(*),

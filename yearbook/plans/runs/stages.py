@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from yearbook.errors import MissingInputError
+from yearbook.errors import MissingInputError, YearbookError
 from yearbook.sources.tables import table_fingerprint
 from yearbook.storage.editions import Draft, Edition, current_edition, new_edition
 
@@ -61,7 +61,7 @@ def stage_named(stages: Sequence[Stage], name: str) -> Stage:
     for stage in stages:
         if stage.name == name:
             return stage
-    raise ValueError(f"Unknown stage {name!r}; choose from {', '.join(stage.name for stage in stages)}.")
+    raise YearbookError(f"Unknown stage {name!r}; choose from {', '.join(stage.name for stage in stages)}.")
 
 
 def _earlier_editions(spark: SparkSession, stage: Stage, output_dir: str) -> dict[str, Edition]:

@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators.reshape import widen, widen_with_conflicts
-from yearbook.operators.selection import drop_missing, filter_series, filter_years, keep_requested
+from yearbook.operators.selection import drop_missing, keep_requested
 from yearbook.operators.series import cell_means, latest_cells
 from yearbook.sources.catalog import Catalog
-from yearbook.sources.tables import load_table
-from yearbook.standards import KEYS, STAGED_YEARS, YEARS, YearRange
+from yearbook.sources.tables import load_series, load_table
+from yearbook.standards import KEYS, STAGED_YEARS, YEARS
 from yearbook.storage.editions import new_edition
 from yearbook.storage.workspace import materialize, output_folder
 
 
-def load_series(spark: SparkSession, data_dir: str, codes: Collection[str], years: YearRange = YEARS) -> DataFrame:
-    """The observations of some codes and years. Both filters reach the scan."""
-    return filter_years(filter_series(load_table(spark, data_dir, "observations"), codes=codes), *years)
-
-
 def select_requested_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the observations that have a value and that some `wb` request asked for."""
     observations = drop_missing(load_table(spark, data_dir, "observations"))

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.values import is_finite
-from yearbook.operators.quantiles import describe, describe_roughly
+from yearbook.operators.quantiles import describe, estimate_quartiles
 from yearbook.operators.selection import drop_missing, filter_years
-from yearbook.operators.series import code_coverage, estimate_entity_counts, find_gaps, latest_cells, summarize_series
+from yearbook.operators.series import (
+    code_coverage,
+    estimate_entity_counts,
+    find_gaps,
+    find_slips,
+    latest_cells,
+    summarize_series,
+)
 from yearbook.operators.skew import find_crowded
 from yearbook.sources.tables import load_table
 from yearbook.standards import YEARS
@@ -25,6 +32,11 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(load_table(spark, data_dir, "observations"), YEARS)
 
 
+def suspect_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find current figures with a wrong sign or unit, which fixed ranges mostly let through."""
+    return find_slips(latest_cells(filter_years(load_table(spark, data_dir, "observations"), *YEARS)))
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which catalogued codes have data, which have none, and which codes arrive uncatalogued."""
     catalog_rows = load_table(spark, data_dir, "indicator_catalog").where("provider = 'wb'")
@@ -36,14 +48,15 @@ def indicator_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = load_table(spark, data_dir, "observations")
     values = latest_cells(observations).select("code", "value")
     crowded = find_crowded(observations, ["code"])
-    return describe(values if crowded is None else materialize(values), ["code"], crowded)
+    if crowded is not None:
+        values = materialize(values)
+    return describe(values, ["code"], ["value"], crowded).drop("column_name")
 
 
 def approx_indicator_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of all readings per indicator and decade in a single pass."""
     readings = filter_years(load_table(spark, data_dir, "observations"), *YEARS).where(is_finite("value"))
-    figures = describe_roughly(readings.withColumn("decade", F.expr("year - pmod(year, 10)")), ["code", "decade"])
-    return figures.drop("mean", "std")
+    return estimate_quartiles(readings.withColumn("decade", F.expr("year - pmod(year, 10)")), ["code", "decade"])
 
 
 def approx_entity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from yearbook.operators.columns import numeric_columns
 from yearbook.operators.ordering import sort_rows
 from yearbook.operators.profile import build_dictionary, column_statistics, entity_summaries, round_statistics
-from yearbook.sinks.sql_script import write_sql_script
+from yearbook.sinks.sql_script import column_definitions, write_definition, write_inserts
 from yearbook.storage.editions import Draft
 from yearbook.storage.workspace import materialize
 
@@ -33,7 +33,8 @@ def publish_panel(edition: Draft, panel: DataFrame, descriptions: DataFrame | No
     The panel is assembled and sorted once; all outputs are made from that one copy, so they agree.
     """
     ordered = materialize(sort_rows(panel))
-    write_bundle(edition, ordered, descriptions, "csv")
+    write_inserts(edition, ordered, PANEL)
     if summaries:
         edition.write(SUMMARIES, entity_summaries(ordered), "json")
-    write_sql_script(edition, ordered, PANEL)
+    write_bundle(edition, ordered, descriptions, "csv")
+    write_definition(edition, column_definitions(ordered, as_inserted=True), PANEL)

@@ -13,6 +13,8 @@ from yearbook.functions.sql_text import finite, is_floating, literal, quote, wit
 from yearbook.functions.values import is_finite
 from yearbook.storage.editions import Draft
 
+DEFINITION = "sql/create_table.sql"
+INSERTS = "sql/inserts"
 DECIMAL_PLACES = 4
 
 # The least magnitude that no longer fits DECIMAL(12,4) once it is rounded.
@@ -20,11 +22,18 @@ _NARROW_DECIMAL_LIMIT = 99_999_999.99995
 _VARCHAR_LENGTH = 255
 
 
-def column_definitions(df: DataFrame) -> DataFrame:
-    """Per column: `ordinal`, the narrowest standard `sql_type` that holds its values, `nullability`."""
+def column_definitions(df: DataFrame, as_inserted: bool = False) -> DataFrame:
+    """Per column: `ordinal`, the narrowest standard `sql_type` that holds its values, `nullability`.
+
+    Null and NaN make a column nullable. With `as_inserted` so do infinities, which inserts give as NULL.
+    """
+
+    def value(field: StructField) -> str:
+        return finite(field.name) if as_inserted and is_floating(field) else without_nan(field)
+
     columns = ", ".join(
         f"struct({literal(field.name)} AS column_name, {ordinal} AS ordinal, {_sql_type(field)} AS sql_type, "
-        f"if(count({without_nan(field)}) < count(1), 'NULL', 'NOT NULL') AS nullability)"
+        f"if(count({value(field)}) < count(1), 'NULL', 'NOT NULL') AS nullability)"
         for ordinal, field in enumerate(df.schema, start=1)
     )
     return df.agg(F.expr(f"array({columns}) AS columns")).select(F.inline("columns"))
@@ -52,17 +61,22 @@ def insert_statement(df: DataFrame, table: str, places: int | None = DECIMAL_PLA
     for floating, fields in groupby(df.schema, key=is_floating):
         if floating:
             # One expression for a whole run of doubles keeps the plan small for wide panels.
-            values.append(F.transform(F.expr(f"array({', '.join(f'double({quote(f.name)})' for f in fields)})"), number))
+            doubles = ", ".join(f"double({quote(field.name)})" for field in fields)
+            values.append(F.transform(F.expr(f"array({doubles})"), number))
         else:
             values += [F.coalesce(_other_literal(field), F.lit("NULL")) for field in fields]
     opening = f"INSERT INTO {sql_identifier(table)} ({', '.join(map(sql_identifier, df.columns))}) VALUES ("
     return F.concat(F.lit(opening), F.concat_ws(", ", *values), F.lit(");")).alias("statement")
 
 
-def write_sql_script(edition: Draft, df: DataFrame, table: str) -> None:
-    """Write `sql/create_table.sql`, and under `sql/inserts/` the statements in the order of `df`."""
-    edition.write("sql/inserts", df.select(insert_statement(df, table)), "text")
-    edition.write_text("sql/create_table.sql", create_table_statement(column_definitions(df), table))
+def write_inserts(edition: Draft, df: DataFrame, table: str) -> None:
+    """Write the statements under `sql/inserts/`, in the order of `df`."""
+    edition.write(INSERTS, df.select(insert_statement(df, table)), "text")
+
+
+def write_definition(edition: Draft, definitions: DataFrame, table: str) -> None:
+    """Write `sql/create_table.sql` from `column_definitions`."""
+    edition.write_text(DEFINITION, create_table_statement(definitions, table))
 
 
 def _sql_type(field: StructField) -> str:

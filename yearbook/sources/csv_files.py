@@ -6,23 +6,35 @@ skipped, a short line ends in empty cells, and cells beyond the header are ignor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.csv_text import is_missing_cell, parse_year_cell, split_cells, split_lines
+from yearbook.functions.csv_text import MISSING_MARKERS, is_missing_cell, parse_year_cell, split_cells, split_lines
 from yearbook.functions.sql_text import literal
 from yearbook.functions.values import parse_number
 
 _FILE = ("file_path", "entity", "dataset")
 _WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}\z"
 
-# The position and name of each column that holds an indicator.
-_INDICATOR_COLUMNS = """
-    filter(
-        transform(header, (name, position) -> named_struct('position', position, 'column_name', name)),
-        (entry, position) -> entry.column_name != 'year' AND array_position(header, entry.column_name) = position + 1)
+# The header positions that hold indicators: not the year, and not a name that came before.
+_INDICATOR_POSITIONS = """
+    transform(array_remove(array_distinct(header), 'year'), name -> int(array_position(header, name)) - 1)
+"""
+_PROBLEM = "struct<row_no: int, column_name: string, reason: string, text: string>"
+_PROBLEMS = f"""
+    CASE WHEN year_position IS NULL THEN array(cast(
+             struct(NULL, NULL, if(size(header) = 0, 'empty_file', 'no_year_column'), array_join(header, ','))
+             AS {_PROBLEM}))
+         ELSE flatten(transform(texts, (row, r) -> if(
+             years[r] IS NULL,
+             array(cast(struct(r + 1, 'year', 'unreadable_year', lines[r]) AS {_PROBLEM})),
+             array_compact(transform(row, (text, c) -> if(
+                 numbers[r][c] IS NULL AND NOT array_contains({literal(MISSING_MARKERS)}, text),
+                 cast(struct(r + 1, names[c], 'not_a_number', text) AS {_PROBLEM}),
+                 NULL))))))
+    END
 """
 
 
@@ -38,49 +50,61 @@ def split_files(source_files: DataFrame) -> DataFrame:
     ).withColumn("year_position", F.expr("int(nullif(array_position(header, 'year'), 0) - 1)"))
 
 
-def file_rows(split: DataFrame) -> DataFrame:
-    """One row per data line with `row_no` (from 1), `line`, `cells` and `year` (null if unreadable)."""
+def parse_files(source_files: DataFrame) -> DataFrame:
+    """Turn each file's text into numbers, still one row per file.
+
+    `names` are its indicator columns. `years` and `numbers` have an entry per data line, with null for
+    what cannot be read. All three are null for a file without a year column. `problems` is for
+    `unreadable_parts`. Materialize the result if more than one thing is made from it.
+    """
+
+    def per_line(source: str, convert: Callable[[Column], Column]) -> Column:
+        return F.when(F.isnotnull("year_position"), F.transform(source, convert))
+
     return (
-        split.select("*", F.posexplode("lines").alias("row_index", "line"))
-        .drop("lines")
-        .withColumn("cells", F.explode(F.array(split_cells(F.col("line")))))
+        split_files(source_files)
         .withColumns(
-            {"row_no": F.col("row_index") + 1, "year": parse_year_cell(F.get("cells", F.col("year_position")))}
+            {
+                "positions": F.expr(f"if(year_position IS NULL, NULL, {_INDICATOR_POSITIONS})"),
+                "cells": per_line("lines", split_cells),
+            }
         )
+        .withColumns(
+            {
+                "names": F.expr("transform(positions, position -> header[position])"),
+                "years": per_line("cells", lambda row: parse_year_cell(F.get(row, F.col("year_position")))),
+                "texts": F.expr("transform(cells, row -> transform(positions, position -> get(row, position)))"),
+            }
+        )
+        .withColumn("numbers", per_line("texts", lambda row: F.transform(row, parse_number)))
+        .selectExpr(*_FILE, "names", "years", "numbers", f"{_PROBLEMS} AS problems")
+    )
+
+
+def dated_lines(parsed: DataFrame) -> DataFrame:
+    """One row per data line with a readable `year`, with its `row_no` from 1 and its own `numbers`."""
+    return (
+        parsed.select("*", F.posexplode("years").alias("row_index", "year"))
+        .where("year IS NOT NULL")
+        .withColumns({"row_no": F.expr("row_index + 1"), "numbers": F.expr("numbers[row_index]")})
     )
 
 
-def read_cells(source_files: DataFrame) -> DataFrame:
+def read_cells(parsed: DataFrame) -> DataFrame:
     """Every indicator cell that holds a finite number, in a row with a readable year."""
-    cells = _filled_cells(file_rows(_with_year(split_files(source_files))).where("year IS NOT NULL"))
-    return cells.where("value IS NOT NULL").select("entity", "dataset", "row_no", "column_name", "year", "value")
+    cells = dated_lines(parsed).select("*", F.posexplode("numbers").alias("position", "value"))
+    return cells.where("value IS NOT NULL").selectExpr(
+        "entity", "dataset", "row_no", "names[position] AS column_name", "year", "value"
+    )
 
 
-def unreadable_parts(source_files: DataFrame) -> DataFrame:
-    """What `read_cells` leaves out, with the `reason` and the offending `text`.
+def unreadable_parts(parsed: DataFrame) -> DataFrame:
+    """What `read_cells` leaves out, with `row_no`, `column_name`, the `reason` and the offending `text`.
 
     The reasons are `empty_file` and `no_year_column` for files, `unreadable_year` for rows and
     `not_a_number` for cells.
     """
-    split = split_files(source_files)
-    bad_files = split.where("year_position IS NULL").selectExpr(
-        *_FILE, "if(size(header) = 0, 'empty_file', 'no_year_column') AS reason", "array_join(header, ',') AS text"
-    )
-    # A row without a year is reported once, under its year column, instead of cell by cell.
-    year_only = "array(named_struct('position', year_position, 'column_name', 'year'))"
-    rows = file_rows(_with_year(split)).withColumn("columns", F.expr(f"if(year IS NULL, {year_only}, columns)"))
-    bad_cells = (
-        _filled_cells(rows)
-        .where("year IS NULL OR value IS NULL")
-        .selectExpr(
-            *_FILE,
-            "row_no",
-            "column_name",
-            "if(year IS NULL, 'unreadable_year', 'not_a_number') AS reason",
-            "if(year IS NULL, line, text) AS text",
-        )
-    )
-    return bad_cells.unionByName(bad_files, allowMissingColumns=True)
+    return parsed.select(*_FILE, F.inline("problems"))
 
 
 def infer_column_types(source_files: DataFrame) -> DataFrame:
@@ -133,17 +157,3 @@ def inventory(source_files: DataFrame, datasets: Sequence[str]) -> DataFrame:
 
     sources = F.expr(f"array({', '.join(map(source, datasets))}) AS sources")
     return split_files(source_files).groupBy("entity").agg(sources).select("entity", F.inline("sources"))
-
-
-def _with_year(split: DataFrame) -> DataFrame:
-    return split.where("year_position IS NOT NULL").withColumn("columns", F.expr(_INDICATOR_COLUMNS))
-
-
-def _filled_cells(rows: DataFrame) -> DataFrame:
-    text = F.col("text")
-    return (
-        rows.select("*", F.inline_outer("columns"))
-        .withColumn("text", F.get("cells", F.col("position")))
-        .where(F.col("year").isNull() | ~is_missing_cell(text))
-        .withColumn("value", parse_number(text))
-    )

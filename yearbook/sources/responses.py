@@ -1,11 +1,6 @@
 """Decoding stored provider responses.
 
-Every body is parsed once, on the task that reads it, and shrinks to its `(year, value)` items
-before anything is shuffled. Three layouts are known:
-
-- `wb`:  `[{"pages": 2, ...}, [{"date": "2020", "value": 1.5}, ...]]`
-- `who`: `{"value": [{"TimeDim": 2020, "NumericValue": 1.5}, ...]}`
-- `imf`: `{"values": {"2020": 1.5, ...}}`
+A body shrinks to its `(year, value)` items before copies are dropped or items are grouped.
 
 An item is *usable* if its year is one to four digits and its value a finite decimal number, each
 quoted or not. A bad item drops only itself; a body that is not wholly valid JSON has no items.
@@ -19,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.http import retryable, succeeded
-from yearbook.functions.values import parse_number, parse_year
+from yearbook.functions.values import spells_number, spells_year
+from yearbook.sources.layouts import body_content
 
 SERIES = ("provider", "entity", "code")
 
@@ -29,55 +25,24 @@ MALFORMED = "malformed"
 EMPTY = "empty"
 OK = "ok"
 
-# Spark's parser stops after the first JSON value and ignores what follows. So the body is parsed as
-# the first element of a list, and is wholly valid only if its own hash turns up as the second.
-_WRAPPED = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-_IS_VALID = "try_variant_get(wrapped, '$[1]', 'string') <=> string(xxhash64(body))"
-_PAGE_COUNT = "try_cast(try_variant_get(wrapped, '$[0][0].pages', 'string') AS bigint)"
-
-
-def _list_items(path: str, year: str, value: str) -> str:
-    # As text, the number 2020.0 would pass for the digits 2020; its type gives it away.
-    return f"""
-        transform(
-            try_variant_get(wrapped, '$[0]{path}', 'array<struct<{year}: variant, {value}: string>>'),
-            item -> named_struct(
-                'year', if(startswith(schema_of_variant(item.{year}), 'DECIMAL'),
-                           string(try_cast(item.{year} AS double)), try_cast(item.{year} AS string)),
-                'value', item.{value}))
-    """
-
-
-def _map_items(path: str) -> str:
-    entries = f"map_entries(try_variant_get(wrapped, '$[0]{path}', 'map<string, string>'))"
-    return f"cast({entries} AS array<struct<year: string, value: string>>)"
-
-
-_ITEMS_BY_PROVIDER = {
-    "wb": _list_items("[1]", year="date", value="value"),
-    "who": _list_items(".value", year="TimeDim", value="NumericValue"),
-    "imf": _map_items(".values"),
-}
-
 
 def parse_bodies(payloads: DataFrame) -> DataFrame:
     """Add to each delivery its `fault`, its `items` as text, and the `n_pages` that it announces.
 
     `fault` is retryable, failed, malformed or null. Only a faulty response keeps its `body`.
     """
-    items = " ".join(f"WHEN '{provider}' THEN {items}" for provider, items in _ITEMS_BY_PROVIDER.items())
-    fault = F.when(retryable(), RETRYABLE).when(~succeeded(), FAILED).when(~F.expr(_IS_VALID), MALFORMED)
+    fault = F.when(retryable(), RETRYABLE).when(~succeeded(), FAILED).when(F.isnull("content"), MALFORMED)
     return (
-        payloads.withColumn("wrapped", F.when(succeeded(), F.expr(_WRAPPED)))
-        .withColumn("fault", fault)
+        payloads.withColumn("content", F.when(succeeded(), body_content()))
         .withColumns(
             {
-                "items": F.expr(f"if(fault IS NULL, CASE provider {items} END, NULL)"),
-                "n_pages": F.expr(f"if(fault IS NULL, {_PAGE_COUNT}, NULL)"),
-                "body": F.expr("if(fault IS NULL, NULL, body)"),
+                "fault": fault,
+                "items": F.expr("content.items"),
+                "n_pages": F.expr("content.n_pages"),
+                "body": F.expr("if(content IS NULL, body, NULL)"),
             }
         )
-        .drop("wrapped")
+        .drop("content")
     )
 
 
@@ -88,11 +53,10 @@ def decode_responses(payloads: DataFrame) -> DataFrame:
 
 def usable_items(decoded: DataFrame) -> DataFrame:
     """One row per usable item: the response's columns, `pos` among all its items, `year`, `value`."""
-    item = F.col("item")
     return (
         decoded.select("*", F.posexplode("items").alias("pos", "item"))
-        .withColumns({"year": parse_year(item["year"]), "value": parse_number(item["value"])})
-        .where("year IS NOT NULL AND value IS NOT NULL")
+        .where(_is_usable(F.col("item")))
+        .selectExpr("*", "try_cast(item.year AS int) AS year", "try_cast(item.value AS double) AS value")
         .drop("items", "item", "body", "fault", "n_pages")
     )
 
@@ -125,34 +89,26 @@ def current_items(payloads: DataFrame) -> DataFrame:
     return usable_items(decode_responses(newest_downloads(payloads)))
 
 
-def faulty_responses(decoded: DataFrame, faults: Sequence[str] = (RETRYABLE, FAILED, MALFORMED)) -> DataFrame:
-    """The responses with one of these faults, named in `outcome`, with their bodies as evidence."""
-    faulty = decoded.where(F.col("fault").isin(list(faults)))
-    return faulty.drop("items", "n_pages").withColumnRenamed("fault", "outcome")
+def faulty_responses(decoded: DataFrame) -> DataFrame:
+    """The responses with a fault, which `outcome` names, and their bodies as evidence."""
+    return decoded.where("fault IS NOT NULL").drop("items", "n_pages").withColumnRenamed("fault", "outcome")
 
 
 def classify(decoded: DataFrame) -> DataFrame:
-    """Each response's `outcome`, and how many of its items are usable or rejected."""
+    """Replace the items by each response's `outcome`, its `n_usable` items and the list of `rejected` ones.
 
-    def n_items(test) -> Column:
-        return F.coalesce(F.array_size(F.filter("items", test)), F.lit(0)).cast("bigint")
-
-    counted = decoded.withColumns({"n_usable": n_items(_is_usable), "n_rejected": n_items(_is_rejected)})
-    outcome = F.coalesce("fault", F.when(F.col("n_usable") > 0, OK).otherwise(EMPTY))
-    return counted.select("response_id", "provider", outcome.alias("outcome"), "n_usable", "n_rejected")
-
-
-def rejected_items(decoded: DataFrame) -> DataFrame:
-    """The items that hold a value yet are not usable, as the provider spelled them."""
-    items = decoded.select("response_id", *SERIES, F.posexplode("items").alias("pos", "item"))
-    return items.where(_is_rejected(F.col("item"))).selectExpr(
-        "response_id", *SERIES, "pos", "item.year AS year_text", "item.value AS value_text"
+    An item is rejected if it holds a value yet is not usable.
+    """
+    placed = F.expr("transform(coalesce(items, array()), (item, pos) -> struct(pos AS pos, item.year, item.value))")
+    valued = F.filter(placed, lambda item: item["value"].isNotNull())
+    return (
+        decoded.withColumn("valued", valued)
+        .withColumn("rejected", F.filter("valued", lambda item: ~_is_usable(item).eqNullSafe(True)))
+        .withColumn("n_usable", F.expr("bigint(size(valued) - size(rejected))"))
+        .withColumn("outcome", F.coalesce("fault", F.when(F.col("n_usable") > 0, OK).otherwise(EMPTY)))
+        .drop("items", "valued", "n_pages", "fault")
     )
 
 
 def _is_usable(item: Column) -> Column:
-    return parse_year(item["year"]).isNotNull() & parse_number(item["value"]).isNotNull()
-
-
-def _is_rejected(item: Column) -> Column:
-    return item["value"].isNotNull() & ~_is_usable(item)
+    return spells_year(item["year"]) & spells_number(item["value"])

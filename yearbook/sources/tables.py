@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.errors import MissingInputError
+from yearbook.operators.selection import filter_series, filter_years
+from yearbook.standards import YEARS, YearRange
 from yearbook.storage import files
 
 logger = logging.getLogger(__name__)
@@ -58,6 +60,16 @@ def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return _spread_if_small(table, path) if spread else table
 
 
+def load_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses, for jobs that parse their bodies."""
+    return load_table(spark, data_dir, "payloads", spread=True)
+
+
+def load_series(spark: SparkSession, data_dir: str, codes: Collection[str], years: YearRange = YEARS) -> DataFrame:
+    """The observations of some codes and years. Both filters reach the scan."""
+    return filter_years(filter_series(load_table(spark, data_dir, "observations"), codes=codes), *years)
+
+
 def load_present(spark: SparkSession, data_dir: str, names: Mapping[str, str]) -> dict[str, DataFrame]:
     """Scan those of the labelled tables that exist, keeping their labels and order."""
     tables = {}

@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yearbook.errors import MissingInputError
 from yearbook.functions.csv_text import is_missing_cell, parse_year_cell
 from yearbook.functions.sql_text import quote
-from yearbook.functions.values import parse_number
+from yearbook.functions.values import spells_number
 from yearbook.standards import KEYS
 from yearbook.storage import files
 
@@ -30,9 +30,9 @@ def read_wide_csv(
     column for it gets the `entity` given here.
     """
     text = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
-    cells = {name: F.col(quote(name)) for name in text.columns if name not in KEYS}
+    cells = {name: _filled(F.col(quote(name))) for name in text.columns if name not in KEYS}
     types = {field.name: field.dataType for field in schema} if schema else _infer_types(text, cells)
-    typed = {name: F.when(~is_missing_cell(cell), cell).try_cast(types.get(name, "string")) for name, cell in cells.items()}
+    typed = {name: cell.try_cast(types.get(name, "string")) for name, cell in cells.items()}
     if "year" in text.columns:
         typed["year"] = parse_year_cell(F.col("year"))
     table = text.withColumns(typed)
@@ -54,8 +54,12 @@ def read_sources(spark: SparkSession, paths: Mapping[str, str], entity: str | No
     return sources
 
 
-def _infer_types(text: DataFrame, cells: Mapping) -> dict[str, str]:
+def _filled(cell: Column) -> Column:
+    return F.when(~is_missing_cell(cell), cell)
+
+
+def _infer_types(text: DataFrame, cells: Mapping[str, Column]) -> dict[str, str]:
     if not cells:
         return {}
-    holds_text = text.agg(*[F.bool_or(~is_missing_cell(c) & parse_number(c).isNull()) for c in cells.values()]).first()
+    holds_text = text.agg(*[F.bool_or(c.isNotNull() & ~spells_number(c)) for c in cells.values()]).first()
     return {name: "string" if is_text else "double" for name, is_text in zip(cells, holds_text)}

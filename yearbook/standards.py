@@ -91,10 +91,10 @@ class RangeRule(NamedTuple):
 
 
 RANGE_RULES = (
-    RangeRule("negative_population", "total_population", 0, None, ISSUE),
-    RangeRule("high_population", "total_population", None, 200_000_000, WARNING),
-    RangeRule("negative_gdp", "gdp_per_capita_usd", 0, None, ISSUE),
-    RangeRule("literacy_range", "literacy_rate", 0, 100, ISSUE),
+    RangeRule("negative_population", "total_population", 0.0, None, ISSUE),
+    RangeRule("high_population", "total_population", None, 200_000_000.0, WARNING),
+    RangeRule("negative_gdp", "gdp_per_capita_usd", 0.0, None, ISSUE),
+    RangeRule("literacy_range", "literacy_rate", 0.0, 100.0, ISSUE),
 )
 
 # Indicators that describe how developed an entity is, whatever its size.

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from yearbook.storage.editions import current_edition, new_edition
 from yearbook.storage.formats import read_table
-from yearbook.storage.workspace import materialize
+from yearbook.storage.workspace import cached
 
 
 class _TableInParts:
@@ -36,7 +36,7 @@ class _TableInParts:
             return self.spark.createDataFrame([], self.schema)
         return read_table(self.spark, [f"{self.root}/{name}/rows" for name in names], "parquet", self.schema)
 
-    def _add(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def _add(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         age = 0
         while list(self.parts.values()).count(age) + 1 >= self.parts_per_rewrite:
             age += 1
@@ -96,10 +96,11 @@ class AppendOnlyTable(_TableInParts):
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` must be free of copies."""
-        if self.parts:
-            rows = materialize(rows)
-            rows = rows.join(self.read_around(rows), self.keys, "left_anti").select(*rows.columns)
-        self._add(rows, lambda part: part)
+        if not self.parts:
+            self._add(rows)
+            return
+        with cached(rows):
+            self._add(rows.join(self.read_around(rows), self.keys, "left_anti"))
 
     def read(self) -> DataFrame:
         return self._read_parts(list(self.parts))

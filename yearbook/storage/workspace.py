@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +36,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives the loss of any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` for the length of a block. It leaves no files, and a lost partition is computed again."""
+    if df.is_cached:
+        yield df
+        return
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

@@ -30,11 +30,8 @@ def stream_panel_upserts(
     names = Catalog.load(spark, data_dir).names(dataset)
     columns = [quote(name) for name in names.values()]
     observations = filter_years(filter_series(stream_table(spark, data_dir, "observations"), codes=names), *YEARS)
-    sparse_rows = observations.where(is_finite("value")).selectExpr(
-        *KEYS,
-        *[f"if(code = {literal(code)}, struct(fetched_at, value), NULL) AS {quote(name)}" for code, name in names.items()],
-        "fetched_at AS updated_at",
-    )
+    cells = [f"if(code = {literal(code)}, struct(fetched_at, value), NULL) AS {quote(names[code])}" for code in names]
+    sparse_rows = observations.where(is_finite("value")).selectExpr(*KEYS, *cells, "fetched_at AS updated_at")
 
     def newest_cells(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*KEYS).agg(*[F.expr(f"max({column}) AS {column}") for column in [*columns, "updated_at"]])
@@ -69,9 +66,8 @@ def stream_series_summary(spark: SparkSession, data_dir: str, output_dir: str |
 
     table = MergedTable(spark, f"{root}/summaries", summaries.schema, widest)
     catch_up(summaries, root, table.merge)
-    return table.read().selectExpr(
-        "entity", "code", "min_year", "latest.year AS max_year", "n_years", "latest.value AS latest_value", "last_fetched_at"
-    )
+    stored = table.read().selectExpr("*", "latest.year AS max_year", "latest.value AS latest_value")
+    return stored.select("entity", "code", "min_year", "max_year", "n_years", "latest_value", "last_fetched_at")
 
 
 def stream_range_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

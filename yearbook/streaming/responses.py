@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from yearbook.functions.values import SECONDS_PER_DAY, utc_day
 from yearbook.sources.responses import SERIES, average_items, decode_responses, faulty_responses, usable_items
 from yearbook.sources.tables import SCHEMAS, stream_table
 from yearbook.storage.incremental import AppendOnlyTable, MergedTable
-from yearbook.storage.workspace import materialize, output_folder
+from yearbook.storage.workspace import cached, output_folder
 from yearbook.streaming.runner import catch_up
 
 _SERIES = "provider string, entity string, code string"
@@ -29,9 +31,10 @@ def stream_decode_responses(spark: SparkSession, data_dir: str, output_dir: str
     quarantine = AppendOnlyTable(spark, f"{root}/quarantine", _QUARANTINE, ["response_id"], "fetched_at")
 
     def take_batch(payloads: DataFrame) -> None:
-        decoded = materialize(decode_responses(payloads))
-        values.append_new(average_items(usable_items(decoded), ["response_id", *SERIES, "fetched_at"]).drop("n_items"))
-        quarantine.append_new(faulty_responses(decoded))
+        with cached(decode_responses(payloads)) as decoded:
+            yearly = average_items(usable_items(decoded), ["response_id", *SERIES, "fetched_at"])
+            values.append_new(yearly.drop("n_items"))
+            quarantine.append_new(faulty_responses(decoded))
 
     catch_up(stream_table(spark, data_dir, "payloads", spread=True), root, take_batch)
     return values.read()
@@ -41,17 +44,18 @@ def stream_daily_fetch_counts(spark: SparkSession, data_dir: str, output_dir: st
     """Count each provider's responses per UTC day by how they ended, so that an outage shows."""
     root = f"{output_folder(spark, output_dir)}/streams/daily_fetch_counts"
     seen = AppendOnlyTable(spark, f"{root}/responses", _STATUSES, ["response_id"], "fetched_at")
-    counts = MergedTable(spark, f"{root}/counts", _COUNTS, lambda rows: _largest_per_key(rows, "provider", "day"))
+    counts = MergedTable(spark, f"{root}/counts", _COUNTS, _largest_per("provider", "day"))
 
     def take_batch(deliveries: DataFrame) -> None:
-        responses = materialize(deliveries.distinct())
-        seen.append_new(responses)
-        # Days are counted anew rather than added to, which makes a replay harmless.
-        touched = responses.select("provider", utc_day("fetched_at").alias("day")).distinct()
-        recounted = _count_per_day(seen.read_around(responses, SECONDS_PER_DAY))
-        counts.merge(recounted.join(touched, ["provider", "day"], "left_semi"))
-
-    catch_up(stream_table(spark, data_dir, "payloads").select("response_id", "provider", "fetched_at", "status"), root, take_batch)
+        with cached(deliveries.distinct()) as responses:
+            seen.append_new(responses)
+            # Days are counted anew rather than added to, which makes a replay harmless.
+            touched = responses.select("provider", utc_day("fetched_at").alias("day")).distinct()
+            recounted = _count_per_day(seen.read_around(responses, SECONDS_PER_DAY))
+            counts.merge(recounted.join(touched, ["provider", "day"], "left_semi"))
+
+    statuses = stream_table(spark, data_dir, "payloads").select("response_id", "provider", "fetched_at", "status")
+    catch_up(statuses, root, take_batch)
     return counts.read()
 
 
@@ -61,18 +65,18 @@ def stream_request_timeouts(
     """Flag the requests that got no successful response in time.
 
     Only timestamps decide, so a timely response that is delivered late lifts the flag. A stream join
-    could not take a row back; instead both streams go into one log of events, and each batch judges
-    anew the requests that it touches.
+    could not take a row back; instead both streams go into one log of events, and each batch decides
+    anew on the requests that it touches.
     """
     root = f"{output_folder(spark, output_dir)}/streams/request_timeouts"
     log = AppendOnlyTable(spark, f"{root}/events", _EVENTS, ["is_request", "event_id"], "happened_at")
-    verdicts = MergedTable(spark, f"{root}/verdicts", _VERDICTS, lambda rows: _largest_per_key(rows, "request_id", *SERIES))
+    verdicts = MergedTable(spark, f"{root}/verdicts", _VERDICTS, _largest_per("request_id", *SERIES))
 
     def take_batch(deliveries: DataFrame) -> None:
-        events = materialize(deliveries.distinct())
-        log.append_new(events)
-        judged = _judge_requests(log.read_around(events, timeout_seconds), timeout_seconds)
-        verdicts.merge(judged.join(events.select("request_id").distinct(), "request_id", "left_semi"))
+        with cached(deliveries.distinct()) as events:
+            log.append_new(events)
+            settled = _verdicts(log.read_around(events, timeout_seconds), timeout_seconds)
+            verdicts.merge(settled.join(events.select("request_id").distinct(), "request_id", "left_semi"))
 
     requests = stream_table(spark, data_dir, "series_requests").selectExpr(
         "true AS is_request", "request_id AS event_id", "request_id", "requested_at AS happened_at", *SERIES
@@ -93,19 +97,19 @@ def _count_per_day(responses: DataFrame) -> DataFrame:
     )
 
 
-def _judge_requests(events: DataFrame, timeout_seconds: int) -> DataFrame:
-    requests = events.where("is_request").selectExpr("request_id", *SERIES, "unix_micros(happened_at) AS asked_at")
-    responses = events.where("NOT is_request").selectExpr(
-        "request_id AS replies_to", "status", "unix_micros(happened_at) AS replied_at"
-    )
-    timely = F.expr(f"replies_to = request_id AND replied_at - asked_at BETWEEN 0 AND {timeout_seconds * 1_000_000:d}")
+def _verdicts(events: DataFrame, timeout_seconds: int) -> DataFrame:
+    """Per request: `n_timely` responses, and whether one of them `answered` it."""
+    requests = events.where("is_request").selectExpr("request_id", *SERIES, "unix_micros(happened_at) AS asked")
+    responses = events.where("NOT is_request").selectExpr("request_id", "status", "unix_micros(happened_at) AS replied")
+    # Unlike a left join, an inner join can be split by Spark when one request has most of the responses.
+    timely = requests.join(responses, "request_id").where(f"replied - asked BETWEEN 0 AND {timeout_seconds:d} * 1e6")
     return (
-        requests.join(responses, timely, "left")
+        timely.unionByName(requests, allowMissingColumns=True)
         .groupBy("request_id", *SERIES)
-        .agg(F.count("replies_to").alias("n_timely"), F.bool_or(succeeded()).alias("answered"))
+        .agg(F.count("replied").alias("n_timely"), F.bool_or(succeeded()).alias("answered"))
     )
 
 
-def _largest_per_key(rows: DataFrame, *keys: str) -> DataFrame:
-    """Counts and flags only ever rise as more arrives, so the largest is the most recent."""
-    return rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in rows.columns if name not in keys])
+def _largest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A merge rule for counts and flags that only ever rise, so that the largest is the most recent."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in rows.columns if name not in keys])

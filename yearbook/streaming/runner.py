@@ -6,16 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+TRIGGER_SETTING = "spark.yearbook.triggerInterval"
+
 
 def catch_up(stream: DataFrame, root: str, take_batch: Callable[[DataFrame], None]) -> None:
-    """Hand every new batch to `take_batch`, keeping the stream's progress under `root`."""
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, _batch_id: take_batch(batch))
-        .outputMode("update")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Hand every new batch to `take_batch`, keeping the stream's progress under `root`.
+
+    If `spark.yearbook.triggerInterval` is set, say to `5 minutes`, the stream instead keeps looking
+    for new files until it is stopped.
+    """
+    interval = stream.sparkSession.conf.get(TRIGGER_SETTING, None)
+    writer = stream.writeStream.foreachBatch(lambda batch, _batch_id: take_batch(batch)).outputMode("update")
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    query = writer.option("checkpointLocation", f"{root}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:
