@@ -51,7 +51,10 @@ def add_file(data_dir: Path, name: str, rows, schema: str | None = None) -> None
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(schema or name, rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    target = folder / f"part-{len(list(folder.iterdir())):04d}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(table, folder / "_incoming")
+    (folder / "_incoming").rename(target)
 
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:

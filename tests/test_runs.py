@@ -92,6 +92,7 @@ def test_stages_run_one_by_one_from_stored_output_alone(spark, inputs, out, tmp_
         run_all_stages(spark, str(tmp_path / "no input"), out, stage=stage)
     assert_same_rows(run_all_stages(spark, inputs, out, resume=True), SINGLE_RUN_PANEL)
     assert len(list(Path(out).rglob("edition-*"))) == 3
+    assert run_all_stages(spark, inputs, out, resume=True, last_year=2000).count() == 1
 
 
 def test_staged_run_goes_on_after_a_stop_and_redoes_only_what_is_stale(spark, data, inputs, out, monkeypatch):
@@ -151,9 +152,9 @@ def test_refresh_drops_withdrawn_figures_and_survives_a_stop(spark, data, inputs
         ingest.refresh_sources(spark, inputs, out)
     assert_same_rows(stored(), [(2000, 10.0), (2001, 11.0), (2025, 12.0)])
 
-    for _ in range(2):
+    first = [(2000, "unchanged"), (2001, "revised"), (2002, "added"), (2025, "removed")]
+    for expected in (first, [(year, "unchanged") for year in (2000, 2001, 2002)]):
         changes = ingest.refresh_sources(spark, inputs, out).where("column_name = 'population_total'")
-        expected = [(2000, "unchanged"), (2001, "revised"), (2002, "added"), (2025, "removed")]
         assert_same_rows(changes.select("year", "change"), expected)
         assert_same_rows(stored(), [(2000, 10.0), (2001, 15.0), (2002, 1.0)])
 

@@ -72,6 +72,11 @@ def test_widening_refuses_two_values_for_a_cell_unless_told_how(spark):
     assert_same_rows(widen(table, {"X": "x"}, repeats="avg"), [("A", 2000, 1.5)])
 
 
+def test_without_names_the_columns_are_the_sorted_codes(spark):
+    table = frame(spark, "observations", [("A", 2000, code, 1.0, at()) for code in ("X.P", "X.G")])
+    assert widen(table).columns == ["entity", "year", "X.G", "X.P"]
+
+
 def test_a_conflict_sends_the_whole_year_to_quarantine(spark, data, out):
     agreed = [("A", 2000, "POP", 1.0, at(0)), ("A", 2000, "POP", 1.0, at(1)), ("A", 2000, "POP", NAN, at(2))]
     conflicting = [("A", 2001, "POP", 1.0, at(0)), ("A", 2001, "POP", 2.0, at(1)), ("A", 2001, "FEM", 3.0, at(0))]

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, assert_same_rows, at, frame, rows_of
+from yearbook import limits
 from yearbook.errors import TooLargeError
-from yearbook.operators import bounds, skew
+from yearbook.operators import skew
 from yearbook.operators.history import cell_versions
 from yearbook.operators.ordering import number_rows, rank_descending, sort_rows
 from yearbook.operators.quantiles import describe
@@ -57,7 +58,7 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1_000])
 def test_ranks_hold_for_ties_that_span_many_tasks(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(bounds, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(limits, "MAX_BROADCAST_ROWS", broadcast_limit)
     draw = random.Random(2)
     rows = [(draw.choice("aaab"), draw.choice([1.0, 1.0, 0.0, -0.0, draw.random()])) for _ in range(200)]
     rows += [("small", 1.0), ("small", 1.0), ("small", 0.5)]
@@ -104,6 +105,6 @@ def test_versions_of_a_cell_that_is_refreshed_without_end(spark):
 
 
 def test_what_must_be_small_is_refused_rather_than_cut_short(spark):
-    assert len(bounds.collect_bounded(spark.range(5), 5, "rows")) == 5
+    assert len(limits.collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(TooLargeError, match="more than 5 rows"):
-        bounds.collect_bounded(spark.range(6), 5, "rows")
+        limits.collect_bounded(spark.range(6), 5, "rows")

@@ -1,6 +1,8 @@
 """Streams end at the same table whatever the arrival order, the batch cuts and the stops between."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,8 +13,10 @@ from tests.samples import request, response, wb_body
 from tests.support import add_file, assert_matches_definition, assert_same_rows, at, data_folder, setting
 from yearbook.jobs import JOBS
 from yearbook.sources.tables import BATCH_BYTES_SETTING
-from yearbook.storage.editions import Draft, require_edition
+from yearbook.storage.editions import Draft, current_edition, require_edition
+from yearbook.streaming.observations import stream_series_summary
 from yearbook.streaming.responses import stream_decode_responses, stream_request_timeouts
+from yearbook.streaming.runner import TRIGGER_SETTING
 
 STREAMED_TABLES = {
     "stream_decode_responses": ["payloads"],
@@ -89,3 +93,27 @@ def test_faulty_responses_are_quarantined_once(spark, data, out):
     assert stream_decode_responses(spark, str(data), out).count() == 1
     quarantine = require_edition(spark, f"{out}/streams/decoded_responses/quarantine").read("rows")
     assert_same_rows(quarantine.select("response_id", "outcome"), [(2, "malformed"), (3, "retryable")])
+
+
+def test_with_a_trigger_interval_a_stream_keeps_running_and_stores_only_what_changed(spark, data, out):
+    def stored_in_batch(number):
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline:
+            edition = current_edition(spark, f"{out}/streams/series_summary/summaries")
+            if edition and edition.name.startswith(f"edition-{number:06d}"):
+                return edition.read("rows").select("entity", "n_years")
+            time.sleep(0.1)
+        raise TimeoutError(f"Batch {number} was not stored.")
+
+    add_file(data, "observations", [("A", 2000, "X", 1.0, at()), ("B", 2000, "X", 1.0, at())])
+    with setting(spark, TRIGGER_SETTING, "100 milliseconds"), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_series_summary, spark, str(data), out)
+        try:
+            for number in (1, 2):
+                stored_in_batch(number)
+                add_file(data, "observations", [("A", 2000 + number, "X", 1.0, at())])
+            assert_same_rows(stored_in_batch(3), [("A", 3)])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result().select("entity", "n_years"), [("A", 3), ("B", 1)])

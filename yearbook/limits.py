@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from yearbook.errors import TooLargeError
 
 MAX_BROADCAST_ROWS = 500_000
+# Beyond this a wide table is no longer workable, and the data should stay in long form.
+MAX_COLUMNS = 10_000
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:

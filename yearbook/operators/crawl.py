@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.html import absolute_url, anchors
 from yearbook.functions.shipping import ship_with_tasks
-from yearbook.operators.bounds import broadcast_if_small
+from yearbook.limits import broadcast_if_small
 from yearbook.operators.selection import union_all
 from yearbook.operators.skew import find_crowded
 from yearbook.storage.workspace import materialize

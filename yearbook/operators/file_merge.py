@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 from yearbook.errors import MissingInputError
 from yearbook.functions.sql_text import literal, quote
-from yearbook.operators.bounds import collect_bounded
+from yearbook.limits import MAX_COLUMNS, collect_bounded
 from yearbook.operators.skew import salted_join
 from yearbook.sources.csv_files import dated_lines
 from yearbook.standards import KEYS, PanelRecipe
 from yearbook.storage.workspace import materialize
 
-# Beyond this a wide table is no longer workable; `read_cells` gives such files in long form.
-MAX_PANEL_COLUMNS = 10_000
-
 
 @dataclass(frozen=True)
 class MergedFiles:
@@ -98,7 +95,7 @@ def _names_by_dataset(named: DataFrame, datasets: Iterable[str]) -> dict[str, li
         .groupBy("dataset", "name")
         .agg(F.avg("position").alias("position"))
     )
-    rows = collect_bounded(positions, MAX_PANEL_COLUMNS, "different columns in the source files")
+    rows = collect_bounded(positions, MAX_COLUMNS, "different columns in the source files")
     rows.sort(key=lambda row: (row["position"], row["name"]))
     return {dataset: [row["name"] for row in rows if row["dataset"] == dataset] for dataset in datasets}
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.sql_text import quote
-from yearbook.operators.bounds import broadcast_if_small
+from yearbook.limits import broadcast_if_small
 from yearbook.operators.skew import group_limit
 from yearbook.standards import KEYS
 from yearbook.storage.workspace import materialize

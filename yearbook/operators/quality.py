@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField
 
 from yearbook.functions.sql_text import literal, quote, without_missing
 from yearbook.functions.values import has_value
-from yearbook.operators.bounds import broadcast_if_small
+from yearbook.limits import broadcast_if_small
 from yearbook.operators.columns import nan_to_null, numeric_columns
 from yearbook.operators.profile import grade, profiled_fields
 from yearbook.operators.reshape import melt

@@ -9,17 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.sql_text import literal, quote
+from yearbook.limits import MAX_COLUMNS, collect_bounded
 from yearbook.operators.columns import indicator_columns
 from yearbook.operators.selection import filter_series
 from yearbook.standards import KEYS
 
 
-def widen(long: DataFrame, names: Mapping[str, str], repeats: Literal["raise", "avg", "max"] = "raise") -> DataFrame:
+def widen(
+    long: DataFrame, names: Mapping[str, str] | None = None, repeats: Literal["raise", "avg", "max"] = "raise"
+) -> DataFrame:
     """Align series into one row per entity and year, with a column for each code of `names`.
 
     This equals a chain of full outer joins of the series, in one shuffle. A code without data stays
-    as a null column. Several values for one cell are an error unless `repeats` says how to settle them.
+    as a null column. Without `names`, the columns are the codes that occur, sorted. Several values for
+    one cell are an error unless `repeats` says how to settle them.
     """
+    if names is None:
+        codes = collect_bounded(long.select("code").dropna().distinct(), MAX_COLUMNS, "codes to make columns of")
+        names = {code: code for (code,) in sorted(codes)}
 
     def cell(code: str, name: str) -> str:
         if repeats != "raise":

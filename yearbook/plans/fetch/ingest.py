@@ -17,7 +17,7 @@ from yearbook.sources.catalog import Catalog
 from yearbook.sources.responses import decode_responses, faulty_responses
 from yearbook.sources.tables import load_payloads
 from yearbook.standards import MID_YEAR, SINGLE_RUN, STAGED_RUN, THEMES, YEARS, YearRange
-from yearbook.storage.editions import Draft, Edition, new_edition
+from yearbook.storage.editions import Draft, Edition, current_edition, new_edition
 from yearbook.storage.workspace import materialize, output_folder
 
 SOURCES_FOLDER = "raw/sources"
@@ -75,15 +75,6 @@ def ingest_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return edition.read("manifest").select("entity", F.inline("sources"), "fetched_at")
 
 
-def refresh_source(
-    decoded: DataFrame, catalog: Catalog, dataset: str, root: str, years: YearRange = YEARS
-) -> DataFrame:
-    """Replace the source stored under `root` with what the decoded responses give, and return it."""
-    with new_edition(decoded.sparkSession, root) as edition:
-        edition.write(dataset, wide_source(decoded, catalog, dataset, years))
-    return edition.read(dataset)
-
-
 def refresh_sources(
     spark: SparkSession,
     data_dir: str,
@@ -91,16 +82,24 @@ def refresh_sources(
     dataset: str = "wb_main",
     cutoff: datetime = MID_YEAR,
 ) -> DataFrame:
-    """Store a source as it stood at `cutoff`, refresh it from all responses, and show what changed.
+    """Refresh a stored source from all responses, and show for each figure what changed.
 
-    A refresh replaces the table rather than adding to it, so withdrawn figures vanish.
+    A refresh replaces the table rather than adding to it, so withdrawn figures vanish. If the source is
+    not stored yet, it is first stored as it stood at `cutoff`.
     """
     catalog = Catalog.load(spark, data_dir)
     decoded = materialize(decode_responses(load_payloads(spark, data_dir).where(catalog.lists([dataset]))))
     root = f"{output_folder(spark, output_dir)}/refreshed/{dataset}"
-    old = refresh_source(decoded.where(F.col("fetched_at") < cutoff), catalog, dataset, root)
-    new = refresh_source(decoded, catalog, dataset, root)
-    return compare_editions(old, new)
+    earlier = decoded.where(F.col("fetched_at") < cutoff)
+    old = current_edition(spark, root) or _replace_source(earlier, catalog, dataset, root)
+    new = _replace_source(decoded, catalog, dataset, root)
+    return compare_editions(old.read(dataset), new.read(dataset))
+
+
+def _replace_source(decoded: DataFrame, catalog: Catalog, dataset: str, root: str) -> Edition:
+    with new_edition(decoded.sparkSession, root) as edition:
+        edition.write(dataset, wide_source(decoded, catalog, dataset, YEARS))
+    return edition
 
 
 def _write_sources(

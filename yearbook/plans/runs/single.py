@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.operators.assembly import assemble_panel
 from yearbook.plans.fetch.ingest import SOURCES_FOLDER, write_single_run_sources
 from yearbook.plans.panel.validation import REPORTS, SUMMARY_FOLDER, write_basic_reports
-from yearbook.plans.runs.stages import FETCH_TABLES, Stage, run_stages, stage_named
+from yearbook.plans.runs.stages import FETCH_TABLES, Run, Stage
 from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER, publish_panel
 from yearbook.sources.tables import load_descriptions
 from yearbook.standards import SINGLE_RUN
@@ -17,17 +17,17 @@ from yearbook.storage.editions import Draft, Edition
 from yearbook.storage.workspace import output_folder
 
 
-def _fetch(edition: Draft, data_dir: str, _earlier: Mapping[str, Edition]) -> None:
-    write_single_run_sources(edition, data_dir)
+def _fetch(edition: Draft, run: Run, _earlier: Mapping[str, Edition]) -> None:
+    write_single_run_sources(edition, run.data_dir, run.recipe.years)
 
 
-def _process(edition: Draft, data_dir: str, earlier: Mapping[str, Edition]) -> None:
-    sources = {dataset: earlier["fetch"].read(dataset) for dataset in SINGLE_RUN.datasets}
-    panel = assemble_panel(sources, SINGLE_RUN, unique_keys=True)
-    publish_panel(edition, panel, load_descriptions(edition.spark, data_dir))
+def _process(edition: Draft, run: Run, earlier: Mapping[str, Edition]) -> None:
+    sources = {dataset: earlier["fetch"].read(dataset) for dataset in run.recipe.datasets}
+    panel = assemble_panel(sources, run.recipe, unique_keys=True)
+    publish_panel(edition, panel, load_descriptions(run.spark, run.data_dir))
 
 
-def _validate(edition: Draft, _data_dir: str, earlier: Mapping[str, Edition]) -> None:
+def _validate(edition: Draft, _run: Run, earlier: Mapping[str, Edition]) -> None:
     write_basic_reports(edition, earlier["process"].read(PANEL))
 
 
@@ -38,7 +38,12 @@ STAGES = (FETCH, PROCESS, VALIDATE)
 
 
 def run_all_stages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str | None = None, resume: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stage: str | None = None,
+    resume: bool = False,
+    last_year: int = SINGLE_RUN.years.last,
 ) -> DataFrame:
     """Turn provider responses into a published, validated panel; return it with each entity's `n_warnings`.
 
@@ -46,10 +51,9 @@ def run_all_stages(
     `stage` runs only `fetch`, `process` or `validate`, on what the stage before it stored, and returns
     that stage's main table. `resume` skips the stages that are already done.
     """
-    output_dir = output_folder(spark, output_dir)
+    run = Run(spark, STAGES, SINGLE_RUN.up_to(last_year), data_dir, output_folder(spark, output_dir))
     if stage is not None:
-        only = stage_named(STAGES, stage)
-        return run_stages(spark, [only], data_dir, output_dir, resume)[stage].read(only.shows)
-    editions = run_stages(spark, STAGES, data_dir, output_dir, resume)
+        return run.one_stage(stage)
+    editions = run.all_stages(resume)
     warnings = editions[VALIDATE.name].read(REPORTS).select("entity", "n_warnings")
     return editions[PROCESS.name].read(PANEL).join(warnings, "entity")

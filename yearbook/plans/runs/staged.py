@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.operators.assembly import assemble_panel
 from yearbook.plans.fetch.ingest import MAIN_FOLDER, THEMES_FOLDER, write_main_source, write_theme_sources
 from yearbook.plans.panel.validation import REPORTS, SUMMARY_FOLDER, write_full_reports
-from yearbook.plans.runs.stages import FETCH_TABLES, Stage, run_stages, stage_named
+from yearbook.plans.runs.stages import FETCH_TABLES, Run, Stage
 from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER, publish_panel
 from yearbook.sources.tables import load_descriptions
 from yearbook.standards import STAGED_RUN
@@ -17,21 +17,21 @@ from yearbook.storage.editions import Draft, Edition
 from yearbook.storage.workspace import output_folder
 
 
-def _main(edition: Draft, data_dir: str, _earlier: Mapping[str, Edition]) -> None:
-    write_main_source(edition, data_dir)
+def _main(edition: Draft, run: Run, _earlier: Mapping[str, Edition]) -> None:
+    write_main_source(edition, run.data_dir, run.recipe.years)
 
 
-def _themes(edition: Draft, data_dir: str, _earlier: Mapping[str, Edition]) -> None:
-    write_theme_sources(edition, data_dir)
+def _themes(edition: Draft, run: Run, _earlier: Mapping[str, Edition]) -> None:
+    write_theme_sources(edition, run.data_dir, run.recipe.years)
 
 
-def _build(edition: Draft, data_dir: str, earlier: Mapping[str, Edition]) -> None:
-    sources = {name: raw.read(name) for raw in earlier.values() for name in STAGED_RUN.datasets if name in raw.tables}
-    panel = assemble_panel(sources, STAGED_RUN, unique_keys=True)
-    publish_panel(edition, panel, load_descriptions(edition.spark, data_dir), summaries=True)
+def _build(edition: Draft, run: Run, earlier: Mapping[str, Edition]) -> None:
+    sources = {name: raw.read(name) for raw in earlier.values() for name in run.recipe.datasets if name in raw.tables}
+    panel = assemble_panel(sources, run.recipe, unique_keys=True)
+    publish_panel(edition, panel, load_descriptions(run.spark, run.data_dir), summaries=True)
 
 
-def _validate(edition: Draft, _data_dir: str, earlier: Mapping[str, Edition]) -> None:
+def _validate(edition: Draft, _run: Run, earlier: Mapping[str, Edition]) -> None:
     write_full_reports(edition, earlier["build"].read(PANEL))
 
 
@@ -43,15 +43,19 @@ STAGES = (MAIN, THEMES, BUILD, VALIDATE)
 
 
 def run_staged_jobs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str | None = None, resume: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stage: str | None = None,
+    resume: bool = True,
+    last_year: int = STAGED_RUN.years.last,
 ) -> DataFrame:
     """Run the four staged jobs, going on from the last finished one; return the published panel.
 
     A finished stage is only done again if its input has changed, or without `resume`. `stage` runs
     just `main`, `themes`, `build` or `validate`, finished or not, and returns that stage's main table.
     """
-    output_dir = output_folder(spark, output_dir)
+    run = Run(spark, STAGES, STAGED_RUN.up_to(last_year), data_dir, output_folder(spark, output_dir))
     if stage is not None:
-        only = stage_named(STAGES, stage)
-        return run_stages(spark, [only], data_dir, output_dir)[stage].read(only.shows)
-    return run_stages(spark, STAGES, data_dir, output_dir, resume)[BUILD.name].read(PANEL)
+        return run.one_stage(stage)
+    return run.all_stages(resume)[BUILD.name].read(PANEL)

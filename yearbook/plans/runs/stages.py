@@ -6,10 +6,11 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.errors import MissingInputError, YearbookError
 from yearbook.sources.tables import table_fingerprint
+from yearbook.standards import PanelRecipe
 from yearbook.storage.editions import Draft, Edition, current_edition, new_edition
 
 logger = logging.getLogger(__name__)
@@ -21,53 +22,65 @@ FETCH_TABLES = ("payloads", "indicator_catalog")
 class Stage:
     """A step of a run. It reads the input `tables` and the output of the stages it comes `after`.
 
-    `write` gets the edition to fill, the data folder and the editions of those stages, of which at
-    least one must exist. `shows` names the table to return when the stage is run alone.
+    `write` gets the edition to fill, the run, and the editions of those stages, of which at least one
+    must exist. `shows` names the table to return when the stage is run alone.
     """
 
     name: str
     folder: str
-    write: Callable[[Draft, str, Mapping[str, Edition]], None]
+    write: Callable[[Draft, Run, Mapping[str, Edition]], None]
     shows: str
     tables: Sequence[str] = ()
     after: Sequence[Stage] = ()
 
 
-def run_stages(
-    spark: SparkSession, stages: Sequence[Stage], data_dir: str, output_dir: str, resume: bool = False
-) -> dict[str, Edition]:
-    """Run stages in order and return their editions.
-
-    An edition notes what it was made from. With `resume`, a stage is skipped if its current edition
-    was made from the very inputs that it would read now.
-    """
-    editions = {}
-    for stage in stages:
-        earlier = _earlier_editions(spark, stage, output_dir)
-        made_from = [table_fingerprint(spark, data_dir, table) for table in stage.tables]
-        made_from += [edition.name for edition in earlier.values()]
-        root = f"{output_dir}/{stage.folder}"
-        edition = current_edition(spark, root) if resume else None
-        if edition and edition.notes.get("made_from") == made_from:
+@dataclass(frozen=True)
+class Run:
+    """Stages, in order, with the folders they work on and the recipe of the panel they make."""
+
+    spark: SparkSession
+    stages: Sequence[Stage]
+    recipe: PanelRecipe
+    data_dir: str
+    output_dir: str
+
+    def all_stages(self, resume: bool) -> dict[str, Edition]:
+        """Run every stage and return their editions.
+
+        An edition notes what it was made from. With `resume`, a stage is skipped if its current
+        edition was made from the very inputs that it would read now.
+        """
+        return {stage.name: self._run(stage, resume) for stage in self.stages}
+
+    def one_stage(self, name: str) -> DataFrame:
+        """Run one stage, done before or not, and return its main table."""
+        for stage in self.stages:
+            if stage.name == name:
+                return self._run(stage, resume=False).read(stage.shows)
+        raise YearbookError(f"Unknown stage {name!r}; choose from {', '.join(stage.name for stage in self.stages)}.")
+
+    def _run(self, stage: Stage, resume: bool) -> Edition:
+        earlier = self._earlier_editions(stage)
+        made_from = [
+            repr(self.recipe),
+            *[table_fingerprint(self.spark, self.data_dir, table) for table in stage.tables],
+            *[edition.name for edition in earlier.values()],
+        ]
+        done = self._edition_of(stage) if resume else None
+        if done and done.notes.get("made_from") == made_from:
             logger.info("Stage %s is already done", stage.name)
-        else:
-            with new_edition(spark, root, made_from=made_from) as edition:
-                stage.write(edition, data_dir, earlier)
-        editions[stage.name] = edition
-    return editions
-
-
-def stage_named(stages: Sequence[Stage], name: str) -> Stage:
-    for stage in stages:
-        if stage.name == name:
-            return stage
-    raise YearbookError(f"Unknown stage {name!r}; choose from {', '.join(stage.name for stage in stages)}.")
-
-
-def _earlier_editions(spark: SparkSession, stage: Stage, output_dir: str) -> dict[str, Edition]:
-    found = {before.name: current_edition(spark, f"{output_dir}/{before.folder}") for before in stage.after}
-    if found and not any(found.values()):
-        raise MissingInputError(
-            f"Stage {stage.name} has nothing to read in {output_dir}. Run stage {' or '.join(found)} first."
-        )
-    return {name: edition for name, edition in found.items() if edition}
+            return done
+        with new_edition(self.spark, f"{self.output_dir}/{stage.folder}", made_from=made_from) as edition:
+            stage.write(edition, self, earlier)
+        return edition
+
+    def _earlier_editions(self, stage: Stage) -> dict[str, Edition]:
+        found = {before.name: self._edition_of(before) for before in stage.after}
+        if found and not any(found.values()):
+            raise MissingInputError(
+                f"Stage {stage.name} has nothing to read in {self.output_dir}. Run stage {' or '.join(found)} first."
+            )
+        return {name: edition for name, edition in found.items() if edition}
+
+    def _edition_of(self, stage: Stage) -> Edition | None:
+        return current_edition(self.spark, f"{self.output_dir}/{stage.folder}")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.sql_text import literal
-from yearbook.operators.bounds import collect_bounded
+from yearbook.limits import collect_bounded
 from yearbook.sources.tables import load_table
 
 MAX_CATALOG_ROWS = 50_000

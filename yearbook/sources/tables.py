@@ -7,9 +7,9 @@ import re
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearbook.errors import MissingInputError
-from yearbook.operators.selection import filter_series, filter_years
 from yearbook.standards import YEARS, YearRange
 from yearbook.storage import files
 
@@ -67,7 +67,8 @@ def load_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_series(spark: SparkSession, data_dir: str, codes: Collection[str], years: YearRange = YEARS) -> DataFrame:
     """The observations of some codes and years. Both filters reach the scan."""
-    return filter_years(filter_series(load_table(spark, data_dir, "observations"), codes=codes), *years)
+    wanted = F.col("code").isin(list(codes)) & F.col("year").between(*years)
+    return load_table(spark, data_dir, "observations").where(wanted)
 
 
 def load_present(spark: SparkSession, data_dir: str, names: Mapping[str, str]) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ Operators take all of these as parameters; the jobs pass the values below.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -51,6 +51,9 @@ class PanelRecipe:
     def datasets(self) -> list[str]:
         return list(self.suffixes)
 
+    def up_to(self, last_year: int) -> PanelRecipe:
+        return replace(self, years=YearRange(self.years.first, last_year))
+
 
 # Published names of the three age bands.
 AGE_BAND_NAMES = {

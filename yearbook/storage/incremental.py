@@ -100,7 +100,8 @@ class AppendOnlyTable(_TableInParts):
             self._add(rows)
             return
         with cached(rows):
-            self._add(rows.join(self.read_around(rows), self.keys, "left_anti"))
+            known = self.read_around(rows).select(*self.keys).distinct()
+            self._add(rows.join(known, self.keys, "left_anti"))
 
     def read(self) -> DataFrame:
         return self._read_parts(list(self.parts))

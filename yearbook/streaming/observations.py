@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.sql_text import literal, quote
 from yearbook.functions.values import is_finite
-from yearbook.operators.bounds import broadcast_if_small
+from yearbook.limits import broadcast_if_small
 from yearbook.operators.quality import breaks_rule
 from yearbook.operators.selection import filter_series, filter_years
 from yearbook.sources.catalog import Catalog
