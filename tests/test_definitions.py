@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.hostile_tables import write_hostile_tables
 from tests.support import assert_matches_definition, data_folder
 from yearbook.definitions import has_definition
 from yearbook.jobs import JOBS
@@ -27,6 +28,18 @@ def test_job_matches_its_definition(spark, out, name):
     assert_matches_definition(spark, name, data_folder("sf0.01"), out)
 
 
+@pytest.fixture(scope="module")
+def hostile_folder(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("hostile")
+    write_hostile_tables(folder, seed=1)
+    return folder
+
+
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_job_matches_its_definition_on_hostile_tables(spark, hostile_folder, out, name):
+    assert_matches_definition(spark, name, hostile_folder, out)
+
+
 @pytest.mark.parametrize("name", JOBS_THAT_SPLIT_CROWDED_GROUPS)
 def test_splitting_crowded_groups_changes_no_result(spark, out, tiny_tasks, name):
     assert_matches_definition(spark, name, data_folder("sf0.001"), out)

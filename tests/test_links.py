@@ -72,7 +72,7 @@ def test_a_link_is_gone_once_the_newest_fetch_of_its_page_lacks_it(spark):
     )
 
 
-@pytest.mark.parametrize(("crowded", "chain"), [(False, 300), (True, 18)])
+@pytest.mark.parametrize(("crowded", "chain"), [(False, 300), (True, 32)])
 def test_click_depth_has_no_limit_and_stays_within_a_site(spark, request, crowded, chain):
     if crowded:
         request.getfixturevalue("tiny_tasks")

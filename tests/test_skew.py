@@ -82,12 +82,13 @@ def test_quartiles_are_exact_for_awkward_distributions(spark, crowded):
         None: np.arange(10.0),
     }
     rows = [(name, float(value)) for name, values in groups.items() for value in [*values, NAN, INF]]
-    table = frame(spark, "g string, v double", [*rows, ("one", 7.0), ("none", None)])
+    table = frame(spark, "g string, v double", [*rows, ("one", 7.0), ("none", None), *[("flat", 1e9 / 7)] * 49])
     expected = [
         (name, "v", len(xs), xs.mean(), xs.std(ddof=1), *np.quantile(xs, [0, 0.25, 0.5, 0.75, 1]))
         for name, xs in groups.items()
     ]
     expected += [("one", "v", 1, 7.0, None, *[7.0] * 5), ("none", "v", 0, *[None] * 7)]
+    expected += [("flat", "v", 49, 1e9 / 7, 0.0, *[1e9 / 7] * 5)]
     result = rows_of(describe(table, ["g"], ["v"], crowded and F.expr(crowded)))
     assert_same_rows(result, expected, abs_tol=1e-14)
     medians = {row[0]: row[7] for row in result}

@@ -63,3 +63,8 @@ def rounded_percent(part: Column, whole: Column, places: int) -> Column:
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def computed_once(value: Column) -> Column:
+    """The same value, kept from being copied into later filters and lambdas. It must stand alone in a select."""
+    return F.explode(F.array(value))

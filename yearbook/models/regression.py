@@ -12,10 +12,11 @@ from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from yearbook.functions.sql_text import literal
+from yearbook.functions.values import computed_once
 from yearbook.models.scales import as_feature
 
 _MAX_DEVIATIONS = 5
@@ -25,11 +26,18 @@ _LEAST_NOISE = 0.01
 
 
 class _Feature(NamedTuple):
+    """A feature as seen in training. `loading` is its correlation with the target."""
+
     name: str
     mean: float
     deviation: float
     loading: float
 
+    @property
+    def weight(self) -> float:
+        """How much the feature says about the common factor."""
+        return self.loading / max(1 - self.loading**2, _LEAST_NOISE)
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -48,15 +56,14 @@ class LinearModel:
 
 def fit_linear(training: DataFrame, features: Sequence[str], target: str, fallback: float) -> LinearModel:
     """Ridge regression of the finite column `target`. Without rows the model predicts `fallback`."""
-    values = training.selectExpr(f"{target} AS y", f"posexplode({_feature_array(features)}) AS (i, x)")
-    moments = values.groupBy("i").agg(
-        F.avg("x"), F.stddev_pop("x"), F.covar_pop("x", "y"), F.avg("y"), F.stddev_pop("y")
-    ).collect()
-    target_mean, target_deviation = moments[0][-2:] if moments else (fallback, 0.0)
+    moments = _feature_moments(training, features, target)
+    if not moments:
+        return LinearModel([], [], fallback)
+    target_mean, target_deviation = moments[0]["y_mean"], moments[0]["y_deviation"]
     usable = [
-        _Feature(features[i], mean, deviation, max(-1.0, min(1.0, covariance / (deviation * target_deviation))))
-        for i, mean, deviation, covariance, *_ in sorted(moments)
-        if target_deviation and deviation and deviation > 1e-9 * abs(mean)
+        _Feature(name, row["mean"], row["deviation"], row["loading"])
+        for name, row in zip(features, moments)
+        if row["varies"] and target_deviation > 0
     ]
     if not usable:
         return LinearModel([], [], target_mean)
@@ -66,22 +73,37 @@ def fit_linear(training: DataFrame, features: Sequence[str], target: str, fallba
     return LinearModel(usable, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
+def _feature_moments(training: DataFrame, features: Sequence[str], target: str) -> list[Row]:
+    """One row per feature, in their order; none if there are no training rows."""
+    values = training.selectExpr(f"{target} AS y", f"posexplode({_feature_array(features)}) AS (position, x)")
+    correlation = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(nvl2(x, y, NULL)))"
+    moments = values.groupBy("position").agg(
+        F.expr("avg(x) AS mean"),
+        F.expr("stddev_pop(x) AS deviation"),
+        F.expr("min(x) < max(x) AND stddev_pop(x) > 0 AS varies"),
+        F.expr(f"coalesce({correlation}, 0) AS loading"),
+        F.expr("avg(y) AS y_mean"),
+        F.expr("stddev_pop(y) AS y_deviation"),
+    )
+    return sorted(moments.collect())
+
+
 def _feature_array(names: Sequence[str]) -> str:
     return f"array({', '.join(map(as_feature, names))})"
 
 
 def _with_filled_features(df: DataFrame, features: Sequence[_Feature]) -> DataFrame:
     """Add `_filled`: the features standardized, clipped and without gaps."""
-    columns = {field: [getattr(feature, field) for feature in features] for field in _Feature._fields}
-    mean, deviation, loading = (f"{literal(columns[field])}[i]" for field in ("mean", "deviation", "loading"))
-    score = f"nvl2(x, greatest(-{_MAX_DEVIATIONS}, least({_MAX_DEVIATIONS}, (x - {mean}) / {deviation})), NULL)"
+    names, means, deviations, loadings = zip(*features)
+    score = f"(x - {literal(means)}[i]) / {literal(deviations)}[i]"
+    clipped = f"nvl2(x, greatest(-{_MAX_DEVIATIONS}, least({_MAX_DEVIATIONS}, {score})), NULL)"
     # The factor's expected value given the features at hand: near 0 if they say little about it.
-    weights = [(i, r / max(1 - r * r, _LEAST_NOISE), r) for i, r in enumerate(columns["loading"])]
-    signal = " + ".join(f"coalesce({literal(weight)} * _scores[{i}], 0)" for i, weight, _ in weights)
-    evidence = " + ".join(f"nvl2(_scores[{i}], {literal(weight * r)}, 0)" for i, weight, r in weights)
+    signal = " + ".join(f"coalesce({literal(f.weight)} * _scores[{i}], 0)" for i, f in enumerate(features))
+    evidence = " + ".join(f"nvl2(_scores[{i}], {literal(f.weight * f.loading)}, 0)" for i, f in enumerate(features))
+    filled = f"transform(_scores, (score, i) -> coalesce(score, {literal(loadings)}[i] * _factor))"
     return (
-        df.selectExpr("*", f"transform({_feature_array(columns['name'])}, (x, i) -> {score}) AS _scores")
-        .selectExpr("*", f"explode(array(({signal}) / (1 + {evidence}))) AS _factor")
-        .selectExpr("*", f"transform(_scores, (score, i) -> coalesce(score, {loading} * _factor)) AS _filled")
+        df.withColumn("_scores", F.expr(f"transform({_feature_array(names)}, (x, i) -> {clipped})"))
+        .withColumn("_factor", computed_once(F.expr(f"({signal}) / (1 + {evidence})")))
+        .withColumn("_filled", F.expr(filled))
         .drop("_scores", "_factor")
     )

@@ -16,7 +16,7 @@ from yearbook.functions.shipping import ship_with_tasks
 from yearbook.limits import broadcast_if_small
 from yearbook.operators.selection import union_all
 from yearbook.operators.skew import find_crowded
-from yearbook.storage.workspace import materialize
+from yearbook.storage.workspace import materialize, scratch_table
 
 ship_with_tasks(__name__)
 
@@ -33,17 +33,30 @@ def click_depths(graph: DataFrame) -> DataFrame:
     """Per page of a `link_graph`: the least number of links from `site/`, or null if there is no way."""
     # Only the frontier has a depth; pages behind it have been taken out of the graph.
     graph = materialize(graph.withColumn("depth", F.expr("if(url = concat(site, '/'), 0, NULL)")))
+    crowded = find_crowded(graph, ["site"])
+    if crowded is None:
+        return _search_per_site(graph)
+    return union_all(_search_per_site(graph.where(~crowded)), _peel_levels(_followable(graph.where(crowded))))
+
+
+def _followable(graph: DataFrame) -> DataFrame:
+    """The graph without links to files, other sites and unknown pages. Every page keeps a row."""
+    pages = materialize(_pages(graph))
+    links = graph.join(pages.selectExpr("site", "url AS target"), ["site", "target"], "left_semi")
+    return scratch_table(links.unionByName(pages, allowMissingColumns=True))
+
+
+def _peel_levels(graph: DataFrame) -> DataFrame:
     settled = []
     depth = 0
-    while (crowded := find_crowded(graph, ["site"])) is not None:
-        large = graph.where(crowded)
-        frontier, ahead = large.where("depth IS NOT NULL"), large.where("depth IS NULL")
-        settled += [_search_per_site(graph.where(~crowded)), _pages(frontier)]
+    while find_crowded(graph, ["site"]) is not None:
+        frontier, ahead = graph.where("depth IS NOT NULL"), graph.where("depth IS NULL")
+        settled.append(_pages(frontier))
         if len(settled) >= _MAX_PIECES_IN_PLAN:
             settled = [materialize(union_all(*settled))]
 
         depth += 1
-        reached = materialize(frontier.selectExpr("site", "target AS url", f"{depth} AS depth").distinct())
+        reached = scratch_table(frontier.selectExpr("site", "target AS url", f"{depth} AS depth").dropna().distinct())
         n_reached = reached.count()
         if n_reached == 0:
             return union_all(*settled, _pages(ahead))

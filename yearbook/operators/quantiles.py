@@ -76,8 +76,10 @@ def _describe_by_counting(values: DataFrame, keys: list[str]) -> DataFrame:
         .withColumn("n_values", F.sum("size").over(group))
         .withColumn("mean", F.sum(F.expr("bucket_mean * try_divide(size, n_values)")).over(group))
     )
-    summary = histogram.groupBy(*keys, "n_values", "mean").agg(
-        F.expr("sqrt(try_divide(sum(size * (bucket_var + pow(bucket_mean - mean, 2))), n_values - 1)) AS std"),
+    squares = "sum(size * (bucket_var + pow(bucket_mean - mean, 2)))"
+    summary = histogram.groupBy(*keys, "n_values").agg(
+        F.expr("if(min(lo) = max(hi), min(lo), max(mean)) AS mean"),
+        F.expr(f"sqrt(try_divide(if(min(lo) = max(hi), 0, {squares}), n_values - 1)) AS std"),
         F.min("lo").alias("min"),
         F.max("hi").alias("max"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.csv_text import MISSING_MARKERS, is_missing_cell, parse_year_cell, split_cells, split_lines
 from yearbook.functions.sql_text import literal
-from yearbook.functions.values import parse_number
+from yearbook.functions.values import computed_once, parse_number
 
 _FILE = ("file_path", "entity", "dataset")
 _WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}\z"
@@ -41,8 +41,7 @@ _PROBLEMS = f"""
 def split_files(source_files: DataFrame) -> DataFrame:
     """Replace `content` by `header`, the data `lines`, and `year_position` (null without a year)."""
     lines = F.col("lines")
-    # Exploding a one-element array keeps later filters from splitting the content all over again.
-    split = source_files.select(*_FILE, F.explode(F.array(split_lines(F.col("content")))).alias("lines"))
+    split = source_files.select(*_FILE, computed_once(split_lines(F.col("content"))).alias("lines"))
     return split.select(
         *_FILE,
         F.coalesce(split_cells(F.get(lines, 0)), F.array()).alias("header"),

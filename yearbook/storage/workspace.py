@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.errors import YearbookError
+from yearbook.storage.formats import read_table, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,6 +39,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, whose size Spark measures instead of estimating it.
+
+    Use it in loops that join: a checkpoint keeps its estimate, which squares with every step until
+    computing with it takes longer than the work.
+    """
+    path = output_folder(df.sparkSession, None)
+    write_table(df, path)
+    return read_table(df.sparkSession, path, "parquet", df.schema)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` for the length of a block. It leaves no files, and a lost partition is computed again."""
