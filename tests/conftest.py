@@ -8,8 +8,13 @@ from yearbook.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     # A time zone with an odd offset shows that no result depends on the session's.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    session = build_session("local[*]", {**settings, "spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.liveUpdate.period": "0",
+        "spark.driver.memory": "6g",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -95,16 +95,14 @@ def assert_same_rows(actual, expected, abs_tol: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_definition(spark: SparkSession, name: str, data_dir: str | Path, output_dir: str) -> DataFrame:
-    """Run a job, check that it gives the columns and rows that its SQL does, and return its result."""
+def assert_matches_definition(spark: SparkSession, name: str, data_dir: str | Path, output_dir: str) -> None:
+    """A job returns the columns and rows that its SQL does."""
     job = JOBS[name]
     writes = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, str(data_dir), **({"output_dir": output_dir} if writes else {}))
-    actual = result.toArrow()
+    actual = job(spark, str(data_dir), **({"output_dir": output_dir} if writes else {})).toArrow()
     expected = duckdb_over(data_dir).sql(sql_definition(name)).to_arrow_table()
     assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert_same_rows(actual, expected, _TOLERANCES.get(name, 1e-9))
-    return result
 
 
 def file_text(folder: str) -> str:

@@ -151,11 +151,7 @@ def test_a_trend_needs_two_cells_and_is_not_clipped(spark):
 
 def test_next_year_forecasts_beat_repeating_the_last_value(spark, folder):
     result = modelling.forecast_next_year_gdp(spark, folder)
-    expected = duckdb_over(folder).sql(
-        f"SELECT entity, year, value, previous_value FROM ({sql_definition('yearly_growth')}) "
-        "JOIN indicator_catalog USING (code) WHERE dataset = 'main' AND name = 'gdp_per_capita_usd' "
-        "AND year >= 2015 AND value > 0 AND previous_value > 0"
-    )
+    expected = duckdb_over(folder).sql(sql_definition("gdp_backtest_rows"))
     assert_same_rows(result.drop("forecast"), expected.fetchall())
     local = result.toPandas()
     errors = local[["forecast", "previous_value"]].div(local.actual, axis=0).sub(1).abs().median()

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from tests.samples import CATALOG
 from tests.support import INF, NAN, add_file, assert_same_rows, at, data_folder, duckdb_over, frame, rows_of
+from yearbook.definitions import sql_definition
 from yearbook.operators import series
 from yearbook.operators.history import cell_versions, compare_editions
 from yearbook.operators.reshape import melt, widen
@@ -127,10 +128,7 @@ def test_slips_of_sign_and_unit_are_told_from_real_jumps(spark):
 
 def test_estimated_quartiles_lie_within_half_a_percent_of_their_rank(spark):
     folder = data_folder("sf0.1")
-    exact = duckdb_over(folder).sql(
-        "SELECT code, year // 10 * 10, list(value ORDER BY value) FROM observations "
-        "WHERE isfinite(value) AND year BETWEEN 1960 AND 2025 GROUP BY ALL"
-    )
+    exact = duckdb_over(folder).sql(sql_definition("readings_by_decade"))
     groups = {(code, decade): values for code, decade, values in exact.fetchall()}
     rows = rows_of(approx_indicator_quartiles(spark, folder))
     assert [row[:2] for row in rows] == sorted(groups)
@@ -145,10 +143,7 @@ def test_estimated_quartiles_lie_within_half_a_percent_of_their_rank(spark):
 
 def test_estimated_entity_counts_lie_within_five_percent(spark):
     folder = data_folder("sf0.1")
-    exact = duckdb_over(folder).sql(
-        "SELECT code, coalesce(year::VARCHAR, 'all'), count(*), count(DISTINCT entity) FROM observations "
-        "WHERE NOT isnan(value) AND year BETWEEN 1960 AND 2025 GROUP BY GROUPING SETS ((code, year), (code))"
-    )
+    exact = duckdb_over(folder).sql(sql_definition("exact_entity_coverage"))
     for estimate, truth in zip(rows_of(approx_entity_coverage(spark, folder)), rows_of(exact.fetchall()), strict=True):
         assert estimate[:3] == truth[:3]
         assert abs(estimate[3] - truth[3]) <= max(2, 0.05 * truth[3])

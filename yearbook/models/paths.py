@@ -137,6 +137,7 @@ def _with_own_estimates(histories: DataFrame) -> DataFrame:
             f"greatest(v1 - v2 / 2, {_TINY_VARIANCE}) AS noise_var",
         )
     )
+    # `noise` has one row per indicator.
     # The end of the fitted line averages out noise but lags behind the walk; the last value does neither.
     line_var = "noise_var * least(4 / greatest(n_values, 1), 1) + walk_var * span * 2 / 15"
     return (

@@ -17,7 +17,6 @@ from yearbook.functions.sql_text import finite, literal, quote, without_missing
 from yearbook.functions.values import round_half_even, rounded_percent
 from yearbook.operators.columns import indicator_columns, numeric_columns
 from yearbook.operators.quantiles import FIGURES, describe
-from yearbook.operators.reshape import melt
 from yearbook.operators.skew import find_crowded
 
 # A column is graded by the first share of filled rows, in percent, that it exceeds.
@@ -98,11 +97,14 @@ def latest_year(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def latest_figures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The largest finite value of each indicator in the greatest year, and its `display` text."""
     indicators = [name for name in indicator_columns(df) if name not in by]
-    largest = [F.expr(f"max({finite(name)}) AS {quote(name)}") for name in indicators]
-    last = [F.expr(f"max_by({quote(name)}, year) AS {quote(name)}") for name in indicators]
-    latest = df.groupBy(*by, "year").agg(F.count("*"), *largest).groupBy(*by).agg(F.max("year").alias("year"), *last)
+    largest = ", ".join(f"max({finite(name)})" for name in indicators)
     return (
-        melt(latest, [*by, "year"], indicators)
+        df.groupBy(*by, "year")
+        .agg(F.expr(f"cast(array({largest}) AS array<double>) AS figures"))
+        .groupBy(*by)
+        .agg(F.max("year").alias("year"), F.max_by("figures", "year").alias("figures"))
+        .select(*by, "year", F.posexplode("figures").alias("position", "value"))
+        .withColumn("column_name", F.expr(f"string({literal(indicators)}[position])"))
         .where("value IS NOT NULL")
         .select(*by, "column_name", "year", "value", display_number(F.col("value")).alias("display"))
     )

@@ -91,48 +91,33 @@ def validation_report(panel: DataFrame, checks: Sequence[Check], by: Sequence[st
     A report per entity also has `n_preview_rows`, its number of rows in the last year.
     """
     fields = profiled_fields(panel, by)
-    aggregates = dict.fromkeys([*map(_count_missing, fields), *(check.offenders for check in checks)])
-    totals = {aggregate: f"_total_{number}" for number, aggregate in enumerate(aggregates)}
-
-    per_key = panel.groupBy(*dict.fromkeys([*by, *KEYS])).agg(
-        F.expr("count(1) AS _n"), *[F.expr(f"{aggregate} AS {total}") for aggregate, total in totals.items()]
-    )
-    per_group = per_key.groupBy(*by).agg(
-        F.expr("coalesce(sum(_n), 0) AS n_rows"),
-        F.expr("min(year) AS min_year"),
-        F.expr("max(year) AS max_year"),
-        F.expr("max_by(_n, year) AS n_preview_rows"),
-        *[F.expr(f"sum({total}) AS {total}") for total in totals.values()],
-    )
-
-    def fires(check: Check) -> str:
-        return check.fires.format(n_bad=totals[check.offenders])
-
-    def finding(check: Check) -> str:
-        n_bad = totals[check.offenders]
-        labels = ", ".join(map(literal, (check.rule, check.column_name, check.severity)))
-        entry = f"cast(struct({labels}, {n_bad}, {check.observed.format(n_bad=n_bad)}) AS {_FINDING_TYPE})"
-        return f"if({fires(check)}, {entry}, NULL)"
-
-    def fill_rate(field: StructField) -> str:
-        filled = f"n_rows - {totals[_count_missing(field)]}"
-        return (
-            f"struct({literal(field.name)} AS column_name, try_divide(100D * ({filled}), n_rows) AS complete_pct, "
-            f"{grade(filled, 'n_rows')} AS grade)"
+    gaps = [_count_missing(field) for field in fields]
+    totals = {count: f"_total_{n}" for n, count in enumerate(dict.fromkeys([*gaps, *(c.offenders for c in checks)]))}
+    findings = ", ".join(_finding(check, totals[check.offenders]) for check in checks)
+    completeness = f"""
+        zip_with(
+            {literal([field.name for field in fields])},
+            array({", ".join(f"n_rows - {totals[count]}" for count in gaps)}),
+            (name, filled) -> struct(
+                name AS column_name,
+                try_divide(100D * filled, n_rows) AS complete_pct,
+                {grade("filled", "n_rows")} AS grade))
+    """
+    return (
+        _add_up(panel, by, totals)
+        .withColumn("findings", F.expr(f"array_compact(cast(array({findings}) AS array<{_FINDING_TYPE}>))"))
+        .selectExpr(
+            *by,
+            "n_rows",
+            f"{len(fields)} AS n_columns",
+            "min_year",
+            "max_year",
+            f"size(filter(findings, finding -> finding.severity = '{ISSUE}')) AS n_issues",
+            f"size(filter(findings, finding -> finding.severity = '{WARNING}')) AS n_warnings",
+            *(["n_preview_rows"] if "entity" in by else []),
+            "findings",
+            f"{completeness} AS completeness",
         )
-
-    findings = f"array_compact(cast(array({', '.join(map(finding, checks))}) AS array<{_FINDING_TYPE}>))"
-    return per_group.withColumn("findings", F.expr(findings)).selectExpr(
-        *by,
-        "n_rows",
-        f"{len(fields)} AS n_columns",
-        "min_year",
-        "max_year",
-        f"size(filter(findings, finding -> finding.severity = '{ISSUE}')) AS n_issues",
-        f"size(filter(findings, finding -> finding.severity = '{WARNING}')) AS n_warnings",
-        *(["n_preview_rows"] if "entity" in by else []),
-        "findings",
-        f"array({', '.join(map(fill_rate, fields))}) AS completeness",
     )
 
 
@@ -209,5 +194,26 @@ def summarize_rules(panel: DataFrame, rules: DataFrame, bad_cells: DataFrame) ->
     )
 
 
+def _add_up(panel: DataFrame, by: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+    """Take each count of `totals` per entity and year, then sum it per group under its name there."""
+    per_key = panel.groupBy(*dict.fromkeys([*by, *KEYS])).agg(
+        F.expr("count(1) AS _n"), *[F.expr(f"{count} AS {name}") for count, name in totals.items()]
+    )
+    return per_key.groupBy(*by).agg(
+        F.expr("coalesce(sum(_n), 0) AS n_rows"),
+        F.expr("min(year) AS min_year"),
+        F.expr("max(year) AS max_year"),
+        F.expr("max_by(_n, year) AS n_preview_rows"),
+        *[F.expr(f"sum({name}) AS {name}") for name in totals.values()],
+    )
+
+
+def _finding(check: Check, n_bad: str) -> str:
+    """SQL for the check's finding, given the column with its total; null if it does not fire."""
+    labels = ", ".join(map(literal, (check.rule, check.column_name, check.severity)))
+    observed = check.observed.format(n_bad=n_bad)
+    return f"if({check.fires.format(n_bad=n_bad)}, struct({labels}, bigint({n_bad}), double({observed})), NULL)"
+
+
 def _count_missing(field: StructField) -> str:
-    return f"count_if({without_missing(field)} IS NULL)"
+    return f"count(1) - count({without_missing(field)})"
