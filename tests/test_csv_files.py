@@ -7,7 +7,7 @@ from yearbook.errors import MissingInputError
 from yearbook.operators.assembly import assemble_panel
 from yearbook.operators.file_merge import merge_files
 from yearbook.plans.assembly.raw_files import process_source_files, read_source_files
-from yearbook.sources.csv_files import infer_column_types, inventory, parse_files
+from yearbook.sources.csv_files import infer_column_types, inventory, parse_files, scan_source_files
 from yearbook.sources.wide_csv import read_sources, read_wide_csv
 from yearbook.standards import SINGLE_RUN
 from yearbook.storage.editions import require_edition
@@ -44,6 +44,13 @@ def test_a_byte_order_mark_and_a_huge_quoted_cell_do_no_harm(spark):
     assert (parsed["years"], parsed["numbers"]) == ([2000], [[None, 1.0]])
 
 
+def test_files_on_disk_take_their_keys_from_their_path(spark, tmp_path):
+    (tmp_path / "007 a+b%").mkdir()
+    (tmp_path / "007 a+b%" / "wb_main.csv").write_bytes(b"year,a\r\n2000,1\r\n")
+    scanned = scan_source_files(spark, str(tmp_path)).drop("file_path")
+    assert_same_rows(scanned, [("007 a+b%", "wb_main", "year,a\r\n2000,1\r\n")])
+
+
 def test_inferred_types(spark):
     content = f'year,gap,text,huge,none,year\n1999.0,1,1,{10**18},,"-1"\n2000,,..,1,NA,+2'
     table = frame(spark, "source_files", files(("A", "x", content), ("B", "x", "year\n"), ("C", "x", "")))

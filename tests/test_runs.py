@@ -103,7 +103,7 @@ def test_staged_run_goes_on_after_a_stop_and_redoes_only_what_is_stale(spark, da
     with pytest.raises(MissingInputError):
         staged.run_staged_jobs(spark, inputs, out, stage="validate")
 
-    panel = staged.run_staged_jobs(spark, inputs, out)
+    panel = staged.run_staged_jobs(spark, f"{inputs}/", f"{out}/")
     assert len(list(Path(out).glob("raw/*/edition-*"))) == 2
     figures = panel.where("entity = '007'").select("year", "gdp_per_capita_usd_housing", "total_gdp_usd")
     assert_same_rows(figures, [(2000, 2.0, 20.0), (2001, None, None)])
@@ -165,12 +165,14 @@ def test_command_line_runs_a_stage_and_reports_missing_input(spark, inputs, out,
     saved = str(tmp_path / "result")
     assert main(["run_all_stages", inputs, "--output-dir", out, "--stage", "fetch", "--save-to", saved]) == 0
     assert spark.read.parquet(saved).count() == 3
+    assert main(["ingest_manifest", inputs, "--save-to", saved]) == 1
+    assert "already exists" in capsys.readouterr().err
 
 
 def test_init_writes_starter_settings_but_replaces_none(spark, data, capsys):
     add_file(data, "range_rules", [])
     assert main(["init", str(data)]) == 0
-    assert capsys.readouterr().out == "Wrote: indicator_catalog\n"
+    assert capsys.readouterr().out == "Wrote: indicator_catalog, column_descriptions\n"
     catalog = Catalog.load(spark, str(data))
     assert set(catalog.datasets) == {*SINGLE_RUN.datasets, *STAGED_RUN.datasets}
     assert next(iter(catalog.names("main").items())) == ("SP.POP.TOTL", "population_total")

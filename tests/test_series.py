@@ -113,6 +113,11 @@ def test_rounding_noise_is_no_revision(spark):
     assert_same_rows(compare_editions(old, new).select("column_name", "change"), [("a", "unchanged"), ("b", "revised")])
 
 
+def test_editions_may_differ_in_their_columns(spark):
+    old, new = (frame(spark, f"entity string, year int, {name} double", [("A", 1, 1.0)]) for name in "ab")
+    assert_same_rows(compare_editions(old, new).select("column_name", "change"), [("a", "removed"), ("b", "added")])
+
+
 def test_gaps_and_growth_do_not_bridge_missing_years(spark):
     table = log(spark, (1950, 1.0), (2000, -4.0), (2001, 0.0), (2002, 3.0), (2003, NAN), (2005, 1.0), (2009, None))
     assert_same_rows(series.find_gaps(table, YEARS), [("A", "X", 2003, 2004, 2)])

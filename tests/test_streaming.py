@@ -1,5 +1,6 @@
 """Streams end at the same table whatever the arrival order, the batch cuts and the stops between."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -86,6 +87,15 @@ def test_a_timely_response_that_is_delivered_late_lifts_the_flag(spark, data, ou
     assert_same_rows(flagged(), [(1, 1), (3, 0)])
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, data, out):
+    add_file(data, "payloads", [response(1, wb_body({2000: 1}))])
+    stream_decode_responses(spark, str(data), out)
+    add_file(data, "payloads", [response(2, wb_body({2000: 2}))])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(data / "payloads.parquet" / "part-0001.parquet", (a_year_ago, a_year_ago))
+    assert stream_decode_responses(spark, str(data), out).count() == 2
+
+
 def test_faulty_responses_are_quarantined_once(spark, data, out):
     # The second body is made up, and cut off on purpose.
     rows = [response(1, wb_body({2000: 1})), response(2, "[{"), response(3, None, status=503)]

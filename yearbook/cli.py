@@ -13,8 +13,30 @@ from yearbook.errors import YearbookError
 from yearbook.jobs import JOBS
 from yearbook.session import build_session
 from yearbook.sources.starter import write_starter_settings
+from yearbook.storage import files
 from yearbook.storage.formats import write_table
 
+# What the jobs' optional parameters mean.
+_OPTION_HELP = {
+    "column": "indicator to fit",
+    "cutoff": "ISO instant, in UTC unless it says otherwise, from which data counts as new",
+    "dataset": "catalog dataset to work on",
+    "fmt": "file format: parquet, csv, json or orc",
+    "horizon": "number of years to forecast",
+    "keywords": "words to look for in a link's target and text",
+    "last_year": "last year to keep",
+    "n_groups": "number of peer groups",
+    "n_rows": "number of rows to take",
+    "output_dir": "folder for what the job writes; without it, a new one inside spark.checkpoint.dir",
+    "query": "SQL to run, in which IDENTIFIER(:table) stands for the stored panel",
+    "resume": "skip the stages that are already done",
+    "side": "dataset of the side source",
+    "since": "first year to keep",
+    "stage": "run only this stage",
+    "table": "name to store the panel under",
+    "timeout_seconds": "how long a response may take",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show the start of its result, or save all of it. Returns the exit status."""
@@ -27,6 +49,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         if command == "init":
             print("Wrote:", ", ".join(write_starter_settings(spark, data_dir)) or "nothing")
         elif save_to:
+            if files.exists(spark, save_to):
+                raise YearbookError(f"{save_to} already exists.")
             write_table(JOBS[command](spark, data_dir, **options), save_to)
         else:
             JOBS[command](spark, data_dir, **options).show()
@@ -44,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="yearbook", description="Panels of yearly indicators on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    commands.add_parser("init", parents=[common], help="Give a new data folder a catalog and range rules.")
+    commands.add_parser("init", parents=[common], help="Give a new data folder its settings tables.")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[common], help=about.splitlines()[0].replace("%", "%%"))
@@ -52,7 +76,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save-to", help="new folder to store the result in, as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-            command.add_argument(flag, default=default, help="default: %(default)s", **_kind(default))
+            meaning = _OPTION_HELP[parameter.name] + ("" if default is None else " (default: %(default)s)")
+            command.add_argument(flag, default=default, help=meaning, **_kind(default))
     return parser
 
 

@@ -75,12 +75,16 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 def compare_editions(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Each cell of two editions of a wide table with its `change`: added, removed, revised, unchanged.
 
-    Both have the same columns and one row per key. Values that differ by at most `tolerance` of the
-    larger magnitude are unchanged. The editions are joined wide and only then taken apart.
+    Both have one row per key, but either may lack columns of the other. Values that differ by at most
+    `tolerance` of the larger magnitude are unchanged. The editions are joined wide and only then taken apart.
     """
+
+    def value(side: str, edition: DataFrame, name: str) -> str:
+        return f"{side}.{quote(name)}" if name in edition.columns else "double(NULL)"
+
     cells = ", ".join(
-        f"struct({literal(name)} AS column_name, old.{quote(name)} AS old_value, new.{quote(name)} AS new_value)"
-        for name in indicator_columns(new)
+        f"struct({literal(name)} AS name, {value('old', old, name)} AS old, {value('new', new, name)} AS new)"
+        for name in dict.fromkeys([*indicator_columns(old), *indicator_columns(new)])
     )
     cell_type = "struct<column_name: string, old_value: double, new_value: double>"
     change = f"""

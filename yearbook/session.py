@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A run compiles more classes than the default cache holds, and a stream needs its own again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

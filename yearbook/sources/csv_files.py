@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.csv_text import MISSING_MARKERS, is_missing_cell, parse_year_cell, split_cells, split_lines
@@ -38,6 +38,16 @@ _PROBLEMS = f"""
 """
 
 
+def scan_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files `<folder>/<entity>/<dataset>.csv` as such rows."""
+    return spark.read.text(f"{folder}/*/*.csv", wholetext=True).selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
+        "split_part(file_path, '/', -2) AS entity",
+        "regexp_extract(file_path, '([^/]*)[.]csv$') AS dataset",
+        "value AS content",
+    )
+
+
 def split_files(source_files: DataFrame) -> DataFrame:
     """Replace `content` by `header`, the data `lines`, and `year_position` (null without a year)."""
     lines = F.col("lines")

@@ -39,6 +39,8 @@ BATCH_BYTES_SETTING = "spark.yearbook.maxBatchBytes"
 # Spark cuts no scan finer than this, however much text the compressed bytes stand for.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BATCH_BYTES_PER_CORE = 256 << 20
+# By default a stream would skip a file that is dated a week before the newest one.
+_ANY_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -97,6 +99,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     stream = (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(default_bytes)))
+        .option("maxFileAge", _ANY_FILE_AGE)
         .parquet(path if files.is_folder(spark, path) else pattern)
     )
     return _spread_if_small(stream, path) if spread else stream

@@ -42,8 +42,9 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when a file is rewritten, or when a folder gains or loses files."""
     file_system, location = _locate(spark, path)
     summary = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return f"{path}: {summary.getFileCount()} files, {summary.getLength()} bytes, modified {modified}"
+    status = file_system.getFileStatus(location)
+    size = f"{summary.getFileCount()} files, {summary.getLength()} bytes"
+    return f"{status.getPath().toString()}: {size}, modified {status.getModificationTime()}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

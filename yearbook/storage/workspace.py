@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """`output_dir`, or else a new folder inside the shared one."""
-    return output_dir or f"{shared_folder(spark)}/yearbook-{uuid.uuid4().hex}"
+    return output_dir.rstrip("/") if output_dir else f"{shared_folder(spark)}/yearbook-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
