@@ -1,7 +1,6 @@
 """Joint forecasts of all of an entity's indicators, with uncertainty bands.
 
-On its own scale (log, logit or plain) every series is taken to be a random walk with a drift, seen
-through measurement noise. Noise levels are pooled over entities. An entity's drifts are a draw from
+Each series is a noisy random walk with a drift (see `histories`). An entity's drifts are a draw from
 a multivariate normal around those of its peer group, so that its forecasts lean on
 
 - its own trend, where the history is long;
@@ -9,21 +8,22 @@ a multivariate normal around those of its peer group, so that its forecasts lean
 - its peers, where it has little history, and even for the level where it has none.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.shipping import ship_with_tasks
 from yearbook.functions.sql_text import literal
+from yearbook.models.histories import TINY, summarize_histories, with_own_estimates
 from yearbook.models.peers import peer_groups
-from yearbook.models.scales import SIGNED, scale_of, scaled
+from yearbook.models.scales import is_signed, unscaled
 from yearbook.operators.columns import indicator_columns
 from yearbook.operators.selection import filter_years
-from yearbook.standards import KEYS, YEARS, YearRange
+from yearbook.standards import YEARS, YearRange
 from yearbook.storage.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -31,144 +31,43 @@ ship_with_tasks(__name__)
 _PROFILE_YEARS = 10
 # Stands for all entities; it is the peer group of those that have no recent profile.
 _EVERYONE = -1
-# A value this far from both neighbours, on a log or logit scale, is a slip in the data.
-_SPIKE = 1.0
-_TINY_VARIANCE = 1e-12
+_MATRIX_CELLS_AT_ONCE = 4_000_000
+
+_SERIES_FIELDS = """
+    indicator, n_values, unit, last_year, level, level_var, walk_var, noise_var, peer_drift, surplus, precision
+"""
 
 
 def forecast_paths(panel: DataFrame, years: YearRange = YEARS, horizon: int = 5, coverage: float = 0.9) -> DataFrame:
     """Learn from `years` and forecast every entity and indicator for the `horizon` years after them.
 
     Returns `entity`, `column_name`, `year`, `forecast`, the band `lower` to `upper` that should hold
-    the outcome with probability `coverage`, `n_values` of history and the entity's `peer_group`.
+    the outcome with probability `coverage`, `n_values` of history and the entity's `peer_group`. An
+    indicator that no entity reports is left out.
     """
     names = indicator_columns(panel)
     groups = peer_groups(panel, years=YearRange(years.last - _PROFILE_YEARS, years.last)).select("entity", "cluster")
-    histories = materialize(_summarize_histories(filter_years(panel, *years), names).join(groups, "entity", "left"))
-    series = _with_peer_priors(_with_own_estimates(histories.fillna(_EVERYONE, ["cluster"])), years.last)
-
-    fields = (
-        "indicator, n_values, unit, last_year, level, level_var, walk_var, noise_var, peer_drift, surplus, precision"
-    )
+    histories = summarize_histories(filter_years(panel, *years), names).join(groups, "entity", "left")
+    series = _with_peer_priors(with_own_estimates(materialize(histories.fillna(_EVERYONE, ["cluster"]))), years.last)
     entities = materialize(
-        series.groupBy("entity", "cluster").agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS series"))
-    )
-    shrink = F.arrow_udf(_drift_shrinker(_drift_covariance(entities, len(names))), "array<double>")
-    steps = "(year - last_year)"
-    spread = f"sqrt(level_var + noise_var + walk_var * {steps} + drifts[{len(names)} + indicator] * pow({steps}, 2))"
-    paths = (
-        entities.withColumn("drifts", shrink("series.surplus", "series.precision"))
-        .selectExpr("entity", "cluster", "drifts", "inline(series)")
-        .where("level IS NOT NULL")
-        .selectExpr("*", f"explode(sequence({years.last + 1}, {years.last + horizon})) AS year")
-        .selectExpr(
-            "*",
-            f"level + (peer_drift + drifts[indicator]) * {steps} AS centre",
-            f"{_band_factor(coverage, names)} * {spread} AS margin",
-        )
-    )
-    return paths.selectExpr(
-        "entity",
-        f"{literal(names)}[indicator] AS column_name",
-        "year",
-        f"{_unscaled('centre', names)} AS forecast",
-        f"{_unscaled('centre - margin', names)} AS lower",
-        f"{_unscaled('centre + margin', names)} AS upper",
-        "n_values",
-        f"nullif(cluster, {_EVERYONE}) AS peer_group",
-    )
-
-
-def _summarize_histories(panel: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per entity and `indicator` (a position in `names`), also where it has no value."""
-    means = ", ".join(f"avg({scaled(name)})" for name in names)
-    values = panel.groupBy(*KEYS).agg(F.expr(f"array({means}) AS xs")).repartition("entity")
-    series = "PARTITION BY entity, indicator"
-    in_order = f"OVER ({series} ORDER BY year)"
-    is_signed = _is_signed(names)
-    is_spike = f"least(abs(x - before), abs(x - after)) > {_SPIKE} AND abs(before - after) < {_SPIKE}"
-
-    def change(lag: int) -> str:
-        return f"if(lag(year, {lag}) {in_order} = year - {lag}, x - lag(x, {lag}) {in_order}, NULL) AS change_{lag}"
-
-    # Signed indicators grow with the entity, so each such series is measured in its own typical size.
-    return (
-        values.selectExpr(*KEYS, "posexplode(xs) AS (indicator, x)")
-        .selectExpr(
-            "*",
-            f"if({is_signed}, greatest(avg(abs(x)) OVER ({series}), {_TINY_VARIANCE}), 1) AS unit",
-            f"coalesce(lag(x) {in_order}, lag(x, 2) {in_order}, lead(x, 2) {in_order}) AS before",
-            f"coalesce(lead(x) {in_order}, lead(x, 2) {in_order}, lag(x, 2) {in_order}) AS after",
-        )
-        .withColumn("x", F.expr(f"CASE WHEN {is_signed} THEN x / unit WHEN {is_spike} THEN NULL ELSE x END"))
-        .selectExpr("*", change(1), change(2), "if(x IS NULL, NULL, year) AS seen")
-        .groupBy("entity", "indicator")
-        .agg(
-            F.expr("count(x) AS n_values"),
-            F.expr("max(if(x IS NULL, NULL, unit)) AS unit"),
-            F.expr("max(seen) AS last_year"),
-            F.expr("max(seen) - min(seen) AS span"),
-            F.expr("max_by(x, seen) AS last_x"),
-            F.expr("regr_slope(x, year) AS slope"),
-            F.expr("regr_sxx(x, year) AS year_spread"),
-            F.expr("avg(x) + coalesce(regr_slope(x, year) * (max(seen) - avg(seen)), 0) AS line_end"),
-            F.expr("count(change_2) AS n_changes"),
-            F.expr("var_samp(change_1) AS variance_1"),
-            F.expr("var_samp(change_2) AS variance_2"),
-        )
+        series.groupBy("entity", "cluster").agg(F.expr(f"sort_array(collect_list(struct({_SERIES_FIELDS}))) AS series"))
     )
-
-
-def _with_own_estimates(histories: DataFrame) -> DataFrame:
-    """Add each series' last `level` with its variance, and the `precision` of its slope.
-
-    Changes over k years vary by k * walk_var + 2 * noise_var, which gives both from k = 1 and 2.
-    """
-    pooled = [
-        f"coalesce(try_divide(sum(n_changes * variance_{k}), sum(nvl2(variance_{k}, n_changes, 0))), 0) AS v{k}"
-        for k in (1, 2)
-    ]
-    noise = (
-        histories.groupBy("indicator")
-        .agg(*map(F.expr, pooled))
-        .selectExpr(
-            "indicator",
-            f"greatest(v2 - v1, v1 / 100, {_TINY_VARIANCE}) AS walk_var",
-            f"greatest(v1 - v2 / 2, {_TINY_VARIANCE}) AS noise_var",
-        )
+    update = F.arrow_udf(
+        _posterior_of(_drift_covariance(entities, len(names))), "array<struct<surplus: double, variance: double>>"
     )
-    # `noise` has one row per indicator.
-    # The end of the fitted line averages out noise but lags behind the walk; the last value does neither.
-    line_var = "noise_var * least(4 / greatest(n_values, 1), 1) + walk_var * span * 2 / 15"
-    return (
-        histories.join(F.broadcast(noise), "indicator")
-        .withColumn("line_var", F.expr(line_var))
-        .selectExpr(
-            "*",
-            "(last_x * line_var + line_end * noise_var) / (line_var + noise_var) AS level",
-            "least(line_var, noise_var) AS level_var",
-            "if(n_values > 1, 1 / (noise_var / year_spread + 1.2D * walk_var / span), 0) AS precision",
-        )
+    estimates = (
+        entities.withColumn("posterior", update("series.surplus", "series.precision"))
+        .selectExpr("entity", "cluster", "posterior", "inline(series)")
+        .where("level IS NOT NULL")
+        .selectExpr("*", "peer_drift + posterior[indicator].surplus AS drift")
+        .selectExpr("*", "posterior[indicator].variance AS drift_var")
     )
+    return _project(estimates, names, YearRange(years.last + 1, years.last + horizon), coverage)
 
 
 def _with_peer_priors(series: DataFrame, origin: int) -> DataFrame:
     """Add `peer_drift` and the series' `surplus` over it. A series without values starts at its peers'."""
-    level_at_origin = f"level + coalesce(slope, 0) * least({origin} - last_year, span)"
-    priors = (
-        series.withColumn("cluster", F.expr(f"explode(array_distinct(array(cluster, {_EVERYONE})))"))
-        .groupBy("cluster", "indicator")
-        .agg(
-            F.expr("try_divide(sum(precision * slope), sum(precision)) AS peer_drift"),
-            F.expr(f"avg({level_at_origin}) AS peer_level"),
-            F.expr(f"var_pop({level_at_origin}) AS peer_var"),
-            F.expr("avg(unit) AS peer_unit"),
-        )
-    )
-    or_everyones = f"coalesce({{0}}, max(if(cluster = {_EVERYONE}, {{0}}, NULL)) OVER (PARTITION BY indicator))"
-    priors = priors.withColumns({name: F.expr(or_everyones.format(name)) for name in priors.columns[2:]})
-    # There is one row per peer group and indicator.
-    return series.join(F.broadcast(priors.fillna(0.0, ["peer_drift"])), ["cluster", "indicator"]).withColumns(
+    return series.join(F.broadcast(_peer_priors(series, origin)), ["cluster", "indicator"]).withColumns(
         {
             "surplus": F.expr("coalesce(slope - peer_drift, 0)"),
             "level": F.expr("coalesce(level, peer_level)"),
@@ -179,6 +78,28 @@ def _with_peer_priors(series: DataFrame, origin: int) -> DataFrame:
     )
 
 
+def _peer_priors(series: DataFrame, origin: int) -> DataFrame:
+    """One row per peer group and indicator. What a group cannot tell is taken from all entities."""
+    level_at_origin = f"level + coalesce(slope, 0) * least({origin} - last_year, span)"
+    figures = {
+        "peer_drift": "try_divide(sum(precision * slope), sum(precision))",
+        "peer_level": f"avg({level_at_origin})",
+        "peer_var": f"var_pop({level_at_origin})",
+        "peer_unit": "avg(unit)",
+    }
+
+    def or_everyones(name: str) -> Column:
+        return F.coalesce(name, F.min_by(name, "cluster").over(Window.partitionBy("indicator")))
+
+    return (
+        series.withColumn("cluster", F.expr(f"explode(array_distinct(array(cluster, {_EVERYONE})))"))
+        .groupBy("cluster", "indicator")
+        .agg(*[F.expr(f"{figure} AS {name}") for name, figure in figures.items()])
+        .withColumns({name: or_everyones(name) for name in figures})
+        .fillna(0.0, ["peer_drift"])
+    )
+
+
 def _drift_covariance(entities: DataFrame, size: int) -> np.ndarray:
     """How true drifts vary together around the peer means, net of the error in estimating them."""
 
@@ -197,42 +118,55 @@ def _drift_covariance(entities: DataFrame, size: int) -> np.ndarray:
     for indicator, moments in rows.collect():
         covariance[indicator] = moments
     variances, directions = np.linalg.eigh(covariance)
-    return (directions * np.maximum(variances, _TINY_VARIANCE)) @ directions.T
+    return (directions * np.maximum(variances, TINY)) @ directions.T
 
 
-def _drift_shrinker(covariance: np.ndarray):
-    """Per entity, the posterior means of its drift surpluses, followed by their variances."""
+def _posterior_of(covariance: np.ndarray) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """A batch function from each entity's observed surpluses to their posterior means and variances."""
     prior_precision = np.linalg.inv(covariance)
     size = len(covariance)
+    entities_at_once = max(1, _MATRIX_CELLS_AT_ONCE // size**2)
 
-    def shrink(surpluses: pa.Array, precisions: pa.Array) -> pa.Array:
+    def update(surpluses: pa.Array, precisions: pa.Array) -> pa.Array:
         surplus, precision = (column.flatten().to_numpy().reshape(-1, size) for column in (surpluses, precisions))
-        posterior = np.linalg.inv(prior_precision + precision[:, :, None] * np.eye(size))
-        means = np.einsum("eij,ej->ei", posterior, precision * surplus)
-        results = np.hstack([means, np.einsum("eii->ei", posterior)])
-        return pa.FixedSizeListArray.from_arrays(results.ravel(), 2 * size).cast(pa.list_(pa.float64()))
+        means, variances = np.empty_like(surplus), np.empty_like(surplus)
+        for start in range(0, len(surplus), entities_at_once):
+            part = slice(start, start + entities_at_once)
+            posterior = np.linalg.inv(prior_precision + precision[part, :, None] * np.eye(size))
+            means[part] = np.einsum("eij,ej->ei", posterior, precision[part] * surplus[part])
+            variances[part] = np.einsum("eii->ei", posterior)
+        entries = pa.StructArray.from_arrays([means.ravel(), variances.ravel()], ["surplus", "variance"])
+        return pa.ListArray.from_arrays(np.arange(len(surplus) + 1) * size, entries)
 
-    return shrink
+    return update
+
+
+def _project(estimates: DataFrame, names: Sequence[str], years: YearRange, coverage: float) -> DataFrame:
+    spread = "sqrt(level_var + noise_var + walk_var * steps + drift_var * steps * steps)"
+    return (
+        estimates.selectExpr("*", f"explode(sequence({years.first}, {years.last})) AS year")
+        .selectExpr("*", "year - last_year AS steps")
+        .selectExpr("*", "level + drift * steps AS centre", f"{_band_factor(coverage, names)} * {spread} AS margin")
+        .selectExpr(
+            "entity",
+            f"{literal(names)}[indicator] AS column_name",
+            "year",
+            f"unit * {unscaled('centre', names)} AS forecast",
+            f"unit * {unscaled('centre - margin', names)} AS lower",
+            f"unit * {unscaled('centre + margin', names)} AS upper",
+            "n_values",
+            f"nullif(cluster, {_EVERYONE}) AS peer_group",
+        )
+    )
 
 
 def _band_factor(coverage: float, names: Sequence[str]) -> str:
     """How many deviations a band reaches to either side.
 
-    The size of a signed series is known only from its own few values, which calls for Student's t.
+    The size of a signed series is known only from its own few values, which calls for Student's t;
+    the Cornish-Fisher expansion gives its quantile.
     """
     z = NormalDist().inv_cdf((1 + coverage) / 2)
     first, second = (z**3 + z) / 4, (5 * z**5 + 16 * z**3 + 3 * z) / 96
     widening = f"{literal(first)} / greatest(n_values, 1) + {literal(second)} / pow(greatest(n_values, 1), 2)"
-    return f"({literal(z)} + if({_is_signed(names)}, {widening}, 0))"
-
-
-def _is_signed(names: Sequence[str]) -> str:
-    return f"array({', '.join(str(scale_of(name) is SIGNED) for name in names)})[indicator]"
-
-
-def _unscaled(value: str, names: Sequence[str]) -> str:
-    positions: dict[str, list[str]] = {}
-    for position, name in enumerate(names):
-        positions.setdefault(scale_of(name).backward.format(f"({value})"), []).append(str(position))
-    branches = " ".join(f"WHEN indicator IN ({', '.join(own)}) THEN {result}" for result, own in positions.items())
-    return f"unit * CASE {branches} END"
+    return f"({literal(z)} + if({is_signed(names)}, {widening}, 0))"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from yearbook.functions.sql_text import quote
@@ -44,5 +45,19 @@ def as_feature(name: str) -> str:
     return _if_plausible(name, "{0}") if scale_of(name) is SHARE else scaled(name)
 
 
+def is_signed(names: Sequence[str]) -> str:
+    """SQL for whether the row's `indicator`, a position in `names`, is on the signed scale."""
+    return f"array({', '.join(str(scale_of(name) is SIGNED) for name in names)})[indicator]"
+
+
+def unscaled(value: str, names: Sequence[str]) -> str:
+    """SQL that takes `value` back from the scale of the row's `indicator`, a position in `names`."""
+    positions: dict[str, list[str]] = {}
+    for position, name in enumerate(names):
+        positions.setdefault(scale_of(name).backward.format(f"({value})"), []).append(str(position))
+    branches = " ".join(f"WHEN indicator IN ({', '.join(own)}) THEN {result}" for result, own in positions.items())
+    return f"CASE {branches} END"
+
+
 def _if_plausible(name: str, template: str) -> str:
     return f"if({scale_of(name).plausible}, {template}, NULL)".format(f"double({quote(name)})")
