@@ -2,6 +2,8 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import data_folder, physical_plan, setting
@@ -12,7 +14,7 @@ from yearbook.sources import tables
 @pytest.fixture
 def plan_of(spark, monkeypatch):
     """A job's plan as it would be for large tables: nothing is spread, or broadcast for being small."""
-    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr(tables, "_scans_in_fewer_tasks", lambda *_: False)
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
         setting(spark, "spark.sql.maxMetadataStringLength", 10_000),
@@ -61,3 +63,13 @@ def test_costly_parsing_happens_once_per_row(plan_of):
     assert plan_of("decode_wb_responses").count("parseJson") == 1
     assert "Python" not in plan_of("decode_wb_responses")
     assert plan_of("data_link_inventory").count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize(("rows_per_group", "is_lumpy"), [(100_000, True), (1_000, False)])
+def test_a_large_file_is_spread_only_if_it_has_few_row_groups(spark, tmp_path, monkeypatch, rows_per_group, is_lumpy):
+    path = str(tmp_path / "table.parquet")
+    pq.write_table(pa.table({"n": range(100_000)}), path, row_group_size=rows_per_group)
+    assert tables._scans_in_fewer_tasks(spark, path, 4)
+    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 50_000)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 50_000):
+        assert tables._scans_in_fewer_tasks(spark, path, 4) == is_lumpy

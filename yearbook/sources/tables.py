@@ -59,7 +59,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """Scan a table. Ask to `spread` it when its rows are costly to parse."""
     path = _existing_path(spark, data_dir, name)
     table = spark.read.load(path, "parquet", SCHEMAS.get(name))
-    return _spread_if_small(table, path) if spread else table
+    return _spread_if_needed(table, path) if spread else table
 
 
 def load_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
         .option("maxFileAge", _ANY_FILE_AGE)
         .parquet(path if files.is_folder(spark, path) else pattern)
     )
-    return _spread_if_small(stream, path) if spread else stream
+    return _spread_if_needed(stream, path) if spread else stream
 
 
 def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -111,8 +111,17 @@ def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return table_path(data_dir, name)
 
 
-def _spread_if_small(table: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a table too small to keep half the cores busy. Larger ones stay put."""
+def _spread_if_needed(table: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a table whose scan would leave most cores idle. Others are not shuffled."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    is_small = files.is_smaller_than(table.sparkSession, path, cores, cores * _SMALLEST_SPLIT_BYTES // 2)
-    return table.repartition(cores) if is_small else table
+    return table.repartition(cores) if _scans_in_fewer_tasks(table.sparkSession, path, cores // 2) else table
+
+
+def _scans_in_fewer_tasks(spark: SparkSession, path: str, n_tasks: int) -> bool:
+    """True for a few files that are small or have few row groups. Finding out reads no column."""
+    sizes = files.first_file_sizes(spark, path, n_tasks)
+    if len(sizes) == n_tasks:
+        return False
+    if sum(sizes) < n_tasks * _SMALLEST_SPLIT_BYTES:
+        return True
+    return spark.read.parquet(path).select(F.spark_partition_id()).distinct().count() < n_tasks

@@ -28,14 +28,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def is_smaller_than(spark: SparkSession, path: str, n_files: int, n_bytes: int) -> bool:
-    """Whether a file or folder stays under both bounds. Listing stops as soon as one is reached."""
+def first_file_sizes(spark: SparkSession, path: str, n_files: int) -> list[int]:
+    """The sizes in bytes of up to `n_files` files at or under a path. A huge folder is not listed in full."""
     file_system, location = _locate(spark, path)
     listing = file_system.listFiles(location, True)
-    while n_files > 0 and n_bytes > 0 and listing.hasNext():
-        n_files -= 1
-        n_bytes -= listing.next().getLen()
-    return n_files > 0 and n_bytes > 0
+    sizes = []
+    while len(sizes) < n_files and listing.hasNext():
+        sizes.append(listing.next().getLen())
+    return sizes
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
