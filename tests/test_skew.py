@@ -42,6 +42,12 @@ def test_salted_join_equals_the_plain_join(spark, how):
     assert_same_rows(salted_join(tables, ["key"], how), plain)
 
 
+def test_salted_join_matches_keys_of_different_widths(spark):
+    left = spark.range(40).selectExpr("int(id % 2) AS key", "id AS a")
+    right = spark.range(3).selectExpr("id AS key", "id AS b")
+    assert_same_rows(salted_join([left, right], ["key"]), left.join(right, "key", "full"))
+
+
 def test_copies_of_one_row_are_spread_by_joins_and_sorts(spark):
     copies = spark.range(0, 3_200, 1, 32).selectExpr("'A' AS entity", "2000 AS year")
     side = frame(spark, "entity string, year int, v int", [("A", 2000, 1)])

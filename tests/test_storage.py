@@ -1,5 +1,6 @@
 """Editions, tables that grow by batches, and the shared folder."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, frame, physical_plan
 from yearbook.errors import MissingInputError, YearbookError
 from yearbook.storage.editions import new_edition, require_edition, superseded_folders
+from yearbook.storage.formats import read_table, write_table
 from yearbook.storage.incremental import AppendOnlyTable, MergedTable
 from yearbook.storage.workspace import shared_folder
 
@@ -20,6 +22,18 @@ def largest(rows):
     return rows.groupBy("key").agg(F.max("value").alias("value"))
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json", "parquet", "orc"])
+def test_any_text_and_instant_reads_back_as_written(spark, out, fmt):
+    # Made-up text from the characters that formats tend to trip over.
+    pieces = [*"\",\\\n\r\t\0 #'aé🙂", "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{LINE SEPARATOR}", "NaN"]
+    draw = random.Random(11)
+    texts = [None, *["".join(draw.choices(pieces, k=draw.randint(0, 6))) for _ in range(3_000)]]
+    rows = [(text, at(0, number / 1e6), draw.choice(texts)) for number, text in enumerate(texts)]
+    table = frame(spark, "first string, instant timestamp, last string", rows)
+    write_table(table, out, fmt)
+    assert_same_rows(read_table(spark, out, fmt, table.schema), rows)
+
+
 def test_an_edition_replaces_all_tables_or_none(spark, out):
     with pytest.raises(MissingInputError, match="Publish first"):
         require_edition(spark, out, "Publish first.")

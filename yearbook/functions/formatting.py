@@ -30,9 +30,9 @@ def fixed_point(value: Column, places: int) -> Column:
     There is no exponent and no sign on a zero. The result is null unless the value is finite.
     """
     decimals = "." + "0" * places if places else ""
-    return F.when(F.abs(value) < _WHOLE_MAGNITUDE, value.try_cast(f"decimal(38,{places})").try_cast("string")).when(
-        is_finite(value), F.concat(_shortest_whole_number(value), F.lit(decimals))
-    )
+    ordinary = value.try_cast(f"decimal(38,{places})").try_cast("string")
+    huge = F.concat(_shortest_whole_number(value), F.lit(decimals))
+    return F.when(F.abs(value) < _WHOLE_MAGNITUDE, ordinary).when(is_finite(value), huge)
 
 
 def _exact_digits(value: Column) -> Column:

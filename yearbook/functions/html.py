@@ -28,7 +28,7 @@ class _AnchorCollector(HTMLParser):
         self._open_texts = []
         self._node_pieces = []
 
-    def handle_starttag(self, tag, attrs):
+    def handle_starttag(self, tag: str, attrs: list) -> None:
         self.end_text_node()
         if tag in _VOID_ELEMENTS:
             return
@@ -40,7 +40,7 @@ class _AnchorCollector(HTMLParser):
         self._open_elements.append((tag, is_link))
         self._open_counts[tag] += 1
 
-    def handle_endtag(self, tag):
+    def handle_endtag(self, tag: str) -> None:
         self.end_text_node()
         while self._open_counts[tag]:
             closed, was_link = self._open_elements.pop()
@@ -50,11 +50,12 @@ class _AnchorCollector(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data):
+    def handle_data(self, data: str) -> None:
         if self._open_texts and self._open_elements[-1][0] not in _CODE_ELEMENTS:
             self._node_pieces.append(data)
 
-    def end_text_node(self, _markup=None):
+    def end_text_node(self, _markup: str = "") -> None:
+        """Any markup ends a text node, which then belongs to every link that is still open."""
         if self._node_pieces:
             node = "".join(self._node_pieces).strip()
             self._node_pieces.clear()

@@ -35,10 +35,12 @@ def spells_year(text: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
+    """The finite decimal number that the text spells, else null."""
     return F.when(spells_number(text), text.try_cast("double"))
 
 
 def parse_year(text: Column) -> Column:
+    """The year that the text spells, else null."""
     return F.when(spells_year(text), text.try_cast("int"))
 
 

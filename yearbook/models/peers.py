@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.sql_text import literal, quote
@@ -83,7 +83,7 @@ def _nearest(centres: Sequence[Sequence[float]]) -> str:
     return f"array_min(array({candidates})).id"
 
 
-def _spare_centre(points: DataFrame, grouping: str, mean_point) -> list[list[float]]:
+def _spare_centre(points: DataFrame, grouping: str, mean_point: Column) -> list[list[float]]:
     """A point to start an unused group from, if some group still holds different points."""
     groups = points.groupBy(F.expr(grouping).alias("group")).agg(mean_point, F.min("point"), F.max("point")).collect()
     outer = [(centre, point) for _, centre, low, high in groups if low != high for point in (low, high)]

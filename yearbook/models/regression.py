@@ -41,6 +41,8 @@ class _Feature(NamedTuple):
 
 @dataclass(frozen=True)
 class LinearModel:
+    """A fitted regression. `weights` apply to the standardized features, in their order."""
+
     features: list[_Feature]
     weights: list[float]
     intercept: float

@@ -30,6 +30,7 @@ _SHARES = ("unemployment_rate", "literacy_rate", "poverty_national")
 
 
 def scale_of(name: str) -> Scale:
+    """The scale for an indicator. One that is not known to be positive or a share may have either sign."""
     if name in _POSITIVE:
         return LOG
     return SHARE if name in _SHARES or name.endswith("_pct") else SIGNED

@@ -23,6 +23,7 @@ def indicator_columns(df: DataFrame) -> list[str]:
 
 
 def select_numeric(df: DataFrame) -> DataFrame:
+    """Keep the numeric columns; booleans are not among them."""
     return df.selectExpr(*map(quote, numeric_columns(df)))
 
 

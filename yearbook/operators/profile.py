@@ -25,6 +25,7 @@ LOWEST_GRADE = "VERY LOW"
 
 
 def profiled_fields(df: DataFrame, by: Sequence[str] = ()) -> list[StructField]:
+    """The columns that a profile covers."""
     return [field for field in df.schema if field.name not in ("entity", *by)]
 
 
@@ -85,6 +86,7 @@ def column_statistics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def round_statistics(statistics: DataFrame, places: int = 4) -> DataFrame:
+    """`column_statistics` as they are published, with halves taken to even."""
     return statistics.withColumns({figure: round_half_even(figure, places) for figure in FIGURES})
 
 

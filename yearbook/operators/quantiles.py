@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.sql_text import finite, literal, quote
+from yearbook.functions.values import computed_once
 from yearbook.limits import broadcast_if_small
 from yearbook.operators.reshape import melt
 from yearbook.operators.skew import group_limit
@@ -62,7 +63,7 @@ def _describe_by_sorting(df: DataFrame, by: Sequence[str], columns: Sequence[str
         .agg(F.expr("count(1) AS n_rows"), F.expr(f"array({lists}) AS lists"))
         .select(*by, "n_rows", F.inline("lists"))
         .selectExpr(*by, "n_rows", "column_name", "sort_array(xs) AS xs", "bigint(size(xs)) AS n_values")
-        .selectExpr("*", f"{mean} AS mean")
+        .withColumn("mean", computed_once(F.expr(mean)))
         .selectExpr("*", f"{std} AS std", "get(xs, 0) AS min", *figures, "try_element_at(xs, -1) AS max")
         .drop("xs")
     )

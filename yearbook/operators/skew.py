@@ -9,12 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.functions.sql_text import quote
-
 GROUP_LIMIT_SETTING = "spark.yearbook.maxGroupRows"
 
 _DEFAULT_GROUP_LIMIT = 100_000
@@ -50,40 +49,49 @@ def salted_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str = "fu
     outer join, nor for a join straight after an aggregate. The result equals the plain join's.
     """
     keys = list(keys)
-    key_hash = F.xxhash64(*keys)
-    heavy = _heaviest_keys(frames, key_hash) if len(frames) > 1 else []
+    stacked = reduce(DataFrame.union, [frame.selectExpr(*keys, f"{side} AS side") for side, frame in enumerate(frames)])
+    heavy = _heaviest_keys(stacked, keys, len(frames)) if len(frames) > 1 else []
     if not heavy:
         return reduce(lambda left, right: left.join(right, keys, how), frames)
 
-    n_salts = min(math.ceil(heavy[0]["n_joined"] / group_limit(frames[0].sparkSession)), _MAX_SALTS)
-    can_match = F.expr(" AND ".join(f"{quote(key)} IS NOT NULL" for key in keys))
-    salted = []
-    for side, frame in enumerate(frames):
-        leads = key_hash.isin([row["key"] for row in heavy if row["leader"] == side])
-        follows = key_hash.isin([row["key"] for row in heavy if row["leader"] != side]) & can_match
-        # Exact copies differ only in where they lie; unlike a random salt, that survives a retry.
+    key = F.struct(*[F.col(name).cast(stacked.schema[name].dataType).alias(name) for name in keys])
+    n_salts = min(math.ceil(heavy[0]["n_joined"] / group_limit(stacked.sparkSession)), _MAX_SALTS)
+
+    def is_among(rows: list[Row]) -> Column:
+        # The hash is quick to test, and the text leaves no room for a collision.
+        return F.xxhash64(key).isin([row["hash"] for row in rows]) & F.to_json(key).isin([row["text"] for row in rows])
+
+    def salted(side: int, frame: DataFrame) -> DataFrame:
+        leads = is_among([row for row in heavy if row["leader"] == side])
+        is_copied = is_among([row for row in heavy if row["leader"] != side and None not in tuple(row["key"])])
+        # Equal rows differ only in where they lie; unlike a random salt, that survives a retry.
         dealt = F.pmod(F.xxhash64("*", F.spark_partition_id()), F.lit(n_salts))
-        marked = frame.withColumns({"_salt": F.when(leads, dealt).otherwise(0), f"_original_{side}": ~follows})
-        salts = F.when(F.col(f"_original_{side}"), F.array("_salt")).otherwise(F.sequence(F.lit(0), F.lit(n_salts - 1)))
-        salted.append(marked.withColumn("_salt", F.explode(salts)))
+        marked = frame.withColumns({"_salt": F.when(leads, dealt).otherwise(0), f"_original_{side}": ~is_copied})
+        salts = F.expr(f"if(_original_{side}, array(_salt), sequence(0, {n_salts - 1}))")
+        return marked.withColumn("_salt", F.explode(salts))
 
-    joined = reduce(lambda left, right: left.join(right, [*keys, "_salt"], how), salted)
+    joined = reduce(lambda left, right: left.join(right, [*keys, "_salt"], how), starmap(salted, enumerate(frames)))
     originals = [f"_original_{side}" for side in range(len(frames))]
     # A row made of copies alone belongs to a salt that was dealt no leading row.
     return joined.where(" OR ".join(originals)).drop("_salt", *originals)
 
 
-def _heaviest_keys(frames: Sequence[DataFrame], key_hash: Column) -> list:
+def _heaviest_keys(stacked: DataFrame, keys: list[str], n_sides: int) -> list[Row]:
     """The keys with the most joined rows, over the limit. Any key left out has a tiny share of them."""
-    sides = [frame.select(key_hash.alias("key"), F.lit(side).alias("side")) for side, frame in enumerate(frames)]
-    counts = ", ".join(f"count_if(side = {side})" for side in range(len(frames)))
-    n_joined = " * ".join(f"double(greatest(counts[{side}], 1))" for side in range(len(frames)))
+    counts = ", ".join(f"count_if(side = {side})" for side in range(n_sides))
+    n_joined = " * ".join(f"double(greatest(counts[{side}], 1))" for side in range(n_sides))
     return (
-        reduce(DataFrame.union, sides)
-        .groupBy("key")
+        stacked.groupBy(*keys)
         .agg(F.expr(f"array({counts}) AS counts"))
-        .selectExpr("key", f"{n_joined} AS n_joined", "array_position(counts, array_max(counts)) - 1 AS leader")
-        .where(F.col("n_joined") > group_limit(frames[0].sparkSession))
+        .withColumns({"key": F.struct(*keys), "n_joined": F.expr(n_joined)})
+        .where(F.col("n_joined") > group_limit(stacked.sparkSession))
+        .selectExpr(
+            "key",
+            "xxhash64(key) AS hash",
+            "to_json(key) AS text",
+            "n_joined",
+            "array_position(counts, array_max(counts)) - 1 AS leader",
+        )
         .orderBy(F.desc("n_joined"))
         .limit(_MAX_LISTED_GROUPS)
         .collect()

@@ -16,6 +16,8 @@ MAX_CATALOG_ROWS = 50_000
 
 
 class Indicator(NamedTuple):
+    """A provider's series as one dataset lists it: under `name`, at column position `ordinal`."""
+
     dataset: str
     ordinal: int
     provider: str

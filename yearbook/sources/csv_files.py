@@ -85,7 +85,7 @@ def parse_files(source_files: DataFrame) -> DataFrame:
                 "texts": F.expr("transform(cells, row -> transform(positions, position -> get(row, position)))"),
             }
         )
-        .withColumn("numbers", per_line("texts", lambda row: F.transform(row, parse_number)))
+        .withColumn("numbers", computed_once(per_line("texts", lambda row: F.transform(row, parse_number))))
         .selectExpr(*_FILE, "names", "years", "numbers", f"{_PROBLEMS} AS problems")
     )
 

@@ -52,6 +52,7 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when the table's files do."""
     return files.fingerprint(spark, _existing_path(spark, data_dir, name))
 
 

@@ -52,6 +52,7 @@ class PanelRecipe:
         return list(self.suffixes)
 
     def up_to(self, last_year: int) -> PanelRecipe:
+        """The same recipe with another last year."""
         return replace(self, years=YearRange(self.years.first, last_year))
 
 

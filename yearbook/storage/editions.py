@@ -71,6 +71,7 @@ class Draft(Edition):
         self._writes[table] = self._pool.submit(write, df, f"{self.path}/{table}", fmt, partition_by)
 
     def write_text(self, file_name: str, text: str) -> None:
+        """Add a small text file."""
         files.write_text(self.spark, f"{self.path}/{file_name}", text)
 
     def read(self, table: str) -> DataFrame:
@@ -79,6 +80,7 @@ class Draft(Edition):
         return super().read(table)
 
     def finish(self) -> None:
+        """Wait for every table, then put the edition in force."""
         for write in self._writes.values():
             write.result()
         self.write_text(MARKER, json.dumps({"tables": self.tables, "notes": self.notes}))

@@ -21,8 +21,15 @@ _CSV = {
 
 _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False, **_INSTANTS}}
 
-# A null marker that never occurs keeps quoted empty text apart from an empty cell.
-_READ_OPTIONS = {"csv": {"multiLine": True, "nullValue": "\0null\0", **_CSV}, "json": _INSTANTS}
+_CSV_READING = {
+    "multiLine": True,
+    # A marker that never occurs keeps quoted empty text apart from an empty cell.
+    "nullValue": "__yearbook_empty_cell__",
+    # Left unset, this is the NUL character, which the reader would then drop next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
+
+_READ_OPTIONS = {"csv": _CSV | _CSV_READING, "json": _INSTANTS}
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:

@@ -64,6 +64,7 @@ class MergedTable(_TableInParts):
         self.combine = combine
 
     def merge(self, rows: DataFrame) -> None:
+        """Take in a batch of rows, all or nothing."""
         self._add(rows, self.combine)
 
     def read(self) -> DataFrame:
