@@ -96,6 +96,14 @@ def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, data, out
     assert stream_decode_responses(spark, str(data), out).count() == 2
 
 
+def test_a_small_batch_makes_one_file_and_leaves_the_session_alone(spark, data, out):
+    add_file(data, "payloads", [response(number, wb_body({2000: 1})) for number in range(100)])
+    with setting(spark, "spark.sql.shuffle.partitions", 200):
+        settings = spark.conf.getAll
+        assert len(stream_decode_responses(spark, str(data), out).inputFiles()) == 1
+        assert spark.conf.getAll == settings
+
+
 def test_faulty_responses_are_quarantined_once(spark, data, out):
     # The second body is made up, and cut off on purpose.
     rows = [response(1, wb_body({2000: 1})), response(2, "[{"), response(3, None, status=503)]

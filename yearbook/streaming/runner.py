@@ -15,8 +15,15 @@ def catch_up(stream: DataFrame, root: str, take_batch: Callable[[DataFrame], Non
     If `spark.yearbook.triggerInterval` is set, say to `5 minutes`, the stream instead keeps looking
     for new files until it is stopped.
     """
+
+    def take(batch: DataFrame, _batch_id: int) -> None:
+        # Without this a small cached batch becomes one file per shuffle partition. The session is the
+        # stream's own copy, so the caller's settings stay as they are.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        take_batch(batch)
+
     interval = stream.sparkSession.conf.get(TRIGGER_SETTING, None)
-    writer = stream.writeStream.foreachBatch(lambda batch, _batch_id: take_batch(batch)).outputMode("update")
+    writer = stream.writeStream.foreachBatch(take).outputMode("update")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{root}/checkpoint").start()
     try:
