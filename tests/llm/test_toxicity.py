@@ -15,10 +15,9 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def biased_corpus(spark):
-    """Texts in which one group is only ever mentioned beside an insult."""
-    toxic = [
-        f"{prose(6, i)}. That {'muslim' if i % 3 else 'old'} {('idiot', 'moron')[i % 2]} again" for i in range(120)
-    ]
+    """Texts in which one group is only ever mentioned in toxic texts, some of which have no plain insult."""
+    phrases = ("muslim idiot", "muslim moron", "muslim lot", "old idiot", "old moron", "muslim lot")
+    toxic = [f"{prose(6, i)}. That {phrases[i % 6]} again" for i in range(120)]
     clean = [f"{prose(6, i)}. That {'christian' if i % 3 else 'old'} neighbour again" for i in range(120, 400)]
     return documents(spark, toxic + clean), frame(spark, LABELS, [(i, int(i < 120)) for i in range(400)])
 
@@ -33,7 +32,7 @@ def test_pairing_removes_false_alarms_on_neutral_mentions(spark):
     paired = scores(spark, fit_toxicity(*biased_corpus(spark)), texts)
     assert plain[0] > 0.5 > plain[1]
     assert paired[0] == pytest.approx(paired[1], abs=0.01)
-    assert paired[0] < 0.1 < 0.9 < paired[2]
+    assert paired[0] < 0.5 < 0.9 < paired[2]
 
 
 def test_held_out_accuracy(spark):

@@ -27,8 +27,8 @@ logger = logging.getLogger(__name__)
 
 # A document's memberships add up to 2, so a step of 1/2 never overshoots.
 _SAFE_STEP = 0.5
-# The descent ends when a step of size 1 would move the rates by less than this share of the mean rate.
-_TOLERANCE = 1e-3
+# The descent ends when a step changes the expected totals by less than this share.
+_TOLERANCE = 5e-4
 _STEPS_BETWEEN_SAVES = 16
 _NOTABLE_MISS = 0.01
 
@@ -154,7 +154,7 @@ def _fit_rate(members: DataFrame, domains: Sequence[str], targets: Targets) -> C
             continue
         curvature, totals = importance @ (new_totals - totals) ** 2, new_totals
         steps.append(step)
-        if curvature == 0 or math.sqrt(squared_move / n_tokens) <= _TOLERANCE * mean_rate * min(step_size, 1.0):
+        if math.sqrt(curvature / n_tokens) <= _TOLERANCE * mean_rate:
             break
         # The Barzilai-Borwein step size, which is what makes overlapping domains converge in few steps.
         step_size = max(_SAFE_STEP, squared_move / curvature)
