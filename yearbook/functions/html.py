@@ -1,7 +1,7 @@
 """Links in HTML. Comments, scripts, escapes and unclosed tags call for a real tokenizer."""
 
+import re
 from collections import Counter
-from contextlib import suppress
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -15,6 +15,9 @@ ship_with_tasks(__name__)
 # HTML elements that have no end tag, and those whose content is not shown as text.
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CODE_ELEMENTS = frozenset({"script", "style"})
+# Python refuses to read a number of thousands of digits; eight are already beyond every character.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_UNFINISHED_REFERENCE = re.compile(r"&(?=[A-Za-z][A-Za-z0-9]*+(?!;))")
 
 
 class _AnchorCollector(HTMLParser):
@@ -32,7 +35,7 @@ class _AnchorCollector(HTMLParser):
         self.end_text_node()
         if tag in _VOID_ELEMENTS:
             return
-        attributes = dict(attrs) if tag == "a" else {}
+        attributes = _attributes(self.get_starttag_text(), attrs) if tag == "a" else {}
         is_link = "href" in attributes
         if is_link:
             self._open_texts.append([])
@@ -64,14 +67,35 @@ class _AnchorCollector(HTMLParser):
 
     handle_comment = handle_decl = handle_pi = unknown_decl = end_text_node
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """The tokenizer gives up at an unknown `<![`. Browsers read it as a comment up to the next `>`."""
+        try:
+            end = super().parse_marked_section(i, report)
+        except AssertionError:
+            end = -1
+        return end if end >= 0 else self.parse_bogus_comment(i, report)
+
+
+class _TagReader(HTMLParser):
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        self.attrs = attrs
+
+
+def _attributes(tag_text: str, attrs: list) -> dict:
+    """A tag's attributes. A name needs its semicolon to be a reference, so `&copy=2&region=3` stays as it is."""
+    if not _UNFINISHED_REFERENCE.search(tag_text):
+        return dict(attrs)
+    reader = _TagReader()
+    reader.attrs = attrs
+    reader.feed(_UNFINISHED_REFERENCE.sub("&amp;", tag_text))
+    return dict(reader.attrs)
+
 
 def find_anchors(html: str | None) -> list[dict[str, str]]:
     """The `href` and `text` of one page's links, in document order."""
     collector = _AnchorCollector()
-    # The tokenizer gives up on a few absurd constructs; the links found until then still count.
-    with suppress(AssertionError, ValueError):
-        collector.feed(html or "")
-        collector.close()
+    collector.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html or ""))
+    collector.close()
     collector.end_text_node()
     return [{"href": href, "text": "".join(nodes)} for href, nodes in collector.anchors]
 
