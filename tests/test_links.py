@@ -9,7 +9,7 @@ from tests.support import add_file, assert_same_rows, at, file_text, frame
 from yearbook.functions.html import base_url, find_anchors
 from yearbook.operators.crawl import click_depths, link_graph
 from yearbook.operators.links import discover_links, download_candidates, reachable_pages
-from yearbook.plans.links.discovery import discover_data_links
+from yearbook.plans.links.discovery import crawl_depth, discover_data_links, extract_links
 from yearbook.storage.editions import require_edition
 
 SITE = "https://data.example"
@@ -32,6 +32,8 @@ def fetch(page_id, path, targets, site=SITE, status=200, day=0):
         ("<p><a href=x>one<a href=y>two</a></i>three</p>four", [("x", "onetwothree"), ("y", "two")]),
         ('<a href="x"/>after<a href=y>to the end', [("x", ""), ("y", "to the end")]),
         ("<a href=x>kept</a><![bogus[ &#" + "9" * 5_000 + ";", [("x", "kept")]),
+        ('<a href="/d?x=1&copy=2&region=3&amp;y&#61;4">&copy 1</a>', [("/d?x=1&copy=2&region=3&y=4", "© 1")]),
+        ("<a href=x>&#" + "0" * 5_000 + "65;</a>", [("x", "A")]),
         (None, []),
     ],
     ids=lambda value: str(value)[:30],
@@ -89,3 +91,11 @@ def test_click_depth_has_no_limit_and_stays_within_a_site(spark, request, crowde
     depths = click_depths(link_graph(reachable_pages(frame(spark, "portal_pages", pages))))
     expected = [(f"{SITE}/", 0), (f"{SITE}/later", 1), (f"{SITE}/orphan", None), (f"{other}/x", None)]
     assert_same_rows(depths.drop("site"), expected + [(f"{SITE}/{n}", n) for n in range(1, chain + 1)])
+
+
+def test_links_after_damaged_markup_keep_their_place_and_are_followed(spark, data):
+    damages = ["<![ x ]>", "<![bogus[ x ]]>", "&#" + "9" * 5_000 + ";", "<![CDATA[ never closed >"]
+    html = "".join(f"{damage}<a href=/{pos}>x</a>" for pos, damage in enumerate(damages))
+    add_file(data, "portal_pages", [(9, SITE, f"{SITE}/", at(), 200, html), *[fetch(n, f"/{n}", []) for n in range(4)]])
+    assert_same_rows(extract_links(spark, str(data)).select("pos", "href"), [(pos, f"/{pos}") for pos in range(4)])
+    assert_same_rows(crawl_depth(spark, str(data)).select("depth"), [(0,), *[(1,)] * 4])

@@ -7,14 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_same_rows, at, frame, rows_of
+from tests.support import INF, NAN, assert_same_rows, at, frame, rows_of, setting
 from yearbook import limits
 from yearbook.errors import TooLargeError
-from yearbook.operators import skew
 from yearbook.operators.history import cell_versions
 from yearbook.operators.ordering import number_rows, rank_descending, sort_rows
 from yearbook.operators.quantiles import describe
-from yearbook.operators.skew import find_crowded, salted_join
+from yearbook.operators.skew import GROUP_LIMIT_SETTING, lookup_join, salted_join
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 
@@ -23,12 +22,19 @@ def largest_partition(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-def test_crowded_groups_are_listed_or_else_all_are_taken(spark, monkeypatch):
-    table = frame(spark, "key string", [(key,) for key in "aaaabbbbccc"])
-    assert find_crowded(table.where("key = 'c'"), ["key"]) is None
-    assert rows_of(table.where(find_crowded(table, ["key"])).distinct()) == [("a",), ("b",)]
-    monkeypatch.setattr(skew, "_MAX_LISTED_GROUPS", 1)
-    assert table.where(find_crowded(table, ["key"])).count() == 11
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    left = spark.range(3_000 * 24).selectExpr("id % 3000 AS key", "id AS a")
+    joined = salted_join([left, spark.range(3_000).selectExpr("id AS key")], ["key"])
+    tasks_per_key = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tuple(tasks_per_key.selectExpr("count(1)", "min(count) > 1").first()) == (3_000, True)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+def test_a_lookup_is_the_same_broadcast_or_salted(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(limits, "MAX_BROADCAST_ROWS", broadcast_limit)
+    rows = frame(spark, "key string", [(key,) for key in [*"aaaaaaaaabc", None]])
+    table = frame(spark, "key string, v int", [("a", 1), ("b", 2), ("z", 3)])
+    assert_same_rows(lookup_join(rows, table, ["key"], "left"), rows.join(table, "key", "left"))
 
 
 @pytest.mark.parametrize("how", ["full", "left", "inner"])
@@ -55,6 +61,18 @@ def test_copies_of_one_row_are_spread_by_joins_and_sorts(spark):
     assert largest_partition(sort_rows(copies).checkpoint()) < 1_200
 
 
+def test_copies_from_one_input_partition_multiply_in_many_tasks(spark):
+    copies = spark.range(0, 2_000, 1, 1).selectExpr("'A' AS entity", "1.0 AS a")
+    side = spark.range(0, 1_000, 1, 1).selectExpr("'A' AS entity", "id AS b")
+    with (
+        setting(spark, GROUP_LIMIT_SETTING, 20_000),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", True),
+    ):
+        sizes = salted_join([copies, side], ["entity"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 2_000_000
+    assert max(size for _, size in sizes) < 500_000
+
+
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
     values = random.Random(1).choices([None, *range(20), *[7] * 20], k=500)
     numbered = rows_of(number_rows(frame(spark, "v int", [(v,) for v in values]), ["v"], "id").select("id", "v"))
@@ -73,11 +91,10 @@ def test_ranks_hold_for_ties_that_span_many_tasks(spark, monkeypatch, broadcast_
         (group, value, 1 + sum(g == group and v > value for g, v in rows), sum(g == group for g, _ in rows))
         for group, value in rows
     ]
-    assert_same_rows(rank_descending(table, ["g"], "v", find_crowded(table, ["g"])), expected)
+    assert_same_rows(rank_descending(table, ["g"], "v"), expected)
 
 
-@pytest.mark.parametrize("crowded", [None, "true", "g <=> 'wide'"])
-def test_quartiles_are_exact_for_awkward_distributions(spark, crowded):
+def test_quartiles_are_exact_for_awkward_distributions(spark):
     draw = np.random.default_rng(3)
     groups = {
         "wide": draw.choice([-1, 1], 501) * 10 ** draw.uniform(-30, 30, 501),
@@ -95,7 +112,7 @@ def test_quartiles_are_exact_for_awkward_distributions(spark, crowded):
     ]
     expected += [("one", "v", 1, 7.0, None, *[7.0] * 5), ("none", "v", 0, *[None] * 7)]
     expected += [("flat", "v", 49, 1e9 / 7, 0.0, *[1e9 / 7] * 5)]
-    result = rows_of(describe(table, ["g"], ["v"], crowded and F.expr(crowded)))
+    result = rows_of(describe(table, ["g"], ["v"]))
     assert_same_rows(result, expected, abs_tol=1e-14)
     medians = {row[0]: row[7] for row in result}
     assert medians["clustered"] == np.median(groups["clustered"])

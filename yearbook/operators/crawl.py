@@ -1,26 +1,29 @@
-"""Click depth: a breadth-first search from every site's home page.
+"""Click depth: a shortest-path search from every site's home page.
 
-Sites do not link into each other's depth, so the many small ones are searched side by side, each
-inside one task, with one shuffle however deep they are. A site with too many links for a task is
-peeled level by level with joins, until what is left of it fits.
+Each site's pages are dealt into as many shards as its links need, which for most sites is one. In a step, every
+shard that was offered a shorter way to one of its pages searches on from there within a task, and makes offers
+to the pages of other shards. A site in one shard is thus finished after one step, however deep it is.
 """
 
-from collections import defaultdict, deque
+import heapq
+from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.html import absolute_url, anchors
 from yearbook.functions.shipping import ship_with_tasks
 from yearbook.limits import broadcast_if_small
 from yearbook.operators.selection import union_all
-from yearbook.operators.skew import find_crowded
+from yearbook.operators.skew import group_limit, lookup_join
 from yearbook.storage.workspace import materialize, scratch_table
 
 ship_with_tasks(__name__)
 
-_MAX_PIECES_IN_PLAN = 32
+_SHARD = ["site", "shard"]
+_FOUND = "site string, n_shards bigint, url string, depth int, is_offer boolean"
+_MAX_PIECES_IN_PLAN = 16
 
 
 def link_graph(pages: DataFrame) -> DataFrame:
@@ -31,61 +34,63 @@ def link_graph(pages: DataFrame) -> DataFrame:
 
 def click_depths(graph: DataFrame) -> DataFrame:
     """Per page of a `link_graph`: the least number of links from `site/`, or null if there is no way."""
-    # Only the frontier has a depth; pages behind it have been taken out of the graph.
-    graph = materialize(graph.withColumn("depth", F.expr("if(url = concat(site, '/'), 0, NULL)")))
-    crowded = find_crowded(graph, ["site"])
-    if crowded is None:
-        return _search_per_site(graph)
-    return union_all(_search_per_site(graph.where(~crowded)), _peel_levels(_followable(graph.where(crowded))))
-
-
-def _followable(graph: DataFrame) -> DataFrame:
-    """The graph without links to files, other sites and unknown pages. Every page keeps a row."""
-    pages = materialize(_pages(graph))
-    links = graph.join(pages.selectExpr("site", "url AS target"), ["site", "target"], "left_semi")
-    return scratch_table(links.unionByName(pages, allowMissingColumns=True))
-
-
-def _peel_levels(graph: DataFrame) -> DataFrame:
+    graph = materialize(graph)
+    sizes = graph.groupBy("site").agg(F.ceil(F.count("*") / group_limit(graph.sparkSession)).alias("n_shards"))
+    sharded = lookup_join(graph, sizes.where("n_shards > 1"), ["site"], "left").fillna(1, ["n_shards"])
+    links = sharded.withColumns({"shard": _shard_of("url"), "leaves_shard": _shard_of("target") != _shard_of("url")})
+    work = links.withColumn("offered", F.expr("if(url = concat(site, '/'), 0, NULL)"))
     settled = []
-    depth = 0
-    while find_crowded(graph, ["site"]) is not None:
-        frontier, ahead = graph.where("depth IS NOT NULL"), graph.where("depth IS NULL")
-        settled.append(_pages(frontier))
-        if len(settled) >= _MAX_PIECES_IN_PLAN:
-            settled = [materialize(union_all(*settled))]
-
-        depth += 1
-        reached = scratch_table(frontier.selectExpr("site", "target AS url", f"{depth} AS depth").dropna().distinct())
-        n_reached = reached.count()
-        if n_reached == 0:
-            return union_all(*settled, _pages(ahead))
-        graph = materialize(ahead.drop("depth").join(broadcast_if_small(reached, n_reached), ["site", "url"], "left"))
-    return union_all(*settled, _search_per_site(graph))
-
-
-def _pages(graph: DataFrame) -> DataFrame:
-    return graph.select("site", "url", "depth").distinct()
-
-
-def _search_per_site(graph: DataFrame) -> DataFrame:
-    return graph.groupBy("site").applyInArrow(_search_site, "site string, url string, depth int")
-
-
-def _search_site(links: pa.Table) -> pa.Table:
-    urls = links["url"].to_pylist()
-    depths = dict(zip(urls, links["depth"].to_pylist()))
-    targets = defaultdict(list)
-    for url, target in zip(urls, links["target"].to_pylist()):
-        if target in depths:
-            targets[url].append(target)
-
-    queue = deque(url for url, depth in depths.items() if depth is not None)
+    while True:
+        found = scratch_table(work.groupBy(*_SHARD).applyInArrow(_search_shard, _FOUND))
+        found = found.withColumn("shard", _shard_of("url"))
+        settled.append(found.where("NOT is_offer").select(*_SHARD, "url", "depth"))
+        if len(settled) > _MAX_PIECES_IN_PLAN:
+            settled = [scratch_table(_least_depths(*settled))]
+        offers = found.where("is_offer")
+        if not (n_offers := offers.count()):
+            return _least_depths(*settled).drop("shard")
+        known = links.unionByName(_least_depths(*settled), allowMissingColumns=True)
+        active = known.join(broadcast_if_small(offers.select(*_SHARD).distinct(), n_offers), _SHARD, "left_semi")
+        work = active.unionByName(_least_depths(offers).withColumnRenamed("depth", "offered"), allowMissingColumns=True)
+
+
+def _shard_of(url: str) -> Column:
+    return F.pmod(F.xxhash64(url), "n_shards")
+
+
+def _least_depths(*pieces: DataFrame) -> DataFrame:
+    return union_all(*pieces).groupBy(*_SHARD, "url").agg(F.min("depth").alias("depth"))
+
+
+def _search_shard(table: pa.Table) -> pa.Table:
+    """From a shard's links, known depths and offers: the depths that are new, and the offers that follow from them."""
+    known, targets, queue, n_shards = {}, defaultdict(list), [], None
+    for row in table.to_pylist():
+        if row["offered"] is not None:
+            queue.append((row["offered"], row["url"]))
+        if row["n_shards"] is not None:
+            n_shards = row["n_shards"]
+            targets[row["url"]].append((row["target"], row["leaves_shard"]))
+        elif row["offered"] is None:
+            known[row["url"]] = row["depth"]
+    news, offers = dict.fromkeys(targets.keys() - known.keys()), {}
+    heapq.heapify(queue)
     while queue:
-        url = queue.popleft()
-        for target in targets[url]:
-            if depths[target] is None:
-                depths[target] = depths[url] + 1
-                queue.append(target)
-    site = pa.repeat(links["site"][0], len(depths))
-    return pa.table({"site": site, "url": list(depths), "depth": pa.array(depths.values(), pa.int32())})
+        depth, url = heapq.heappop(queue)
+        if url in targets and (known.get(url) is None or depth < known[url]):
+            known[url] = news[url] = depth
+            for target, leaves_shard in targets[url]:
+                if target in targets:
+                    heapq.heappush(queue, (depth + 1, target))
+                elif leaves_shard and target is not None:
+                    offers.setdefault(target, depth + 1)
+    n_rows = len(news) + len(offers)
+    return pa.table(
+        {
+            "site": pa.repeat(table["site"][0], n_rows),
+            "n_shards": pa.array([n_shards] * n_rows, pa.int64()),
+            "url": pa.array([*news, *offers], pa.string()),
+            "depth": pa.array([*news.values(), *offers.values()], pa.int32()),
+            "is_offer": pa.array([False] * len(news) + [True] * len(offers), pa.bool_()),
+        }
+    )

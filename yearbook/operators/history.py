@@ -6,63 +6,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.sql_text import literal, quote
-from yearbook.functions.values import is_finite
+from yearbook.functions.values import is_finite, utc_day
 from yearbook.operators.columns import indicator_columns
-from yearbook.operators.ordering import number_rows
 from yearbook.operators.series import CELL
-from yearbook.operators.skew import find_crowded, salted_join
 from yearbook.standards import KEYS
 
-_VERSION_COLUMNS = (*CELL, "version", "value", "fetched_at AS valid_from", "valid_to")
-
 
 def cell_versions(observations: DataFrame) -> DataFrame:
     """One row per run of equal readings of a cell, valid until the next run starts.
 
-    Each `fetched_at` gives one reading, its largest finite value.
+    Each `fetched_at` gives one reading, its largest finite value. Runs are found within each day first,
+    and only a day's first run is compared across days. So no window holds all readings of a busy cell.
     """
-    finite = observations.where(is_finite("value"))
-    readings = finite.groupBy(*CELL, "fetched_at").agg(F.max("value").alias("value"))
-    crowded = find_crowded(finite, CELL)
-    if crowded is None:
-        return _versions_by_window(finite)
-    return _versions_by_window(finite.where(~crowded)).unionByName(_versions_by_place(readings.where(crowded)))
-
-
-def _versions_by_window(observations: DataFrame) -> DataFrame:
-    """For cells known to be small, one shuffle serves the readings and both windows."""
-    in_time = Window.partitionBy(*CELL).orderBy("fetched_at")
-    return (
-        observations.repartition(*CELL)
+    day = [*CELL, "day"]
+    in_day = Window.partitionBy(*day).orderBy("fetched_at")
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = (
+        observations.where(is_finite("value"))
         .groupBy(*CELL, "fetched_at")
         .agg(F.max("value").alias("value"))
-        .withColumn("previous", F.lag("value").over(in_time))
+        .withColumn("day", utc_day("fetched_at"))
+        .withColumn("previous", F.lag("value").over(in_day))
         .where("previous IS DISTINCT FROM value")
-        .withColumns({"version": F.row_number().over(in_time), "valid_to": F.lead("fetched_at").over(in_time)})
-        .selectExpr(*_VERSION_COLUMNS)
+        .withColumns(
+            {
+                "n_later": F.count("*").over(whole_day) - F.row_number().over(in_day),
+                "closing_value": F.last("value").over(whole_day),
+                "next_in_day": F.lead("fetched_at").over(in_day),
+            }
+        )
     )
-
-
-def _versions_by_place(readings: DataFrame) -> DataFrame:
-    """The same without windows: number all rows in order, then join each to its neighbour."""
-    order = [*CELL, "fetched_at"]
-    starts = (
-        _with_neighbour(number_rows(readings, order, "place"), -1, "value AS previous")
-        .where("previous IS DISTINCT FROM value")
-        .select(*order, "value")
+    so_far = Window.partitionBy(*CELL).orderBy("day")
+    later_days = Window.partitionBy(*CELL).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        runs.where("previous IS NULL")
+        .withColumn("is_new", ~F.lag("closing_value").over(so_far).eqNullSafe(F.col("value")))
+        .withColumns(
+            {
+                "closing_version": F.sum(F.expr("n_later + int(is_new)")).over(so_far),
+                "next_after_day": F.min(F.expr("if(is_new, fetched_at, next_in_day)")).over(later_days),
+            }
+        )
     )
-    starts = number_rows(starts, order, "place")
-    firsts = starts.groupBy(*CELL).agg(F.min("place").alias("first_place"))
-    return (
-        salted_join([_with_neighbour(starts, 1, "fetched_at AS valid_to"), firsts], CELL, "inner")
-        .withColumn("version", F.expr("int(place - first_place + 1)"))
-        .selectExpr(*_VERSION_COLUMNS)
+    inner_runs = runs.where("previous IS NOT NULL").join(
+        days.where("n_later > 0").select(*day, "closing_version", "next_after_day"), day
+    )
+    return days.where("is_new").drop("is_new").unionByName(inner_runs).selectExpr(
+        *CELL,
+        "int(closing_version - n_later) AS version",
+        "value",
+        "fetched_at AS valid_from",
+        "coalesce(next_in_day, next_after_day) AS valid_to",
     )
-
-
-def _with_neighbour(placed: DataFrame, offset: int, column: str) -> DataFrame:
-    neighbours = placed.selectExpr(*CELL, f"place - ({offset}) AS place", column)
-    return placed.join(neighbours, [*CELL, "place"], "left")
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:

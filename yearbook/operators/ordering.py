@@ -47,22 +47,13 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return placed.withColumn(name, place).drop(*marks)
 
 
-def rank_descending(df: DataFrame, group: Sequence[str], value: str, crowded: Column | None) -> DataFrame:
+def rank_descending(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add `rank`, 1 plus the number of larger values in the row's group, and `group_size`.
 
-    `crowded` comes from `find_crowded` and picks the groups that are too large for a window. Groups
-    and values must not be null.
+    A rank is the distance from a group's first place to the first place of the row's value, so no
+    group or tie has to fit a task. Groups and values must not be null.
     """
     group = list(group)
-    whole = Window.partitionBy(*group)
-    small = (df if crowded is None else df.where(~crowded)).withColumns(
-        {"rank": F.rank().over(whole.orderBy(F.desc(value))).cast("bigint"), "group_size": F.count("*").over(whole)}
-    )
-    return small if crowded is None else small.unionByName(_rank_by_place(df.where(crowded), group, value))
-
-
-def _rank_by_place(df: DataFrame, group: list[str], value: str) -> DataFrame:
-    """A rank is the distance from a group's first place to the first place of the row's value."""
     tie = [*group, value]
     block_size = group_limit(df.sparkSession)
     placed = number_rows(df, [*group, F.desc(value)], "_place")
@@ -85,5 +76,5 @@ def _rank_by_place(df: DataFrame, group: list[str], value: str) -> DataFrame:
         placed.join(broadcast_if_small(early_starts, n_blocks), tie, "left")
         .join(broadcast_if_small(groups, n_groups), group)
         .withColumn("rank", F.coalesce("_early_start", start_in_block) - F.col("_group_start") + 1)
-        .drop("_place", "_early_start", "_group_start")
+        .selectExpr(*map(quote, df.columns), "rank", "group_size")
     )

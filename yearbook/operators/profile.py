@@ -17,7 +17,7 @@ from yearbook.functions.sql_text import finite, literal, quote, without_missing
 from yearbook.functions.values import round_half_even, rounded_percent
 from yearbook.operators.columns import indicator_columns, numeric_columns
 from yearbook.operators.quantiles import FIGURES, describe
-from yearbook.operators.skew import find_crowded
+from yearbook.operators.skew import lookup_join
 
 # A column is graded by the first share of filled rows, in percent, that it exceeds.
 GRADES = {"OK": 80, "LOW": 50}
@@ -54,6 +54,20 @@ def grade_completeness(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def grade_own_columns(panel: DataFrame, extra_cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """Grade each entity on just the `columns(entity, dataset, column_name, panel_column)` that it supplied.
+
+    `extra_cells` holds, in long form, the values of the columns that the wide `panel` lacks.
+    """
+    place = ["entity", "panel_column"]
+    wide_counts = completeness(panel, ["entity"]).select("entity", "column_name", "non_null_count")
+    counts = wide_counts.union(extra_cells.groupBy(*place).count()).toDF(*place, "non_null_count")
+    shapes = panel.groupBy("entity").agg(F.count("*").alias("n_rows"), F.count_distinct("year").alias("n_years"))
+    graded = columns.join(counts, place, "left").fillna(0, ["non_null_count"]).join(shapes, "entity")
+    figures = ("n_rows", "n_years", "non_null_count", f"{grade('non_null_count', 'n_rows')} AS grade")
+    return graded.selectExpr("entity", "dataset", "column_name", *figures)
+
+
 def describe_columns(profile: DataFrame, descriptions: DataFrame | None, names: Sequence[str]) -> DataFrame:
     """Add each `column_name`'s `description`, or empty text. `names` lists the columns in question."""
     if descriptions is None:
@@ -82,7 +96,7 @@ def build_dictionary(df: DataFrame, descriptions: DataFrame | None = None, by: S
 def column_statistics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per numeric column, over its finite values: count, mean, deviation, extremes, exact quartiles."""
     columns = [name for name in numeric_columns(df) if name not in ("entity", *by)]
-    return describe(df, by, columns, find_crowded(df, by))
+    return describe(df, by, columns)
 
 
 def round_statistics(statistics: DataFrame, places: int = 4) -> DataFrame:
@@ -93,7 +107,7 @@ def round_statistics(statistics: DataFrame, places: int = 4) -> DataFrame:
 def latest_year(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All rows of the greatest year. A window would sort all of a large entity in one task."""
     greatest = df.groupBy(*by).agg(F.max("year").alias("year"))
-    return df.join(greatest, [*by, "year"], "left_semi").selectExpr(*map(quote, df.columns))
+    return lookup_join(df, greatest, [*by, "year"]).selectExpr(*map(quote, df.columns))
 
 
 def latest_figures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

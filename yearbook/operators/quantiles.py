@@ -1,9 +1,8 @@
 """Descriptive statistics with exact quartiles, for groups of any size.
 
-A group that is known to be small is simply sorted. A crowded one is never gathered or sorted: a
-histogram tells which bucket holds each wanted rank, and that bucket alone is counted again more
-finely until one value is left. Only bucket counts are shuffled. It takes two passes over the values
-up to about a hundred million of them, and one more for each further factor of some thousands.
+No group is ever gathered or sorted: a histogram tells which bucket holds each wanted rank, and that
+bucket alone is counted again more finely until one value is left. Only bucket counts are shuffled.
+That takes two or three passes over the values, and one more for each further factor of a million.
 """
 
 from __future__ import annotations
@@ -14,11 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.sql_text import finite, literal, quote
-from yearbook.functions.values import computed_once
 from yearbook.limits import broadcast_if_small
 from yearbook.operators.reshape import melt
-from yearbook.operators.skew import group_limit
-from yearbook.storage.workspace import materialize
+from yearbook.storage.workspace import materialize, materialize_counted
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 FIGURES = ("mean", "std", "min", *QUARTILES, "max")
@@ -26,20 +23,19 @@ FIGURES = ("mean", "std", "min", *QUARTILES, "max")
 # The first buckets are each about 2% wide, whatever the range of the values. The logarithm of a
 # double is above -750, so the buckets are in the order of their values.
 _MAGNITUDE_BUCKET = "if(value = 0, 0, sign(value) * floor((ln(abs(value)) + 750) * 50))"
-_FINER_BUCKETS = 4_096
+_FINER_BUCKETS = 1 << 20
 
 
-def describe(df: DataFrame, by: Sequence[str], columns: Sequence[str], crowded: Column | None) -> DataFrame:
+def describe(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and `column_name`, over the finite values: `n_values` and the `FIGURES`.
 
-    `std` is the sample deviation, and quartiles are interpolated linearly. `crowded` comes from
-    `find_crowded` and picks the groups that are too large to hold in memory.
+    `std` is the sample deviation, and quartiles are interpolated linearly. `df` is read once per pass.
     """
-    if crowded is None:
-        return _describe_by_sorting(df, by, columns).drop("n_rows")
-    values = melt(df.where(crowded), by, columns).withColumn("value", F.expr(finite("value")))
-    small = _describe_by_sorting(df.where(~crowded), by, columns).where("n_rows > 0").drop("n_rows")
-    return small.unionByName(_describe_by_counting(values, [*by, "column_name"]))
+    values = melt(df, by, columns).withColumn("value", F.expr(finite("value")))
+    if not by:
+        names = f"explode(cast({literal(list(columns))} AS array<string>))"
+        values = values.union(df.sparkSession.range(0, 1, 1, 1).selectExpr(names, "double(NULL)"))
+    return _describe_by_counting(values, [*by, "column_name"])
 
 
 def estimate_quartiles(values: DataFrame, by: Sequence[str], rank_error: float = 0.001) -> DataFrame:
@@ -51,24 +47,6 @@ def estimate_quartiles(values: DataFrame, by: Sequence[str], rank_error: float =
     )
 
 
-def _describe_by_sorting(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    lists = ", ".join(f"struct({literal(name)} AS column_name, collect_list({finite(name)}) AS xs)" for name in columns)
-    figures = [f"{_quartile(share, 'get(xs, int({}))')} AS {name}" for name, share in QUARTILES.items()]
-    total = "aggregate(xs, 0D, (sum, x) -> sum + x)"
-    mean = f"if(get(xs, 0) = try_element_at(xs, -1), xs[0], try_divide({total}, n_values))"
-    squares = "aggregate(xs, 0D, (sum, x) -> sum + (x - mean) * (x - mean))"
-    std = f"if(n_values > 1, sqrt({squares} / (n_values - 1)), NULL)"
-    return (
-        df.groupBy(*by)
-        .agg(F.expr("count(1) AS n_rows"), F.expr(f"array({lists}) AS lists"))
-        .select(*by, "n_rows", F.inline("lists"))
-        .selectExpr(*by, "n_rows", "column_name", "sort_array(xs) AS xs", "bigint(size(xs)) AS n_values")
-        .withColumn("mean", computed_once(F.expr(mean)))
-        .selectExpr("*", f"{std} AS std", "get(xs, 0) AS min", *figures, "try_element_at(xs, -1) AS max")
-        .drop("xs")
-    )
-
-
 def _describe_by_counting(values: DataFrame, keys: list[str]) -> DataFrame:
     moments = [F.avg("value").alias("bucket_mean"), F.var_pop("value").alias("bucket_var")]
     group = Window.partitionBy(*keys)
@@ -93,16 +71,12 @@ def _describe_by_counting(values: DataFrame, keys: list[str]) -> DataFrame:
 
 def _values_at_ranks(values: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
     """Per group, the map `at_rank`. A target is at `offset` among the `size` values from `lo` to `hi`."""
-    finer_bucket = f"""
-        if(range_size <= {group_limit(values.sparkSession)}, value,
-           floor((value - range_lo) / (range_hi - range_lo) * {_FINER_BUCKETS}))
-    """
+    finer_bucket = f"floor((value - range_lo) / (range_hi - range_lo) * {_FINER_BUCKETS})"
     while True:
-        targets = materialize(targets)
+        targets, n_pending = materialize_counted(targets, F.expr("lo < hi"))
         pending = targets.where("lo < hi").selectExpr(
             *keys, "rank", "offset", "lo AS range_lo", "hi AS range_hi", "size AS range_size"
         )
-        n_pending = pending.count()
         if n_pending == 0:
             return targets.groupBy(*keys).agg(F.expr("map_from_entries(collect_list(struct(rank, lo))) AS at_rank"))
         ranges = broadcast_if_small(pending.drop("rank", "offset").distinct(), n_pending)

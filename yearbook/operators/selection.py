@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.functions.sql_text import quote
 from yearbook.functions.values import has_value
+from yearbook.operators.skew import lookup_join
 
 
 def union_all(*tables: DataFrame) -> DataFrame:
@@ -43,10 +45,16 @@ def filter_series(
 def keep_requested(observations: DataFrame, requests: DataFrame, current_year: int) -> DataFrame:
     """Keep the observations that some request covers. An open request ends in `current_year`.
 
-    However often a series was requested, it shrinks to one range per start year before the join.
+    However often a series was requested, it shrinks to one row, with a range per start year, before the join.
     """
-    ranges = requests.groupBy("entity", "code", "start_year").agg(
-        F.max(F.coalesce("end_year", F.lit(current_year))).alias("end_year")
+    series = ["entity", "code"]
+    ranges = (
+        requests.groupBy(*series, "start_year")
+        .agg(F.max(F.coalesce("end_year", F.lit(current_year))).alias("end_year"))
+        .groupBy(*series)
+        .agg(F.expr("collect_list(struct(start_year, end_year)) AS _ranges"))
     )
-    covers = F.expr("o.entity = r.entity AND o.code = r.code AND o.year BETWEEN r.start_year AND r.end_year")
-    return observations.alias("o").join(ranges.alias("r"), covers, "left_semi")
+    covered = lookup_join(observations, ranges, series).where(
+        "exists(_ranges, r -> year BETWEEN r.start_year AND r.end_year)"
+    )
+    return covered.selectExpr(*map(quote, observations.columns))

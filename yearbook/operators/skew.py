@@ -1,24 +1,26 @@
 """Finding groups that are too large for one task, and joining on such keys.
 
-Aggregates need none of this, since Spark combines them before the shuffle. Windows, exact quantiles
-and outer joins do: they take a whole group through one task.
+Aggregates need none of this, since Spark combines them before the shuffle. Joins and searches within a
+group do: they take a whole group through one task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook import limits
+from yearbook.functions.sql_text import quote
+from yearbook.storage.workspace import materialize_counted
+
 GROUP_LIMIT_SETTING = "spark.yearbook.maxGroupRows"
 
 _DEFAULT_GROUP_LIMIT = 100_000
-_MAX_LISTED_GROUPS = 2_000
-_MAX_SALTS = 4_096
+# A key with a null matches nothing, so all of its rows are dealt out and none is copied.
+_EVERY_SIDE = -1
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -26,73 +28,78 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
 
 
-def find_crowded(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test on `keys` that holds for every group over the limit, or None if there is no such group.
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a narrow table with one row per key, inner or left, whatever share of them one key has.
 
-    Only a hash and a count per group are shuffled. The test may also hold for small groups, and
-    does for all of them when the large ones are too many to list, so the treatment of crowded groups
-    has to be right for any group. It can be applied to any table with these key columns.
+    The table is counted. If it can be broadcast, `rows` are not shuffled at all; else the join is salted.
     """
-    group = F.xxhash64(F.lit(0), *keys)
-    sizes = df.groupBy(group.alias("group")).count()
-    large = sizes.where(F.col("count") > group_limit(df.sparkSession)).limit(_MAX_LISTED_GROUPS + 1).collect()
-    if not large:
-        return None
-    return F.lit(True) if len(large) > _MAX_LISTED_GROUPS else group.isin([row["group"] for row in large])
+    table, n_rows = materialize_counted(table)
+    if n_rows <= limits.MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join([rows, table], keys, how)
 
 
 def salted_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str = "full") -> DataFrame:
-    """Join tables from left to right, spreading each very frequent key over many tasks.
+    """Join tables from left to right, spreading each very frequent key over as many tasks as it needs.
 
-    For such a key, the table that has most of its rows *leads*: they are dealt out over salts, and
-    the other tables' rows are copied to every salt. Adaptive execution cannot do this for a full
+    For such a key, the table that has most of its rows *leads*: they are dealt out over the key's salts,
+    and the other tables' rows are copied to every salt. Adaptive execution cannot do this for a full
     outer join, nor for a join straight after an aggregate. The result equals the plain join's.
     """
     keys = list(keys)
-    stacked = reduce(DataFrame.union, [frame.selectExpr(*keys, f"{side} AS side") for side, frame in enumerate(frames)])
-    heavy = _heaviest_keys(stacked, keys, len(frames)) if len(frames) > 1 else []
-    if not heavy:
+    hot, n_hot = materialize_counted(_hot_keys(frames, keys)) if len(frames) > 1 else (None, 0)
+    if not n_hot:
         return reduce(lambda left, right: left.join(right, keys, how), frames)
+    salted = [_salted(frame, side, limits.broadcast_if_small(hot, n_hot), keys) for side, frame in enumerate(frames)]
+    joined = reduce(lambda left, right: left.join(right, [*keys, "_salt"], how), salted)
+    copies = [f"_copies_{side}" for side in range(len(frames))]
+    # A row without a count belongs to a salt that was dealt no leading row, and so vanishes here.
+    repeats = F.explode(F.array_repeat(F.lit(True), F.coalesce(*copies)))
+    return joined.withColumn("_repeat", repeats).drop("_salt", "_repeat", *copies)
 
-    key = F.struct(*[F.col(name).cast(stacked.schema[name].dataType).alias(name) for name in keys])
-    n_salts = min(math.ceil(heavy[0]["n_joined"] / group_limit(stacked.sparkSession)), _MAX_SALTS)
-
-    def is_among(rows: list[Row]) -> Column:
-        # The hash is quick to test, and the text leaves no room for a collision.
-        return F.xxhash64(key).isin([row["hash"] for row in rows]) & F.to_json(key).isin([row["text"] for row in rows])
-
-    def salted(side: int, frame: DataFrame) -> DataFrame:
-        leads = is_among([row for row in heavy if row["leader"] == side])
-        is_copied = is_among([row for row in heavy if row["leader"] != side and None not in tuple(row["key"])])
-        # Equal rows differ only in where they lie; unlike a random salt, that survives a retry.
-        dealt = F.pmod(F.xxhash64("*", F.spark_partition_id()), F.lit(n_salts))
-        marked = frame.withColumns({"_salt": F.when(leads, dealt).otherwise(0), f"_original_{side}": ~is_copied})
-        salts = F.expr(f"if(_original_{side}, array(_salt), sequence(0, {n_salts - 1}))")
-        return marked.withColumn("_salt", F.explode(salts))
 
-    joined = reduce(lambda left, right: left.join(right, [*keys, "_salt"], how), starmap(salted, enumerate(frames)))
-    originals = [f"_original_{side}" for side in range(len(frames))]
-    # A row made of copies alone belongs to a salt that was dealt no leading row.
-    return joined.where(" OR ".join(originals)).drop("_salt", *originals)
-
-
-def _heaviest_keys(stacked: DataFrame, keys: list[str], n_sides: int) -> list[Row]:
-    """The keys with the most joined rows, over the limit. Any key left out has a tiny share of them."""
-    counts = ", ".join(f"count_if(side = {side})" for side in range(n_sides))
-    n_joined = " * ".join(f"double(greatest(counts[{side}], 1))" for side in range(n_sides))
+def _hot_keys(frames: Sequence[DataFrame], keys: list[str]) -> DataFrame:
+    """Every `_key` whose joined rows are over the limit, with its `_leader` and its `_n_salts`."""
+    stacked = reduce(DataFrame.union, [frame.selectExpr(*keys, f"{side} AS side") for side, frame in enumerate(frames)])
+    counts = ", ".join(f"count_if(side = {side})" for side in range(len(frames)))
+    n_joined = " * ".join(f"double(greatest(counts[{side}], 1))" for side in range(len(frames)))
+    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    limit = group_limit(stacked.sparkSession)
     return (
         stacked.groupBy(*keys)
         .agg(F.expr(f"array({counts}) AS counts"))
-        .withColumns({"key": F.struct(*keys), "n_joined": F.expr(n_joined)})
-        .where(F.col("n_joined") > group_limit(stacked.sparkSession))
+        .where(f"{n_joined} > {limit}")
         .selectExpr(
-            "key",
-            "xxhash64(key) AS hash",
-            "to_json(key) AS text",
-            "n_joined",
-            "array_position(counts, array_max(counts)) - 1 AS leader",
+            f"struct({', '.join(keys)}) AS _key",
+            f"if({has_null}, {_EVERY_SIDE}, array_position(counts, array_max(counts)) - 1) AS _leader",
+            f"least(ceil({n_joined} / {limit}), array_max(counts)) AS _n_salts",
         )
-        .orderBy(F.desc("n_joined"))
-        .limit(_MAX_LISTED_GROUPS)
-        .collect()
     )
+
+
+def _salted(frame: DataFrame, side: int, hot: DataFrame, keys: list[str]) -> DataFrame:
+    """Add `_salt`, and `_copies_<side>`: how many rows a row stands for, or null if it was copied to all salts.
+
+    Nothing tells equal rows apart that would survive a retry. So leading rows are collapsed to one row and a
+    count, and it is the count that is shared out.
+    """
+    columns = list(map(quote, frame.columns))
+    marked = frame.join(hot, F.struct(*keys).cast(hot.schema["_key"].dataType) == F.col("_key"), "left")
+    leads = f"_leader IN ({side}, {_EVERY_SIDE})"
+    dealt = (
+        marked.where(leads)
+        .groupBy(*columns, "_n_salts")
+        .agg(F.expr("count(1) AS _count"), F.expr("least(count(1), _n_salts) AS _n_shares"))
+        .withColumn("_share", F.expr("explode(sequence(0, _n_shares - 1))"))
+        .selectExpr(
+            *columns,
+            f"(pmod(xxhash64({', '.join(columns)}), _n_salts) + _share) % _n_salts AS _salt",
+            f"int((_count + _share) div _n_shares) AS _copies_{side}",
+        )
+    )
+    others = marked.where(f"({leads}) IS NOT TRUE").selectExpr(
+        *columns, "explode(sequence(0, coalesce(_n_salts, 1) - 1))", "if(_leader IS NULL, 1, NULL)"
+    )
+    # With a stated number of partitions, Spark does not merge them for being small before they multiply.
+    n_partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.union(others).repartition(n_partitions, *keys, "_salt")

@@ -9,15 +9,16 @@ from yearbook.operators.columns import indicator_columns
 from yearbook.operators.ordering import rank_descending
 from yearbook.operators.selection import filter_years
 from yearbook.operators.series import growth_rates, latest_cells
-from yearbook.operators.skew import find_crowded
 from yearbook.sources.catalog import Catalog
 from yearbook.sources.tables import load_series, load_table
 from yearbook.standards import YEARS
 
 
-def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_growth(spark: SparkSession, data_dir: str, last_year: int | None = YEARS.last) -> DataFrame:
     """Compute each series' change from one year to the next, never across a gap."""
-    return growth_rates(latest_cells(filter_years(load_table(spark, data_dir, "observations"), *YEARS)))
+    return growth_rates(
+        latest_cells(filter_years(load_table(spark, data_dir, "observations"), *YEARS.up_to(last_year)))
+    )
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +26,13 @@ def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return output_by_year(load_table(spark, data_dir, "panel"))
 
 
-def rank_entities(spark: SparkSession, data_dir: str, dataset: str = "main") -> DataFrame:
+def rank_entities(
+    spark: SparkSession, data_dir: str, dataset: str = "main", last_year: int | None = YEARS.last
+) -> DataFrame:
     """Rank all entities on each of a dataset's indicators in each year, the largest value first."""
     catalog = Catalog.load(spark, data_dir)
-    observations = load_series(spark, data_dir, catalog.names(dataset))
-    group = ["code", "year"]
-    cells = latest_cells(observations).drop("fetched_at")
-    ranked = rank_descending(cells, group, "value", find_crowded(observations, group))
+    observations = load_series(spark, data_dir, catalog.names(dataset), YEARS.up_to(last_year))
+    ranked = rank_descending(latest_cells(observations).drop("fetched_at"), ["code", "year"], "value")
     return catalog.label(ranked, [dataset]).selectExpr(
         "column_name", "year", "entity", "value", "rank", "group_size AS n_entities"
     )

@@ -16,7 +16,6 @@ from yearbook.operators.series import (
     latest_cells,
     summarize_series,
 )
-from yearbook.operators.skew import find_crowded
 from yearbook.sources.tables import load_table
 from yearbook.standards import YEARS
 from yearbook.storage.workspace import materialize
@@ -27,14 +26,14 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_series(latest_cells(load_table(spark, data_dir, "observations")))
 
 
-def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gaps(spark: SparkSession, data_dir: str, last_year: int | None = YEARS.last) -> DataFrame:
     """List the runs of years that are missing inside each series."""
-    return find_gaps(load_table(spark, data_dir, "observations"), YEARS)
+    return find_gaps(load_table(spark, data_dir, "observations"), YEARS.up_to(last_year))
 
 
-def suspect_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspect_figures(spark: SparkSession, data_dir: str, last_year: int | None = YEARS.last) -> DataFrame:
     """Find current figures with a wrong sign or unit, which fixed ranges mostly let through."""
-    return find_slips(latest_cells(filter_years(load_table(spark, data_dir, "observations"), *YEARS)))
+    return find_slips(latest_cells(filter_years(load_table(spark, data_dir, "observations"), *YEARS.up_to(last_year))))
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,20 +44,19 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each indicator's latest figures over all entities and years, with exact quartiles."""
-    observations = load_table(spark, data_dir, "observations")
-    values = latest_cells(observations).select("code", "value")
-    crowded = find_crowded(observations, ["code"])
-    if crowded is not None:
-        values = materialize(values)
-    return describe(values, ["code"], ["value"], crowded).drop("column_name")
+    values = materialize(latest_cells(load_table(spark, data_dir, "observations")).select("code", "value"))
+    return describe(values, ["code"], ["value"]).drop("column_name")
 
 
-def approx_indicator_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_indicator_quartiles(spark: SparkSession, data_dir: str, last_year: int | None = YEARS.last) -> DataFrame:
     """Estimate the quartiles of all readings per indicator and decade in a single pass."""
-    readings = filter_years(load_table(spark, data_dir, "observations"), *YEARS).where(is_finite("value"))
+    observations = load_table(spark, data_dir, "observations").where(is_finite("value"))
+    readings = filter_years(observations, *YEARS.up_to(last_year))
     return estimate_quartiles(readings.withColumn("decade", F.expr("year - pmod(year, 10)")), ["code", "decade"])
 
 
-def approx_entity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_entity_coverage(spark: SparkSession, data_dir: str, last_year: int | None = YEARS.last) -> DataFrame:
     """Estimate how many entities report each indicator, per year and over all years."""
-    return estimate_entity_counts(drop_missing(filter_years(load_table(spark, data_dir, "observations"), *YEARS)))
+    return estimate_entity_counts(
+        drop_missing(filter_years(load_table(spark, data_dir, "observations"), *YEARS.up_to(last_year)))
+    )

@@ -22,6 +22,10 @@ class YearRange(NamedTuple):
     first: int
     last: int
 
+    def up_to(self, last_year: int | None) -> YearRange:
+        """The same range with another last year. None stands for the current year in UTC."""
+        return YearRange(self.first, datetime.now(UTC).year if last_year is None else last_year)
+
 
 YEARS = YearRange(1960, 2025)
 STAGED_YEARS = YearRange(1960, 2024)
@@ -30,6 +34,8 @@ PLAUSIBLE_YEARS = YearRange(1950, 2025)
 
 # What was fetched before this instant makes up the mid-year edition of a table.
 MID_YEAR = datetime(2025, 7, 1, tzinfo=UTC)
+# The date of the run that closes that year's editions.
+JANUARY_RUN = datetime(2026, 1, 15, tzinfo=UTC)
 
 
 @dataclass(frozen=True)
@@ -51,9 +57,9 @@ class PanelRecipe:
     def datasets(self) -> list[str]:
         return list(self.suffixes)
 
-    def up_to(self, last_year: int) -> PanelRecipe:
+    def up_to(self, last_year: int | None) -> PanelRecipe:
         """The same recipe with another last year."""
-        return replace(self, years=YearRange(self.years.first, last_year))
+        return replace(self, years=self.years.up_to(last_year))
 
 
 # Published names of the three age bands.
