@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, physical_plan
 from yearbook.errors import MissingInputError, YearbookError
+from yearbook.sinks.named_table import store_named_table
 from yearbook.storage.editions import new_edition, require_edition, superseded_folders
 from yearbook.storage.formats import read_table, write_table
 from yearbook.storage.incremental import AppendOnlyTable, MergedTable
@@ -64,15 +65,15 @@ def test_files_of_others_in_the_output_folder_are_left_alone(spark, out):
 
 
 def test_merged_table_keeps_few_parts_and_ignores_replays(spark, out):
-    assert MergedTable(spark, out, PAIRS, largest).read().count() == 0
+    assert MergedTable(spark, out, PAIRS, ["key"], largest).read().count() == 0
     n_parts = []
     for number in [1, 2, 3, 3, 5, 4, 1]:
-        table = MergedTable(spark, out, PAIRS, largest)
+        table = MergedTable(spark, out, PAIRS, ["key"], largest)
         table.merge(frame(spark, PAIRS, [(0, number), (number, number)]))
         n_parts.append(len(table.parts))
-    assert n_parts == [1, 1, 2, 1, 2, 2, 3]
+    assert n_parts == [1] * 7
     assert_same_rows(table.read(), [(0, 5), *[(number, number) for number in range(1, 6)]])
-    assert len(superseded_folders(spark, out)) == 4
+    assert len(superseded_folders(spark, out)) == 12
     assert not {Path(folder).name for folder in superseded_folders(spark, out)} & set(table.parts)
 
 
@@ -85,7 +86,7 @@ def test_append_only_table_takes_each_key_once(spark, out, monkeypatch):
         table.append_new(batch)
     assert_same_rows(table.read().select("key"), [(1,), (2,), (3,), (4,), (90,)])
     assert len(table.parts) == 2
-    assert "GreaterThanOrEqual(seen_at" in physical_plan(table.read_around(batch))
+    assert "GreaterThanOrEqual(_bucket" in physical_plan(table.read_around(batch))
 
 
 def fake_session(master, settings):
@@ -101,3 +102,33 @@ def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(YearbookError, match="spark.checkpoint.dir"):
         shared_folder(fake_session("yarn", {})[0])
     assert Path(shared_folder(fake_session("local[2]", {})[0])).is_dir()
+
+
+def test_a_small_merge_neither_rewrites_nor_shuffles_the_base(spark, out):
+    table = MergedTable(spark, out, PAIRS, ["key"], largest)
+    table.merge(spark.range(20_000).selectExpr("int(id) AS key", "0 AS value"))
+    (base,) = table.parts
+    for key in range(4):
+        table.merge(frame(spark, PAIRS, [(key, 1)]))
+        assert base in table.parts
+    assert tuple(table.read().selectExpr("count(1)", "sum(value)").first()) == (20_000, 4)
+    assert "LeftAnti, BuildRight" in physical_plan(table.read())
+
+
+def test_a_late_row_reads_only_its_own_day_or_bucket(spark, out):
+    schema = "seen_at timestamp, key int"
+    history = frame(spark, schema, [(at(day), day) for day in range(100)])
+    for name, time_column in (("by_day", "seen_at"), ("by_key", None)):
+        table = AppendOnlyTable(spark, f"{out}/{name}", schema, ["key"], time_column)
+        table.append_new(history)
+        assert_same_rows(table.read_around(history.where("key IN (3, 99)")).select("key"), [(3,), (99,)])
+
+
+def test_only_a_table_of_our_own_is_replaced(spark, out):
+    spark.range(1).write.option("path", f"{out}/theirs").saveAsTable("someone_elses")
+    with pytest.raises(YearbookError, match="choose another"):
+        store_named_table(spark.range(2), "someone_elses", out)
+    assert spark.table("someone_elses").count() == 1
+    for table in (spark.range(2), spark.range(3), spark.range(4).toDF("renamed")):
+        store_named_table(table, "our_own", f"{out}/ours")
+        assert_same_rows(spark.table("our_own"), table)

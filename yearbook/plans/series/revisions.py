@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.operators.history import cell_versions, merge_actions
-from yearbook.operators.series import latest_cells
+from yearbook.operators.series import CELL, latest_cells
 from yearbook.sources.tables import load_table
 from yearbook.standards import MID_YEAR
 from yearbook.storage.incremental import MergedTable
@@ -18,7 +18,7 @@ from yearbook.storage.workspace import output_folder
 def current_values_table(spark: SparkSession, output_dir: str) -> MergedTable:
     """The stored latest value of every cell. Merge observations into it in any order, as often as you like."""
     schema = "entity string, code string, year int, value double, fetched_at timestamp"
-    return MergedTable(spark, f"{output_dir}/current_values", schema, latest_cells)
+    return MergedTable(spark, f"{output_dir}/current_values", schema, CELL, latest_cells)
 
 
 def upsert_observations(

@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.errors import YearbookError
+from yearbook.functions.sql_text import literal
 from yearbook.storage.editions import new_edition
 
+_OWNER_PROPERTY = "yearbook.stored"
+
 
 def store_named_table(df: DataFrame, name: str, root: str) -> None:
     """Write `df` as a new edition under `root`, and point the external table `name` at it.
 
-    An external table of that name loses its catalog entry but keeps its files. Anything else of that
-    name is left alone, since dropping a managed table would delete its data.
+    Only a table that this function made is ever replaced, and its files are kept. Unless the columns
+    have changed, the name moves to the new files in one step and is never absent.
     """
     spark = df.sparkSession
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise YearbookError(f"The name {name!r} belongs to a view or a managed table; choose another.")
+
+    def alter(change: str) -> None:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) {change}", args={"name": name})
+
+    exists = spark.catalog.tableExists(name)
+    if exists and not _is_ours(spark, name):
+        raise YearbookError(f"The name {name!r} belongs to a view, a managed table or another's table; choose another.")
     with new_edition(spark, root) as edition:
         edition.write("rows", df)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, f"{edition.path}/rows", "parquet", df.schema)
+    if exists and spark.table(name).dtypes == df.dtypes:
+        alter(f"SET LOCATION {literal(f'{edition.path}/rows')}")
+    else:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+        spark.catalog.createTable(name, f"{edition.path}/rows", "parquet", df.schema)
+        alter(f"SET TBLPROPERTIES ('{_OWNER_PROPERTY}' = 'true')")
+
+
+def _is_ours(spark: SparkSession, name: str) -> bool:
+    properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": name}).collect()
+    return any(row["key"] == _OWNER_PROPERTY for row in properties)

@@ -35,9 +35,9 @@ SCHEMAS = {
 }
 
 BATCH_BYTES_SETTING = "spark.yearbook.maxBatchBytes"
+# For inputs with fewer row groups than there are cores: into how many partitions to deal rows before parsing them.
+SPREAD_SETTING = "spark.yearbook.parsePartitions"
 
-# Spark cuts no scan finer than this, however much text the compressed bytes stand for.
-_SMALLEST_SPLIT_BYTES = 4 << 20
 _BATCH_BYTES_PER_CORE = 256 << 20
 # By default a stream would skip a file that is dated a week before the newest one.
 _ANY_FILE_AGE = "36500d"
@@ -52,15 +52,15 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A text that changes when the table's files do."""
-    return files.fingerprint(spark, _existing_path(spark, data_dir, name))
+    """A text that changes when the table's files do, or when it appears."""
+    return files.fingerprint(spark, table_path(data_dir, name)) if has_table(spark, data_dir, name) else "absent"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan a table. Ask to `spread` it when its rows are costly to parse."""
+    """Scan a table. With `spread`, for rows that are costly to parse, `SPREAD_SETTING` applies."""
     path = _existing_path(spark, data_dir, name)
     table = spark.read.load(path, "parquet", SCHEMAS.get(name))
-    return _spread_if_needed(table, path) if spread else table
+    return _spread(table) if spread else table
 
 
 def load_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
         .option("maxFileAge", _ANY_FILE_AGE)
         .parquet(path if files.is_folder(spark, path) else pattern)
     )
-    return _spread_if_needed(stream, path) if spread else stream
+    return _spread(stream) if spread else stream
 
 
 def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -112,17 +112,6 @@ def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return table_path(data_dir, name)
 
 
-def _spread_if_needed(table: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a table whose scan would leave most cores idle. Others are not shuffled."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if _scans_in_fewer_tasks(table.sparkSession, path, cores // 2) else table
-
-
-def _scans_in_fewer_tasks(spark: SparkSession, path: str, n_tasks: int) -> bool:
-    """True for a few files that are small or have few row groups. Finding out reads no column."""
-    sizes = files.first_file_sizes(spark, path, n_tasks)
-    if len(sizes) == n_tasks:
-        return False
-    if sum(sizes) < n_tasks * _SMALLEST_SPLIT_BYTES:
-        return True
-    return spark.read.parquet(path).select(F.spark_partition_id()).distinct().count() < n_tasks
+def _spread(table: DataFrame) -> DataFrame:
+    n_partitions = table.sparkSession.conf.get(SPREAD_SETTING, None)
+    return table.repartition(int(n_partitions)) if n_partitions else table

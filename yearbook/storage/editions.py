@@ -74,9 +74,13 @@ class Draft(Edition):
         """Add a small text file."""
         files.write_text(self.spark, f"{self.path}/{file_name}", text)
 
+    def wait_for(self, table: str) -> None:
+        """Return once the table is written."""
+        self._writes[table].result()
+
     def read(self, table: str) -> DataFrame:
         """Wait until the table is written, then read it."""
-        self._writes[table].result()
+        self.wait_for(table)
         return super().read(table)
 
     def finish(self) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,23 +28,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def first_file_sizes(spark: SparkSession, path: str, n_files: int) -> list[int]:
-    """The sizes in bytes of up to `n_files` files at or under a path. A huge folder is not listed in full."""
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under a path."""
     file_system, location = _locate(spark, path)
-    listing = file_system.listFiles(location, True)
-    sizes = []
-    while len(sizes) < n_files and listing.hasNext():
-        sizes.append(listing.next().getLen())
-    return sizes
+    return file_system.getContentSummary(location).getLength()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file is rewritten, or when a folder gains or loses files."""
-    file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    status = file_system.getFileStatus(location)
-    size = f"{summary.getFileCount()} files, {summary.getLength()} bytes"
-    return f"{status.getPath().toString()}: {size}, modified {status.getModificationTime()}"
+    """A text that changes with the path, size or time of any file at or under a path. No content is read."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    n_files, digest = listing.selectExpr("count(1)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{n_files} files, digest {digest}"
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The URL of each file of a scan as `value`, including the empty ones that give no row."""
+    spark = scan.sparkSession
+    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    dataset = spark._jsparkSession.createDataset(urls, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,6 @@ _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False, **_INSTANTS}}
 
 _CSV_READING = {
     "multiLine": True,
-    # A marker that never occurs keeps quoted empty text apart from an empty cell.
-    "nullValue": "__yearbook_empty_cell__",
     # Left unset, this is the NUL character, which the reader would then drop next to a quote.
     "charToEscapeQuoteEscaping": '"',
 }
@@ -39,4 +38,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
 
 def read_table(spark: SparkSession, path: str | list[str], fmt: str, schema: StructType | str) -> DataFrame:
     """Read what `write_table` wrote, with a declared schema."""
-    return spark.read.load(path, fmt, schema, **_READ_OPTIONS.get(fmt, {}))
+    # In CSV, a marker that no text can foresee keeps quoted empty text apart from an empty cell.
+    marker = {"nullValue": uuid.uuid4().hex} if fmt == "csv" else {}
+    return spark.read.load(path, fmt, schema, **_READ_OPTIONS.get(fmt, {}), **marker)

@@ -2,32 +2,39 @@
 
 Each batch becomes an edition, so a stop never leaves half a batch behind, and taking in the same
 rows again changes nothing. A batch is stored beside the earlier parts of the table; only when
-enough parts of like age have gathered are they rewritten as one. A row is thus rewritten a
-logarithmic number of times, not once per batch. One writer at a time is assumed.
+enough parts of like size in bytes have gathered are they rewritten as one. So a small batch never
+touches a large part, and a row is rewritten a logarithmic number of times. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yearbook import limits
+from yearbook.functions.values import SECONDS_PER_DAY
+from yearbook.storage import files
 from yearbook.storage.editions import current_edition, new_edition
 from yearbook.storage.formats import read_table
 from yearbook.storage.workspace import cached
 
+_KEY_BUCKETS = 4_096
+
 
 class _TableInParts:
-    """`parts` maps each edition that the table consists of to how often its rows were rewritten."""
+    """`parts` maps each edition that the table consists of to its size in bytes."""
 
     parts_per_rewrite: int
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str]):
         self.spark = spark
         self.root = root
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.keys = list(keys)
         edition = current_edition(spark, root)
         self.parts: dict[str, int] = edition.notes["parts"] if edition else {}
 
@@ -36,20 +43,31 @@ class _TableInParts:
             return self.spark.createDataFrame([], self.schema)
         return read_table(self.spark, [f"{self.root}/{name}/rows" for name in names], "parquet", self.schema)
 
-    def _add(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        age = 0
-        while list(self.parts.values()).count(age) + 1 >= self.parts_per_rewrite:
-            age += 1
-        kept = {name: part_age for name, part_age in self.parts.items() if part_age >= age}
-        absorbed = [name for name in self.parts if name not in kept]
+    def _add(self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]) -> None:
+        self._write_part(rows, replaces=[])
+        while alike := self._parts_of_like_size():
+            self._write_part(compact(self._read_parts(alike)), replaces=alike)
+
+    def _write_part(self, rows: DataFrame, replaces: Sequence[str]) -> None:
+        kept = {name: size for name, size in self.parts.items() if name not in replaces}
         with new_edition(self.spark, self.root) as edition:
-            edition.write("rows", combine(rows.unionByName(self._read_parts(absorbed)) if absorbed else rows))
-            edition.notes["parts"] = {**kept, edition.name: age}
+            edition.write("rows", rows)
+            edition.wait_for("rows")
+            edition.notes["parts"] = {**kept, edition.name: files.total_size(self.spark, f"{edition.path}/rows")}
         self.parts = edition.notes["parts"]
 
+    def _parts_of_like_size(self) -> list[str]:
+        """The smallest `parts_per_rewrite` parts of which none has over two thirds of their bytes, if any."""
+        names = sorted(self.parts, key=self.parts.get)
+        for end in range(self.parts_per_rewrite, len(names) + 1):
+            run = names[end - self.parts_per_rewrite : end]
+            if 3 * self.parts[run[-1]] <= 2 * sum(map(self.parts.get, run)):
+                return run
+        return []
+
 
 class MergedTable(_TableInParts):
-    """A table with one row per key.
+    """A table with one row per value of `keys`.
 
     `combine` reduces any rows of the table's schema to one per key. Its result must not depend on
     the order or repetition of rows, as is the case for a minimum or a maximum.
@@ -58,27 +76,44 @@ class MergedTable(_TableInParts):
     parts_per_rewrite = 2
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
     ):
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, keys)
         self.combine = combine
 
     def merge(self, rows: DataFrame) -> None:
         """Take in a batch of rows, all or nothing."""
-        self._add(rows, self.combine)
+        self._add(self.combine(rows), self.combine)
 
     def read(self) -> DataFrame:
-        """The table as it is now; later merges do not change the returned rows."""
-        rows = self._read_parts(list(self.parts))
-        return self.combine(rows) if len(self.parts) > 1 else rows
+        """The table as it is now; later merges do not change the returned rows.
+
+        If the keys of the smaller parts can be broadcast, only these are combined, and the rest of the
+        largest part is not shuffled.
+        """
+        if len(self.parts) <= 1:
+            return self._read_parts(list(self.parts))
+        *smaller, largest = sorted(self.parts, key=self.parts.get)
+        base, changes = self._read_parts([largest]), self._read_parts(smaller)
+        if changes.count() > limits.MAX_BROADCAST_ROWS:
+            return self.combine(base.union(changes))
+        key = F.struct(*self.keys)
+        touched = F.broadcast(changes.select(key.alias("_key")))
+        revised = self.combine(base.join(touched, key == F.col("_key"), "left_semi").union(changes))
+        return base.join(touched, key == F.col("_key"), "left_anti").unionByName(revised)
 
 
 class AppendOnlyTable(_TableInParts):
     """A table that takes each key once, however late it comes again.
 
     The stored rows are themselves the memory of what was seen, so no state piles up on executors.
-    If rows with equal keys always agree on the instant `time_column`, only the stretch of time that
-    a batch covers is searched.
+    They lie sorted by a bucket, and a batch reads only the buckets that it touches. If rows with equal
+    keys always agree on the instant `time_column`, the bucket is its UTC day; else it is a hash of the key.
     """
 
     parts_per_rewrite = 32
@@ -91,28 +126,35 @@ class AppendOnlyTable(_TableInParts):
         keys: Sequence[str],
         time_column: str | None = None,
     ):
-        super().__init__(spark, root, schema)
-        self.keys = list(keys)
+        super().__init__(spark, root, schema, keys)
+        self.schema = StructType(list(self.schema)).add("_bucket", "integer")
         self.time_column = time_column
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` must be free of copies."""
         if not self.parts:
-            self._add(rows)
+            self._append(rows)
             return
         with cached(rows):
             known = self.read_around(rows).select(*self.keys).distinct()
-            self._add(rows.join(known, self.keys, "left_anti"))
+            self._append(rows.join(known, self.keys, "left_anti"))
 
     def read(self) -> DataFrame:
-        return self._read_parts(list(self.parts))
+        return self._read_parts(list(self.parts)).drop("_bucket")
 
     def read_around(self, rows: DataFrame, margin_seconds: int = 0) -> DataFrame:
-        """The stored rows from the stretch of time that `rows` cover; the filter reaches the scan."""
+        """The stored rows of the buckets that `rows` touch, or come that close to. The filter reaches the scan."""
+        touched = F.explode(F.sequence(self._bucket(-margin_seconds), self._bucket(margin_seconds)))
+        buckets = sorted(bucket for (bucket,) in rows.select(touched).distinct().collect())
+        runs = ([bucket for _, bucket in run] for _, run in groupby(enumerate(buckets), lambda pair: pair[1] - pair[0]))
+        wanted = " OR ".join(f"(_bucket >= {run[0]} AND _bucket <= {run[-1]})" for run in runs)
+        return self._read_parts(list(self.parts)).where(wanted or "false").drop("_bucket")
+
+    def _append(self, rows: DataFrame) -> None:
+        clustered = rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
+        self._add(clustered, lambda old: old.repartitionByRange("_bucket", *self.keys).sortWithinPartitions("_bucket"))
+
+    def _bucket(self, shift_seconds: int = 0) -> Column:
         if self.time_column is None:
-            return self.read()
-        micros = F.unix_micros(self.time_column)
-        margin = margin_seconds * 1_000_000
-        bounds = rows.agg(F.min(micros) - margin, F.max(micros) + margin).first()
-        start, end = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-        return self.read().where(F.col(self.time_column).between(start, end))
+            return F.pmod(F.hash(*self.keys), F.lit(_KEY_BUCKETS))
+        return F.floor((F.unix_seconds(self.time_column) + shift_seconds) / SECONDS_PER_DAY).cast("int")

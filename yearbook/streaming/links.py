@@ -18,7 +18,7 @@ def stream_data_links(spark: SparkSession, data_dir: str, output_dir: str | None
     sightings = portal_data_links(stream_table(spark, data_dir, "portal_pages", spread=True)).selectExpr(
         "site", "url", "fetched_at AS first_seen", "fetched_at AS last_seen"
     )
-    register = MergedTable(spark, f"{root}/register", sightings.schema, _first_and_last)
+    register = MergedTable(spark, f"{root}/register", sightings.schema, ["site", "url"], _first_and_last)
     catch_up(sightings, root, register.merge)
     return register.read()
 

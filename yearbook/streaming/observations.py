@@ -19,7 +19,11 @@ from yearbook.streaming.runner import catch_up
 
 
 def stream_panel_upserts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset: str = "wb_extended"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset: str = "wb_extended",
+    last_year: int | None = YEARS.last,
 ) -> DataFrame:
     """Keep a dataset's wide table current, cell by cell.
 
@@ -29,14 +33,16 @@ def stream_panel_upserts(
     root = f"{output_folder(spark, output_dir)}/streams/wide/{dataset}"
     names = Catalog.load(spark, data_dir).names(dataset)
     columns = [quote(name) for name in names.values()]
-    observations = filter_years(filter_series(stream_table(spark, data_dir, "observations"), codes=names), *YEARS)
+    observations = filter_years(
+        filter_series(stream_table(spark, data_dir, "observations"), codes=names), *YEARS.up_to(last_year)
+    )
     cells = [f"if(code = {literal(code)}, struct(fetched_at, value), NULL) AS {quote(names[code])}" for code in names]
     sparse_rows = observations.where(is_finite("value")).selectExpr(*KEYS, *cells, "fetched_at AS updated_at")
 
     def newest_cells(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*KEYS).agg(*[F.expr(f"max({column}) AS {column}") for column in [*columns, "updated_at"]])
 
-    table = MergedTable(spark, f"{root}/table", sparse_rows.schema, newest_cells)
+    table = MergedTable(spark, f"{root}/table", sparse_rows.schema, KEYS, newest_cells)
     catch_up(sparse_rows, root, table.merge)
     return table.read().selectExpr(*KEYS, *[f"{column}.value AS {column}" for column in columns], "updated_at")
 
@@ -64,7 +70,7 @@ def stream_series_summary(spark: SparkSession, data_dir: str, output_dir: str |
         rising = [F.max(name).alias(name) for name in ("n_years", "latest", "last_fetched_at")]
         return rows.groupBy("entity", "code").agg(F.min("min_year").alias("min_year"), *rising)
 
-    table = MergedTable(spark, f"{root}/summaries", summaries.schema, widest)
+    table = MergedTable(spark, f"{root}/summaries", summaries.schema, ["entity", "code"], widest)
     catch_up(summaries, root, table.merge)
     stored = table.read().selectExpr("*", "latest.year AS max_year", "latest.value AS latest_value")
     return stored.select("entity", "code", "min_year", "max_year", "n_years", "latest_value", "last_fetched_at")

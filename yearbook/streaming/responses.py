@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.http import retryable, succeeded
-from yearbook.functions.values import SECONDS_PER_DAY, utc_day
+from yearbook.functions.values import utc_day
 from yearbook.sources.responses import SERIES, average_items, decode_responses, faulty_responses, usable_items
 from yearbook.sources.tables import SCHEMAS, stream_table
 from yearbook.storage.incremental import AppendOnlyTable, MergedTable
@@ -44,14 +42,14 @@ def stream_daily_fetch_counts(spark: SparkSession, data_dir: str, output_dir: st
     """Count each provider's responses per UTC day by how they ended, so that an outage shows."""
     root = f"{output_folder(spark, output_dir)}/streams/daily_fetch_counts"
     seen = AppendOnlyTable(spark, f"{root}/responses", _STATUSES, ["response_id"], "fetched_at")
-    counts = MergedTable(spark, f"{root}/counts", _COUNTS, _largest_per("provider", "day"))
+    counts = _rising_table(spark, f"{root}/counts", _COUNTS, ["provider", "day"])
 
     def take_batch(deliveries: DataFrame) -> None:
         with cached(deliveries.distinct()) as responses:
             seen.append_new(responses)
             # Days are counted anew rather than added to, which makes a replay harmless.
             touched = responses.select("provider", utc_day("fetched_at").alias("day")).distinct()
-            recounted = _count_per_day(seen.read_around(responses, SECONDS_PER_DAY))
+            recounted = _count_per_day(seen.read_around(responses))
             counts.merge(recounted.join(touched, ["provider", "day"], "left_semi"))
 
     statuses = stream_table(spark, data_dir, "payloads").select("response_id", "provider", "fetched_at", "status")
@@ -70,7 +68,7 @@ def stream_request_timeouts(
     """
     root = f"{output_folder(spark, output_dir)}/streams/request_timeouts"
     log = AppendOnlyTable(spark, f"{root}/events", _EVENTS, ["is_request", "event_id"], "happened_at")
-    verdicts = MergedTable(spark, f"{root}/verdicts", _VERDICTS, _largest_per("request_id", *SERIES))
+    verdicts = _rising_table(spark, f"{root}/verdicts", _VERDICTS, ["request_id", *SERIES])
 
     def take_batch(deliveries: DataFrame) -> None:
         with cached(deliveries.distinct()) as events:
@@ -110,6 +108,10 @@ def _verdicts(events: DataFrame, timeout_seconds: int) -> DataFrame:
     )
 
 
-def _largest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """A merge rule for counts and flags that only ever rise, so that the largest is the most recent."""
-    return lambda rows: rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in rows.columns if name not in keys])
+def _rising_table(spark: SparkSession, root: str, schema: str, keys: list[str]) -> MergedTable:
+    """A table of counts and flags that only ever rise, so that the largest is the most recent."""
+
+    def largest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in rows.columns if name not in keys])
+
+    return MergedTable(spark, root, schema, keys, largest)
