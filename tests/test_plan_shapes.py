@@ -2,19 +2,16 @@
 
 import re
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support import data_folder, physical_plan, setting
 from yearbook.jobs import JOBS
-from yearbook.sources import tables
+from yearbook.sources.tables import SPREAD_SETTING
 
 
 @pytest.fixture
-def plan_of(spark, monkeypatch):
-    """A job's plan as it would be for large tables: nothing is spread, or broadcast for being small."""
-    monkeypatch.setattr(tables, "_scans_in_fewer_tasks", lambda *_: False)
+def plan_of(spark):
+    """A job's plan as it would be for large tables: nothing is broadcast for being small."""
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
         setting(spark, "spark.sql.maxMetadataStringLength", 10_000),
@@ -33,16 +30,17 @@ def plan_of(spark, monkeypatch):
         ("decode_wb_responses", 1),
         ("mean_by_year", 1),
         ("series_gaps", 1),
-        ("revision_history", 1),
         ("year_spine", 1),
         ("completeness_grades", 1),
         ("compare_overlapping_columns", 1),
         ("source_inventory", 1),
         ("indicator_correlations", 1),
-        ("align_series", 2),
+        ("align_series", 1),
         ("validation_findings", 2),
         ("merge_sources", 2),
         ("rank_entities", 2),
+        ("latest_year_rows", 0),
+        ("select_requested_series", 0),
     ],
 )
 def test_number_of_shuffles(plan_of, name, n_shuffles):
@@ -65,11 +63,10 @@ def test_costly_parsing_happens_once_per_row(plan_of):
     assert plan_of("data_link_inventory").count("ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize(("rows_per_group", "is_lumpy"), [(100_000, True), (1_000, False)])
-def test_a_large_file_is_spread_only_if_it_has_few_row_groups(spark, tmp_path, monkeypatch, rows_per_group, is_lumpy):
-    path = str(tmp_path / "table.parquet")
-    pq.write_table(pa.table({"n": range(100_000)}), path, row_group_size=rows_per_group)
-    assert tables._scans_in_fewer_tasks(spark, path, 4)
-    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 50_000)
-    with setting(spark, "spark.sql.files.maxPartitionBytes", 50_000):
-        assert tables._scans_in_fewer_tasks(spark, path, 4) == is_lumpy
+def test_rows_are_dealt_out_for_parsing_only_on_request(spark, plan_of):
+    with setting(spark, SPREAD_SETTING, 5):
+        assert "RoundRobinPartitioning(5)" in plan_of("extract_links")
+
+
+def test_statistics_gather_no_values(plan_of):
+    assert not re.search("collect_list\(if|percentile|SinglePartition", plan_of("summary_statistics"))

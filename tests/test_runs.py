@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from tests.samples import CATALOG, response, wb_body
-from tests.support import add_file, assert_same_rows, at, file_text, rows_of
+from tests.support import add_file, assert_same_rows, at, file_text, frame, rows_of
 from yearbook.cli import main
 from yearbook.errors import MissingInputError
+from yearbook.operators.ingest import decode_newest
 from yearbook.plans.fetch import ingest
 from yearbook.plans.runs import staged
 from yearbook.plans.runs.single import run_all_stages
@@ -176,3 +177,30 @@ def test_init_writes_starter_settings_but_replaces_none(spark, data, capsys):
     catalog = Catalog.load(spark, str(data))
     assert set(catalog.datasets) == {*SINGLE_RUN.datasets, *STAGED_RUN.datasets}
     assert next(iter(catalog.names("main").items())) == ("SP.POP.TOTL", "population_total")
+
+
+def test_resuming_notices_a_rewrite_of_equal_size_and_a_new_description(spark, data, out, tmp_path):
+    add_file(data, "indicator_catalog", CATALOG)
+    bodies = [tmp_path / f"drop/provider=wb/entity={entity}/code=POP/1.json" for entity in ("007", "other")]
+    for body in bodies:
+        body.parent.mkdir(parents=True)
+        body.write_text(wb_body({2000: 10}))
+
+    def resumed():
+        panel = run_all_stages(spark, str(data), out, resume=True, entities=["007"], drop_folder=str(tmp_path / "drop"))
+        return rows_of(panel.select("entity", "population_total")), require_edition(spark, f"{out}/raw/sources").name
+
+    assert resumed()[0] == [("007", 10.0)]
+    bodies[0].write_text(wb_body({2000: 17}))
+    rewritten = resumed()
+    assert rewritten[0] == [("007", 17.0)]
+    add_file(data, "column_descriptions", [("year", "When")])
+    assert resumed() == rewritten
+    assert ("When",) in rows_of(require_edition(spark, f"{out}/processed").read("dictionary").select("description"))
+
+
+def test_superseded_responses_are_dropped_unless_they_have_a_fault(spark):
+    old = [response(1, wb_body({1990: 1})), response(2, "[{"), response(3, None, status=503)]
+    new = response(4, wb_body({2000: 1}), fetched_at=at(1))
+    decoded = decode_newest(frame(spark, "payloads", [*old, new, new]))
+    assert rows_of(decoded.select("response_id", "fault")) == [(2, "malformed"), (3, "retryable"), (4, None)]

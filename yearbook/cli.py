@@ -21,21 +21,26 @@ _OPTION_HELP = {
     "column": "indicator to fit",
     "cutoff": "ISO instant, in UTC unless it says otherwise, from which data counts as new",
     "dataset": "catalog dataset to work on",
+    "drop_folder": "take the responses from files in provider=/entity=/code= folders here",
+    "entities": "run for these entities only",
     "fmt": "file format: parquet, csv, json or orc",
     "horizon": "number of years to forecast",
     "keywords": "words to look for in a link's target and text",
-    "last_year": "last year to keep",
+    "last_year": "last year to keep, or `current`",
     "n_groups": "number of peer groups",
     "n_rows": "number of rows to take",
     "output_dir": "folder for what the job writes; without it, a new one inside spark.checkpoint.dir",
+    "places": "decimal places of doubles, or `all`",
     "query": "SQL to run, in which IDENTIFIER(:table) stands for the stored panel",
     "resume": "skip the stages that are already done",
+    "run_date": "ISO date of the run, or `now`",
     "side": "dataset of the side source",
     "since": "first year to keep",
     "stage": "run only this stage",
     "table": "name to store the panel under",
     "timeout_seconds": "how long a response may take",
 }
+_WORD_FOR_NONE = {"last_year": "current", "places": "all"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -77,12 +82,14 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
             meaning = _OPTION_HELP[parameter.name] + ("" if default is None else " (default: %(default)s)")
-            command.add_argument(flag, default=default, help=meaning, **_kind(default))
+            command.add_argument(flag, default=default, help=meaning, **_kind(parameter.name, default))
     return parser
 
 
-def _kind(default: object) -> dict:
+def _kind(name: str, default: object) -> dict:
     """How to read an option, going by the job's default for it."""
+    if name in _WORD_FOR_NONE:
+        return {"type": lambda text: None if text == _WORD_FOR_NONE[name] else int(text)}
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction}
     if isinstance(default, tuple):
@@ -93,5 +100,5 @@ def _kind(default: object) -> dict:
 
 
 def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
+    instant = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

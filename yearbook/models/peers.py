@@ -21,7 +21,6 @@ from yearbook.storage.workspace import materialize
 
 # The search ends once at most this share of entities is nearer to another group's mean.
 _UNSETTLED_SHARE = 0.009
-_MAX_STEPS = 200
 
 
 def peer_groups(
@@ -65,7 +64,10 @@ def _refine(points: DataFrame, grouping: str, n_features: int, n_groups: int) ->
         return [g["centre"] for g in groups], sum(g["n_moved"] for g in groups) / sum(g["size"] for g in groups)
 
     centres, _ = measure(grouping, grouping)
-    for _ in range(_MAX_STEPS):
+    # Every step tightens the groups, so a grouping can only come again through rounding.
+    seen = set()
+    while grouping not in seen:
+        seen.add(grouping)
         seeds = _spare_centre(points, grouping, mean_point) if len(centres) < n_groups else []
         nearest = _nearest(centres + seeds)
         centres, moved_share = measure(nearest, grouping)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.sql_text import literal, quote
+from yearbook.functions.values import is_finite
 from yearbook.limits import MAX_COLUMNS, collect_bounded
 from yearbook.operators.columns import indicator_columns
 from yearbook.operators.selection import filter_series
@@ -37,6 +38,15 @@ def widen(
     return _per_entity_year(long, names, [f"{cell(code, name)} AS {quote(name)}" for code, name in names.items()])
 
 
+def widen_latest(observations: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Like `widen`, in the same single shuffle, with each cell's newest finite value, the largest on ties."""
+    cells = [
+        f"max(if(code = {literal(code)}, struct(fetched_at, value), NULL)).value AS {quote(name)}"
+        for code, name in names.items()
+    ]
+    return _per_entity_year(observations.where(is_finite("value")), names, cells)
+
+
 def widen_with_conflicts(long: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Like `widen`, but equal values count once, and different ones set the row's `has_conflict`."""
     cells = [f"max({_value_of(code)}) AS {quote(name)}" for code, name in names.items()]

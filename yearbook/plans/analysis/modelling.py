@@ -17,14 +17,18 @@ from yearbook.sources.tables import load_series, load_table
 from yearbook.standards import DEVELOPMENT_FEATURES, KEYS, RECENT_YEARS, YEARS
 
 
-def entity_year_effects(spark: SparkSession, data_dir: str, column: str = "life_expectancy") -> DataFrame:
+def entity_year_effects(
+    spark: SparkSession, data_dir: str, column: str = "life_expectancy", last_year: int | None = YEARS.last
+) -> DataFrame:
     """Fit an indicator as an entity effect plus a common year effect, the baseline of panel analysis."""
-    return fit_two_way_effects(load_table(spark, data_dir, "panel"), column, YEARS)
+    return fit_two_way_effects(load_table(spark, data_dir, "panel"), column, YEARS.up_to(last_year))
 
 
-def cluster_entities(spark: SparkSession, data_dir: str, n_groups: int = 4) -> DataFrame:
+def cluster_entities(
+    spark: SparkSession, data_dir: str, n_groups: int = 4, last_year: int | None = RECENT_YEARS.last
+) -> DataFrame:
     """Sort entities into peer groups by their recent demographic and economic profile."""
-    return peer_groups(load_table(spark, data_dir, "panel"), n_groups=n_groups)
+    return peer_groups(load_table(spark, data_dir, "panel"), years=RECENT_YEARS.up_to(last_year), n_groups=n_groups)
 
 
 def composite_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,29 +37,37 @@ def composite_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*KEYS, "score")
 
 
-def predict_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_life_expectancy(spark: SparkSession, data_dir: str, last_year: int | None = RECENT_YEARS.last) -> DataFrame:
     """Learn life expectancy from the key features of earlier years, and predict it for recent ones."""
-    return predict_life_spans(load_table(spark, data_dir, "panel"))
+    return predict_life_spans(load_table(spark, data_dir, "panel"), RECENT_YEARS.up_to(last_year))
 
 
-def estimate_missing_literacy(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_missing_literacy(spark: SparkSession, data_dir: str, last_year: int | None = YEARS.last) -> DataFrame:
     """Estimate the sparsely reported literacy rate, with every fifth year held out as a test."""
-    return estimate_percentage(filter_years(load_table(spark, data_dir, "panel"), *YEARS), "literacy_rate")
+    return estimate_percentage(
+        filter_years(load_table(spark, data_dir, "panel"), *YEARS.up_to(last_year)), "literacy_rate"
+    )
 
 
-def forecast_series_trend(spark: SparkSession, data_dir: str, dataset: str = "main", horizon: int = 5) -> DataFrame:
+def forecast_series_trend(
+    spark: SparkSession, data_dir: str, dataset: str = "main", horizon: int = 5, last_year: int | None = YEARS.last
+) -> DataFrame:
     """Fit a straight line to every series of a dataset, and carry it on past the series' last year."""
     catalog = Catalog.load(spark, data_dir)
-    forecasts = project_trends(latest_cells(load_series(spark, data_dir, catalog.names(dataset))), horizon)
+    cells = latest_cells(load_series(spark, data_dir, catalog.names(dataset), YEARS.up_to(last_year)))
+    forecasts = project_trends(cells, horizon)
     return catalog.label(forecasts, [dataset]).select("entity", "column_name", "year", "n_values", "forecast")
 
 
-def forecast_next_year_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_next_year_gdp(spark: SparkSession, data_dir: str, last_year: int | None = YEARS.last) -> DataFrame:
     """Backtest one-year-ahead forecasts of output per head, learned across all entities."""
     codes = [code for code, name in Catalog.load(spark, data_dir).names("main").items() if name == "gdp_per_capita_usd"]
-    return backtest_next_year(latest_cells(load_series(spark, data_dir, codes)), RECENT_YEARS)
+    cells = latest_cells(load_series(spark, data_dir, codes, YEARS.up_to(last_year)))
+    return backtest_next_year(cells, RECENT_YEARS.up_to(last_year))
 
 
-def forecast_indicator_paths(spark: SparkSession, data_dir: str, horizon: int = 5) -> DataFrame:
+def forecast_indicator_paths(
+    spark: SparkSession, data_dir: str, horizon: int = 5, last_year: int | None = YEARS.last
+) -> DataFrame:
     """Forecast all of each entity's indicators jointly, with 90% bands, leaning on its peers where needed."""
-    return forecast_paths(load_table(spark, data_dir, "panel"), horizon=horizon)
+    return forecast_paths(load_table(spark, data_dir, "panel"), YEARS.up_to(last_year), horizon)

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.operators.history import compare_editions
-from yearbook.operators.ingest import build_manifest, rows_per_source, wide_source, wide_sources
+from yearbook.operators.ingest import build_manifest, decode_newest, rows_per_source, wide_source, wide_sources
 from yearbook.operators.reshape import melt
 from yearbook.operators.selection import drop_missing, union_all
 from yearbook.operators.series import summarize_series
 from yearbook.sources.catalog import Catalog
-from yearbook.sources.responses import decode_responses, faulty_responses
+from yearbook.sources.responses import decode_responses, faulty_responses, newest_downloads
 from yearbook.sources.tables import load_payloads
-from yearbook.standards import MID_YEAR, SINGLE_RUN, STAGED_RUN, THEMES, YEARS, YearRange
+from yearbook.standards import MID_YEAR, SINGLE_RUN, STAGED_YEARS, THEMES, YEARS, YearRange
 from yearbook.storage.editions import Draft, Edition, current_edition, new_edition
 from yearbook.storage.workspace import materialize, output_folder
 
@@ -25,51 +25,56 @@ MAIN_FOLDER = "raw/main"
 THEMES_FOLDER = "raw/themes"
 
 
-def write_single_run_sources(edition: Draft, data_dir: str, years: YearRange = SINGLE_RUN.years) -> None:
+def write_single_run_sources(edition: Draft, payloads: DataFrame, catalog: Catalog, years: YearRange) -> None:
     """The single run's three sources, and per entity a record of the run time and their sizes."""
-    payloads = load_payloads(edition.spark, data_dir)
-    sources = _write_sources(edition, payloads, Catalog.load(edition.spark, data_dir), SINGLE_RUN.datasets, years)
+    sources = _write_sources(edition, payloads, catalog, SINGLE_RUN.datasets, years)
     metadata = rows_per_source(sources, payloads).select(F.lit(datetime.now(UTC)).alias("run_at"), "*")
     edition.write("metadata", metadata, "json")
 
 
-def write_main_source(edition: Draft, data_dir: str, years: YearRange = STAGED_RUN.years) -> None:
+def write_main_source(edition: Draft, payloads: DataFrame, catalog: Catalog, years: YearRange) -> None:
     """The staged run's main source, and a summary of each of its series."""
-    payloads = load_payloads(edition.spark, data_dir)
-    sources = _write_sources(edition, payloads, Catalog.load(edition.spark, data_dir), ["main"], years)
+    sources = _write_sources(edition, payloads, catalog, ["main"], years)
     edition.write("series_summary", summarize_series(drop_missing(melt(sources["main"])), "column_name"), "json")
 
 
-def write_theme_sources(edition: Draft, data_dir: str, years: YearRange = STAGED_RUN.years) -> None:
+def write_theme_sources(edition: Draft, payloads: DataFrame, catalog: Catalog, years: YearRange) -> None:
     """The staged run's four side sources, with their columns in alphabetical order."""
-    payloads = load_payloads(edition.spark, data_dir)
-    _write_sources(edition, payloads, Catalog.load(edition.spark, data_dir), THEMES, years, sort_columns=True)
+    _write_sources(edition, payloads, catalog, THEMES, years, sort_columns=True)
 
 
-def ingest_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_year: int | None = YEARS.last
+) -> DataFrame:
     """Decode responses into the single run's three wide sources; return the cells that were filled."""
     with new_edition(spark, f"{output_folder(spark, output_dir)}/{SOURCES_FOLDER}") as edition:
-        write_single_run_sources(edition, data_dir)
+        write_single_run_sources(edition, *_fetch_inputs(spark, data_dir), YEARS.up_to(last_year))
     return drop_missing(_written_cells(edition, SINGLE_RUN.datasets))
 
 
-def ingest_main_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_main_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_year: int | None = STAGED_YEARS.last
+) -> DataFrame:
     """Decode the main indicators into one wide table; return the span and last value of each series."""
     with new_edition(spark, f"{output_folder(spark, output_dir)}/{MAIN_FOLDER}") as edition:
-        write_main_source(edition, data_dir)
+        write_main_source(edition, *_fetch_inputs(spark, data_dir), STAGED_YEARS.up_to(last_year))
     return edition.read("series_summary")
 
 
-def ingest_theme_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_theme_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_year: int | None = STAGED_YEARS.last
+) -> DataFrame:
     """Decode each theme's indicators into a wide table; return all cells written, empty ones too."""
     with new_edition(spark, f"{output_folder(spark, output_dir)}/{THEMES_FOLDER}") as edition:
-        write_theme_sources(edition, data_dir)
+        write_theme_sources(edition, *_fetch_inputs(spark, data_dir), STAGED_YEARS.up_to(last_year))
     return _written_cells(edition, THEMES)
 
 
-def ingest_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_year: int | None = YEARS.last
+) -> DataFrame:
     """Record how much each dataset received for every entity, so that an empty source is noticed."""
-    manifest = build_manifest(load_payloads(spark, data_dir), Catalog.load(spark, data_dir), YEARS)
+    manifest = build_manifest(load_payloads(spark, data_dir), Catalog.load(spark, data_dir), YEARS.up_to(last_year))
     with new_edition(spark, f"{output_folder(spark, output_dir)}/raw/manifest") as edition:
         edition.write("manifest", manifest, "json")
     return edition.read("manifest").select("entity", F.inline("sources"), "fetched_at")
@@ -81,24 +86,29 @@ def refresh_sources(
     output_dir: str | None = None,
     dataset: str = "wb_main",
     cutoff: datetime = MID_YEAR,
+    last_year: int | None = YEARS.last,
 ) -> DataFrame:
     """Refresh a stored source from all responses, and show for each figure what changed.
 
     A refresh replaces the table rather than adding to it, so withdrawn figures vanish. If the source is
     not stored yet, it is first stored as it stood at `cutoff`.
     """
-    catalog = Catalog.load(spark, data_dir)
+    catalog, years = Catalog.load(spark, data_dir), YEARS.up_to(last_year)
     decoded = materialize(decode_responses(load_payloads(spark, data_dir).where(catalog.lists([dataset]))))
     root = f"{output_folder(spark, output_dir)}/refreshed/{dataset}"
     earlier = decoded.where(F.col("fetched_at") < cutoff)
-    old = current_edition(spark, root) or _replace_source(earlier, catalog, dataset, root)
-    new = _replace_source(decoded, catalog, dataset, root)
+    old = current_edition(spark, root) or _replace_source(earlier, catalog, dataset, years, root)
+    new = _replace_source(decoded, catalog, dataset, years, root)
     return compare_editions(old.read(dataset), new.read(dataset))
 
 
-def _replace_source(decoded: DataFrame, catalog: Catalog, dataset: str, root: str) -> Edition:
+def _fetch_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog]:
+    return load_payloads(spark, data_dir), Catalog.load(spark, data_dir)
+
+
+def _replace_source(decoded: DataFrame, catalog: Catalog, dataset: str, years: YearRange, root: str) -> Edition:
     with new_edition(decoded.sparkSession, root) as edition:
-        edition.write(dataset, wide_source(decoded, catalog, dataset, YEARS))
+        edition.write(dataset, wide_source(newest_downloads(decoded), catalog, dataset, years))
     return edition
 
 
@@ -111,7 +121,7 @@ def _write_sources(
     sort_columns: bool = False,
 ) -> dict[str, DataFrame]:
     """Write one CSV table per dataset, and the responses that could not be used beside them."""
-    decoded = materialize(decode_responses(payloads.where(catalog.lists(datasets))))
+    decoded = decode_newest(payloads.where(catalog.lists(datasets)))
     edition.write("bad_responses", faulty_responses(decoded), "json")
     sources = wide_sources(decoded, catalog, datasets, years, sort_columns=sort_columns)
     for dataset, source in sources.items():

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators.assembly import assemble_panel
 from yearbook.plans.fetch.ingest import SOURCES_FOLDER, write_single_run_sources
 from yearbook.plans.panel.validation import REPORTS, SUMMARY_FOLDER, write_basic_reports
-from yearbook.plans.runs.stages import FETCH_TABLES, Run, Stage
+from yearbook.plans.runs.stages import FETCH_TABLES, PUBLISH_TABLES, Run, Stage
 from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER, publish_panel
 from yearbook.sources.tables import load_descriptions
 from yearbook.standards import SINGLE_RUN
@@ -18,7 +18,7 @@ from yearbook.storage.workspace import output_folder
 
 
 def _fetch(edition: Draft, run: Run, _earlier: Mapping[str, Edition]) -> None:
-    write_single_run_sources(edition, run.data_dir, run.recipe.years)
+    write_single_run_sources(edition, *run.fetch_inputs())
 
 
 def _process(edition: Draft, run: Run, earlier: Mapping[str, Edition]) -> None:
@@ -32,7 +32,7 @@ def _validate(edition: Draft, _run: Run, earlier: Mapping[str, Edition]) -> None
 
 
 FETCH = Stage("fetch", SOURCES_FOLDER, _fetch, shows="metadata", tables=FETCH_TABLES)
-PROCESS = Stage("process", PROCESSED_FOLDER, _process, shows=PANEL, after=[FETCH])
+PROCESS = Stage("process", PROCESSED_FOLDER, _process, shows=PANEL, tables=PUBLISH_TABLES, after=[FETCH])
 VALIDATE = Stage("validate", SUMMARY_FOLDER, _validate, shows=REPORTS, after=[PROCESS])
 STAGES = (FETCH, PROCESS, VALIDATE)
 
@@ -43,15 +43,19 @@ def run_all_stages(
     output_dir: str | None = None,
     stage: str | None = None,
     resume: bool = False,
-    last_year: int = SINGLE_RUN.years.last,
+    last_year: int | None = SINGLE_RUN.years.last,
+    entities: Sequence[str] = (),
+    drop_folder: str | None = None,
 ) -> DataFrame:
     """Turn provider responses into a published, validated panel; return it with each entity's `n_warnings`.
 
     Sources go to `raw/`, the panel and its documentation to `processed/`, reports to `summary/`.
     `stage` runs only `fetch`, `process` or `validate`, on what the stage before it stored, and returns
     that stage's main table. `resume` skips the stages that are already done.
+    `entities` limits the run to these, and `drop_folder` takes the responses from files, one body each.
     """
-    run = Run(spark, STAGES, SINGLE_RUN.up_to(last_year), data_dir, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    run = Run(spark, STAGES, SINGLE_RUN.up_to(last_year), data_dir, folder, entities, drop_folder)
     if stage is not None:
         return run.one_stage(stage)
     editions = run.all_stages(resume)

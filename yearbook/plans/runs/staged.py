@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators.assembly import assemble_panel
 from yearbook.plans.fetch.ingest import MAIN_FOLDER, THEMES_FOLDER, write_main_source, write_theme_sources
 from yearbook.plans.panel.validation import REPORTS, SUMMARY_FOLDER, write_full_reports
-from yearbook.plans.runs.stages import FETCH_TABLES, Run, Stage
+from yearbook.plans.runs.stages import FETCH_TABLES, PUBLISH_TABLES, Run, Stage
 from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER, publish_panel
 from yearbook.sources.tables import load_descriptions
 from yearbook.standards import STAGED_RUN
@@ -18,11 +18,11 @@ from yearbook.storage.workspace import output_folder
 
 
 def _main(edition: Draft, run: Run, _earlier: Mapping[str, Edition]) -> None:
-    write_main_source(edition, run.data_dir, run.recipe.years)
+    write_main_source(edition, *run.fetch_inputs())
 
 
 def _themes(edition: Draft, run: Run, _earlier: Mapping[str, Edition]) -> None:
-    write_theme_sources(edition, run.data_dir, run.recipe.years)
+    write_theme_sources(edition, *run.fetch_inputs())
 
 
 def _build(edition: Draft, run: Run, earlier: Mapping[str, Edition]) -> None:
@@ -37,7 +37,7 @@ def _validate(edition: Draft, _run: Run, earlier: Mapping[str, Edition]) -> None
 
 MAIN = Stage("main", MAIN_FOLDER, _main, shows="series_summary", tables=FETCH_TABLES)
 THEMES = Stage("themes", THEMES_FOLDER, _themes, shows="population", tables=FETCH_TABLES)
-BUILD = Stage("build", PROCESSED_FOLDER, _build, shows=PANEL, after=[MAIN, THEMES])
+BUILD = Stage("build", PROCESSED_FOLDER, _build, shows=PANEL, tables=PUBLISH_TABLES, after=[MAIN, THEMES])
 VALIDATE = Stage("validate", SUMMARY_FOLDER, _validate, shows=REPORTS, after=[BUILD])
 STAGES = (MAIN, THEMES, BUILD, VALIDATE)
 
@@ -48,14 +48,18 @@ def run_staged_jobs(
     output_dir: str | None = None,
     stage: str | None = None,
     resume: bool = True,
-    last_year: int = STAGED_RUN.years.last,
+    last_year: int | None = STAGED_RUN.years.last,
+    entities: Sequence[str] = (),
+    drop_folder: str | None = None,
 ) -> DataFrame:
     """Run the four staged jobs, going on from the last finished one; return the published panel.
 
     A finished stage is only done again if its input has changed, or without `resume`. `stage` runs
     just `main`, `themes`, `build` or `validate`, finished or not, and returns that stage's main table.
+    `entities` limits the run to these, and `drop_folder` takes the responses from files, one body each.
     """
-    run = Run(spark, STAGES, STAGED_RUN.up_to(last_year), data_dir, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    run = Run(spark, STAGES, STAGED_RUN.up_to(last_year), data_dir, folder, entities, drop_folder)
     if stage is not None:
         return run.one_stage(stage)
     return run.all_stages(resume)[BUILD.name].read(PANEL)

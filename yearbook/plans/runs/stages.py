@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.errors import MissingInputError, YearbookError
-from yearbook.sources.tables import table_fingerprint
-from yearbook.standards import PanelRecipe
+from yearbook.operators.selection import filter_series
+from yearbook.sources.catalog import Catalog
+from yearbook.sources.landing import scan_response_files
+from yearbook.sources.tables import load_payloads, table_fingerprint
+from yearbook.standards import PanelRecipe, YearRange
+from yearbook.storage import files
 from yearbook.storage.editions import Draft, Edition, current_edition, new_edition
 
 logger = logging.getLogger(__name__)
 
 FETCH_TABLES = ("payloads", "indicator_catalog")
+PUBLISH_TABLES = ("column_descriptions",)
 
 
 @dataclass(frozen=True)
@@ -36,13 +41,29 @@ class Stage:
 
 @dataclass(frozen=True)
 class Run:
-    """Stages, in order, with the folders they work on and the recipe of the panel they make."""
+    """Stages, in order, with the folders they work on and the recipe of the panel they make.
+
+    With `entities` the run is for these alone. With `drop_folder` the responses come from there, one body
+    per file, instead of from the table `payloads`.
+    """
 
     spark: SparkSession
     stages: Sequence[Stage]
     recipe: PanelRecipe
     data_dir: str
     output_dir: str
+    entities: Sequence[str] = ()
+    drop_folder: str | None = None
+    _fingerprints: dict[str, str] = field(default_factory=dict, init=False)
+
+    def fetch_inputs(self) -> tuple[DataFrame, Catalog, YearRange]:
+        """The responses, the catalog and the years that a fetch stage works on."""
+        if self.drop_folder:
+            payloads = scan_response_files(self.spark, self.drop_folder)
+        else:
+            payloads = load_payloads(self.spark, self.data_dir)
+        chosen = filter_series(payloads, self.entities or None)
+        return chosen, Catalog.load(self.spark, self.data_dir), self.recipe.years
 
     def all_stages(self, resume: bool) -> dict[str, Edition]:
         """Run every stage and return their editions.
@@ -62,8 +83,8 @@ class Run:
     def _run(self, stage: Stage, resume: bool) -> Edition:
         earlier = self._earlier_editions(stage)
         made_from = [
-            repr(self.recipe),
-            *[table_fingerprint(self.spark, self.data_dir, table) for table in stage.tables],
+            repr((self.recipe, sorted(self.entities))),
+            *map(self._fingerprint, stage.tables),
             *[edition.name for edition in earlier.values()],
         ]
         done = self._edition_of(stage) if resume else None
@@ -74,6 +95,14 @@ class Run:
             stage.write(edition, self, earlier)
         return edition
 
+    def _fingerprint(self, table: str) -> str:
+        if table not in self._fingerprints:
+            if table == "payloads" and self.drop_folder:
+                self._fingerprints[table] = files.fingerprint(self.spark, self.drop_folder)
+            else:
+                self._fingerprints[table] = table_fingerprint(self.spark, self.data_dir, table)
+        return self._fingerprints[table]
+
     def _earlier_editions(self, stage: Stage) -> dict[str, Edition]:
         found = {before.name: self._edition_of(before) for before in stage.after}
         if found and not any(found.values()):

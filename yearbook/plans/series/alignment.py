@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.operators.reshape import widen, widen_with_conflicts
+from yearbook.operators.reshape import widen_latest, widen_with_conflicts
 from yearbook.operators.selection import drop_missing, keep_requested
-from yearbook.operators.series import cell_means, latest_cells
+from yearbook.operators.series import cell_means
 from yearbook.sources.catalog import Catalog
 from yearbook.sources.tables import load_series, load_table
 from yearbook.standards import KEYS, STAGED_YEARS, YEARS
@@ -14,11 +14,11 @@ from yearbook.storage.editions import new_edition
 from yearbook.storage.workspace import materialize, output_folder
 
 
-def select_requested_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_requested_series(spark: SparkSession, data_dir: str, last_year: int | None = YEARS.last) -> DataFrame:
     """Keep the observations that have a value and that some `wb` request asked for."""
     observations = drop_missing(load_table(spark, data_dir, "observations"))
     requests = load_table(spark, data_dir, "series_requests").where("provider = 'wb'")
-    return keep_requested(observations, requests, current_year=YEARS.last)
+    return keep_requested(observations, requests, current_year=YEARS.up_to(last_year).last)
 
 
 def mean_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,18 +26,24 @@ def mean_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_means(load_table(spark, data_dir, "observations"))
 
 
-def align_series(spark: SparkSession, data_dir: str, dataset: str = "main") -> DataFrame:
+def align_series(
+    spark: SparkSession, data_dir: str, dataset: str = "main", last_year: int | None = YEARS.last
+) -> DataFrame:
     """Line up a dataset's latest figures as one row per entity and year, under their catalog names."""
     names = Catalog.load(spark, data_dir).names(dataset)
-    return widen(latest_cells(load_series(spark, data_dir, names)), names, repeats="max")
+    return widen_latest(load_series(spark, data_dir, names, YEARS.up_to(last_year)), names)
 
 
 def pivot_indicators(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset: str = "population"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset: str = "population",
+    last_year: int | None = STAGED_YEARS.last,
 ) -> DataFrame:
     """Widen a dataset without averaging or choosing; a year with conflicting readings is quarantined."""
     names = dict(sorted(Catalog.load(spark, data_dir).names(dataset).items(), key=lambda entry: entry[1]))
-    observations = drop_missing(load_series(spark, data_dir, names, STAGED_YEARS))
+    observations = drop_missing(load_series(spark, data_dir, names, STAGED_YEARS.up_to(last_year)))
     wide = materialize(widen_with_conflicts(observations, names))
     with new_edition(spark, f"{output_folder(spark, output_dir)}/quarantine/conflicts/{dataset}") as edition:
         edition.write("observations", observations.join(wide.where("has_conflict"), list(KEYS), "left_semi"))

@@ -71,17 +71,19 @@ def average_items(items: DataFrame, by: Sequence[str]) -> DataFrame:
     return items.groupBy(*by, "year").agg(F.avg("value").alias("value"), F.count("*").alias("n_items"))
 
 
+def newest_requests(responses: DataFrame) -> DataFrame:
+    """Per series, the `request_id` of its newest successful response."""
+    newest = F.expr("max(struct(fetched_at, response_id, request_id)).request_id AS request_id")
+    return responses.where(succeeded()).groupBy(*SERIES).agg(newest)
+
+
 def newest_downloads(responses: DataFrame) -> DataFrame:
     """Keep, per series, the successful responses of the request that succeeded last.
 
     A download replaces a series as a whole, so figures that a provider withdrew do not linger. The
     choice reads no body, and works before or after decoding.
     """
-    successful = responses.where(succeeded())
-    newest = successful.groupBy(*SERIES).agg(
-        F.expr("max(struct(fetched_at, response_id, request_id)).request_id AS request_id")
-    )
-    return successful.join(newest, ["request_id", *SERIES], "left_semi")
+    return responses.where(succeeded()).join(newest_requests(responses), ["request_id", *SERIES], "left_semi")
 
 
 def current_items(payloads: DataFrame) -> DataFrame:
