@@ -131,6 +131,13 @@ def test_slips_of_sign_and_unit_are_told_from_real_jumps(spark):
     assert_same_rows(slips, [(2001, 10.5, -1.0, "sign"), (2003, 11.5, 100.0, "unit")])
 
 
+@pytest.mark.parametrize("slipped_year", [2000, 2003, 2010, 2013])
+def test_slips_are_found_at_both_ends_and_beside_a_gap(spark, slipped_year):
+    years = [*range(2000, 2004), *range(2010, 2014)]
+    slips = series.find_slips(log(spark, *[(year, -10.0 if year == slipped_year else 10.0) for year in years]))
+    assert_same_rows(slips.select("year", "expected", "kind"), [(slipped_year, 10.0, "sign")])
+
+
 def test_estimated_quartiles_lie_within_half_a_percent_of_their_rank(spark):
     folder = data_folder("sf0.1")
     exact = duckdb_over(folder).sql(sql_definition("readings_by_decade"))

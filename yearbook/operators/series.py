@@ -95,15 +95,16 @@ def growth_rates(cells: DataFrame) -> DataFrame:
 def find_slips(cells: DataFrame, tolerance: float = 0.25) -> DataFrame:
     """Cells that would fit between their neighbours but for the sign or a power of ten.
 
-    The years before and after must agree within `tolerance`; their mean is `expected`. The cell must
-    lie as close to `factor` times that, where `factor` is -1 (`kind` sign) or a power of ten (unit).
+    The neighbours are the nearest known years before and after, or the two nearest ones at either end of
+    a series. They must agree within `tolerance`; their mean is `expected`. The cell must lie as close to
+    `factor` times that, where `factor` is -1 (`kind` sign) or a power of ten (unit).
     """
     series = Window.partitionBy("entity", "code").orderBy("year")
-    following = F.when(F.lead("year").over(series) == F.col("year") + 1, F.lead("value").over(series))
+    one = F.coalesce(F.lag("value").over(series), F.lead("value", 2).over(series))
+    other = F.coalesce(F.lead("value").over(series), F.lag("value", 2).over(series))
     return (
-        with_previous_value(cells)
-        .withColumn("expected", F.col("previous_value") / 2 + following / 2)
-        .where(f"2 * abs(previous_value - expected) <= {literal(tolerance)} * abs(expected)")
+        cells.withColumns({"neighbour": one, "expected": one / 2 + other / 2})
+        .where(f"2 * abs(neighbour - expected) <= {literal(tolerance)} * abs(expected)")
         .withColumn("ratio", F.try_divide("value", "expected"))
         .withColumn("factor", F.expr("if(ratio < 0, -1, pow(10, rint(log10(ratio))))"))
         .where(f"factor != 1 AND abs(try_divide(ratio, factor) - 1) <= {literal(tolerance)}")
