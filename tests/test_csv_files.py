@@ -6,7 +6,7 @@ from tests.support import add_file, assert_same_rows, file_text, frame
 from yearbook.errors import MissingInputError
 from yearbook.operators.assembly import assemble_panel
 from yearbook.operators.file_merge import merge_files
-from yearbook.plans.assembly.raw_files import process_source_files, read_source_files
+from yearbook.plans.assembly.raw_files import process_raw_folder, process_source_files, read_source_files
 from yearbook.sources.csv_files import infer_column_types, inventory, parse_files, scan_source_files
 from yearbook.sources.wide_csv import read_sources, read_wide_csv
 from yearbook.standards import SINGLE_RUN
@@ -47,7 +47,7 @@ def test_a_byte_order_mark_and_a_huge_quoted_cell_do_no_harm(spark):
 def test_files_on_disk_take_their_keys_from_their_path(spark, tmp_path):
     (tmp_path / "007 a+b%").mkdir()
     (tmp_path / "007 a+b%" / "wb_main.csv").write_bytes(b"year,a\r\n2000,1\r\n")
-    scanned = scan_source_files(spark, str(tmp_path)).drop("file_path")
+    scanned = scan_source_files(spark, str(tmp_path)).drop("file_path", "is_first")
     assert_same_rows(scanned, [("007 a+b%", "wb_main", "year,a\r\n2000,1\r\n")])
 
 
@@ -123,3 +123,49 @@ def test_csv_sources_on_disk_become_a_panel(spark, tmp_path):
     assert read_wide_csv(spark, str(tmp_path / "who.csv"), panel.schema).dtypes == [("year", "int"), ("a.b", "double")]
     with pytest.raises(MissingInputError):
         read_sources(spark, {"who": str(tmp_path / "absent.csv")})
+
+
+def test_clashing_published_names_keep_every_cell_in_a_column_of_its_own(spark):
+    main = "year,age_0_14_pct,youth_population_pct,x,y_who\n2000,1,2,3,4"
+    table = files(
+        ("A", "wb_main", main), ("A", "wb_extended", "year,x_ext,x,y\n2000,5,6,7"), ("A", "who", "year,y\n2000,8")
+    )
+    merged = merge_files(parse_files(frame(spark, "source_files", table)), SINGLE_RUN)
+    names = ["youth_population_pct", "youth_population_pct", "x", "y_who", "x_ext", "x_ext", "y", "y_who"]
+    assert_same_rows(merged.cells().select("value", "column_name"), list(enumerate(names, start=1)))
+    wide = merged.panel().first().asDict()
+    assert sorted(wide[row.panel_column] for row in merged.columns().collect()) == list(range(1, 9))
+
+
+def test_a_very_wide_file_stops_nothing_and_loses_nothing(spark, data, out):
+    wide = "year," + ",".join(f"junk{n}" for n in range(1_500)) + "\n2000," + "," * 1_499 + "7"
+    add_file(data, "source_files", files(("A", "who", wide), ("B", "who", "year,a\n2000,1")))
+    assert_same_rows(process_source_files(spark, str(data), out), [("A", 2000, "junk1499", 7.0), ("B", 2000, "a", 1.0)])
+    processed = require_edition(spark, f"{out}/processed")
+    assert_same_rows(processed.read("panel"), [("A", 2000, None), ("B", 2000, 1.0)])
+    assert_same_rows(processed.read("extra_cells"), [("A", 2000, "junk1499", 7.0)])
+
+
+def test_a_raw_folder_is_graded_per_entity_and_a_rerun_sees_changes(spark, data, out):
+    for folder in (data, data / "absent"):
+        with pytest.raises(MissingInputError, match="no source file"):
+            process_raw_folder(spark, str(folder), out)
+    contents = {
+        "007/wb_main.csv": "year,a\n2000,1\n2000,\n2001,2",
+        "007/who.1.csv": "year,a\n2000,5",
+        "007/who.2.csv": "year,b\n1990,5",
+        "entity=x%2Fy/who.csv": "year,c\n2000,",
+        "entity=x%2Fy/wb_main.csv": "",
+    }
+    for path, content in contents.items():
+        (data / path).parent.mkdir(exist_ok=True)
+        (data / path).write_text(content)
+    first = [("007", "wb_main", "a", 3, 2, 2, "LOW"), ("007", "who", "a", 3, 2, 2, "LOW")]
+    assert_same_rows(process_raw_folder(spark, str(data), out), [*first, ("x/y", "who", "c", 1, 1, 0, "VERY LOW")])
+    skipped = require_edition(spark, f"{out}/processed").read("skipped")
+    assert_same_rows(skipped.select("entity", "reason"), [("007", "second_file"), ("x/y", "empty_file")])
+    reports = require_edition(spark, f"{out}/summary").read("reports")
+    assert_same_rows(reports.select("entity", "n_issues", "n_warnings"), [("007", 1, 0), ("x/y", 0, 1)])
+
+    (data / "entity=x%2Fy/who.csv").write_text("year,c\n200,1")
+    assert_same_rows(process_raw_folder(spark, str(data), out), [*first, ("x/y", "who", "c", 1, 1, 1, "OK")])

@@ -1,7 +1,7 @@
 """Merging each entity's raw CSV files by year.
 
 Headers differ from entity to entity, so whether a name clashes, and gets a suffix, is decided per
-entity. The panel has a column for every name that results for any entity.
+entity. Rows stay sparse, with only their own entity's cells, and are widened just for the export.
 """
 
 from __future__ import annotations
@@ -9,95 +9,152 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.errors import MissingInputError
 from yearbook.functions.sql_text import literal, quote
-from yearbook.limits import MAX_COLUMNS, collect_bounded
 from yearbook.operators.skew import salted_join
 from yearbook.sources.csv_files import dated_lines
 from yearbook.standards import KEYS, PanelRecipe
 from yearbook.storage.workspace import materialize
 
+MAX_PANEL_COLUMNS = 1_000
+
+# A column's *label* is its published name. Where an entity has that name already, the label goes on with the
+# dataset and the header name, each after a line break, which no header name can hold.
+_NAME_OF_LABEL = "substring_index({}, '\\n', 1)"
+
 
 @dataclass(frozen=True)
 class MergedFiles:
-    """Combined rows. The array `values_<i>` holds the cells of the i-th source, named by `names[i]`."""
+    """Combined rows, and the files that they came from.
+
+    A row's `numbers` belong to its `slots`, which are places in `labels`, counted from 1. Slot 0 means that the
+    wide table has no room for the column; such cells are in `extras`, under their labels.
+    """
 
     rows: DataFrame
-    names: list[list[str]]
+    files: DataFrame
+    labels: list[str]
 
     def panel(self) -> DataFrame:
-        """The wide table. Different entities may take one column from different sources."""
-        slots: dict[str, list[str]] = {}
-        for source, names in enumerate(self.names):
-            for position, name in enumerate(names):
-                slots.setdefault(name, []).append(f"values_{source}[{position}]")
-        columns = zip(slots.values(), _distinct_ignoring_case(slots))
-        return self.rows.selectExpr(*KEYS, *[f"coalesce({', '.join(own)}) AS {quote(name)}" for own, name in columns])
+        """The wide table. No two columns of one entity share a column of it."""
+        values = [
+            f"get(numbers, int(array_position(slots, {slot})) - 1) AS {quote(name)}"
+            for slot, name in enumerate(self._panel_names(), start=1)
+        ]
+        return self.rows.selectExpr(*KEYS, *values)
+
+    def extra_cells(self) -> DataFrame:
+        """The cells that `panel` has no column for: `(entity, year, panel_column, value)`."""
+        return self.rows.selectExpr(*KEYS, "inline(extras) AS (panel_column, value)")
 
     def cells(self) -> DataFrame:
-        """One row `(entity, year, column_name, value)` per cell that has a value."""
-        sources = ", ".join(
-            f"cast(arrays_zip({literal(names)}, coalesce(values_{source}, array())) "
-            "AS array<struct<column_name: string, value: double>>)"
-            for source, names in enumerate(self.names)
+        """One row `(entity, year, column_name, value)` per cell that has a value, in the panel or not."""
+        label = f"coalesce(extra.label, get({_text_array(self.labels)}, slots - 1))"
+        cells = self.rows.selectExpr(*KEYS, "inline(arrays_zip(slots, numbers))").where("slots > 0")
+        extras = self.rows.selectExpr(*KEYS, "explode(extras) AS extra")
+        return (
+            cells.unionByName(extras, allowMissingColumns=True)
+            .selectExpr(*KEYS, f"{_NAME_OF_LABEL.format(label)} AS column_name", "nvl(extra.value, numbers) AS value")
+            .where("value IS NOT NULL")
         )
-        return self.rows.selectExpr(*KEYS, f"inline(concat({sources}))").where("value IS NOT NULL")
 
+    def columns(self) -> DataFrame:
+        """Where each header name went: `(entity, dataset, column_name, panel_column)`."""
+        place = f"coalesce(get({_text_array(self._panel_names())}, slots - 1), labels) AS panel_column"
+        listed = self.files.selectExpr("entity", "dataset", "inline(arrays_zip(names, labels, slots))")
+        return listed.selectExpr("entity", "dataset", "names AS column_name", place)
 
-def merge_files(parsed: DataFrame, recipe: PanelRecipe) -> MergedFiles:
+    def _panel_names(self) -> list[str]:
+        return _distinct_ignoring_case(label.split("\n")[0] for label in self.labels)
+
+
+def merge_files(parsed: DataFrame, recipe: PanelRecipe, max_columns: int = MAX_PANEL_COLUMNS) -> MergedFiles:
     """Full outer join on year of each entity's files, as `parse_files` gives them; repeated years multiply.
 
-    Files without a year column and rows without a readable year are skipped.
+    Files without a year column and rows without a readable year are skipped. The wide table gets the
+    `max_columns` columns that most files have, not counting files that are wider than that by themselves.
+    All other cells are kept in long form.
     """
     relevant = parsed.where(F.col("dataset").isin(recipe.datasets))
-    named = materialize(_with_published_names(relevant.where("names IS NOT NULL").drop("problems"), recipe))
-    names = _names_by_dataset(named, recipe.datasets)
-    if not any(names.values()) and relevant.isEmpty():
+    labelled = materialize(_with_labels(relevant.where("names IS NOT NULL").drop("problems"), recipe))
+    labels = _most_common_labels(labelled, recipe.datasets, max_columns)
+    if not labels and relevant.isEmpty():
         raise MissingInputError(f"There is no source file of {', '.join(recipe.datasets)}. Run the fetch stage first.")
+    slots = F.expr(f"transform(labels, label -> int(array_position({_text_array(labels)}, label)))")
+    files = labelled.withColumn("slots", slots)
+    extras = """
+        if(array_contains(slots, 0),
+           filter(zip_with(labels, numbers, (label, value) -> struct(label AS label, value AS value)),
+                  (cell, i) -> slots[i] = 0 AND cell.value IS NOT NULL),
+           array())
+    """
+    lines = [
+        dated_lines(files.where(F.col("dataset") == dataset)).selectExpr(
+            *KEYS, f"struct(slots, numbers, {extras} AS extras) AS source_{source}"
+        )
+        for source, dataset in enumerate(recipe.datasets)
+    ]
+    joined = [
+        f"concat({', '.join(f'nvl(source_{source}.{field}, array())' for source in range(len(lines)))}) AS {field}"
+        for field in ("slots", "numbers", "extras")
+    ]
+    return MergedFiles(materialize(salted_join(lines, KEYS).selectExpr(*KEYS, *joined)), files, labels)
 
-    sources = []
-    for source, dataset in enumerate(recipe.datasets):
-        wanted = f"cast({literal(names[dataset])} AS array<string>)"
-        positions = F.expr(f"transform({wanted}, name -> int(array_position(names, name)) - 1)")
-        lines = dated_lines(named.where(F.col("dataset") == dataset).withColumn("positions", positions))
-        sources.append(lines.selectExpr(*KEYS, f"transform(positions, at -> get(numbers, at)) AS values_{source}"))
-    return MergedFiles(salted_join(sources, KEYS), list(names.values()))
-
-
-def _with_published_names(files: DataFrame, recipe: PanelRecipe) -> DataFrame:
-    """Replace each file's `names` by those that its columns have in the panel."""
-    order = F.expr(f"array_position({literal(recipe.datasets)}, dataset)")
-    claims = files.select("entity", order.alias("source_no"), F.explode_outer("names").alias("name"))
-    taken_before = ", ".join(
-        f"struct({literal(dataset)} AS dataset, {literal(suffix)} AS suffix, "
-        f"collect_set(name) FILTER (WHERE source_no < {source_no}) AS taken)"
-        for source_no, (dataset, suffix) in enumerate(recipe.suffixes.items(), start=1)
-    )
-    taken = claims.groupBy("entity").agg(F.expr(f"array({taken_before}) AS taken")).select("entity", F.inline("taken"))
-    pairs = ", ".join(literal(name) for pair in recipe.renames.items() for name in pair)
-    renames = F.expr(f"cast(map({pairs}) AS map<string, string>)")
 
-    def published(name: Column) -> Column:
-        suffixed = F.when(F.array_contains("taken", name), F.concat(name, "suffix"))
-        return F.coalesce(suffixed, F.try_element_at(renames, name), name)
+def _with_labels(files: DataFrame, recipe: PanelRecipe) -> DataFrame:
+    """Add the label of each of a file's `names`."""
+    pairs = ", ".join(literal(name) for pair in recipe.renames.items() for name in pair)
 
-    joined = files.join(taken, ["entity", "dataset"])
-    return joined.withColumn("names", F.transform("names", published)).drop("taken", "suffix")
+    def published(names: str, source: int) -> str:
+        taken = ", ".join([*(f"headers[{earlier}]" for earlier in range(source)), _text_array([])])
+        suffix = literal(recipe.suffixes[recipe.datasets[source]])
+        renamed = f"nvl(try_element_at(cast(map({pairs}) AS map<string, string>), name), name)"
+        return f"transform({names}, name -> if(array_contains(concat({taken}), name), name || {suffix}, {renamed}))"
+
+    def per_dataset(value: Iterable[str]) -> str:
+        cases = " ".join(f"WHEN {literal(dataset)} THEN {own}" for dataset, own in zip(recipe.datasets, value))
+        return f"CASE dataset {cases} END"
+
+    sources = range(len(recipe.datasets))
+    used = ([published(f"headers[{earlier}]", earlier) for earlier in range(source)] for source in sources)
+    headers = ", ".join(f"collect_set(name) FILTER (WHERE dataset = {literal(name)})" for name in recipe.datasets)
+    claims = files.select("entity", "dataset", F.explode_outer("names").alias("name"))
+    labels = """
+        transform(own, (name, i) -> if(array_contains(used, name) OR array_position(own, name) <= i,
+                                       concat_ws('\\n', name, dataset, names[i]), name))
+    """
+    return (
+        files.join(claims.groupBy("entity").agg(F.expr(f"array({headers}) AS headers")), "entity")
+        .withColumns(
+            {
+                "own": F.expr(per_dataset(published("names", source) for source in sources)),
+                "used": F.expr(per_dataset(f"concat({', '.join([*lists, _text_array([])])})" for lists in used)),
+            }
+        )
+        .selectExpr(*files.columns, "inline(array(struct(own, used)))")
+        .selectExpr(*files.columns, f"{labels} AS labels")
+    )
 
 
-def _names_by_dataset(named: DataFrame, datasets: Iterable[str]) -> dict[str, list[str]]:
-    """The names that each dataset supplies, in the order in which its files usually have them."""
-    positions = (
-        named.select("dataset", F.posexplode("names").alias("position", "name"))
-        .groupBy("dataset", "name")
-        .agg(F.avg("position").alias("position"))
+def _most_common_labels(files: DataFrame, datasets: list[str], max_columns: int) -> list[str]:
+    """By first dataset and usual place in the header, with second uses of a name at the end."""
+    usage = (
+        files.where(F.size("labels") <= max_columns)
+        .selectExpr(f"array_position({literal(datasets)}, dataset) AS source", "posexplode(labels) AS (place, label)")
+        .groupBy("label", "source")
+        .agg(F.count("*").alias("n_files"), F.avg("place").alias("place"))
+        .groupBy("label")
+        .agg(F.sum("n_files").alias("n_files"), F.expr("min(struct(source, place)) AS usual"))
     )
-    rows = collect_bounded(positions, MAX_COLUMNS, "different columns in the source files")
-    rows.sort(key=lambda row: (row["position"], row["name"]))
-    return {dataset: [row["name"] for row in rows if row["dataset"] == dataset] for dataset in datasets}
+    rows = usage.orderBy(F.desc("n_files"), "label").take(max_columns)
+    return [row["label"] for row in sorted(rows, key=lambda row: ("\n" in row["label"], row["usual"], row["label"]))]
+
+
+def _text_array(texts: list[str]) -> str:
+    return f"cast({literal(texts)} AS array<string>)"
 
 
 def _distinct_ignoring_case(names: Iterable[str]) -> list[str]:

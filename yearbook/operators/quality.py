@@ -128,6 +128,15 @@ def list_findings(panel: DataFrame, checks: Sequence[Check], by: Sequence[str] =
     return findings.where("rule IS NOT NULL")
 
 
+def own_column_reports(grades: DataFrame) -> DataFrame:
+    """Per entity of `grade_own_columns`: its shape, the basic checks' `n_issues` and `n_warnings`, `columns`."""
+    return grades.groupBy("entity", "n_rows", "n_years").agg(
+        F.expr("int(n_rows > n_years) AS n_issues"),
+        F.expr("int(count_if(2 * non_null_count < n_rows)) AS n_warnings"),
+        F.expr("sort_array(collect_list(struct(dataset, column_name, non_null_count, grade))) AS columns"),
+    )
+
+
 def report_text() -> Column:
     """A row of a `validation_report` per entity, worded for people to read."""
 

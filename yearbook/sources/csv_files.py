@@ -11,9 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.errors import MissingInputError
 from yearbook.functions.csv_text import MISSING_MARKERS, is_missing_cell, parse_year_cell, split_cells, split_lines
 from yearbook.functions.sql_text import literal
 from yearbook.functions.values import computed_once, parse_number
+from yearbook.storage import files
 
 _FILE = ("file_path", "entity", "dataset")
 _WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}\z"
@@ -39,13 +41,25 @@ _PROBLEMS = f"""
 
 
 def scan_source_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files `<folder>/<entity>/<dataset>.csv` as such rows."""
-    return spark.read.text(f"{folder}/*/*.csv", wholetext=True).selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-        "split_part(file_path, '/', -2) AS entity",
-        "regexp_extract(file_path, '([^/]*)[.]csv$') AS dataset",
-        "value AS content",
+    """Read the files `<folder>/<entity>/<dataset>.csv` as such rows, empty files included.
+
+    An entity that is no valid folder name can be given as `entity=<percent-encoded>`. The dataset is the file's
+    name up to the first dot; `is_first` marks the smallest path among an entity's files of one dataset.
+    """
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"There is no source file: the folder {folder} is absent. Run the fetch stage first.")
+    scan = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    path = "regexp_replace(url_decode(replace({}, '+', '%2B')), ':/+', ':/') AS file_path"
+    parent = "split_part(file_path, '/', -2)"
+    encoded = f"try_url_decode(replace(substring({parent}, 8), '+', '%2B'))"
+    listing = files.scanned_files(scan).selectExpr(
+        path.format("value"),
+        f"coalesce(if(startswith({parent}, 'entity='), {encoded}, NULL), {parent}) AS entity",
+        "split_part(split_part(file_path, '/', -1), '.', 1) AS dataset",
     )
+    marked = listing.selectExpr("*", "file_path = min(file_path) OVER (PARTITION BY entity, dataset) AS is_first")
+    contents = scan.selectExpr(path.format("_metadata.file_path"), "value AS content")
+    return marked.join(contents, "file_path", "left").fillna("", ["content"])
 
 
 def split_files(source_files: DataFrame) -> DataFrame:
