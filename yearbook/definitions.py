@@ -24,10 +24,15 @@ def has_definition(name: str) -> bool:
 
 def sql_definition(name: str) -> str:
     """One self-contained query that gives the result of the job `name`."""
-    shared = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in dict.fromkeys(_dependencies(name)))
-    return f"WITH {shared}\nSELECT * FROM (\n{_texts()[name]})" if shared else _texts()[name]
+    return with_shared_parts(_texts()[name])
 
 
-def _dependencies(name: str) -> list[str]:
-    direct = [part for line in _USES.findall(_texts()[name]) for part in line.split(", ")]
-    return [needed for part in direct for needed in (*_dependencies(part), part)]
+def with_shared_parts(query: str) -> str:
+    """A query together with everything that it uses."""
+    shared = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in dict.fromkeys(_dependencies(query)))
+    return f"WITH {shared}\nSELECT * FROM (\n{query})" if shared else query
+
+
+def _dependencies(query: str) -> list[str]:
+    direct = [part for line in _USES.findall(query) for part in line.split(", ")]
+    return [needed for part in direct for needed in (*_dependencies(_texts()[part]), part)]

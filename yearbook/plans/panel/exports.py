@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.operators.columns import missing_to_null, nan_to_null
+from yearbook.operators.columns import derive_product, missing_to_null, nan_to_null
 from yearbook.operators.ordering import sort_rows
 from yearbook.operators.quantiles import FIGURES
 from yearbook.sinks.bundle import DICTIONARY, PANEL, STATISTICS, write_bundle
-from yearbook.sinks.sql_script import column_definitions, insert_statement, write_definition, write_inserts
+from yearbook.sinks.sql_script import (
+    DECIMAL_PLACES,
+    column_definitions,
+    insert_statement,
+    write_definition,
+    write_inserts,
+)
+from yearbook.sources.sql_script import read_sql_script
 from yearbook.sources.tables import load_descriptions, load_table
-from yearbook.standards import KEYS
+from yearbook.standards import KEYS, STAGED_RUN
 from yearbook.storage.editions import new_edition
 from yearbook.storage.workspace import materialize, output_folder
 
@@ -22,13 +29,42 @@ def export_panel_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     return edition.read(PANEL)
 
 
-def export_sql_inserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the whole panel as a table definition and inserts; return each row's statement."""
+def export_sql_inserts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = PANEL,
+    places: int | None = DECIMAL_PLACES,
+) -> DataFrame:
+    """Export the whole panel as a table definition and inserts; return each row's statement.
+
+    Doubles get `places` decimals, or all their digits with `None`.
+    """
     panel = load_table(spark, data_dir, "panel")
     with new_edition(spark, f"{output_folder(spark, output_dir)}/exports/script") as edition:
-        write_inserts(edition, sort_rows(panel), PANEL)
-        write_definition(edition, column_definitions(panel, as_inserted=True), PANEL)
-    return panel.select(*KEYS, insert_statement(panel, PANEL))
+        write_inserts(edition, sort_rows(panel), table, places)
+        write_definition(edition, column_definitions(panel, as_inserted=True, places=places), table)
+    return panel.select(*KEYS, insert_statement(panel, table, places))
+
+
+def restore_sql_script(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "indicator_archive",
+    places: int | None = None,
+) -> DataFrame:
+    """Archive the panel, with total output, as a SQL script; return what an import of that text gives.
+
+    At the default full precision nothing is lost but non-finite values, which come back as null.
+    """
+    panel = load_table(spark, data_dir, "panel")
+    for name, factors in STAGED_RUN.products.items():
+        panel = derive_product(panel, name, *factors)
+    with new_edition(spark, f"{output_folder(spark, output_dir)}/exports/archive") as edition:
+        write_inserts(edition, sort_rows(panel), table, places, mark_rows=True)
+        write_definition(edition, column_definitions(panel, as_inserted=True, places=places), table)
+    return read_sql_script(spark, edition.path)
 
 
 def infer_sql_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

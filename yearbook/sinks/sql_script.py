@@ -16,23 +16,25 @@ from yearbook.storage.editions import Draft
 DEFINITION = "sql/create_table.sql"
 INSERTS = "sql/inserts"
 DECIMAL_PLACES = 4
+# A comment that can end each statement. Quotes inside texts are doubled, so it occurs nowhere else.
+ROW_MARK = " -- row 'end'"
 
-# The least magnitude that no longer fits DECIMAL(12,4) once it is rounded.
-_NARROW_DECIMAL_LIMIT = 99_999_999.99995
+_NARROW_WHOLE_DIGITS = 8
 _VARCHAR_LENGTH = 255
 
 
-def column_definitions(df: DataFrame, as_inserted: bool = False) -> DataFrame:
+def column_definitions(df: DataFrame, as_inserted: bool = False, places: int | None = DECIMAL_PLACES) -> DataFrame:
     """Per column: `ordinal`, the narrowest standard `sql_type` that holds its values, `nullability`.
 
     Null and NaN make a column nullable. With `as_inserted` so do infinities, which inserts give as NULL.
+    Doubles become decimals with `places` places, or stay doubles with `None`.
     """
 
     def value(field: StructField) -> str:
         return finite(field.name) if as_inserted and is_floating(field) else without_nan(field)
 
     columns = ", ".join(
-        f"struct({literal(field.name)} AS column_name, {ordinal} AS ordinal, {_sql_type(field)} AS sql_type, "
+        f"struct({literal(field.name)} AS column_name, {ordinal} AS ordinal, {_sql_type(field, places)} AS sql_type, "
         f"if(count({value(field)}) < count(1), 'NULL', 'NOT NULL') AS nullability)"
         for ordinal, field in enumerate(df.schema, start=1)
     )
@@ -69,9 +71,12 @@ def insert_statement(df: DataFrame, table: str, places: int | None = DECIMAL_PLA
     return F.concat(F.lit(opening), F.concat_ws(", ", *values), F.lit(");")).alias("statement")
 
 
-def write_inserts(edition: Draft, df: DataFrame, table: str) -> None:
-    """Write the statements under `sql/inserts/`, in the order of `df`."""
-    edition.write(INSERTS, df.select(insert_statement(df, table)), "text")
+def write_inserts(
+    edition: Draft, df: DataFrame, table: str, places: int | None = DECIMAL_PLACES, mark_rows: bool = False
+) -> None:
+    """Write the statements under `sql/inserts/`, in the order of `df`. Row marks let them be imported in parallel."""
+    lines = F.concat(insert_statement(df, table, places), F.lit(ROW_MARK if mark_rows else ""))
+    edition.write(INSERTS, df.select(lines.alias("statement")), "text")
 
 
 def write_definition(edition: Draft, definitions: DataFrame, table: str) -> None:
@@ -79,12 +84,16 @@ def write_definition(edition: Draft, definitions: DataFrame, table: str) -> None
     edition.write_text(DEFINITION, create_table_statement(definitions, table))
 
 
-def _sql_type(field: StructField) -> str:
+def _sql_type(field: StructField, places: int | None) -> str:
     """SQL for an aggregate that gives the name of the column's type."""
     kind = field.dataType
+    if is_floating(field) and places is None:
+        return literal("DOUBLE PRECISION")
     if is_floating(field):
-        is_wide = f"max(abs({finite(field.name)})) >= {literal(_NARROW_DECIMAL_LIMIT)}"
-        return f"if({is_wide}, 'DECIMAL(38,4)', 'DECIMAL(12,4)')"
+        # The least magnitude that no longer fits the narrow type once it is rounded.
+        limit = float(f"{'9' * _NARROW_WHOLE_DIGITS}.{'9' * places}5")
+        is_wide = f"max(abs({finite(field.name)})) >= {literal(limit)}"
+        return f"if({is_wide}, 'DECIMAL(38,{places})', 'DECIMAL({_NARROW_WHOLE_DIGITS + places},{places})')"
     if isinstance(kind, StringType):
         return f"if(max(length({quote(field.name)})) > {_VARCHAR_LENGTH}, 'TEXT', 'VARCHAR({_VARCHAR_LENGTH})')"
     if isinstance(kind, (BooleanType, LongType, DecimalType)):
