@@ -25,7 +25,7 @@ from yearbook.storage.workspace import scratch_table
 THRESHOLD = 0.5
 
 _N_TRAITS = 1 << 16
-_RIDGE = 1.0
+_RIDGE = 3.0
 _REPEATS = re.compile(r"(.)\1+")
 _PLACE_FIELDS = "kind: string, start: int, end: int, strict: boolean"
 _SPANS = f"array<struct<{_PLACE_FIELDS}, score: double>>"
@@ -151,15 +151,14 @@ def _features(votes: np.ndarray, traits: pa.ListArray) -> SparseRows:
 def _fit_classifier(votes: np.ndarray, traits: pa.ListArray, label_model: LabelModel) -> np.ndarray:
     """Fit to the label model's posteriors, starting from its weights and held near them.
 
-    Each example is shown again with a third of its votes hidden. The traits then have to carry the label, which
+    Each example is shown a second time without its votes. The traits then have to carry the label, which
     lets the classifier decide candidates on which the labelers are silent. A frequent row of votes weighs only
     with the root of its number of examples, so that a rare kind of true span is not drowned.
     """
     _, patterns, sizes = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     labels, importance = label_model.posteriors(votes), sizes[patterns] ** -0.5
-    hidden = votes * (np.random.default_rng(0).random(votes.shape) > 1 / 3)
     prior = np.concatenate([[PRIOR_LOGIT], label_model.vote_weights, np.zeros(_N_TRAITS)])
-    losses = [log_loss(_features(shown, traits), labels, importance) for shown in (votes, hidden)]
+    losses = [log_loss(_features(shown, traits), labels, importance) for shown in (votes, 0 * votes)]
     return minimize([*losses, ridge(_RIDGE, prior)], prior)
 
 

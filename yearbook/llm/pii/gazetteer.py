@@ -10,6 +10,7 @@ def _words(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
 
+_TITLES = _words("dr frau herr madame mme monsieur mr mrs ms prof señor señora")
 # Words that announce each kind of personal data, in English, German, French and Spanish.
 _CUES = {
     "email": _words("contact correo courriel email kontakt mail mailto reach reply write"),
@@ -19,7 +20,7 @@ _CUES = {
     "national_id": _words("security social ssn taxpayer"),
     "iban": _words("account bank compte cuenta iban konto transfer"),
     "address": _words("address deliver home live lives moved resides ship"),
-    "name": _words("dear dr frau herr madame mme monsieur mr mrs ms name patient prof regards señor señora signed"),
+    "name": _TITLES | _words("dear name patient regards signed"),
 }
 
 
@@ -44,6 +45,7 @@ class Gazetteer:
         "hospital inc institute lake licence license ltd museum national new north park public road saint school "
         "south state states street the this united university"
     )
+    titles: frozenset[str] = _TITLES
     street_types: frozenset[str] = _words(
         "ave avenue blvd boulevard court drive lane place rd road square st street way"
     )

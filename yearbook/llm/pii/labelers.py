@@ -80,7 +80,7 @@ def known_prefix_or_ending(mention: Mention, lists: Gazetteer) -> int:
 
 
 def given_name(mention: Mention, lists: Gazetteer) -> int:
-    return _vote(mention.words[0] in lists.given_names) if mention.kind == "name" and mention.words else 0
+    return int(mention.kind == "name" and not lists.given_names.isdisjoint(mention.words[:1]))
 
 
 def family_name(mention: Mention, lists: Gazetteer) -> int:
@@ -99,13 +99,22 @@ def cue_before(mention: Mention, lists: Gazetteer) -> int:
     return int(not lists.cues.get(mention.kind, frozenset()).isdisjoint(mention.words_before))
 
 
+def title_before(mention: Mention, lists: Gazetteer) -> int:
+    return int(mention.kind == "name" and not lists.titles.isdisjoint(mention.words_before[-1:]))
+
+
+def unannounced_stranger(mention: Mention, lists: Gazetteer) -> int:
+    """Most pairs of capitalised words are headings, products or places."""
+    return -int(mention.kind == "name" and not given_name(mention, lists) and not cue_before(mention, lists))
+
+
 def counter_cue_before(mention: Mention, lists: Gazetteer) -> int:
     return -int(not lists.counter_cues.isdisjoint(mention.words_before[-2:]))
 
 
 PATTERN_LABELERS = (strict_form, usual_layout, check_digits, valid_address, filler_digits)
 GAZETTEER_LABELERS = (known_prefix_or_ending, given_name, family_name, common_noun, street_type)
-CONTEXT_LABELERS = (cue_before, counter_cue_before)
+CONTEXT_LABELERS = (cue_before, title_before, unannounced_stranger, counter_cue_before)
 LABELERS = (*PATTERN_LABELERS, *GAZETTEER_LABELERS, *CONTEXT_LABELERS)
 
 
