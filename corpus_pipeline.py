@@ -56,7 +56,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to `documents`. Each one's result is kept in a new folder of its name in `output_dir`."""
     folder = output_folder(spark, output_dir)
-    docs = load_table(spark, sf_dir, "documents")
+    docs = jobs.load_documents(spark, sf_dir)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         write_table(result, f"{folder}/{name}")

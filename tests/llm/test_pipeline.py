@@ -4,7 +4,8 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, prose, stored_rows, with_clashes
-from tests.support import add_file, data_folder, rows_of
+from tests.support import add_file, data_folder, rows_of, setting
+from tests.test_executor_loss import losing_shuffle_output
 
 
 def test_each_stage_takes_out_its_planted_cases_and_nothing_else(spark, data, out):
@@ -44,3 +45,17 @@ def test_a_stage_on_odd_rows_and_on_none(spark, name, stage):
     expected = set(rows) - set(rows[1:3]) if name == "near_duplicates" else rows
     assert rows_of(result.select("doc_id", "text")) == rows_of(expected)
     assert stage(spark, documents(spark, []), data_folder("sf0.001")).collect() == []
+
+
+def test_the_mixture_survives_lost_shuffle_output_and_other_partitions(spark):
+    def mixture():
+        return rows_of(corpus_pipeline.run(spark, data_folder("sf0.001")).drop("rate"))
+
+    undisturbed = mixture()
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+        setting(spark, "spark.sql.shuffle.partitions", 3 * spark.sparkContext.defaultParallelism),
+        losing_shuffle_output(spark) as hit,
+    ):
+        assert mixture() == undisturbed
+    assert hit

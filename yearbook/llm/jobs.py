@@ -35,14 +35,14 @@ _N_FOLDS = 5
 
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to train on each document, so that domains reach their weights and no source dominates."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = load_documents(spark, data_dir)
     classifier = domain_classifier(docs, load_table(spark, data_dir, "labels"))
     return mixing.mixing_rates(docs, classifier, mixture_targets(docs))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data as `kind:start:end`, with counts and a digest of the strict ones."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = load_documents(spark, data_dir)
     strict = F.filter("spans", lambda span: span["strict"])
 
     def listed(spans: Column | str) -> Column:
@@ -62,7 +62,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, from which items, and whether that contaminates it."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = load_documents(spark, data_dir)
     hits = decontamination.find_hits(docs, load_table(spark, data_dir, "benchmark"))
     return decontamination.contamination_report(docs, hits).select(
         "doc_id",
@@ -76,13 +76,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id in its group of near copies."""
-    groups = simhash.near_duplicate_groups(load_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(load_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document is or carries, joined by commas, and the strictest of their categories."""
-    scanned = licences.scan_licences(load_table(spark, data_dir, "documents"))
+    scanned = licences.scan_licences(load_documents(spark, data_dir))
     return scanned.withColumns({name: F.array_join(name, ",") for name in ("whole_text_licences", "licences")})
 
 
@@ -94,11 +94,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether it is in the fifth whose labels the classifier has not seen."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = load_documents(spark, data_dir)
     scored = toxicity.score_toxicity(docs, toxicity_model(docs, load_table(spark, data_dir, "labels")))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
+def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus, for jobs that work through its texts."""
+    return load_table(spark, data_dir, "documents", spread=True)
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The classifier, trained without the held-out labels so that its accuracy can be measured."""
     return toxicity.fit_toxicity(docs, labels.where(~_is_held_out()))
