@@ -28,6 +28,8 @@ _TOLERANCES = {"forecast_series_trend": 1e-6, "publish_bundle": 1.01e-4}
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

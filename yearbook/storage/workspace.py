@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.errors import YearbookError
+from yearbook.storage import files
 from yearbook.storage.formats import read_table, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -50,10 +51,11 @@ def scratch_table(df: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, whose size Spark measures instead of estimating it.
 
     Use it in loops that join: a checkpoint keeps its estimate, which squares with every step until
-    computing with it takes longer than the work.
+    computing with it takes longer than the work. The new folder lasts as long as the application.
     """
     path = output_folder(df.sparkSession, None)
     write_table(df, path)
+    files.remove_at_exit(df.sparkSession, path)
     return read_table(df.sparkSession, path, "parquet", df.schema)
 
 
