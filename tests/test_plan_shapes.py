@@ -69,4 +69,4 @@ def test_rows_are_dealt_out_for_parsing_only_on_request(spark, plan_of):
 
 
 def test_statistics_gather_no_values(plan_of):
-    assert not re.search("collect_list\(if|percentile|SinglePartition", plan_of("summary_statistics"))
+    assert not re.search(r"collect_list\(if|percentile|SinglePartition", plan_of("summary_statistics"))
