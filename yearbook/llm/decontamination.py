@@ -50,7 +50,8 @@ def find_hits(
     n_bytes, lengths = windows.agg(F.sum(entry_bytes), F.sort_array(F.collect_set("length"))).first()
     n_shards = math.ceil((n_bytes or 1) / max_broadcast_bytes)
     scanned = _windows(docs.select(row_key(id_col, text_col).alias("key"), _words(text_col)), F.lit(lengths))
-    shards = (windows.where(F.pmod("hash", F.lit(n_shards)) == shard) for shard in range(n_shards))
+    shard_of_entry = F.pmod(F.xxhash64("hash", "item_id"), F.lit(n_shards))
+    shards = (windows.where(shard_of_entry == shard) for shard in range(n_shards))
     hits = reduce(DataFrame.union, [scratch_table(_verified_hits(scanned, shard)) for shard in shards])
     return hits.groupBy("key", "n_words").agg(
         F.array_distinct(F.flatten(F.collect_list("positions"))).alias("positions"),
