@@ -39,6 +39,7 @@ def plan_of(spark):
         ("validation_findings", 2),
         ("merge_sources", 2),
         ("rank_entities", 2),
+        ("infer_source_schemas", 0),
         ("latest_year_rows", 0),
         ("select_requested_series", 0),
     ],

@@ -28,7 +28,9 @@ def test_any_text_and_instant_reads_back_as_written(spark, out, fmt):
     # Made-up text from the characters that formats tend to trip over.
     pieces = [*"\",\\\n\r\t\0 #'aé🙂", "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{LINE SEPARATOR}", "NaN"]
     draw = random.Random(11)
-    texts = [None, *["".join(draw.choices(pieces, k=draw.randint(0, 6))) for _ in range(3_000)]]
+    texts = [
+        None, "__yearbook_empty_cell__", *["".join(draw.choices(pieces, k=draw.randint(0, 6))) for _ in range(3_000)]
+    ]
     rows = [(text, at(0, number / 1e6), draw.choice(texts)) for number, text in enumerate(texts)]
     table = frame(spark, "first string, instant timestamp, last string", rows)
     write_table(table, out, fmt)

@@ -5,16 +5,18 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from queue import Queue
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.samples import request, response, wb_body
-from tests.support import add_file, assert_matches_definition, assert_same_rows, at, data_folder, setting
+from tests.support import add_file, assert_matches_definition, assert_same_rows, at, data_folder, rows_of, setting
 from yearbook.jobs import JOBS
 from yearbook.sources.tables import BATCH_BYTES_SETTING
-from yearbook.storage.editions import Draft, current_edition, require_edition
+from yearbook.storage.editions import Draft, require_edition
+from yearbook.storage.incremental import MergedTable
 from yearbook.streaming.observations import stream_series_summary
 from yearbook.streaming.responses import stream_decode_responses, stream_request_timeouts
 from yearbook.streaming.runner import TRIGGER_SETTING
@@ -113,24 +115,23 @@ def test_faulty_responses_are_quarantined_once(spark, data, out):
     assert_same_rows(quarantine.select("response_id", "outcome"), [(2, "malformed"), (3, "retryable")])
 
 
-def test_with_a_trigger_interval_a_stream_keeps_running_and_stores_only_what_changed(spark, data, out):
-    def stored_in_batch(number):
-        deadline = time.monotonic() + 120
-        while time.monotonic() < deadline:
-            edition = current_edition(spark, f"{out}/streams/series_summary/summaries")
-            if edition and edition.name.startswith(f"edition-{number:06d}"):
-                return edition.read("rows").select("entity", "n_years")
-            time.sleep(0.1)
-        raise TimeoutError(f"Batch {number} was not stored.")
+def test_with_a_trigger_interval_a_stream_keeps_running_and_stores_only_what_changed(spark, data, out, monkeypatch):
+    batches, merge = Queue(), MergedTable.merge
 
+    def recording_merge(table, rows):
+        stored = rows.checkpoint()
+        merge(table, stored)
+        batches.put(rows_of(stored.select("entity", "n_years")))
+
+    monkeypatch.setattr(MergedTable, "merge", recording_merge)
     add_file(data, "observations", [("A", 2000, "X", 1.0, at()), ("B", 2000, "X", 1.0, at())])
     with setting(spark, TRIGGER_SETTING, "100 milliseconds"), ThreadPoolExecutor(1) as pool:
         running = pool.submit(stream_series_summary, spark, str(data), out)
         try:
             for number in (1, 2):
-                stored_in_batch(number)
+                batches.get(timeout=120)
                 add_file(data, "observations", [("A", 2000 + number, "X", 1.0, at())])
-            assert_same_rows(stored_in_batch(3), [("A", 3)])
+            assert_same_rows(batches.get(timeout=120), [("A", 3)])
         finally:
             for query in spark.streams.active:
                 query.stop()

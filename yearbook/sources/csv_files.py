@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from yearbook.errors import MissingInputError
 from yearbook.functions.csv_text import MISSING_MARKERS, is_missing_cell, parse_year_cell, split_cells, split_lines
 from yearbook.functions.sql_text import literal
-from yearbook.functions.values import computed_once, parse_number
+from yearbook.functions.values import computed_once, parse_number, spells_number
 from yearbook.storage import files
 
 _FILE = ("file_path", "entity", "dataset")
@@ -135,19 +135,22 @@ def infer_column_types(source_files: DataFrame) -> DataFrame:
 
     As in pandas, a gap turns a column of whole numbers into doubles.
     """
-    text = F.get("cells", F.col("position"))
-    missing = is_missing_cell(text)
+    columns = "transform(header, (name, i) -> struct(i, name, transform(rows, row -> get(row, i))))"
+
+    def count(test: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("texts", test)).cast("bigint")
+
     counts = (
         split_files(source_files)
-        .select("file_path", "header", F.explode_outer("lines").alias("line"))
-        .withColumn("cells", split_cells(F.col("line")))
-        .select("file_path", "cells", F.posexplode("header").alias("position", "column_name"))
-        .groupBy("file_path", "position", "column_name")
-        .agg(
-            F.count("cells").alias("n_lines"),
-            F.count_if(~missing).alias("n_values"),
-            F.count(parse_number(text)).alias("n_numbers"),
-            F.count_if(text.rlike(_WHOLE_NUMBER)).alias("n_whole"),
+        .select("file_path", "header", computed_once(F.transform("lines", split_cells)).alias("rows"))
+        .selectExpr("file_path", f"inline({columns}) AS (position, column_name, texts)")
+        .withColumns(
+            {
+                "n_lines": F.size("texts"),
+                "n_values": count(lambda text: ~is_missing_cell(text)),
+                "n_numbers": count(spells_number),
+                "n_whole": count(lambda text: text.rlike(_WHOLE_NUMBER)),
+            }
         )
     )
     return counts.selectExpr(

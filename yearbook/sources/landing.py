@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.operators.skew import lookup_join
 from yearbook.sources.responses import SERIES
 from yearbook.storage.editions import new_edition, require_edition
 
@@ -12,9 +13,11 @@ _FOLDER_KEYS = ("provider", "code")
 
 
 def newest_bodies(payloads: DataFrame) -> DataFrame:
-    """The newest non-empty body with status 200 for each page of each series."""
+    """The newest non-empty body with status 200 for each page of each series. The choice is made on keys alone."""
     complete = payloads.where("status = 200 AND body != ''")
-    return complete.groupBy(*SERIES, "page").agg(F.expr("max_by(body, struct(fetched_at, response_id)) AS body"))
+    newest = complete.groupBy(*SERIES, "page").agg(F.expr("max(struct(fetched_at, response_id)) AS newest"))
+    chosen = lookup_join(complete, newest.select("newest.response_id"), ["response_id"])
+    return chosen.select(*SERIES, "page", "body").distinct()
 
 
 def land_bodies(bodies: DataFrame, root: str) -> None:

@@ -7,8 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.errors import YearbookError
 from yearbook.storage import files
@@ -41,10 +40,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_counted(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """`materialize`, with the number of rows, or of those `where` a test holds, taken in the same pass."""
-    counted, n_rows = Observation(), F.count("*") if where is None else F.count_if(where)
-    return materialize(df.observe(counted, n_rows.alias("n_rows"))), counted.get["n_rows"]
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows, for deciding whether they can be broadcast."""
+    stored = materialize(df)
+    return stored, stored.count()
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
