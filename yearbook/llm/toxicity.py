@@ -37,6 +37,8 @@ IDENTITY_TERMS = (
 _PREFIX_LENGTHS = (4, 6)
 # The G statistic that a term without any link to the label exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
+# In a large sample even everyday words pass that test. They would fill the matrix and get almost no weight.
+_MIN_RATIO = 2.0
 _RIDGE = 0.3
 _PRIOR_LOGIT = -2.0
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -144,7 +146,7 @@ def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
 
 
 def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> pa.Table:
-    """The terms that a G-test finds in a larger share of the toxic texts, with the log of that ratio."""
+    """The terms that a G-test finds in a much larger share of the toxic texts, with the log of that ratio."""
     partial_counts = sample.mapInArrow(_document_frequencies, "term string, toxic double, clean double")
     counts = partial_counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean, n_all = F.col("toxic"), F.col("clean"), n_toxic + n_clean
@@ -156,7 +158,7 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int, max_terms: int
     evidence = 2 * (by_label - log_likelihood(toxic + clean, n_all))
     log_ratio = F.log((toxic / n_toxic + 1 / n_all) / (clean / n_clean + 1 / n_all))
     rated = counts.select("term", evidence.alias("evidence"), log_ratio.alias("log_ratio"))
-    telling = rated.where((F.col("evidence") > _MIN_EVIDENCE) & (F.col("log_ratio") > 0))
+    telling = rated.where((F.col("evidence") > _MIN_EVIDENCE) & (F.exp("log_ratio") > _MIN_RATIO))
     return telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
 
 
