@@ -54,6 +54,13 @@ def test_held_out_labels_do_not_reach_the_model(spark):
     )
 
 
+def test_length_alone_is_never_toxic(spark):
+    docs = documents(spark, [prose(20 + 10 * i, i) for i in range(60)])
+    model = fit_toxicity(docs, frame(spark, LABELS, [(i, int(i > 50)) for i in range(60)]))
+    short, long = scores(spark, model, ["calm", "calm " * 100_000])
+    assert long <= short < 0.5
+
+
 def test_odd_rows_and_labels(spark):
     corpus, labels = biased_corpus(spark)
     odd = with_clashes(documents(spark, [(i and 1000 + i, text) for i, text in ODD_ROWS]))

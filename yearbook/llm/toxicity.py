@@ -41,6 +41,8 @@ _MIN_EVIDENCE = 10.83
 _MIN_RATIO = 2.0
 _RIDGE = 0.3
 _PRIOR_LOGIT = -2.0
+_BIAS_SCALE = 3.0
+_LENGTH_SCALE = 0.05
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _VECTOR = "struct<columns: array<int>, values: array<float>>"
 
@@ -86,17 +88,23 @@ def fit_toxicity(
     vectors = map_texts(partial(_vectors, terms=terms), _VECTOR, "text")
     examples = sample.select("is_toxic", vectors.alias("x")).toArrow()
     swaps = _swap_counts(sample, terms, identity_terms)
-
-    # A term that is far more frequent in toxic texts gets a larger scale, and so a weaker pull towards zero.
-    scales = np.concatenate([(telling["log_ratio"].to_numpy() / 3) ** 2, [3.0, 0.05]])
     is_toxic = examples["is_toxic"].to_numpy()
-    prior = np.concatenate([np.zeros(len(terms)), [_PRIOR_LOGIT, 0.0]]) / scales
-    losses = [
-        log_loss(_matrix(examples["x"], scales), is_toxic * 1.0, np.where(is_toxic, (n_clean / n_toxic) ** 0.5, 1.0)),
-        _pairing_loss(_matrix(swaps["change"], scales), pairing_strength * swaps["count"].to_numpy()),
-        ridge(_RIDGE, prior),
-    ]
-    return ToxicityModel(terms, minimize(losses, prior) * scales)
+    importance = np.where(is_toxic, (n_clean / n_toxic) ** 0.5, 1.0)
+
+    def fit(length_scale: float) -> np.ndarray:
+        # A term that is far more frequent in toxic texts gets a larger scale, and so a weaker pull towards zero.
+        scales = np.concatenate([(telling["log_ratio"].to_numpy() / 3) ** 2, [_BIAS_SCALE, length_scale]])
+        prior = np.concatenate([np.zeros(len(terms)), [_PRIOR_LOGIT / _BIAS_SCALE, 0.0]])
+        losses = [
+            log_loss(_matrix(examples["x"], scales), is_toxic * 1.0, importance),
+            _pairing_loss(_matrix(swaps["change"], scales), pairing_strength * swaps["count"].to_numpy()),
+            ridge(_RIDGE, prior),
+        ]
+        return minimize(losses, prior) * scales
+
+    # Length may explain away a chance hit, but must never make a text toxic by itself.
+    weights = fit(_LENGTH_SCALE)
+    return ToxicityModel(terms, weights if weights[-1] <= 0 else fit(0.0))
 
 
 def score_toxicity(
