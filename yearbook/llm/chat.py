@@ -54,7 +54,7 @@ def format_conversations(
 
     Turns are ordered by `turn` (null first), then role, then text. Null roles and texts are empty, repeated rows
     are repeated turns, and rows with a null `conv_id` form one conversation. Other columns are ignored, and no
-    rows give no rows.
+    rows give no rows. A long text is never cut.
     """
     turns = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()

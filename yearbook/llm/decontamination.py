@@ -69,7 +69,8 @@ def contamination_report(
     """One row per input row: its id, `n_words`, `n_hit`, `item_ids` and `contaminated`, given `find_hits`.
 
     Null and empty texts have no words and are clean. Null ids and repeated rows are judged like any other,
-    other columns are ignored, and no rows give no rows.
+    other columns are ignored, and no rows give no rows. Texts of any length are scanned to their end, and a
+    share of exactly `min_percent` is contaminated.
     """
     counted = docs.select(
         row_key(id_col, text_col).alias("key"),

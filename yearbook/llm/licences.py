@@ -49,8 +49,7 @@ def scan_licences(
 ) -> DataFrame:
     """Per document: its id, `digest`, `whole_text_licences`, all `licences` found, and the strictest `category`.
 
-    If the whole text is a licence, that alone decides the category.
-
+    If the whole text is a licence, that alone decides the category; ties go to the last by name.
     `catalogue` has the columns `licence`, `category` and `text`; a category outside `CATEGORIES` is the
     strictest. Entries with a null licence or without words are ignored, and a text listed under two licences
     reports both. Null and empty documents match nothing and have a null category. Rows that are equal in id

@@ -54,7 +54,10 @@ class Targets:
 def flattened_weights(
     docs: DataFrame, exponent: float = 0.5, n_sources: int = 100, source_col: str = "source"
 ) -> dict[str, float]:
-    """Weights that tone down the `n_sources` largest sources: their document counts raised to `exponent`."""
+    """Weights that tone down the `n_sources` largest sources: their document counts raised to `exponent`.
+
+    Names break ties. The remaining sources lose nothing: `Targets` lets them keep their joint share.
+    """
     sizes = docs.select(F.col(source_col).cast("string").alias("source")).dropna().groupBy("source").count()
     return {source: size**exponent for source, size in sizes.orderBy(F.desc("count"), "source").take(n_sources)}
 
@@ -74,6 +77,7 @@ def mixing_rates(
     and survives a retry. Null and empty texts have no tokens and keep the mean rate. Null ids and repeated
     rows count like any other, other columns are ignored, and no rows give no rows. Targets that cannot be met
     give the closest mixture and a warning in the log. If no wanted domain occurs, domains keep their shares.
+    A long text weighs with all its tokens, and rows with equal memberships get equal rates.
     """
     members = _members(docs, classifier, targets, seed, id_col, text_col, source_col)
     narrow = scratch_table(members.withColumn("doc", F.struct(F.col("doc")[id_col], F.col("doc")[source_col])))

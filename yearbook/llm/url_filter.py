@@ -39,7 +39,7 @@ def judge_urls(
 
     The host runs from the first `://` to `/`, `?` or `#`, with A to Z lower-cased, and the path from there to
     `?` or `#`. Both are empty for a null URL or one without `://`, which gets the `default`. Null ids and
-    repeated rows pass through, other columns are ignored, and no rows give no rows.
+    repeated rows pass through, other columns are ignored, and no rows give no rows. A URL may have any length.
     """
     host, path = (F.regexp_extract(F.coalesce(url_col, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     urls = pages.select(F.col(id_col).alias("id"), ascii_lower(host).alias("host"), path.alias("path"))
