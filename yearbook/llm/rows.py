@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from yearbook.limits import broadcast_if_small
 from yearbook.storage.workspace import scratch_table
 
-_LOOKUP_SALTS = 1 << 14
-
 
 def row_key(id_col: str, text_col: str) -> Column:
     """A short stand-in for a row. Unlike the id, it is never null and tells apart texts that share an id."""
@@ -31,9 +29,11 @@ def filter_by_keys(docs: DataFrame, keys: DataFrame, how: str, id_col: str, text
 def salted_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str) -> DataFrame:
     """Left-join a table that is unique in `on` to narrow rows, however many of them share one value.
 
-    Rows are salted by `spread_by`, and an entry of the table is copied only for the salts that occur.
+    Rows are salted by `spread_by`, with as many salts as there are partitions, and an entry of the table is
+    copied only for the salts that occur.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_LOOKUP_SALTS)))
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
     entries = salted.select(on, "salt").distinct().join(table, on)
     return salted.join(entries, [on, "salt"], "left").drop("salt")
 
