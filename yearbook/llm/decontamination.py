@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.limits import broadcast_if_small
 from yearbook.llm.expressions import ascii_lower, once
 from yearbook.llm.rows import filter_by_keys, row_key
 from yearbook.storage.workspace import scratch_table
