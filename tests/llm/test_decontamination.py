@@ -55,9 +55,10 @@ def test_odd_rows_and_items_in_one_shard_or_several(spark, max_broadcast_bytes):
     items = [(10, QUESTION), (10, QUESTION), (9, "last ONE"), (8, ending), (7, "grüße"), (None, "without an")]
     items += [(6, None), (5, "?!"), (4, "la " * 15), (3, "GRÜßE aus")]
     rows = [*ODD_ROWS, (11, f"So: {QUESTION.upper().replace(' ', '_')}?"), (12, "la " * 40), (13, "la " * 12)]
+    rows.append((14, "x".join(map(chr, range(256)))))
     docs = with_clashes(documents(spark, rows))
-    hits = find_hits(docs, with_clashes(benchmark(spark, items)), max_broadcast_bytes=max_broadcast_bytes)
-    assert_same_rows(contamination_report(docs, hits), list(plain_report(rows, items)))
+    report = contamination_report(docs, with_clashes(benchmark(spark, items)), max_broadcast_bytes=max_broadcast_bytes)
+    assert_same_rows(report, list(plain_report(rows, items)))
 
 
 def test_a_twentieth_is_enough_to_drop_a_document(spark):
@@ -77,5 +78,5 @@ def test_cutting_leaves_the_rest_of_the_text_as_it_was(spark):
 
 def test_no_documents_or_no_items(spark):
     nothing, docs = documents(spark, []), documents(spark, [QUESTION])
-    assert contamination_report(nothing, find_hits(nothing, benchmark(spark, [(1, QUESTION)]))).collect() == []
-    assert rows_of(contamination_report(docs, find_hits(docs, benchmark(spark, [])))) == [(0, 14, 0, [], False)]
+    assert contamination_report(nothing, benchmark(spark, [(1, QUESTION)])).collect() == []
+    assert rows_of(contamination_report(docs, benchmark(spark, []))) == [(0, 14, 0, [], False)]

@@ -11,12 +11,13 @@ null id causes hits without being listed.
 from __future__ import annotations
 
 import math
+import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.llm.expressions import ascii_lower, once
+from yearbook.llm.expressions import once
 from yearbook.llm.rows import filter_by_keys, row_key
 from yearbook.storage.workspace import scratch_table
 
@@ -28,6 +29,7 @@ MAX_BROADCAST_BYTES = 512 << 20
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
+_SEPARATOR_CHARACTERS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 _BYTES_PER_ENTRY = 96
 
 
@@ -44,44 +46,33 @@ def find_hits(
     The columns are `key` (see `row_key`), `n_words`, `positions` (of the hit words, from 1) and `item_ids`
     (as strings, sorted).
     """
-    windows = scratch_table(_item_windows(benchmark, window_words))
-    entry_bytes = F.octet_length("passage") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + _BYTES_PER_ENTRY
-    n_bytes, lengths = windows.agg(F.sum(entry_bytes), F.sort_array(F.collect_set("length"))).first()
-    n_shards = math.ceil((n_bytes or 1) / max_broadcast_bytes)
-    scanned = _windows(docs.select(row_key(id_col, text_col).alias("key"), _words(text_col)), F.lit(lengths))
-    shard_of_entry = F.pmod(F.xxhash64("hash", "item_id"), F.lit(n_shards))
-    shards = (windows.where(shard_of_entry == shard) for shard in range(n_shards))
-    hits = reduce(DataFrame.union, [scratch_table(_verified_hits(scanned, shard)) for shard in shards])
-    return hits.groupBy("key", "n_words").agg(
-        F.array_distinct(F.flatten(F.collect_list("positions"))).alias("positions"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-    )
+    windows = _item_windows(benchmark, window_words)
+    return _scan(docs, windows, max_broadcast_bytes, id_col, text_col).drop("n_rows")
 
 
 def contamination_report(
     docs: DataFrame,
-    hits: DataFrame,
+    benchmark: DataFrame,
     min_percent: float = MIN_HIT_PERCENT,
+    window_words: int = WINDOW_WORDS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per input row: its id, `n_words`, `n_hit`, `item_ids` and `contaminated`, given `find_hits`.
+    """One row per input row: its id, `n_words`, `n_hit`, `item_ids` and `contaminated`.
 
     Null and empty texts have no words and are clean. Null ids and repeated rows are judged like any other,
     other columns are ignored, and no rows give no rows. Texts of any length are scanned to their end, and a
     share of exactly `min_percent` is contaminated.
     """
-    counted = docs.select(
-        row_key(id_col, text_col).alias("key"),
-        F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(_WORD)).cast("bigint").alias("n_words"),
-    )
-    report = counted.join(hits.select("key", F.size("positions").alias("n_hit"), "item_ids"), "key", "left").select(
-        F.col("key.id").alias(id_col),
-        "n_words",
-        F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-    )
-    return report.withColumn("contaminated", _is_contaminated(F.col("n_hit"), min_percent))
+    # Every row has the empty window exactly once, which brings clean documents through the same scan.
+    no_words = docs.sparkSession.sql("SELECT string(NULL) AS item_id, cast(array() AS array<string>) AS words")
+    windows = _item_windows(benchmark, window_words).union(_entries(_windows(no_words, F.array(F.lit(0)))))
+    n_hit = F.size("positions").cast("bigint")
+    scanned = _scan(docs, windows, max_broadcast_bytes, id_col, text_col)
+    rows = scanned.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
+    contaminated = _is_contaminated(n_hit, min_percent).alias("contaminated")
+    return rows.select(F.col("key.id").alias(id_col), "n_words", n_hit.alias("n_hit"), "item_ids", contaminated)
 
 
 def drop_contaminated(
@@ -91,7 +82,7 @@ def drop_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows that `contamination_report` finds clean, unchanged and with all their columns."""
+    """Given `find_hits`, the rows that `contamination_report` finds clean, unchanged and with all their columns."""
     contaminated = hits.where(_is_contaminated(F.size("positions").cast("bigint"), min_percent))
     return filter_by_keys(docs, contaminated.select("key"), "anti", id_col, text_col)
 
@@ -119,8 +110,29 @@ def _is_contaminated(n_hit: Column, min_percent: float) -> Column:
     return (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
 
 
+def _scan(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int, id_col: str, text_col: str) -> DataFrame:
+    """The columns of `find_hits`, and `n_rows`: how often the empty window was hit."""
+    windows = scratch_table(windows)
+    entry_bytes = F.octet_length("passage") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + _BYTES_PER_ENTRY
+    n_bytes, lengths = windows.agg(F.sum(entry_bytes), F.sort_array(F.collect_set("length"))).first()
+    n_shards = math.ceil((n_bytes or 1) / max_broadcast_bytes)
+    scanned = _windows(docs.select(row_key(id_col, text_col).alias("key"), _words(text_col)), F.lit(lengths))
+    shard_of_entry = F.pmod(F.xxhash64("hash", "item_id"), F.lit(n_shards))
+    shards = (windows.where(shard_of_entry == shard) for shard in range(n_shards))
+    hits = reduce(DataFrame.union, [scratch_table(_verified_hits(scanned, shard)) for shard in shards])
+    return hits.groupBy("key", "n_words").agg(
+        F.array_distinct(F.flatten(F.collect_list("positions"))).alias("positions"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        F.sum("n_rows").alias("n_rows"),
+    )
+
+
 def _words(text_col: str) -> Column:
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text_col, F.lit(""))), F.lit(_WORD), 0).alias("words")
+    """One translation lowers the letters and blanks the separators, which is far cheaper than a pattern."""
+    blanks = " " * len(_SEPARATOR_CHARACTERS)
+    text = F.coalesce(text_col, F.lit(""))
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATOR_CHARACTERS, string.ascii_lowercase + blanks)
+    return F.array_remove(F.split(spaced, " "), "").alias("words")
 
 
 def _windows(texts: DataFrame, lengths: Column) -> DataFrame:
@@ -129,8 +141,8 @@ def _windows(texts: DataFrame, lengths: Column) -> DataFrame:
     return (
         texts.withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(word)))
         .withColumn("length", F.explode(lengths.cast("array<int>")))
-        .where(length.between(1, n_words))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), n_words - length + 1)))
+        .where(length <= n_words)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.when(length > 0, n_words - length + 1).otherwise(1))))
         .withColumn("hash", F.xxhash64(F.slice("word_hashes", "start", "length")))
     )
 
@@ -140,17 +152,25 @@ def _passage() -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("string"), _words("text"))
-    windows = _windows(items, F.array(F.least(F.size("words"), F.lit(window_words))))
-    return windows.select("hash", _passage(), "length", "item_id").distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), _words("text")).where(F.size("words") > 0)
+    return _entries(_windows(items, F.array(F.least(F.size("words"), F.lit(window_words))))).distinct()
+
+
+def _entries(windows: DataFrame) -> DataFrame:
+    return windows.select("hash", _passage(), "length", "item_id")
 
 
 def _verified_hits(scanned: DataFrame, shard: DataFrame) -> DataFrame:
     suspects = scanned.join(F.broadcast(shard.select("hash")), "hash", "semi")
     passages = suspects.select("key", F.size("words").cast("bigint").alias("n_words"), "start", _passage())
-    verified = passages.join(F.broadcast(shard.drop("hash")), "passage")
-    spans = F.collect_set(F.struct("start", (F.col("start") + F.col("length") - 1).alias("end")))
+    spans = F.collect_set(F.expr("if(length > 0, struct(start, start + length - 1 AS end), NULL)"))
     positions = F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end))))
-    return verified.groupBy("key", "n_words").agg(
-        positions.alias("positions"), F.collect_set("item_id").alias("item_ids")
+    return (
+        passages.join(F.broadcast(shard.drop("hash")), "passage")
+        .groupBy("key", "n_words")
+        .agg(
+            positions.alias("positions"),
+            F.collect_set("item_id").alias("item_ids"),
+            F.expr("count_if(length = 0) AS n_rows"),
+        )
     )

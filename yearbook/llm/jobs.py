@@ -63,8 +63,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, from which items, and whether that contaminates it."""
     docs = load_documents(spark, data_dir)
-    hits = decontamination.find_hits(docs, load_table(spark, data_dir, "benchmark"))
-    return decontamination.contamination_report(docs, hits).select(
+    return decontamination.contamination_report(docs, load_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
