@@ -87,6 +87,18 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert rows_of(kept.select("doc_id")) == [(None,), (1,), (4,), (5,), (6,), (7,), (7,), (19,)]
 
 
+def test_a_third_of_all_rows_as_copies_and_a_third_as_near_copies(spark, many_partitions):
+    page = prose(400, seed=4).split()
+    near = [" ".join([*page[: i % 400], f"v{i}", *page[i % 400 :]]) for i in range(600)]
+    texts = ["The one boilerplate page."] * 600 + near + [prose(30, seed) for seed in range(600)]
+    prints = list(map(plain_fingerprint, texts))
+    groups = partition_of(pair for pair in combinations(set(prints), 2) if distance(*pair) <= 2)
+    smallest = {value: min(map(prints.index, group)) for group in groups for value in group}
+    found = near_duplicate_groups(documents(spark, texts)).select("doc_id", "component_id")
+    assert max(map(len, groups)) > 20
+    assert_same_rows(found, [(i, smallest.get(value, prints.index(value))) for i, value in enumerate(prints)])
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

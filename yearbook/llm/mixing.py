@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from yearbook.functions.values import computed_once
 from yearbook.llm.domains import DomainClassifier
 from yearbook.llm.expressions import double_array
+from yearbook.llm.rows import uniform_draw
 from yearbook.storage.workspace import scratch_table
 
 logger = logging.getLogger(__name__)
@@ -123,7 +124,7 @@ def _members(
     classified = docs.select(
         F.struct("*").alias("doc"),
         F.coalesce(place, F.lit(0)).cast("int").alias("group"),
-        (F.shiftrightunsigned(F.xxhash64(id_col, text_col, F.lit(seed)), 11) / 2.0**53).alias("draw"),
+        uniform_draw(id_col, text_col, F.lit(seed)).alias("draw"),
         computed_once(classifier.classify(text_col)).alias("classified"),
     )
     return classified.select("doc", "group", "draw", "classified.*")

@@ -20,6 +20,7 @@ from yearbook.llm.pii.candidates import find_candidates
 from yearbook.llm.pii.gazetteer import Gazetteer
 from yearbook.llm.pii.label_model import PRIOR_LOGIT, LabelModel, fit_label_model
 from yearbook.llm.pii.labelers import LABELERS, Mention
+from yearbook.llm.rows import first_in_turn, uniform_draw
 from yearbook.storage.workspace import scratch_table
 
 THRESHOLD = 0.5
@@ -85,10 +86,8 @@ def fit_detector(
     patterns = candidates.groupBy("votes").count()
     counted = patterns.toArrow()
     label_model = fit_label_model(_votes(counted["votes"].combine_chunks()), counted["count"].to_numpy())
-    # Scaling a uniform draw by the size of its pattern puts the first candidates of all patterns first.
-    turn = F.shiftrightunsigned(F.xxhash64("traits"), 1) * F.col("count").cast("double")
     sized = candidates.join(broadcast_if_small(patterns, len(counted)), "votes")
-    sample = sized.orderBy(turn, *_EVIDENCE).limit(max_examples).toArrow()
+    sample = first_in_turn(sized, uniform_draw("traits") * F.col("count"), max_examples).toArrow()
     votes, traits = _votes(sample["votes"].combine_chunks()), sample["traits"].combine_chunks()
     return Detector(gazetteer, label_model, _fit_classifier(votes, traits, label_model))
 

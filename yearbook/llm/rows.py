@@ -38,11 +38,25 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str) ->
     return salted.join(entries, [on, "salt"], "left").drop("salt")
 
 
+def uniform_draw(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but is the same whenever a task is retried."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
+def first_in_turn(rows: DataFrame, turn: Column, n_rows: int) -> DataFrame:
+    """The `n_rows` rows with the lowest `turn`, which is a uniform draw times the size of the row's stratum.
+
+    Rows whose turn is far too late are filtered out first. Else every task would send `n_rows` to the final one.
+    """
+    return rows.where(turn <= 2 * n_rows + 100).orderBy(turn, *rows.columns).limit(n_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_labels: int, id_col: str = "doc_id") -> DataFrame:
     """The documents joined to at most `max_labels` rows of `labels`, chosen by a hash of the id, and stored.
 
     The choice is made before the join, so the corpus is scanned once and not shuffled. Repeated rows count
     once, and null ids match nothing.
     """
-    chosen = labels.distinct().orderBy(F.xxhash64(id_col), *labels.columns).limit(max_labels)
+    n_ids = labels.agg(F.approx_count_distinct(id_col)).first()[0]
+    chosen = first_in_turn(labels.distinct(), uniform_draw(id_col) * n_ids, max_labels)
     return scratch_table(docs.join(broadcast_if_small(chosen, max_labels), id_col).distinct())

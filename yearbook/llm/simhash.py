@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from yearbook.llm.batches import map_texts
 from yearbook.llm.components import connected_components
 from yearbook.llm.rows import filter_by_keys, row_key, salted_lookup
+from yearbook.operators.skew import lookup_join
 from yearbook.storage.workspace import scratch_table
 
 SHINGLE_WORDS = 3
@@ -170,7 +171,7 @@ def _crowded(fingerprints: DataFrame, max_distance: int, crowd_size: int) -> Dat
     masks = F.explode(F.array(*map(_mask, _segments(max_distance)))).alias("mask")
     segments = fingerprints.select("fingerprint", masks).withColumn("bits", F.expr("fingerprint & mask"))
     crowds = segments.groupBy("bits", "mask").count().where(F.col("count") > crowd_size)
-    return segments.join(crowds, ["bits", "mask"], "semi").select("fingerprint").distinct()
+    return lookup_join(segments, crowds, ["bits", "mask"]).select("fingerprint").distinct()
 
 
 def _link_by_wildcards(fingerprints: DataFrame, max_distance: int) -> DataFrame:
