@@ -69,5 +69,11 @@ def test_rows_are_dealt_out_for_parsing_only_on_request(spark, plan_of):
         assert "RoundRobinPartitioning(5)" in plan_of("extract_links")
 
 
+def test_versions_read_the_log_once(spark):
+    versions = JOBS["revision_history"](spark, data_folder("sf0.01"))
+    versions.collect()
+    assert physical_plan(versions).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_statistics_gather_no_values(plan_of):
     assert not re.search(r"collect_list\(if|percentile|SinglePartition", plan_of("summary_statistics"))

@@ -48,9 +48,9 @@ def cell_versions(observations: DataFrame) -> DataFrame:
             }
         )
     )
-    inner_runs = runs.where("previous IS NOT NULL").join(
-        days.where("n_later > 0").select(*day, "closing_version", "next_after_day"), day
-    )
+    # Joining on a struct adds no null filters, so all three uses of the runs share one scan and its shuffles.
+    busy_days = days.where("n_later > 0").select(F.struct(*day).alias("key"), "closing_version", "next_after_day")
+    inner_runs = runs.where("previous IS NOT NULL").join(busy_days, F.struct(*day) == F.col("key")).drop("key")
     return days.where("is_new").drop("is_new").unionByName(inner_runs).selectExpr(
         *CELL,
         "int(closing_version - n_later) AS version",

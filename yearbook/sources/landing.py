@@ -17,7 +17,7 @@ def newest_bodies(payloads: DataFrame) -> DataFrame:
     complete = payloads.where("status = 200 AND body != ''")
     newest = complete.groupBy(*SERIES, "page").agg(F.expr("max(struct(fetched_at, response_id)) AS newest"))
     chosen = lookup_join(complete, newest.select("newest.response_id"), ["response_id"])
-    return chosen.select(*SERIES, "page", "body").distinct()
+    return chosen.dropDuplicates(["response_id"]).select(*SERIES, "page", "body")
 
 
 def land_bodies(bodies: DataFrame, root: str) -> None:
