@@ -10,6 +10,7 @@ import os
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ def index_tokens(docs: DataFrame, vocabulary_path: str | None = None, text_col:
 
     The vocabulary is a `.tiktoken` rank file that only the submitting machine needs to have; by default it is
     `DEFAULT_VOCABULARY` in the folder `TOKENIZER_DIR`. Special tokens count as ordinary text. Null and empty
-    texts have 0 tokens, repeated rows are counted alike, and no rows give no rows.
+    texts have 0 tokens, long ones are counted whole, repeated rows are counted alike, and no rows give no rows.
     """
     counter = _Counter(_share_vocabulary(docs.sparkSession, vocabulary_path))
     return _with_count(docs.withColumn("token_tree", map_texts(counter.index, _TREE, text_col)))
@@ -85,11 +86,14 @@ class _Counter:
         return pa.array([vars(TokenTree.of_text(text, self._encoder)) for text in texts.to_pylist()], _ARROW_TREE)
 
     def edit(self, texts: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
-        return pa.array(map(self._edit_one, texts.to_pylist(), trees.to_pylist(), edits.to_pylist()), _ARROW_EDITED)
-
-    def _edit_one(self, text: str, stored: dict | None, edits: list[dict | None] | None) -> tuple[str, dict, int]:
-        if stored and stored["chars"] and stored["chars"][1] == len(text):
-            tree, n_encoded = TokenTree(**stored), 0
+        chars, tokens = (sums.to_numpy(zero_copy_only=False) for sums in trees.flatten())
+        return pa.array(map(self._edit_one, texts.to_pylist(), chars, tokens, edits.to_pylist()), _ARROW_EDITED)
+
+    def _edit_one(
+        self, text: str, chars: np.ndarray | None, tokens: np.ndarray | None, edits: list[dict | None] | None
+    ) -> tuple[str, dict, int]:
+        if chars is not None and tokens is not None and chars[1] == len(text):
+            tree, n_encoded = TokenTree(chars.tolist(), tokens.tolist()), 0
         else:
             tree, n_encoded = TokenTree.of_text(text, self._encoder), len(text)
         for edit in filter(None, edits or []):

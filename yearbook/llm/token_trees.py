@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import batched
 
 import regex
@@ -21,7 +20,23 @@ LEAF_PRE_TOKENS = 32
 
 # That pattern looks at most this many characters beyond a pre-token, and never behind it.
 _LOOKAHEAD = 2
-_REMEMBERED_PRE_TOKENS = 1 << 17
+_REMEMBERED_PRE_TOKENS = 1 << 19
+_LONGEST_REMEMBERED = 32
+
+
+class _Counts(dict):
+    """The number of tokens of each pre-token, encoded when it is first asked for. It forgets all when it is full."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._encoding = tiktoken.Encoding("ranks", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def __missing__(self, pre_token: str) -> int:
+        if len(self) >= _REMEMBERED_PRE_TOKENS:
+            self.clear()
+        count = len(self._encoding.encode_ordinary(pre_token))
+        if len(pre_token) <= _LONGEST_REMEMBERED:
+            self[pre_token] = count
+        return count
 
 
 class Encoder:
@@ -29,13 +44,12 @@ class Encoder:
 
     def __init__(self, rank_file: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.pattern = regex.compile(PRE_TOKEN_PATTERN)
-        self._count = lru_cache(_REMEMBERED_PRE_TOKENS)(lambda pre_token: len(encoding.encode_ordinary(pre_token)))
+        self._count = _Counts(ranks).__getitem__
 
     def leaves(self, pre_tokens: Sequence[str], size: int = LEAF_PRE_TOKENS) -> list[tuple[int, int]]:
         """The characters and tokens of each run of `size` pre-tokens."""
-        return [(sum(map(len, run)), sum(map(self._count, run))) for run in batched(pre_tokens, size)]
+        return [(len("".join(run)), sum(map(self._count, run))) for run in batched(pre_tokens, size)]
 
 
 class TokenTree:
@@ -46,7 +60,7 @@ class TokenTree:
 
     @classmethod
     def of_text(cls, text: str, encoder: Encoder) -> TokenTree:
-        return cls(*_sum_upwards(encoder.leaves(encoder.pattern.findall(text))))
+        return cls(*_sum_upwards(encoder.leaves(encoder.pattern.findall(text, concurrent=False))))
 
     @property
     def n_tokens(self) -> int:
