@@ -78,7 +78,8 @@ def fingerprint_documents(
 
     Each text column in `against`, such as an earlier revision, comes back as a struct of its own `sketch`, its
     `resemblance` to the text, and the `containment` of the text in it. Null texts count as empty. Null ids and
-    repeated rows pass through, other columns are ignored, and no rows give no rows. There is no shuffle.
+    repeated rows pass through, other columns are ignored, and no rows give no rows. Every shingle of a text
+    counts, however long it is. There is no shuffle.
     """
     sketches = {"sketch": text_col} | {name: name for name in against}
     sketched = docs.select(*keep, *(sketch(source, k, shingle_words).alias(name) for name, source in sketches.items()))
@@ -128,7 +129,7 @@ def _sketches(texts: pa.Array, k: int, shingle_words: int) -> pa.Array:
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the shingle that starts at each word, cut short at its text's end, and each text's offset."""
     words = split_words(pc.utf8_lower(texts))
-    spellings = words.vocabulary.cast(pa.binary()).to_pylist()
+    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.codes]
     hashes = word_hashes.copy()
     for ahead in range(1, shingle_words):
