@@ -63,20 +63,19 @@ def _describe_by_counting(values: DataFrame, keys: list[str]) -> DataFrame:
         F.max("hi").alias("max"),
     )
     ranks = ", ".join(f"floor({_position(share)}), ceil({_position(share)})" for share in QUARTILES.values())
-    wanted = histogram.withColumn("rank", F.expr(f"explode(array_distinct(array({ranks})))"))
+    near = " OR ".join(f"{_position(share)} BETWEEN before - 1 AND before + size" for share in QUARTILES.values())
+    wanted = histogram.where(near).withColumn("rank", F.expr(f"explode(array_distinct(array({ranks})))"))
     found = _values_at_ranks(values, keys, _enter_bucket(wanted.withColumn("offset", F.col("rank")), keys))
     figures = [f"{_quartile(share, 'at_rank[{}]')} AS {name}" for name, share in QUARTILES.items()]
     return _join(summary, found, keys, "left").selectExpr(*keys, "n_values", "mean", "std", "min", *figures, "max")
 
 
 def _values_at_ranks(values: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
-    """Per group, the map `at_rank`. A target is at `offset` among the `size` values from `lo` to `hi`."""
+    """Per group, the map `at_rank`. A target is at `offset` among the values from `lo` to `hi`."""
     finer_bucket = f"floor((value - range_lo) / (range_hi - range_lo) * {_FINER_BUCKETS})"
     while True:
         targets = materialize(targets)
-        pending = targets.where("lo < hi").selectExpr(
-            *keys, "rank", "offset", "lo AS range_lo", "hi AS range_hi", "size AS range_size"
-        )
+        pending = targets.where("lo < hi").selectExpr(*keys, "rank", "offset", "lo AS range_lo", "hi AS range_hi")
         n_pending = pending.count()
         if n_pending == 0:
             return targets.groupBy(*keys).agg(F.expr("map_from_entries(collect_list(struct(rank, lo))) AS at_rank"))
@@ -95,8 +94,10 @@ def _histogram(values: DataFrame, keys: list[str], bucket: str, *extras: Column)
 
 
 def _enter_bucket(candidates: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep each target's own bucket. One that is the first or the last there has found its value."""
     inside = candidates.where("offset >= before AND offset < before + size")
-    return inside.selectExpr(*keys, "rank", "offset - before AS offset", "size", "lo", "hi")
+    bounds = "if(offset = before + size - 1, hi, lo) AS lo", "if(offset = before, lo, hi) AS hi"
+    return inside.selectExpr(*keys, "rank", "offset - before AS offset", *bounds)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
