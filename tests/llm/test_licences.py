@@ -1,11 +1,26 @@
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_runs_no_python, documents, stored_rows, with_clashes
 from tests.support import data_folder, frame, rows_of
 from yearbook.llm import jobs
+from yearbook.llm.licence_catalogue import catalogue_from_files
 from yearbook.llm.licences import canonical_digest, scan_licences
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+# The files that Debian keeps there, with their SPDX identifiers and categories.
+SYSTEM_FILES = {
+    "Apache-2.0": ("Apache-2.0", "permissive"),
+    "Artistic": ("Artistic-1.0-Perl", "permissive"),
+    "BSD": ("BSD-3-Clause", "permissive"),
+    "CC0-1.0": ("CC0-1.0", "public_domain"),
+    **{name: (name, "copyleft") for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: (f"{name}.0", "copyleft") for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+}
+
 
 def known_text(licence):
     return (files("yearbook.llm") / "licence_texts" / f"{licence}.txt").read_text()
@@ -25,6 +40,31 @@ def test_whole_licences_are_known_however_they_are_laid_out(spark):
     assert [(whole, category) for whole, _, category in scan(spark, [mit, bsd, zlib])] == expected
 
 
+@pytest.mark.skipif(not all((SYSTEM_LICENCES / name).is_file() for name in SYSTEM_FILES), reason="no licence files")
+def test_long_licences_are_known_by_their_digests(spark):
+    cases = []
+    for name, (licence, category) in SYSTEM_FILES.items():
+        text = (SYSTEM_LICENCES / name).read_text()
+        terms, closing_line, _ = text.partition("END OF TERMS AND CONDITIONS")
+        restyled = textwrap.indent(text.replace("License", "Licence").upper(), "# ").replace("\n", "\r\n")
+        cases += [(form, [licence], category) for form in (text, terms, terms + closing_line, restyled)]
+    scanned = scan(spark, [text for text, *_ in cases])
+    assert [(whole, category) for whole, _, category in scanned] == [case[1:] for case in cases]
+    assert not any(whole for whole, *_ in scan(spark, [f"{text}\nNo military use." for text, *_ in cases]))
+
+
+def test_a_catalogue_from_files_works_as_texts_and_as_digests(spark, data):
+    # These licences are made up.
+    (data / "Tea 1.0+.txt").write_text("Bring tea.\nEND OF TERMS AND CONDITIONS\nHow to brew it.\n")
+    (data / "Cake.txt").write_text("Bring cake.\n")
+    (data / "Blank.txt").write_text("")
+    catalogue = catalogue_from_files(spark, str(data), {"Tea 1.0+": "permissive"})
+    digests = catalogue.select("licence", "category", canonical_digest("text").alias("digest"))
+    texts = ["BRING TEA", "Bring tea. End of terms and conditions. How to brew it.", "bring cake", "How to brew it.", ""]
+    tea, cake = (["Tea 1.0+"], ["Tea 1.0+"], "permissive"), (["Cake"], ["Cake"], "unknown")
+    assert scan(spark, texts, catalogue) == scan(spark, texts, digests) == [tea, tea, cake, *[([], [], None)] * 2]
+
+
 def test_a_changed_or_added_word_is_another_licence(spark):
     changed = known_text("MIT").replace("free of charge", "for a charge")
     extended = known_text("Zlib") + "No military use."

@@ -1,13 +1,15 @@
-"""A starter catalogue of known licence texts. For wider coverage, pass a table made from the SPDX list instead."""
+"""Catalogues of known licences: a built-in one to start with, and one made from a folder of licence files."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import csv
+from collections.abc import Iterator, Mapping
 from importlib.resources import files
 from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # From the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "reserved")
@@ -18,6 +20,7 @@ _LICENCES = {
     "Unlicense": ("public_domain",),
     "0BSD": ("permissive", "BSD Zero Clause License"),
     "Apache-2.0": ("permissive", "Apache License 2.0", "Apache License, Version 2.0"),
+    "Artistic-1.0-Perl": ("permissive", "Perl Artistic License"),
     "BSD-2-Clause": ("permissive", "2-Clause BSD License", "Simplified BSD License"),
     "BSD-3-Clause": ("permissive", "3-Clause BSD License", "New BSD License"),
     "CC-BY-4.0": ("permissive", "Creative Commons Attribution 4.0 International License"),
@@ -26,9 +29,15 @@ _LICENCES = {
     "Zlib": ("permissive",),
     "AGPL-3.0": ("copyleft", "AGPLv3", "GNU Affero General Public License, version 3"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License, Version 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, Version 1.3"),
+    "GPL-1.0": ("copyleft", "GPLv1", "GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "GPLv2", "GNU General Public License v2.0", "GNU General Public License, version 2"),
     "GPL-3.0": ("copyleft", "GPLv3", "GNU General Public License v3.0", "GNU General Public License, version 3"),
+    "LGPL-2.0": ("copyleft", "LGPLv2", "GNU Library General Public License, version 2"),
+    "LGPL-2.1": ("copyleft", "LGPLv2.1", "GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "LGPLv3", "GNU Lesser General Public License, version 3"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License 1.1", "Mozilla Public License, Version 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"),
     "CC-BY-NC-4.0": ("restricted", "Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC-BY-NC-SA-4.0": (
@@ -44,20 +53,47 @@ _NOTICE_PARTS = (
 )
 # Their first paragraph alone tells the licence, which finds it in the header of a longer file.
 _TOLD_BY_OPENING = ("0BSD", "Apache-2.0", "GPL-3.0", "ISC", "MIT")
+# What follows this line only tells how to apply a licence. Copies often stop before or after it.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_CATEGORY_OF = {licence: category for licence, (category, *_) in _LICENCES.items()}
 
 
 def starter_catalogue(spark: SparkSession) -> DataFrame:
-    """Rows `(licence, category, text)`: whole licences, standard file headers and one-line notices."""
-    rows = [("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved.")]
+    """Rows `(licence, category, text, digest)`: whole licences, standard file headers and one-line notices.
+
+    Long licences have only a digest, that of their `catalogue_from_files` entry; all others have only a text.
+    """
+    rows = [("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved.", None)]
     for licence, (category, *other_names) in _LICENCES.items():
         names = (licence, f"{licence} License", *other_names)
-        rows += [(licence, category, text) for text in (*_notices(licence, names), *_long_texts(licence, names))]
-    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), ["licence", "category", "text"]))
+        rows += [(licence, category, text, None) for text in (*_notices(licence, names), *_long_texts(licence, names))]
+    digests = csv.DictReader((files(__package__) / "licence_digests.csv").read_text(encoding="utf-8").splitlines())
+    rows += [(entry["licence"], _CATEGORY_OF[entry["licence"]], None, entry["digest"]) for entry in digests]
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), ["licence", "category", "text", "digest"]))
+
+
+def catalogue_from_files(spark: SparkSession, folder: str, categories: Mapping[str, str] | None = None) -> DataFrame:
+    """Rows `(licence, category, text)` from files named `<licence>.txt`, such as those of the SPDX list.
+
+    A licence with an appendix on how to apply it is also listed without it. `categories` adds to and overrides
+    the built-in ones; any other licence gets the category `unknown`, which ranks as the strictest.
+    """
+    known = _CATEGORY_OF | dict(categories or {})
+    category_of = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    licence = F.regexp_replace(name, r"\.txt\z", "")
+    terms = F.substring_index("value", _END_OF_TERMS, 1)
+    closed_terms = F.when(F.col("value").contains(_END_OF_TERMS), F.concat(terms, F.lit(_END_OF_TERMS)))
+    return spark.read.text(folder, wholetext=True).select(
+        licence.alias("licence"),
+        F.coalesce(category_of[licence], F.lit("unknown")).alias("category"),
+        F.explode(F.array_distinct(F.array_compact(F.array("value", terms, closed_terms)))).alias("text"),
+    )
 
 
 def _notices(licence: str, names: tuple[str, ...]) -> Iterator[str]:
     yield f"SPDX-License-Identifier: {licence}"
-    if "GPL" in licence:
+    if "GPL" in licence or "GFDL" in licence:
         yield from (f"SPDX-License-Identifier: {licence}-{reach}" for reach in ("only", "or-later"))
     yield from (f"License: {name}" for name in names)
     yield from map(" ".join, product(*_NOTICE_PARTS, names))

@@ -50,11 +50,13 @@ def scan_licences(
     """Per document: its id, `digest`, `whole_text_licences`, all `licences` found, and the strictest `category`.
 
     If the whole text is a licence, that alone decides the category; ties go to the last by name.
-    `catalogue` has the columns `licence`, `category` and `text`; a category outside `CATEGORIES` is the
-    strictest. Entries with a null licence or without words are ignored, and a text listed under two licences
-    reports both. Null and empty documents match nothing and have a null category. Rows that are equal in id
-    (null or not) and canonical text give one row. Other columns are ignored, and no rows give no rows. Texts of
-    any length are read whole, and only digests are shuffled.
+    `catalogue` has the columns `licence`, `category`, and `text` or its `canonical_digest` as `digest`, which wins
+    where both are filled. A category outside `CATEGORIES` is the strictest. Entries with a null licence or without
+    words are ignored, and a text listed under two licences reports both.
+
+    Null and empty documents match nothing and have a null category. Rows that are equal in id (null or not) and
+    canonical text give one row. Other columns are ignored, and no rows give no rows. Texts of any length are
+    read whole, and only digests are shuffled.
     """
     known = scratch_table(_known_digests(starter_catalogue(docs.sparkSession) if catalogue is None else catalogue))
     canonical = docs.select(F.col(id_col).alias("id"), _canonical_lines(text_col).alias("lines"))
@@ -73,7 +75,9 @@ def scan_licences(
 def _known_digests(catalogue: DataFrame) -> DataFrame:
     place = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
     strictness = F.struct(F.when(place > 0, place).otherwise(len(CATEGORIES) + 1).alias("rank"), "category")
-    entries = catalogue.select(canonical_digest("text").alias("unit"), "licence", strictness.alias("strictness"))
+    sources = {"digest": F.lower("digest"), "text": canonical_digest("text")}
+    unit = F.coalesce(*(digest for name, digest in sources.items() if name in catalogue.columns))
+    entries = catalogue.select(unit.alias("unit"), "licence", strictness.alias("strictness"))
     return entries.where(F.col("licence").isNotNull() & (F.col("unit") != _digest(F.lit("")))).distinct()
 
 
