@@ -5,39 +5,52 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, models
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, stored_rows, with_clashes
 from tests.support import frame, rows_of
 from yearbook.errors import MissingInputError
 from yearbook.llm.token_counts import DEFAULT_VOCABULARY, EDITS, apply_edits, index_tokens
-from yearbook.llm.token_trees import Encoder, TokenTree
+from yearbook.llm.token_trees import TokenTree
+from yearbook.llm.vocabularies import open_vocabulary
+
+VOCABULARIES = (DEFAULT_VOCABULARY, "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model")
+
+
+@pytest.fixture(scope="module", params=VOCABULARIES)
+def vocabulary(request):
+    return Path(os.environ["TOKENIZER_DIR"], request.param)
 
 
 @pytest.fixture(scope="module")
-def count():
-    """Counts whole texts with another library's copy of the same vocabulary."""
-    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+def count(vocabulary):
+    """Counts whole texts; for a rank file, with another library's copy of the same vocabulary."""
+    if vocabulary.suffix == ".model":
+        model = SentencePieceProcessor(model_file=str(vocabulary))
+        return lambda text: len(model.encode(text or ""))
+    tokenizer = Tokenizer.from_file(str(vocabulary.with_suffix(".json")))
     tokenizer.encode_special_tokens = True
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
 @pytest.fixture(scope="module")
-def encoder():
-    return Encoder(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_bytes())
+def encoder(vocabulary):
+    return open_vocabulary(vocabulary.read_bytes(), vocabulary.suffix)
 
 
-def test_counts_equal_those_of_encoding_whole_texts(spark, count):
+def test_counts_equal_those_of_encoding_whole_texts(spark, vocabulary, count):
     rows = [
         *ODD_ROWS, (8, "<|endoftext|>"), *((row["doc_id"], row["text"]) for row in stored_rows("sf0.001", "documents"))
     ]
-    indexed = index_tokens(with_clashes(documents(spark, rows)))
+    indexed = index_tokens(with_clashes(documents(spark, rows)), str(vocabulary))
     assert rows_of(indexed.select("doc_id", "n_tokens", "key")) == rows_of(
         [(i, count(text), "mine") for i, text in rows]
     )
 
 
-_TEXTS = st.lists(st.sampled_from([*"'lsre  \n\t1.é中", "word", " the", "'ll", " a b c" * 15]), max_size=60).map("".join)
+_PARTS = [*"'lsre  \n\t1.é中Σ\u2581\u0301\u00a0", "word", " the", "'ll", " a b c" * 15]
+_TEXTS = st.lists(st.sampled_from(_PARTS), max_size=60).map("".join)
 
 
 @settings(max_examples=500, deadline=None)
@@ -65,7 +78,17 @@ def test_edits_at_the_border_of_a_leaf(encoder, count, joint):
                 assert tree.n_tokens == count(edited), edited
 
 
-def test_stored_trees_follow_edits_without_encoding_everything(spark, count, out):
+def test_any_pre_token_can_come_to_open_the_text(encoder, count):
+    text = "Start" + " word" * 70
+    for n_removed in range(len(text) + 1):
+        tree = TokenTree.of_text(text, encoder)
+        tree.follow_edit(text[n_removed:], 0, n_removed, encoder)
+        assert tree.n_tokens == count(text[n_removed:])
+        tree.follow_edit(text, 0, 0, encoder)
+        assert tree.n_tokens == count(text)
+
+
+def test_stored_trees_follow_edits_without_encoding_everything(spark, vocabulary, count, out):
     cases = [
         (LONG_TEXT, [(500_000, 500_010, "new"), (None, None, "!")], f"{LONG_TEXT[:500_000]}new{LONG_TEXT[500_010:]}!"),
         ("Hello world", [(-5, 5, None), None, (99, 120, "s"), (1, 0, "new ")], " new worlds"),
@@ -75,15 +98,15 @@ def test_stored_trees_follow_edits_without_encoding_everything(spark, count, out
         (None, [], None),
     ]
     docs = frame(spark, f"doc_id bigint, text string, edits {EDITS}", [(i, *case[:2]) for i, case in enumerate(cases)])
-    index_tokens(with_clashes(docs)).write.parquet(out)
-    edited = apply_edits(spark.read.parquet(out)).orderBy("doc_id").collect()
+    index_tokens(with_clashes(docs), str(vocabulary)).write.parquet(out)
+    edited = apply_edits(spark.read.parquet(out), str(vocabulary)).orderBy("doc_id").collect()
     assert [(row.text, row.n_tokens) for row in edited] == [(text, count(text)) for *_, text in cases]
     assert edited[0].n_chars_encoded < 1000
 
 
-def test_a_tree_of_another_text_is_built_anew(spark, count):
+def test_a_tree_of_another_text_is_built_anew(spark, vocabulary, count):
     stale = index_tokens(documents(spark, ["short"])).withColumn("text", F.lit("changed behind its back"))
-    (row,) = apply_edits(stale.withColumn("edits", F.lit(None).cast(EDITS))).collect()
+    (row,) = apply_edits(stale.withColumn("edits", F.lit(None).cast(EDITS)), str(vocabulary)).collect()
     assert row.n_tokens == count("changed behind its back")
 
 
@@ -92,3 +115,12 @@ def test_no_rows_or_no_vocabulary(spark):
     assert apply_edits(index_tokens(nothing)).collect() == []
     with pytest.raises(MissingInputError, match="no vocabulary"):
         index_tokens(nothing, "absent.tiktoken")
+
+
+def test_a_vocabulary_that_cannot_be_counted_in_pieces_is_refused():
+    # A made-up vocabulary that merges a letter with the space after it.
+    merging = Tokenizer(models.BPE({"f": 0, " ": 1, "f ": 2}, [("f", " ")]))
+    with pytest.raises(ValueError, match="span words"):
+        open_vocabulary(merging.to_str().encode(), ".json")
+    with pytest.raises(ValueError, match="must end in"):
+        open_vocabulary(b"", ".txt")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from yearbook.errors import MissingInputError, TooLargeError
 from yearbook.llm.batches import map_texts
-from yearbook.llm.token_trees import Encoder, TokenTree
+from yearbook.llm.token_trees import TokenTree
+from yearbook.llm.vocabularies import Encoder, open_vocabulary
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 EDITS = "array<struct<start: bigint, end: bigint, replacement: string>>"
@@ -33,18 +34,18 @@ _ARROW_EDITED = pa.struct({"text": pa.string(), "tree": _ARROW_TREE, "n_encoded"
 def index_tokens(docs: DataFrame, vocabulary_path: str | None = None, text_col: str = "text") -> DataFrame:
     """All rows and columns, with `token_tree` and `n_tokens`, which replace columns of the same names.
 
-    The vocabulary is a `.tiktoken` rank file that only the submitting machine needs to have; by default it is
+    The vocabulary is a file for `open_vocabulary` that only the submitting machine needs to have; by default it is
     `DEFAULT_VOCABULARY` in the folder `TOKENIZER_DIR`. Special tokens count as ordinary text. Null and empty
     texts have 0 tokens, long ones are counted whole, repeated rows are counted alike, and no rows give no rows.
     """
-    counter = _Counter(_share_vocabulary(docs.sparkSession, vocabulary_path))
+    counter = _counter(docs.sparkSession, vocabulary_path)
     return _with_count(docs.withColumn("token_tree", map_texts(counter.index, _TREE, text_col)))
 
 
 def apply_edits(
     indexed: DataFrame, vocabulary_path: str | None = None, edits_col: str = "edits", text_col: str = "text"
 ) -> DataFrame:
-    """Edit the texts of `index_tokens`, and bring `token_tree` and `n_tokens` up to date.
+    """Edit the texts of `index_tokens`, and bring `token_tree` and `n_tokens` up to date, with the same vocabulary.
 
     `edits_col` has the type `EDITS`. Edits apply one after the other, each replacing the code points from
     `start` up to `end` of the text as it then is. Positions are clipped to the text, a null `start` is the end
@@ -52,7 +53,7 @@ def apply_edits(
     nothing. A null text is edited as an empty one, and stays null if nothing is added. A tree that is null or
     has another length than its text is built anew. `n_chars_encoded` is added, to show the work that was done.
     """
-    counter = _Counter(_share_vocabulary(indexed.sparkSession, vocabulary_path))
+    counter = _counter(indexed.sparkSession, vocabulary_path)
     edited = map_texts(counter.edit, _EDITED, text_col, "token_tree", edits_col)
     text = F.when(F.col(text_col).isNotNull() | (edited["text"] != ""), edited["text"])
     changes = {text_col: text, "token_tree": edited["tree"], "n_chars_encoded": edited["n_encoded"]}
@@ -63,24 +64,27 @@ def _with_count(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_tokens", F.col("token_tree.tokens")[1].cast("bigint"))
 
 
-def _share_vocabulary(spark: SparkSession, vocabulary_path: str | None) -> Broadcast[bytes]:
+def _counter(spark: SparkSession, vocabulary_path: str | None) -> _Counter:
+    """The vocabulary is opened here once, so that an unfit one fails before any task does."""
     path = Path(vocabulary_path or Path(os.environ.get("TOKENIZER_DIR", ""), DEFAULT_VOCABULARY))
     if not path.is_file():
         raise MissingInputError(f"There is no vocabulary at {path}. Pass its path, or set TOKENIZER_DIR.")
     if path.stat().st_size > _MAX_VOCABULARY_BYTES:
         raise TooLargeError(f"{path} is too large to be a vocabulary.")
-    return spark.sparkContext.broadcast(path.read_bytes())
+    contents = path.read_bytes()
+    open_vocabulary(contents, path.suffix)
+    return _Counter(spark.sparkContext.broadcast(contents), path.suffix)
 
 
 class _Counter:
     """Sent to each task, where it builds its encoder from the broadcast vocabulary on first use."""
 
-    def __init__(self, rank_file: Broadcast[bytes]) -> None:
-        self._rank_file = rank_file
+    def __init__(self, contents: Broadcast[bytes], suffix: str) -> None:
+        self._contents, self._suffix = contents, suffix
 
     @cached_property
     def _encoder(self) -> Encoder:
-        return Encoder(self._rank_file.value)
+        return open_vocabulary(self._contents.value, self._suffix)
 
     def index(self, texts: pa.Array) -> pa.Array:
         return pa.array([vars(TokenTree.of_text(text, self._encoder)) for text in texts.to_pylist()], _ARROW_TREE)

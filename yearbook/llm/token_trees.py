@@ -7,50 +7,13 @@ below it. Characters lead to the place of an edit; tokens at the root are the co
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Sequence
 from itertools import batched
 
-import regex
-import tiktoken
+from yearbook.llm.vocabularies import LOOKAHEAD, Encoder
 
-# The split pattern of byte-level BPE vocabularies in the style of GPT-2.
-PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_PRE_TOKENS = 32
 
-# That pattern looks at most this many characters beyond a pre-token, and never behind it.
-_LOOKAHEAD = 2
-_REMEMBERED_PRE_TOKENS = 1 << 19
-_LONGEST_REMEMBERED = 32
-
-
-class _Counts(dict):
-    """The number of tokens of each pre-token, encoded when it is first asked for. It forgets all when it is full."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._encoding = tiktoken.Encoding("ranks", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
-
-    def __missing__(self, pre_token: str) -> int:
-        if len(self) >= _REMEMBERED_PRE_TOKENS:
-            self.clear()
-        count = len(self._encoding.encode_ordinary(pre_token))
-        if len(pre_token) <= _LONGEST_REMEMBERED:
-            self[pre_token] = count
-        return count
-
-
-class Encoder:
-    """Splits text into pre-tokens and counts their tokens, from the contents of a `.tiktoken` rank file."""
-
-    def __init__(self, rank_file: bytes) -> None:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.pattern = regex.compile(PRE_TOKEN_PATTERN)
-        self._count = _Counts(ranks).__getitem__
-
-    def leaves(self, pre_tokens: Sequence[str], size: int = LEAF_PRE_TOKENS) -> list[tuple[int, int]]:
-        """The characters and tokens of each run of `size` pre-tokens."""
-        return [(len("".join(run)), sum(map(self._count, run))) for run in batched(pre_tokens, size)]
-
 
 class TokenTree:
     """Node 1 is the root, node `i` has the children `2i` and `2i + 1`, and the second half are the leaves."""
@@ -60,7 +23,7 @@ class TokenTree:
 
     @classmethod
     def of_text(cls, text: str, encoder: Encoder) -> TokenTree:
-        return cls(*_sum_upwards(encoder.leaves(encoder.pattern.findall(text, concurrent=False))))
+        return cls(*_sum_upwards(_leaves(encoder.split(text), encoder, opens_text=True)))
 
     @property
     def n_tokens(self) -> int:
@@ -70,20 +33,21 @@ class TokenTree:
         """Account for the replacement of the old characters `start:end`. Returns how many were encoded again.
 
         Splitting resumes at the last leaf that cannot have seen the edit, and stops as soon as a pre-token ends
-        behind the edit where an old leaf did. From there on the split is the old one.
+        behind the edit where an old leaf did. From there on the split is the old one. A pre-token that comes to
+        open the text is encoded again too.
         """
         shift = len(new_text) - self.chars[1]
-        first, begin = self._find_leaf(max(start - _LOOKAHEAD, 0))
+        first, begin = self._find_leaf(max(start - LOOKAHEAD, 0))
         stop, old_edge, position = first + 1, begin + self.chars[first], begin
         pre_tokens, matches = [], encoder.pattern.finditer(new_text, begin)
         while True:
             while old_edge < end or old_edge + shift < position:
                 stop, old_edge = stop + 1, old_edge + self.chars[stop]
-            if old_edge + shift == position:
+            if old_edge + shift == position and (position or not new_text):
                 break
             pre_tokens.append(next(matches)[0])
             position += len(pre_tokens[-1])
-        self._replace_leaves(first, stop, pre_tokens, encoder)
+        self._replace_leaves(first, stop, pre_tokens, encoder, opens_text=begin == 0)
         return position - begin
 
     def _find_leaf(self, position: int) -> tuple[int, int]:
@@ -95,15 +59,15 @@ class TokenTree:
                 node, begin = node + 1, begin + self.chars[node]
         return node, begin
 
-    def _replace_leaves(self, first: int, stop: int, pre_tokens: list[str], encoder: Encoder) -> None:
+    def _replace_leaves(self, first: int, stop: int, pre_tokens: list[str], encoder: Encoder, opens_text: bool) -> None:
         """Refill the same leaves and mend the sums above them. If they would overflow, add leaves instead."""
         per_leaf = max(-(-len(pre_tokens) // (stop - first)), 1)
         if per_leaf > 2 * LEAF_PRE_TOKENS:
             nodes = list(zip(self.chars, self.tokens))
-            leaves = nodes[len(nodes) // 2 : first] + encoder.leaves(pre_tokens) + nodes[stop:]
+            leaves = nodes[len(nodes) // 2 : first] + _leaves(pre_tokens, encoder, opens_text) + nodes[stop:]
             self.chars, self.tokens = _sum_upwards([leaf for leaf in leaves if leaf[0]])
             return
-        leaves = iter(encoder.leaves(pre_tokens, per_leaf))
+        leaves = iter(_leaves(pre_tokens, encoder, opens_text, per_leaf))
         for node in range(first, stop):
             n_chars, n_tokens = next(leaves, (0, 0))
             more_chars, more_tokens = n_chars - self.chars[node], n_tokens - self.tokens[node]
@@ -112,6 +76,16 @@ class TokenTree:
                 self.tokens[node >> height] += more_tokens
 
 
+def _leaves(
+    pre_tokens: Sequence[str], encoder: Encoder, opens_text: bool, size: int = LEAF_PRE_TOKENS
+) -> list[tuple[int, int]]:
+    """The characters and tokens of each run of `size` pre-tokens."""
+    counts = list(map(encoder.count, pre_tokens))
+    if opens_text and counts:
+        counts[0] = encoder.count_first(pre_tokens[0])
+    return list(zip(map(len, map("".join, batched(pre_tokens, size))), map(sum, batched(counts, size))))
+
+
 def _sum_upwards(leaves: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
     capacity = 1 << max(len(leaves) - 1, 0).bit_length()
     chars, tokens = map(list, zip(*([(0, 0)] * capacity + leaves + [(0, 0)] * (capacity - len(leaves)))))
