@@ -24,6 +24,8 @@ FIGURES = ("mean", "std", "min", *QUARTILES, "max")
 # double is above -750, so the buckets are in the order of their values.
 _MAGNITUDE_BUCKET = "if(value = 0, 0, sign(value) * floor((ln(abs(value)) + 750) * 50))"
 _FINER_BUCKETS = 1 << 20
+_SUMMARY = ("n_values", "mean", "std", "min", "max")
+_SLOTS = range(2 * len(QUARTILES))
 
 
 def describe(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -48,41 +50,60 @@ def estimate_quartiles(values: DataFrame, by: Sequence[str], rank_error: float =
 
 
 def _describe_by_counting(values: DataFrame, keys: list[str]) -> DataFrame:
+    """A *target* is a wanted rank: the value at `offset` among those from `lo` to `hi`. Its `slot` tells which."""
+    settled = [f"get(filter(targets, t -> t.slot = {slot} AND t.lo = t.hi), 0).lo AS at_{slot}" for slot in _SLOTS]
+    search = materialize(_summarize(values, keys))
+    found = search.selectExpr(*keys, *_SUMMARY, *settled)
+    while n_ranges := (ranges := _open_ranges(search, keys)).count():
+        search = materialize(_narrow_down(values, keys, broadcast_if_small(ranges, n_ranges)))
+        found = found.unionByName(search.selectExpr(*keys, *settled), allowMissingColumns=True)
+    merged = found.groupBy(*keys).agg(*(F.max(name).alias(name) for name in found.columns[len(keys) :]))
+    quartiles = [
+        f"{_interpolate(share, f'at_{2 * place}', f'at_{2 * place + 1}')} AS {name}"
+        for place, (name, share) in enumerate(QUARTILES.items())
+    ]
+    return merged.selectExpr(*keys, "n_values", "mean", "std", "min", *quartiles, "max")
+
+
+def _summarize(values: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per group: the `_SUMMARY`, and as `targets` the ranks just below and above each quartile."""
     moments = [F.avg("value").alias("bucket_mean"), F.var_pop("value").alias("bucket_var")]
     group = Window.partitionBy(*keys)
-    histogram = materialize(
+    histogram = (
         _histogram(values, keys, _MAGNITUDE_BUCKET, *moments)
         .withColumn("n_values", F.sum("size").over(group))
         .withColumn("mean", F.sum(F.expr("bucket_mean * try_divide(size, n_values)")).over(group))
     )
+
+    def target_at(slot: int, rank: str) -> str:
+        fields = (f"max(if({_holds(rank)}, {value}, NULL)) AS {name}" for name, value in _target_within(rank).items())
+        return f"struct({slot} AS slot, {', '.join(fields)})"
+
+    ranks = [f"{side}({_position(share)})" for share in QUARTILES.values() for side in ("floor", "ceil")]
     squares = "sum(size * (bucket_var + pow(bucket_mean - mean, 2)))"
-    summary = histogram.groupBy(*keys, "n_values").agg(
+    return histogram.groupBy(*keys, "n_values").agg(
         F.expr("if(min(lo) = max(hi), min(lo), max(mean)) AS mean"),
         F.expr(f"sqrt(try_divide(if(min(lo) = max(hi), 0, {squares}), n_values - 1)) AS std"),
         F.min("lo").alias("min"),
         F.max("hi").alias("max"),
+        F.expr(f"array({', '.join(map(target_at, _SLOTS, ranks))}) AS targets"),
     )
-    ranks = ", ".join(f"floor({_position(share)}), ceil({_position(share)})" for share in QUARTILES.values())
-    near = " OR ".join(f"{_position(share)} BETWEEN before - 1 AND before + size" for share in QUARTILES.values())
-    wanted = histogram.where(near).withColumn("rank", F.expr(f"explode(array_distinct(array({ranks})))"))
-    found = _values_at_ranks(values, keys, _enter_bucket(wanted.withColumn("offset", F.col("rank")), keys))
-    figures = [f"{_quartile(share, 'at_rank[{}]')} AS {name}" for name, share in QUARTILES.items()]
-    return _join(summary, found, keys, "left").selectExpr(*keys, "n_values", "mean", "std", "min", *figures, "max")
-
-
-def _values_at_ranks(values: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
-    """Per group, the map `at_rank`. A target is at `offset` among the values from `lo` to `hi`."""
-    finer_bucket = f"floor((value - range_lo) / (range_hi - range_lo) * {_FINER_BUCKETS})"
-    while True:
-        targets = materialize(targets)
-        pending = targets.where("lo < hi").selectExpr(*keys, "rank", "offset", "lo AS range_lo", "hi AS range_hi")
-        n_pending = pending.count()
-        if n_pending == 0:
-            return targets.groupBy(*keys).agg(F.expr("map_from_entries(collect_list(struct(rank, lo))) AS at_rank"))
-        ranges = broadcast_if_small(pending.drop("rank", "offset").distinct(), n_pending)
-        inside = _join(values, ranges, keys).where("value BETWEEN range_lo AND range_hi")
-        finer = _join(_histogram(inside, [*keys, "range_lo"], finer_bucket), pending, [*keys, "range_lo"])
-        targets = targets.where("lo = hi").unionByName(_enter_bucket(finer, keys))
+
+
+def _open_ranges(search: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct ranges of a row's `targets` that still hold different values, with what is `wanted` of each."""
+    wanted = "transform(filter(targets, u -> u.lo = t.lo AND u.hi = t.hi), u -> struct(u.slot, u.offset))"
+    ranges = f"transform(filter(targets, t -> t.lo < t.hi), t -> struct(t.lo, t.hi, {wanted} AS wanted))"
+    return search.selectExpr(*keys, f"inline(array_distinct({ranges}))")
+
+
+def _narrow_down(values: DataFrame, keys: list[str], ranges: DataFrame) -> DataFrame:
+    """Cut each range into finer buckets, and keep those with a wanted rank, beside their `targets`."""
+    inside = _join(values, ranges, keys).where("value BETWEEN lo AND hi")
+    finer = _histogram(inside, [*keys, "wanted"], f"floor((value - lo) / (hi - lo) * {_FINER_BUCKETS})")
+    fields = ", ".join(f"{value} AS {name}" for name, value in _target_within("w.offset").items())
+    targets = f"transform(filter(wanted, w -> {_holds('w.offset')}), w -> struct(w.slot, {fields})) AS targets"
+    return finer.selectExpr(*keys, targets).where("size(targets) > 0")
 
 
 def _histogram(values: DataFrame, keys: list[str], bucket: str, *extras: Column) -> DataFrame:
@@ -90,21 +111,28 @@ def _histogram(values: DataFrame, keys: list[str], bucket: str, *extras: Column)
     buckets = values.groupBy(*keys, F.expr(bucket).alias("bucket")).agg(
         F.count("value").alias("size"), F.min("value").alias("lo"), F.max("value").alias("hi"), *extras
     )
-    return buckets.withColumn("before", F.sum("size").over(Window.partitionBy(*keys).orderBy("bucket")) - F.col("size"))
+    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return buckets.withColumn("before", F.sum("size").over(earlier) - F.col("size"))
+
+
+def _holds(rank: str) -> str:
+    return f"{rank} >= before AND {rank} < before + size"
 
 
-def _enter_bucket(candidates: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep each target's own bucket. One that is the first or the last there has found its value."""
-    inside = candidates.where("offset >= before AND offset < before + size")
-    bounds = "if(offset = before + size - 1, hi, lo) AS lo", "if(offset = before, lo, hi) AS hi"
-    return inside.selectExpr(*keys, "rank", "offset - before AS offset", *bounds)
+def _target_within(rank: str) -> dict[str, str]:
+    """SQL for a rank's target in the bucket that holds it. The first and the last there have found their value."""
+    return {
+        "offset": f"{rank} - before",
+        "lo": f"if({rank} = before + size - 1, hi, lo)",
+        "hi": f"if({rank} = before, lo, hi)",
+    }
 
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Join on keys that may be null, as group keys may."""
     same = " AND ".join(f"l.{quote(key)} <=> r.{quote(key)}" for key in keys)
     added = [f"r.{name}" for name in right.columns if name not in keys]
-    return left.alias("l").join(right.alias("r"), F.expr(same), how).selectExpr("l.*", *added)
+    return left.alias("l").join(right.alias("r"), F.expr(same)).selectExpr("l.*", *added)
 
 
 def _position(share: float) -> str:
@@ -112,8 +140,7 @@ def _position(share: float) -> str:
     return f"({share}D * (n_values - 1))"
 
 
-def _quartile(share: float, value_at: str) -> str:
-    """SQL that interpolates between the two nearest ranks, given a template for the value at a rank."""
+def _interpolate(share: float, below: str, above: str) -> str:
+    """SQL for a quantile, given the values at the two nearest ranks."""
     position = _position(share)
-    below, above = (value_at.format(f"{side}({position})") for side in ("floor", "ceil"))
     return f"if({below} = {above}, {below}, {below} * (ceil({position}) - {position}) + {above} * ({position} % 1))"
