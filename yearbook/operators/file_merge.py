@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from yearbook.errors import MissingInputError
 from yearbook.functions.sql_text import literal, quote
+from yearbook.operators.ordering import sort_rows
 from yearbook.operators.skew import salted_join
 from yearbook.sources.csv_files import dated_lines
 from yearbook.standards import KEYS, PanelRecipe
@@ -39,12 +40,15 @@ class MergedFiles:
     labels: list[str]
 
     def panel(self) -> DataFrame:
-        """The wide table. No two columns of one entity share a column of it."""
+        """The wide table, by entity and year. No two columns of one entity share a column of it.
+
+        Rows are sorted while they are still sparse, so empty cells are never shuffled.
+        """
         values = [
             f"get(numbers, int(array_position(slots, {slot})) - 1) AS {quote(name)}"
             for slot, name in enumerate(self._panel_names(), start=1)
         ]
-        return self.rows.selectExpr(*KEYS, *values)
+        return sort_rows(self.rows).selectExpr(*KEYS, *values)
 
     def extra_cells(self) -> DataFrame:
         """The cells that `panel` has no column for: `(entity, year, panel_column, value)`."""

@@ -78,7 +78,7 @@ def _merge_and_publish(
         edition.write("skipped", skipped, "json")
         edition.write(COLUMNS, merged.columns(), "csv")
         edition.write(EXTRA_CELLS, merged.extra_cells(), "csv")
-        publish_panel(edition, merged.panel(), descriptions)
+        publish_panel(edition, merged.panel(), descriptions, is_sorted=True)
     return merged, edition
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.operators.history import compare_editions
-from yearbook.operators.ingest import build_manifest, decode_newest, rows_per_source, wide_source, wide_sources
+from yearbook.operators.ingest import Decoder, build_manifest, rows_per_source, wide_source, wide_sources
 from yearbook.operators.reshape import melt
 from yearbook.operators.selection import drop_missing, union_all
 from yearbook.operators.series import summarize_series
@@ -25,22 +25,22 @@ MAIN_FOLDER = "raw/main"
 THEMES_FOLDER = "raw/themes"
 
 
-def write_single_run_sources(edition: Draft, payloads: DataFrame, catalog: Catalog, years: YearRange) -> None:
+def write_single_run_sources(edition: Draft, decoder: Decoder, years: YearRange) -> None:
     """The single run's three sources, and per entity a record of the run time and their sizes."""
-    sources = _write_sources(edition, payloads, catalog, SINGLE_RUN.datasets, years)
-    metadata = rows_per_source(sources, payloads).select(F.lit(datetime.now(UTC)).alias("run_at"), "*")
+    sources = _write_sources(edition, decoder, SINGLE_RUN.datasets, years)
+    metadata = rows_per_source(sources, decoder.payloads).select(F.lit(datetime.now(UTC)).alias("run_at"), "*")
     edition.write("metadata", metadata, "json")
 
 
-def write_main_source(edition: Draft, payloads: DataFrame, catalog: Catalog, years: YearRange) -> None:
+def write_main_source(edition: Draft, decoder: Decoder, years: YearRange) -> None:
     """The staged run's main source, and a summary of each of its series."""
-    sources = _write_sources(edition, payloads, catalog, ["main"], years)
+    sources = _write_sources(edition, decoder, ["main"], years)
     edition.write("series_summary", summarize_series(drop_missing(melt(sources["main"])), "column_name"), "json")
 
 
-def write_theme_sources(edition: Draft, payloads: DataFrame, catalog: Catalog, years: YearRange) -> None:
+def write_theme_sources(edition: Draft, decoder: Decoder, years: YearRange) -> None:
     """The staged run's four side sources, with their columns in alphabetical order."""
-    _write_sources(edition, payloads, catalog, THEMES, years, sort_columns=True)
+    _write_sources(edition, decoder, THEMES, years, sort_columns=True)
 
 
 def ingest_responses(
@@ -48,7 +48,7 @@ def ingest_responses(
 ) -> DataFrame:
     """Decode responses into the single run's three wide sources; return the cells that were filled."""
     with new_edition(spark, f"{output_folder(spark, output_dir)}/{SOURCES_FOLDER}") as edition:
-        write_single_run_sources(edition, *_fetch_inputs(spark, data_dir), YEARS.up_to(last_year))
+        write_single_run_sources(edition, _decoder(spark, data_dir), YEARS.up_to(last_year))
     return drop_missing(_written_cells(edition, SINGLE_RUN.datasets))
 
 
@@ -57,7 +57,7 @@ def ingest_main_series(
 ) -> DataFrame:
     """Decode the main indicators into one wide table; return the span and last value of each series."""
     with new_edition(spark, f"{output_folder(spark, output_dir)}/{MAIN_FOLDER}") as edition:
-        write_main_source(edition, *_fetch_inputs(spark, data_dir), STAGED_YEARS.up_to(last_year))
+        write_main_source(edition, _decoder(spark, data_dir), STAGED_YEARS.up_to(last_year))
     return edition.read("series_summary")
 
 
@@ -66,7 +66,7 @@ def ingest_theme_sources(
 ) -> DataFrame:
     """Decode each theme's indicators into a wide table; return all cells written, empty ones too."""
     with new_edition(spark, f"{output_folder(spark, output_dir)}/{THEMES_FOLDER}") as edition:
-        write_theme_sources(edition, *_fetch_inputs(spark, data_dir), STAGED_YEARS.up_to(last_year))
+        write_theme_sources(edition, _decoder(spark, data_dir), STAGED_YEARS.up_to(last_year))
     return _written_cells(edition, THEMES)
 
 
@@ -102,8 +102,8 @@ def refresh_sources(
     return compare_editions(old.read(dataset), new.read(dataset))
 
 
-def _fetch_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog]:
-    return load_payloads(spark, data_dir), Catalog.load(spark, data_dir)
+def _decoder(spark: SparkSession, data_dir: str) -> Decoder:
+    return Decoder(load_payloads(spark, data_dir), Catalog.load(spark, data_dir))
 
 
 def _replace_source(decoded: DataFrame, catalog: Catalog, dataset: str, years: YearRange, root: str) -> Edition:
@@ -113,17 +113,12 @@ def _replace_source(decoded: DataFrame, catalog: Catalog, dataset: str, years: Y
 
 
 def _write_sources(
-    edition: Draft,
-    payloads: DataFrame,
-    catalog: Catalog,
-    datasets: Sequence[str],
-    years: YearRange,
-    sort_columns: bool = False,
+    edition: Draft, decoder: Decoder, datasets: Sequence[str], years: YearRange, sort_columns: bool = False
 ) -> dict[str, DataFrame]:
     """Write one CSV table per dataset, and the responses that could not be used beside them."""
-    decoded = decode_newest(payloads.where(catalog.lists(datasets)))
+    decoded = decoder.decoded(datasets)
     edition.write("bad_responses", faulty_responses(decoded), "json")
-    sources = wide_sources(decoded, catalog, datasets, years, sort_columns=sort_columns)
+    sources = wide_sources(decoded, decoder.catalog, datasets, years, sort_columns=sort_columns)
     for dataset, source in sources.items():
         edition.write(dataset, source, "csv")
     return sources

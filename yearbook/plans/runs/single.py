@@ -18,7 +18,7 @@ from yearbook.storage.workspace import output_folder
 
 
 def _fetch(edition: Draft, run: Run, _earlier: Mapping[str, Edition]) -> None:
-    write_single_run_sources(edition, *run.fetch_inputs())
+    write_single_run_sources(edition, run.decoder, run.recipe.years)
 
 
 def _process(edition: Draft, run: Run, earlier: Mapping[str, Edition]) -> None:

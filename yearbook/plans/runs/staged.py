@@ -18,11 +18,11 @@ from yearbook.storage.workspace import output_folder
 
 
 def _main(edition: Draft, run: Run, _earlier: Mapping[str, Edition]) -> None:
-    write_main_source(edition, *run.fetch_inputs())
+    write_main_source(edition, run.decoder, run.recipe.years)
 
 
 def _themes(edition: Draft, run: Run, _earlier: Mapping[str, Edition]) -> None:
-    write_theme_sources(edition, *run.fetch_inputs())
+    write_theme_sources(edition, run.decoder, run.recipe.years)
 
 
 def _build(edition: Draft, run: Run, earlier: Mapping[str, Edition]) -> None:

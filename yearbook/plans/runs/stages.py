@@ -5,15 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.errors import MissingInputError, YearbookError
+from yearbook.operators.ingest import Decoder
 from yearbook.operators.selection import filter_series
 from yearbook.sources.catalog import Catalog
 from yearbook.sources.landing import scan_response_files
 from yearbook.sources.tables import load_payloads, table_fingerprint
-from yearbook.standards import PanelRecipe, YearRange
+from yearbook.standards import PanelRecipe
 from yearbook.storage import files
 from yearbook.storage.editions import Draft, Edition, current_edition, new_edition
 
@@ -56,14 +58,14 @@ class Run:
     drop_folder: str | None = None
     _fingerprints: dict[str, str] = field(default_factory=dict, init=False)
 
-    def fetch_inputs(self) -> tuple[DataFrame, Catalog, YearRange]:
-        """The responses, the catalog and the years that a fetch stage works on."""
+    @cached_property
+    def decoder(self) -> Decoder:
+        """The responses and the catalog, shared by all fetch stages of this run."""
         if self.drop_folder:
             payloads = scan_response_files(self.spark, self.drop_folder)
         else:
             payloads = load_payloads(self.spark, self.data_dir)
-        chosen = filter_series(payloads, self.entities or None)
-        return chosen, Catalog.load(self.spark, self.data_dir), self.recipe.years
+        return Decoder(filter_series(payloads, self.entities or None), Catalog.load(self.spark, self.data_dir))
 
     def all_stages(self, resume: bool) -> dict[str, Edition]:
         """Run every stage and return their editions.

@@ -22,19 +22,21 @@ SUMMARIES = "entity_summaries"
 def write_bundle(edition: Draft, panel: DataFrame, descriptions: DataFrame | None, fmt: str) -> None:
     """Write the panel, its dictionary and, if any column is numeric, its statistics."""
     edition.write(PANEL, panel, fmt)
-    edition.write(DICTIONARY, build_dictionary(panel, descriptions), fmt)
+    edition.build_and_write(DICTIONARY, lambda: build_dictionary(panel, descriptions), fmt)
     if numeric_columns(panel):
-        edition.write(STATISTICS, round_statistics(column_statistics(panel)), fmt)
+        edition.build_and_write(STATISTICS, lambda: round_statistics(column_statistics(panel)), fmt)
 
 
-def publish_panel(edition: Draft, panel: DataFrame, descriptions: DataFrame | None, summaries: bool = False) -> None:
+def publish_panel(
+    edition: Draft, panel: DataFrame, descriptions: DataFrame | None, summaries: bool = False, is_sorted: bool = False
+) -> None:
     """Write the CSV bundle and the SQL script, ordered by entity and year, and perhaps `summaries`.
 
     The panel is assembled and sorted once; all outputs are made from that one copy, so they agree.
     """
-    ordered = materialize(sort_rows(panel))
+    ordered = materialize(panel if is_sorted else sort_rows(panel))
+    write_bundle(edition, ordered, descriptions, "csv")
     write_inserts(edition, ordered, PANEL)
     if summaries:
         edition.write(SUMMARIES, entity_summaries(ordered), "json")
-    write_bundle(edition, ordered, descriptions, "csv")
     write_definition(edition, column_definitions(ordered, as_inserted=True), PANEL)

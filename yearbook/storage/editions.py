@@ -16,7 +16,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -66,9 +66,20 @@ class Draft(Edition):
 
     def write(self, table: str, df: DataFrame, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
         """Start writing a table and return at once."""
-        self.tables[table] = {"format": fmt, "schema": df.schema.jsonValue()}
-        write = inheritable_thread_target(self.spark)(write_table)
-        self._writes[table] = self._pool.submit(write, df, f"{self.path}/{table}", fmt, partition_by)
+        self.build_and_write(table, lambda: df, fmt, partition_by)
+
+    def build_and_write(
+        self, table: str, build: Callable[[], DataFrame], fmt: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> None:
+        """Like `write`, for a table whose building takes time itself and should not hold up the others."""
+        entry = self.tables[table] = {"format": fmt}
+
+        def write() -> None:
+            df = build()
+            entry["schema"] = df.schema.jsonValue()
+            write_table(df, f"{self.path}/{table}", fmt, partition_by)
+
+        self._writes[table] = self._pool.submit(inheritable_thread_target(self.spark)(write))
 
     def write_text(self, file_name: str, text: str) -> None:
         """Add a small text file."""
