@@ -90,9 +90,10 @@ def drop_contaminated(
 def cut_passages(docs: DataFrame, hits: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns, with every hit word and the separators after it cut out of the text.
 
-    Texts without a hit, null ones included, are unchanged.
+    Texts without a hit, null ones included, are unchanged, and take no part in the join to the hits.
     """
-    packed = docs.select(F.struct("*").alias("doc"), row_key(id_col, text_col).alias("key"))
+    clean, hit = (filter_by_keys(docs, hits.select("key"), how, id_col, text_col) for how in ("anti", "semi"))
+    packed = hit.select(F.struct("*").alias("doc"), row_key(id_col, text_col).alias("key"))
     text = F.col("doc")[text_col]
 
     def without_hits(pieces: Column) -> Column:
@@ -101,9 +102,8 @@ def cut_passages(docs: DataFrame, hits: DataFrame, id_col: str = "doc_id", text_
 
     lead = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
     rest = once(F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0), without_hits)
-    cut = F.when(F.col("positions").isNull(), text).otherwise(F.concat(lead, rest))
-    joined = packed.join(hits.select("key", "positions"), "key", "left")
-    return joined.select(F.col("doc").withField(text_col, cut).alias("doc")).select("doc.*")
+    cut = F.col("doc").withField(text_col, F.concat(lead, rest)).alias("doc")
+    return clean.union(packed.join(hits.select("key", "positions"), "key").select(cut).select("doc.*"))
 
 
 def _is_contaminated(n_hit: Column, min_percent: float) -> Column:
