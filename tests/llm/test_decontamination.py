@@ -61,6 +61,15 @@ def test_odd_rows_and_items_in_one_shard_or_several(spark, max_broadcast_bytes):
     assert_same_rows(report, list(plain_report(rows, items)))
 
 
+def test_items_of_every_length_that_share_their_first_words(spark):
+    words = QUESTION.split()
+    items = [(n, " ".join(words[:n])) for n in range(1, 15)] + [(20 + n, " ".join(words[5 : 5 + n])) for n in (2, 6)]
+    rows = [(n, " ".join(words[:n])) for n in range(15)] + [(20 + n, " ".join(words[n:])) for n in range(15)]
+    rows += [(40 + n, " ".join([*words[1:n], "other", *words[n + 1 :]])) for n in range(1, 14)]
+    report = contamination_report(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(report, list(plain_report(rows, items)))
+
+
 def test_a_twentieth_is_enough_to_drop_a_document(spark):
     rows = [(20, f"{QUESTION} {prose(14 * 19, 1)}"), (21, f"{QUESTION} {prose(14 * 19 + 1, 1)}"), (None, QUESTION)]
     docs = with_clashes(documents(spark, ODD_ROWS + rows))

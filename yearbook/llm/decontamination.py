@@ -2,6 +2,8 @@
 
 The hashes of the benchmark's word windows are broadcast as a set. Every window of every document is hashed and
 looked up in the scan itself, and the few that hit are compared word for word. Only verified hits are shuffled.
+Short items are looked up by their *anchor*, the first word or the first three, so a place in a text is hashed at
+most three times however many lengths the items have.
 
 Words are runs of ASCII digits, ASCII letters (lower-cased) and non-ASCII characters. An item with fewer words
 than a window is one window; a null or wordless item has none. Repeated items count once, and an item with a
@@ -31,6 +33,8 @@ _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
 _SEPARATOR_CHARACTERS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 _BYTES_PER_ENTRY = 96
+_ANCHOR_WORDS = 3
+_WINDOW_FITS = "start + length - 1 <= size(words)"
 
 
 def find_hits(
@@ -67,7 +71,7 @@ def contamination_report(
     """
     # Every row has the empty window exactly once, which brings clean documents through the same scan.
     no_words = docs.sparkSession.sql("SELECT string(NULL) AS item_id, cast(array() AS array<string>) AS words")
-    windows = _item_windows(benchmark, window_words).union(_entries(_windows(no_words, F.array(F.lit(0)))))
+    windows = _item_windows(benchmark, window_words).union(_entries(no_words, window_words))
     n_hit = F.size("positions").cast("bigint")
     scanned = _scan(docs, windows, max_broadcast_bytes, id_col, text_col)
     rows = scanned.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
@@ -114,9 +118,9 @@ def _scan(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int, id_col:
     """The columns of `find_hits`, and `n_rows`: how often the empty window was hit."""
     windows = scratch_table(windows)
     entry_bytes = F.octet_length("passage") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + _BYTES_PER_ENTRY
-    n_bytes, lengths = windows.agg(F.sum(entry_bytes), F.sort_array(F.collect_set("length"))).first()
+    n_bytes, anchors = windows.agg(F.sum(entry_bytes), F.sort_array(F.collect_set("anchor"))).first()
     n_shards = math.ceil((n_bytes or 1) / max_broadcast_bytes)
-    scanned = _windows(docs.select(row_key(id_col, text_col).alias("key"), _words(text_col)), F.lit(lengths))
+    scanned = _anchors(docs.select(row_key(id_col, text_col).alias("key"), _words(text_col)), F.lit(anchors))
     shard_of_entry = F.pmod(F.xxhash64("hash", "item_id"), F.lit(n_shards))
     shards = (windows.where(shard_of_entry == shard) for shard in range(n_shards))
     hits = reduce(DataFrame.union, [scratch_table(_verified_hits(scanned, shard)) for shard in shards])
@@ -135,15 +139,15 @@ def _words(text_col: str) -> Column:
     return F.array_remove(F.split(spaced, " "), "").alias("words")
 
 
-def _windows(texts: DataFrame, lengths: Column) -> DataFrame:
-    """A row `(start, length, hash)` per window of `words`. Generated code shares the arrays between these rows."""
-    length, n_words = F.col("length"), F.size("words")
+def _anchors(texts: DataFrame, sizes: Column) -> DataFrame:
+    """A row `(start, anchor, hash)` per run of `anchor` words. Generated code shares the arrays between these rows."""
+    anchor, n_words = F.col("anchor"), F.size("words")
     return (
         texts.withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(word)))
-        .withColumn("length", F.explode(lengths.cast("array<int>")))
-        .where(length <= n_words)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.when(length > 0, n_words - length + 1).otherwise(1))))
-        .withColumn("hash", F.xxhash64(F.slice("word_hashes", "start", "length")))
+        .withColumn("anchor", F.explode(sizes.cast("array<int>")))
+        .where(anchor <= n_words)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.when(anchor > 0, n_words - anchor + 1).otherwise(1))))
+        .withColumn("hash", F.xxhash64(F.slice("word_hashes", "start", "anchor")))
     )
 
 
@@ -153,20 +157,26 @@ def _passage() -> Column:
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), _words("text")).where(F.size("words") > 0)
-    return _entries(_windows(items, F.array(F.least(F.size("words"), F.lit(window_words))))).distinct()
+    return _entries(items, window_words).distinct()
 
 
-def _entries(windows: DataFrame) -> DataFrame:
-    return windows.select("hash", _passage(), "length", "item_id")
+def _entries(items: DataFrame, window_words: int) -> DataFrame:
+    """Each window of `items(item_id, words)` under the hash of its anchor. A full window is its own anchor."""
+    length = F.col("length")
+    short_anchor = F.when(length >= _ANCHOR_WORDS, _ANCHOR_WORDS).otherwise(F.least(length, F.lit(1)))
+    sized = items.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
+    windows = _anchors(sized, F.array(F.when(length == window_words, length).otherwise(short_anchor)))
+    return windows.where(_WINDOW_FITS).select("hash", "anchor", _passage(), "length", "item_id")
 
 
 def _verified_hits(scanned: DataFrame, shard: DataFrame) -> DataFrame:
-    suspects = scanned.join(F.broadcast(shard.select("hash")), "hash", "semi")
+    lengths = shard.select("hash", "length").distinct()
+    suspects = scanned.join(F.broadcast(lengths), "hash").where("anchor <= length").where(_WINDOW_FITS)
     passages = suspects.select("key", F.size("words").cast("bigint").alias("n_words"), "start", _passage())
     spans = F.collect_set(F.expr("if(length > 0, struct(start, start + length - 1 AS end), NULL)"))
     positions = F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end))))
     return (
-        passages.join(F.broadcast(shard.drop("hash")), "passage")
+        passages.join(F.broadcast(shard.drop("hash", "anchor")), "passage")
         .groupBy("key", "n_words")
         .agg(
             positions.alias("positions"),
