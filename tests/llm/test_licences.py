@@ -60,7 +60,7 @@ def test_a_catalogue_from_files_works_as_texts_and_as_digests(spark, data):
     (data / "Blank.txt").write_text("")
     catalogue = catalogue_from_files(spark, str(data), {"Tea 1.0+": "permissive"})
     digests = catalogue.select("licence", "category", canonical_digest("text").alias("digest"))
-    texts = ["BRING TEA", "Bring tea. End of terms and conditions. How to brew it.", "bring cake", "How to brew it.", ""]
+    texts = ["BRING TEA", "Bring tea. End of terms and conditions. How to brew it.", "bring cake", "How to brew", ""]
     tea, cake = (["Tea 1.0+"], ["Tea 1.0+"], "permissive"), (["Cake"], ["Cake"], "unknown")
     assert scan(spark, texts, catalogue) == scan(spark, texts, digests) == [tea, tea, cake, *[([], [], None)] * 2]
 
