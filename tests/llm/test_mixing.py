@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, assert_runs_no_python, documents, prose, stored_rows, with_clashes
 from tests.support import data_folder, frame, physical_plan, rows_of
+from yearbook import limits
 from yearbook.llm import jobs, mixing
 from yearbook.llm.domains import fit_domains
 from yearbook.llm.mixing import Targets, flattened_weights, mix, mixing_rates
@@ -77,6 +78,30 @@ def test_the_mixture_holds_the_drawn_copies_however_it_is_partitioned(corpus, cl
     assert drawn == pytest.approx(n_tokens, rel=0.05)
 
 
+def test_each_of_a_thousand_sources_gets_the_root_of_its_size(spark, classifier):
+    sources = ["hot"] * 500 + [f"small{i}" for i in range(999)]
+    docs = frame(spark, DOCUMENTS, [(i, "ba de ki", None, source, None) for i, source in enumerate(sources)])
+    _, by_source = expected_tokens(mixing_rates(docs, classifier, Targets({}, flattened_weights(docs))).collect())
+    unit = 3 * len(sources) / (500**0.5 + 999)
+    assert by_source == pytest.approx({name: unit * size**0.5 for name, size in Counter(sources).items()}, rel=0.005)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+def test_the_mixture_is_the_same_with_sources_broadcast_or_salted(corpus, classifier, monkeypatch, broadcast_limit):
+    targets = Targets({"law": 2, "code": 1, "news": 1}, {"hot": 1, "a": 1})
+    inlined = rows_of(mix(corpus, classifier, targets).drop("rate"))
+    monkeypatch.setattr(mixing, "_MAX_INLINED_SOURCES", 0)
+    monkeypatch.setattr(mixing, "_STEPS_BETWEEN_SAVES", 2)
+    monkeypatch.setattr(limits, "MAX_BROADCAST_ROWS", broadcast_limit)
+    assert rows_of(mix(corpus, classifier, targets).drop("rate")) == inlined
+
+
+def test_a_table_of_weights_cannot_hold_a_negative_one(spark, corpus, classifier):
+    weights = frame(spark, "source string, weight double", [("hot", 1.0), ("a", -1.0)])
+    with pytest.raises(ValueError, match="negative"):
+        mixing_rates(corpus, classifier, Targets({}, weights))
+
+
 def test_the_job_reaches_its_weights_and_knows_the_languages(spark):
     rows = jobs.mixture_rates(spark, data_folder("sf0.01")).collect()
     n_tokens = sum(row.n_tokens for row in rows)

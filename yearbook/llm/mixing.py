@@ -4,7 +4,8 @@ A classifier gives each document its posteriors over the domains; its source is
 Every document gets a sampling rate, and the expected tokens of a domain or source are the sum of
 `rate * tokens * membership`. The rates minimise the squared misses of the targets, each relative to the tokens
 available, by projected gradient descent: a step is one aggregate over a narrow table, after which every rate
-moves against its gradient and is clipped to its bounds. Only built-in functions run on the executors.
+moves against its gradient and is clipped to its bounds. The sources' sizes, targets and gradient terms stay in
+a table, so there can be any number of them. Only built-in functions run on the executors.
 """
 
 from __future__ import annotations
@@ -13,15 +14,18 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook import limits
 from yearbook.functions.values import computed_once
 from yearbook.llm.domains import DomainClassifier
 from yearbook.llm.expressions import double_array
-from yearbook.llm.rows import uniform_draw
+from yearbook.llm.rows import salted_lookup, uniform_draw
 from yearbook.storage.workspace import scratch_table
 
 logger = logging.getLogger(__name__)
@@ -32,6 +36,8 @@ _SAFE_STEP = 0.5
 _TOLERANCE = 5e-4
 _STEPS_BETWEEN_SAVES = 16
 _NOTABLE_MISS = 0.01
+# A constant map is searched entry by entry, so more sources than this are joined instead.
+_MAX_INLINED_SOURCES = 64
 
 
 @dataclass(frozen=True)
@@ -39,28 +45,25 @@ class Targets:
     """What the mixture should consist of. Weights are relative, and those of absent names go to the others.
 
     A domain without a weight is not wanted. Sources without a weight, and the null source, together keep the
-    share that they have. The budget defaults to the size of the corpus.
+    share that they have. `sources` may be a table of `source` and `weight`, in which repeated sources add up.
+    The budget defaults to the size of the corpus.
     """
 
     domains: Mapping[str, float]
-    sources: Mapping[str, float] = field(default_factory=dict)
+    sources: Mapping[str, float] | DataFrame = field(default_factory=dict)
     token_budget: float | None = None
     max_rate: float = math.inf
 
     def __post_init__(self) -> None:
-        if min([*self.domains.values(), *self.sources.values(), self.token_budget or 0, self.max_rate]) < 0:
+        source_weights = () if isinstance(self.sources, DataFrame) else self.sources.values()
+        if min([*self.domains.values(), *source_weights, self.token_budget or 0, self.max_rate]) < 0:
             raise ValueError("Weights, the budget and the highest rate cannot be negative.")
 
 
-def flattened_weights(
-    docs: DataFrame, exponent: float = 0.5, n_sources: int = 100, source_col: str = "source"
-) -> dict[str, float]:
-    """Weights that tone down the `n_sources` largest sources: their document counts raised to `exponent`.
-
-    Names break ties. The remaining sources lose nothing: `Targets` lets them keep their joint share.
-    """
+def flattened_weights(docs: DataFrame, exponent: float = 0.5, source_col: str = "source") -> DataFrame:
+    """Every `source` but null, with a `weight` that tones down large ones: its document count raised to `exponent`."""
     sizes = docs.select(F.col(source_col).cast("string").alias("source")).dropna().groupBy("source").count()
-    return {source: size**exponent for source, size in sizes.orderBy(F.desc("count"), "source").take(n_sources)}
+    return sizes.select("source", (F.col("count") ** exponent).alias("weight"))
 
 
 def mixing_rates(
@@ -80,9 +83,9 @@ def mixing_rates(
     give the closest mixture and a warning in the log. If no wanted domain occurs, domains keep their shares.
     A long text weighs with all its tokens, and rows with equal memberships get equal rates.
     """
-    members = _members(docs, classifier, targets, seed, id_col, text_col, source_col)
+    members = _members(docs, classifier, seed, id_col, text_col, source_col)
     narrow = scratch_table(members.withColumn("doc", F.struct(F.col("doc")[id_col], F.col("doc")[source_col])))
-    rated = narrow.withColumn("rate", _fit_rate(narrow, classifier.domains, targets))
+    rated = _with_rate(narrow, narrow, classifier.domains, targets)
     posteriors = F.map_from_arrays(F.lit(list(classifier.domains)), "posteriors")
     result = rated.select("doc.*", "n_tokens", posteriors, "rate", _n_copies())
     return result.toDF(id_col, source_col, "n_tokens", "posteriors", "rate", "n_copies")
@@ -100,105 +103,164 @@ def mix(
     """The mixture itself: each row `n_copies` times (see `mixing_rates`), with `rate` and `copy` (from 1).
 
     These two replace input columns of the same names. Texts are classified again instead of being joined to
-    their rates, so they are never shuffled.
+    their rates, so they are shuffled only if there are too many sources to broadcast.
     """
-    members = _members(docs, classifier, targets, seed, id_col, text_col, source_col)
-    rate = _fit_rate(scratch_table(members.drop("doc", "draw")), classifier.domains, targets)
-    rated = members.withColumn("rate", rate)
+    members = _members(docs, classifier, seed, id_col, text_col, source_col)
+    rated = _with_rate(members, scratch_table(members.drop("doc")), classifier.domains, targets)
     copies = rated.select("doc", F.posexplode(F.array_repeat("rate", _n_copies().cast("int"))).alias("place", "rate"))
     labelled = F.col("doc").withField("rate", F.col("rate")).withField("copy", F.col("place") + 1)
     return copies.select(labelled.alias("doc")).select("doc.*")
 
 
 def _members(
-    docs: DataFrame,
-    classifier: DomainClassifier,
-    targets: Targets,
-    seed: int,
-    id_col: str,
-    text_col: str,
-    source_col: str,
+    docs: DataFrame, classifier: DomainClassifier, seed: int, id_col: str, text_col: str, source_col: str
 ) -> DataFrame:
-    """Each row as `doc`, beside its memberships. `group` is the place of its source in the targets, or 0."""
-    place = F.array_position(F.lit(list(targets.sources)).cast("array<string>"), F.col(source_col).cast("string"))
+    """Each row as `doc`, beside its memberships."""
     classified = docs.select(
         F.struct("*").alias("doc"),
-        F.coalesce(place, F.lit(0)).cast("int").alias("group"),
+        F.col(source_col).cast("string").alias("source"),
         uniform_draw(id_col, text_col, F.lit(seed)).alias("draw"),
         computed_once(classifier.classify(text_col)).alias("classified"),
     )
-    return classified.select("doc", "group", "draw", "classified.*")
+    return classified.select("doc", "source", "draw", "classified.*")
 
 
 def _n_copies() -> Column:
     return F.floor(F.col("rate") + F.col("draw"))
 
 
-def _fit_rate(members: DataFrame, domains: Sequence[str], targets: Targets) -> Column:
-    """The fitted rate, as an expression that replays the descent from a row's `posteriors` and `group`."""
-    n_domains, n_groups = len(domains), len(targets.sources) + 1
-    available, _ = _totals(members, F.lit(1.0), F.lit(1.0), n_domains, n_groups)
-    n_tokens = available[n_domains:].sum()
+def _with_rate(rows: DataFrame, members: DataFrame, domains: Sequence[str], targets: Targets) -> DataFrame:
+    """Fit the narrow `members`, and add `rate` to `rows` by replaying the descent from `posteriors` and `source`.
+
+    Arrays have an entry for each domain, and a last one for the pool of sources without a weight. Every other
+    source has a row in `sources`, whose `steps` are its own terms of the steps since the last save.
+    """
+    n_domains, total = len(domains), F.col("total")
+    sizes = _totals(members, F.lit(1.0), F.lit(1.0), n_domains, _source_weights(members.sparkSession, targets))
+    weight = F.when(total > 0, F.col("weight"))
+    available, (n_tokens, n_sources, weight_sum, lowest_weight) = _sum_up(
+        sizes, n_domains, F.sum(total), F.count(weight), F.sum(weight), F.min("lowest_weight")
+    )
+    if lowest_weight < 0:
+        raise ValueError("Weights cannot be negative.")
     if n_tokens == 0:
-        return F.lit(min(1.0, targets.max_rate)).cast("double")
-    wanted = _wanted_tokens(available, domains, targets)
+        return rows.withColumn("rate", F.lit(min(1.0, targets.max_rate)).cast("double"))
+    scale = 1.0 if targets.token_budget is None else targets.token_budget / n_tokens
+    wanted = scale * _wanted_tokens(available, domains, targets)
     importance = np.where(available >= 1, 1 / np.maximum(available, 1), 0.0)
-    mean_rate = float(min(wanted[n_domains:].sum() / n_tokens, targets.max_rate))
+    mean_rate = float(min(scale, targets.max_rate))
+    share = weight * float((n_tokens - available[-1]) / weight_sum) if weight_sum else total
+    no_steps = F.array().cast("array<double>")
+    sources = sizes.where(weight.isNotNull()).withColumns(
+        {"available": total, "wanted": scale * share, "total": mean_rate * total, "steps": no_steps}
+    )
+    excess = total - F.col("wanted")
+    measures = (
+        F.sum("squared_move"),
+        F.sum(excess**2 / F.col("available")),
+        F.sum((total - F.col("previous")) ** 2 / F.col("available")),
+        F.max(F.abs(excess)),
+    )
 
-    def replay(start: Column, some_steps: list[np.ndarray]) -> Column:
-        return _replay(start, some_steps, n_domains, targets.max_rate)
+    def replay(start: Column, some_steps: list[np.ndarray], first: int = 0) -> Column:
+        return _replay(start, some_steps, first, n_domains, targets.max_rate)
 
     steps, n_saved, saved, step_size, totals = [], 0, F.lit(mean_rate), _SAFE_STEP, mean_rate * available
+    saved_sources, loss = [], math.inf
     while True:
         step = step_size * importance * (totals - wanted)
-        current = members.withColumn("before", replay(saved, steps[n_saved:]))
-        after = replay(F.col("before"), [step])
-        new_totals, squared_move = _totals(current, F.col("before"), after, n_domains, n_groups)
-        if step_size > _SAFE_STEP and importance @ (new_totals - wanted) ** 2 >= importance @ (totals - wanted) ** 2:
+        own_steps = F.array_append("steps", float(step_size) * excess / F.col("available")).alias("steps")
+        trial = sources.select("source", "weight", "available", "wanted", total.alias("previous"), own_steps)
+        recent = steps[n_saved:]
+        current = _with_steps(members, trial, n_sources, len(recent) + 1).withColumn("before", replay(saved, recent))
+        after = replay(F.col("before"), [step], len(recent))
+        moved = _totals(current, F.col("before"), after, n_domains, trial)
+        new_totals, (squared_move, source_loss, source_curvature, source_miss) = _sum_up(moved, n_domains, *measures)
+        new_loss = importance @ (new_totals - wanted) ** 2 + source_loss
+        if step_size > _SAFE_STEP and new_loss >= loss:
             step_size = max(_SAFE_STEP, step_size / 4)
             continue
-        curvature, totals = importance @ (new_totals - totals) ** 2, new_totals
+        curvature = importance @ (new_totals - totals) ** 2 + source_curvature
+        sources, totals, loss = moved.where(F.col("weight").isNotNull()), new_totals, new_loss
         steps.append(step)
         if math.sqrt(curvature / n_tokens) <= _TOLERANCE * mean_rate:
             break
         # The Barzilai-Borwein step size, which is what makes overlapping domains converge in few steps.
         step_size = max(_SAFE_STEP, squared_move / curvature)
         if len(steps) - n_saved == _STEPS_BETWEEN_SAVES:
-            members = scratch_table(current.select("group", "n_tokens", "posteriors", after.alias("saved")))
-            n_saved, saved = len(steps), F.col("saved")
-    if (miss := np.abs(totals - wanted).max() / max(wanted[n_domains:].sum(), 1)) > _NOTABLE_MISS:
+            members = scratch_table(current.select("source", "draw", "n_tokens", "posteriors", after.alias("saved")))
+            saved_sources.append(sources)
+            n_saved, saved, sources = len(steps), F.col("saved"), sources.withColumn("steps", no_steps)
+    if (miss := max(np.abs(totals - wanted).max(), source_miss) / max(scale * n_tokens, 1)) > _NOTABLE_MISS:
         logger.warning("The targets cannot all be met: the worst miss is %.1f%% of the budget.", 100 * miss)
-    return F.when(F.col("n_tokens") > 0, replay(F.lit(mean_rate), steps)).otherwise(mean_rate)
+    rate = F.when(F.col("n_tokens") > 0, replay(F.lit(mean_rate), steps)).otherwise(mean_rate)
+    history = reduce(_chain_steps, [*saved_sources, sources])
+    return _with_steps(rows, history, n_sources, len(steps)).withColumn("rate", rate)
 
 
-def _replay(start: Column, steps: list[np.ndarray], n_domains: int, max_rate: float) -> Column:
+def _source_weights(spark: SparkSession, targets: Targets) -> DataFrame:
+    """One row per source that the targets name, with its `weight` and the `lowest_weight` that went into it."""
+    given = targets.sources
+    if not isinstance(given, DataFrame):
+        columns = {"source": pa.array(list(given), pa.string()), "weight": pa.array(list(given.values()), pa.float64())}
+        given = spark.createDataFrame(pa.table(columns))
+    weight = F.col("weight").cast("double")
+    by_source = given.groupBy(F.col("source").cast("string").alias("source"))
+    return by_source.agg(F.sum(weight).alias("weight"), F.min(weight).alias("lowest_weight"))
+
+
+def _with_steps(rows: DataFrame, sources: DataFrame, n_sources: int, n_steps: int) -> DataFrame:
+    """Add the `steps` of each row's source, or null in the pool, whatever share of the rows one source has."""
+    table = sources.select("source", "steps")
+    if n_sources <= _MAX_INLINED_SOURCES:
+        entries = [part for source, steps in table.collect() for part in (F.lit(source), double_array(steps))]
+        inlined = F.create_map(*entries).cast("map<string, array<double>>")
+        return rows.withColumn("steps", F.try_element_at(inlined, "source"))
+    # The limit is meant for narrow rows, so a long history counts as several.
+    if n_sources * math.ceil(n_steps / _STEPS_BETWEEN_SAVES) <= limits.MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), "source", "left")
+    return salted_lookup(rows, table, "source", "draw")
+
+
+def _chain_steps(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    joined = earlier.join(later.select("source", F.col("steps").alias("later_steps")), "source")
+    return joined.select("source", F.concat("steps", "later_steps").alias("steps"))
+
+
+def _replay(start: Column, steps: list[np.ndarray], first: int, n_domains: int, max_rate: float) -> Column:
+    """The rate after `steps`, whose terms for the row's source begin at place `first` of its column `steps`."""
+
     def descend(rate: Column, step: Column) -> Column:
-        gradient = sum((F.col("posteriors")[k] * step[k] for k in range(n_domains)), step[F.col("group") + n_domains])
+        of_source = F.coalesce(F.col("steps")[step[n_domains + 1].cast("int")], step[n_domains])
+        gradient = sum((F.col("posteriors")[k] * step[k] for k in range(n_domains)), of_source)
         return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
 
-    return F.aggregate(F.array(*map(double_array, steps)), start, descend) if steps else start
+    placed = [double_array([*step, place]) for place, step in enumerate(steps, first)]
+    return F.aggregate(F.array(*placed), start, descend) if steps else start
 
 
-def _totals(
-    members: DataFrame, before: Column, after: Column, n_domains: int, n_groups: int
-) -> tuple[np.ndarray, float]:
-    """The expected tokens of each domain and then each group at the rates `after`, and how far the rates moved."""
+def _totals(members: DataFrame, before: Column, after: Column, n_domains: int, sources: DataFrame) -> DataFrame:
+    """Each source's expected tokens at the rates `after` and how far its rates moved, beside its row of `sources`."""
     rated = members.withColumn("after", after)
     tokens = F.col("n_tokens") * F.col("after")
-    sums = [F.sum(tokens * F.col("posteriors")[k]) for k in range(n_domains)]
-    table = np.zeros((n_groups, n_domains + 1))
-    squared_move = F.sum(F.col("n_tokens") * (F.col("after") - before) ** 2)
-    for group, *values in rated.groupBy("group").agg(*sums, squared_move).collect():
-        table[group] = values
-    return np.concatenate([table[:, :-1].sum(axis=0), table[:, :-1].sum(axis=1)]), table[:, -1].sum()
+    sums = rated.groupBy("source").agg(
+        F.array(*(F.sum(tokens * F.col("posteriors")[k]) for k in range(n_domains))).alias("by_domain"),
+        F.sum(tokens).alias("total"),
+        F.sum(F.col("n_tokens") * (F.col("after") - before) ** 2).alias("squared_move"),
+    )
+    return scratch_table(sums.join(sources, "source", "left"))
+
+
+def _sum_up(totals: DataFrame, n_domains: int, *measures: Column) -> tuple[np.ndarray, list[float]]:
+    """The expected tokens of each domain and then of the pool, and further aggregates. Null counts as 0."""
+    by_domain = [F.sum(F.col("by_domain")[k]) for k in range(n_domains)]
+    pooled = F.sum(F.when(F.col("weight").isNull(), F.col("total")))
+    values = [value or 0 for value in totals.agg(*by_domain, pooled, *measures).first()]
+    return np.array(values[: n_domains + 1], float), values[n_domains + 1 :]
 
 
 def _wanted_tokens(available: np.ndarray, domains: Sequence[str], targets: Targets) -> np.ndarray:
-    def share_out(tokens: np.ndarray, weights: list[float]) -> np.ndarray:
-        present = np.where(tokens >= 1, weights, 0.0)
-        return tokens.sum() * present / present.sum() if present.any() else tokens
-
-    by_domain, unnamed, by_source = np.split(available, [len(domains), len(domains) + 1])
-    domain_weights = [targets.domains.get(domain, 0.0) for domain in domains]
-    wanted = [share_out(by_domain, domain_weights), unnamed, share_out(by_source, list(targets.sources.values()))]
-    return np.concatenate(wanted) * (1.0 if targets.token_budget is None else targets.token_budget / by_domain.sum())
+    """What each domain and then the pool should have of the tokens available."""
+    by_domain, pooled = available[:-1], available[-1]
+    present = np.where(by_domain >= 1, [targets.domains.get(domain, 0.0) for domain in domains], 0.0)
+    return np.append(by_domain.sum() * present / present.sum() if present.any() else by_domain, pooled)
