@@ -113,6 +113,16 @@ def test_the_job_reaches_its_weights_and_knows_the_languages(spark):
     assert np.mean([guesses[i] == languages[i] for i in languages.keys() - labelled]) > 0.95
 
 
+def test_the_job_repeats_a_rare_language_until_it_has_its_weight(spark):
+    sizes = {"en": 52, "de": 20, "fr": 20, "es": 2, jobs.LOW_QUALITY: 6}
+    labelled = [(f"{domain} " * 100, domain) for domain, size in sizes.items() for _ in range(size)]
+    docs = frame(spark, DOCUMENTS, [(i, text, None, "web", None) for i, (text, _) in enumerate(labelled)])
+    rows = mixing_rates(docs, fit_domains(frame(spark, LABELLED, labelled)), jobs.mixture_targets(docs)).collect()
+    n_tokens = sum(row.n_tokens for row in rows)
+    shares = {domain: tokens / n_tokens for domain, tokens in expected_tokens(rows)[0].items()}
+    assert shares == pytest.approx(jobs.DOMAIN_WEIGHTS, abs=0.003)
+
+
 def test_odd_rows(spark, classifier):
     docs, targets = with_clashes(documents(spark, ODD_ROWS)), Targets({"unheard of": 1})
     rates = mixing_rates(docs, classifier, targets).select("doc_id", "n_tokens", "rate", "n_copies")

@@ -20,7 +20,6 @@ from yearbook.sources.tables import load_table
 LOW_QUALITY = "low_quality"
 # Shares of the mixture's tokens: good prose by language, and a little of everything else.
 DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.18, "fr": 0.18, "es": 0.15, LOW_QUALITY: 0.04}
-MAX_EPOCHS = 4.0
 MAX_DOMAIN_LABELS = 20_000
 URL_RULES = (
     {"verdict": "allow", "host": "org", "path": "/"},
@@ -117,7 +116,7 @@ def domain_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_
 
 def mixture_targets(docs: DataFrame) -> mixing.Targets:
     """As many tokens as the corpus has, with each source weighted by the root of its size."""
-    return mixing.Targets(DOMAIN_WEIGHTS, mixing.flattened_weights(docs), max_rate=MAX_EPOCHS)
+    return mixing.Targets(DOMAIN_WEIGHTS, mixing.flattened_weights(docs))
 
 
 def _is_held_out() -> Column:
