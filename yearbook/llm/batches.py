@@ -52,7 +52,8 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Split at white space. Work that depends only on a word's spelling can then be done once per spelling."""
-    lists = pc.utf8_split_whitespace(texts)
+    # Arrow reads one byte past white space that ends a text, and keeps the white space if that byte is not UTF-8.
+    lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
     words = lists.flatten()
     filled = pc.not_equal(words, "")
     encoded = words.filter(filled).dictionary_encode()
