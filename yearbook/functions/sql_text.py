@@ -6,6 +6,9 @@ reaches the JVM in one call instead of one call per node.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 
@@ -24,6 +27,11 @@ def literal(value: str | float | list | tuple) -> str:
     return f"double('{float(value)!r}')"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """A constant array of any number of texts. It is one JSON string, so the plan does not grow a node for each."""
+    return f"from_json({literal(json.dumps(list(texts)))}, 'array<string>')"
+
+
 def is_floating(field: StructField) -> bool:
     return isinstance(field.dataType, (DoubleType, FloatType))
 

@@ -13,6 +13,9 @@ from yearbook.operators.skew import group_limit
 from yearbook.standards import KEYS
 from yearbook.storage.workspace import materialize
 
+# A `monotonically_increasing_id` is a row's partition times this, plus its place in the partition.
+IDS_PER_PARTITION = 1 << 33
+
 
 def sort_rows(df: DataFrame, order: Sequence[Column | str] = KEYS) -> DataFrame:
     """Sort a table, by default by entity and year.
@@ -47,6 +50,28 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return placed.withColumn(name, place).drop(*marks)
 
 
+def place_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's `place` in its group by `order`, from 0, and the `group_size`. Groups may be null.
+
+    One range sort lines all groups up. A group inside one partition is numbered by a window. A group that spans
+    partitions, however large, is numbered where it lies, from a few offsets per partition; there is no join.
+    """
+    placed = materialize(sort_rows(df, [*map(quote, group), *order]).withColumn("_id", F.monotonically_increasing_id()))
+    head_rows, head_start, head_size, tail_start, tail_size = map(_of_own_partition, _spanning_groups(placed, group))
+    row, columns = f"(_id % {IDS_PER_PARTITION})", list(map(quote, df.columns))
+    in_head, spans = f"{row} < {head_rows}", f"{row} < {head_rows} OR {row} >= {tail_start}"
+    window = f"OVER (PARTITION BY {', '.join(map(quote, group))})"
+    contained = placed.where(f"NOT ({spans})").selectExpr(
+        *columns, f"_id - min(_id) {window} AS place", f"count(1) {window} AS group_size"
+    )
+    spanning = placed.where(spans).selectExpr(
+        *columns,
+        f"if({in_head}, {row} + {head_start}, {row} - {tail_start}) AS place",
+        f"if({in_head}, {head_size}, {tail_size}) AS group_size",
+    )
+    return contained.union(spanning)
+
+
 def rank_descending(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add `rank`, 1 plus the number of larger values in the row's group, and `group_size`.
 
@@ -78,3 +103,37 @@ def rank_descending(df: DataFrame, group: Sequence[str], value: str) -> DataFram
         .withColumn("rank", F.coalesce("_early_start", start_in_block) - F.col("_group_start") + 1)
         .selectExpr(*map(quote, df.columns), "rank", "group_size")
     )
+
+
+def _spanning_groups(placed: DataFrame, group: Sequence[str]) -> list[tuple[int, ...]]:
+    """Five numbers for each sorted partition, as five lists.
+
+    Its *head* is the end of a group that began earlier: how many rows it has, the place of the first, and the
+    group's size. Its *tail* begins a group that goes on: the row where it starts, and that group's size.
+    """
+    part = F.expr(f"_id div {IDS_PER_PARTITION}")
+    extent = [F.min("_id").alias("_first"), F.max("_id").alias("_last"), F.count("*").alias("_size")]
+    groups, parts = (
+        placed.groupBy(*keys).agg(*extent).select("_first", "_last", "_size") for keys in (map(quote, group), [part])
+    )
+    spanning = groups.where(f"_first div {IDS_PER_PARTITION} < _last div {IDS_PER_PARTITION}")
+    # Each of these groups crosses a border between partitions, so at most two rows per partition are collected.
+    extents = [
+        (*divmod(first, IDS_PER_PARTITION), last // IDS_PER_PARTITION, size)
+        for first, last, size in spanning.union(parts).collect()
+    ]
+    part_sizes = {first_part: size for first_part, _, last_part, size in extents if first_part == last_part}
+    heads = [(0, 0, 0)] * (max(part_sizes, default=0) + 1)
+    tails = [(IDS_PER_PARTITION, 0)] * len(heads)
+    for first_part, first_row, last_part, size in extents:
+        n_placed = part_sizes[first_part] - first_row
+        for later in range(first_part + 1, last_part + 1):
+            tails[first_part] = (first_row, size)
+            heads[later] = (size - n_placed, n_placed, size)
+            n_placed += part_sizes.get(later, 0)
+    return [*zip(*heads), *zip(*tails)]
+
+
+def _of_own_partition(numbers: Sequence[int]) -> str:
+    """SQL for the number of a row's partition. The list is one text, which Spark parses once."""
+    return f"cast(split('{','.join(map(str, numbers))}', ',') AS array<bigint>)[int(_id div {IDS_PER_PARTITION})]"
