@@ -1,7 +1,7 @@
 """The operators applied to a data folder, with the settings that the corpus is built with.
 
 The tables are `documents(doc_id, text, lang, source, n_chars)`, `labels(doc_id, quality, toxic)`,
-`benchmark(item_id, text)` and `pages(page_id, url)`.
+`benchmark(item_id, text)`, `pages(page_id, url)` and `embeddings(vec_id, embedding)`.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.llm import decontamination, licences, mixing, simhash, toxicity, url_filter
+from yearbook.llm import decontamination, licences, mixing, simhash, top_k, toxicity, url_filter
 from yearbook.llm.domains import DomainClassifier, fit_domains
 from yearbook.llm.pii import detector
 from yearbook.llm.pii.candidates import STRICT_KINDS
@@ -28,6 +28,9 @@ URL_RULES = (
     {"verdict": "allow", "host": "com", "path": "/fr/"},
     {"verdict": "block", "host": "com", "path": "/de/"},
 )
+QUANTIZING_SCALE = 64
+QUERY_SPACING = 20
+N_NEIGHBOURS = 20
 
 _N_FOLDS = 5
 
@@ -97,6 +100,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 other vectors with the largest inner products, exactly, after quantizing."""
+    quantized = top_k.quantize("embedding", QUANTIZING_SCALE).alias("embedding")
+    vectors = load_table(spark, data_dir, "embeddings").select("vec_id", quantized)
+    queries = vectors.where(F.col("vec_id") % QUERY_SPACING == 0)
+    found = top_k.top_inner_products(queries, vectors, N_NEIGHBOURS, skip_own_id=True)
+    return found.withColumnRenamed("item_id", "vec_id")
+
+
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus, for jobs that work through its texts."""
     return load_table(spark, data_dir, "documents", spread=True)
