@@ -8,7 +8,14 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_matches_definition, data_folder, setting
 
-JOBS = ["merge_sources", "query_panel_sql", "rank_entities", "export_panel_csv", "stream_decode_responses"]
+JOBS = [
+    "merge_sources",
+    "query_panel_sql",
+    "rank_entities",
+    "indicator_statistics",
+    "export_panel_csv",
+    "stream_decode_responses",
+]
 
 
 @contextmanager

@@ -76,4 +76,4 @@ def test_versions_read_the_log_once(spark):
 
 
 def test_statistics_gather_no_values(plan_of):
-    assert not re.search(r"collect_list\(if|percentile|SinglePartition", plan_of("summary_statistics"))
+    assert not re.search(r"collect_list\(if|percentile|SinglePartition|Join", plan_of("summary_statistics"))

@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_same_rows, at, frame, rows_of, setting
+from tests.support import INF, NAN, assert_same_rows, at, frame, physical_plan, rows_of, setting
 from yearbook import limits
 from yearbook.errors import TooLargeError
 from yearbook.operators.history import cell_versions
-from yearbook.operators.ordering import number_rows, rank_descending, sort_rows
+from yearbook.operators.ordering import number_rows, place_in_groups, rank_descending, sort_rows
 from yearbook.operators.quantiles import describe
 from yearbook.operators.skew import GROUP_LIMIT_SETTING, lookup_join, salted_join
 
@@ -80,6 +80,18 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
     assert number_rows(frame(spark, "v int", []), ["v"], "id").count() == 0
 
 
+def test_groups_inside_and_across_partitions_are_numbered_alike(spark):
+    draw = random.Random(5)
+    sizes = {None: 90, "a": 1, "b": 3, "hot": 400, **{f"small{n}": n for n in range(20)}}
+    groups = {name: sorted(draw.choices([7, 7, draw.random(), 9], k=size)) for name, size in sizes.items()}
+    table = frame(spark, "g string, v double", [(name, v) for name, values in groups.items() for v in values])
+    placed = place_in_groups(table.repartition(16), ["g"], ["v"])
+    assert_same_rows(placed, [(g, v, n, len(values)) for g, values in groups.items() for n, v in enumerate(values)])
+    assert largest_partition(placed.where("g = 'hot'").checkpoint()) < 200
+    assert "Join" not in physical_plan(placed)
+    assert place_in_groups(table.limit(0), ["g"], ["v"]).collect() == []
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 1_000])
 def test_ranks_hold_for_ties_that_span_many_tasks(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(limits, "MAX_BROADCAST_ROWS", broadcast_limit)

@@ -13,8 +13,9 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 
 def quote(name: str) -> str:
-    """A column name that may hold dots, spaces or backticks."""
-    return "`" + name.replace("`", "``") + "`"
+    """A column name that may hold dots, spaces, backticks, or what Spark would take for a ${variable}."""
+    quoted = "`" + name.replace("`", "``") + "`"
+    return f"IDENTIFIER({literal(quoted)})" if "${" in name else quoted
 
 
 def literal(value: str | float | list | tuple) -> str:
@@ -27,9 +28,14 @@ def literal(value: str | float | list | tuple) -> str:
     return f"double('{float(value)!r}')"
 
 
+def constant(value: list, kind: str) -> str:
+    """An array of any length. It is one JSON string, so the plan does not grow by a node for each element."""
+    return f"from_json({literal(json.dumps(value))}, '{kind}')"
+
+
 def text_array(texts: Iterable[str]) -> str:
-    """A constant array of any number of texts. It is one JSON string, so the plan does not grow a node for each."""
-    return f"from_json({literal(json.dumps(list(texts)))}, 'array<string>')"
+    """A `constant` array of texts."""
+    return constant(list(texts), "array<string>")
 
 
 def is_floating(field: StructField) -> bool:

@@ -1,43 +1,55 @@
 """Descriptive statistics with exact quartiles, for groups of any size.
 
-No group is ever gathered or sorted: a histogram tells which bucket holds each wanted rank, and that
-bucket alone is counted again more finely until one value is left. Only bucket counts are shuffled.
-That takes two or three passes over the values, and one more for each further factor of a million.
+One range sort gives every value its place in its group. A single aggregate then takes the moments and picks the
+values at the places next to each quartile. No group is gathered, and nothing is joined back to the values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.sql_text import finite, literal, quote
-from yearbook.limits import broadcast_if_small
-from yearbook.operators.reshape import melt
-from yearbook.storage.workspace import materialize
+from yearbook.functions.sql_text import quote, text_array
+from yearbook.functions.values import is_finite
+from yearbook.operators.ordering import place_in_groups
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 FIGURES = ("mean", "std", "min", *QUARTILES, "max")
 
-# The first buckets are each about 2% wide, whatever the range of the values. The logarithm of a
-# double is above -750, so the buckets are in the order of their values.
-_MAGNITUDE_BUCKET = "if(value = 0, 0, sign(value) * floor((ln(abs(value)) + 750) * 50))"
-_FINER_BUCKETS = 1 << 20
-_SUMMARY = ("n_values", "mean", "std", "min", "max")
-_SLOTS = range(2 * len(QUARTILES))
-
 
 def describe(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group and `column_name`, over the finite values: `n_values` and the `FIGURES`.
+    """`describe_values` per group and `column_name` of a wide table, columns without a value included."""
+    numbers = f"cast(array({', '.join(f'double({quote(name)})' for name in columns)}) AS array<double>)"
+    values = df.selectExpr(*map(quote, by), f"posexplode({numbers}) AS (_column, value)")
+    groups = df.selectExpr(*map(quote, by)).distinct() if by else df.sparkSession.range(0, 1, 1, 1)
+    expected = groups.selectExpr(*map(quote, by), f"posexplode(array_repeat(0, {len(columns)})) AS (_column, _)")
+    return describe_values(values, [*by, "_column"], expected).selectExpr(
+        *map(quote, by), f"{text_array(columns)}[_column] AS column_name", "n_values", *FIGURES
+    )
+
+
+def describe_values(values: DataFrame, by: Sequence[str], expected: DataFrame | None = None) -> DataFrame:
+    """Per group, over the finite numbers in the column `value`: `n_values` and the `FIGURES`.
 
-    `std` is the sample deviation, and quartiles are interpolated linearly. `df` is read once per pass.
+    `std` is the sample deviation, and quartiles are interpolated linearly. A group without such a number gets a row
+    only if it is in the table `expected`.
     """
-    values = melt(df, by, columns).withColumn("value", F.expr(finite("value")))
-    if not by:
-        names = f"explode(cast({literal(list(columns))} AS array<string>))"
-        values = values.union(df.sparkSession.range(0, 1, 1, 1).selectExpr(names, "double(NULL)"))
-    return _describe_by_counting(values, [*by, "column_name"])
+    keys = list(map(quote, by))
+    placed = place_in_groups(values.where(is_finite("value")).selectExpr(*keys, "value"), by, ["value"])
+    if expected is not None:
+        placed = placed.union(expected.selectExpr(*keys, "double(NULL)", "bigint(NULL)", "bigint(NULL)"))
+    is_constant = "min(value) = max(value)"
+    figures = [
+        "count(value) AS n_values",
+        f"if({is_constant}, min(value), sum(value / group_size)) AS mean",
+        f"if({is_constant} AND count(value) > 1, 0, stddev_samp(value)) AS std",
+        "min(value) AS min",
+        *(f"{_quantile(share)} AS {name}" for name, share in QUARTILES.items()),
+        "max(value) AS max",
+    ]
+    return placed.groupBy(*keys).agg(*map(F.expr, figures))
 
 
 def estimate_quartiles(values: DataFrame, by: Sequence[str], rank_error: float = 0.001) -> DataFrame:
@@ -49,98 +61,10 @@ def estimate_quartiles(values: DataFrame, by: Sequence[str], rank_error: float =
     )
 
 
-def _describe_by_counting(values: DataFrame, keys: list[str]) -> DataFrame:
-    """A *target* is a wanted rank: the value at `offset` among those from `lo` to `hi`. Its `slot` tells which."""
-    settled = [f"get(filter(targets, t -> t.slot = {slot} AND t.lo = t.hi), 0).lo AS at_{slot}" for slot in _SLOTS]
-    search = materialize(_summarize(values, keys))
-    found = search.selectExpr(*keys, *_SUMMARY, *settled)
-    while n_ranges := (ranges := _open_ranges(search, keys)).count():
-        search = materialize(_narrow_down(values, keys, broadcast_if_small(ranges, n_ranges)))
-        found = found.unionByName(search.selectExpr(*keys, *settled), allowMissingColumns=True)
-    merged = found.groupBy(*keys).agg(*(F.max(name).alias(name) for name in found.columns[len(keys) :]))
-    quartiles = [
-        f"{_interpolate(share, f'at_{2 * place}', f'at_{2 * place + 1}')} AS {name}"
-        for place, (name, share) in enumerate(QUARTILES.items())
-    ]
-    return merged.selectExpr(*keys, "n_values", "mean", "std", "min", *quartiles, "max")
-
-
-def _summarize(values: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per group: the `_SUMMARY`, and as `targets` the ranks just below and above each quartile."""
-    moments = [F.avg("value").alias("bucket_mean"), F.var_pop("value").alias("bucket_var")]
-    group = Window.partitionBy(*keys)
-    histogram = (
-        _histogram(values, keys, _MAGNITUDE_BUCKET, *moments)
-        .withColumn("n_values", F.sum("size").over(group))
-        .withColumn("mean", F.sum(F.expr("bucket_mean * try_divide(size, n_values)")).over(group))
-    )
-
-    def target_at(slot: int, rank: str) -> str:
-        fields = (f"max(if({_holds(rank)}, {value}, NULL)) AS {name}" for name, value in _target_within(rank).items())
-        return f"struct({slot} AS slot, {', '.join(fields)})"
-
-    ranks = [f"{side}({_position(share)})" for share in QUARTILES.values() for side in ("floor", "ceil")]
-    squares = "sum(size * (bucket_var + pow(bucket_mean - mean, 2)))"
-    return histogram.groupBy(*keys, "n_values").agg(
-        F.expr("if(min(lo) = max(hi), min(lo), max(mean)) AS mean"),
-        F.expr(f"sqrt(try_divide(if(min(lo) = max(hi), 0, {squares}), n_values - 1)) AS std"),
-        F.min("lo").alias("min"),
-        F.max("hi").alias("max"),
-        F.expr(f"array({', '.join(map(target_at, _SLOTS, ranks))}) AS targets"),
-    )
-
-
-def _open_ranges(search: DataFrame, keys: list[str]) -> DataFrame:
-    """The distinct ranges of a row's `targets` that still hold different values, with what is `wanted` of each."""
-    wanted = "transform(filter(targets, u -> u.lo = t.lo AND u.hi = t.hi), u -> struct(u.slot, u.offset))"
-    ranges = f"transform(filter(targets, t -> t.lo < t.hi), t -> struct(t.lo, t.hi, {wanted} AS wanted))"
-    return search.selectExpr(*keys, f"inline(array_distinct({ranges}))")
-
-
-def _narrow_down(values: DataFrame, keys: list[str], ranges: DataFrame) -> DataFrame:
-    """Cut each range into finer buckets, and keep those with a wanted rank, beside their `targets`."""
-    inside = _join(values, ranges, keys).where("value BETWEEN lo AND hi")
-    finer = _histogram(inside, [*keys, "wanted"], f"floor((value - lo) / (hi - lo) * {_FINER_BUCKETS})")
-    fields = ", ".join(f"{value} AS {name}" for name, value in _target_within("w.offset").items())
-    targets = f"transform(filter(wanted, w -> {_holds('w.offset')}), w -> struct(w.slot, {fields})) AS targets"
-    return finer.selectExpr(*keys, targets).where("size(targets) > 0")
-
-
-def _histogram(values: DataFrame, keys: list[str], bucket: str, *extras: Column) -> DataFrame:
-    """Per group and bucket: its `size`, its extremes `lo` and `hi`, and the number of values `before` it."""
-    buckets = values.groupBy(*keys, F.expr(bucket).alias("bucket")).agg(
-        F.count("value").alias("size"), F.min("value").alias("lo"), F.max("value").alias("hi"), *extras
+def _quantile(share: float) -> str:
+    """SQL for an aggregate that interpolates between the values at the two nearest places."""
+    below, above = (
+        f"max(if(place = {side}({share}D * (group_size - 1)), value, NULL))" for side in ("floor", "ceil")
     )
-    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return buckets.withColumn("before", F.sum("size").over(earlier) - F.col("size"))
-
-
-def _holds(rank: str) -> str:
-    return f"{rank} >= before AND {rank} < before + size"
-
-
-def _target_within(rank: str) -> dict[str, str]:
-    """SQL for a rank's target in the bucket that holds it. The first and the last there have found their value."""
-    return {
-        "offset": f"{rank} - before",
-        "lo": f"if({rank} = before + size - 1, hi, lo)",
-        "hi": f"if({rank} = before, lo, hi)",
-    }
-
-
-def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join on keys that may be null, as group keys may."""
-    same = " AND ".join(f"l.{quote(key)} <=> r.{quote(key)}" for key in keys)
-    added = [f"r.{name}" for name in right.columns if name not in keys]
-    return left.alias("l").join(right.alias("r"), F.expr(same)).selectExpr("l.*", *added)
-
-
-def _position(share: float) -> str:
-    """SQL for where a quantile lies among the sorted values, counted from 0."""
-    return f"({share}D * (n_values - 1))"
-
-
-def _interpolate(share: float, below: str, above: str) -> str:
-    """SQL for a quantile, given the values at the two nearest ranks."""
-    position = _position(share)
-    return f"if({below} = {above}, {below}, {below} * (ceil({position}) - {position}) + {above} * ({position} % 1))"
+    fraction = f"({share}D * (count(value) - 1) % 1)"
+    return f"if({below} = {above}, {below}, {below} * (1 - {fraction}) + {above} * {fraction})"

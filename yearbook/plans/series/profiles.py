@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.values import is_finite
-from yearbook.operators.quantiles import describe, estimate_quartiles
+from yearbook.operators.quantiles import describe_values, estimate_quartiles
 from yearbook.operators.selection import drop_missing, filter_years
 from yearbook.operators.series import (
     code_coverage,
@@ -45,7 +45,7 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each indicator's latest figures over all entities and years, with exact quartiles."""
     values = materialize(latest_cells(load_table(spark, data_dir, "observations")).select("code", "value"))
-    return describe(values, ["code"], ["value"]).drop("column_name")
+    return describe_values(values, ["code"])
 
 
 def approx_indicator_quartiles(spark: SparkSession, data_dir: str, last_year: int | None = YEARS.last) -> DataFrame:
