@@ -10,6 +10,8 @@ from yearbook.errors import TooLargeError
 MAX_BROADCAST_ROWS = 500_000
 # Beyond this a wide table is no longer workable, and the data should stay in long form.
 MAX_COLUMNS = 10_000
+# A sparse panel needs no Spark column per indicator, but its header is still one line of text.
+MAX_HEADER_NAMES = 500_000
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:

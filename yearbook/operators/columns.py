@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +69,18 @@ def dedupe_columns(df: DataFrame) -> DataFrame:
     return numbered.selectExpr(*[f"c{names.index(name)} AS {quote(name)}" for name in dict.fromkeys(names)])
 
 
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Neither Spark nor a database can store `pop` beside `Pop`, or an empty name: later ones get underscores."""
+    seen = {"", *map(str.lower, taken)}
+    distinct = []
+    for name in names:
+        while name.lower() in seen:
+            name += "_"
+        seen.add(name.lower())
+        distinct.append(name)
+    return distinct
+
+
 def derive_product(df: DataFrame, name: str, left: str, right: str) -> DataFrame:
     """Add `left * right`, null if either is. A table that lacks a factor is returned as it is."""
     if left not in df.columns or right not in df.columns:

@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.sql_text import literal, quote
+from yearbook.functions.sql_text import literal, quote, text_array
 from yearbook.functions.values import is_finite
 from yearbook.limits import MAX_COLUMNS, collect_bounded
 from yearbook.operators.columns import indicator_columns
 from yearbook.operators.selection import filter_series
+from yearbook.operators.sparse import GATHERED_CELLS, SparsePanel, slot_table
 from yearbook.standards import KEYS
 
+# Up to this many codes, testing each observation against all of them costs less than a second shuffle.
+MAX_CONDITIONS = 64
+
+# Restricts SQL for a value to the observations of one cell.
+_Own = Callable[[str], str]
+# Given that, and SQL for the name of the cell's column, SQL for an aggregate over the cell.
+_OfCell = Callable[[_Own, str], str]
+
 
 def widen(
     long: DataFrame, names: Mapping[str, str] | None = None, repeats: Literal["raise", "avg", "max"] = "raise"
 ) -> DataFrame:
     """Align series into one row per entity and year, with a column for each code of `names`.
 
-    This equals a chain of full outer joins of the series, in one shuffle. A code without data stays
+    This equals a chain of full outer joins of the series, at any number of them. A code without data stays
     as a null column. Without `names`, the columns are the codes that occur, sorted. Several values for
     one cell are an error unless `repeats` says how to settle them.
     """
@@ -29,29 +38,25 @@ def widen(
         codes = collect_bounded(long.select("code").dropna().distinct(), MAX_COLUMNS, "codes to make columns of")
         names = {code: code for (code,) in sorted(codes)}
 
-    def cell(code: str, name: str) -> str:
+    def cell(own: _Own, name: str) -> str:
         if repeats != "raise":
-            return f"{repeats}({_value_of(code)})"
-        message = f"concat({literal(f'Several values of {name} for ')}, entity, ' in ', year)"
-        return f"if(count({_value_of(code)}) > 1, raise_error({message}), max({_value_of(code)}))"
+            return f"{repeats}({own('value')})"
+        message = f"concat('Several values of ', {name}, ' for ', entity, ' in ', year)"
+        return f"if(count({own('value')}) > 1, raise_error({message}), max({own('value')}))"
 
-    return _per_entity_year(long, names, [f"{cell(code, name)} AS {quote(name)}" for code, name in names.items()])
+    return _per_entity_year(long, names, cell)
 
 
 def widen_latest(observations: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Like `widen`, in the same single shuffle, with each cell's newest finite value, the largest on ties."""
-    cells = [
-        f"max(if(code = {literal(code)}, struct(fetched_at, value), NULL)).value AS {quote(name)}"
-        for code, name in names.items()
-    ]
-    return _per_entity_year(observations.where(is_finite("value")), names, cells)
+    """Like `widen`, with each cell's newest finite value, the largest on ties."""
+    finite = observations.where(is_finite("value"))
+    return _per_entity_year(finite, names, lambda own, _: f"max({own('struct(fetched_at, value)')}).value")
 
 
 def widen_with_conflicts(long: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Like `widen`, but equal values count once, and different ones set the row's `has_conflict`."""
-    cells = [f"max({_value_of(code)}) AS {quote(name)}" for code, name in names.items()]
-    differ = " OR ".join(f"min({_value_of(code)}) < max({_value_of(code)})" for code in names) or "false"
-    return _per_entity_year(long, names, [*cells, f"coalesce({differ}, false) AS has_conflict"])
+    flags = {"has_conflict": lambda own, _: f"nvl(min({own('value')}) < max({own('value')}), false)"}
+    return _per_entity_year(long, names, lambda own, _: f"max({own('value')})", **flags)
 
 
 def melt(wide: DataFrame, ids: Sequence[str] = KEYS, columns: Sequence[str] | None = None) -> DataFrame:
@@ -63,10 +68,29 @@ def melt(wide: DataFrame, ids: Sequence[str] = KEYS, columns: Sequence[str] | No
     )
 
 
-def _value_of(code: str) -> str:
-    return f"if(code = {literal(code)}, value, NULL)"
+def _per_entity_year(long: DataFrame, names: Mapping[str, str], cell: _OfCell, **flags: _OfCell) -> DataFrame:
+    """The keys, the `cell` of each code under its name, and for each flag whether any cell of the row sets it."""
+    widened = _by_conditions if len(names) <= MAX_CONDITIONS else _by_slots
+    return widened(filter_series(long, codes=names), names, cell, flags)
+
+
+def _by_conditions(long: DataFrame, names: Mapping[str, str], cell: _OfCell, flags: Mapping[str, _OfCell]) -> DataFrame:
+    """One shuffle, but every observation is tested against every code."""
+
+    def of_code(aggregate: _OfCell, code: str) -> str:
+        return aggregate(lambda value: f"if(code = {literal(code)}, {value}, NULL)", literal(names[code]))
+
+    columns = [f"{of_code(cell, code)} AS {quote(name)}" for code, name in names.items()]
+    for name, flag in flags.items():
+        columns.append(f"{' OR '.join(of_code(flag, code) for code in names) or 'false'} AS {name}")
+    return long.groupBy(*KEYS).agg(*map(F.expr, columns)) if columns else long.select(*KEYS)
 
 
-def _per_entity_year(long: DataFrame, names: Mapping[str, str], aggregates: Sequence[str]) -> DataFrame:
-    listed = filter_series(long, codes=names)
-    return listed.groupBy(*KEYS).agg(*map(F.expr, aggregates)) if aggregates else listed.select(*KEYS)
+def _by_slots(long: DataFrame, names: Mapping[str, str], cell: _OfCell, flags: Mapping[str, _OfCell]) -> DataFrame:
+    """One lookup per observation, whatever the number of codes. Cells are settled first and then gathered."""
+    name = f"{text_array(names.values())}[slot]"
+    settled = [F.expr(f"{aggregate(str, name)} AS {alias}") for alias, aggregate in {"value": cell, **flags}.items()]
+    cells = long.join(slot_table(long.sparkSession, list(names), "code"), "code").groupBy(*KEYS, "slot").agg(*settled)
+    rows = cells.groupBy(*KEYS).agg(*(F.bool_or(flag).alias(flag) for flag in flags), F.expr(GATHERED_CELLS))
+    wide = SparsePanel(rows, list(names.values())).select()
+    return wide.selectExpr(f"* EXCEPT ({', '.join(flags)})", *flags) if flags else wide
