@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -112,6 +113,18 @@ def file_text(folder: str) -> str:
     return "".join(path.read_bytes().decode() for path in sorted(Path(folder).glob("part-*")))
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many are read."""
+    n_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), n_read
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -18,7 +18,7 @@ from yearbook.operators.columns import (
     rename_columns,
     suffix_collisions,
 )
-from yearbook.operators.skew import salted_join
+from yearbook.operators.skew import co_located_join, salted_join
 from yearbook.standards import KEYS, PanelRecipe, YearRange
 
 logger = logging.getLogger(__name__)
@@ -60,13 +60,8 @@ def join_sources(sources: Sequence[DataFrame], suffixes: Sequence[str], unique_k
     Repeated keys multiply, and no value is filled in from another source. If the sources are known
     to have `unique_keys`, one aggregate replaces the whole chain of joins.
     """
-    taken: list[str] = []
-    renamed = []
-    for source, suffix in zip(sources, suffixes, strict=True):
-        source = dedupe_columns(suffix_collisions(source, taken, suffix))
-        fresh = [name for name in source.columns if name not in (*KEYS, *taken)]
-        renamed.append(source.selectExpr(*KEYS, *map(quote, fresh)))
-        taken += fresh
+    renamed = _named_apart(sources, suffixes)
+    taken = [name for source in renamed for name in source.columns[len(KEYS) :]]
     if unique_keys and taken:
         return _stack(renamed).groupBy(*KEYS).agg(*[F.expr(f"max({quote(name)}) AS {quote(name)}") for name in taken])
     return salted_join(renamed, KEYS)
@@ -85,6 +80,23 @@ def assemble_panel(sources: Mapping[str, DataFrame], recipe: PanelRecipe, unique
     Absent sources, sources without a year column and rows without a year are skipped. Where a
     rename leads to a name twice, the earlier source's column stays.
     """
+    usable = usable_sources(sources, recipe)
+    if (spine := spine_rows(usable, recipe)) is not None:
+        main = recipe.datasets[0]
+        spined = _stack([usable.pop(main), spine]) if main in usable else spine
+        usable = {main: spined, **usable}
+    joined = join_sources(list(usable.values()), [recipe.suffixes[dataset] for dataset in usable], unique_keys)
+    return _finished(joined, recipe)
+
+
+def assemble_stored_panel(usable: Mapping[str, DataFrame], spine: DataFrame | None, recipe: PanelRecipe) -> DataFrame:
+    """`assemble_panel` without a shuffle, from `usable_sources` and `spine_rows` that are stored in equal buckets."""
+    renamed = _named_apart(list(usable.values()), [recipe.suffixes[dataset] for dataset in usable])
+    return _finished(co_located_join(renamed if spine is None else [*renamed, spine], KEYS), recipe)
+
+
+def usable_sources(sources: Mapping[str, DataFrame], recipe: PanelRecipe) -> dict[str, DataFrame]:
+    """The `dated_rows` of the recipe's sources that have a year column, in merge order. There must be one."""
     usable = {}
     for dataset in recipe.datasets:
         if dataset in sources and "year" in sources[dataset].columns:
@@ -93,17 +105,17 @@ def assemble_panel(sources: Mapping[str, DataFrame], recipe: PanelRecipe, unique
             logger.info("Building the panel without %s", dataset)
     if not usable:
         raise MissingInputError(f"There is no usable source among {', '.join(recipe.datasets)}.")
+    return usable
 
-    main = recipe.datasets[0]
-    sides = {dataset: source for dataset, source in usable.items() if dataset != main}
-    if recipe.spine and sides:
-        usable = {main: _with_spine(usable.get(main), list(sides.values()), recipe.years), **sides}
 
-    joined = join_sources(list(usable.values()), [recipe.suffixes[dataset] for dataset in usable], unique_keys)
-    panel = dedupe_columns(rename_columns(joined, recipe.renames))
-    for name, factors in recipe.products.items():
-        panel = derive_product(panel, name, *factors)
-    return panel
+def spine_rows(usable: Mapping[str, DataFrame], recipe: PanelRecipe) -> DataFrame | None:
+    """The keys of every year for the entities that only side sources have, if the recipe asks for them."""
+    main = recipe.datasets[0]
+    if not recipe.spine or list(usable) == [main]:
+        return None
+    sightings = _stack([source.selectExpr("entity", f"{name == main} AS in_main") for name, source in usable.items()])
+    newcomers = sightings.groupBy("entity").agg(F.bool_or("in_main").alias("in_main")).where("NOT in_main")
+    return newcomers.selectExpr("entity", f"explode({_every_year(recipe.years)}) AS year")
 
 
 def find_disagreements(main: DataFrame, sides: Sequence[tuple[DataFrame, Mapping[str, str]]]) -> DataFrame:
@@ -132,15 +144,22 @@ def find_disagreements(main: DataFrame, sides: Sequence[tuple[DataFrame, Mapping
     )
 
 
-def _with_spine(main: DataFrame | None, sides: Sequence[DataFrame], years: YearRange) -> DataFrame:
-    """The main source, plus an empty row per year for the entities that only side sources have."""
-    mains = [] if main is None else [main]
-    sightings = _stack(
-        [source.selectExpr("entity", "true AS in_main") for source in mains]
-        + [source.selectExpr("entity", "false AS in_main") for source in sides]
-    )
-    newcomers = sightings.groupBy("entity").agg(F.bool_or("in_main").alias("in_main")).where("NOT in_main")
-    return _stack([*mains, newcomers.selectExpr("entity", f"explode({_every_year(years)}) AS year")])
+def _named_apart(sources: Sequence[DataFrame], suffixes: Sequence[str]) -> list[DataFrame]:
+    taken: set[str] = set()
+    renamed = []
+    for source, suffix in zip(sources, suffixes, strict=True):
+        source = dedupe_columns(suffix_collisions(source, taken, suffix))
+        fresh = [name for name in source.columns if name not in KEYS and name not in taken]
+        renamed.append(source.selectExpr(*KEYS, *map(quote, fresh)))
+        taken.update(fresh)
+    return renamed
+
+
+def _finished(joined: DataFrame, recipe: PanelRecipe) -> DataFrame:
+    panel = dedupe_columns(rename_columns(joined, recipe.renames))
+    for name, factors in recipe.products.items():
+        panel = derive_product(panel, name, *factors)
+    return panel
 
 
 def _every_year(years: YearRange) -> str:

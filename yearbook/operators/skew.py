@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from yearbook import limits
 from yearbook.functions.sql_text import quote
-from yearbook.storage.workspace import materialize_counted
+from yearbook.operators.bloom import probable_matches
+from yearbook.storage.workspace import materialize_counted, scratch_table
 
 GROUP_LIMIT_SETTING = "spark.yearbook.maxGroupRows"
 
@@ -31,14 +32,36 @@ def group_limit(spark: SparkSession) -> int:
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a narrow table with one row per key, inner or left, whatever share of them one key has.
 
-    The table is counted. If it can be broadcast, `rows` are not shuffled at all; else the join is salted.
+    The table is counted. If it can be broadcast, `rows` are not shuffled at all; else the join is salted. For an
+    inner join `rows` are then scanned once, through a Bloom filter, and only those that pass are stored and shuffled.
     """
     table, n_rows = materialize_counted(table)
     if n_rows <= limits.MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
+    if how == "inner":
+        rows = scratch_table(probable_matches(rows, table, keys, n_rows))
     return salted_join([rows, table], keys, how)
 
 
+def co_located_join(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The full `salted_join` of tables that are stored in the same buckets of `keys`. Only hot keys are shuffled.
+
+    Spark forgets the buckets after one full outer join, but not after a left one. So every table is joined to the list
+    of all keys, which is itself made bucket by bucket.
+    """
+    keys, has_null = list(keys), " OR ".join(f"{key} IS NULL" for key in keys)
+    keyed = [frame.where(f"NOT ({has_null})") for frame in frames]
+    apart = [frame.where(has_null) for frame in frames]
+    hot, n_hot = materialize_counted(_hot_keys(keyed, keys).select("_key.*"))
+    if n_hot:
+        hot = limits.broadcast_if_small(hot, n_hot)
+        apart.append(salted_join([frame.join(hot, keys, "semi") for frame in keyed], keys))
+        keyed = [frame.join(hot, keys, "anti") for frame in keyed]
+    all_keys = reduce(DataFrame.union, [frame.select(keys) for frame in keyed]).distinct()
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), keys, "left"), keyed, all_keys)
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), apart, joined)
+
+
 def salted_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str = "full") -> DataFrame:
     """Join tables from left to right, spreading each very frequent key over as many tasks as it needs.
 
