@@ -12,6 +12,7 @@ from yearbook.functions.values import parse_year
 
 # Cell texts that stand for "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "null")
+WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}\z"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _CELL_AFTER_COMMA = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
@@ -36,6 +37,13 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.rlike(_QUOTED_CELL), inner).otherwise(cell)
 
 
+def csv_cell(text: Column) -> Column:
+    """A text as a cell: nothing if it is null, and in quotes if it is empty or holds a comma, quote or line break."""
+    mark = F.lit('"')
+    quoted = F.concat(mark, F.replace(text, mark, F.lit('""')), mark)
+    return F.when(text.rlike(r'\A\z|[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
 def is_missing_cell(cell: Column) -> Column:
     """True for a missing-value marker and for the cells that a short line lacks."""
     return cell.isNull() | cell.isin(*MISSING_MARKERS)

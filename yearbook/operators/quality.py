@@ -81,8 +81,10 @@ def basic_checks(panel: DataFrame) -> list[Check]:
 
 
 def standard_checks(panel: DataFrame) -> list[Check]:
-    """The basic checks, implausible years and implausible values."""
-    return [*check_unique_key(), *check_year_bounds(), *check_missingness(panel), *check_ranges(panel)]
+    """The basic checks, implausible years and implausible values, as far as the panel has the columns for them."""
+    repeats = check_unique_key() if "year" in panel.columns else []
+    bounds = check_year_bounds() if "year" in numeric_columns(panel) else []
+    return [*repeats, *bounds, *check_missingness(panel), *check_ranges(panel)]
 
 
 def validation_report(panel: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
@@ -205,7 +207,8 @@ def summarize_rules(panel: DataFrame, rules: DataFrame, bad_cells: DataFrame) ->
 
 def _add_up(panel: DataFrame, by: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
     """Take each count of `totals` per entity and year, then sum it per group under its name there."""
-    per_key = panel.groupBy(*dict.fromkeys([*by, *KEYS])).agg(
+    keyed = panel.withColumns({key: F.lit(None).cast("int") for key in KEYS if key not in panel.columns})
+    per_key = keyed.groupBy(*dict.fromkeys([*by, *KEYS])).agg(
         F.expr("count(1) AS _n"), *[F.expr(f"{count} AS {name}") for count, name in totals.items()]
     )
     return per_key.groupBy(*by).agg(

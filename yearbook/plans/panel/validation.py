@@ -12,9 +12,10 @@ from yearbook.operators import quality
 from yearbook.operators.columns import missing_to_null
 from yearbook.operators.profile import latest_year
 from yearbook.sources.tables import load_present, load_table
-from yearbook.standards import STAGED_RUN
+from yearbook.sources.wide_csv import scan_csv
+from yearbook.standards import ISSUE, STAGED_RUN, WARNING
 from yearbook.storage.editions import Draft, Edition, new_edition
-from yearbook.storage.workspace import output_folder
+from yearbook.storage.workspace import materialize, output_folder, scratch_table
 
 SUMMARY_FOLDER = "summary"
 REPORTS = "reports"
@@ -29,7 +30,8 @@ def write_basic_reports(edition: Draft, panel: DataFrame) -> None:
 def write_full_reports(edition: Draft, panel: DataFrame) -> None:
     """Each entity's report on all standard checks, and its latest year to look over by eye."""
     _write_reports(edition, panel, quality.standard_checks(panel))
-    edition.write(PREVIEW, missing_to_null(latest_year(panel, ["entity"])), "csv")
+    if "year" in panel.columns:
+        edition.write(PREVIEW, missing_to_null(latest_year(panel, ["entity"])), "csv")
 
 
 def validate_panel_basic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,6 +48,26 @@ def validate_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _report_heads(edition)
 
 
+def validate_panel_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a panel CSV without a schema and run `validate_panel` on it; return what was found in each column.
+
+    Here `data_dir` is the file, or a folder of files. A file without an entity column describes one entity. Records
+    that do not fit the header are loaded as far as they go, and listed beside the reports.
+    """
+    text = scan_csv(spark, data_dir)
+    columns = materialize(text.profile())
+    panel = text.typed(dict(columns.select("column_name", "inferred_type").collect()))
+    if "entity" not in text.names:
+        panel = panel.select(F.lit("").alias("entity"), "*")
+    with new_edition(spark, f"{output_folder(spark, output_dir)}/{SUMMARY_FOLDER}") as edition:
+        edition.write("corrupt_records", text.corrupt_records(), "json")
+        write_full_reports(edition, scratch_table(panel))
+    severities = {"n_issues": ISSUE, "n_warnings": WARNING}
+    counts = [F.count_if(F.col("severity") == severity).alias(name) for name, severity in severities.items()]
+    findings = edition.read(REPORTS).select(F.inline("findings")).groupBy("column_name").agg(*counts)
+    return columns.join(findings, "column_name", "left").fillna(0, list(severities))
+
+
 def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every issue and warning that the standard checks raise for each entity."""
     panel = load_table(spark, data_dir, "panel")

@@ -1,47 +1,96 @@
-"""Importing a SQL script that was written with row marks, from its text alone."""
+"""Importing a SQL script, a table definition and a folder of inserts, from its text alone.
+
+A script of any size is read in parallel, even though its texts hold line breaks. A statement that does not fit the
+definition is an error, never a lost row.
+"""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.errors import MissingInputError
-from yearbook.functions.sql_text import literal, quote
+from yearbook.functions.sql_text import literal, quote, text_array
 from yearbook.functions.values import computed_once
-from yearbook.sinks.sql_script import DEFINITION, INSERTS, ROW_MARK
+from yearbook.sinks.sql_script import DEFINITION, INSERTS
+from yearbook.sources.records import SQL_QUOTING, read_records, scan_lines
 from yearbook.storage import files
 
 _IDENTIFIER = r'"(?:[^"]++|"")*+"'
 _COLUMN_DEFINITION = re.compile(rf"({_IDENTIFIER})(?: ([A-Z ]+?)(\([0-9,]+\))? (?:NOT )?NULL)?")
-_INSERT = rf"(?s)\AINSERT INTO ({_IDENTIFIER}) \((?:{_IDENTIFIER}(?:, )?)*+\) VALUES \((.*)\);\z"
+_INSERT = rf"(?s)\AINSERT INTO ({_IDENTIFIER}) \(((?:{_IDENTIFIER}(?:, )?)*+)\) VALUES \("
+_VALUES = rf"{_INSERT}((?:[^')]++|'[^']*+')*+)\);(?: --.*)?\z"
 _VALUE = r"('(?:[^']++|'')*+'|[^,']++)(?:, |\z)"
 _SPARK_TYPES = {"DOUBLE PRECISION": "double", "VARCHAR": "string", "TEXT": "string"}
+_COMPLAINT = "raise_error('This statement does not fit the table definition: ' || left(record, 200))"
 
 
 def read_sql_script(spark: SparkSession, folder: str) -> DataFrame:
     """One row per insert: the `table_name` that it states, and its values, named and typed by the definition.
 
-    Files are split at the row marks, so a script of any size is read in parallel even though its texts hold
-    line breaks. A statement that does not fit the definition is an error, never a lost row.
+    A column that an insert does not list is null.
+    """
+    types = _defined_columns(spark, folder)
+    defined = text_array(types)
+    by_name = f"transform({defined}, name -> nvl(get(literals, int(array_position(names, name)) - 1), 'NULL'))"
+    in_order = f"""
+        CASE WHEN names = {defined} THEN literals
+             WHEN size(array_except(names, {defined})) = 0 THEN {by_name}
+             ELSE {_COMPLAINT} END
     """
+    columns = enumerate(zip(map(_name, types), types.values()))
+    values = [f"{_parsed(f'literals[{i}]', kind)} AS {quote(name)}" for i, (name, kind) in columns]
+    inserts = _inserts(spark, folder).withColumn("literals", computed_once(F.expr(in_order)))
+    return inserts.selectExpr("table_name", *values)
+
+
+def read_script_cells(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
+    """A script of any width, for one table or for column groups: `(table_name, *keys, column_name, value)` per number.
+
+    The numbers are all that an insert lists behind the last of `keys`.
+    """
+    identifiers = {_name(name): (literal(name), kind) for name, kind in _defined_columns(spark, folder).items()}
+    places = {key: f"int(nvl(nullif(array_position(names, {identifiers[key][0]}), 0), {_COMPLAINT}))" for key in keys}
+    key_values = [f"{_parsed(f'literals[{places[key]} - 1]', identifiers[key][1])} AS {quote(key)}" for key in keys]
+    numbers = f"slice(arrays_zip(names, literals), {places[keys[-1]]} + 1, size(names)) AS numbers"
+    kept = ["table_name", *map(quote, keys)]
+    return (
+        _inserts(spark, folder)
+        .selectExpr("table_name", *key_values, numbers)
+        .selectExpr(*kept, "inline_outer(numbers)")
+        .where("literals != 'NULL'")
+        .selectExpr(*kept, f"{_unquoted('names', '"')} AS column_name", "double(literals) AS value")
+    )
+
+
+def _defined_columns(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The Spark type of each column, under its name in double quotes. The auto-increment id is not among them."""
     if not files.exists(spark, f"{folder}/{DEFINITION}"):
         raise MissingInputError(f"There is no table definition at {folder}/{DEFINITION}.")
     definition = _COLUMN_DEFINITION.findall(files.read_text(spark, f"{folder}/{DEFINITION}"))
-    columns = {
-        name[1:-1].replace('""', '"'): _SPARK_TYPES.get(kind, kind + size) for name, kind, size in definition if kind
-    }
-    literals = F.regexp_extract_all(F.regexp_extract("value", _INSERT, 2), F.lit(_VALUE))
-    statements = spark.read.text(f"{folder}/{INSERTS}", lineSep=f"{ROW_MARK}\n").select(
-        F.regexp_extract("value", rf"\AINSERT INTO ({_IDENTIFIER})", 1).alias("target"),
-        computed_once(literals).alias("literals"),
-        "value",
+    return {name: _SPARK_TYPES.get(kind, kind + size) for name, kind, size in definition if kind}
+
+
+def _inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each statement as its `record`, `table_name`, quoted column `names` and as many `literals`."""
+    statements = read_records(scan_lines(spark, f"{folder}/{INSERTS}"), SQL_QUOTING).rows
+    parts = F.struct(
+        F.regexp_extract("record", rf"\AINSERT INTO ({_IDENTIFIER})", 1).alias("target"),
+        F.regexp_extract_all(F.regexp_extract("record", _INSERT, 2), F.lit(_IDENTIFIER), 0).alias("names"),
+        F.regexp_extract_all(F.regexp_extract("record", _VALUES, 3), F.lit(_VALUE)).alias("literals"),
     )
-    complaint = "raise_error('This statement does not fit the table definition: ' || left(value, 200))"
-    values = [f"{_parsed(f'literals[{i}]', kind)} AS {quote(name)}" for i, (name, kind) in enumerate(columns.items())]
-    checked = statements.where(f"if(size(literals) = {len(columns)}, true, {complaint})")
-    return checked.selectExpr(f"{_unquoted('target', '"')} AS table_name", *values)
+    return (
+        statements.select("record", F.inline(F.array(parts)))
+        .where(f"if(size(literals) = size(names) AND size(names) > 0, true, {_COMPLAINT})")
+        .selectExpr("record", f"{_unquoted('target', '"')} AS table_name", "names", "literals")
+    )
+
+
+def _name(identifier: str) -> str:
+    return identifier[1:-1].replace('""', '"')
 
 
 def _parsed(text: str, kind: str) -> str:

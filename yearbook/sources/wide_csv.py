@@ -1,41 +1,159 @@
-"""Wide source tables that other tools left as CSV files on disk."""
+"""Wide tables that other tools left as CSV files on disk, of any size and width.
+
+Quoted cells may span lines, and one file is still read by many tasks. Nothing is trimmed. Outside `entity`, empty
+cells and markers such as `NA` are missing, quoted or not.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yearbook.errors import MissingInputError
-from yearbook.functions.csv_text import is_missing_cell, parse_year_cell
-from yearbook.functions.sql_text import quote
-from yearbook.functions.values import spells_number
+from yearbook.functions.csv_text import MISSING_MARKERS, WHOLE_NUMBER, is_missing_cell, parse_year_cell, split_cells
+from yearbook.functions.sql_text import constant, literal, quote, text_array
+from yearbook.functions.values import computed_once, parse_number, spells_number
+from yearbook.limits import collect_bounded
+from yearbook.operators.columns import distinct_names
+from yearbook.operators.skew import lookup_join
+from yearbook.operators.sparse import SparsePanel
+from yearbook.sources.records import CSV_QUOTING, read_records, scan_lines
 from yearbook.standards import KEYS
 from yearbook.storage import files
 
 logger = logging.getLogger(__name__)
 
+MAX_HEADERS = 1_000
+
+# What a cell looks like, as bits that can be gathered per column.
+_MISSING, _WHOLE, _NUMBER, _TRUTH, _TEXT = (1 << bit for bit in range(5))
+
+
+@dataclass(frozen=True)
+class CsvTable:
+    """The cells of CSV files as text. `rows` has `cells` in the order of `names`, beside the record they came from."""
+
+    names: Sequence[str]
+    rows: DataFrame
+
+    def corrupt_records(self) -> DataFrame:
+        """The records that do not fit their header, with the `fault`. They are loaded as far as they go."""
+        return self.rows.where("fault IS NOT NULL").select("file_path", "record_no", "fault", "record")
+
+    def profile(self) -> DataFrame:
+        """Per column, from all rows: `ordinal`, `inferred_type`, `non_null_count`, and `min` and `max` if numeric.
+
+        The type is the first that fits of bigint, double, boolean and string. As in pandas, a gap turns whole numbers
+        into doubles, and `inf` is a number. `entity`, and every column of a table without rows, is a string.
+        """
+        text, entity = F.col("text"), self.names.index("entity") if "entity" in self.names else -1
+        kind = (
+            F.when(F.col("position") == entity, _TEXT)
+            .when(is_missing_cell(text), _MISSING)
+            .when(text.rlike(WHOLE_NUMBER), _WHOLE)
+            .when(spells_number(text) | text.rlike(r"(?i)\A[+-]?inf(?:inity)?\z"), _NUMBER)
+            .when(text.rlike(r"(?i)\A(?:true|false)\z"), _TRUTH)
+            .otherwise(_TEXT)
+        )
+        cells = self.rows.selectExpr("posexplode(cells) AS (position, text)").withColumn("kind", kind)
+        columns = self.rows.sparkSession.range(0, len(self.names), 1, 1).selectExpr("int(id)", "string(NULL)", "0")
+        number = F.expr(f"if(kind IN ({_WHOLE}, {_NUMBER}), double(text), NULL)")
+        inferred_type = f"""
+            CASE WHEN kinds = 0 THEN 'string'
+                 WHEN kinds = {_WHOLE} THEN 'bigint'
+                 WHEN kinds & {_TRUTH | _TEXT} = 0 THEN 'double'
+                 WHEN kinds & {_WHOLE | _NUMBER | _TEXT} = 0 THEN 'boolean'
+                 ELSE 'string' END AS inferred_type
+        """
+        gathered = cells.union(columns).groupBy("position").agg(
+            F.bit_or("kind").alias("kinds"),
+            F.count_if(F.col("kind") > _MISSING).alias("non_null_count"),
+            F.min(number).alias("min"),
+            F.max(number).alias("max"),
+        )
+        extremes = [f"if(kinds & {_TRUTH | _TEXT} = 0, {name}, NULL) AS {name}" for name in ("min", "max")]
+        name = f"{text_array(self.names)}[position] AS column_name"
+        return gathered.selectExpr(name, "position + 1 AS ordinal", inferred_type, "non_null_count", *extremes)
+
+    def typed(self, types: Mapping[str, str]) -> DataFrame:
+        """An ordinary table. A column that `types` does not name stays text, and a cell that does not fit is null."""
+        return self.rows.selectExpr(*(self._column(i, types.get(name, "string")) for i, name in enumerate(self.names)))
+
+    def sparse(self, keys: StructType) -> SparsePanel:
+        """The table at any width: its first columns are the `keys`, and all others are read as numbers."""
+        numbers = F.slice("cells", len(keys) + 1, len(self.names))
+        cells = F.transform(numbers, lambda text, slot: F.struct(slot.alias("slot"), parse_number(text).alias("value")))
+        columns = [F.expr(self._column(position, key.dataType.simpleString())) for position, key in enumerate(keys)]
+        filled = F.filter(cells, lambda cell: cell.value.isNotNull()).alias("cells")
+        return SparsePanel(self.rows.select(*columns, filled), self.names[len(keys) :])
+
+    def _column(self, position: int, kind: str) -> str:
+        name, cell = self.names[position], f"cells[{position}]"
+        if name == "entity":
+            return f"nvl({cell}, '') AS entity"
+        markers = ", ".join(map(literal, MISSING_MARKERS))
+        return f"try_cast(if({cell} IN ({markers}), NULL, {cell}) AS {kind}) AS {quote(name)}"
+
+
+def scan_csv(spark: SparkSession, path: str) -> CsvTable:
+    """Read a CSV file with a header, or a folder of them.
+
+    Files are grouped by header and their columns matched by name, in the order of first appearance. A name that
+    repeats in a header, in any case, gets an underscore.
+    """
+    if not files.exists(spark, path):
+        raise MissingInputError(f"There is no CSV file or folder at {path}.")
+    record = F.col("record")
+    records = read_records(scan_lines(spark, path), CSV_QUOTING).rows
+    firsts = records.where("record_no = 1").select("file_path", "record")
+    distinct = firsts.groupBy("record").agg(F.min("file_path").alias("first")).withColumn("cells", split_cells(record))
+    found = sorted(collect_bounded(distinct, MAX_HEADERS, "different headers"), key=lambda header: header["first"])
+    if not found:
+        raise MissingInputError(f"There is no header in {path}: it is empty.")
+    headers = [{name: i for i, name in enumerate(distinct_names(header["cells"]))} for header in found]
+    labels = list(dict.fromkeys(name for header in headers for name in header))
+
+    rows = records.where("record_no > 1").withColumn("header", F.lit(0))
+    if len(found) > 1:
+        header = f"int(array_position({text_array(header['record'] for header in found)}, record)) - 1 AS header"
+        rows = lookup_join(rows.drop("header"), firsts.selectExpr("file_path", header), ["file_path"])
+    positions = constant([[header.get(name, -1) for name in labels] for header in headers], "array<array<int>>")
+    width = F.expr(f"{constant(list(map(len, headers)), 'array<int>')}[header]")
+    fault = (
+        F.when(record.rlike(CSV_QUOTING.leaves_open), "unclosed_quote")
+        .when(F.size("own") < width, "too_few_cells")
+        .when(F.size("own") > width, "too_many_cells")
+    )
+    rearranged = f"transform({positions}[header], position -> get(own, position))"
+    cells = F.expr(f"if({len(found) == 1} AND size(own) = {len(labels)}, own, {rearranged})")
+    split = rows.withColumn("own", computed_once(split_cells(record)))
+    table = split.select("file_path", "record_no", "record", fault.alias("fault"), cells.alias("cells"))
+    keys = [name for name in KEYS if name in labels]
+    others = iter(distinct_names([name for name in labels if name not in keys], KEYS))
+    return CsvTable([name if name in keys else next(others) for name in labels], table)
+
 
 def read_wide_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, entity: str | None = None
 ) -> DataFrame:
-    """Read CSV files that share a header into a typed table.
+    """Read a wide source into a typed table.
 
-    `entity` stays text and `year` becomes an integer. Other columns take their type from `schema`;
-    without one, a pass over the data makes them double if all their values are numbers, else text.
-    Missing-value markers such as `NA` become null. A file that describes a single entity and has no
-    column for it gets the `entity` given here.
+    `entity` stays text and `year` becomes an integer. Other columns take their type from `schema`, or else from
+    `CsvTable.profile`. A file that describes a single entity and has no column for it gets the `entity` given here.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
-    cells = {name: _filled(F.col(quote(name))) for name in text.columns if name not in KEYS}
-    types = {field.name: field.dataType for field in schema} if schema else _infer_types(text, cells)
-    typed = {name: cell.try_cast(types.get(name, "string")) for name, cell in cells.items()}
-    if "year" in text.columns:
-        typed["year"] = parse_year_cell(F.col("year"))
-    table = text.withColumns(typed)
+    text = scan_csv(spark, path)
+    if schema:
+        types = {field.name: field.dataType.simpleString() for field in schema}
+    else:
+        types = dict(text.profile().select("column_name", "inferred_type").collect())
+    table = text.typed(types | {"year": "string"})
+    if "year" in table.columns:
+        table = table.withColumn("year", parse_year_cell(F.col("year")))
     if entity is not None and "entity" not in table.columns:
         table = table.select(F.lit(entity).alias("entity"), "*")
     return table
@@ -52,14 +170,3 @@ def read_sources(spark: SparkSession, paths: Mapping[str, str], entity: str | No
     if not sources:
         raise MissingInputError(f"None of these sources exists: {', '.join(paths.values())}.")
     return sources
-
-
-def _filled(cell: Column) -> Column:
-    return F.when(~is_missing_cell(cell), cell)
-
-
-def _infer_types(text: DataFrame, cells: Mapping[str, Column]) -> dict[str, str]:
-    if not cells:
-        return {}
-    holds_text = text.agg(*[F.bool_or(c.isNotNull() & ~spells_number(c)) for c in cells.values()]).first()
-    return {name: "string" if is_text else "double" for name, is_text in zip(cells, holds_text)}
