@@ -1,13 +1,26 @@
 """Raw CSV files. Their contents are made up for the test, and damaged on purpose."""
 
+import random
+
 import pytest
 
-from tests.support import add_file, assert_same_rows, file_text, frame
+from tests.hostile_tables import CELLS, YEAR_CELLS
+from tests.support import add_file, assert_same_rows, file_text, frame, setting
 from yearbook.errors import MissingInputError
 from yearbook.operators.assembly import assemble_panel
 from yearbook.operators.file_merge import merge_files
 from yearbook.plans.assembly.raw_files import process_raw_folder, process_source_files, read_source_files
-from yearbook.sources.csv_files import infer_column_types, inventory, parse_files, scan_source_files
+from yearbook.sources.csv_files import (
+    held_files,
+    infer_column_types,
+    inventory,
+    parse_files,
+    parse_lines,
+    read_cells,
+    scan_source_files,
+    unreadable_parts,
+    with_indicators,
+)
 from yearbook.sources.wide_csv import read_sources, read_wide_csv
 from yearbook.standards import SINGLE_RUN
 from yearbook.storage.editions import require_edition
@@ -41,14 +54,31 @@ def test_cells_go_by_header_and_everything_unreadable_is_quarantined(spark, data
 def test_a_byte_order_mark_and_a_huge_quoted_cell_do_no_harm(spark):
     content = '\N{ZERO WIDTH NO-BREAK SPACE}year,a,b\n2000,"' + 'x"",' * 100_000 + '",1\n'
     parsed = parse_files(frame(spark, "source_files", files(("A", "who", content)))).first()
-    assert (parsed["years"], parsed["numbers"]) == ([2000], [[None, 1.0]])
+    assert (parsed["year"], parsed["numbers"]) == (2000, [None, 1.0])
 
 
 def test_files_on_disk_take_their_keys_from_their_path(spark, tmp_path):
     (tmp_path / "007 a+b%").mkdir()
     (tmp_path / "007 a+b%" / "wb_main.csv").write_bytes(b"year,a\r\n2000,1\r\n")
-    scanned = scan_source_files(spark, str(tmp_path)).drop("file_path", "is_first")
-    assert_same_rows(scanned, [("007 a+b%", "wb_main", "year,a\r\n2000,1\r\n")])
+    headers, lines = scan_source_files(spark, str(tmp_path))
+    assert_same_rows(headers.select("entity", "dataset", "header"), [("007 a+b%", "wb_main", ["year", "a"])])
+    assert_same_rows(lines.join(headers, "file_path").select("row_no", "line"), [(1, "2000,1")])
+
+
+def test_a_large_file_is_read_in_many_tasks_as_the_whole_file_parser_reads_it(spark, tmp_path):
+    draw = random.Random(1)
+    lines = [",".join([draw.choice(YEAR_CELLS), *draw.choices(CELLS, k=draw.randint(0, 4))]) for _ in range(20_000)]
+    header = 'year,a,"b",a'
+    content = "\r\n".join(["\N{ZERO WIDTH NO-BREAK SPACE} ", header, *lines, header, '2000,"open', "1,2"])
+    (tmp_path / "A").mkdir()
+    (tmp_path / "A" / "who.csv").write_bytes(content.encode())
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 20_000):
+        scanned = scan_source_files(spark, str(tmp_path))
+    assert len(scanned.headers.first()["splits"]) > 10
+    in_splits = parse_lines(scanned.with_lines(with_indicators(scanned.headers)))
+    whole = parse_files(frame(spark, "source_files", files(("A", "who", content))))
+    for result in (read_cells, unreadable_parts):
+        assert_same_rows(result(in_splits).drop("file_path"), result(whole).drop("file_path"))
 
 
 def test_inferred_types(spark):
@@ -99,8 +129,8 @@ def test_suffixes_are_decided_per_entity_and_repeated_years_multiply(spark, data
 
 def test_headers_that_differ_only_in_case_stay_apart(spark):
     table = frame(spark, "source_files", files(("A", "who", "year,pop,Pop,entity,a.b\n2000,1,2,3,4")))
-    merged = merge_files(parse_files(table), SINGLE_RUN)
-    assert merged.panel().columns == ["entity", "year", "pop", "Pop_", "entity_", "a.b"]
+    merged = merge_files(held_files(table), SINGLE_RUN)
+    assert merged.panel.select().columns == ["entity", "year", "pop", "Pop_", "entity_", "a.b"]
     assert_same_rows(merged.cells().drop("entity", "year"), [("pop", 1.0), ("Pop", 2.0), ("entity", 3.0), ("a.b", 4.0)])
 
 
@@ -130,11 +160,11 @@ def test_clashing_published_names_keep_every_cell_in_a_column_of_its_own(spark):
     table = files(
         ("A", "wb_main", main), ("A", "wb_extended", "year,x_ext,x,y\n2000,5,6,7"), ("A", "who", "year,y\n2000,8")
     )
-    merged = merge_files(parse_files(frame(spark, "source_files", table)), SINGLE_RUN)
+    merged = merge_files(held_files(frame(spark, "source_files", table)), SINGLE_RUN)
     names = ["youth_population_pct", "youth_population_pct", "x", "y_who", "x_ext", "x_ext", "y", "y_who"]
     assert_same_rows(merged.cells().select("value", "column_name"), list(enumerate(names, start=1)))
-    wide = merged.panel().first().asDict()
-    assert sorted(wide[row.panel_column] for row in merged.columns().collect()) == list(range(1, 9))
+    wide = merged.panel.select().first().asDict()
+    assert sorted(wide[row.panel_column] for row in merged.columns.collect()) == list(range(1, 9))
 
 
 def test_a_very_wide_file_stops_nothing_and_loses_nothing(spark, data, out):
@@ -142,8 +172,9 @@ def test_a_very_wide_file_stops_nothing_and_loses_nothing(spark, data, out):
     add_file(data, "source_files", files(("A", "who", wide), ("B", "who", "year,a\n2000,1")))
     assert_same_rows(process_source_files(spark, str(data), out), [("A", 2000, "junk1499", 7.0), ("B", 2000, "a", 1.0)])
     processed = require_edition(spark, f"{out}/processed")
-    assert_same_rows(processed.read("panel"), [("A", 2000, None), ("B", 2000, 1.0)])
-    assert_same_rows(processed.read("extra_cells"), [("A", 2000, "junk1499", 7.0)])
+    assert len(processed.read("panel").columns) == 1_503
+    published = processed.read("panel").select("entity", "a", "junk1499")
+    assert_same_rows(published, [("A", None, 7.0), ("B", 1.0, None)])
 
 
 def test_a_raw_folder_is_graded_per_entity_and_a_rerun_sees_changes(spark, data, out):

@@ -14,6 +14,7 @@ JOBS_THAT_SPLIT_CROWDED_GROUPS = [
     "crawl_depth",
     "indicator_statistics",
     "merge_sources",
+    "merge_stored_sources",
     "process_source_files",
     "publish_bundle",
     "query_panel_sql",

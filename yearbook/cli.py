@@ -23,10 +23,14 @@ _OPTION_HELP = {
     "dataset": "catalog dataset to work on",
     "drop_folder": "take the responses from files in provider=/entity=/code= folders here",
     "entities": "run for these entities only",
+    "entity": "the entity of sources that have no column for it",
+    "features": "indicators whose earlier values are the model's input",
+    "first_test_year": "first year that is held out of training",
     "fmt": "file format: parquet, csv, json or orc",
     "horizon": "number of years to forecast",
     "keywords": "words to look for in a link's target and text",
     "last_year": "last year to keep, or `current`",
+    "n_buckets": "buckets per source; 0 for as many as there are shuffle partitions",
     "n_groups": "number of peer groups",
     "n_rows": "number of rows to take",
     "output_dir": "folder for what the job writes; without it, a new one inside spark.checkpoint.dir",
@@ -38,9 +42,11 @@ _OPTION_HELP = {
     "since": "first year to keep",
     "stage": "run only this stage",
     "table": "name to store the panel under",
+    "table_columns": "indicators per table of the SQL script, or `all`",
+    "target": "indicator to predict",
     "timeout_seconds": "how long a response may take",
 }
-_WORD_FOR_NONE = {"last_year": "current", "places": "all"}
+_WORD_FOR_NONE = {"last_year": "current", "places": "all", "table_columns": "all"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -92,7 +98,7 @@ def _kind(name: str, default: object) -> dict:
         return {"type": lambda text: None if text == _WORD_FOR_NONE[name] else int(text)}
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction}
-    if isinstance(default, tuple):
+    if isinstance(default, tuple) or name == "entities":
         return {"nargs": "+"}
     if isinstance(default, datetime):
         return {"type": _instant}

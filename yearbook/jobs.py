@@ -11,7 +11,7 @@ from yearbook.plans.analysis import comparisons, modelling
 from yearbook.plans.assembly import raw_files, wide_sources
 from yearbook.plans.fetch import decoding, ingest, monitoring
 from yearbook.plans.links import discovery
-from yearbook.plans.panel import documentation, exports, upkeep, validation, views
+from yearbook.plans.panel import documentation, exports, upkeep, validation, views, wide
 from yearbook.plans.runs import single, staged
 from yearbook.plans.series import alignment, profiles, revisions
 from yearbook.streaming import links, observations, responses
@@ -21,7 +21,7 @@ _MODULES = (
     *(ingest, decoding, monitoring),
     *(alignment, revisions, profiles),
     *(raw_files, wide_sources),
-    *(views, documentation, validation, upkeep, exports),
+    *(views, documentation, validation, upkeep, exports, wide),
     discovery,
     *(comparisons, modelling),
     *(responses, observations, links),

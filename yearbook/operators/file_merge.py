@@ -1,173 +1,105 @@
 """Merging each entity's raw CSV files by year.
 
-Headers differ from entity to entity, so whether a name clashes, and gets a suffix, is decided per
-entity. Rows stay sparse, with only their own entity's cells, and are widened just for the export.
+Headers differ from entity to entity, so whether a name clashes, and gets a suffix, is decided per entity. Names are
+settled on the headers alone, and the lines then become rows of a sparse panel, which has room for every column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.errors import MissingInputError
-from yearbook.functions.sql_text import literal, quote
-from yearbook.operators.ordering import sort_rows
+from yearbook.functions.sql_text import literal, text_array
+from yearbook.limits import MAX_HEADER_NAMES, collect_bounded
+from yearbook.operators.columns import distinct_names
 from yearbook.operators.skew import salted_join
-from yearbook.sources.csv_files import dated_lines
+from yearbook.operators.sparse import SparsePanel, slot_table
+from yearbook.sources.csv_files import SourceFiles, parse_lines, unreadable_parts, with_indicators
 from yearbook.standards import KEYS, PanelRecipe
 from yearbook.storage.workspace import materialize
 
-MAX_PANEL_COLUMNS = 1_000
-
-# A column's *label* is its published name. Where an entity has that name already, the label goes on with the
-# dataset and the header name, each after a line break, which no header name can hold.
-_NAME_OF_LABEL = "substring_index({}, '\\n', 1)"
-
 
 @dataclass(frozen=True)
 class MergedFiles:
-    """Combined rows, and the files that they came from.
+    """The combined rows, and what became of the files.
 
-    A row's `numbers` belong to its `slots`, which are places in `labels`, counted from 1. Slot 0 means that the
-    wide table has no room for the column; such cells are in `extras`, under their labels.
+    No two columns of one entity share a column of the `panel`, so its names may have underscores that the
+    `plain_names` lack. `columns` says where each header name went: `(entity, dataset, column_name, panel_column)`.
+    `skipped` has the `unreadable_parts`.
     """
 
-    rows: DataFrame
-    files: DataFrame
-    labels: list[str]
+    panel: SparsePanel
+    plain_names: list[str]
+    columns: DataFrame
+    skipped: DataFrame
 
-    def panel(self) -> DataFrame:
-        """The wide table, by entity and year. No two columns of one entity share a column of it.
+    def cells(self) -> DataFrame:
+        """One row `(entity, year, column_name, value)` per cell that has a value, under its plain name."""
+        return replace(self.panel, names=self.plain_names).cells()
 
-        Rows are sorted while they are still sparse, so empty cells are never shuffled.
-        """
-        values = [
-            f"get(numbers, int(array_position(slots, {slot})) - 1) AS {quote(name)}"
-            for slot, name in enumerate(self._panel_names(), start=1)
-        ]
-        return sort_rows(self.rows).selectExpr(*KEYS, *values)
 
-    def extra_cells(self) -> DataFrame:
-        """The cells that `panel` has no column for: `(entity, year, panel_column, value)`."""
-        return self.rows.selectExpr(*KEYS, "inline(extras) AS (panel_column, value)")
+def merge_files(files: SourceFiles, recipe: PanelRecipe) -> MergedFiles:
+    """Full outer join on year of each entity's files; repeated years multiply.
 
-    def cells(self) -> DataFrame:
-        """One row `(entity, year, column_name, value)` per cell that has a value, in the panel or not."""
-        label = f"coalesce(extra.label, get({_text_array(self.labels)}, slots - 1))"
-        cells = self.rows.selectExpr(*KEYS, "inline(arrays_zip(slots, numbers))").where("slots > 0")
-        extras = self.rows.selectExpr(*KEYS, "explode(extras) AS extra")
-        return (
-            cells.unionByName(extras, allowMissingColumns=True)
-            .selectExpr(*KEYS, f"{_NAME_OF_LABEL.format(label)} AS column_name", "nvl(extra.value, numbers) AS value")
-            .where("value IS NOT NULL")
-        )
-
-    def columns(self) -> DataFrame:
-        """Where each header name went: `(entity, dataset, column_name, panel_column)`."""
-        place = f"coalesce(get({_text_array(self._panel_names())}, slots - 1), labels) AS panel_column"
-        listed = self.files.selectExpr("entity", "dataset", "inline(arrays_zip(names, labels, slots))")
-        return listed.selectExpr("entity", "dataset", "names AS column_name", place)
-
-    def _panel_names(self) -> list[str]:
-        return _distinct_ignoring_case(label.split("\n")[0] for label in self.labels)
-
-
-def merge_files(parsed: DataFrame, recipe: PanelRecipe, max_columns: int = MAX_PANEL_COLUMNS) -> MergedFiles:
-    """Full outer join on year of each entity's files, as `parse_files` gives them; repeated years multiply.
-
-    Files without a year column and rows without a readable year are skipped. The wide table gets the
-    `max_columns` columns that most files have, not counting files that are wider than that by themselves.
-    All other cells are kept in long form.
+    Files without a year column and rows without a readable year are skipped. Columns are ordered by their first
+    dataset and their usual place in its headers, with second uses of a name at the end.
     """
-    relevant = parsed.where(F.col("dataset").isin(recipe.datasets))
-    labelled = materialize(_with_labels(relevant.where("names IS NOT NULL").drop("problems"), recipe))
-    labels = _most_common_labels(labelled, recipe.datasets, max_columns)
-    if not labels and relevant.isEmpty():
+    headers = with_indicators(files.headers.where(F.col("dataset").isin(recipe.datasets)))
+    columns = materialize(_labelled_columns(headers, recipe))
+    labels = _ordered_labels(columns)
+    if not labels and headers.isEmpty():
         raise MissingInputError(f"There is no source file of {', '.join(recipe.datasets)}. Run the fetch stage first.")
-    slots = F.expr(f"transform(labels, label -> int(array_position({_text_array(labels)}, label)))")
-    files = labelled.withColumn("slots", slots)
-    extras = """
-        if(array_contains(slots, 0),
-           filter(zip_with(labels, numbers, (label, value) -> struct(label AS label, value AS value)),
-                  (cell, i) -> slots[i] = 0 AND cell.value IS NOT NULL),
-           array())
-    """
-    lines = [
-        dated_lines(files.where(F.col("dataset") == dataset)).selectExpr(
-            *KEYS, f"struct(slots, numbers, {extras} AS extras) AS source_{source}"
-        )
-        for source, dataset in enumerate(recipe.datasets)
-    ]
-    joined = [
-        f"concat({', '.join(f'nvl(source_{source}.{field}, array())' for source in range(len(lines)))}) AS {field}"
-        for field in ("slots", "numbers", "extras")
+    columns = columns.join(slot_table(columns.sparkSession, labels, "label"), "label")
+    slots = columns.groupBy("file_path").agg(F.expr("sort_array(collect_list(struct(place, slot))).slot AS slots"))
+    lines = parse_lines(files.with_lines(headers.join(slots, "file_path", "left")))
+    cells = F.zip_with("slots", "numbers", lambda slot, value: F.struct(slot.alias("slot"), value.alias("value")))
+    filled = F.filter(cells, lambda cell: cell.value.isNotNull()).alias("cells")
+    parsed = materialize(lines.select("file_path", "dataset", *KEYS, "row_no", "problems", filled))
+
+    sources = [
+        parsed.where(f"dataset = {literal(dataset)} AND year IS NOT NULL").selectExpr(*KEYS, f"cells AS cells_{n}")
+        for n, dataset in enumerate(recipe.datasets)
     ]
-    return MergedFiles(materialize(salted_join(lines, KEYS).selectExpr(*KEYS, *joined)), files, labels)
+    combined = ", ".join(f"nvl(cells_{n}, array())" for n in range(len(sources)))
+    rows = salted_join(sources, KEYS).selectExpr(*KEYS, f"sort_array(concat({combined})) AS cells")
+    plain_names = [label.split("\n")[0] for label in labels]
+    panel = SparsePanel(rows, distinct_names(plain_names, KEYS))
+    places = columns.selectExpr("entity", "dataset", "column_name", f"{text_array(panel.names)}[slot] AS panel_column")
+    return MergedFiles(panel, plain_names, places, unreadable_parts(parsed))
 
 
-def _with_labels(files: DataFrame, recipe: PanelRecipe) -> DataFrame:
-    """Add the label of each of a file's `names`."""
-    pairs = ", ".join(literal(name) for pair in recipe.renames.items() for name in pair)
+def _labelled_columns(headers: DataFrame, recipe: PanelRecipe) -> DataFrame:
+    """One row per file and indicator, with its `label`: the published name.
 
-    def published(names: str, source: int) -> str:
-        taken = ", ".join([*(f"headers[{earlier}]" for earlier in range(source)), _text_array([])])
-        suffix = literal(recipe.suffixes[recipe.datasets[source]])
-        renamed = f"nvl(try_element_at(cast(map({pairs}) AS map<string, string>), name), name)"
-        return f"transform({names}, name -> if(array_contains(concat({taken}), name), name || {suffix}, {renamed}))"
-
-    def per_dataset(value: Iterable[str]) -> str:
-        cases = " ".join(f"WHEN {literal(dataset)} THEN {own}" for dataset, own in zip(recipe.datasets, value))
-        return f"CASE dataset {cases} END"
-
-    sources = range(len(recipe.datasets))
-    used = ([published(f"headers[{earlier}]", earlier) for earlier in range(source)] for source in sources)
-    headers = ", ".join(f"collect_set(name) FILTER (WHERE dataset = {literal(name)})" for name in recipe.datasets)
-    claims = files.select("entity", "dataset", F.explode_outer("names").alias("name"))
-    labels = """
-        transform(own, (name, i) -> if(array_contains(used, name) OR array_position(own, name) <= i,
-                                       concat_ws('\\n', name, dataset, names[i]), name))
+    Where an entity has that name already, the label goes on with the dataset and the header name, each after a line
+    break, which no header name can hold.
     """
+    pairs = ", ".join(literal(name) for pair in recipe.renames.items() for name in pair)
+    published = f"""
+        if(source > min(source) OVER (PARTITION BY entity, column_name),
+           column_name || {literal(list(recipe.suffixes.values()))}[source],
+           nvl(try_element_at(cast(map({pairs}) AS map<string, string>), column_name), column_name)) AS published
+    """
+    claim = "struct(source, place, column_name)"
+    label = r"""
+        if(owner.source = source AND owner.column_name = column_name, published,
+           concat_ws('\n', published, dataset, column_name)) AS label
+    """
+    source = f"int(array_position({literal(recipe.datasets)}, dataset)) - 1 AS source"
     return (
-        files.join(claims.groupBy("entity").agg(F.expr(f"array({headers}) AS headers")), "entity")
-        .withColumns(
-            {
-                "own": F.expr(per_dataset(published("names", source) for source in sources)),
-                "used": F.expr(per_dataset(f"concat({', '.join([*lists, _text_array([])])})" for lists in used)),
-            }
-        )
-        .selectExpr(*files.columns, "inline(array(struct(own, used)))")
-        .selectExpr(*files.columns, f"{labels} AS labels")
+        headers.repartition("entity")
+        .selectExpr("file_path", "entity", "dataset", source, "posexplode(names) AS (place, column_name)")
+        .selectExpr("*", published)
+        .selectExpr("*", f"min({claim}) OVER (PARTITION BY entity, published) AS owner")
+        .selectExpr("* EXCEPT (published, owner)", label)
     )
 
 
-def _most_common_labels(files: DataFrame, datasets: list[str], max_columns: int) -> list[str]:
-    """By first dataset and usual place in the header, with second uses of a name at the end."""
-    usage = (
-        files.where(F.size("labels") <= max_columns)
-        .selectExpr(f"array_position({literal(datasets)}, dataset) AS source", "posexplode(labels) AS (place, label)")
-        .groupBy("label", "source")
-        .agg(F.count("*").alias("n_files"), F.avg("place").alias("place"))
-        .groupBy("label")
-        .agg(F.sum("n_files").alias("n_files"), F.expr("min(struct(source, place)) AS usual"))
-    )
-    rows = usage.orderBy(F.desc("n_files"), "label").take(max_columns)
-    return [row["label"] for row in sorted(rows, key=lambda row: ("\n" in row["label"], row["usual"], row["label"]))]
-
-
-def _text_array(texts: list[str]) -> str:
-    return f"cast({literal(texts)} AS array<string>)"
-
-
-def _distinct_ignoring_case(names: Iterable[str]) -> list[str]:
-    """Spark cannot store `pop` beside `Pop`, or `Year` beside `year`: later ones get underscores."""
-    taken = {"", *KEYS}
-    distinct = []
-    for name in names:
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        distinct.append(name)
-    return distinct
+def _ordered_labels(columns: DataFrame) -> list[str]:
+    usage = columns.groupBy("label", "source").agg(F.avg("place"))
+    rows = collect_bounded(usage, MAX_HEADER_NAMES, "different column names")
+    order = sorted(("\n" in label, source, place, label) for label, source, place in rows)
+    return list(dict.fromkeys(label for *_, label in order))

@@ -18,6 +18,7 @@ from yearbook.functions.values import round_half_even, rounded_percent
 from yearbook.operators.columns import indicator_columns, numeric_columns
 from yearbook.operators.quantiles import FIGURES, describe
 from yearbook.operators.skew import lookup_join
+from yearbook.operators.sparse import SparsePanel
 
 # A column is graded by the first share of filled rows, in percent, that it exceeds.
 GRADES = {"OK": 80, "LOW": 50}
@@ -34,6 +35,11 @@ def dataset_overview(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*by).agg(*_shape(df, by))
 
 
+def profile_aggregates(df: DataFrame, by: Sequence[str] = ()) -> list[Column]:
+    """The aggregates of `dataset_overview`, and `columns`, which lists every column with its count of values."""
+    return [*_shape(df, by), _value_counts(df, by)]
+
+
 def completeness(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per column: `ordinal`, `dtype`, `n_rows`, `non_null_count` and the unrounded `complete_pct`."""
     counts = df.groupBy(*by).agg(F.count("*").alias("n_rows"), _value_counts(df, by))
@@ -54,15 +60,11 @@ def grade_completeness(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def grade_own_columns(panel: DataFrame, extra_cells: DataFrame, columns: DataFrame) -> DataFrame:
-    """Grade each entity on just the `columns(entity, dataset, column_name, panel_column)` that it supplied.
-
-    `extra_cells` holds, in long form, the values of the columns that the wide `panel` lacks.
-    """
+def grade_own_columns(panel: SparsePanel, columns: DataFrame) -> DataFrame:
+    """Grade each entity on just the `columns(entity, dataset, column_name, panel_column)` that it supplied."""
     place = ["entity", "panel_column"]
-    wide_counts = completeness(panel, ["entity"]).select("entity", "column_name", "non_null_count")
-    counts = wide_counts.union(extra_cells.groupBy(*place).count()).toDF(*place, "non_null_count")
-    shapes = panel.groupBy("entity").agg(F.count("*").alias("n_rows"), F.count_distinct("year").alias("n_years"))
+    counts = panel.cells().groupBy("entity", "column_name").count().toDF(*place, "non_null_count")
+    shapes = panel.rows.groupBy("entity").agg(F.count("*").alias("n_rows"), F.count_distinct("year").alias("n_years"))
     graded = columns.join(counts, place, "left").fillna(0, ["non_null_count"]).join(shapes, "entity")
     figures = ("n_rows", "n_years", "non_null_count", f"{grade('non_null_count', 'n_rows')} AS grade")
     return graded.selectExpr("entity", "dataset", "column_name", *figures)
@@ -73,15 +75,23 @@ def describe_columns(profile: DataFrame, descriptions: DataFrame | None, names:
     if descriptions is None:
         return profile.withColumn("description", F.lit(""))
     # Names are unique in the descriptions, so at most one row per column is broadcast.
-    relevant = descriptions.where(F.col("column_name").isin(list(names))).select("column_name", "description")
-    described = profile.join(F.broadcast(relevant), "column_name", "left")
+    relevant = descriptions.where(f"column_name IN ({', '.join([*map(literal, names), 'NULL'])})")
+    described = profile.join(F.broadcast(relevant.select("column_name", "description")), "column_name", "left")
     return described.selectExpr(*map(quote, profile.columns), "coalesce(description, '') AS description")
 
 
 def build_dictionary(df: DataFrame, descriptions: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Per column: its type, its count of values, its rounded fill rates and its description."""
+    counts = df.groupBy(*by).agg(F.count("*").alias("n_rows"), _value_counts(df, by))
+    return dictionary_of(counts, descriptions, df.columns, by)
+
+
+def dictionary_of(
+    counts: DataFrame, descriptions: DataFrame | None, names: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """`build_dictionary` from `profile_aggregates` that are already computed."""
     filled, n_rows = F.col("non_null_count"), F.col("n_rows")
-    dictionary = completeness(df, by).select(
+    dictionary = counts.select(*by, "n_rows", F.inline("columns")).select(
         *by,
         "column_name",
         "ordinal",
@@ -90,7 +100,7 @@ def build_dictionary(df: DataFrame, descriptions: DataFrame | None = None, by: S
         rounded_percent(n_rows - filled, n_rows, 2).alias("null_pct"),
         rounded_percent(filled, n_rows, 1).alias("non_null_pct"),
     )
-    return describe_columns(dictionary, descriptions, df.columns)
+    return describe_columns(dictionary, descriptions, names)
 
 
 def column_statistics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -99,9 +109,9 @@ def column_statistics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return describe(df, by, columns)
 
 
-def round_statistics(statistics: DataFrame, places: int = 4) -> DataFrame:
-    """`column_statistics` as they are published, with halves taken to even."""
-    return statistics.withColumns({figure: round_half_even(figure, places) for figure in FIGURES})
+def round_statistics(statistics: DataFrame, places: int | None = 4) -> DataFrame:
+    """`column_statistics` as they are published, with halves taken to even. `None` keeps all digits."""
+    return statistics.withColumns({figure: round_half_even(figure, places) for figure in FIGURES if places is not None})
 
 
 def latest_year(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -129,7 +139,7 @@ def latest_figures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def entity_summaries(panel: DataFrame) -> DataFrame:
     """Per entity: its overview, `completeness` in percent by column, and its `latest_figures`."""
     by = ["entity"]
-    shape = panel.groupBy(*by).agg(*_shape(panel, by), _value_counts(panel, by))
+    shape = panel.groupBy(*by).agg(*profile_aggregates(panel, by))
     percentages = F.transform("columns.non_null_count", lambda filled: rounded_percent(filled, F.col("n_rows"), 1))
     figures = latest_figures(panel, by).groupBy(*by).agg(
         F.expr("map_from_entries(sort_array(collect_list(struct(column_name, display)))) AS latest_figures")
@@ -142,12 +152,8 @@ def entity_summaries(panel: DataFrame) -> DataFrame:
 
 
 def _shape(df: DataFrame, by: Sequence[str]) -> list[Column]:
-    return [
-        F.count("*").alias("n_rows"),
-        F.lit(len(profiled_fields(df, by))).alias("n_columns"),
-        F.min("year").alias("min_year"),
-        F.max("year").alias("max_year"),
-    ]
+    years = [F.min("year").alias("min_year"), F.max("year").alias("max_year")] if "year" in df.columns else []
+    return [F.count("*").alias("n_rows"), F.lit(len(profiled_fields(df, by))).alias("n_columns"), *years]
 
 
 def _value_counts(df: DataFrame, by: Sequence[str]) -> Column:
@@ -157,4 +163,5 @@ def _value_counts(df: DataFrame, by: Sequence[str]) -> Column:
         f"{literal(field.dataType.simpleString())} AS dtype, count({without_missing(field)}) AS non_null_count)"
         for ordinal, field in enumerate(profiled_fields(df, by), start=1)
     )
-    return F.expr(f"array({columns}) AS columns")
+    entry = "struct<column_name: string, ordinal: int, dtype: string, non_null_count: bigint>"
+    return F.expr(f"cast(array({columns}) AS array<{entry}>) AS columns")

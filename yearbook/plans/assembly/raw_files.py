@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,11 @@ from yearbook.operators.file_merge import MergedFiles, merge_files
 from yearbook.operators.profile import grade_own_columns
 from yearbook.operators.quality import own_column_reports
 from yearbook.plans.panel.validation import REPORTS, SUMMARY_FOLDER
-from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER, publish_panel
+from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER
+from yearbook.sinks.sparse_bundle import publish_sparse_panel, read_sparse_panel
+from yearbook.sinks.sql_script import DECIMAL_PLACES, ScriptFormat
 from yearbook.sources.csv_files import (
+    held_files,
     infer_column_types,
     inventory,
     parse_files,
@@ -19,12 +24,11 @@ from yearbook.sources.csv_files import (
     unreadable_parts,
 )
 from yearbook.sources.tables import load_descriptions, load_table
-from yearbook.standards import SINGLE_RUN
-from yearbook.storage.editions import Edition, new_edition
+from yearbook.standards import KEYS, SINGLE_RUN
+from yearbook.storage.editions import Draft, new_edition
 from yearbook.storage.workspace import materialize, output_folder
 
 COLUMNS = "columns"
-EXTRA_CELLS = "extra_cells"
 
 
 def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,48 +43,56 @@ def infer_source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_source_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the files into typed long cells, and quarantine unreadable files, rows and cells."""
-    files = _parse_once(spark, data_dir)
+    files = materialize(parse_files(load_table(spark, data_dir, "source_files", spread=True)))
     with new_edition(spark, f"{output_folder(spark, output_dir)}/quarantine/source_files") as edition:
         edition.write("unreadable", unreadable_parts(files))
     return read_cells(files)
 
 
-def process_source_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each entity's files by year and publish the panel; return its cells that have a value."""
-    root = output_folder(spark, output_dir)
-    merged, _ = _merge_and_publish(_parse_once(spark, data_dir), root, load_descriptions(spark, data_dir))
-    return merged.cells()
-
-
-def process_raw_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def process_source_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = PANEL,
+    places: int | None = DECIMAL_PLACES,
+    table_columns: int | None = None,
+) -> DataFrame:
+    """Merge each entity's files by year and publish the panel, however wide; return its cells that have a value."""
+    merged = merge_files(held_files(load_table(spark, data_dir, "source_files", spread=True)), SINGLE_RUN)
+    descriptions = load_descriptions(spark, data_dir)
+    with new_edition(spark, f"{output_folder(spark, output_dir)}/{PROCESSED_FOLDER}") as edition:
+        return _publish(edition, merged, descriptions, ScriptFormat(table, places), table_columns).cells()
+
+
+def process_raw_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = PANEL,
+    places: int | None = DECIMAL_PLACES,
+    table_columns: int | None = None,
+) -> DataFrame:
     """Merge a folder of files `<entity>/<dataset>.csv`, publish the panel, and grade each entity's own columns.
 
     Here `data_dir` is that folder. Of several files for one dataset the first by path is read, and the others
     are reported. The stored panel is what is graded, and each entity's report goes to `summary/`.
     """
-    root = output_folder(spark, output_dir)
-    scanned = materialize(scan_source_files(spark, data_dir))
-    passed_over = scanned.where("NOT is_first").select("file_path", "entity", "dataset")
-    _, processed = _merge_and_publish(materialize(parse_files(scanned.where("is_first"))), root, None, passed_over)
-    grades = grade_own_columns(*map(processed.read, (PANEL, EXTRA_CELLS, COLUMNS)))
+    root, files = output_folder(spark, output_dir), scan_source_files(spark, data_dir)
+    merged = merge_files(files._replace(headers=files.headers.where("is_first")), SINGLE_RUN)
+    others = files.headers.where("NOT is_first").selectExpr("file_path", "entity", "dataset", "'second_file' AS reason")
+    merged = replace(merged, skipped=merged.skipped.unionByName(others, allowMissingColumns=True))
+    with new_edition(spark, f"{root}/{PROCESSED_FOLDER}") as processed:
+        _publish(processed, merged, None, ScriptFormat(table, places), table_columns)
+    grades = grade_own_columns(read_sparse_panel(processed, KEYS), processed.read(COLUMNS))
     with new_edition(spark, f"{root}/{SUMMARY_FOLDER}") as summary:
         summary.write(REPORTS, own_column_reports(grades), "json")
     return summary.read(REPORTS).select("entity", "n_rows", "n_years", F.inline("columns")).select(*grades.columns)
 
 
-def _merge_and_publish(
-    files: DataFrame, root: str, descriptions: DataFrame | None, passed_over: DataFrame | None = None
-) -> tuple[MergedFiles, Edition]:
-    merged, skipped = merge_files(files, SINGLE_RUN), unreadable_parts(files)
-    if passed_over is not None:
-        skipped = skipped.unionByName(passed_over.withColumn("reason", F.lit("second_file")), allowMissingColumns=True)
-    with new_edition(files.sparkSession, f"{root}/{PROCESSED_FOLDER}") as edition:
-        edition.write("skipped", skipped, "json")
-        edition.write(COLUMNS, merged.columns(), "csv")
-        edition.write(EXTRA_CELLS, merged.extra_cells(), "csv")
-        publish_panel(edition, merged.panel(), descriptions, is_sorted=True)
-    return merged, edition
-
-
-def _parse_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(parse_files(load_table(spark, data_dir, "source_files", spread=True)))
+def _publish(
+    edition: Draft, merged: MergedFiles, descriptions: DataFrame | None, script: ScriptFormat, table_columns: int | None
+) -> MergedFiles:
+    """Write everything, and return the same files with their panel stored."""
+    edition.write("skipped", merged.skipped, "json")
+    edition.write(COLUMNS, merged.columns, "csv")
+    return replace(merged, panel=publish_sparse_panel(edition, merged.panel, descriptions, script, table_columns))

@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.operators.assembly import (
     add_absent_years,
     assemble_panel,
+    assemble_stored_panel,
     dated_rows,
     find_disagreements,
     join_with_origin,
+    spine_rows,
     undated_rows,
+    usable_sources,
 )
 from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER, publish_panel
-from yearbook.sources.tables import load_descriptions, load_present, load_table
+from yearbook.sinks.sql_script import DECIMAL_PLACES, ScriptFormat
+from yearbook.sources.tables import load_descriptions, load_present, load_table, table_fingerprint
+from yearbook.sources.wide_csv import read_sources
 from yearbook.standards import STAGED_RUN
+from yearbook.storage.buckets import store_in_buckets
 from yearbook.storage.editions import new_edition
 from yearbook.storage.workspace import output_folder
 
@@ -24,15 +30,52 @@ OVERLAPS = {
     "housing": {name: name for name in ("electricity_access_pct", "co2_emissions_per_capita", "energy_use_per_capita")},
 }
 
+_TABLES = {dataset: f"source_{dataset}" for dataset in STAGED_RUN.datasets}
 
-def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def build_panel(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = PANEL,
+    places: int | None = DECIMAL_PLACES,
+) -> DataFrame:
     """Merge the sources that are present into the panel, and publish it with its documentation."""
-    sources = load_present(spark, data_dir, {dataset: f"source_{dataset}" for dataset in STAGED_RUN.datasets})
-    panel = assemble_panel(sources, STAGED_RUN)
-    with new_edition(spark, f"{output_folder(spark, output_dir)}/{PROCESSED_FOLDER}") as edition:
-        edition.write("undated_rows", undated_rows(sources), "json")
-        publish_panel(edition, panel, load_descriptions(spark, data_dir), summaries=True)
-    return edition.read(PANEL)
+    sources = load_present(spark, data_dir, _TABLES)
+    return _build(spark, sources, load_descriptions(spark, data_dir), output_dir, ScriptFormat(table, places))
+
+
+def build_panel_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = PANEL,
+    places: int | None = DECIMAL_PLACES,
+    entity: str | None = None,
+) -> DataFrame:
+    """`build_panel` from sources that are CSV files, or folders of them, named `<dataset>.csv`.
+
+    Their types are inferred. Sources without an entity column are taken to describe `entity`.
+    """
+    sources = read_sources(spark, {dataset: f"{data_dir}/{dataset}.csv" for dataset in _TABLES}, entity or "")
+    return _build(spark, sources, load_descriptions(spark, data_dir), output_dir, ScriptFormat(table, places))
+
+
+def merge_stored_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_buckets: int = 0
+) -> DataFrame:
+    """Keep each source in buckets by entity and year, and merge them into the panel without a shuffle.
+
+    A source is stored again only if its files have changed, so a refresh of one source shuffles just that one.
+    """
+    root = f"{output_folder(spark, output_dir)}/stored"
+    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    usable = usable_sources(load_present(spark, data_dir, _TABLES), STAGED_RUN)
+    inputs = {dataset: table_fingerprint(spark, data_dir, _TABLES[dataset]) for dataset in usable}
+    stored = {name: store_in_buckets(rows, f"{root}/{name}", n_buckets, inputs[name]) for name, rows in usable.items()}
+    if (spine := spine_rows(stored, STAGED_RUN)) is not None:
+        spine = store_in_buckets(spine, f"{root}/spine", n_buckets, repr((inputs, STAGED_RUN.years)))
+    return assemble_stored_panel(stored, spine, STAGED_RUN)
 
 
 def merge_sources(spark: SparkSession, data_dir: str, side: str = "housing") -> DataFrame:
@@ -50,3 +93,17 @@ def compare_overlapping_columns(spark: SparkSession, data_dir: str) -> DataFrame
     """Find where a side source contradicts the main source, or has a figure that it lacks."""
     sides = [(load_table(spark, data_dir, f"source_{dataset}"), columns) for dataset, columns in OVERLAPS.items()]
     return find_disagreements(load_table(spark, data_dir, "source_main"), sides)
+
+
+def _build(
+    spark: SparkSession,
+    sources: dict[str, DataFrame],
+    descriptions: DataFrame | None,
+    output_dir: str | None,
+    script: ScriptFormat,
+) -> DataFrame:
+    panel = assemble_panel(sources, STAGED_RUN)
+    with new_edition(spark, f"{output_folder(spark, output_dir)}/{PROCESSED_FOLDER}") as edition:
+        edition.write("undated_rows", undated_rows(sources), "json")
+        publish_panel(edition, panel, descriptions, script, summaries=True)
+    return edition.read(PANEL)

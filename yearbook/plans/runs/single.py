@@ -11,6 +11,7 @@ from yearbook.plans.fetch.ingest import SOURCES_FOLDER, write_single_run_sources
 from yearbook.plans.panel.validation import REPORTS, SUMMARY_FOLDER, write_basic_reports
 from yearbook.plans.runs.stages import FETCH_TABLES, PUBLISH_TABLES, Run, Stage
 from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER, publish_panel
+from yearbook.sinks.sql_script import DECIMAL_PLACES, ScriptFormat
 from yearbook.sources.tables import load_descriptions
 from yearbook.standards import SINGLE_RUN
 from yearbook.storage.editions import Draft, Edition
@@ -24,7 +25,7 @@ def _fetch(edition: Draft, run: Run, _earlier: Mapping[str, Edition]) -> None:
 def _process(edition: Draft, run: Run, earlier: Mapping[str, Edition]) -> None:
     sources = {dataset: earlier["fetch"].read(dataset) for dataset in run.recipe.datasets}
     panel = assemble_panel(sources, run.recipe, unique_keys=True)
-    publish_panel(edition, panel, load_descriptions(run.spark, run.data_dir))
+    publish_panel(edition, panel, load_descriptions(run.spark, run.data_dir), run.script)
 
 
 def _validate(edition: Draft, _run: Run, earlier: Mapping[str, Edition]) -> None:
@@ -32,7 +33,7 @@ def _validate(edition: Draft, _run: Run, earlier: Mapping[str, Edition]) -> None
 
 
 FETCH = Stage("fetch", SOURCES_FOLDER, _fetch, shows="metadata", tables=FETCH_TABLES)
-PROCESS = Stage("process", PROCESSED_FOLDER, _process, shows=PANEL, tables=PUBLISH_TABLES, after=[FETCH])
+PROCESS = Stage("process", PROCESSED_FOLDER, _process, PANEL, PUBLISH_TABLES, after=[FETCH], writes_script=True)
 VALIDATE = Stage("validate", SUMMARY_FOLDER, _validate, shows=REPORTS, after=[PROCESS])
 STAGES = (FETCH, PROCESS, VALIDATE)
 
@@ -46,6 +47,8 @@ def run_all_stages(
     last_year: int | None = SINGLE_RUN.years.last,
     entities: Sequence[str] = (),
     drop_folder: str | None = None,
+    table: str = PANEL,
+    places: int | None = DECIMAL_PLACES,
 ) -> DataFrame:
     """Turn provider responses into a published, validated panel; return it with each entity's `n_warnings`.
 
@@ -53,9 +56,10 @@ def run_all_stages(
     `stage` runs only `fetch`, `process` or `validate`, on what the stage before it stored, and returns
     that stage's main table. `resume` skips the stages that are already done.
     `entities` limits the run to these, and `drop_folder` takes the responses from files, one body each.
+    The SQL script fills `table`, with doubles to `places` decimals, or all their digits with `None`.
     """
-    folder = output_folder(spark, output_dir)
-    run = Run(spark, STAGES, SINGLE_RUN.up_to(last_year), data_dir, folder, entities, drop_folder)
+    folder, script = output_folder(spark, output_dir), ScriptFormat(table, places)
+    run = Run(spark, STAGES, SINGLE_RUN.up_to(last_year), data_dir, folder, entities, drop_folder, script)
     if stage is not None:
         return run.one_stage(stage)
     editions = run.all_stages(resume)

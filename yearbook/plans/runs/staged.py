@@ -11,6 +11,7 @@ from yearbook.plans.fetch.ingest import MAIN_FOLDER, THEMES_FOLDER, write_main_s
 from yearbook.plans.panel.validation import REPORTS, SUMMARY_FOLDER, write_full_reports
 from yearbook.plans.runs.stages import FETCH_TABLES, PUBLISH_TABLES, Run, Stage
 from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER, publish_panel
+from yearbook.sinks.sql_script import DECIMAL_PLACES, ScriptFormat
 from yearbook.sources.tables import load_descriptions
 from yearbook.standards import STAGED_RUN
 from yearbook.storage.editions import Draft, Edition
@@ -28,7 +29,7 @@ def _themes(edition: Draft, run: Run, _earlier: Mapping[str, Edition]) -> None:
 def _build(edition: Draft, run: Run, earlier: Mapping[str, Edition]) -> None:
     sources = {name: raw.read(name) for raw in earlier.values() for name in run.recipe.datasets if name in raw.tables}
     panel = assemble_panel(sources, run.recipe, unique_keys=True)
-    publish_panel(edition, panel, load_descriptions(run.spark, run.data_dir), summaries=True)
+    publish_panel(edition, panel, load_descriptions(run.spark, run.data_dir), run.script, summaries=True)
 
 
 def _validate(edition: Draft, _run: Run, earlier: Mapping[str, Edition]) -> None:
@@ -37,7 +38,7 @@ def _validate(edition: Draft, _run: Run, earlier: Mapping[str, Edition]) -> None
 
 MAIN = Stage("main", MAIN_FOLDER, _main, shows="series_summary", tables=FETCH_TABLES)
 THEMES = Stage("themes", THEMES_FOLDER, _themes, shows="population", tables=FETCH_TABLES)
-BUILD = Stage("build", PROCESSED_FOLDER, _build, shows=PANEL, tables=PUBLISH_TABLES, after=[MAIN, THEMES])
+BUILD = Stage("build", PROCESSED_FOLDER, _build, PANEL, PUBLISH_TABLES, after=[MAIN, THEMES], writes_script=True)
 VALIDATE = Stage("validate", SUMMARY_FOLDER, _validate, shows=REPORTS, after=[BUILD])
 STAGES = (MAIN, THEMES, BUILD, VALIDATE)
 
@@ -51,15 +52,18 @@ def run_staged_jobs(
     last_year: int | None = STAGED_RUN.years.last,
     entities: Sequence[str] = (),
     drop_folder: str | None = None,
+    table: str = PANEL,
+    places: int | None = DECIMAL_PLACES,
 ) -> DataFrame:
     """Run the four staged jobs, going on from the last finished one; return the published panel.
 
     A finished stage is only done again if its input has changed, or without `resume`. `stage` runs
     just `main`, `themes`, `build` or `validate`, finished or not, and returns that stage's main table.
     `entities` limits the run to these, and `drop_folder` takes the responses from files, one body each.
+    The SQL script fills `table`, with doubles to `places` decimals, or all their digits with `None`.
     """
-    folder = output_folder(spark, output_dir)
-    run = Run(spark, STAGES, STAGED_RUN.up_to(last_year), data_dir, folder, entities, drop_folder)
+    folder, script = output_folder(spark, output_dir), ScriptFormat(table, places)
+    run = Run(spark, STAGES, STAGED_RUN.up_to(last_year), data_dir, folder, entities, drop_folder, script)
     if stage is not None:
         return run.one_stage(stage)
     return run.all_stages(resume)[BUILD.name].read(PANEL)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.errors import MissingInputError, YearbookError
 from yearbook.operators.ingest import Decoder
 from yearbook.operators.selection import filter_series
+from yearbook.sinks.sql_script import ScriptFormat
 from yearbook.sources.catalog import Catalog
 from yearbook.sources.landing import scan_response_files
 from yearbook.sources.tables import load_payloads, table_fingerprint
@@ -39,6 +40,7 @@ class Stage:
     shows: str
     tables: Sequence[str] = ()
     after: Sequence[Stage] = ()
+    writes_script: bool = False
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,7 @@ class Run:
     output_dir: str
     entities: Sequence[str] = ()
     drop_folder: str | None = None
+    script: ScriptFormat = ScriptFormat()
     _fingerprints: dict[str, str] = field(default_factory=dict, init=False)
 
     @cached_property
@@ -86,6 +89,7 @@ class Run:
         earlier = self._earlier_editions(stage)
         made_from = [
             repr((self.recipe, sorted(self.entities))),
+            *([repr(self.script)] if stage.writes_script else []),
             *map(self._fingerprint, stage.tables),
             *[edition.name for edition in earlier.values()],
         ]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from yearbook.operators import profile
 from yearbook.operators.columns import numeric_columns
 from yearbook.operators.ordering import sort_rows
-from yearbook.operators.profile import build_dictionary, column_statistics, entity_summaries, round_statistics
-from yearbook.sinks.sql_script import column_definitions, write_definition, write_inserts
+from yearbook.sinks.sql_script import ScriptFormat, definitions_aggregate, write_definition, write_inserts
 from yearbook.storage.editions import Draft
 from yearbook.storage.workspace import materialize
 
@@ -17,26 +18,40 @@ PANEL = "panel"
 DICTIONARY = "dictionary"
 STATISTICS = "statistics"
 SUMMARIES = "entity_summaries"
+OVERVIEW = "overview"
 
 
-def write_bundle(edition: Draft, panel: DataFrame, descriptions: DataFrame | None, fmt: str) -> None:
-    """Write the panel, its dictionary and, if any column is numeric, its statistics."""
-    edition.write(PANEL, panel, fmt)
-    edition.build_and_write(DICTIONARY, lambda: build_dictionary(panel, descriptions), fmt)
+def write_bundle(
+    edition: Draft, panel: DataFrame, descriptions: DataFrame | None, fmt: str, script: ScriptFormat | None = None
+) -> None:
+    """Write the panel, its dictionary, its statistics if any column is numeric, and perhaps a SQL `script`.
+
+    The dictionary, the table definition and the edition's note `overview` are measured on the panel's rows as they
+    are written. So they cost no scan, and describe exactly what was published.
+    """
+    fitting = [definitions_aggregate(panel, as_inserted=True, places=script.places)] if script else []
+    measured = edition.write_measured(PANEL, panel, fmt, *profile.profile_aggregates(panel), *fitting)
+    edition.build_and_write(DICTIONARY, lambda: profile.dictionary_of(measured(), descriptions, panel.columns), fmt)
     if numeric_columns(panel):
-        edition.build_and_write(STATISTICS, lambda: round_statistics(column_statistics(panel)), fmt)
+        edition.build_and_write(STATISTICS, lambda: profile.round_statistics(profile.column_statistics(panel)), fmt)
+    if script:
+        write_inserts(edition, panel, script.table, script.places)
+        write_definition(edition, measured().select(F.inline("definitions")), script.table)
+    edition.notes[OVERVIEW] = measured().drop("columns", "definitions").first().asDict()
 
 
 def publish_panel(
-    edition: Draft, panel: DataFrame, descriptions: DataFrame | None, summaries: bool = False, is_sorted: bool = False
+    edition: Draft,
+    panel: DataFrame,
+    descriptions: DataFrame | None,
+    script: ScriptFormat = ScriptFormat(),
+    summaries: bool = False,
 ) -> None:
     """Write the CSV bundle and the SQL script, ordered by entity and year, and perhaps `summaries`.
 
     The panel is assembled and sorted once; all outputs are made from that one copy, so they agree.
     """
-    ordered = materialize(panel if is_sorted else sort_rows(panel))
-    write_bundle(edition, ordered, descriptions, "csv")
-    write_inserts(edition, ordered, PANEL)
+    ordered = materialize(sort_rows(panel))
     if summaries:
-        edition.write(SUMMARIES, entity_summaries(ordered), "json")
-    write_definition(edition, column_definitions(ordered, as_inserted=True), PANEL)
+        edition.build_and_write(SUMMARIES, lambda: profile.entity_summaries(ordered), "json")
+    write_bundle(edition, ordered, descriptions, "csv", script)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, IntegralType, LongType, NumericType, StringType, StructField
 
@@ -16,19 +18,29 @@ from yearbook.storage.editions import Draft
 DEFINITION = "sql/create_table.sql"
 INSERTS = "sql/inserts"
 DECIMAL_PLACES = 4
-# A comment that can end each statement. Quotes inside texts are doubled, so it occurs nowhere else.
-ROW_MARK = " -- row 'end'"
 
 _NARROW_WHOLE_DIGITS = 8
 _VARCHAR_LENGTH = 255
 
 
+class ScriptFormat(NamedTuple):
+    """The name of a script's table, and the decimal `places` of its doubles; `None` keeps all their digits."""
+
+    table: str = "panel"
+    places: int | None = DECIMAL_PLACES
+
+
 def column_definitions(df: DataFrame, as_inserted: bool = False, places: int | None = DECIMAL_PLACES) -> DataFrame:
     """Per column: `ordinal`, the narrowest standard `sql_type` that holds its values, `nullability`.
 
     Null and NaN make a column nullable. With `as_inserted` so do infinities, which inserts give as NULL.
     Doubles become decimals with `places` places, or stay doubles with `None`.
     """
+    return df.agg(definitions_aggregate(df, as_inserted, places)).select(F.inline("definitions"))
+
+
+def definitions_aggregate(df: DataFrame, as_inserted: bool, places: int | None) -> Column:
+    """One aggregate, `definitions`, that lists the rows of `column_definitions`."""
 
     def value(field: StructField) -> str:
         return finite(field.name) if as_inserted and is_floating(field) else without_nan(field)
@@ -38,12 +50,16 @@ def column_definitions(df: DataFrame, as_inserted: bool = False, places: int | N
         f"if(count({value(field)}) < count(1), 'NULL', 'NOT NULL') AS nullability)"
         for ordinal, field in enumerate(df.schema, start=1)
     )
-    return df.agg(F.expr(f"array({columns}) AS columns")).select(F.inline("columns"))
+    return F.expr(f"array({columns}) AS definitions")
 
 
 def create_table_statement(definitions: DataFrame, table: str) -> str:
-    """`CREATE TABLE` for `column_definitions`, one row per column, led by an auto-increment id."""
-    columns = sorted(definitions.collect(), key=lambda column: column["ordinal"])
+    """`table_definition` for `column_definitions`, which has one row per column."""
+    return table_definition(sorted(definitions.collect(), key=lambda column: column["ordinal"]), table)
+
+
+def table_definition(columns: Sequence[Row], table: str) -> str:
+    """`CREATE TABLE`, led by an auto-increment id."""
     key = "id"
     while key in {column["column_name"].lower() for column in columns}:
         key = f"row_{key}"
@@ -54,29 +70,42 @@ def create_table_statement(definitions: DataFrame, table: str) -> str:
 
 def insert_statement(df: DataFrame, table: str, places: int | None = DECIMAL_PLACES) -> Column:
     """Each row's `INSERT`. Doubles get `places` decimals, or all their digits with `None`."""
+    opening = f"INSERT INTO {sql_identifier(table)} ({', '.join(map(sql_identifier, df.columns))}) VALUES ("
+    values = F.concat_ws(", ", *value_literals(df.schema, places))
+    return F.concat(F.lit(opening), values, F.lit(");")).alias("statement")
 
-    def number(value: Column) -> Column:
-        text = F.when(is_finite(value), value.cast("string")) if places is None else fixed_point(value, places)
-        return F.coalesce(text, F.lit("NULL"))
 
+def value_literals(fields: Iterable[StructField], places: int | None) -> list[Column]:
+    """The columns as SQL literals. A run of doubles gives one array, which keeps the plan small for wide panels."""
     values = []
-    for floating, fields in groupby(df.schema, key=is_floating):
+    for floating, run in groupby(fields, key=is_floating):
         if floating:
-            # One expression for a whole run of doubles keeps the plan small for wide panels.
-            doubles = ", ".join(f"double({quote(field.name)})" for field in fields)
-            values.append(F.transform(F.expr(f"array({doubles})"), number))
+            doubles = ", ".join(f"double({quote(field.name)})" for field in run)
+            values.append(F.transform(F.expr(f"array({doubles})"), lambda value: number_literal(value, places)))
         else:
-            values += [F.coalesce(_other_literal(field), F.lit("NULL")) for field in fields]
-    opening = f"INSERT INTO {sql_identifier(table)} ({', '.join(map(sql_identifier, df.columns))}) VALUES ("
-    return F.concat(F.lit(opening), F.concat_ws(", ", *values), F.lit(");")).alias("statement")
+            values += [F.coalesce(_other_literal(field), F.lit("NULL")) for field in run]
+    return values
+
 
+def number_literal(value: Column, places: int | None) -> Column:
+    """A double as a SQL literal; `NULL` unless it is finite."""
+    text = F.when(is_finite(value), value.cast("string")) if places is None else fixed_point(value, places)
+    return F.coalesce(text, F.lit("NULL"))
 
-def write_inserts(
-    edition: Draft, df: DataFrame, table: str, places: int | None = DECIMAL_PLACES, mark_rows: bool = False
-) -> None:
-    """Write the statements under `sql/inserts/`, in the order of `df`. Row marks let them be imported in parallel."""
-    lines = F.concat(insert_statement(df, table, places), F.lit(ROW_MARK if mark_rows else ""))
-    edition.write(INSERTS, df.select(lines.alias("statement")), "text")
+
+def number_type(largest: str, places: int | None) -> str:
+    """SQL for the name of the narrowest type that holds `number_literal`s up to the magnitude `largest`."""
+    if places is None:
+        return literal("DOUBLE PRECISION")
+    # The least magnitude that no longer fits the narrow type once it is rounded.
+    limit = float(f"{'9' * _NARROW_WHOLE_DIGITS}.{'9' * places}5")
+    narrow = f"DECIMAL({_NARROW_WHOLE_DIGITS + places},{places})"
+    return f"if({largest} >= {literal(limit)}, 'DECIMAL(38,{places})', '{narrow}')"
+
+
+def write_inserts(edition: Draft, df: DataFrame, table: str, places: int | None = DECIMAL_PLACES) -> None:
+    """Write the statements under `sql/inserts/`, in the order of `df`."""
+    edition.build_and_write(INSERTS, lambda: df.select(insert_statement(df, table, places)), "text")
 
 
 def write_definition(edition: Draft, definitions: DataFrame, table: str) -> None:
@@ -87,13 +116,8 @@ def write_definition(edition: Draft, definitions: DataFrame, table: str) -> None
 def _sql_type(field: StructField, places: int | None) -> str:
     """SQL for an aggregate that gives the name of the column's type."""
     kind = field.dataType
-    if is_floating(field) and places is None:
-        return literal("DOUBLE PRECISION")
     if is_floating(field):
-        # The least magnitude that no longer fits the narrow type once it is rounded.
-        limit = float(f"{'9' * _NARROW_WHOLE_DIGITS}.{'9' * places}5")
-        is_wide = f"max(abs({finite(field.name)})) >= {literal(limit)}"
-        return f"if({is_wide}, 'DECIMAL(38,{places})', 'DECIMAL({_NARROW_WHOLE_DIGITS + places},{places})')"
+        return number_type(f"max(abs({finite(field.name)}))", places)
     if isinstance(kind, StringType):
         return f"if(max(length({quote(field.name)})) > {_VARCHAR_LENGTH}, 'TEXT', 'VARCHAR({_VARCHAR_LENGTH})')"
     if isinstance(kind, (BooleanType, LongType, DecimalType)):

@@ -1,65 +1,115 @@
-"""Raw CSV files held as rows `(file_path, entity, dataset, content)`, each with its own header.
+"""Raw CSV files, each with its own header: on disk, or held as rows `(file_path, entity, dataset, content)`.
 
-Columns go by exact header name, and of equal names in a file the first counts. Blank lines are
+Columns go by exact header name, and of equal names in a file the first counts. No cell spans lines. Blank lines are
 skipped, a short line ends in empty cells, and cells beyond the header are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.errors import MissingInputError
-from yearbook.functions.csv_text import MISSING_MARKERS, is_missing_cell, parse_year_cell, split_cells, split_lines
+from yearbook.functions.csv_text import (
+    MISSING_MARKERS,
+    WHOLE_NUMBER,
+    is_missing_cell,
+    parse_year_cell,
+    split_cells,
+    split_lines,
+)
 from yearbook.functions.sql_text import literal
 from yearbook.functions.values import computed_once, parse_number, spells_number
+from yearbook.sources.records import NO_QUOTING, read_records, scan_lines
 from yearbook.storage import files
+from yearbook.storage.workspace import scratch_table
 
 _FILE = ("file_path", "entity", "dataset")
-_WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}\z"
+_YEAR_POSITION = "int(nullif(array_position(header, 'year'), 0) - 1) AS year_position"
 
-# The header positions that hold indicators: not the year, and not a name that came before.
+# The header positions that hold indicators: not the year, and not a name that came before. Only a header that
+# repeats a name has to be searched.
 _INDICATOR_POSITIONS = """
-    transform(array_remove(array_distinct(header), 'year'), name -> int(array_position(header, name)) - 1)
+    CASE WHEN year_position IS NULL THEN NULL
+         WHEN size(array_distinct(header)) = size(header)
+         THEN array_remove(sequence(0, size(header) - 1), year_position)
+         ELSE transform(array_remove(array_distinct(header), 'year'), name -> int(array_position(header, name)) - 1) END
 """
-_PROBLEM = "struct<row_no: int, column_name: string, reason: string, text: string>"
+_PROBLEM = "struct<column_name: string, reason: string, text: string>"
 _PROBLEMS = f"""
     CASE WHEN year_position IS NULL THEN array(cast(
-             struct(NULL, NULL, if(size(header) = 0, 'empty_file', 'no_year_column'), array_join(header, ','))
-             AS {_PROBLEM}))
-         ELSE flatten(transform(texts, (row, r) -> if(
-             years[r] IS NULL,
-             array(cast(struct(r + 1, 'year', 'unreadable_year', lines[r]) AS {_PROBLEM})),
-             array_compact(transform(row, (text, c) -> if(
-                 numbers[r][c] IS NULL AND NOT array_contains({literal(MISSING_MARKERS)}, text),
-                 cast(struct(r + 1, names[c], 'not_a_number', text) AS {_PROBLEM}),
-                 NULL))))))
+             struct(NULL, if(size(header) = 0, 'empty_file', 'no_year_column'), array_join(header, ',')) AS {_PROBLEM}))
+         WHEN year IS NULL AND line IS NOT NULL THEN array(cast(struct('year', 'unreadable_year', line) AS {_PROBLEM}))
+         ELSE array_compact(transform(texts, (text, c) -> if(
+             numbers[c] IS NULL AND NOT array_contains({literal(MISSING_MARKERS)}, text),
+             cast(struct(names[c], 'not_a_number', text) AS {_PROBLEM}),
+             NULL)))
     END
 """
 
 
-def scan_source_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files `<folder>/<entity>/<dataset>.csv` as such rows, empty files included.
+class SourceFiles(NamedTuple):
+    """Files as their headers and their data lines, so that none of them has to fit one value or one task.
+
+    `headers` has a row per file: its keys, `header`, `year_position` and the `splits` that its lines are in.
+    `lines` has `file_path`, `split`, `row_no` from 1 and `line`.
+    """
+
+    headers: DataFrame
+    lines: DataFrame
+
+    def with_lines(self, headers: DataFrame) -> DataFrame:
+        """Rows of `headers`, with any columns added, beside each of their lines; without any to read, beside null.
+
+        The join is by split, so a file of any size is spread over tasks.
+        """
+        splits = headers.withColumn("split", F.explode_outer(F.expr("if(year_position IS NULL, NULL, splits)")))
+        is_read = F.col("split").isNotNull()
+        joined = self.lines.join(splits.where(is_read), ["file_path", "split"])
+        return joined.unionByName(splits.where(~is_read), allowMissingColumns=True)
+
+
+def scan_source_files(spark: SparkSession, folder: str) -> SourceFiles:
+    """Read the files `<folder>/<entity>/<dataset>.csv`, empty ones included, in one splittable scan.
 
     An entity that is no valid folder name can be given as `entity=<percent-encoded>`. The dataset is the file's
     name up to the first dot; `is_first` marks the smallest path among an entity's files of one dataset.
     """
     if not files.exists(spark, folder):
         raise MissingInputError(f"There is no source file: the folder {folder} is absent. Run the fetch stage first.")
-    scan = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    path = "regexp_replace(url_decode(replace({}, '+', '%2B')), ':/+', ':/') AS file_path"
+    scan = scan_lines(spark, folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    path = F.expr("regexp_replace(url_decode(replace(file_path, '+', '%2B')), ':/+', ':/')")
+    tables = (*read_records(scan, NO_QUOTING), files.scanned_files(scan).toDF("file_path"))
+    records, splits, listing = (table.withColumn("file_path", path) for table in tables)
+    facts = records.where("record_no = 1").select("file_path", "record")
+    for table in (splits, listing):
+        facts = facts.unionByName(table, allowMissingColumns=True)
     parent = "split_part(file_path, '/', -2)"
     encoded = f"try_url_decode(replace(substring({parent}, 8), '+', '%2B'))"
-    listing = files.scanned_files(scan).selectExpr(
-        path.format("value"),
-        f"coalesce(if(startswith({parent}, 'entity='), {encoded}, NULL), {parent}) AS entity",
-        "split_part(split_part(file_path, '/', -1), '.', 1) AS dataset",
+    header = F.coalesce(split_cells(F.max("record")), F.array()).alias("header")
+    headers = (
+        facts.groupBy("file_path")
+        .agg(header, F.collect_list("split").alias("splits"))
+        .selectExpr(
+            "*",
+            f"coalesce(if(startswith({parent}, 'entity='), {encoded}, NULL), {parent}) AS entity",
+            "split_part(split_part(file_path, '/', -1), '.', 1) AS dataset",
+            _YEAR_POSITION,
+        )
+        .selectExpr("*", "file_path = min(file_path) OVER (PARTITION BY entity, dataset) AS is_first")
     )
-    marked = listing.selectExpr("*", "file_path = min(file_path) OVER (PARTITION BY entity, dataset) AS is_first")
-    contents = scan.selectExpr(path.format("_metadata.file_path"), "value AS content")
-    return marked.join(contents, "file_path", "left").fillna("", ["content"])
+    lines = records.where("record_no > 1").selectExpr("file_path", "split", "record_no - 1 AS row_no", "record AS line")
+    return SourceFiles(scratch_table(headers), lines)
+
+
+def held_files(source_files: DataFrame) -> SourceFiles:
+    """The files that a table holds. Each is one value there, and so one split."""
+    split = split_files(source_files)
+    lines = _numbered_lines(split).where("line IS NOT NULL").selectExpr("file_path", "0L AS split", "row_no", "line")
+    return SourceFiles(split.selectExpr("* EXCEPT (lines)", "array(0L) AS splits"), lines)
 
 
 def split_files(source_files: DataFrame) -> DataFrame:
@@ -70,52 +120,39 @@ def split_files(source_files: DataFrame) -> DataFrame:
         *_FILE,
         F.coalesce(split_cells(F.get(lines, 0)), F.array()).alias("header"),
         F.slice(lines, 2, F.array_size(lines)).alias("lines"),
-    ).withColumn("year_position", F.expr("int(nullif(array_position(header, 'year'), 0) - 1)"))
+    ).selectExpr("*", _YEAR_POSITION)
 
 
-def parse_files(source_files: DataFrame) -> DataFrame:
-    """Turn each file's text into numbers, still one row per file.
+def with_indicators(headers: DataFrame) -> DataFrame:
+    """Add the `names` of a file's indicator columns and their `positions` in the header; null without a year column."""
+    placed = headers.withColumn("positions", computed_once(F.expr(_INDICATOR_POSITIONS)))
+    return placed.withColumn("names", F.expr("transform(positions, position -> header[position])"))
 
-    `names` are its indicator columns. `years` and `numbers` have an entry per data line, with null for
-    what cannot be read. All three are null for a file without a year column. `problems` is for
-    `unreadable_parts`. Materialize the result if more than one thing is made from it.
-    """
 
-    def per_line(source: str, convert: Callable[[Column], Column]) -> Column:
-        return F.when(F.isnotnull("year_position"), F.transform(source, convert))
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Given each `line` beside its file's `with_indicators`, add its `year`, its `numbers` and its `problems`.
 
+    What cannot be read is null. A file without a year column must come as a single row.
+    """
+    cells = F.col("_cells")
     return (
-        split_files(source_files)
-        .withColumns(
-            {
-                "positions": F.expr(f"if(year_position IS NULL, NULL, {_INDICATOR_POSITIONS})"),
-                "cells": per_line("lines", split_cells),
-            }
-        )
-        .withColumns(
-            {
-                "names": F.expr("transform(positions, position -> header[position])"),
-                "years": per_line("cells", lambda row: parse_year_cell(F.get(row, F.col("year_position")))),
-                "texts": F.expr("transform(cells, row -> transform(positions, position -> get(row, position)))"),
-            }
-        )
-        .withColumn("numbers", computed_once(per_line("texts", lambda row: F.transform(row, parse_number))))
-        .selectExpr(*_FILE, "names", "years", "numbers", f"{_PROBLEMS} AS problems")
+        lines.withColumn("_cells", computed_once(split_cells(F.col("line"))))
+        .withColumn("year", parse_year_cell(F.get(cells, F.col("year_position"))))
+        .withColumn("texts", F.transform("positions", lambda position: F.get(cells, position)))
+        .withColumn("numbers", computed_once(F.transform("texts", parse_number)))
+        .selectExpr("* EXCEPT (_cells, texts)", f"{_PROBLEMS} AS problems")
     )
 
 
-def dated_lines(parsed: DataFrame) -> DataFrame:
-    """One row per data line with a readable `year`, with its `row_no` from 1 and its own `numbers`."""
-    return (
-        parsed.select("*", F.posexplode("years").alias("row_index", "year"))
-        .where("year IS NOT NULL")
-        .withColumns({"row_no": F.expr("row_index + 1"), "numbers": F.expr("numbers[row_index]")})
-    )
+def parse_files(source_files: DataFrame) -> DataFrame:
+    """`parse_lines` for the files that a table holds, without a join. Materialize it if it is used more than once."""
+    readable = with_indicators(split_files(source_files)).withColumn("lines", F.expr("if(names IS NULL, NULL, lines)"))
+    return parse_lines(_numbered_lines(readable)).select(*_FILE, "row_no", "year", "names", "numbers", "problems")
 
 
 def read_cells(parsed: DataFrame) -> DataFrame:
-    """Every indicator cell that holds a finite number, in a row with a readable year."""
-    cells = dated_lines(parsed).select("*", F.posexplode("numbers").alias("position", "value"))
+    """Every indicator cell of `parse_lines` that holds a finite number, in a row with a readable year."""
+    cells = parsed.where("year IS NOT NULL").select("*", F.posexplode("numbers").alias("position", "value"))
     return cells.where("value IS NOT NULL").selectExpr(
         "entity", "dataset", "row_no", "names[position] AS column_name", "year", "value"
     )
@@ -127,7 +164,7 @@ def unreadable_parts(parsed: DataFrame) -> DataFrame:
     The reasons are `empty_file` and `no_year_column` for files, `unreadable_year` for rows and
     `not_a_number` for cells.
     """
-    return parsed.select(*_FILE, F.inline("problems"))
+    return parsed.select(*_FILE, "row_no", F.inline("problems"))
 
 
 def infer_column_types(source_files: DataFrame) -> DataFrame:
@@ -149,7 +186,7 @@ def infer_column_types(source_files: DataFrame) -> DataFrame:
                 "n_lines": F.size("texts"),
                 "n_values": count(lambda text: ~is_missing_cell(text)),
                 "n_numbers": count(spells_number),
-                "n_whole": count(lambda text: text.rlike(_WHOLE_NUMBER)),
+                "n_whole": count(lambda text: text.rlike(WHOLE_NUMBER)),
             }
         )
     )
@@ -183,3 +220,8 @@ def inventory(source_files: DataFrame, datasets: Sequence[str]) -> DataFrame:
 
     sources = F.expr(f"array({', '.join(map(source, datasets))}) AS sources")
     return split_files(source_files).groupBy("entity").agg(sources).select("entity", F.inline("sources"))
+
+
+def _numbered_lines(split: DataFrame) -> DataFrame:
+    lines = split.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (row_no, line)")
+    return lines.withColumn("row_no", F.col("row_no") + 1)

@@ -19,9 +19,12 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from yearbook.errors import MissingInputError
@@ -76,11 +79,37 @@ class Draft(Edition):
 
         def write() -> None:
             df = build()
-            entry["schema"] = df.schema.jsonValue()
+            entry.setdefault("schema", df.schema.jsonValue())
             write_table(df, f"{self.path}/{table}", fmt, partition_by)
 
         self._writes[table] = self._pool.submit(inheritable_thread_target(self.spark)(write))
 
+    def write_measured(
+        self, table: str, df: DataFrame, fmt: str, *aggregates: Column, render: Callable = lambda rows: rows
+    ) -> Callable[[], DataFrame]:
+        """Write `render(df)`, computing `aggregates` over `df` in the same tasks. `render` must not shuffle.
+
+        The function that is returned waits for the write and gives them as a table of one row. They are taken in the
+        job's last stage, of which Spark counts each partition once, however often it is tried.
+        """
+        observation, plain = Observation(), df.agg(*aggregates)
+        self.write(table, render(df.observe(observation, *aggregates)), fmt)
+
+        @cache
+        def measured() -> DataFrame:
+            self.wait_for(table)
+            # Spark observes nothing if it finds while planning that there are no rows.
+            if not observation.get:
+                return plain
+            row = Row(**observation.get).asDict(recursive=True)
+            return self.spark.createDataFrame(pa.Table.from_pylist([row], to_arrow_schema(plain.schema)))
+
+        return measured
+
+    def declare(self, table: str, fmt: str, schema: StructType) -> None:
+        """Say how to read a table that was written as ready-made lines of text."""
+        self.tables[table].update(format=fmt, schema=schema.jsonValue())
+
     def write_text(self, file_name: str, text: str) -> None:
         """Add a small text file."""
         files.write_text(self.spark, f"{self.path}/{file_name}", text)

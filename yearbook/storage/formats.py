@@ -20,7 +20,8 @@ _CSV = {
     **_INSTANTS,
 }
 
-_WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False, **_INSTANTS}}
+# Text may bring its own header, one for each partition, so a partition must stay one file.
+_WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False, **_INSTANTS}, "text": {"maxRecordsPerFile": 0}}
 
 _CSV_READING = {
     "multiLine": True,
@@ -39,5 +40,5 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
 def read_table(spark: SparkSession, path: str | list[str], fmt: str, schema: StructType | str) -> DataFrame:
     """Read what `write_table` wrote, with a declared schema."""
     # In CSV, a marker that no text can foresee keeps quoted empty text apart from an empty cell.
-    marker = {"nullValue": uuid.uuid4().hex} if fmt == "csv" else {}
-    return spark.read.load(path, fmt, schema, **_READ_OPTIONS.get(fmt, {}), **marker)
+    own = {"nullValue": uuid.uuid4().hex, "maxColumns": len(schema) + 1} if fmt == "csv" else {}
+    return spark.read.load(path, fmt, schema, **_READ_OPTIONS.get(fmt, {}), **own)
