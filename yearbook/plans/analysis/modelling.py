@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.models.components import first_component_scores
@@ -9,12 +11,40 @@ from yearbook.models.effects import fit_two_way_effects
 from yearbook.models.estimates import estimate_percentage, predict_life_spans
 from yearbook.models.paths import forecast_paths
 from yearbook.models.peers import peer_groups
+from yearbook.models.training import apply_scaling, fit_scaling, lagged_rows
 from yearbook.models.trends import backtest_next_year, project_trends
 from yearbook.operators.selection import filter_years
 from yearbook.operators.series import latest_cells
 from yearbook.sources.catalog import Catalog
 from yearbook.sources.tables import load_series, load_table
-from yearbook.standards import DEVELOPMENT_FEATURES, KEYS, RECENT_YEARS, YEARS
+from yearbook.standards import DEVELOPMENT_FEATURES, KEY_FEATURES, KEYS, RECENT_YEARS, YEARS
+from yearbook.storage.editions import new_edition
+from yearbook.storage.workspace import materialize, output_folder
+
+
+def build_training_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: str = "life_expectancy",
+    features: Sequence[str] = KEY_FEATURES,
+    first_test_year: int = RECENT_YEARS.first,
+    last_year: int | None = YEARS.last,
+) -> DataFrame:
+    """Pair each year's target with earlier years' features, imputed and scaled from the training years alone.
+
+    The tables `train` and `test` go to `training/`, beside `scaling`, with which later rows can be prepared alike.
+    """
+    features = list(dict.fromkeys(features))
+    lagged = lagged_rows(load_table(spark, data_dir, "panel"), target, features, YEARS.up_to(last_year))
+    split = f"if(year < {first_test_year:d}, 'train', 'test') AS split"
+    rows = materialize(lagged.selectExpr(*KEYS, split, f"* EXCEPT ({', '.join(KEYS)})"))
+    with new_edition(spark, f"{output_folder(spark, output_dir)}/training") as edition:
+        edition.write("scaling", fit_scaling(rows.where("split = 'train'"), features))
+        prepared = apply_scaling(rows, edition.read("scaling"))
+        for name in ("train", "test"):
+            edition.write(name, prepared.where(f"split = '{name}'"))
+    return edition.read("train").union(edition.read("test"))
 
 
 def entity_year_effects(
