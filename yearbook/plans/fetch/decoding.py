@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.sources import responses
-from yearbook.sources.landing import land_bodies, newest_bodies, scan_landed_bodies
+from yearbook.sources.landing import land_bodies, newest_bodies, scan_landed_bodies, scan_response_files
 from yearbook.sources.responses import SERIES
 from yearbook.sources.tables import load_payloads, load_table
 from yearbook.storage.editions import new_edition
@@ -22,6 +22,15 @@ def scan_landed_responses(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def decode_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode a downloader's drop folder, one body per file, into each series' yearly values.
+
+    Here `data_dir` is that folder, with the files in `provider=<p>/entity=<e>/code=<c>/`.
+    """
+    items = responses.current_items(materialize(scan_response_files(spark, data_dir)))
+    return responses.average_items(items, SERIES).select(*SERIES, "year", "value", "n_items")
+
+
 def decode_wb_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the usable items of every page and refresh in the metadata-and-items layout."""
     items = responses.decode_provider(load_payloads(spark, data_dir), "wb")

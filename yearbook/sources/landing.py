@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.errors import MissingInputError
 from yearbook.operators.skew import lookup_join
 from yearbook.sources.responses import SERIES
+from yearbook.storage import files
 from yearbook.storage.editions import new_edition, require_edition
 
 _FOLDER_KEYS = ("provider", "code")
@@ -40,13 +42,17 @@ def scan_landed_bodies(spark: SparkSession, root: str) -> DataFrame:
 def scan_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a downloader's drop folder, one body per file, as rows of `payloads`.
 
-    Files lie in `provider=<p>/entity=<e>/code=<c>/`. Those in one folder are the pages of one
-    successful download, and the last number in a file's name, if any, is its page.
+    Files lie in `provider=<p>/entity=<e>/code=<c>/`, with the keys percent-encoded where they need it. Those in
+    one folder are the pages of one successful download, and the last number in a file's name, if any, is its page.
     """
-    schema = "body string, provider string, entity string, code string"
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"There are no responses: the drop folder {folder} is absent.")
+    # Reading the keys from each path in the tasks spares Spark a search of all folders for partition values.
+    encoded = {key: f"get(regexp_extract_all(_metadata.file_path, '.*/{key}=([^/]*)/'), 0)" for key in SERIES}
     return (
-        spark.read.schema(schema)
-        .text(folder, wholetext=True)
+        spark.read.schema("body string")
+        .text(folder, wholetext=True, recursiveFileLookup=True)
+        .withColumns({key: _percent_decoded(_percent_decoded(F.expr(value))) for key, value in encoded.items()})
         .selectExpr(
             "xxhash64(provider, entity, code, _metadata.file_name) AS response_id",
             "xxhash64(provider, entity, code) AS request_id",
@@ -58,3 +64,7 @@ def scan_response_files(spark: SparkSession, folder: str) -> DataFrame:
             "body",
         )
     )
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
