@@ -1,7 +1,8 @@
 """Refreshing, repairing and archiving a published panel. All figures and notes are made up."""
 
 import sqlite3
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,10 @@ from tests.samples import CATALOG, PANEL_SCHEMA, panel_row, response, wb_body
 from tests.support import INF, NAN, add_file, assert_same_rows, file_text, rows_of, setting
 from yearbook.plans.panel.exports import export_sql_inserts, restore_sql_script
 from yearbook.plans.panel.upkeep import refresh_chosen_entities, repair_panel
+from yearbook.plans.runs.single import run_all_stages
+from yearbook.plans.runs.staged import run_staged_jobs
 from yearbook.sources.sql_script import read_sql_script
+from yearbook.standards import MID_YEAR
 from yearbook.storage.editions import require_edition
 
 
@@ -30,6 +34,17 @@ def test_only_chosen_entities_with_values_are_replaced_and_a_second_refresh_chan
     assert rows_of(published.read("entities_without_values")) == [("C",)]
 
 
+def test_by_default_those_requested_since_the_cutoff_are_refreshed_and_an_empty_choice_is_nobody(spark, data, out):
+    add_file(data, "panel", [panel_row("A", 1980), panel_row("B", 1980)], PANEL_SCHEMA)
+    add_file(data, "indicator_catalog", CATALOG)
+    add_file(data, "payloads", [response(n, wb_body({2000: 5}), entity=entity) for n, entity in enumerate("AB")])
+    instants = {"A": MID_YEAR, "B": MID_YEAR - timedelta(microseconds=1)}
+    add_file(data, "series_requests", [(ord(name), "who", name, "X", 1960, None, at) for name, at in instants.items()])
+    for entities, first_row in (([], ("A", 1980, False)), (None, ("A", 2000, True))):
+        refreshed = refresh_chosen_entities(spark, str(data), out, entities)
+        assert rows_of(refreshed.select("entity", "year", "refreshed")) == [first_row, ("B", 1980, False)]
+
+
 def test_a_repair_worked_by_hand(spark, data, out):
     rates = [(1899, 1.0), (2000, 10.0), (2000, 40.0), (2000, 140.0), (2001, INF), (2003, 100.0), (2004, NAN)]
     rows = [panel_row("A", year, literacy_rate=rate) for year, rate in rates]
@@ -76,3 +91,15 @@ def test_the_export_takes_a_table_name_and_a_precision(spark, data, out):
     assert "DECIMAL(14,6)" in Path(
         require_edition(spark, f"{out}/exports/script").path, "sql/create_table.sql"
     ).read_text()
+    restored = read_sql_script(spark, require_edition(spark, f"{out}/exports/script").path)
+    assert rows_of(restored) == [("tiny", "A", 2000, Decimal("0.000040"))]
+
+
+@pytest.mark.parametrize("run", [run_all_stages, run_staged_jobs])
+def test_the_script_of_a_run_reads_back_and_follows_its_parameters(spark, data, out, run):
+    add_file(data, "indicator_catalog", CATALOG)
+    add_file(data, "payloads", [response(1, wb_body({2000: 1 / 3}), entity="it's\nhere")])
+    for table, places, value in (("panel", 4, Decimal("0.3333")), ("exact", None, 1 / 3)):
+        run(spark, str(data), out, resume=True, table=table, places=places)
+        (row,) = read_sql_script(spark, require_edition(spark, f"{out}/processed").path).collect()
+        assert row[:3] == (table, "it's\nhere", 2000) and value in tuple(row)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.errors import YearbookError
-from yearbook.functions.sql_text import literal, quote
+from yearbook.functions.sql_text import quote, text_array
 from yearbook.operators import quality, repair
 from yearbook.operators.columns import indicator_columns, nan_to_null
 from yearbook.operators.ingest import decode_newest, wide_source
@@ -28,20 +28,20 @@ def refresh_chosen_entities(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    entities: Sequence[str] = (),
+    entities: Sequence[str] | None = None,
     cutoff: datetime = MID_YEAR,
     run_date: datetime | None = JANUARY_RUN,
 ) -> DataFrame:
     """Replace the chosen entities' rows in the published panel by their newest responses; return it as stored.
 
-    Chosen are `entities`, or else all that were requested from `cutoff` on. Years run to that of `run_date`, or
-    to the current year if it is None. An entity without any value keeps its rows and is reported, as are bad
+    Chosen are `entities`, or with None all that were requested from `cutoff` on. Years run to that of `run_date`,
+    or to the current year if it is None. An entity without any value keeps its rows and is reported, as are bad
     responses. If nothing is published yet, the input panel is stored first.
     """
     root = f"{output_folder(spark, output_dir)}/published"
     published = (current_edition(spark, root) or _publish(load_table(spark, data_dir, "panel"), root)).read(PANEL)
-    if entities:
-        chosen = spark.range(1).selectExpr(f"explode(array_distinct({literal(list(entities))})) AS entity")
+    if entities is not None:
+        chosen = spark.range(1).selectExpr(f"explode(array_distinct({text_array(entities)})) AS entity")
     else:
         requests = load_table(spark, data_dir, "series_requests")
         chosen = requests.where(F.col("requested_at") >= cutoff).select("entity").distinct()
