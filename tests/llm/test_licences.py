@@ -1,3 +1,5 @@
+import hashlib
+import re
 import textwrap
 from importlib.resources import files
 from pathlib import Path
@@ -7,8 +9,8 @@ import pytest
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_runs_no_python, documents, stored_rows, with_clashes
 from tests.support import data_folder, frame, rows_of
 from yearbook.llm import jobs
-from yearbook.llm.licence_catalogue import catalogue_from_files
-from yearbook.llm.licences import canonical_digest, scan_licences
+from yearbook.llm.licence_catalogue import RESERVATION, catalogue_from_files
+from yearbook.llm.licences import EQUIVALENT_SPELLINGS, canonical_digest, scan_licences
 
 SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 # The files that Debian keeps there, with their SPDX identifiers and categories.
@@ -27,7 +29,7 @@ def known_text(licence):
 
 
 def scan(spark, texts, catalogue=None):
-    return [tuple(row[2:]) for row in sorted(scan_licences(documents(spark, texts), catalogue).collect())]
+    return [tuple(row[2:5]) for row in sorted(scan_licences(documents(spark, texts), catalogue).collect())]
 
 
 def test_whole_licences_are_known_however_they_are_laid_out(spark):
@@ -79,6 +81,53 @@ def test_headers_and_notices_are_found_inside_documents(spark):
     assert scan(spark, texts) == [([], ["Apache-2.0"], "permissive"), ([], ["CC-BY-NC-4.0", "MIT"], "restricted")]
 
 
+def test_only_the_copyright_sentence_of_a_line_is_ignored(spark):
+    texts = [
+        f"Copyright (c) 2020 Nobody. {' '.join(known_text('MIT').split())}",
+        f"Copyright 2020 N. O. Body, Inc. and friends\n\n{known_text('MIT')}",
+        "© 2020 Nobody. Licensed under CC BY-NC 4.0.",
+        "Copyright 2020 Nobody Inc. All rights reserved.",
+    ]
+    expected = [*[(["MIT"], "permissive")] * 2, (["CC-BY-NC-4.0"], "restricted"), ([RESERVATION], "reserved")]
+    assert [(whole, category) for whole, _, category in scan(spark, texts)] == expected
+
+
+def test_a_licence_counts_inside_a_text_only_if_nothing_is_added_to_it(spark):
+    bsd = f"Copyright 2020 Nobody. All rights reserved.\n\n{known_text('BSD-3-Clause')}"
+    texts = [
+        textwrap.indent(bsd, "# ", lambda _: True) + "import this\n",
+        f"/*\n{textwrap.indent(bsd, ' * ', lambda _: True)} */\n\nint main;\n".replace("\n", "\r\n"),
+        f"A tool.\n\nLicence\n\n{known_text('MIT')}",
+        f"{known_text('MIT')}\nCommercial use is forbidden.",
+        f"{known_text('MIT')}Commercial use is forbidden.",
+    ]
+    assert [row[3:] for row in sorted(scan_licences(documents(spark, texts)).collect())] == [
+        *[(["BSD-3-Clause", RESERVATION], "permissive", [])] * 2,
+        (["MIT"], "permissive", []),
+        *[(["MIT"], None, ["MIT"])] * 2,
+    ]
+
+
+def test_a_plain_normaliser_agrees_on_every_digest(spark):
+    def plain_line(line):
+        bare = line.lstrip(" #*/(")
+        if re.match(r"copyright *(\(c\)|©|[0-9]{4})|©", bare):
+            return bare.partition(". ")[2]
+        return re.sub(r"^([0-9]{1,2}[.)]|[a-z]\)) ", "", bare)
+
+    def plain_digest(text):
+        lines = map(plain_line, (text or "").lower().split("\n"))
+        form = "".join(char for char in "".join(lines) if char.isalnum() or char == "&")
+        for variant, spelling in EQUIVALENT_SPELLINGS.items():
+            form = form.replace(variant, spelling)
+        return hashlib.sha256(form.encode()).hexdigest()
+
+    texts = [row["text"] for row in stored_rows("sf0.01", "documents")] + [text for _, text in ODD_ROWS]
+    texts += [f"# © 2020 Nobody. Whilst & co\n{known_text(name)}" for name in ("BSD-3-Clause", "Apache-2.0", "Zlib")]
+    digests = documents(spark, texts).select("doc_id", canonical_digest("text"))
+    assert rows_of(digests) == list(enumerate(map(plain_digest, texts)))
+
+
 def test_only_real_copyright_lines_are_ignored(spark):
     texts = ["terms", "(C) 1999 Nobody\nTerms!", "Copyright <year> <owner>\nterms", "copyright notice\nterms"]
     digests = [row[1] for row in rows_of(documents(spark, texts).select("doc_id", canonical_digest("text")))]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # From the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "reserved")
+RESERVATION = "LicenseRef-All-Rights-Reserved"
 
 # SPDX identifiers with their category and the names under which notices cite them.
 _LICENCES = {
@@ -51,7 +52,7 @@ _NOTICE_PARTS = (
     ("licensed under", "released under", "distributed under", "available under"),
     ("", "a", "the", "the terms of the"),
 )
-# Their first paragraph alone tells the licence, which finds it in the header of a longer file.
+# Their first paragraph alone tells which licence a text is based on.
 _TOLD_BY_OPENING = ("0BSD", "Apache-2.0", "GPL-3.0", "ISC", "MIT")
 # What follows this line only tells how to apply a licence. Copies often stop before or after it.
 _END_OF_TERMS = "END OF TERMS AND CONDITIONS"
@@ -59,17 +60,20 @@ _CATEGORY_OF = {licence: category for licence, (category, *_) in _LICENCES.items
 
 
 def starter_catalogue(spark: SparkSession) -> DataFrame:
-    """Rows `(licence, category, text, digest)`: whole licences, standard file headers and one-line notices.
+    """Rows `(licence, category, text, digest, is_opening)`: licences, their openings, headers and one-line notices.
 
     Long licences have only a digest, that of their `catalogue_from_files` entry; all others have only a text.
     """
-    rows = [("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved.", None)]
+    rows = [(RESERVATION, "reserved", "All rights reserved.", None, False)]
     for licence, (category, *other_names) in _LICENCES.items():
         names = (licence, f"{licence} License", *other_names)
-        rows += [(licence, category, text, None) for text in (*_notices(licence, names), *_long_texts(licence, names))]
+        texts = [*_notices(licence, names), *_long_texts(licence, names)]
+        rows += [(licence, category, text, None, False) for text in texts]
+    rows += [(name, _CATEGORY_OF[name], _stored_text(name).split("\n\n")[0], None, True) for name in _TOLD_BY_OPENING]
     digests = csv.DictReader((files(__package__) / "licence_digests.csv").read_text(encoding="utf-8").splitlines())
-    rows += [(entry["licence"], _CATEGORY_OF[entry["licence"]], None, entry["digest"]) for entry in digests]
-    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), ["licence", "category", "text", "digest"]))
+    rows += [(entry["licence"], _CATEGORY_OF[entry["licence"]], None, entry["digest"], False) for entry in digests]
+    columns = ["licence", "category", "text", "digest", "is_opening"]
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), columns))
 
 
 def catalogue_from_files(spark: SparkSession, folder: str, categories: Mapping[str, str] | None = None) -> DataFrame:
@@ -101,10 +105,11 @@ def _notices(licence: str, names: tuple[str, ...]) -> Iterator[str]:
 
 def _long_texts(licence: str, names: tuple[str, ...]) -> Iterator[str]:
     """The stored text, under each of its optional titles and with or without the reservation of rights."""
-    path = files(__package__) / "licence_texts" / f"{licence}.txt"
-    if path.is_file():
-        body = path.read_text(encoding="utf-8")
+    if body := _stored_text(licence):
         titles = ("", *names, *(f"The {name}" for name in names))
         yield from map("\n".join, product(titles, ("", "All rights reserved."), [body]))
-        if licence in _TOLD_BY_OPENING:
-            yield body.split("\n\n")[0]
+
+
+def _stored_text(licence: str) -> str | None:
+    path = files(__package__) / "licence_texts" / f"{licence}.txt"
+    return path.read_text(encoding="utf-8") if path.is_file() else None
