@@ -49,7 +49,7 @@ def test_the_job_agrees_with_a_plain_search(spark):
     assert_runs_no_python(result)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 1500])
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 1500, 150])
 def test_odd_rows_and_items_in_one_shard_or_several(spark, max_broadcast_bytes):
     ending = " ".join(LONG_TEXT.split()[-20:])
     items = [(10, QUESTION), (10, QUESTION), (9, "last ONE"), (8, ending), (7, "grüße"), (None, "without an")]
@@ -70,6 +70,15 @@ def test_items_of_every_length_that_share_their_first_words(spark):
     assert_same_rows(report, list(plain_report(rows, items)))
 
 
+def test_an_instruction_that_thousands_of_items_share_is_one_window(spark):
+    items = [(n, f"{QUESTION} number {n}") for n in range(4_000)]
+    rows = [(n, f"{QUESTION} and {n}") for n in range(2_000)]
+    docs = documents(spark, [*rows, (-1, "clean")])
+    assert rows_of(drop_contaminated(docs, find_hits(docs, benchmark(spark, items))).select("doc_id")) == [(-1,)]
+    report = contamination_report(documents(spark, rows[:3]), benchmark(spark, items))
+    assert_same_rows(report, list(plain_report(rows[:3], items)))
+
+
 def test_a_twentieth_is_enough_to_drop_a_document(spark):
     rows = [(20, f"{QUESTION} {prose(14 * 19, 1)}"), (21, f"{QUESTION} {prose(14 * 19 + 1, 1)}"), (None, QUESTION)]
     docs = with_clashes(documents(spark, ODD_ROWS + rows))

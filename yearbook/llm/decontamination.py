@@ -1,7 +1,8 @@
 """Finding and removing benchmark passages in training text, with built-in functions only.
 
-The hashes of the benchmark's word windows are broadcast as a set. Every window of every document is hashed and
-looked up in the scan itself, and the few that hit are compared word for word. Only verified hits are shuffled.
+The hashes of the benchmark's word windows, and nothing else of it, are broadcast as a set. Every window of every
+document is hashed and looked up in the scan itself, and the few that hit are compared word for word in a join to the
+distinct windows. A window names its items by one digest, so a hit costs the same however many items share it.
 Short items are looked up by their *anchor*, the first word or the first three, so a place in a text is hashed at
 most three times however many lengths the items have.
 
@@ -20,19 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.llm.expressions import once
-from yearbook.llm.rows import filter_by_keys, row_key
+from yearbook.llm.rows import filter_by_keys, row_key, salted_lookup
 from yearbook.storage.workspace import scratch_table
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least this percentage of its words is hit.
 MIN_HIT_PERCENT = 5
-# A larger benchmark is cut into shards of about this size, and the corpus is scanned once for each.
-MAX_BROADCAST_BYTES = 512 << 20
+# This holds three million hashes. A larger set is cut into shards, and the corpus is scanned once for each.
+MAX_BROADCAST_BYTES = 64 << 20
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
 _SEPARATOR_CHARACTERS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
-_BYTES_PER_ENTRY = 96
+# The set is broadcast as arrays, since a row for each hash would take five times the room.
+_HASHES_PER_BUCKET = 12
+_BYTES_PER_HASH = 22
+_BYTES_PER_ROW = 200
 _ANCHOR_WORDS = 3
 _WINDOW_FITS = "start + length - 1 <= size(words)"
 
@@ -45,13 +49,12 @@ def find_hits(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """For each distinct document with a window of `benchmark(item_id, text)`, what is hit and by which items.
+    """For each distinct document with a window of `benchmark(item_id, text)`, what is hit.
 
-    The columns are `key` (see `row_key`), `n_words`, `positions` (of the hit words, from 1) and `item_ids`
-    (as strings, sorted).
+    The columns are `key` (see `row_key`), `n_words` and `positions` (of the hit words, from 1).
     """
-    windows = _item_windows(benchmark, window_words)
-    return _scan(docs, windows, max_broadcast_bytes, id_col, text_col).drop("n_rows")
+    windows = scratch_table(_item_windows(benchmark, window_words))
+    return _scan(docs, windows, max_broadcast_bytes, id_col, text_col).select("key", "n_words", "positions")
 
 
 def contamination_report(
@@ -71,12 +74,17 @@ def contamination_report(
     """
     # Every row has the empty window exactly once, which brings clean documents through the same scan.
     no_words = docs.sparkSession.sql("SELECT string(NULL) AS item_id, cast(array() AS array<string>) AS words")
-    windows = _item_windows(benchmark, window_words).union(_entries(no_words, window_words))
-    n_hit = F.size("positions").cast("bigint")
-    scanned = _scan(docs, windows, max_broadcast_bytes, id_col, text_col)
-    rows = scanned.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
+    windows = scratch_table(_item_windows(benchmark, window_words).union(_entries(no_words, window_words)))
+    counts = ["key", "n_words", "n_hit", "n_rows"]
+    scanned = _scan(docs, windows, max_broadcast_bytes, id_col, text_col).withColumn("n_hit", F.size("positions"))
+    owners = scanned.select(*counts, F.explode_outer("owners").alias("owner"))
+    item_sets = windows.select("owner", "item_ids").distinct()
+    item_bytes = F.octet_length(F.concat_ws(",", "item_ids")) + 16 * F.size("item_ids")
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
+    listed = _look_up(owners, item_sets, "owner", item_bytes, max_broadcast_bytes).groupBy(*counts).agg(item_ids)
+    rows, n_hit = listed.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows"))), F.col("n_hit").cast("bigint")
     contaminated = _is_contaminated(n_hit, min_percent).alias("contaminated")
-    return rows.select(F.col("key.id").alias(id_col), "n_words", n_hit.alias("n_hit"), "item_ids", contaminated)
+    return rows.select(F.col("key.id").alias(id_col), "n_words", n_hit, "item_ids", contaminated)
 
 
 def drop_contaminated(
@@ -115,22 +123,29 @@ def _is_contaminated(n_hit: Column, min_percent: float) -> Column:
 
 
 def _scan(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int, id_col: str, text_col: str) -> DataFrame:
-    """The columns of `find_hits`, and `n_rows`: how often the empty window was hit."""
-    windows = scratch_table(windows)
-    entry_bytes = F.octet_length("passage") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + _BYTES_PER_ENTRY
-    n_bytes, anchors = windows.agg(F.sum(entry_bytes), F.sort_array(F.collect_set("anchor"))).first()
-    n_shards = math.ceil((n_bytes or 1) / max_broadcast_bytes)
+    """The columns of `find_hits`, the `owners` of the windows, and `n_rows`: how often the empty window was hit."""
+    n_hashes, anchors = windows.agg(F.count("*"), F.sort_array(F.collect_set("anchor"))).first()
+    n_shards = math.ceil(max(n_hashes, 1) * _BYTES_PER_HASH / max_broadcast_bytes)
+    n_buckets = n_hashes // (n_shards * _HASHES_PER_BUCKET) + 1
     scanned = _anchors(docs.select(row_key(id_col, text_col).alias("key"), _words(text_col)), F.lit(anchors))
-    shard_of_entry = F.pmod(F.xxhash64("hash", "item_id"), F.lit(n_shards))
-    shards = (windows.where(shard_of_entry == shard) for shard in range(n_shards))
-    hits = reduce(DataFrame.union, [scratch_table(_verified_hits(scanned, shard)) for shard in shards])
-    return hits.groupBy("key", "n_words").agg(
-        F.array_distinct(F.flatten(F.collect_list("positions"))).alias("positions"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-        F.sum("n_rows").alias("n_rows"),
+    shards = (windows.where(F.pmod(F.xxhash64("hash"), F.lit(n_shards)) == shard) for shard in range(n_shards))
+    suspects = reduce(DataFrame.union, [scratch_table(_suspects(scanned, shard, n_buckets)) for shard in shards])
+    passages = windows.select("passage", "length", "owner")
+    hits = _look_up(suspects, passages, "passage", F.octet_length("passage"), max_broadcast_bytes)
+    spans = F.collect_set(F.expr("if(length > 0, struct(start, start + length - 1 AS end), NULL)"))
+    positions = F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end))))
+    return hits.where("owner IS NOT NULL").groupBy("key", "n_words").agg(
+        positions.alias("positions"), F.collect_set("owner").alias("owners"), F.expr("count_if(length = 0) AS n_rows")
     )
 
 
+def _look_up(rows: DataFrame, table: DataFrame, on: str, row_bytes: Column, max_broadcast_bytes: int) -> DataFrame:
+    """Left-join a table that is unique in `on`. A broadcast takes several times its size to build, hence the 4."""
+    if (table.agg(F.sum(row_bytes + _BYTES_PER_ROW)).first()[0] or 0) <= max_broadcast_bytes / 4:
+        return rows.join(F.broadcast(table), on, "left")
+    return salted_lookup(rows, table.hint("merge"), on, "key")
+
+
 def _words(text_col: str) -> Column:
     """One translation lowers the letters and blanks the separators, which is far cheaper than a pattern."""
     blanks = " " * len(_SEPARATOR_CHARACTERS)
@@ -157,30 +172,33 @@ def _passage() -> Column:
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), _words("text")).where(F.size("words") > 0)
-    return _entries(items, window_words).distinct()
+    return _entries(items, window_words)
 
 
 def _entries(items: DataFrame, window_words: int) -> DataFrame:
-    """Each window of `items(item_id, words)` under the hash of its anchor. A full window is its own anchor."""
+    """Each distinct window of `items(item_id, words)`, with its `item_ids` and their digest, its `owner`.
+
+    A window is listed under the hash of its anchor. A full window is its own anchor.
+    """
     length = F.col("length")
     short_anchor = F.when(length >= _ANCHOR_WORDS, _ANCHOR_WORDS).otherwise(F.least(length, F.lit(1)))
     sized = items.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
     windows = _anchors(sized, F.array(F.when(length == window_words, length).otherwise(short_anchor)))
-    return windows.where(_WINDOW_FITS).select("hash", "anchor", _passage(), "length", "item_id")
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    distinct = windows.where(_WINDOW_FITS).groupBy("hash", "anchor", _passage(), "length").agg(item_ids)
+    return distinct.withColumn("owner", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
 
 
-def _verified_hits(scanned: DataFrame, shard: DataFrame) -> DataFrame:
-    lengths = shard.select("hash", "length").distinct()
-    suspects = scanned.join(F.broadcast(lengths), "hash").where("anchor <= length").where(_WINDOW_FITS)
-    passages = suspects.select("key", F.size("words").cast("bigint").alias("n_words"), "start", _passage())
-    spans = F.collect_set(F.expr("if(length > 0, struct(start, start + length - 1 AS end), NULL)"))
-    positions = F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end))))
+def _suspects(scanned: DataFrame, shard: DataFrame, n_buckets: int) -> DataFrame:
+    """The passages that begin where a hash of the shard occurs and are as long as one of its windows."""
+    bucket = F.pmod("hash", F.lit(n_buckets)).alias("bucket")
+    entries = shard.groupBy(bucket).agg(F.collect_set(F.struct("hash", "length")).alias("entries"))
+    hash_set = entries.selectExpr("bucket", "entries.hash AS hashes", "entries.length AS lengths")
     return (
-        passages.join(F.broadcast(shard.drop("hash", "anchor")), "passage")
-        .groupBy("key", "n_words")
-        .agg(
-            positions.alias("positions"),
-            F.collect_set("item_id").alias("item_ids"),
-            F.expr("count_if(length = 0) AS n_rows"),
-        )
+        scanned.select("*", bucket)
+        .join(F.broadcast(hash_set), "bucket")
+        .where("array_contains(hashes, hash)")
+        .select("*", F.posexplode("lengths").alias("entry", "length"))
+        .where(f"hashes[entry] = hash AND anchor <= length AND {_WINDOW_FITS}")
+        .select("key", F.size("words").cast("bigint").alias("n_words"), "start", _passage())
     )
