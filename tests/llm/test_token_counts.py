@@ -105,7 +105,8 @@ def test_stored_trees_follow_edits_without_encoding_everything(spark, vocabulary
 
 
 def test_a_tree_of_another_text_is_built_anew(spark, vocabulary, count):
-    stale = index_tokens(documents(spark, ["short"])).withColumn("text", F.lit("changed behind its back"))
+    equally_long = index_tokens(documents(spark, ["1 2 3 4 5 6 7 8 9 0 1 2"]))
+    stale = equally_long.withColumn("text", F.lit("changed behind its back"))
     (row,) = apply_edits(stale.withColumn("edits", F.lit(None).cast(EDITS)), str(vocabulary)).collect()
     assert row.n_tokens == count("changed behind its back")
 

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 EDITS = "array<struct<start: bigint, end: bigint, replacement: string>>"
 
 _MAX_VOCABULARY_BYTES = 64 << 20
-_TREE = "struct<chars: array<int>, tokens: array<int>>"
-_ARROW_TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
+_TREE = "struct<chars: array<int>, tokens: array<int>, stamp: bigint>"
+_ARROW_TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32()), "stamp": pa.int64()})
 _EDITED = f"struct<text: string, tree: {_TREE}, n_encoded: bigint>"
 _ARROW_EDITED = pa.struct({"text": pa.string(), "tree": _ARROW_TREE, "n_encoded": pa.int64()})
 
@@ -50,8 +51,8 @@ def apply_edits(
     `edits_col` has the type `EDITS`. Edits apply one after the other, each replacing the code points from
     `start` up to `end` of the text as it then is. Positions are clipped to the text, a null `start` is the end
     of the text, an `end` that is null or too small inserts, and a null replacement deletes. Null edits do
-    nothing. A null text is edited as an empty one, and stays null if nothing is added. A tree that is null or
-    has another length than its text is built anew. `n_chars_encoded` is added, to show the work that was done.
+    nothing. A null text is edited as an empty one, and stays null if nothing is added. A tree that is null, or was
+    made from another text or vocabulary, is built anew. `n_chars_encoded` is added, to show the work that was done.
     """
     counter = _counter(indexed.sparkSession, vocabulary_path)
     edited = map_texts(counter.edit, _EDITED, text_col, "token_tree", edits_col)
@@ -86,17 +87,30 @@ class _Counter:
     def _encoder(self) -> Encoder:
         return open_vocabulary(self._contents.value, self._suffix)
 
+    @cached_property
+    def _seed(self) -> int:
+        return xxhash.xxh3_64_intdigest(self._contents.value)
+
     def index(self, texts: pa.Array) -> pa.Array:
-        return pa.array([vars(TokenTree.of_text(text, self._encoder)) for text in texts.to_pylist()], _ARROW_TREE)
+        trees = (self._stamped(TokenTree.of_text(text, self._encoder), text) for text in texts.to_pylist())
+        return pa.array(trees, _ARROW_TREE)
 
     def edit(self, texts: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
-        chars, tokens = (sums.to_numpy(zero_copy_only=False) for sums in trees.flatten())
-        return pa.array(map(self._edit_one, texts.to_pylist(), chars, tokens, edits.to_pylist()), _ARROW_EDITED)
+        *sums, stamps = trees.flatten()
+        chars, tokens = (column.to_numpy(zero_copy_only=False) for column in sums)
+        edited = map(self._edit_one, texts.to_pylist(), chars, tokens, stamps.to_pylist(), edits.to_pylist())
+        return pa.array(edited, _ARROW_EDITED)
+
+    def _stamp(self, text: str) -> int:
+        return xxhash.xxh3_64_intdigest(text.encode(), self._seed) >> 1
+
+    def _stamped(self, tree: TokenTree, text: str) -> dict:
+        return {**vars(tree), "stamp": self._stamp(text)}
 
     def _edit_one(
-        self, text: str, chars: np.ndarray | None, tokens: np.ndarray | None, edits: list[dict | None] | None
+        self, text: str, chars: np.ndarray | None, tokens: np.ndarray | None, stamp: int | None, edits: list | None
     ) -> tuple[str, dict, int]:
-        if chars is not None and tokens is not None and chars[1] == len(text):
+        if chars is not None and tokens is not None and stamp == self._stamp(text):
             tree, n_encoded = TokenTree(chars.tolist(), tokens.tolist()), 0
         else:
             tree, n_encoded = TokenTree.of_text(text, self._encoder), len(text)
@@ -105,4 +119,4 @@ class _Counter:
             end = min(max(edit["end"] or 0, start), len(text))
             text = text[:start] + (edit["replacement"] or "") + text[end:]
             n_encoded += tree.follow_edit(text, start, end, self._encoder)
-        return text, vars(tree), n_encoded
+        return text, self._stamped(tree, text), n_encoded
