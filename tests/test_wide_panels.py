@@ -7,12 +7,18 @@ import sqlite3
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from tests.hostile_tables import write_hostile_tables
 from tests.support import INF, NAN, add_file, assert_same_rows, file_text, frame, physical_plan, rows_of, setting
 from yearbook.errors import MissingInputError
+from yearbook.operators.columns import nan_to_null
 from yearbook.operators.sparse import SparsePanel
+from yearbook.plans.assembly import publishing
 from yearbook.plans.assembly.raw_files import process_source_files
+from yearbook.plans.assembly.wide_sources import build_panel
 from yearbook.plans.panel.wide import publish_cells
 from yearbook.sinks.bundle import publish_panel
 from yearbook.sinks.sparse_bundle import publish_sparse_panel, read_sparse_panel
@@ -72,6 +78,33 @@ def test_every_value_of_a_very_wide_file_is_in_all_four_outputs(spark, data, out
     assert np.allclose([[restored[n][name] for name in names] for n in (1, 2, 3)], values, rtol=1e-15, atol=0)
 
 
+def test_sources_with_ten_thousand_columns_become_one_panel(spark, data, out):
+    keys = {"entity": ["A", "A"], "year": pa.array([2000, None], pa.int32())}
+    add_file(data, "source_main", pa.table(keys | {f"x{n}": [n / 2, 0.0] for n in range(10_001)}))
+    add_file(data, "source_housing", pa.table(keys | {"x0": [7, 8]}))
+    assert len(build_panel(spark, str(data), out).columns) == 10_004
+    edition, values = require_edition(spark, f"{out}/processed"), {f"x{n}": n / 2 for n in range(10_001)}
+    values["x0_housing"] = 7.0
+    texts = {name: str(value) for name, value in values.items()}
+    assert csv_rows(f"{edition.path}/panel") == [{"entity": "A", "year": "2000", **texts}]
+    assert dict(edition.read("statistics").select("column_name", "max").collect()) == {"year": 2000, **values}
+    assert dict(read_script_cells(spark, edition.path, KEYS).select("column_name", "value").collect()) == values
+    assert (edition.read("dictionary").count(), edition.read("undated_rows").count()) == (10_003, 2)
+
+
+def test_packed_sources_give_the_panel_that_plain_ones_give(spark, data, out, monkeypatch):
+    write_hostile_tables(data, seed=2)
+    add_file(data, "source_expenditure", [("A", "2015.0", "so", 3)], "entity string, year string, remark string, n int")
+    plain = build_panel(spark, str(data), f"{out}/plain")
+    monkeypatch.setattr(publishing, "MAX_PLAIN_COLUMNS", 0)
+    assert_same_rows(build_panel(spark, str(data), f"{out}/packed").select(plain.columns), nan_to_null(plain))
+    editions = [require_edition(spark, f"{out}/{name}/processed") for name in ("plain", "packed")]
+    for table in ("dictionary", "statistics"):
+        assert_same_rows(*(edition.read(table).drop("ordinal") for edition in editions), abs_tol=1.01e-4)
+    filled = F.expr("sort_array(map_entries(map_filter(completeness, (_, percent) -> percent > 0)))")
+    assert_same_rows(*(edition.read("entity_summaries").withColumn("completeness", filled) for edition in editions))
+
+
 def test_a_sparse_panel_is_published_like_the_same_ordinary_one(spark, tmp_path, tiny_tasks):
     panel = SparsePanel.from_cells(awkward_cells(spark), KEYS)
     descriptions = frame(spark, "column_descriptions", [("men's", "Theirs"), ("year", "When")])

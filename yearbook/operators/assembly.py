@@ -14,11 +14,14 @@ from yearbook.functions.sql_text import finite, literal, quote
 from yearbook.operators.columns import (
     dedupe_columns,
     derive_product,
+    indicator_columns,
+    integer_year,
     normalize_types,
     rename_columns,
     suffix_collisions,
 )
 from yearbook.operators.skew import co_located_join, salted_join
+from yearbook.operators.sparse import SparsePanel, joined_cells, packed_cells
 from yearbook.standards import KEYS, PanelRecipe, YearRange
 
 logger = logging.getLogger(__name__)
@@ -33,7 +36,7 @@ def undated_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that cannot be placed for lack of a year: `dataset`, `entity` and the `row` as JSON."""
 
     def undated(source: DataFrame) -> DataFrame:
-        return normalize_types(source).where("year IS NULL") if "year" in source.columns else source
+        return source.where(f"{integer_year(source)} IS NULL") if "year" in source.columns else source
 
     return _stack(
         [
@@ -89,6 +92,29 @@ def assemble_panel(sources: Mapping[str, DataFrame], recipe: PanelRecipe, unique
     return _finished(joined, recipe)
 
 
+def assemble_sparse_panel(sources: Mapping[str, DataFrame], recipe: PanelRecipe) -> SparsePanel:
+    """`assemble_panel` for sources of any width. Their columns that are not numeric come right after the keys.
+
+    Names are settled on the schemas, and a source's indicators become one array in the first step after its scan.
+    """
+    names: list[str] = []
+    packed = {}
+    for n, (dataset, published) in enumerate(_published_names(_dated_sources(sources, recipe), recipe).items()):
+        source = sources[dataset]
+        numeric = dict.fromkeys(name for name in indicator_columns(source) if name in published)
+        others = [F.expr(f"{quote(name)} AS {quote(new)}") for name, new in published.items() if name not in numeric]
+        numbers = F.expr(f"slice(array({', '.join(['0D', *map(quote, numeric)])}), 2, {len(numeric)})")
+        year, cells = F.expr(f"{integer_year(source)} AS year"), packed_cells(numbers, len(names)).alias(f"_cells_{n}")
+        packed[dataset] = source.select("entity", year, *others, cells).where("year IS NOT NULL")
+        names += map(published.get, numeric)
+    parts, spine = [source.columns[-1] for source in packed.values()], spine_rows(packed, recipe)
+    joined = salted_join([*packed.values(), *([] if spine is None else [spine])], KEYS)
+    panel = SparsePanel(joined.select("*", joined_cells(parts)).drop(*parts), names)
+    for name, factors in recipe.products.items():
+        panel = panel.with_product(name, *factors)
+    return panel
+
+
 def assemble_stored_panel(usable: Mapping[str, DataFrame], spine: DataFrame | None, recipe: PanelRecipe) -> DataFrame:
     """`assemble_panel` without a shuffle, from `usable_sources` and `spine_rows` that are stored in equal buckets."""
     renamed = _named_apart(list(usable.values()), [recipe.suffixes[dataset] for dataset in usable])
@@ -97,15 +123,7 @@ def assemble_stored_panel(usable: Mapping[str, DataFrame], spine: DataFrame | No
 
 def usable_sources(sources: Mapping[str, DataFrame], recipe: PanelRecipe) -> dict[str, DataFrame]:
     """The `dated_rows` of the recipe's sources that have a year column, in merge order. There must be one."""
-    usable = {}
-    for dataset in recipe.datasets:
-        if dataset in sources and "year" in sources[dataset].columns:
-            usable[dataset] = dated_rows(sources[dataset])
-        else:
-            logger.info("Building the panel without %s", dataset)
-    if not usable:
-        raise MissingInputError(f"There is no usable source among {', '.join(recipe.datasets)}.")
-    return usable
+    return {dataset: dated_rows(source) for dataset, source in _dated_sources(sources, recipe).items()}
 
 
 def spine_rows(usable: Mapping[str, DataFrame], recipe: PanelRecipe) -> DataFrame | None:
@@ -144,6 +162,31 @@ def find_disagreements(main: DataFrame, sides: Sequence[tuple[DataFrame, Mapping
     )
 
 
+def _dated_sources(sources: Mapping[str, DataFrame], recipe: PanelRecipe) -> dict[str, DataFrame]:
+    dated = {}
+    for dataset in recipe.datasets:
+        if dataset in sources and "year" in sources[dataset].columns:
+            dated[dataset] = sources[dataset]
+        else:
+            logger.info("Building the panel without %s", dataset)
+    if not dated:
+        raise MissingInputError(f"There is no usable source among {', '.join(recipe.datasets)}.")
+    return dated
+
+
+def _published_names(sources: Mapping[str, DataFrame], recipe: PanelRecipe) -> dict[str, dict[str, str]]:
+    """Per source, the panel's name for each of its columns that stays."""
+    taken, used, published = set(), set(KEYS), {dataset: {} for dataset in sources}
+    for dataset, source in sources.items():
+        suffixed = {name: name + recipe.suffixes[dataset] * (name in taken) for name in source.columns}
+        for name, own in suffixed.items():
+            if name not in KEYS and (final := recipe.renames.get(own, own)) not in used:
+                published[dataset][name] = final
+                used.add(final)
+        taken.update(suffixed.values())
+    return published
+
+
 def _named_apart(sources: Sequence[DataFrame], suffixes: Sequence[str]) -> list[DataFrame]:
     taken: set[str] = set()
     renamed = []

@@ -42,11 +42,14 @@ def missing_to_null(df: DataFrame) -> DataFrame:
     return df.selectExpr(*[f"{without_missing(field)} AS {quote(field.name)}" for field in df.schema])
 
 
+def integer_year(df: DataFrame) -> str:
+    """SQL for the table's `year` as an integer, null if it is unreadable."""
+    return "year" if dict(df.dtypes)["year"] == "int" else "try_cast(try_cast(year AS double) AS int)"
+
+
 def normalize_types(df: DataFrame) -> DataFrame:
     """Make `year` an integer, null if it is unreadable, and every indicator a double without NaN."""
-    casts = {name: f"double({quote(name)})" for name in indicator_columns(df)}
-    if dict(df.dtypes)["year"] != "int":
-        casts["year"] = "try_cast(try_cast(year AS double) AS int)"
+    casts = {name: f"double({quote(name)})" for name in indicator_columns(df)} | {"year": integer_year(df)}
     return nan_to_null(df.selectExpr(*[f"{casts.get(name, quote(name))} AS {quote(name)}" for name in df.columns]))
 
 

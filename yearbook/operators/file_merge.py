@@ -16,7 +16,7 @@ from yearbook.functions.sql_text import literal, text_array
 from yearbook.limits import MAX_HEADER_NAMES, collect_bounded
 from yearbook.operators.columns import distinct_names
 from yearbook.operators.skew import salted_join
-from yearbook.operators.sparse import SparsePanel, slot_table
+from yearbook.operators.sparse import SparsePanel, joined_cells, slot_table
 from yearbook.sources.csv_files import SourceFiles, parse_lines, unreadable_parts, with_indicators
 from yearbook.standards import KEYS, PanelRecipe
 from yearbook.storage.workspace import materialize
@@ -63,8 +63,7 @@ def merge_files(files: SourceFiles, recipe: PanelRecipe) -> MergedFiles:
         parsed.where(f"dataset = {literal(dataset)} AND year IS NOT NULL").selectExpr(*KEYS, f"cells AS cells_{n}")
         for n, dataset in enumerate(recipe.datasets)
     ]
-    combined = ", ".join(f"nvl(cells_{n}, array())" for n in range(len(sources)))
-    rows = salted_join(sources, KEYS).selectExpr(*KEYS, f"sort_array(concat({combined})) AS cells")
+    rows = salted_join(sources, KEYS).select(*KEYS, joined_cells([source.columns[-1] for source in sources]))
     plain_names = [label.split("\n")[0] for label in labels]
     panel = SparsePanel(rows, distinct_names(plain_names, KEYS))
     places = columns.selectExpr("entity", "dataset", "column_name", f"{text_array(panel.names)}[slot] AS panel_column")

@@ -138,16 +138,35 @@ def latest_figures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def entity_summaries(panel: DataFrame) -> DataFrame:
     """Per entity: its overview, `completeness` in percent by column, and its `latest_figures`."""
-    by = ["entity"]
-    shape = panel.groupBy(*by).agg(*profile_aggregates(panel, by))
+    counts = panel.groupBy("entity").agg(*profile_aggregates(panel, ["entity"]))
+    return _summaries(counts, latest_figures(panel, ["entity"]))
+
+
+def sparse_entity_summaries(panel: SparsePanel) -> DataFrame:
+    """`entity_summaries` at any width. An entity's `completeness` leaves out the indicators that it has no value of."""
+    keys = panel.rows.drop("cells")
+    latest = F.expr(f"max(if({finite('value')} IS NULL, NULL, struct(year, value))) AS latest")
+    series = panel.cells().groupBy("entity", "column_name").agg(F.count("*").alias("non_null_count"), latest)
+    own = series.groupBy("entity").agg(F.expr("sort_array(collect_list(struct(* EXCEPT (entity)))) AS own"))
+    counts = keys.groupBy("entity").agg(*profile_aggregates(keys, ["entity"])).join(own, "entity", "left")
+    figures = counts.selectExpr("entity", "max_year", "inline(own)").where("latest.year = max_year")
+    listed = (f"transform({name}, c -> struct(c.column_name, c.non_null_count))" for name in ("columns", "own"))
+    columns = F.expr("concat({}, nvl({}, array()))".format(*listed))
+    return _summaries(
+        counts.withColumns({"n_columns": F.col("n_columns") + len(panel.names), "columns": columns}).drop("own"),
+        figures.withColumn("display", display_number(F.col("latest.value"))),
+    )
+
+
+def _summaries(counts: DataFrame, figures: DataFrame) -> DataFrame:
     percentages = F.transform("columns.non_null_count", lambda filled: rounded_percent(filled, F.col("n_rows"), 1))
-    figures = latest_figures(panel, by).groupBy(*by).agg(
+    displayed = figures.groupBy("entity").agg(
         F.expr("map_from_entries(sort_array(collect_list(struct(column_name, display)))) AS latest_figures")
     )
     return (
-        shape.withColumn("completeness", F.map_from_arrays("columns.column_name", percentages))
+        counts.withColumn("completeness", F.map_from_arrays("columns.column_name", percentages))
         .drop("columns")
-        .join(figures, by, "left")
+        .join(displayed, "entity", "left")
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from yearbook.functions.sql_text import quote, text_array
-from yearbook.functions.values import computed_once, is_finite
+from yearbook.functions.values import computed_once, has_value, is_finite
 from yearbook.limits import MAX_HEADER_NAMES, collect_bounded
 from yearbook.operators.columns import distinct_names
 from yearbook.operators.ordering import number_rows
@@ -71,6 +71,16 @@ class SparsePanel:
         dense = self.rows.withColumn("cells", computed_once(F.flatten(runs)))
         return dense.selectExpr(*map(quote, self.keys), *columns)
 
+    def with_product(self, name: str, left: str, right: str) -> SparsePanel:
+        """Add or replace a column by `left * right`. A panel that lacks a factor is returned as it is."""
+        if left not in self.names or right not in self.names:
+            return self
+        names = list(dict.fromkeys([*self.names, name]))
+        a, b = (F.expr(f"get(filter(cells, c -> c.slot = {names.index(own)}), 0).value") for own in (left, right))
+        others = F.filter("cells", lambda cell: cell.slot != names.index(name))
+        cells = F.sort_array(F.concat(others, packed_cells(F.array(a * b), names.index(name))))
+        return SparsePanel(self.rows.withColumn("cells", cells), names)
+
     def delimited(self, separator: str, render: Callable[[Column], Column]) -> Column:
         """A row's indicators as text, each behind a separator. Runs of empty cells are written in one go."""
 
@@ -103,6 +113,17 @@ class SparsePanel:
         return cut.selectExpr(*map(quote, self.keys), f"inline({groups})")
 
 
+def packed_cells(numbers: Column, first_slot: int = 0) -> Column:
+    """The column `cells` for an array of doubles that belong to consecutive slots. Null and NaN are left out."""
+    cells = F.transform(numbers, lambda value, n: F.struct((n + first_slot).alias("slot"), value.alias("value")))
+    return F.filter(cells, lambda cell: has_value(cell.value)).alias("cells")
+
+
+def joined_cells(columns: Sequence[str]) -> Column:
+    """The column `cells` for several columns of cells, of which any may be null."""
+    return F.sort_array(F.concat(*(F.coalesce(name, F.array()) for name in columns))).alias("cells")
+
+
 def slot_table(spark: SparkSession, labels: Sequence[str], column: str) -> DataFrame:
     """The `slot` of each label, ready to broadcast: it is no larger than a header."""
     return F.broadcast(spark.range(0, 1, 1, 1).selectExpr(f"posexplode({text_array(labels)}) AS (slot, {column})"))

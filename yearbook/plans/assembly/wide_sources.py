@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators.assembly import (
     add_absent_years,
-    assemble_panel,
     assemble_stored_panel,
     dated_rows,
     find_disagreements,
@@ -15,7 +14,8 @@ from yearbook.operators.assembly import (
     undated_rows,
     usable_sources,
 )
-from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER, publish_panel
+from yearbook.plans.assembly.publishing import assemble_and_publish
+from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER
 from yearbook.sinks.sql_script import DECIMAL_PLACES, ScriptFormat
 from yearbook.sources.tables import load_descriptions, load_present, load_table, table_fingerprint
 from yearbook.sources.wide_csv import read_sources
@@ -102,8 +102,7 @@ def _build(
     output_dir: str | None,
     script: ScriptFormat,
 ) -> DataFrame:
-    panel = assemble_panel(sources, STAGED_RUN)
     with new_edition(spark, f"{output_folder(spark, output_dir)}/{PROCESSED_FOLDER}") as edition:
-        edition.write("undated_rows", undated_rows(sources), "json")
-        publish_panel(edition, panel, descriptions, script, summaries=True)
+        edition.build_and_write("undated_rows", lambda: undated_rows(sources), "json")
+        assemble_and_publish(edition, sources, STAGED_RUN, descriptions, script, summaries=True)
     return edition.read(PANEL)

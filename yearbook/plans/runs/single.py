@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.operators.assembly import assemble_panel
+from yearbook.plans.assembly.publishing import assemble_and_publish
 from yearbook.plans.fetch.ingest import SOURCES_FOLDER, write_single_run_sources
 from yearbook.plans.panel.validation import REPORTS, SUMMARY_FOLDER, write_basic_reports
 from yearbook.plans.runs.stages import FETCH_TABLES, PUBLISH_TABLES, Run, Stage
-from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER, publish_panel
+from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER
 from yearbook.sinks.sql_script import DECIMAL_PLACES, ScriptFormat
 from yearbook.sources.tables import load_descriptions
 from yearbook.standards import SINGLE_RUN
@@ -24,8 +24,8 @@ def _fetch(edition: Draft, run: Run, _earlier: Mapping[str, Edition]) -> None:
 
 def _process(edition: Draft, run: Run, earlier: Mapping[str, Edition]) -> None:
     sources = {dataset: earlier["fetch"].read(dataset) for dataset in run.recipe.datasets}
-    panel = assemble_panel(sources, run.recipe, unique_keys=True)
-    publish_panel(edition, panel, load_descriptions(run.spark, run.data_dir), run.script)
+    descriptions = load_descriptions(run.spark, run.data_dir)
+    assemble_and_publish(edition, sources, run.recipe, descriptions, run.script, unique_keys=True)
 
 
 def _validate(edition: Draft, _run: Run, earlier: Mapping[str, Edition]) -> None:

@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.operators.assembly import assemble_panel
+from yearbook.plans.assembly.publishing import assemble_and_publish
 from yearbook.plans.fetch.ingest import MAIN_FOLDER, THEMES_FOLDER, write_main_source, write_theme_sources
 from yearbook.plans.panel.validation import REPORTS, SUMMARY_FOLDER, write_full_reports
 from yearbook.plans.runs.stages import FETCH_TABLES, PUBLISH_TABLES, Run, Stage
-from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER, publish_panel
+from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER
 from yearbook.sinks.sql_script import DECIMAL_PLACES, ScriptFormat
 from yearbook.sources.tables import load_descriptions
 from yearbook.standards import STAGED_RUN
@@ -28,8 +28,8 @@ def _themes(edition: Draft, run: Run, _earlier: Mapping[str, Edition]) -> None:
 
 def _build(edition: Draft, run: Run, earlier: Mapping[str, Edition]) -> None:
     sources = {name: raw.read(name) for raw in earlier.values() for name in run.recipe.datasets if name in raw.tables}
-    panel = assemble_panel(sources, run.recipe, unique_keys=True)
-    publish_panel(edition, panel, load_descriptions(run.spark, run.data_dir), run.script, summaries=True)
+    descriptions = load_descriptions(run.spark, run.data_dir)
+    assemble_and_publish(edition, sources, run.recipe, descriptions, run.script, summaries=True, unique_keys=True)
 
 
 def _validate(edition: Draft, _run: Run, earlier: Mapping[str, Edition]) -> None:

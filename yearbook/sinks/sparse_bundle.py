@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from yearbook.functions.csv_text import csv_cell
 from yearbook.functions.formatting import sql_identifier
 from yearbook.functions.sql_text import quote, text_array
+from yearbook.functions.values import is_finite
 from yearbook.operators import profile
 from yearbook.operators.columns import numeric_columns
 from yearbook.operators.ordering import IDS_PER_PARTITION, sort_rows
@@ -56,8 +57,12 @@ def publish_sparse_panel(
     statistics = materialize(_statistics(panel))
     published = statistics.select("column_name", "n_values", *FIGURES)
     edition.write(STATISTICS, profile.round_statistics(published, script.places), "csv")
-    summary = _with_indicators(measured(), statistics.where("slot >= 0"), script.places)
-    edition.write(DICTIONARY, profile.dictionary_of(summary, descriptions, panel.schema.names), "csv")
+    indicators = statistics.where("slot >= 0").withColumn("n_infinite", F.lit(0))
+    if measured().first()["has_infinities"]:
+        infinite = panel.rows.select(F.inline("cells")).where(~is_finite("value")).groupBy("slot").count()
+        indicators = indicators.join(infinite, "slot", "left").withColumn("n_infinite", F.expr("nvl(count, 0)"))
+    summary = _with_indicators(measured().drop("has_infinities"), indicators, script.places)
+    edition.write(DICTIONARY, profile.dictionary_of(summary, descriptions, [*panel.keys, *panel.names]), "csv")
     overview = summary.drop("columns").first().asDict()
     edition.write_text(sql_script.DEFINITION, _definition(stored, overview.pop("definitions"), tables))
     edition.notes[OVERVIEW] = overview
@@ -87,6 +92,8 @@ def _write_csv(edition: Draft, panel: SparsePanel, places: int | None) -> Callab
         return rows.select(F.concat_ws("\n", F.when(opens_file, _header(panel)), line))
 
     aggregates = [*profile.profile_aggregates(keys), sql_script.definitions_aggregate(keys, True, places)]
+    has_infinities = F.bool_or(~is_finite(F.greatest(F.array_max("cells.value"), -F.array_min("cells.value"))))
+    aggregates.append(has_infinities.alias("has_infinities"))
     measured = edition.write_measured(PANEL, panel.rows, "text", *aggregates, render=lines)
     edition.declare(PANEL, "csv", panel.schema)
     return measured
@@ -121,11 +128,12 @@ def _statistics(panel: SparsePanel) -> DataFrame:
 
 def _with_indicators(measured: DataFrame, statistics: DataFrame, places: int | None) -> DataFrame:
     """Extend the lists that were measured for the keys by an entry per indicator, to the length of the header."""
-    indicators = statistics.selectExpr("struct(slot, column_name, n_values, greatest(-min, max) AS largest) AS own")
+    own = "struct(slot, column_name, n_values, n_values + n_infinite AS non_null_count, greatest(-min, max) AS largest)"
+    indicators = statistics.selectExpr(f"{own} AS own")
     gathered = measured.unionByName(indicators, allowMissingColumns=True).agg(
         *(F.first(name, True).alias(name) for name in measured.columns), F.expr("sort_array(collect_list(own)) AS own")
     )
-    column = "struct(c.column_name, n_columns + c.slot + 1 AS ordinal, 'double' AS dtype, c.n_values AS non_null_count)"
+    column = "struct(c.column_name, n_columns + c.slot + 1 AS ordinal, 'double' AS dtype, c.non_null_count)"
     definition = f"""
         struct(c.column_name, size(definitions) + c.slot + 1 AS ordinal,
                {sql_script.number_type("c.largest", places)} AS sql_type,

@@ -21,7 +21,7 @@ from yearbook.functions.values import computed_once, parse_number, spells_number
 from yearbook.limits import collect_bounded
 from yearbook.operators.columns import distinct_names
 from yearbook.operators.skew import lookup_join
-from yearbook.operators.sparse import SparsePanel
+from yearbook.operators.sparse import SparsePanel, packed_cells
 from yearbook.sources.records import CSV_QUOTING, read_records, scan_lines
 from yearbook.standards import KEYS
 from yearbook.storage import files
@@ -85,12 +85,10 @@ class CsvTable:
         return self.rows.selectExpr(*(self._column(i, types.get(name, "string")) for i, name in enumerate(self.names)))
 
     def sparse(self, keys: StructType) -> SparsePanel:
-        """The table at any width: its first columns are the `keys`, and all others are read as numbers."""
-        numbers = F.slice("cells", len(keys) + 1, len(self.names))
-        cells = F.transform(numbers, lambda text, slot: F.struct(slot.alias("slot"), parse_number(text).alias("value")))
+        """The table at any width: its first columns are the `keys`, and all others are read as finite numbers."""
+        numbers = F.transform(F.slice("cells", len(keys) + 1, len(self.names)), parse_number)
         columns = [F.expr(self._column(position, key.dataType.simpleString())) for position, key in enumerate(keys)]
-        filled = F.filter(cells, lambda cell: cell.value.isNotNull()).alias("cells")
-        return SparsePanel(self.rows.select(*columns, filled), self.names[len(keys) :])
+        return SparsePanel(self.rows.select(*columns, packed_cells(numbers)), self.names[len(keys) :])
 
     def _column(self, position: int, kind: str) -> str:
         name, cell = self.names[position], f"cells[{position}]"
