@@ -64,6 +64,14 @@ def test_a_huge_conversation_is_spread_over_rows_that_join_up(spark):
     assert max(len(INSTRUCT.parse(piece.text)) for piece in pieces) == 10
 
 
+def test_long_turns_without_numbers_are_spread_by_their_bytes(spark, many_partitions):
+    rows = [(1, None, "assistant", f"{i:04d}" * 250) for i in range(400)]
+    formatted = format_conversations(frame(spark, TURNS, rows), max_turns=20, max_bytes=3_000)
+    assert_same_rows(read_back(formatted).drop("formatted_chars"), list(plain_summaries(rows)))
+    sizes, tasks = zip(*formatted.selectExpr("size(loss_spans)", "spark_partition_id()").collect())
+    assert max(sizes) == 3 and len(set(tasks)) > 4
+
+
 def test_no_rows(spark):
     assert read_back(format_conversations(frame(spark, TURNS, []))).collect() == []
 

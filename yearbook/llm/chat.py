@@ -16,16 +16,16 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from yearbook.limits import broadcast_if_small
-from yearbook.llm.batches import offsets_of, slices, text_or_empty
+from yearbook.llm.batches import offsets_of, slices
 from yearbook.llm.chat_templates import INSTRUCT, Template
-from yearbook.storage.workspace import scratch_table
+from yearbook.llm.turns import gather_conversations, gather_pieces
 
 MAX_TURNS = 1024
+MAX_BYTES = 4 << 20
 
 _FORMATTED = "struct<text: string, loss_spans: array<struct<start: bigint, end: bigint>>>"
 _SUMMARY = pa.schema(
@@ -45,30 +45,24 @@ def format_conversations(
     template: Template = INSTRUCT,
     loss_roles: Collection[str] = ("assistant",),
     max_turns: int = MAX_TURNS,
+    max_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """From `turns(conv_id, turn, role, text)`, each conversation's `text` and its `loss_spans`.
 
     The spans cover the escaped texts of `loss_roles`, in code points with the end excluded. A conversation is
-    one row, unless it has over `max_turns` turns. Then `is_split` is true, it is spread over many tasks, and
-    its rows joined in the order of `(section, piece)` give the whole text; spans count from their row's start.
+    one row, unless it has over `max_turns` turns or `max_bytes` bytes. Then `is_split` is true, it is spread over
+    many tasks, and its rows joined in the order of `(section, piece)` give the whole text; spans count from their
+    row's start.
 
     Turns are ordered by `turn` (null first), then role, then text. Null roles and texts are empty, repeated rows
     are repeated turns, and rows with a null `conv_id` form one conversation. Other columns are ignored, and no
     rows give no rows. A long text is never cut.
     """
-    turns = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
-    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
-    long = scratch_table(sizes.where(F.col("count") > max_turns))
-    is_split = F.col("count").isNotNull()
-    section = F.when(is_split, F.floor(F.greatest("turn", F.lit(0)) / max_turns)).otherwise(0)
-    marked = turns.join(broadcast_if_small(long, long.count()), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-    place = F.row_number().over(Window.partitionBy("conv_id", "is_split", "section").orderBy("turn", "role", "text"))
-    pieces = (
-        marked.withColumns({"is_split": is_split, "section": section})
-        .withColumn("piece", F.floor((place - 1) / max_turns))
-        .groupBy("conv_id", "is_split", "section", "piece")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    )
+    whole, placed = gather_conversations(turns, max_turns, max_bytes)
+    pieces = whole.selectExpr("conv.conv_id", "false AS is_split", "0L AS section", "0L AS piece", "turns")
+    if placed is not None:
+        split = gather_pieces(placed, max_bytes)
+        pieces = pieces.union(split.selectExpr("conv.conv_id", "true", "block", "piece", "turns"))
 
     def assemble(conversations: pa.Array) -> pa.Array:
         turn_bytes = pc.binary_length(conversations.flatten().field("text")).to_numpy()

@@ -17,25 +17,21 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from yearbook.functions.values import computed_once
 from yearbook.llm import turn_alignment
-from yearbook.llm.batches import text_or_empty
 from yearbook.llm.turn_alignment import END, START, Passages
-from yearbook.operators.ordering import number_rows
-from yearbook.operators.skew import lookup_join
-from yearbook.storage.workspace import materialize_counted, scratch_table
+from yearbook.llm.turns import gather_conversations, gather_pieces
+from yearbook.storage.workspace import scratch_table
 
 MAX_TURNS = 512
 MAX_BYTES = 8 << 20
 FAULTS = ("blank", "duplicate", "truncated")
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 
-_TURNS_IN_ORDER = "sort_array(collect_list(struct(turn, role, text))) AS turns"
-_BYTES = "(octet_length(role) + octet_length(text))"
 _FAULTS = r"""
     zip_with(transform(turns, t -> trim(TRAILING ' \t\n\u000B\u000C\r' FROM t.text)), repeats, (text, is_repeat) ->
         CASE WHEN text = '' THEN 'blank'
@@ -74,19 +70,15 @@ def repair_conversations(turns: DataFrame, max_turns: int = MAX_TURNS, max_bytes
     """
     if max_turns < 2 or max_bytes < 1:
         raise ValueError("A piece needs room for two turns and one byte.")
-    texts = [text_or_empty(name).alias(name) for name in ("role", "text")]
-    rows = turns.select(F.struct("conv_id").alias("conv"), F.col("turn").cast("bigint"), *texts)
-    sizes = rows.groupBy("conv").agg(F.expr(f"count(1) > {max_turns} OR sum({_BYTES}) > {max_bytes} AS is_split"))
-    large, n_large = materialize_counted(sizes.where("is_split"))
-    if not n_large:
-        return _edited(_whole_conversations(rows), is_split=False)
-    marked = lookup_join(rows, large, ["conv"], "left")
-    whole = _whole_conversations(marked.where("is_split IS NULL"))
-    pieces = scratch_table(_pieces(marked.where("is_split").drop("is_split"), max_turns, max_bytes))
+    whole, placed = gather_conversations(turns.withColumn("turn", F.col("turn").cast("bigint")), max_turns, max_bytes)
+    repaired = _edited(_whole_conversations(whole), is_split=False)
+    if placed is None:
+        return repaired
+    pieces = scratch_table(_pieces(placed, max_turns, max_bytes))
     passages = _per_row(_passages_of, _PASSAGES, "shape").alias("passages")
     states = _states(pieces.select("conv", F.col("piece").alias("node"), passages), max_turns**2, max_turns)
     split = pieces.join(states.withColumnRenamed("node", "piece"), ["conv", "piece"])
-    return _edited(whole, is_split=False).union(_edited(split, is_split=True))
+    return repaired.union(_edited(split, is_split=True))
 
 
 def repair_report(repaired: DataFrame, expected: DataFrame | None = None) -> DataFrame:
@@ -117,11 +109,10 @@ def repair_report(repaired: DataFrame, expected: DataFrame | None = None) -> Dat
     return complete.fillna(nothing).select("conv.conv_id", *nothing)
 
 
-def _whole_conversations(rows: DataFrame) -> DataFrame:
+def _whole_conversations(whole: DataFrame) -> DataFrame:
     said = computed_once(F.expr("transform(turns, t -> struct(t.role, t.text))"))
-    gathered = rows.repartition("conv").groupBy("conv").agg(F.expr(_TURNS_IN_ORDER)).withColumn("said", said)
     return _diagnosed(
-        gathered.selectExpr(
+        whole.withColumn("said", said).selectExpr(
             "conv",
             "0L AS piece",
             "turns",
@@ -133,28 +124,19 @@ def _whole_conversations(rows: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(rows: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
-    """Runs of consecutive turns, each named after its first place and knowing the turn `before` it."""
-    placed = number_rows(rows, ["conv", "turn", "role", "text"], "place")
-    block, keys = F.expr(f"place div {max_turns} AS block"), ["conv", "block"]
+def _pieces(placed: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
+    """`gather_pieces`, told which of their turns are repeats and what comes `before` a block."""
+    keys = ["conv", "block"]
     first_sayings = (
         placed.groupBy("conv", F.sha2("role", 256), F.sha2("text", 256))
-        .agg(F.min("place").alias("place"))
-        .groupBy("conv", block)
+        .agg(F.min("place").alias("place"), F.min("block").alias("block"))
+        .groupBy(*keys)
         .agg(F.collect_list("place").alias("firsts"))
     )
     last_turns = placed.where(f"(place + 1) % {max_turns} = 0").selectExpr(
         "conv", f"(place + 1) div {max_turns} AS block", "struct(turn, role) AS before_block"
     )
-    in_block = Window.partitionBy(*keys).orderBy("place")
-    part = F.floor((F.sum(F.expr(_BYTES)).over(in_block) - F.expr(_BYTES)) / max_bytes)
-    gathered = (
-        placed.select("*", block)
-        .withColumns({"part": part, "before": F.lag(F.struct("turn", "role")).over(in_block)})
-        .groupBy(*keys, "part")
-        .agg(F.min("place").alias("piece"), F.min_by("before", "place").alias("before"), F.expr(_TURNS_IN_ORDER))
-    )
-    informed = gathered.join(first_sayings, keys, "left").join(last_turns, keys, "left")
+    informed = gather_pieces(placed, max_bytes).join(first_sayings, keys, "left").join(last_turns, keys, "left")
     repeats = "transform(turns, (_, i) -> array_contains(firsts, piece + i) IS NOT TRUE) AS repeats"
     return _diagnosed(informed.selectExpr("conv", "piece", "turns", repeats, "nvl(before, before_block) AS before"))
 
