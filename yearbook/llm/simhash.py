@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from yearbook.llm.batches import map_texts
 from yearbook.llm.components import connected_components
 from yearbook.llm.rows import filter_by_keys, row_key, salted_lookup
-from yearbook.operators.skew import lookup_join
+from yearbook.operators.skew import lookup_join, salted_join
 from yearbook.storage.workspace import scratch_table
 
 SHINGLE_WORDS = 3
@@ -55,10 +55,10 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowd_
     crowded = scratch_table(_crowded(fingerprints, max_distance, crowd_size))
     if crowded.isEmpty():
         return _join_variants(fingerprints, fingerprints, max_distance)
-    others = fingerprints.join(crowded, "fingerprint", "anti")
+    others = scratch_table(fingerprints.join(crowded, "fingerprint", "anti").select("fingerprint"))
     return (
-        _join_variants(others, fingerprints, max_distance)
-        .union(_join_variants(crowded, others, max_distance))
+        _join_variants(others, fingerprints, max_distance, salted=True)
+        .union(_join_variants(crowded, others, max_distance, salted=True))
         .union(_link_by_wildcards(crowded, max_distance))
     )
 
@@ -150,21 +150,22 @@ def _signatures(max_distance: int) -> Column:
     return F.inline(F.array(*signatures))
 
 
-def _join_variants(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
+def _join_variants(left: DataFrame, right: DataFrame, max_distance: int, salted: bool = False) -> DataFrame:
     """Verified pairs that share a variant. Under a wildcard only a 0 on the left meets a 1 on the right.
 
-    Equal segments would otherwise meet again under each of their wildcards.
+    Equal segments would otherwise meet again under each of their wildcards. A crowd shares its variants, so a join
+    that has one on either side must be `salted`.
     """
     a, b, wildcard = F.col("a"), F.col("b"), F.col("wildcard")
     signatures = _signatures(max_distance)
     zeros = left.select(F.col("fingerprint").alias("a"), signatures).where(a.bitwiseAND(wildcard) == 0)
     ones = right.select(F.col("fingerprint").alias("b"), signatures).where(b.bitwiseAND(wildcard) == wildcard)
-    zeros, ones = zeros.select(a, "mask"), ones.select(b, F.col("mask").alias("other_mask"))
-    mask, other_mask = F.col("mask"), F.col("other_mask")
-    same_variant = (a.bitwiseAND(mask) == b.bitwiseAND(other_mask)) & (mask == other_mask)
+    mask, variant = F.col("mask"), ["mask", "bits"]
+    zeros, ones = (side.select(x, mask, x.bitwiseAND(mask).alias("bits")) for side, x in ((zeros, a), (ones, b)))
+    pairs = salted_join([zeros, ones], variant, "inner") if salted else zeros.join(ones.hint("merge"), variant)
     is_whole_segment = mask.isin([_mask(segment) for segment in _segments(max_distance)])
     verified = (F.bit_count(a.bitwiseXOR(b)) <= max_distance) & ((a < b) | ~is_whole_segment)
-    return zeros.join(ones.hint("merge"), same_variant & verified).select(a, b)
+    return pairs.where(verified).select(a, b)
 
 
 def _crowded(fingerprints: DataFrame, max_distance: int, crowd_size: int) -> DataFrame:
