@@ -65,3 +65,9 @@ def test_a_sketch_does_not_depend_on_its_neighbours(spark):
 
 def test_no_rows(spark):
     assert merge_sketches(fingerprint_documents(documents(spark, [])), ["doc_id"]).collect() == []
+
+
+def test_copies_get_one_fingerprint_and_kept_columns_give_way_to_new_ones(spark, many_partitions):
+    copies = with_clashes(documents(spark, ["A text that ends in white space\n"] * 500))
+    found = fingerprint_documents(copies, keep=["text", "sketch", "n_shingles"])
+    assert found.columns == ["text", "sketch", "n_shingles"] and found.distinct().count() == 1

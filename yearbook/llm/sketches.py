@@ -79,9 +79,10 @@ def fingerprint_documents(
     Each text column in `against`, such as an earlier revision, comes back as a struct of its own `sketch`, its
     `resemblance` to the text, and the `containment` of the text in it. Null texts count as empty. Null ids and
     repeated rows pass through, other columns are ignored, and no rows give no rows. Every shingle of a text
-    counts, however long it is. There is no shuffle.
+    counts, however long it is. A kept column that is named like a new one is replaced. There is no shuffle.
     """
     sketches = {"sketch": text_col} | {name: name for name in against}
+    keep = [name for name in keep if name.lower() not in map(str.lower, [*sketches, "n_shingles"])]
     sketched = docs.select(*keep, *(sketch(source, k, shingle_words).alias(name) for name, source in sketches.items()))
     comparisons = (
         F.struct(
