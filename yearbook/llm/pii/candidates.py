@@ -1,4 +1,4 @@
-"""Spans that may be personal data. Every search takes linear time, whatever the text."""
+"""Spans that may be personal data or secrets. Every search takes linear time, whatever the text."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 STRICT_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*STRICT_KINDS, "national_id", "iban", "address", "name")
+KINDS = (*STRICT_KINDS, "national_id", "iban", "address", "name", "secret")
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -35,6 +35,8 @@ _SPELLED_EMAIL = re.compile(
 _SPELLED_AT = re.compile(r"[\[(][aA][tT][\])]")
 # The second word is only looked at, so that "Dear Mary Smith" proposes both pairs.
 _CAPITALISED_PAIR = re.compile(r"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]++(?=( (?:[A-Z]\. )?[A-ZÀ-Þ][a-zß-ÿ]++\b))")
+_LONG_TOKEN = re.compile(r"[A-Za-z0-9_+/-]{20,}+=*+")
+_QUOTED_VALUE = re.compile(r"""[=:] ?["']([^\s"']{6,200}+)["']""")
 
 
 class Candidate(NamedTuple):
@@ -92,3 +94,6 @@ def _loose_spans(text: str) -> Iterator[tuple[str, int, int]]:
     if _SPELLED_AT.search(text):
         yield from (("email", *match.span()) for match in _SPELLED_EMAIL.finditer(text))
     yield from (("name", match.start(), match.end(1)) for match in _CAPITALISED_PAIR.finditer(text))
+    tokens = (match for match in _LONG_TOKEN.finditer(text) if _DIGIT.search(match[0]) or not match[0][1:].islower())
+    yield from (("secret", *match.span()) for match in tokens)
+    yield from (("secret", *match.span(1)) for match in _QUOTED_VALUE.finditer(text))

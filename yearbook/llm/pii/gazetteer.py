@@ -21,6 +21,7 @@ _CUES = {
     "iban": _words("account bank compte cuenta iban konto transfer"),
     "address": _words("address deliver home live lives moved resides ship"),
     "name": _TITLES | _words("dear name patient regards signed"),
+    "secret": _words("apikey auth bearer credential credentials key passwd password passwort pwd secret token"),
 }
 
 

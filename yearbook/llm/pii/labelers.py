@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import ipaddress
+import math
 import re
+from collections import Counter
 from typing import NamedTuple
 
 from yearbook.llm.pii.candidates import Candidate, digits_of, passes_luhn
@@ -20,6 +22,12 @@ _USUAL_LAYOUTS = {
     "national_id": re.compile(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}"),
     "name": re.compile(r"\w+ \w\. \w+"),
 }
+# The published forms of access keys of AWS, GitHub, GitLab, Google, Slack and Stripe.
+_KEY_FORMATS = re.compile(
+    r"(?i:A[KS]IA[0-9A-Z]{16})|gh[opsur]_\w{36,}|glpat-[\w-]{20,}|AIza[\w-]{35}|xox[abpr]-[\w-]+|[rs]k_live_\w+"
+)
+# Random hexadecimal digits stay above this, and fillers such as "xxxxxxxx" or "changeme" below.
+_RANDOM_BITS_PER_CHAR = 2.9
 
 
 class Mention(NamedTuple):
@@ -73,6 +81,19 @@ def filler_digits(mention: Mention, _: Gazetteer) -> int:
     return -int(len(digits) >= 8 and len(set(digits)) == 1)
 
 
+def key_format(mention: Mention, _: Gazetteer) -> int:
+    return int(mention.kind == "secret" and bool(_KEY_FORMATS.fullmatch(mention.value)))
+
+
+def announced_randomness(mention: Mention, lists: Gazetteer) -> int:
+    """Checksums and long words look as random as keys do, so entropy speaks for a secret only behind a cue."""
+    if mention.kind != "secret" or key_format(mention, lists):
+        return 0
+    shares = [count / len(mention.value) for count in Counter(mention.value).values()]
+    is_random = -sum(share * math.log2(share) for share in shares) >= _RANDOM_BITS_PER_CHAR
+    return _vote(is_random and bool(digits_of(mention.value)) and bool(cue_before(mention, lists)))
+
+
 def known_prefix_or_ending(mention: Mention, lists: Gazetteer) -> int:
     if mention.kind == "card":
         return _vote(mention.value.startswith(tuple(lists.card_prefixes)))
@@ -112,9 +133,9 @@ def counter_cue_before(mention: Mention, lists: Gazetteer) -> int:
     return -int(not lists.counter_cues.isdisjoint(mention.words_before[-2:]))
 
 
-PATTERN_LABELERS = (strict_form, usual_layout, check_digits, valid_address, filler_digits)
+PATTERN_LABELERS = (strict_form, usual_layout, check_digits, valid_address, filler_digits, key_format)
 GAZETTEER_LABELERS = (known_prefix_or_ending, given_name, family_name, common_noun, street_type)
-CONTEXT_LABELERS = (cue_before, title_before, unannounced_stranger, counter_cue_before)
+CONTEXT_LABELERS = (cue_before, title_before, unannounced_stranger, counter_cue_before, announced_randomness)
 LABELERS = (*PATTERN_LABELERS, *GAZETTEER_LABELERS, *CONTEXT_LABELERS)
 
 
