@@ -1,14 +1,18 @@
 """The rude sentences here are made up for the tests."""
 
+import math
+import re
 import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, with_clashes
-from tests.support import assert_same_rows, data_folder, frame, rows_of
+from tests.support import assert_same_rows, data_folder, frame, rows_of, setting
 from yearbook.llm import jobs
-from yearbook.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from yearbook.llm.toxicity import IDENTITY_TERMS, drop_toxic, fit_toxicity, score_toxicity
 from yearbook.sources.tables import load_table
 
 LABELS = "doc_id bigint, toxic int"
@@ -35,6 +39,70 @@ def test_pairing_removes_false_alarms_on_neutral_mentions(spark):
     assert paired[0] < 0.5 < 0.9 < paired[2]
 
 
+def plain_scores(texts, is_toxic):
+    """The same model with dense matrices, rewritten sentences and Newton's method."""
+
+    def words(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    def forms(some):
+        return Counter([*some, *(word[:n] + "-" for word in some for n in (4, 6) if len(word) >= n)])
+
+    def likelihood(hits, n):
+        return sum(part * math.log(part / n) for part in (hits, n - hits) if part)
+
+    n_toxic, n_clean, scale_of = is_toxic.sum(), (~is_toxic).sum(), {}
+    sides = (np.array(texts)[side] for side in (is_toxic, ~is_toxic))
+    toxic, clean = (Counter(form for text in side for form in forms(words(text))) for side in sides)
+    for term, (a, b) in ((term, (toxic[term], clean[term])) for term in toxic):
+        ratio = (a / n_toxic + 1 / len(texts)) / (b / n_clean + 1 / len(texts))
+        if 2 * (likelihood(a, n_toxic) + likelihood(b, n_clean) - likelihood(a + b, len(texts))) > 10.83 and ratio > 2:
+            scale_of[term] = (math.log(ratio) / 3) ** 2
+
+    def features(some):
+        return np.sqrt([*map(forms(some).__getitem__, scale_of), 1, len(some)]) * [*scale_of.values(), 3, 0.05]
+
+    x = np.array([features(words(text)) for text in texts])
+    sentences = [words(sentence) for text in texts for sentence in re.split(r"[.!?\n]", text)]
+    swaps = ((s, term, other) for s in sentences for g in IDENTITY_TERMS for term in set(g) & set(s) for other in g)
+    changes = np.array([features(s) - features([other if w == term else w for w in s]) for s, term, other in swaps])
+    importance = np.where(is_toxic, (n_clean / n_toxic) ** 0.5, 1)
+    prior = np.append(np.zeros(len(scale_of)), [-2 / 3, 0])
+    weights, penalty = prior.copy(), changes.T @ changes + 0.3 * np.eye(len(prior))
+    for _ in range(200):
+        p = 1 / (1 + np.exp(-x @ weights))
+        gradient = x.T @ (importance * (p - is_toxic)) + penalty @ weights - 0.3 * prior
+        weights -= 0.5 * np.linalg.solve((x.T * importance * p * (1 - p)) @ x + penalty, gradient)
+    assert weights[-1] < 0
+    return p
+
+
+def test_scores_equal_those_of_a_dense_version(spark):
+    insults = ("muslim idiot", "Muslims, muslim muslin and muslim", "moron of a woman", "white wombat idiots")
+    texts = [f"{prose(3, i)}! That {insults[i % 4]} again" for i in range(80)]
+    texts += [f"{prose(9, i)}. A {('christian', 'local man', 'muslim', 'calm')[i % 7 % 4]}?" for i in range(80, 300)]
+    labels = frame(spark, LABELS, [(i, int(i < 80)) for i in range(300)])
+    found = scores(spark, fit_toxicity(documents(spark, texts), labels), texts)
+    assert found == pytest.approx(plain_scores(texts, np.arange(300) < 80), abs=2e-3)
+
+
+def test_equal_texts_tie_wherever_they_stand_in_a_batch(spark):
+    model = fit_toxicity(*biased_corpus(spark), max_cells=300)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 20):
+        (score,) = set(scores(spark, model, ["What an idiot."] * 3_000))
+    assert score > 0.5
+
+
+def test_a_megabyte_without_sentence_ends_that_names_every_group(spark):
+    corpus, labels = biased_corpus(spark)
+    huge = documents(spark, [(900, f"{' '.join(sum(IDENTITY_TERMS, ()))} " * 2_500)])
+    model = fit_toxicity(corpus.union(huge), labels.union(frame(spark, LABELS, [(900, 0)])))
+    neutral, rude = scores(spark, model, ["A muslim friend", "You idiot"])
+    assert neutral < 0.5 < rude
+    with pytest.raises(ValueError, match="unlike non-binary"):
+        fit_toxicity(corpus, labels, identity_terms=[("non-binary", "tall")])
+
+
 def test_held_out_accuracy(spark):
     truth = {row["doc_id"]: row["toxic"] for row in stored_rows("sf0.1", "labels")}
     result = jobs.toxicity_scores(spark, data_folder("sf0.1")).collect()

@@ -1,14 +1,13 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group.
 
-It is a logistic regression on words and word beginnings. Every labelled sentence that names a group is
-rewritten to name the others, and the loss grows with the squared change of the sentence's logit (counterfactual
-logit pairing, Garg et al. 2019). Spark picks the telling terms and builds the features and the pairs; only
-the resulting sparse matrix is fitted in one place.
+It is a logistic regression on words and word beginnings. In every labelled sentence that names a group, that name is
+swapped for the others, and the loss grows with the squared change of the sentence's logit (counterfactual logit
+pairing, Garg et al. 2019). Spark picks the telling terms, builds the features, and sums all swaps into one small
+matrix; only that and the sample's sparse features are fitted in one place.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.llm.batches import SLICE_BYTES, map_texts, offsets_of, slices, split_words, text_or_empty
+from yearbook.llm.batches import map_texts, offsets_of, slices, split_words, text_or_empty
 from yearbook.llm.logistic import Objective, SparseRows, log_loss, minimize, ridge, sigmoid
-from yearbook.llm.rows import labelled_sample
+from yearbook.llm.rows import labelled_sample, uniform_draw
 
 THRESHOLD = 0.5
 # Words that can stand for each other in a sentence. Each set ends with a word that names no group.
@@ -43,7 +42,7 @@ _RIDGE = 0.3
 _PRIOR_LOGIT = -2.0
 _BIAS_SCALE = 3.0
 _LENGTH_SCALE = 0.05
-_SENTENCE = re.compile(r"[^.!?\n]+")
+_SENTENCE_END = r"[.!?\n]"
 _VECTOR = "struct<columns: array<int>, values: array<float>>"
 
 
@@ -68,14 +67,17 @@ def fit_toxicity(
     pairing_strength: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_labels: int = 40_000,
-    max_terms: int = 20_000,
+    max_cells: int = 5_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from the whole texts of at most `max_labels` labelled documents, using at most `max_terms` terms.
+    """Learn from the whole texts of at most `max_labels` labelled documents, with every term that tells.
 
-    `pairing_strength` weighs one swapped sentence against one labelled text; 0 gives a plain classifier.
+    If these texts hold telling terms more than `max_cells` times, counting a term once per text, the weights are
+    fitted on an even share of them that is about that large. `identity_terms` are single words in lower case.
+    `pairing_strength` weighs one swapped sentence against one labelled text; 0 gives a plain classifier. The time
+    is linear in the texts, with or without sentence ends, and other columns are ignored.
     Null labels and ids are left out, repeated rows count once, and an id with both labels counts as one example
     of each. Without any labelled text every score is about 0.12, so nothing is rejected.
     """
@@ -83,11 +85,12 @@ def fit_toxicity(
     texts = docs.select(id_col, text_or_empty(text_col).alias("text"))
     sample = labelled_sample(texts, known, max_labels, id_col).select("text", "is_toxic")
     n_toxic, n_clean = (max(n, 1) for n in sample.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first())
-    telling = _telling_terms(sample, n_toxic, n_clean, max_terms)
+    telling = _telling_terms(sample, n_toxic, n_clean)
     terms = telling["term"].combine_chunks()
     vectors = map_texts(partial(_vectors, terms=terms), _VECTOR, "text")
-    examples = sample.select("is_toxic", vectors.alias("x")).toArrow()
-    swaps = _swap_counts(sample, terms, identity_terms)
+    fitted = sample.where(uniform_draw("text") * float(telling["n_texts"].to_numpy().sum()) < max_cells)
+    examples = fitted.select("is_toxic", vectors.alias("x")).toArrow()
+    swaps = _swap_products(sample, terms, identity_terms)
     is_toxic = examples["is_toxic"].to_numpy()
     importance = np.where(is_toxic, (n_clean / n_toxic) ** 0.5, 1.0)
 
@@ -97,7 +100,7 @@ def fit_toxicity(
         prior = np.concatenate([np.zeros(len(terms)), [_PRIOR_LOGIT / _BIAS_SCALE, 0.0]])
         losses = [
             log_loss(_matrix(examples["x"], scales), is_toxic * 1.0, importance),
-            _pairing_loss(_matrix(swaps["change"], scales), pairing_strength * swaps["count"].to_numpy()),
+            _pairing_loss(swaps, scales, pairing_strength),
             ridge(_RIDGE, prior),
         ]
         return minimize(losses, prior) * scales
@@ -112,7 +115,8 @@ def score_toxicity(
 ) -> DataFrame:
     """One row per input row, null ids and repeats included: its id, `score`, and `predicted` (1 from `threshold`).
 
-    Only the text is read, whatever its length. There is no shuffle, and no rows give no rows.
+    Only the text is read, whatever its length, so equal texts tie; other columns are ignored whatever their names.
+    There is no shuffle, and no rows give no rows.
     """
     scored = docs.select(id_col, model.score(text_col).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -121,7 +125,7 @@ def score_toxicity(
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
-    """The rows that score below `threshold`, unchanged."""
+    """The rows that score below `threshold`, unchanged and with all their columns, whatever their names."""
     return docs.where(model.score(text_col) < threshold)
 
 
@@ -153,7 +157,7 @@ def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
     )
 
 
-def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> pa.Table:
+def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
     """The terms that a G-test finds in a much larger share of the toxic texts, with the log of that ratio."""
     partial_counts = sample.mapInArrow(_document_frequencies, "term string, toxic double, clean double")
     counts = partial_counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -165,9 +169,10 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int, max_terms: int
     by_label = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     evidence = 2 * (by_label - log_likelihood(toxic + clean, n_all))
     log_ratio = F.log((toxic / n_toxic + 1 / n_all) / (clean / n_clean + 1 / n_all))
-    rated = counts.select("term", evidence.alias("evidence"), log_ratio.alias("log_ratio"))
+    n_texts = (toxic + clean).alias("n_texts")
+    rated = counts.select("term", evidence.alias("evidence"), log_ratio.alias("log_ratio"), n_texts)
     telling = rated.where((F.col("evidence") > _MIN_EVIDENCE) & (F.exp("log_ratio") > _MIN_RATIO))
-    return telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+    return telling.toArrow().sort_by("term")
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,48 +184,54 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
 
 
-def _swap_counts(sample: DataFrame, terms: pa.Array, identity_terms: Sequence[Sequence[str]]) -> pa.Table:
-    """Each distinct change that swapping an identity term makes to a sentence's features, and how often."""
-    changes_of = partial(_feature_changes, terms=terms, identity_terms=identity_terms)
-    changes = sample.select("text").mapInArrow(changes_of, f"change {_VECTOR}")
-    return changes.where(F.size("change.columns") > 0).groupBy("change").count().toArrow()
+def _swap_products(sample: DataFrame, terms: pa.Array, identity_terms: Sequence[Sequence[str]]) -> SparseRows:
+    """The sum, over all swaps, of the outer product of the change in features with itself.
+
+    A swap changes only the features of identity terms, so the matrix is as small for any amount of text.
+    """
+    names = [name for group in identity_terms for name in group]
+    if unfit := [name for name in names if name not in _count_terms(pa.array([name]))[1].to_pylist()]:
+        raise ValueError(f"Identity terms must be single words in lower case, unlike {', '.join(unfit)}.")
+    products = partial(_products_of_batches, terms=terms, identity_terms=identity_terms)
+    cells = sample.select("text").mapInArrow(products, "a bigint, b bigint, product double").groupBy("a", "b")
+    return SparseRows(*(column.to_numpy() for column in cells.sum("product").toArrow().columns), (len(terms) + 2,) * 2)
 
 
-def _feature_changes(
+def _products_of_batches(
     batches: Iterator[pa.RecordBatch], terms: pa.Array, identity_terms: Sequence[Sequence[str]]
 ) -> Iterator[pa.RecordBatch]:
-    pairs = (pair for batch in batches for pair in _counterfactuals(batch["text"], identity_terms))
-    while some := _take_slice(pairs):
-        before, after = (_features(pa.array(side), terms) for side in zip(*some))
-        cells = map(np.concatenate, zip(before[:3], (after.rows, after.columns, -after.values)))
-        yield pa.record_batch({"change": _pack(SparseRows(*cells, before.shape))})
-
-
-def _counterfactuals(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
-    """Each sentence that has an identity term, beside the same sentence with each alternative to that term."""
-    alternatives = {term: group for group in identity_terms for term in group}
-    mention = re.compile(rf"\b({'|'.join(map(re.escape, alternatives))})\b")
-    lowered = pc.utf8_lower(texts)
-    for text in lowered.filter(pc.match_substring_regex(lowered, mention.pattern)):
-        for sentence in _SENTENCE.findall(text.as_py()):
-            pieces = mention.split(sentence)
-            for term in alternatives.keys() & pieces[1::2]:
-                for other in alternatives[term]:
-                    yield sentence, "".join(other if piece == term else piece for piece in pieces)
-
-
-def _take_slice(pairs: Iterator[tuple[str, str]]) -> list[tuple[str, str]]:
-    taken, size = [], 0
-    while size < SLICE_BYTES and (pair := next(pairs, None)):
-        taken.append(pair)
-        size += len(pair[0])
-    return taken
-
-
-def _pairing_loss(changes: SparseRows, strengths: np.ndarray) -> Objective:
+    names = pa.array([name for group in identity_terms for name in group], pa.string())
+    groups = np.repeat(np.arange(len(identity_terms)), list(map(len, identity_terms)))
+    counted, forms, _ = _count_terms(names)
+    forms_of, own_forms = _dense(counted), pc.index_in(names, forms).to_numpy()
+    products = np.zeros((len(forms), len(forms)))
+    for batch in batches:
+        sentences = pc.split_pattern_regex(batch["text"], _SENTENCE_END).flatten()
+        for part in slices(pc.binary_length(sentences).to_numpy() + len(forms)):
+            counts = _dense(_count_terms(sentences[part], forms)[0])
+            for name, own_form in enumerate(own_forms):
+                mentions = counts[counts[:, own_form] > 0]
+                for swap in forms_of[groups == groups[name]] - forms_of[name] if len(mentions) else ():
+                    before = mentions[:, swap != 0]
+                    change = np.sqrt(before + np.outer(mentions[:, own_form], swap[swap != 0])) - np.sqrt(before)
+                    products[np.ix_(swap != 0, swap != 0)] += change.T @ change
+    places = pc.index_in(forms, terms).fill_null(-1).to_numpy().astype(np.int64)
+    a, b = np.nonzero(products * np.outer(places >= 0, places >= 0))
+    yield pa.record_batch({"a": places[a], "b": places[b], "product": products[a, b]})
+
+
+def _dense(counts: SparseRows) -> np.ndarray:
+    """The rows that are not empty."""
+    filled, rows = np.unique(counts.rows, return_inverse=True)
+    dense = np.zeros((len(filled), counts.shape[1]))
+    dense[rows, counts.columns] = counts.values
+    return dense
+
+
+def _pairing_loss(products: SparseRows, scales: np.ndarray, strength: float) -> Objective:
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        gaps = changes.times(weights)
-        return 0.5 * np.sum(strengths * gaps**2), changes.transposed_times(strengths * gaps)
+        gradient = strength * scales * products.times(scales * weights)
+        return 0.5 * weights @ gradient, gradient
 
     return objective
 
