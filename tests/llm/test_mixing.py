@@ -2,13 +2,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, assert_runs_no_python, documents, prose, stored_rows, with_clashes
 from tests.support import data_folder, frame, physical_plan, rows_of
 from yearbook import limits
 from yearbook.llm import jobs, mixing
 from yearbook.llm.domains import fit_domains
-from yearbook.llm.mixing import Targets, flattened_weights, mix, mixing_rates
+from yearbook.llm.mixing import Damping, Targets, flattened_weights, mix, mixing_rates
 
 SYLLABLES = {"law": "ba de ki lo", "code": "ki lo mu na", "news": "mu na pe ba"}
 LABELLED = "text string, domain string"
@@ -66,6 +67,28 @@ def test_unreachable_targets_give_the_least_squares_optimum(corpus, classifier,
     assert "cannot all be met" in caplog.text
 
 
+def test_damped_rates_equal_a_plain_descent_and_a_tiny_source_is_not_blown_up(spark, corpus, classifier):
+    lone = frame(spark, DOCUMENTS, [(-1, "bade", None, "tiny", None), (-2, "bade", None, "a", None)])
+    targets = Targets(dict.fromkeys(SYLLABLES, 1), Damping(0.2))
+    rows = sorted(mixing_rates(corpus.union(lone), classifier, targets).collect())
+    tokens, rates = np.array([(row.n_tokens, row.rate) for row in rows]).T
+    shares = np.array([[*row.posteriors.values(), row.source == "hot", row.source != "hot"] for row in rows])
+    available = tokens @ shares
+    weights = np.array([(available[3] * 0.2 * tokens.sum()) ** 0.5, available[4]])
+    wanted, plain = tokens.sum() * np.array([1 / 3, 1 / 3, 1 / 3, *weights / weights.sum()]), np.ones(len(rows))
+    for _ in range(2_000):
+        plain = np.maximum(plain - shares @ ((plain * tokens @ shares - wanted) / available) / 2, 0)
+    assert rates == pytest.approx(plain, abs=0.02)
+    assert rates * tokens @ shares == pytest.approx(wanted, rel=0.005)
+    assert rates[0] == rates[1] < 3
+
+
+def test_the_copies_of_one_row_are_made_in_many_tasks(spark, classifier):
+    mixed = mix(documents(spark, ["bade"]), classifier, Targets({}, token_budget=100_001))
+    assert tuple(mixed.selectExpr("count(DISTINCT copy)", "count(1)", "max(copy)").first()) == (100_001,) * 3
+    assert mixed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000
+
+
 def test_the_mixture_holds_the_drawn_copies_however_it_is_partitioned(corpus, classifier):
     targets = Targets(dict.fromkeys(SYLLABLES, 1), flattened_weights(corpus))
     rates = mixing_rates(corpus.repartition(5), classifier, targets).collect()
@@ -117,7 +140,7 @@ def test_the_job_repeats_a_rare_language_until_it_has_its_weight(spark):
     sizes = {"en": 52, "de": 20, "fr": 20, "es": 2, jobs.LOW_QUALITY: 6}
     labelled = [(f"{domain} " * 100, domain) for domain, size in sizes.items() for _ in range(size)]
     docs = frame(spark, DOCUMENTS, [(i, text, None, "web", None) for i, (text, _) in enumerate(labelled)])
-    rows = mixing_rates(docs, fit_domains(frame(spark, LABELLED, labelled)), jobs.mixture_targets(docs)).collect()
+    rows = mixing_rates(docs, fit_domains(frame(spark, LABELLED, labelled)), jobs.MIXTURE_TARGETS).collect()
     n_tokens = sum(row.n_tokens for row in rows)
     shares = {domain: tokens / n_tokens for domain, tokens in expected_tokens(rows)[0].items()}
     assert shares == pytest.approx(jobs.DOMAIN_WEIGHTS, abs=0.003)

@@ -20,6 +20,8 @@ from yearbook.sources.tables import load_table
 LOW_QUALITY = "low_quality"
 # Shares of the mixture's tokens: good prose by language, and a little of everything else.
 DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.18, "fr": 0.18, "es": 0.15, LOW_QUALITY: 0.04}
+# As many tokens as the corpus has, with sources of over a tenth of it toned down.
+MIXTURE_TARGETS = mixing.Targets(DOMAIN_WEIGHTS, mixing.Damping(0.1))
 MAX_DOMAIN_LABELS = 20_000
 URL_RULES = (
     {"verdict": "allow", "host": "org", "path": "/"},
@@ -39,7 +41,7 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to train on each document, so that domains reach their weights and no source dominates."""
     docs = load_documents(spark, data_dir)
     classifier = domain_classifier(docs, load_table(spark, data_dir, "labels"))
-    return mixing.mixing_rates(docs, classifier, mixture_targets(docs))
+    return mixing.mixing_rates(docs, classifier, MIXTURE_TARGETS)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +128,5 @@ def domain_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_
     return fit_domains(rated.withColumn("domain", F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang"))))
 
 
-def mixture_targets(docs: DataFrame) -> mixing.Targets:
-    """As many tokens as the corpus has, with each source weighted by the root of its size."""
-    return mixing.Targets(DOMAIN_WEIGHTS, mixing.flattened_weights(docs))
-
-
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % _N_FOLDS == 0

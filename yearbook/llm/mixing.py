@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook import limits
@@ -38,6 +38,22 @@ _STEPS_BETWEEN_SAVES = 16
 _NOTABLE_MISS = 0.01
 # A constant map is searched entry by entry, so more sources than this are joined instead.
 _MAX_INLINED_SOURCES = 64
+_COPIES_AT_ONCE = 1_024
+
+
+@dataclass(frozen=True)
+class Damping:
+    """Tone down each source with over `dominant_share` of the tokens, to the geometric mean of that and its own share.
+
+    All other sources keep their proportions. Together they grow by less than the root of `1 / dominant_share`, so
+    none is blown up for being small.
+    """
+
+    dominant_share: float = 0.1
+
+    def __post_init__(self) -> None:
+        if not 0 < self.dominant_share <= 1:
+            raise ValueError("A share must be above 0 and at most 1.")
 
 
 @dataclass(frozen=True)
@@ -45,23 +61,26 @@ class Targets:
     """What the mixture should consist of. Weights are relative, and those of absent names go to the others.
 
     A domain without a weight is not wanted. Sources without a weight, and the null source, together keep the
-    share that they have. `sources` may be a table of `source` and `weight`, in which repeated sources add up.
-    The budget defaults to the size of the corpus.
+    share that they have. `sources` may be a table of `source` and `weight`, in which repeated sources add up,
+    or a `Damping`. The budget defaults to the size of the corpus.
     """
 
     domains: Mapping[str, float]
-    sources: Mapping[str, float] | DataFrame = field(default_factory=dict)
+    sources: Mapping[str, float] | DataFrame | Damping = field(default_factory=dict)
     token_budget: float | None = None
     max_rate: float = math.inf
 
     def __post_init__(self) -> None:
-        source_weights = () if isinstance(self.sources, DataFrame) else self.sources.values()
+        source_weights = self.sources.values() if isinstance(self.sources, Mapping) else ()
         if min([*self.domains.values(), *source_weights, self.token_budget or 0, self.max_rate]) < 0:
             raise ValueError("Weights, the budget and the highest rate cannot be negative.")
 
 
 def flattened_weights(docs: DataFrame, exponent: float = 0.5, source_col: str = "source") -> DataFrame:
-    """Every `source` but null, with a `weight` that tones down large ones: its document count raised to `exponent`."""
+    """Every `source` but null, with its document count raised to `exponent` as its `weight`.
+
+    This repeats a tiny source many times. To tone down large sources without that, use `Damping`.
+    """
     sizes = docs.select(F.col(source_col).cast("string").alias("source")).dropna().groupBy("source").count()
     return sizes.select("source", (F.col("count") ** exponent).alias("weight"))
 
@@ -102,14 +121,20 @@ def mix(
 ) -> DataFrame:
     """The mixture itself: each row `n_copies` times (see `mixing_rates`), with `rate` and `copy` (from 1).
 
-    These two replace input columns of the same names. Texts are classified again instead of being joined to
-    their rates, so they are shuffled only if there are too many sources to broadcast.
+    These two replace input columns of the same names. Texts are classified once and stored with their memberships.
+    They are shuffled only if there are too many sources to broadcast, or to spread the many copies of one row.
     """
-    members = _members(docs, classifier, seed, id_col, text_col, source_col)
-    rated = _with_rate(members, scratch_table(members.drop("doc")), classifier.domains, targets)
-    copies = rated.select("doc", F.posexplode(F.array_repeat("rate", _n_copies().cast("int"))).alias("place", "rate"))
-    labelled = F.col("doc").withField("rate", F.col("rate")).withField("copy", F.col("place") + 1)
-    return copies.select(labelled.alias("doc")).select("doc.*")
+    members = scratch_table(_members(docs, classifier, seed, id_col, text_col, source_col))
+    rated = _with_rate(members, members.drop("doc"), classifier.domains, targets)
+    rows = rated.select("doc", "draw", "rate", _n_copies().alias("n_copies"))
+    blocks = rows.where(f"n_copies BETWEEN 1 AND {_COPIES_AT_ONCE}").withColumn("first", F.lit(1))
+    if not (much_copied := rows.where(f"n_copies > {_COPIES_AT_ONCE}")).isEmpty():
+        firsts = F.explode(F.sequence(F.lit(1), "n_copies", F.lit(_COPIES_AT_ONCE)))
+        n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.union(much_copied.withColumn("first", firsts).repartition(n_partitions, "draw", "first"))
+    copy = F.expr(f"explode(sequence(first, least(first + {_COPIES_AT_ONCE - 1}, n_copies)))")
+    labelled = F.col("doc").withField("rate", F.col("rate")).withField("copy", F.col("copy"))
+    return blocks.withColumn("copy", copy).select(labelled.alias("doc")).select("doc.*")
 
 
 def _members(
@@ -136,7 +161,7 @@ def _with_rate(rows: DataFrame, members: DataFrame, domains: Sequence[str], targ
     source has a row in `sources`, whose `steps` are its own terms of the steps since the last save.
     """
     n_domains, total = len(domains), F.col("total")
-    sizes = _totals(members, F.lit(1.0), F.lit(1.0), n_domains, _source_weights(members.sparkSession, targets))
+    sizes = _totals(members, F.lit(1.0), F.lit(1.0), n_domains, _source_weights(members, targets))
     weight = F.when(total > 0, F.col("weight"))
     available, (n_tokens, n_sources, weight_sum, lowest_weight) = _sum_up(
         sizes, n_domains, F.sum(total), F.count(weight), F.sum(weight), F.min("lowest_weight")
@@ -146,10 +171,12 @@ def _with_rate(rows: DataFrame, members: DataFrame, domains: Sequence[str], targ
     if n_tokens == 0:
         return rows.withColumn("rate", F.lit(min(1.0, targets.max_rate)).cast("double"))
     scale = 1.0 if targets.token_budget is None else targets.token_budget / n_tokens
-    wanted = scale * _wanted_tokens(available, domains, targets)
+    # Damped weights are in tokens, so the pool weighs in with its own. Otherwise it keeps what it has.
+    pooled = available[-1] * (n_tokens / (weight_sum + available[-1]) if isinstance(targets.sources, Damping) else 1)
+    wanted = scale * np.append(_wanted_tokens(available[:-1], domains, targets), pooled)
     importance = np.where(available >= 1, 1 / np.maximum(available, 1), 0.0)
     mean_rate = float(min(scale, targets.max_rate))
-    share = weight * float((n_tokens - available[-1]) / weight_sum) if weight_sum else total
+    share = weight * float((n_tokens - pooled) / weight_sum) if weight_sum else total
     no_steps = F.array().cast("array<double>")
     sources = sizes.where(weight.isNotNull()).withColumns(
         {"available": total, "wanted": scale * share, "total": mean_rate * total, "steps": no_steps}
@@ -198,12 +225,16 @@ def _with_rate(rows: DataFrame, members: DataFrame, domains: Sequence[str], targ
     return _with_steps(rows, history, n_sources, len(steps)).withColumn("rate", rate)
 
 
-def _source_weights(spark: SparkSession, targets: Targets) -> DataFrame:
+def _source_weights(members: DataFrame, targets: Targets) -> DataFrame:
     """One row per source that the targets name, with its `weight` and the `lowest_weight` that went into it."""
     given = targets.sources
-    if not isinstance(given, DataFrame):
+    if isinstance(given, Damping):
+        limit = given.dominant_share * (members.agg(F.sum("n_tokens")).first()[0] or 0)
+        sizes = members.groupBy("source").agg(F.sum("n_tokens").alias("size")).where(F.col("size") > limit)
+        given = sizes.select("source", F.sqrt(F.col("size") * limit).alias("weight"))
+    elif not isinstance(given, DataFrame):
         columns = {"source": pa.array(list(given), pa.string()), "weight": pa.array(list(given.values()), pa.float64())}
-        given = spark.createDataFrame(pa.table(columns))
+        given = members.sparkSession.createDataFrame(pa.table(columns))
     weight = F.col("weight").cast("double")
     by_source = given.groupBy(F.col("source").cast("string").alias("source"))
     return by_source.agg(F.sum(weight).alias("weight"), F.min(weight).alias("lowest_weight"))
@@ -260,7 +291,6 @@ def _sum_up(totals: DataFrame, n_domains: int, *measures: Column) -> tuple[np.nd
 
 
 def _wanted_tokens(available: np.ndarray, domains: Sequence[str], targets: Targets) -> np.ndarray:
-    """What each domain and then the pool should have of the tokens available."""
-    by_domain, pooled = available[:-1], available[-1]
-    present = np.where(by_domain >= 1, [targets.domains.get(domain, 0.0) for domain in domains], 0.0)
-    return np.append(by_domain.sum() * present / present.sum() if present.any() else by_domain, pooled)
+    """What each domain should have of the tokens available."""
+    present = np.where(available >= 1, [targets.domains.get(domain, 0.0) for domain in domains], 0.0)
+    return available.sum() * present / present.sum() if present.any() else available
