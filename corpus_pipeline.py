@@ -1,7 +1,8 @@
 """From raw documents to a training mixture in five stages, each stored as Parquet before the next one reads it.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with `labels` and `benchmark`. All
-keep extra columns, accept nulls in any column and texts of any length, and turn no rows into no rows.
+keep extra columns, accept nulls in any column and texts of any length, and turn no rows into no rows. Only the last
+adds columns, `rate` and `copy`, which replace any of the same names.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out rows to reach the target weights, adding `rate` and `copy`. Wordless texts stay once."""
     classifier = jobs.domain_classifier(docs, load_table(spark, sf_dir, "labels"))
-    return mixing.mix(docs, classifier, jobs.mixture_targets(docs))
+    return mixing.mix(docs, classifier, jobs.MIXTURE_TARGETS)
 
 
 STAGES = [
