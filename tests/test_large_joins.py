@@ -51,6 +51,7 @@ def test_too_many_requests_to_broadcast_still_take_one_scan_of_the_log(spark, mo
 
 def test_stored_sources_merge_without_a_shuffle_and_only_a_changed_one_is_stored_again(spark, data, out):
     add_sources(data, lambda n: [(f"E{e}", year, e + n / 2) for e in range(n, 9 + n) for year in range(1958 + n, 1964)])
+    tables = spark.catalog.listTables()
     merged = merge_stored_sources(spark, str(data), out, n_buckets=3)
     assert_same_rows(merged, plain_panel(spark, data))
     assert "Exchange" not in physical_plan(merged) and "Bucketed: true" in physical_plan(merged)
@@ -60,7 +61,7 @@ def test_stored_sources_merge_without_a_shuffle_and_only_a_changed_one_is_stored
     assert_same_rows(merge_stored_sources(spark, str(data), out, n_buckets=3), plain_panel(spark, data))
     after = [require_edition(spark, f"{out}/stored/{dataset}").name for dataset in DATASETS]
     assert [old == new for old, new in zip(before, after)] == [True, True, False]
-    assert not [table for table in spark.catalog.listTables() if table.name.startswith("yearbook_")]
+    assert spark.catalog.listTables() == tables
 
 
 def test_stored_sources_multiply_repeated_keys_and_spread_hot_ones(spark, data, out, tiny_tasks):
