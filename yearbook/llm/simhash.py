@@ -160,9 +160,14 @@ def _join_variants(left: DataFrame, right: DataFrame, max_distance: int, salted:
     signatures = _signatures(max_distance)
     zeros = left.select(F.col("fingerprint").alias("a"), signatures).where(a.bitwiseAND(wildcard) == 0)
     ones = right.select(F.col("fingerprint").alias("b"), signatures).where(b.bitwiseAND(wildcard) == wildcard)
-    mask, variant = F.col("mask"), ["mask", "bits"]
-    zeros, ones = (side.select(x, mask, x.bitwiseAND(mask).alias("bits")) for side, x in ((zeros, a), (ones, b)))
-    pairs = salted_join([zeros, ones], variant, "inner") if salted else zeros.join(ones.hint("merge"), variant)
+    mask, other_mask = F.col("mask"), F.col("other_mask")
+    if salted:
+        sides = [side.select(own, mask, own.bitwiseAND(mask).alias("bits")) for side, own in ((zeros, a), (ones, b))]
+        pairs = salted_join(sides, ["mask", "bits"], "inner")
+    else:
+        # As expressions, the keys take no room in the shuffle.
+        same_variant = (a.bitwiseAND(mask) == b.bitwiseAND(other_mask)) & (mask == other_mask)
+        pairs = zeros.select(a, mask).join(ones.select(b, mask.alias("other_mask")).hint("merge"), same_variant)
     is_whole_segment = mask.isin([_mask(segment) for segment in _segments(max_distance)])
     verified = (F.bit_count(a.bitwiseXOR(b)) <= max_distance) & ((a < b) | ~is_whole_segment)
     return pairs.where(verified).select(a, b)
