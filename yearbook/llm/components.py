@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.llm.batches import scramble
 from yearbook.storage.workspace import scratch_table
 
 # With Spark's default batches, a task holds a million links at a time.
@@ -24,31 +23,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each step contracts the graph: tasks merge what their own chunk of links connects, and only the roots of
     these pieces go on, linked where two pieces share a node. Links are dealt by range, so that those of an
     ordinary node stay together while those of a hub spread over many chunks. Roots are drawn anew in each
-    step, which makes the expected number of steps logarithmic even for a long chain. The label of a component
-    is one of its nodes.
+    step, which makes the expected number of steps logarithmic even for a long chain. A node's roots are linked
+    to the one that will win the next draw, so such a star collapses in one step however many chunks it lies in.
+    The label of a component is one of its nodes.
     """
     links = scratch_table(links.where(F.col("a") != F.col("b")).select("a", "b"))
     levels = []
     while not levels or not links.isEmpty():
         both_ways = links.union(links.select("b", "a")).distinct()
         chunks = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
-        pieces = chunks.mapInArrow(partial(_contract, seed=len(levels)), "node bigint, root bigint")
-        roots = scratch_table(pieces.groupBy("node").agg(F.collect_set("root").alias("roots")))
-        levels.append(roots.select("node", F.array_min("roots").alias("component")))
-        links = roots.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b")).where("a != b")
+        drawn = chunks.select("*", *(_draw(F.col(end), len(levels)).alias(f"draw_{end}") for end in "ab"))
+        pieces = drawn.mapInArrow(_contract, "node bigint, root bigint")
+        centre = F.min_by("root", _draw(F.col("root"), len(levels) + 1)).alias("component")
+        roots = scratch_table(pieces.groupBy("node").agg(centre, F.collect_set("root").alias("roots")))
+        levels.append(roots.select("node", "component"))
+        links = roots.select(F.col("component").alias("a"), F.explode("roots").alias("b")).where("a != b")
     return reduce(_relabel, reversed(levels))
 
 
+def _draw(node: Column, step: int) -> Column:
+    """Within a step no two nodes draw alike, since XXH64 of a single bigint is one-to-one."""
+    return F.xxhash64(F.lit(step), node)
+
+
 def _relabel(coarse: DataFrame, fine: DataFrame) -> DataFrame:
     merged = fine.join(coarse.toDF("component", "merged"), "component", "left")
     return merged.select("node", F.coalesce("merged", "component").alias("component"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in batched(batches, _BATCHES_PER_CHUNK):
         links = pa.Table.from_batches(chunk)
         ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
-        draws = scramble(scramble(ends.view(np.uint64)) + np.uint64(seed))
+        draws = np.concatenate([links["draw_a"].to_numpy(), links["draw_b"].to_numpy()])
         _, first_places, ranks = np.unique(draws, return_index=True, return_inverse=True)
         nodes = ends[first_places]
         yield pa.record_batch({"node": nodes, "root": nodes[_smallest_reachable(*ranks.reshape(2, -1), len(nodes))]})
