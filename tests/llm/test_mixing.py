@@ -8,7 +8,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_ROWS, assert_runs_no_python, documen
 from tests.support import data_folder, frame, physical_plan, rows_of
 from yearbook import limits
 from yearbook.llm import jobs, mixing
-from yearbook.llm.domains import fit_domains
+from yearbook.llm.domains import N_BUCKETS, fit_domains
 from yearbook.llm.mixing import Damping, Targets, flattened_weights, mix, mixing_rates
 
 SYLLABLES = {"law": "ba de ki lo", "code": "ki lo mu na", "news": "mu na pe ba"}
@@ -38,6 +38,21 @@ def expected_tokens(rows):
     return dict(by_domain), dict(by_source)
 
 
+def test_posteriors_equal_those_of_a_plain_naive_bayes(spark, classifier):
+    texts = {name: " ".join(prose(80, i, own) for i in range(60)).split() for name, own in sorted(SYLLABLES.items())}
+    vocabulary = frame(spark, "word string", [(word,) for word in set().union(*texts.values())])
+    bucket_of = dict(vocabulary.select("word", F.pmod(F.hash("word"), F.lit(N_BUCKETS))).collect())
+    counts = np.array([np.bincount(list(map(bucket_of.get, words)), minlength=N_BUCKETS) for words in texts.values()])
+    smoothed = counts + N_BUCKETS * (counts.sum(axis=0) + 1) / (counts.sum() + N_BUCKETS)
+    log_frequencies = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    asked = [[], ["kilo"], ["kilo", "muna", "kilo"], texts["law"][:9] + texts["news"][:7]]
+    found = documents(spark, map(" ".join, asked)).select("doc_id", classifier.classify("text"))
+    for words, (_, (n_tokens, posteriors)) in zip(asked, sorted(found.collect()), strict=True):
+        evidence = log_frequencies[:, list(map(bucket_of.get, words))].sum(axis=1) / max(len(words), 1) ** 0.5
+        odds = np.exp(evidence) * [60, 61, 60]
+        assert n_tokens == len(words) and posteriors == pytest.approx(odds / odds.sum(), abs=2e-3)
+
+
 def test_expected_totals_match_domain_and_source_targets(corpus, classifier):
     targets = Targets({"law": 3, "code": 4, "news": 3, "absent": 9}, {"hot": 1, "a": 1, "b": 2, "gone": 5}, 20_000)
     result = mixing_rates(corpus, classifier, targets)

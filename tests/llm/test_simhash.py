@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, with_clashes
-from tests.support import assert_same_rows, data_folder, frame, physical_plan, rows_of
+from tests.support import assert_same_rows, data_folder, frame, physical_plan, rows_of, setting
 from yearbook.llm import components, jobs
 from yearbook.llm.components import connected_components
 from yearbook.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
@@ -108,9 +108,10 @@ def test_a_distance_beyond_three_is_refused(spark):
         near_links(frame(spark, "fingerprint bigint", []), 4)
 
 
-def test_a_hub_whose_links_lie_in_many_chunks_collapses_at_once(spark, many_partitions, monkeypatch):
+def test_a_hub_collapses_in_two_steps_though_each_link_is_a_chunk_of_its_own(spark, monkeypatch):
     monkeypatch.setattr(components, "_BATCHES_PER_CHUNK", 1)
-    labelled = connected_components(spark.range(1, 3_000).selectExpr("0L AS a", "id AS b"))
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
+        labelled = connected_components(spark.range(1, 300).selectExpr("0L AS a", "id AS b"))
     # Each step after the first adds a join.
     assert physical_plan(labelled).count("Join") == 1
-    assert rows_of(labelled.groupBy("component").count().select("count")) == [(3_000,)]
+    assert rows_of(labelled.groupBy("component").count().select("count")) == [(300,)]
