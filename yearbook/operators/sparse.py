@@ -35,17 +35,16 @@ class SparsePanel:
     names: Sequence[str]
 
     @classmethod
-    def from_cells(cls, cells: DataFrame, keys: Sequence[str]) -> SparsePanel:
+    def from_cells(cls, cells: DataFrame, keys: Sequence[str], labels: Sequence[str] | None = None) -> SparsePanel:
         """Gather `(*keys, column_name, value)`, which holds each cell once. Values that are not finite are left out.
 
-        The columns are the names that occur, sorted. One that differs from an earlier one only in case gets an
-        underscore. `cells` is read twice.
+        The columns are `labels`, by default the `column_labels`. One that differs from an earlier one only in case
+        gets an underscore.
         """
-        cells = cells.where(is_finite("value") & F.isnotnull("column_name"))
-        found = collect_bounded(cells.select("column_name").distinct(), MAX_HEADER_NAMES, "column names")
-        labels = sorted(name for (name,) in found)
-        placed = cells.join(slot_table(cells.sparkSession, labels, "column_name"), "column_name")
-        return cls(placed.groupBy(*map(quote, keys)).agg(F.expr(GATHERED_CELLS)), distinct_names(labels, keys))
+        labels, quoted = column_labels(cells) if labels is None else labels, list(map(quote, keys))
+        filled = cells.selectExpr(*quoted, "column_name", "double(value) AS value").where(is_finite("value"))
+        placed = filled.join(slot_table(cells.sparkSession, labels, "column_name"), "column_name")
+        return cls(placed.groupBy(*quoted).agg(F.expr(GATHERED_CELLS)), distinct_names(labels, keys))
 
     @property
     def keys(self) -> list[str]:
@@ -113,6 +112,12 @@ class SparsePanel:
         return cut.selectExpr(*map(quote, self.keys), f"inline({groups})")
 
 
+def column_labels(cells: DataFrame) -> list[str]:
+    """Each `column_name` that has a finite `value`, sorted."""
+    labels = cells.where(is_finite("value")).select("column_name").dropna().distinct()
+    return sorted(label for (label,) in collect_bounded(labels, MAX_HEADER_NAMES, "column names"))
+
+
 def packed_cells(numbers: Column, first_slot: int = 0) -> Column:
     """The column `cells` for an array of doubles that belong to consecutive slots. Null and NaN are left out."""
     cells = F.transform(numbers, lambda value, n: F.struct((n + first_slot).alias("slot"), value.alias("value")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yearbook.functions.sql_text import quote
 from yearbook.operators.selection import filter_years
 from yearbook.operators.series import latest_cells
-from yearbook.operators.sparse import SparsePanel
+from yearbook.operators.sparse import SparsePanel, column_labels
 from yearbook.sinks.bundle import DICTIONARY, STATISTICS
 from yearbook.sinks.sparse_bundle import publish_sparse_panel, read_sparse_panel
 from yearbook.sinks.sql_script import ScriptFormat
@@ -45,12 +45,14 @@ def select_stored_columns(
     last_year: int | None = YEARS.last,
 ) -> DataFrame:
     """Store the latest figures of every code in column groups, and read one dataset's columns back for all rows."""
-    panel = SparsePanel.from_cells(materialize(_latest_figures(spark, data_dir, last_year)), KEYS)
+    cells = materialize(_latest_figures(spark, data_dir, last_year))
+    codes = column_labels(cells)
+    panel = SparsePanel.from_cells(cells, KEYS, codes)
     with new_edition(spark, f"{output_folder(spark, output_dir)}/stored/all_series") as edition:
         write_column_groups(edition, panel.numbered())
-    names = Catalog.load(spark, data_dir).names(dataset)
-    present = [code for code in names if code in panel.names]
-    chosen = read_columns(edition, present).toDF("_row_no", *KEYS, *map(names.get, present))
+    names, stored_as = Catalog.load(spark, data_dir).names(dataset), dict(zip(codes, panel.names))
+    present = [code for code in names if code in stored_as]
+    chosen = read_columns(edition, list(map(stored_as.get, present))).toDF("_row_no", *KEYS, *map(names.get, present))
     absent = {name: F.lit(None).cast("double") for code, name in names.items() if code not in present}
     return chosen.withColumns(absent).select(*KEYS, *map(quote, names.values()))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +29,15 @@ def write_bundle(
     """Write the panel, its dictionary, its statistics if any column is numeric, and perhaps a SQL `script`.
 
     The dictionary, the table definition and the edition's note `overview` are measured on the panel's rows as they
-    are written. So they cost no scan, and describe exactly what was published.
+    are written. So they cost no scan, and describe exactly what was published. The statistics are as precise as
+    the script.
     """
     fitting = [definitions_aggregate(panel, as_inserted=True, places=script.places)] if script else []
     measured = edition.write_measured(PANEL, panel, fmt, *profile.profile_aggregates(panel), *fitting)
     edition.build_and_write(DICTIONARY, lambda: profile.dictionary_of(measured(), descriptions, panel.columns), fmt)
     if numeric_columns(panel):
-        edition.build_and_write(STATISTICS, lambda: profile.round_statistics(profile.column_statistics(panel)), fmt)
+        rounded = partial(profile.round_statistics, places=(script or ScriptFormat()).places)
+        edition.build_and_write(STATISTICS, lambda: rounded(profile.column_statistics(panel)), fmt)
     if script:
         write_inserts(edition, panel, script.table, script.places)
         write_definition(edition, measured().select(F.inline("definitions")), script.table)
