@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpus import stored_rows, with_clashes
 from tests.support import INF, NAN, assert_same_rows, data_folder, frame, rows_of
 from yearbook.errors import TooLargeError
-from yearbook.llm import jobs, norm_scan
+from yearbook.llm import jobs, norm_scan, top_k
 from yearbook.llm.top_k import quantize, top_inner_products
 
 INTEGERS = "vec_id bigint, embedding array<bigint>"
@@ -58,6 +58,24 @@ def test_bounds_spare_most_products_and_lose_none(monkeypatch):
     assert sum(n_products) < 0.02 * 1_000 * 5_000
 
 
+def test_blocks_that_no_query_asks_for_are_not_shuffled(spark, monkeypatch):
+    items = list(enumerate(lopsided_vectors(4_000, 3, seed=4).tolist()))
+    n_shuffled, pair_blocks = [], top_k._pair_blocks
+
+    def counting(*args):
+        pairs = pair_blocks(*args)
+        n_shuffled.append(pairs and pairs.applyInArrow(lambda _, right: right.select(["id"]), "id bigint").count())
+        return pairs
+
+    monkeypatch.setattr(top_k, "_pair_blocks", counting)
+    found = top_inner_products(
+        frame(spark, INTEGERS, items[::20]), frame(spark, INTEGERS, items), 3, True, block_cells=3 * 50, first_wave=15
+    )
+    assert rows_of(found) == rows_of(brute_force(items[::20], items, 3))
+    # Four blocks of queries would take four copies of every item.
+    assert n_shuffled[-1] is None and sum(n_shuffled[:-1]) < len(items) / 4
+
+
 def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
     items = [(i, [2**29 + 1, i % 3, 2**29]) for i in range(12)]
     table = frame(spark, INTEGERS, items)

@@ -2,8 +2,9 @@
 
 Items are sorted by descending length and searched in *waves*, each many times larger than all before it. After a
 wave, a query's k-th best score is its *floor*. A wave is cut into blocks, and a query is sent only to those whose
-longest vector could still reach its floor; `norm_scan` prunes further inside each pair of blocks. Nothing is
-broadcast but the rotation, no task holds more than two blocks, and every wave's result is stored.
+longest vector could still reach its floor. A block is copied only as often as its queries need, and the search ends
+with the first wave that none asks for. `norm_scan` prunes further inside each pair of blocks. Nothing is broadcast
+but the rotation, no task holds more than two blocks, and every wave's result is stored.
 """
 
 from __future__ import annotations
@@ -12,15 +13,18 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import IntegralType
 
 from yearbook.errors import TooLargeError
+from yearbook.functions.sql_text import constant
 from yearbook.functions.values import computed_once, is_finite
 from yearbook.llm import norm_scan
 from yearbook.llm.expressions import double_array
@@ -104,6 +108,8 @@ def top_inner_products(
             floors = best.where(F.col("rank") == k).select("query_no", F.col("score").cast("double").alias("floor"))
             waiting = queries.join(floors, "query_no", "left").fillna(-math.inf, ["floor"])
             pairs = _pair_blocks(waiting, asked["n_rows"], items, wave, max(block_cells // width, 1))
+            if pairs is None:
+                break
             found = pairs.applyInArrow(lambda left, right: search.matches(left, right), match_schema)
             best = scratch_table(_ranked(best.drop("rank").union(found), k))
     return best.select("query_id", "rank", "item_id", "score")
@@ -170,29 +176,35 @@ def _waves(n_items: int, first_wave: int) -> Iterator[range]:
         first, last = last + 1, last * _WAVE_GROWTH
 
 
-def _pair_blocks(queries: DataFrame, n_queries: int, items: DataFrame, wave: range, block_rows: int):
-    """Cogroup each block of queries with each block of the wave, leaving out the queries that it cannot serve.
+def _pair_blocks(
+    queries: DataFrame, n_queries: int, items: DataFrame, wave: range, block_rows: int
+) -> PandasCogroupedOps | None:
+    """Cogroup each block of the wave with the queries that it can serve, in blocks too. None if there is no such pair.
 
     Square pairs copy the fewest rows. They are made smaller than `block_rows` where else cores would be idle.
+    Two numbers per block of items are collected: its longest length, and how many queries ask for it.
     """
     n_cores = items.sparkSession.sparkContext.defaultParallelism
     side = min(block_rows, math.ceil(math.sqrt(n_queries * len(wave) / n_cores)))
-    n_query_blocks, n_item_blocks = math.ceil(n_queries / side), math.ceil(len(wave) / side)
+    n_item_blocks = math.ceil(len(wave) / side)
     blocks = items.where(F.col("place").between(wave[0], wave[-1])).withColumn(
         "item_block", F.expr(f"int((place - {wave[0]}) * {n_item_blocks} div {len(wave)})")
     )
     longest = [length for _, length in sorted(blocks.groupBy("item_block").max("length").collect())]
-    asked = (
-        queries.withColumn("query_block", F.pmod(F.xxhash64("query_no"), F.lit(n_query_blocks)))
-        .select("*", F.posexplode(double_array(longest)).alias("item_block", "longest"))
-        .where(F.col("length") * F.col("longest") * (1 + norm_scan.MARGIN) >= F.col("floor"))
+    asked = queries.select("*", F.posexplode(double_array(longest)).alias("item_block", "longest")).where(
+        F.col("length") * F.col("longest") * (1 + norm_scan.MARGIN) >= F.col("floor")
     )
-    offered = blocks.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
-    pair = (F.col("query_block") * n_item_blocks + F.col("item_block")).cast("int").alias("pair")
+    demand = dict(asked.groupBy("item_block").count().collect())
+    if not demand:
+        return None
+    starts = list(accumulate((math.ceil(demand.get(block, 0) / side) for block in range(n_item_blocks)), initial=0))
+    start, end = (F.expr(f"{constant(starts, 'array<int>')}[item_block + {step}]") for step in (0, 1))
+    asked = asked.withColumn("pair", start + F.pmod(F.xxhash64("query_no"), end - start))
+    offered = blocks.withColumn("pair", F.explode(F.when(start < end, F.sequence(start, end - 1))))
 
     def by_pair(side: DataFrame, *columns: str):
-        narrow = side.select(pair, "id", "vector", *columns)
-        return narrow.repartitionById(n_query_blocks * n_item_blocks, "pair").groupBy("pair")
+        narrow = side.select(F.col("pair").cast("int"), "id", "vector", *columns)
+        return narrow.repartitionById(starts[-1], "pair").groupBy("pair")
 
     return by_pair(asked, "query_no", "floor").cogroup(by_pair(offered, "place"))
 
