@@ -87,10 +87,12 @@ def build_manifest(
 
 
 def fold_proof(leaf: Column | str, proof: Column | str = "proof") -> Column:
-    """The root that a leaf and a proof lead to."""
+    """The root that a leaf and a proof lead to. It is null if a position lies outside its run."""
 
     def parent(digest: Column, step: Column) -> Column:
-        return _digest_of(F.array_insert(step["siblings"], step["position"] + 1, digest))
+        position, siblings = step["position"], step["siblings"]
+        fits = digest.isNotNull() & position.between(0, F.size(siblings))
+        return F.when(fits, _digest_of(F.array_insert(siblings, position + 1, digest)))
 
     return F.aggregate(proof, leaf, parent)
 
@@ -113,6 +115,35 @@ def verify_rows(
     return checked.select(F.col("id").alias(id_col), F.isnotnull("verified").alias("verified"))
 
 
+def audit_rows(
+    docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = FIELDS, id_col: str = "doc_id"
+) -> DataFrame:
+    """What became of each id since the manifest was built: `n_rows` now, `n_listed` then, and its `status`.
+
+    That is the first that applies of `unproven` (an entry's proof does not lead to the trusted `root`), `added`,
+    `removed`, `changed` and `intact`. Unlike `verify_rows` it counts, so one repeat more or less is a change. A null
+    id is an id, other columns are ignored, and two empty tables give no rows. A row that was removed together with
+    its entry shows only in the root of a new manifest.
+    """
+    row_id = F.col(quote(id_col)).alias("id")
+    found = docs.select(row_id, leaf_digest(fields).alias("leaf"), F.lit(None).cast("boolean").alias("is_proven"))
+    listed = manifest.select(row_id, "leaf", fold_proof("leaf").eqNullSafe(root))
+    leaves = found.union(listed).groupBy("id", "leaf").agg(
+        F.count_if(F.isnull("is_proven")).alias("now"),
+        F.count("is_proven").alias("before"),
+        F.bool_and("is_proven").alias("is_proven"),
+    )
+    status = """
+        CASE WHEN NOT bool_and(is_proven) THEN 'unproven'
+             WHEN sum(before) = 0 THEN 'added'
+             WHEN sum(now) = 0 THEN 'removed'
+             WHEN bool_or(now != before) THEN 'changed'
+             ELSE 'intact' END AS status
+    """
+    audited = leaves.groupBy("id").agg(F.sum("now").alias("n_rows"), F.sum("before").alias("n_listed"), F.expr(status))
+    return audited.withColumnRenamed("id", id_col)
+
+
 def _prove(nodes: DataFrame, fan_out: int, levels: int, prove_tops: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """From `(tree, place, node)` to `(tree, node, proof, tops)`.
 
