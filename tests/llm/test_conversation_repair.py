@@ -1,5 +1,6 @@
 """The chat turns here are made up for the tests, and damaged on purpose."""
 
+import hashlib
 import random
 from collections import defaultdict
 from itertools import product
@@ -10,8 +11,9 @@ from tests.llm.corpus import LONG_TEXT, stored_rows, with_clashes
 from tests.llm.plain_repair import cheapest_repair, plain_report
 from tests.support import frame, rows_of
 from yearbook.llm import turn_alignment
-from yearbook.llm.conversation_repair import repair_conversations, repair_report
+from yearbook.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from yearbook.llm.turn_alignment import END, START
+from yearbook.storage.workspace import scratch_table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -86,3 +88,16 @@ def test_expected_conversations_without_turns_are_reported(spark):
     assert repair_report(nothing).collect() == []
     expected = frame(spark, "conv_id bigint", [(7,), (7,), (None,)])
     assert rows_of(repair_report(nothing, expected)) == [plain_report(None, []), plain_report(7, [])]
+
+
+def test_repaired_turns_are_numbered_without_gaps_across_pieces(spark):
+    draw = random.Random(5)
+    rows = [*damaged_turns(None, 40, draw), *damaged_turns(1, 6, draw), *damaged_turns(2, 20, draw), (3, 0, "user", "")]
+    repaired = scratch_table(repair_conversations(frame(spark, TURNS, rows), max_turns=8))
+    lines = defaultdict(list)
+    for conv_id, turn, role, text in rows_of(repaired_turns(repaired)):
+        assert turn == len(lines[conv_id])
+        lines[conv_id].append(f"{role}:{text}")
+    for conv_id, *_, digest in plain_reports(rows):
+        assert hashlib.sha256("\n".join(lines[conv_id]).encode()).hexdigest() == digest
+    assert repaired_turns(repaired.limit(0)).collect() == []

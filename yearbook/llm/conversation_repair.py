@@ -25,6 +25,7 @@ from yearbook.functions.values import computed_once
 from yearbook.llm import turn_alignment
 from yearbook.llm.turn_alignment import END, START, Passages
 from yearbook.llm.turns import gather_conversations, gather_pieces
+from yearbook.operators.ordering import place_in_groups
 from yearbook.storage.workspace import scratch_table
 
 MAX_TURNS = 512
@@ -81,6 +82,18 @@ def repair_conversations(turns: DataFrame, max_turns: int = MAX_TURNS, max_bytes
     return repaired.union(_edited(split, is_split=True))
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The result of `repair_conversations` as `(conv_id, turn, role, text)` again, ready for chat formatting.
+
+    Turns are numbered from 0 without gaps, those of split conversations by a range sort. A conversation that lost
+    all its turns has no rows. `repaired` is read more than once, so store it first.
+    """
+    rows = repaired.selectExpr("conv_id", "is_split", "piece", "posexplode(turns) AS (turn, said)")
+    whole = rows.where("NOT is_split").selectExpr("conv_id", "bigint(turn) AS turn", "said.*")
+    split = place_in_groups(rows.where("is_split"), ["conv_id"], ["piece", "turn"])
+    return whole.union(split.select("conv_id", "place", "said.*"))
+
+
 def repair_report(repaired: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """One row per conversation of `repair_conversations`: its `COUNTS`, its `audit` and `repaired_sha256`.
 
