@@ -6,24 +6,24 @@ is said about a column comes from one table of statistics in long form.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yearbook.functions.csv_text import csv_cell
 from yearbook.functions.formatting import sql_identifier
 from yearbook.functions.sql_text import quote, text_array
 from yearbook.functions.values import is_finite
 from yearbook.operators import profile
 from yearbook.operators.columns import numeric_columns
-from yearbook.operators.ordering import IDS_PER_PARTITION, sort_rows
+from yearbook.operators.ordering import sort_rows
 from yearbook.operators.quantiles import FIGURES, describe_values
 from yearbook.operators.sparse import SparsePanel
 from yearbook.sinks import sql_script
 from yearbook.sinks.bundle import DICTIONARY, OVERVIEW, PANEL, STATISTICS
+from yearbook.sinks.csv_lines import sparse_line, write_csv_lines
 from yearbook.sinks.sql_script import ScriptFormat
 from yearbook.sources.wide_csv import scan_csv
 from yearbook.storage.editions import Draft, Edition
@@ -58,16 +58,14 @@ def publish_sparse_panel(
     published = statistics.select("column_name", "n_values", *FIGURES)
     edition.write(STATISTICS, profile.round_statistics(published, script.places), "csv")
     indicators = statistics.where("slot >= 0").withColumn("n_infinite", F.lit(0))
-    if measured().first()["has_infinities"]:
+    if measured.first()["has_infinities"]:
         infinite = panel.rows.select(F.inline("cells")).where(~is_finite("value")).groupBy("slot").count()
         indicators = indicators.join(infinite, "slot", "left").withColumn("n_infinite", F.expr("nvl(count, 0)"))
-    summary = _with_indicators(measured().drop("has_infinities"), indicators, script.places)
+    summary = _with_indicators(measured.drop("has_infinities"), indicators, script.places)
     edition.write(DICTIONARY, profile.dictionary_of(summary, descriptions, [*panel.keys, *panel.names]), "csv")
     overview = summary.drop("columns").first().asDict()
     edition.write_text(sql_script.DEFINITION, _definition(stored, overview.pop("definitions"), tables))
     edition.notes[OVERVIEW] = overview
-    if not overview["n_rows"]:
-        edition.write_text(f"{PANEL}/part-header.csv", edition.spark.range(1).select(_header(panel)).first()[0] + "\n")
     return panel
 
 
@@ -77,26 +75,13 @@ def read_sparse_panel(edition: Edition, keys: Sequence[str]) -> SparsePanel:
     return scan_csv(edition.spark, f"{edition.path}/{PANEL}").sparse(StructType.fromJson({"fields": fields}))
 
 
-def _header(panel: SparsePanel) -> Column:
-    return F.concat_ws(",", F.transform(F.expr(text_array([*panel.keys, *panel.names])), csv_cell))
-
-
-def _write_csv(edition: Draft, panel: SparsePanel, places: int | None) -> Callable[[], DataFrame]:
-    """Write the lines, with the header before the first of each file, and measure the key columns on the way."""
+def _write_csv(edition: Draft, panel: SparsePanel, places: int | None) -> DataFrame:
+    """Write the lines, and measure the key columns on the way."""
     keys = panel.rows.drop("cells")
-    key_cells = F.concat_ws(",", *(csv_cell(F.col(quote(key)).cast("string")) for key in panel.keys))
-    line = F.concat(key_cells, panel.delimited(",", lambda value: value.cast("string")))
-    opens_file = F.monotonically_increasing_id() % IDS_PER_PARTITION == 0
-
-    def lines(rows: DataFrame) -> DataFrame:
-        return rows.select(F.concat_ws("\n", F.when(opens_file, _header(panel)), line))
-
     aggregates = [*profile.profile_aggregates(keys), sql_script.definitions_aggregate(keys, True, places)]
     has_infinities = F.bool_or(~is_finite(F.greatest(F.array_max("cells.value"), -F.array_min("cells.value"))))
     aggregates.append(has_infinities.alias("has_infinities"))
-    measured = edition.write_measured(PANEL, panel.rows, "text", *aggregates, render=lines)
-    edition.declare(PANEL, "csv", panel.schema)
-    return measured
+    return write_csv_lines(edition, PANEL, panel.rows, sparse_line(panel), panel.schema, *aggregates)
 
 
 def _inserts(parts: DataFrame, names: Sequence[str], tables: Sequence[str], places: int | None) -> DataFrame:
