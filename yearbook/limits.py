@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from yearbook.errors import TooLargeError
 
 MAX_BROADCAST_ROWS = 500_000
+# With more columns than this, Spark spends longer on planning and compiling a panel's jobs than on its rows.
+MAX_PLAIN_COLUMNS = 300
 # Beyond this a wide table is no longer workable, and the data should stay in long form.
 MAX_COLUMNS = 10_000
 # A sparse panel needs no Spark column per indicator, but its header is still one line of text.
 MAX_HEADER_NAMES = 500_000
+# Rules for a sparse panel are constants of its plan, as the header is.
+MAX_RANGE_RULES = 500_000
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -21,7 +21,7 @@ from yearbook.operators.columns import (
     suffix_collisions,
 )
 from yearbook.operators.skew import co_located_join, salted_join
-from yearbook.operators.sparse import SparsePanel, joined_cells, packed_cells
+from yearbook.operators.sparse import SparsePanel, joined_cells, packed_columns
 from yearbook.standards import KEYS, PanelRecipe, YearRange
 
 logger = logging.getLogger(__name__)
@@ -103,8 +103,8 @@ def assemble_sparse_panel(sources: Mapping[str, DataFrame], recipe: PanelRecipe)
         source = sources[dataset]
         numeric = dict.fromkeys(name for name in indicator_columns(source) if name in published)
         others = [F.expr(f"{quote(name)} AS {quote(new)}") for name, new in published.items() if name not in numeric]
-        numbers = F.expr(f"slice(array({', '.join(['0D', *map(quote, numeric)])}), 2, {len(numeric)})")
-        year, cells = F.expr(f"{integer_year(source)} AS year"), packed_cells(numbers, len(names)).alias(f"_cells_{n}")
+        year = F.expr(f"{integer_year(source)} AS year")
+        cells = packed_columns(list(numeric), len(names)).alias(f"_cells_{n}")
         packed[dataset] = source.select("entity", year, *others, cells).where("year IS NOT NULL")
         names += map(published.get, numeric)
     parts, spine = [source.columns[-1] for source in packed.values()], spine_rows(packed, recipe)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from yearbook.functions.sql_text import literal, quote, without_missing
+from yearbook.functions.sql_text import literal, quote, text_array, without_missing
 from yearbook.functions.values import has_value
 from yearbook.limits import broadcast_if_small
 from yearbook.operators.columns import nan_to_null, numeric_columns
@@ -22,7 +22,13 @@ from yearbook.operators.reshape import melt
 from yearbook.operators.selection import drop_missing, union_all
 from yearbook.standards import ISSUE, KEYS, PLAUSIBLE_YEARS, RANGE_RULES, WARNING, RangeRule, YearRange
 
-_FINDING_TYPE = "struct<rule: string, column_name: string, severity: string, n_bad: bigint, observed: double>"
+FINDING_TYPE = "struct<rule: string, column_name: string, severity: string, n_bad: bigint, observed: double>"
+SEVERITY_COUNTS = {
+    name: f"size(filter(findings, finding -> finding.severity = '{severity}'))"
+    for name, severity in (("n_issues", ISSUE), ("n_warnings", WARNING))
+}
+MOSTLY_MISSING = "mostly_missing"
+MAX_MISSING_PCT = 50
 
 
 @dataclass(frozen=True)
@@ -54,15 +60,19 @@ def check_year_bounds(years: YearRange = PLAUSIBLE_YEARS) -> list[Check]:
     ]
 
 
-def check_missingness(panel: DataFrame, max_pct: float = 50) -> list[Check]:
+def check_missingness(panel: DataFrame, max_pct: float = MAX_MISSING_PCT) -> list[Check]:
     """A warning for each column that is missing in more than `max_pct` percent of the rows."""
-    fires, observed = f"100 * {{n_bad}} > {literal(max_pct)} * n_rows", "100D * {n_bad} / n_rows"
     return [
-        Check("mostly_missing", field.name, WARNING, _count_missing(field), fires, observed)
+        Check(MOSTLY_MISSING, field.name, WARNING, _count_missing(field), *missingness_terms(max_pct))
         for field in profiled_fields(panel)
     ]
 
 
+def missingness_terms(max_pct: float) -> tuple[str, str]:
+    """What `fires` and `observed` are in `check_missingness`."""
+    return f"100 * {{n_bad}} > {literal(max_pct)} * n_rows", "100D * {n_bad} / n_rows"
+
+
 def check_ranges(panel: DataFrame, rules: Iterable[RangeRule] = RANGE_RULES) -> list[Check]:
     """A finding for each rule that some value breaks. Rules on absent columns are ignored."""
 
@@ -96,33 +106,34 @@ def validation_report(panel: DataFrame, checks: Sequence[Check], by: Sequence[st
     gaps = [_count_missing(field) for field in fields]
     totals = {count: f"_total_{n}" for n, count in enumerate(dict.fromkeys([*gaps, *(c.offenders for c in checks)]))}
     findings = ", ".join(_finding(check, totals[check.offenders]) for check in checks)
-    completeness = f"""
-        zip_with(
-            {literal([field.name for field in fields])},
-            array({", ".join(f"n_rows - {totals[count]}" for count in gaps)}),
-            (name, filled) -> struct(
-                name AS column_name,
-                try_divide(100D * filled, n_rows) AS complete_pct,
-                {grade("filled", "n_rows")} AS grade))
-    """
+    filled = f"array({', '.join(f'n_rows - {totals[count]}' for count in gaps)})"
     return (
         _add_up(panel, by, totals)
-        .withColumn("findings", F.expr(f"array_compact(cast(array({findings}) AS array<{_FINDING_TYPE}>))"))
+        .withColumn("findings", F.expr(f"array_compact(cast(array({findings}) AS array<{FINDING_TYPE}>))"))
         .selectExpr(
             *by,
             "n_rows",
             f"{len(fields)} AS n_columns",
             "min_year",
             "max_year",
-            f"size(filter(findings, finding -> finding.severity = '{ISSUE}')) AS n_issues",
-            f"size(filter(findings, finding -> finding.severity = '{WARNING}')) AS n_warnings",
+            *(f"{count} AS {name}" for name, count in SEVERITY_COUNTS.items()),
             *(["n_preview_rows"] if "entity" in by else []),
             "findings",
-            f"{completeness} AS completeness",
+            f"{completeness_list(text_array(field.name for field in fields), filled)} AS completeness",
         )
     )
 
 
+def completeness_list(names: str, counts: str) -> str:
+    """SQL for a report's `completeness`, from SQL for the arrays of column names and of their counts of values."""
+    return f"""
+        zip_with({names}, {counts}, (name, filled) -> struct(
+            name AS column_name,
+            try_divide(100D * filled, n_rows) AS complete_pct,
+            {grade("filled", "n_rows")} AS grade))
+    """
+
+
 def list_findings(panel: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """One row per group and check that fires: `rule`, `column_name`, `severity`, `n_bad`, `observed`."""
     # Filtering after an outer explode keeps Spark from building the list a second time to test it.

@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from yearbook.functions.sql_text import quote, text_array
 from yearbook.functions.values import computed_once, has_value, is_finite
 from yearbook.limits import MAX_HEADER_NAMES, collect_bounded
-from yearbook.operators.columns import distinct_names
+from yearbook.operators.columns import distinct_names, indicator_columns
 from yearbook.operators.ordering import number_rows
 
 # An aggregate that turns rows of `slot` and `value` into the column `cells`.
@@ -46,6 +46,14 @@ class SparsePanel:
         placed = filled.join(slot_table(cells.sparkSession, labels, "column_name"), "column_name")
         return cls(placed.groupBy(*quoted).agg(F.expr(GATHERED_CELLS)), distinct_names(labels, keys))
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> SparsePanel:
+        """Pack the numeric indicators of an ordinary table. Its other columns are the keys, `cells` as `cells_`."""
+        names = dict.fromkeys(indicator_columns(table))
+        keys = [name for name in table.columns if name not in names]
+        rows = table.select(*(F.expr(quote(key)) for key in keys), packed_columns(list(names)))
+        return cls(rows.toDF(*distinct_names(keys, ["cells"]), "cells"), list(names))
+
     @property
     def keys(self) -> list[str]:
         return self.rows.columns[:-1]
@@ -64,10 +72,8 @@ class SparsePanel:
     def select(self, names: Sequence[str] | None = None) -> DataFrame:
         """The keys and the named columns, by default all, as an ordinary table."""
         slots = {name: slot for slot, name in enumerate(self.names)}
-        nothing = F.lit(None).cast("double")
-        runs = F.transform("cells", lambda cell, i: F.array_append(F.array_repeat(nothing, _gap(cell, i)), cell.value))
         columns = [f"get(cells, {slots[name]}) AS {quote(name)}" for name in (self.names if names is None else names)]
-        dense = self.rows.withColumn("cells", computed_once(F.flatten(runs)))
+        dense = self.rows.withColumn("cells", computed_once(dense_values()))
         return dense.selectExpr(*map(quote, self.keys), *columns)
 
     def with_product(self, name: str, left: str, right: str) -> SparsePanel:
@@ -124,6 +130,18 @@ def packed_cells(numbers: Column, first_slot: int = 0) -> Column:
     return F.filter(cells, lambda cell: has_value(cell.value)).alias("cells")
 
 
+def packed_columns(names: Sequence[str], first_slot: int = 0) -> Column:
+    """`packed_cells` for numeric columns of any types. The zero makes them doubles without a cast for each."""
+    return packed_cells(F.expr(f"slice(array({', '.join(['0D', *map(quote, names)])}), 2, {len(names)})"), first_slot)
+
+
+def dense_values() -> Column:
+    """The values of `cells` by slot, up to the last filled one, with null in the gaps."""
+    nothing = F.lit(None).cast("double")
+    runs = F.transform("cells", lambda cell, i: F.array_append(F.array_repeat(nothing, _gap(cell, i)), cell.value))
+    return F.flatten(runs)
+
+
 def joined_cells(columns: Sequence[str]) -> Column:
     """The column `cells` for several columns of cells, of which any may be null."""
     return F.sort_array(F.concat(*(F.coalesce(name, F.array()) for name in columns))).alias("cells")

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from yearbook.limits import MAX_PLAIN_COLUMNS
 from yearbook.operators.assembly import assemble_panel, assemble_sparse_panel
 from yearbook.operators.profile import sparse_entity_summaries
 from yearbook.sinks.bundle import SUMMARIES, publish_panel
@@ -14,9 +15,6 @@ from yearbook.sinks.sql_script import ScriptFormat
 from yearbook.standards import PanelRecipe
 from yearbook.storage.editions import Draft
 
-# With more columns than this, Spark spends longer on planning and compiling a panel's jobs than on its rows.
-MAX_PLAIN_COLUMNS = 300
-
 
 def assemble_and_publish(
     edition: Draft,

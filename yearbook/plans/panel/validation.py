@@ -1,19 +1,27 @@
-"""Checking the panel. Findings are reported under `summary/` and never stop a run."""
+"""Checking the panel. Findings are reported under `summary/` and never stop a run.
+
+A panel with very many columns is packed into sparse rows as it is scanned, and gets the same reports.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.limits import MAX_PLAIN_COLUMNS, MAX_RANGE_RULES, collect_bounded
 from yearbook.operators import quality
 from yearbook.operators.columns import missing_to_null
 from yearbook.operators.profile import latest_year
+from yearbook.operators.series import latest_cells
+from yearbook.operators.sparse import SparsePanel, column_labels
+from yearbook.operators.sparse_quality import sparse_validation_report
+from yearbook.sinks.csv_lines import sparse_line, write_csv_lines
 from yearbook.sources.tables import load_present, load_table
-from yearbook.sources.wide_csv import scan_csv
-from yearbook.standards import ISSUE, STAGED_RUN, WARNING
+from yearbook.sources.wide_csv import CsvTable, scan_csv
+from yearbook.standards import ISSUE, KEYS, RANGE_RULES, STAGED_RUN, WARNING, RangeRule
 from yearbook.storage.editions import Draft, Edition, new_edition
 from yearbook.storage.workspace import materialize, output_folder, scratch_table
 
@@ -24,16 +32,30 @@ PREVIEW = "latest_year_preview"
 
 def write_basic_reports(edition: Draft, panel: DataFrame) -> None:
     """Each entity's report on repeated years and thin columns."""
-    _write_reports(edition, panel, quality.basic_checks(panel))
+    if len(panel.columns) > MAX_PLAIN_COLUMNS:
+        _write_sparse_reports(edition, _packed(panel), quality.basic_checks, rules=())
+    else:
+        _write_reports(edition, quality.validation_report(panel, quality.basic_checks(panel), ["entity"]))
 
 
 def write_full_reports(edition: Draft, panel: DataFrame) -> None:
     """Each entity's report on all standard checks, and its latest year to look over by eye."""
-    _write_reports(edition, panel, quality.standard_checks(panel))
+    if len(panel.columns) > MAX_PLAIN_COLUMNS:
+        write_full_sparse_reports(edition, _packed(panel))
+        return
+    _write_reports(edition, quality.validation_report(panel, quality.standard_checks(panel), ["entity"]))
     if "year" in panel.columns:
         edition.write(PREVIEW, missing_to_null(latest_year(panel, ["entity"])), "csv")
 
 
+def write_full_sparse_reports(edition: Draft, panel: SparsePanel, rules: Iterable[RangeRule] = RANGE_RULES) -> None:
+    """`write_full_reports` for a stored panel of any width."""
+    _write_sparse_reports(edition, panel, quality.standard_checks, rules)
+    if "year" in panel.keys:
+        latest = missing_to_null(latest_year(panel.rows, ["entity"]))
+        write_csv_lines(edition, PREVIEW, latest, sparse_line(panel), panel.schema)
+
+
 def validate_panel_basic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check each entity for repeated years and thin columns; return the head of its report."""
     with new_edition(spark, f"{output_folder(spark, output_dir)}/{SUMMARY_FOLDER}") as edition:
@@ -51,23 +73,38 @@ def validate_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
 def validate_panel_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a panel CSV without a schema and run `validate_panel` on it; return what was found in each column.
 
-    Here `data_dir` is the file, or a folder of files. A file without an entity column describes one entity. Records
-    that do not fit the header are loaded as far as they go, and listed beside the reports.
+    Here `data_dir` is the file, or a folder of files, of any size and width. A file without an entity column describes
+    one entity. Records that do not fit the header are loaded as far as they go, and listed beside the reports.
     """
     text = scan_csv(spark, data_dir)
     columns = materialize(text.profile())
-    panel = text.typed(dict(columns.select("column_name", "inferred_type").collect()))
-    if "entity" not in text.names:
-        panel = panel.select(F.lit("").alias("entity"), "*")
+    types = dict(columns.select("column_name", "inferred_type").collect())
     with new_edition(spark, f"{output_folder(spark, output_dir)}/{SUMMARY_FOLDER}") as edition:
         edition.write("corrupt_records", text.corrupt_records(), "json")
-        write_full_reports(edition, scratch_table(panel))
+        _write_file_reports(edition, text.with_entity(), types)
     severities = {"n_issues": ISSUE, "n_warnings": WARNING}
     counts = [F.count_if(F.col("severity") == severity).alias(name) for name, severity in severities.items()]
     findings = edition.read(REPORTS).select(F.inline("findings")).groupBy("column_name").agg(*counts)
     return columns.join(findings, "column_name", "left").fillna(0, list(severities))
 
 
+def validate_all_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run `validate_panel` on the log's latest figures, with a column for every code; return all findings.
+
+    This shows bad figures before any panel is built from them. The ranges come from the table of rules: each applies
+    to every code that some dataset of the catalog gives its column name.
+    """
+    observations = load_table(spark, data_dir, "observations")
+    cells = materialize(latest_cells(observations).selectExpr(*KEYS, "code AS column_name", "value"))
+    codes = column_labels(cells)
+    panel = SparsePanel.from_cells(cells, KEYS, codes)
+    columns = dict(zip(codes, panel.names))
+    rules = [rule._replace(column_name=columns[code]) for code, rule in _code_rules(spark, data_dir) if code in columns]
+    with new_edition(spark, f"{output_folder(spark, output_dir)}/{SUMMARY_FOLDER}/all_series") as edition:
+        write_full_sparse_reports(edition, SparsePanel(materialize(panel.rows), panel.names), rules)
+    return edition.read(REPORTS).select("entity", F.inline("findings"))
+
+
 def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every issue and warning that the standard checks raise for each entity."""
     panel = load_table(spark, data_dir, "panel")
@@ -95,8 +132,38 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_keys({**sources, "panel": load_table(spark, data_dir, "panel")})
 
 
-def _write_reports(edition: Draft, panel: DataFrame, checks: Sequence[quality.Check]) -> None:
-    reports = quality.validation_report(panel, checks, ["entity"])
+def _code_rules(spark: SparkSession, data_dir: str) -> list[tuple[str, RangeRule]]:
+    """Each range rule with each code that the catalog gives its column name."""
+    names = load_table(spark, data_dir, "indicator_catalog").selectExpr("code", "name AS column_name").distinct()
+    named = load_table(spark, data_dir, "range_rules").join(names, "column_name").orderBy("rule", "code")
+    rows = collect_bounded(named.select("code", *RangeRule._fields), MAX_RANGE_RULES, "range rules")
+    return [(code, RangeRule(*rule)) for code, *rule in rows]
+
+
+def _packed(panel: DataFrame) -> SparsePanel:
+    """A stored sparse copy, so that just one job has to plan all the columns."""
+    packed = SparsePanel.from_table(panel)
+    return SparsePanel(materialize(packed.rows), packed.names)
+
+
+def _write_file_reports(edition: Draft, text: CsvTable, types: dict[str, str]) -> None:
+    if len(text.names) <= MAX_PLAIN_COLUMNS:
+        write_full_reports(edition, scratch_table(text.typed(types)))
+        return
+    text = CsvTable(text.names, materialize(text.rows.select("cells")))
+    _write_sparse_reports(edition, text.filled_cells(types), quality.standard_checks, RANGE_RULES)
+    if "year" in text.names:
+        latest = latest_year(text.keyed(types), ["entity"])
+        write_csv_lines(edition, PREVIEW, latest, text.line(types), text.schema(types))
+
+
+def _write_sparse_reports(
+    edition: Draft, panel: SparsePanel, checks: Callable[[DataFrame], list[quality.Check]], rules: Iterable[RangeRule]
+) -> None:
+    _write_reports(edition, sparse_validation_report(panel, checks(panel.rows.drop("cells")), rules))
+
+
+def _write_reports(edition: Draft, reports: DataFrame) -> None:
     edition.write(REPORTS, reports.select(F.lit(datetime.now(UTC)).alias("run_at"), "*"), "json")
 
 

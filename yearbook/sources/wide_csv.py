@@ -10,12 +10,19 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from yearbook.errors import MissingInputError
-from yearbook.functions.csv_text import MISSING_MARKERS, WHOLE_NUMBER, is_missing_cell, parse_year_cell, split_cells
+from yearbook.functions.csv_text import (
+    MISSING_MARKERS,
+    WHOLE_NUMBER,
+    csv_cell,
+    is_missing_cell,
+    parse_year_cell,
+    split_cells,
+)
 from yearbook.functions.sql_text import constant, literal, quote, text_array
 from yearbook.functions.values import computed_once, parse_number, spells_number
 from yearbook.limits import collect_bounded
@@ -32,6 +39,7 @@ MAX_HEADERS = 1_000
 
 # What a cell looks like, as bits that can be gathered per column.
 _MISSING, _WHOLE, _NUMBER, _TRUTH, _TEXT = (1 << bit for bit in range(5))
+_INFERRED_TYPES = {kind.simpleString(): kind for kind in (LongType(), DoubleType(), BooleanType(), StringType())}
 
 
 @dataclass(frozen=True)
@@ -90,6 +98,47 @@ class CsvTable:
         columns = [F.expr(self._column(position, key.dataType.simpleString())) for position, key in enumerate(keys)]
         return SparsePanel(self.rows.select(*columns, packed_cells(numbers)), self.names[len(keys) :])
 
+    def with_entity(self) -> CsvTable:
+        """The same table. If it has no entity column, it describes one entity, which gets the empty name."""
+        if "entity" in self.names:
+            return self
+        return CsvTable(["entity", *self.names], self.rows.withColumn("cells", F.array_prepend("cells", "")))
+
+    def schema(self, types: Mapping[str, str]) -> StructType:
+        """That of `typed`, for types from `profile`, without planning a column for every name."""
+        return StructType([StructField(name, _INFERRED_TYPES[types.get(name, "string")]) for name in self.names])
+
+    def keyed(self, types: Mapping[str, str]) -> DataFrame:
+        """The `cells` behind those of the keys that the table has, which are `typed`."""
+        keys = [self._column(self.names.index(key), types.get(key, "string")) for key in KEYS if key in self.names]
+        return self.rows.selectExpr(*keys, "cells")
+
+    def filled_cells(self, types: Mapping[str, str]) -> SparsePanel:
+        """What checks need, at any width: the cells that are not missing, with a value if their column is numeric."""
+        others = {position: name for position, name in enumerate(self.names) if name not in KEYS}
+        columns = [
+            {"slot": slot, "position": position, "is_numeric": types.get(name) in ("bigint", "double")}
+            for slot, (position, name) in enumerate(others.items())
+        ]
+        listed = F.expr(constant(columns, "array<struct<slot: int, position: int, is_numeric: boolean>>"))
+        filled = F.filter(listed, lambda column: ~is_missing_cell(F.get("cells", column.position)))
+
+        def cell(column: Column) -> Column:
+            value = F.when(column.is_numeric, F.get("cells", column.position).try_cast("double"))
+            return F.struct(column.slot.alias("slot"), value.alias("value"))
+
+        return SparsePanel(self.keyed(types).withColumn("cells", F.transform(filled, cell)), list(others.values()))
+
+    def line(self, types: Mapping[str, str]) -> Column:
+        """A row's `cells` as CSV again, with missing ones empty and doubles in their standard spelling."""
+        kinds = F.expr(text_array("key" if name == "entity" else types.get(name, "string") for name in self.names))
+
+        def written(text: Column, kind: Column) -> Column:
+            value = F.when(kind == "double", text.try_cast("double").cast("string")).otherwise(text)
+            return csv_cell(F.when((kind == "key") & (text != "") | ~is_missing_cell(text), value))
+
+        return F.concat_ws(",", F.zip_with("cells", kinds, written))
+
     def _column(self, position: int, kind: str) -> str:
         name, cell = self.names[position], f"cells[{position}]"
         if name == "entity":
