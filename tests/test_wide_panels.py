@@ -18,11 +18,12 @@ from yearbook.operators.columns import nan_to_null
 from yearbook.operators.sparse import SparsePanel
 from yearbook.plans.assembly import publishing
 from yearbook.plans.assembly.raw_files import process_source_files
-from yearbook.plans.assembly.wide_sources import build_panel
+from yearbook.plans.assembly.wide_sources import build_panel, build_panel_from_csv
 from yearbook.plans.panel.wide import publish_cells
 from yearbook.sinks.bundle import publish_panel
 from yearbook.sinks.sparse_bundle import publish_sparse_panel, read_sparse_panel
 from yearbook.sinks.sql_script import ScriptFormat
+from yearbook.sources import wide_csv
 from yearbook.sources.sql_script import read_script_cells, read_sql_script
 from yearbook.standards import KEYS
 from yearbook.storage.column_groups import read_columns, write_column_groups
@@ -92,6 +93,30 @@ def test_sources_with_ten_thousand_columns_become_one_panel(spark, data, out):
     assert (edition.read("dictionary").count(), edition.read("undated_rows").count()) == (10_003, 2)
 
 
+def test_csv_sources_with_ten_thousand_columns_become_one_panel(spark, data, out):
+    columns = {"entity": "AA", "year": ("2000.0", "x"), **{f"x{n}": (f"{n}.5", "NA") for n in range(10_001)}}
+    (data / "main.csv").write_text("\n".join(map(",".join, [columns, *zip(*columns.values())])))
+    (data / "housing.csv").write_text("year,x0,remark,entity\n2000,7,so,A")
+    build_panel_from_csv(spark, str(data), out)
+    edition = require_edition(spark, f"{out}/processed")
+    expected = {name: cells[0] for name, cells in columns.items()} | {"year": "2000", "x0_housing": "7.0"}
+    assert list(csv.DictReader(file_text(f"{edition.path}/panel").splitlines())) == [expected | {"remark": "so"}]
+    assert (edition.read("dictionary").count(), edition.read("undated_rows").count()) == (10_004, 1)
+
+
+def test_packed_files_give_the_panel_that_plain_ones_give(spark, data, out, monkeypatch):
+    (data / "main.csv").write_text('year,population_total,c,gdp_per_capita_usd\n2000,3,"a,b",0.5\n2001,NA,,inf\nx,4,,')
+    (data / "population.csv").write_text("total_population,entity,c,year\n9,A,1,2000\n8,B,,1950\n7,A,2,2000")
+    (data / "housing.csv").write_text("rooms\n2")
+    plain = build_panel_from_csv(spark, str(data), f"{out}/plain", entity="A")
+    monkeypatch.setattr(wide_csv, "MAX_PLAIN_COLUMNS", 1)
+    assert_same_rows(build_panel_from_csv(spark, str(data), f"{out}/packed", entity="A").select(plain.columns), plain)
+    assert rows_of(require_edition(spark, f"{out}/packed/processed").read("undated_rows")) == [
+        ("housing", "A", '{"entity":"A","rooms":2}'),
+        ("main", "A", '{"entity":"A","cells":{"population_total":4.0}}'),
+    ]
+
+
 def test_packed_sources_give_the_panel_that_plain_ones_give(spark, data, out, monkeypatch):
     write_hostile_tables(data, seed=2)
     add_file(data, "source_expenditure", [("A", "2015.0", "so", 3)], "entity string, year string, remark string, n int")

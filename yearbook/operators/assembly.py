@@ -5,23 +5,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.errors import MissingInputError
-from yearbook.functions.sql_text import finite, literal, quote
+from yearbook.functions.sql_text import constant, finite, literal, quote
 from yearbook.operators.columns import (
     dedupe_columns,
     derive_product,
-    indicator_columns,
     integer_year,
     normalize_types,
     rename_columns,
     suffix_collisions,
 )
 from yearbook.operators.skew import co_located_join, salted_join
-from yearbook.operators.sparse import SparsePanel, joined_cells, packed_columns
+from yearbook.operators.sparse import SparsePanel, joined_cells
 from yearbook.standards import KEYS, PanelRecipe, YearRange
 
 logger = logging.getLogger(__name__)
@@ -92,21 +92,24 @@ def assemble_panel(sources: Mapping[str, DataFrame], recipe: PanelRecipe, unique
     return _finished(joined, recipe)
 
 
-def assemble_sparse_panel(sources: Mapping[str, DataFrame], recipe: PanelRecipe) -> SparsePanel:
-    """`assemble_panel` for sources of any width. Their columns that are not numeric come right after the keys.
+def assemble_sparse_panel(sources: Mapping[str, SparsePanel], recipe: PanelRecipe) -> SparsePanel:
+    """`assemble_panel` for packed sources of any width. Their columns that are not numeric come right after the keys.
 
-    Names are settled on the schemas, and a source's indicators become one array in the first step after its scan.
+    Names are settled on the headers, and a source's cells move to their slots in the panel before the join.
     """
+    dated = _dated_sources({dataset: source.rows for dataset, source in sources.items()}, recipe)
+    headers = {dataset: sources[dataset].schema.names for dataset in dated}
     names: list[str] = []
     packed = {}
-    for n, (dataset, published) in enumerate(_published_names(_dated_sources(sources, recipe), recipe).items()):
+    for n, (dataset, published) in enumerate(_published_names(headers, recipe).items()):
         source = sources[dataset]
-        numeric = dict.fromkeys(name for name in indicator_columns(source) if name in published)
-        others = [F.expr(f"{quote(name)} AS {quote(new)}") for name, new in published.items() if name not in numeric]
-        year = F.expr(f"{integer_year(source)} AS year")
-        cells = packed_columns(list(numeric), len(names)).alias(f"_cells_{n}")
-        packed[dataset] = source.select("entity", year, *others, cells).where("year IS NOT NULL")
-        names += map(published.get, numeric)
+        slots = dict(zip((name for name in source.names if name in published), count(len(names))))
+        moves = constant([slots.get(name, -1) for name in source.names], "array<int>")
+        cells = f"filter(transform(cells, c -> struct({moves}[c.slot] AS slot, c.value)), c -> c.slot >= 0)"
+        others = [f"{quote(key)} AS {quote(published[key])}" for key in source.keys if key in published]
+        columns = ["entity", f"{integer_year(source.rows)} AS year", *others, f"{cells} AS _cells_{n}"]
+        packed[dataset] = source.rows.selectExpr(*columns).where("year IS NOT NULL")
+        names += map(published.get, slots)
     parts, spine = [source.columns[-1] for source in packed.values()], spine_rows(packed, recipe)
     joined = salted_join([*packed.values(), *([] if spine is None else [spine])], KEYS)
     panel = SparsePanel(joined.select("*", joined_cells(parts)).drop(*parts), names)
@@ -174,11 +177,11 @@ def _dated_sources(sources: Mapping[str, DataFrame], recipe: PanelRecipe) -> dic
     return dated
 
 
-def _published_names(sources: Mapping[str, DataFrame], recipe: PanelRecipe) -> dict[str, dict[str, str]]:
+def _published_names(headers: Mapping[str, Sequence[str]], recipe: PanelRecipe) -> dict[str, dict[str, str]]:
     """Per source, the panel's name for each of its columns that stays."""
-    taken, used, published = set(), set(KEYS), {dataset: {} for dataset in sources}
-    for dataset, source in sources.items():
-        suffixed = {name: name + recipe.suffixes[dataset] * (name in taken) for name in source.columns}
+    taken, used, published = set(), set(KEYS), {dataset: {} for dataset in headers}
+    for dataset, header in headers.items():
+        suffixed = {name: name + recipe.suffixes[dataset] * (name in taken) for name in header}
         for name, own in suffixed.items():
             if name not in KEYS and (final := recipe.renames.get(own, own)) not in used:
                 published[dataset][name] = final

@@ -51,7 +51,9 @@ class SparsePanel:
         """Pack the numeric indicators of an ordinary table. Its other columns are the keys, `cells` as `cells_`."""
         names = dict.fromkeys(indicator_columns(table))
         keys = [name for name in table.columns if name not in names]
-        rows = table.select(*(F.expr(quote(key)) for key in keys), packed_columns(list(names)))
+        # The zero makes doubles of them all, without a cast for each.
+        numbers = F.expr(f"slice(array({', '.join(['0D', *map(quote, names)])}), 2, {len(names)})")
+        rows = table.select(*(F.expr(quote(key)) for key in keys), packed_cells(numbers))
         return cls(rows.toDF(*distinct_names(keys, ["cells"]), "cells"), list(names))
 
     @property
@@ -69,6 +71,11 @@ class SparsePanel:
         name = f"{text_array(self.names)}[slot] AS column_name"
         return self.rows.selectExpr(*keys, "inline(cells)").selectExpr(*keys, name, "value")
 
+    def labelled_rows(self) -> DataFrame:
+        """The rows with `cells` as a map from column name to value, for people to read."""
+        entries = f"transform(cells, c -> struct({text_array(self.names)}[c.slot], c.value))"
+        return self.rows.withColumn("cells", F.map_from_entries(F.expr(entries)))
+
     def select(self, names: Sequence[str] | None = None) -> DataFrame:
         """The keys and the named columns, by default all, as an ordinary table."""
         slots = {name: slot for slot, name in enumerate(self.names)}
@@ -130,11 +137,6 @@ def packed_cells(numbers: Column, first_slot: int = 0) -> Column:
     return F.filter(cells, lambda cell: has_value(cell.value)).alias("cells")
 
 
-def packed_columns(names: Sequence[str], first_slot: int = 0) -> Column:
-    """`packed_cells` for numeric columns of any types. The zero makes them doubles without a cast for each."""
-    return packed_cells(F.expr(f"slice(array({', '.join(['0D', *map(quote, names)])}), 2, {len(names)})"), first_slot)
-
-
 def dense_values() -> Column:
     """The values of `cells` by slot, up to the last filled one, with null in the gaps."""
     nothing = F.lit(None).cast("double")

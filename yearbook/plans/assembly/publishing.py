@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from yearbook.limits import MAX_PLAIN_COLUMNS
 from yearbook.operators.assembly import assemble_panel, assemble_sparse_panel
 from yearbook.operators.profile import sparse_entity_summaries
+from yearbook.operators.sparse import SparsePanel
 from yearbook.sinks.bundle import SUMMARIES, publish_panel
 from yearbook.sinks.sparse_bundle import publish_sparse_panel
 from yearbook.sinks.sql_script import ScriptFormat
@@ -18,7 +19,7 @@ from yearbook.storage.editions import Draft
 
 def assemble_and_publish(
     edition: Draft,
-    sources: Mapping[str, DataFrame],
+    sources: Mapping[str, DataFrame | SparsePanel],
     recipe: PanelRecipe,
     descriptions: DataFrame | None,
     script: ScriptFormat,
@@ -26,9 +27,11 @@ def assemble_and_publish(
     unique_keys: bool = False,
 ) -> None:
     """Merge the sources and publish every column. Very wide ones are packed into sparse rows as they are scanned."""
-    if sum(len(source.columns) for source in sources.values()) <= MAX_PLAIN_COLUMNS:
-        publish_panel(edition, assemble_panel(sources, recipe, unique_keys), descriptions, script, summaries)
+    plain = {dataset: source for dataset, source in sources.items() if isinstance(source, DataFrame)}
+    if len(plain) == len(sources) and sum(len(source.columns) for source in plain.values()) <= MAX_PLAIN_COLUMNS:
+        publish_panel(edition, assemble_panel(plain, recipe, unique_keys), descriptions, script, summaries)
         return
-    stored = publish_sparse_panel(edition, assemble_sparse_panel(sources, recipe), descriptions, script)
+    packed = {**sources, **{dataset: SparsePanel.from_table(source) for dataset, source in plain.items()}}
+    stored = publish_sparse_panel(edition, assemble_sparse_panel(packed, recipe), descriptions, script)
     if summaries:
         edition.write(SUMMARIES, sparse_entity_summaries(stored), "json")

@@ -14,6 +14,7 @@ from yearbook.operators.assembly import (
     undated_rows,
     usable_sources,
 )
+from yearbook.operators.sparse import SparsePanel
 from yearbook.plans.assembly.publishing import assemble_and_publish
 from yearbook.sinks.bundle import PANEL, PROCESSED_FOLDER
 from yearbook.sinks.sql_script import DECIMAL_PLACES, ScriptFormat
@@ -97,12 +98,13 @@ def compare_overlapping_columns(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _build(
     spark: SparkSession,
-    sources: dict[str, DataFrame],
+    sources: dict[str, DataFrame | SparsePanel],
     descriptions: DataFrame | None,
     output_dir: str | None,
     script: ScriptFormat,
 ) -> DataFrame:
+    tables = {name: own.labelled_rows() if isinstance(own, SparsePanel) else own for name, own in sources.items()}
     with new_edition(spark, f"{output_folder(spark, output_dir)}/{PROCESSED_FOLDER}") as edition:
-        edition.build_and_write("undated_rows", lambda: undated_rows(sources), "json")
+        edition.build_and_write("undated_rows", lambda: undated_rows(tables), "json")
         assemble_and_publish(edition, sources, STAGED_RUN, descriptions, script, summaries=True)
     return edition.read(PANEL)

@@ -151,7 +151,7 @@ def _write_file_reports(edition: Draft, text: CsvTable, types: dict[str, str]) -
         write_full_reports(edition, scratch_table(text.typed(types)))
         return
     text = CsvTable(text.names, materialize(text.rows.select("cells")))
-    _write_sparse_reports(edition, text.filled_cells(types), quality.standard_checks, RANGE_RULES)
+    _write_sparse_reports(edition, text.packed(types), quality.standard_checks, RANGE_RULES)
     if "year" in text.names:
         latest = latest_year(text.keyed(types), ["entity"])
         write_csv_lines(edition, PREVIEW, latest, text.line(types), text.schema(types))

@@ -7,7 +7,7 @@ cells and markers such as `NA` are missing, quoted or not.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,7 @@ from yearbook.functions.csv_text import (
 )
 from yearbook.functions.sql_text import constant, literal, quote, text_array
 from yearbook.functions.values import computed_once, parse_number, spells_number
-from yearbook.limits import collect_bounded
+from yearbook.limits import MAX_PLAIN_COLUMNS, collect_bounded
 from yearbook.operators.columns import distinct_names
 from yearbook.operators.skew import lookup_join
 from yearbook.operators.sparse import SparsePanel, packed_cells
@@ -39,6 +39,7 @@ MAX_HEADERS = 1_000
 
 # What a cell looks like, as bits that can be gathered per column.
 _MISSING, _WHOLE, _NUMBER, _TRUTH, _TEXT = (1 << bit for bit in range(5))
+_NUMERIC_TYPES = ("bigint", "double")
 _INFERRED_TYPES = {kind.simpleString(): kind for kind in (LongType(), DoubleType(), BooleanType(), StringType())}
 
 
@@ -113,11 +114,15 @@ class CsvTable:
         keys = [self._column(self.names.index(key), types.get(key, "string")) for key in KEYS if key in self.names]
         return self.rows.selectExpr(*keys, "cells")
 
-    def filled_cells(self, types: Mapping[str, str]) -> SparsePanel:
-        """What checks need, at any width: the cells that are not missing, with a value if their column is numeric."""
-        others = {position: name for position, name in enumerate(self.names) if name not in KEYS}
+    def packed(self, types: Mapping[str, str], keys: Collection[str] = KEYS) -> SparsePanel:
+        """The table at any width: those of `keys` that it has are `typed`, and all other columns go into the cells.
+
+        A filled cell of a column that is not numeric has a null value, which is enough to check its completeness.
+        """
+        kept = {position: name for position, name in enumerate(self.names) if name in keys}
+        others = {position: name for position, name in enumerate(self.names) if position not in kept}
         columns = [
-            {"slot": slot, "position": position, "is_numeric": types.get(name) in ("bigint", "double")}
+            {"slot": slot, "position": position, "is_numeric": types.get(name) in _NUMERIC_TYPES}
             for slot, (position, name) in enumerate(others.items())
         ]
         listed = F.expr(constant(columns, "array<struct<slot: int, position: int, is_numeric: boolean>>"))
@@ -127,7 +132,9 @@ class CsvTable:
             value = F.when(column.is_numeric, F.get("cells", column.position).try_cast("double"))
             return F.struct(column.slot.alias("slot"), value.alias("value"))
 
-        return SparsePanel(self.keyed(types).withColumn("cells", F.transform(filled, cell)), list(others.values()))
+        typed = [F.expr(self._column(position, types.get(name, "string"))) for position, name in kept.items()]
+        rows = self.rows.select(*typed, F.transform(filled, cell))
+        return SparsePanel(rows.toDF(*distinct_names(kept.values(), ["cells"]), "cells"), list(others.values()))
 
     def line(self, types: Mapping[str, str]) -> Column:
         """A row's `cells` as CSV again, with missing ones empty and doubles in their standard spelling."""
@@ -194,26 +201,43 @@ def read_wide_csv(
     `CsvTable.profile`. A file that describes a single entity and has no column for it gets the `entity` given here.
     """
     text = scan_csv(spark, path)
-    if schema:
-        types = {field.name: field.dataType.simpleString() for field in schema}
-    else:
-        types = dict(text.profile().select("column_name", "inferred_type").collect())
-    table = text.typed(types | {"year": "string"})
-    if "year" in table.columns:
-        table = table.withColumn("year", parse_year_cell(F.col("year")))
-    if entity is not None and "entity" not in table.columns:
-        table = table.select(F.lit(entity).alias("entity"), "*")
-    return table
+    types = {field.name: field.dataType.simpleString() for field in schema} if schema else _inferred_types(text)
+    return _with_source_keys(text.typed(types | {"year": "string"}), entity)
+
 
+def read_sources(
+    spark: SparkSession, paths: Mapping[str, str], entity: str | None = None
+) -> dict[str, DataFrame | SparsePanel]:
+    """Read the CSV source of each dataset, skipping absent ones. At least one must be there.
 
-def read_sources(spark: SparkSession, paths: Mapping[str, str], entity: str | None = None) -> dict[str, DataFrame]:
-    """Read the CSV source of each dataset, skipping absent ones. At least one must be there."""
+    A very wide source comes packed, so that none of its numeric indicators ever becomes a Spark column.
+    """
     sources = {}
     for dataset, path in paths.items():
         if files.exists(spark, path):
-            sources[dataset] = read_wide_csv(spark, path, entity=entity)
+            sources[dataset] = _as_source(scan_csv(spark, path), entity)
         else:
             logger.info("Skipping %s: there is no %s", dataset, path)
     if not sources:
         raise MissingInputError(f"None of these sources exists: {', '.join(paths.values())}.")
     return sources
+
+
+def _as_source(text: CsvTable, entity: str | None) -> DataFrame | SparsePanel:
+    types = _inferred_types(text) | {"year": "string"}
+    if len(text.names) <= MAX_PLAIN_COLUMNS:
+        return _with_source_keys(text.typed(types), entity)
+    source = text.packed(types, {name for name, kind in types.items() if kind not in _NUMERIC_TYPES})
+    return SparsePanel(_with_source_keys(source.rows, entity), source.names)
+
+
+def _inferred_types(text: CsvTable) -> dict[str, str]:
+    return dict(text.profile().select("column_name", "inferred_type").collect())
+
+
+def _with_source_keys(table: DataFrame, entity: str | None) -> DataFrame:
+    if "year" in table.columns:
+        table = table.withColumn("year", parse_year_cell(F.col("year")))
+    if entity is not None and "entity" not in table.columns:
+        table = table.select(F.lit(entity).alias("entity"), "*")
+    return table
