@@ -58,7 +58,8 @@ def build_panel_from_csv(
 
     Their types are inferred. Sources without an entity column are taken to describe `entity`.
     """
-    sources = read_sources(spark, {dataset: f"{data_dir}/{dataset}.csv" for dataset in _TABLES}, entity or "")
+    paths = {dataset: f"{data_dir}/{dataset}.csv" for dataset in _TABLES}
+    sources = read_sources(spark, paths, entity or "", pack_wide=True)
     return _build(spark, sources, load_descriptions(spark, data_dir), output_dir, ScriptFormat(table, places))
 
 

@@ -206,16 +206,16 @@ def read_wide_csv(
 
 
 def read_sources(
-    spark: SparkSession, paths: Mapping[str, str], entity: str | None = None
+    spark: SparkSession, paths: Mapping[str, str], entity: str | None = None, pack_wide: bool = False
 ) -> dict[str, DataFrame | SparsePanel]:
     """Read the CSV source of each dataset, skipping absent ones. At least one must be there.
 
-    A very wide source comes packed, so that none of its numeric indicators ever becomes a Spark column.
+    With `pack_wide` a very wide source comes packed, so that none of its numeric indicators ever becomes a Spark column.
     """
     sources = {}
     for dataset, path in paths.items():
         if files.exists(spark, path):
-            sources[dataset] = _as_source(scan_csv(spark, path), entity)
+            sources[dataset] = _as_source(scan_csv(spark, path), entity, pack_wide)
         else:
             logger.info("Skipping %s: there is no %s", dataset, path)
     if not sources:
@@ -223,9 +223,9 @@ def read_sources(
     return sources
 
 
-def _as_source(text: CsvTable, entity: str | None) -> DataFrame | SparsePanel:
+def _as_source(text: CsvTable, entity: str | None, pack_wide: bool) -> DataFrame | SparsePanel:
     types = _inferred_types(text) | {"year": "string"}
-    if len(text.names) <= MAX_PLAIN_COLUMNS:
+    if not pack_wide or len(text.names) <= MAX_PLAIN_COLUMNS:
         return _with_source_keys(text.typed(types), entity)
     source = text.packed(types, {name for name, kind in types.items() if kind not in _NUMERIC_TYPES})
     return SparsePanel(_with_source_keys(source.rows, entity), source.names)
