@@ -210,7 +210,7 @@ def read_sources(
 ) -> dict[str, DataFrame | SparsePanel]:
     """Read the CSV source of each dataset, skipping absent ones. At least one must be there.
 
-    With `pack_wide` a very wide source comes packed, so that none of its numeric indicators ever becomes a Spark column.
+    With `pack_wide` a very wide source comes packed, so that no numeric indicator becomes a Spark column.
     """
     sources = {}
     for dataset, path in paths.items():
