@@ -18,6 +18,11 @@ MAX_HEADER_NAMES = 500_000
 MAX_RANGE_RULES = 500_000
 
 
+def is_wide(df: DataFrame) -> bool:
+    """Whether the table has too many columns for an aggregate of its own on each."""
+    return len(df.columns) > MAX_PLAIN_COLUMNS
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that has to be small. A larger one is an error, never cut short."""
     rows = df.limit(max_rows + 1).collect()

@@ -1,7 +1,8 @@
 """Profiles of a wide table: its shape, fill rates, statistics and latest figures.
 
 `by=()` describes the whole table and `by=("entity",)` every entity at once. Profiles cover `year`,
-but neither `entity` nor the `by` columns. Null, NaN and empty text are missing.
+but neither `entity` nor the `by` columns. Null, NaN and empty text are missing. A very wide
+table is counted cell by cell through `measures`, with the same results.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from yearbook.functions.formatting import display_number
-from yearbook.functions.sql_text import finite, literal, quote, without_missing
+from yearbook.functions.sql_text import finite, literal, quote, text_array, without_missing
 from yearbook.functions.values import round_half_even, rounded_percent
+from yearbook.limits import is_wide
 from yearbook.operators.columns import indicator_columns, numeric_columns
+from yearbook.operators.measures import cell_measures, measure_columns
 from yearbook.operators.quantiles import FIGURES, describe
 from yearbook.operators.skew import lookup_join
 from yearbook.operators.sparse import SparsePanel
@@ -42,8 +45,13 @@ def profile_aggregates(df: DataFrame, by: Sequence[str] = ()) -> list[Column]:
 
 def completeness(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per column: `ordinal`, `dtype`, `n_rows`, `non_null_count` and the unrounded `complete_pct`."""
-    counts = df.groupBy(*by).agg(F.count("*").alias("n_rows"), _value_counts(df, by))
-    counts = counts.select(*by, "n_rows", F.inline("columns"))
+    if is_wide(df):
+        filled = "n_rows - n_null - n_nan - n_empty AS non_null_count"
+        measured = measure_columns(df, by, profiled_fields(df, by))
+        counts = measured.selectExpr(*map(quote, by), "n_rows", "column_name", "ordinal", "dtype", filled)
+    else:
+        listed = df.groupBy(*by).agg(F.count("*").alias("n_rows"), _value_counts(df, by))
+        counts = listed.select(*by, "n_rows", F.inline("columns"))
     return counts.withColumn("complete_pct", F.expr("try_divide(100D * non_null_count, n_rows)"))
 
 
@@ -82,25 +90,12 @@ def describe_columns(profile: DataFrame, descriptions: DataFrame | None, names:
 
 def build_dictionary(df: DataFrame, descriptions: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Per column: its type, its count of values, its rounded fill rates and its description."""
-    counts = df.groupBy(*by).agg(F.count("*").alias("n_rows"), _value_counts(df, by))
-    return dictionary_of(counts, descriptions, df.columns, by)
+    return describe_columns(_fill_rates(completeness(df, by), by), descriptions, df.columns)
 
 
-def dictionary_of(
-    counts: DataFrame, descriptions: DataFrame | None, names: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def dictionary_of(counts: DataFrame, descriptions: DataFrame | None, names: Sequence[str]) -> DataFrame:
     """`build_dictionary` from `profile_aggregates` that are already computed."""
-    filled, n_rows = F.col("non_null_count"), F.col("n_rows")
-    dictionary = counts.select(*by, "n_rows", F.inline("columns")).select(
-        *by,
-        "column_name",
-        "ordinal",
-        "dtype",
-        filled,
-        rounded_percent(n_rows - filled, n_rows, 2).alias("null_pct"),
-        rounded_percent(filled, n_rows, 1).alias("non_null_pct"),
-    )
-    return describe_columns(dictionary, descriptions, names)
+    return describe_columns(_fill_rates(counts.select("n_rows", F.inline("columns")), ()), descriptions, names)
 
 
 def column_statistics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -123,14 +118,10 @@ def latest_year(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def latest_figures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The largest finite value of each indicator in the greatest year, and its `display` text."""
     indicators = [name for name in indicator_columns(df) if name not in by]
-    largest = ", ".join(f"max({finite(name)})" for name in indicators)
+    latest = _latest_by_cell if is_wide(df) else _latest_by_row
     return (
-        df.groupBy(*by, "year")
-        .agg(F.expr(f"cast(array({largest}) AS array<double>) AS figures"))
-        .groupBy(*by)
-        .agg(F.max("year").alias("year"), F.max_by("figures", "year").alias("figures"))
-        .select(*by, "year", F.posexplode("figures").alias("position", "value"))
-        .withColumn("column_name", F.expr(f"string({literal(indicators)}[position])"))
+        latest(df, by, indicators)
+        .withColumn("column_name", F.expr(f"{text_array(indicators)}[_position]"))
         .where("value IS NOT NULL")
         .select(*by, "column_name", "year", "value", display_number(F.col("value")).alias("display"))
     )
@@ -158,6 +149,41 @@ def sparse_entity_summaries(panel: SparsePanel) -> DataFrame:
     )
 
 
+def _fill_rates(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    filled, n_rows = F.col("non_null_count"), F.col("n_rows")
+    return counts.select(
+        *by,
+        "column_name",
+        "ordinal",
+        "dtype",
+        filled,
+        rounded_percent(n_rows - filled, n_rows, 2).alias("null_pct"),
+        rounded_percent(filled, n_rows, 1).alias("non_null_pct"),
+    )
+
+
+def _latest_by_row(df: DataFrame, by: Sequence[str], indicators: Sequence[str]) -> DataFrame:
+    largest = ", ".join(f"max({finite(name)})" for name in indicators)
+    return (
+        df.groupBy(*by, "year")
+        .agg(F.expr(f"cast(array({largest}) AS array<double>) AS figures"))
+        .groupBy(*by)
+        .agg(F.max("year").alias("year"), F.max_by("figures", "year").alias("figures"))
+        .select(*by, "year", F.posexplode("figures").alias("_position", "value"))
+    )
+
+
+def _latest_by_cell(df: DataFrame, by: Sequence[str], indicators: Sequence[str]) -> DataFrame:
+    fields = {field.name: field for field in df.schema}
+    return (
+        cell_measures(df, [*by, "year"], [fields[name] for name in indicators])
+        .groupBy(*by, "_position")
+        .agg(F.expr(f"max(struct(year, {finite('_measure')} AS value)) AS latest"))
+        .select(*by, "latest.year", "_position", "latest.value")
+        .where("year IS NOT NULL")
+    )
+
+
 def _summaries(counts: DataFrame, figures: DataFrame) -> DataFrame:
     percentages = F.transform("columns.non_null_count", lambda filled: rounded_percent(filled, F.col("n_rows"), 1))
     displayed = figures.groupBy("entity").agg(

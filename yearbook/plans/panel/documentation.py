@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators import profile
+from yearbook.operators.measures import measure_columns
 from yearbook.sources.tables import load_descriptions, load_table
 from yearbook.storage.editions import new_edition
 from yearbook.storage.workspace import materialize, output_folder
@@ -25,6 +26,11 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.build_dictionary(load_table(spark, data_dir, "panel"), load_descriptions(spark, data_dir))
 
 
+def missing_value_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each column's nulls, NaNs, empty texts and infinities apart, and give its extremes."""
+    return measure_columns(load_table(spark, data_dir, "panel"))
+
+
 def summary_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe every numeric column for each entity. The stored copy is rounded, the result is not."""
     statistics = materialize(profile.column_statistics(load_table(spark, data_dir, "panel"), ["entity"]))

@@ -108,13 +108,14 @@ def validate_all_series(spark: SparkSession, data_dir: str, output_dir: str | No
 def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every issue and warning that the standard checks raise for each entity."""
     panel = load_table(spark, data_dir, "panel")
+    if len(panel.columns) > MAX_PLAIN_COLUMNS:
+        return _standard_reports(panel).select("entity", F.inline("findings"))
     return quality.list_findings(panel, quality.standard_checks(panel), ["entity"])
 
 
 def validation_report_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word each entity's validation report as plain text, ready to send to whoever supplied the figures."""
-    panel = load_table(spark, data_dir, "panel")
-    reports = quality.validation_report(panel, quality.standard_checks(panel), ["entity"])
+    reports = _standard_reports(load_table(spark, data_dir, "panel"))
     return reports.select("entity", quality.report_text().alias("report"))
 
 
@@ -140,6 +141,13 @@ def _code_rules(spark: SparkSession, data_dir: str) -> list[tuple[str, RangeRule
     return [(code, RangeRule(*rule)) for code, *rule in rows]
 
 
+def _standard_reports(panel: DataFrame) -> DataFrame:
+    if len(panel.columns) <= MAX_PLAIN_COLUMNS:
+        return quality.validation_report(panel, quality.standard_checks(panel), ["entity"])
+    packed = _packed(panel)
+    return sparse_validation_report(packed, quality.standard_checks(packed.rows.drop("cells")))
+
+
 def _packed(panel: DataFrame) -> SparsePanel:
     """A stored sparse copy, so that just one job has to plan all the columns."""
     packed = SparsePanel.from_table(panel)

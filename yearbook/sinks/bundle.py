@@ -7,10 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.limits import is_wide
 from yearbook.operators import profile
 from yearbook.operators.columns import numeric_columns
 from yearbook.operators.ordering import sort_rows
-from yearbook.sinks.sql_script import ScriptFormat, definitions_aggregate, write_definition, write_inserts
+from yearbook.sinks.sql_script import (
+    ScriptFormat,
+    column_definitions,
+    definitions_aggregate,
+    write_definition,
+    write_inserts,
+)
 from yearbook.storage.editions import Draft
 from yearbook.storage.workspace import materialize
 
@@ -29,19 +36,16 @@ def write_bundle(
     """Write the panel, its dictionary, its statistics if any column is numeric, and perhaps a SQL `script`.
 
     The dictionary, the table definition and the edition's note `overview` are measured on the panel's rows as they
-    are written. So they cost no scan, and describe exactly what was published. The statistics are as precise as
-    the script.
+    are written. So they cost no scan, and describe exactly what was published. Only a very wide panel is scanned
+    for them. The statistics are as precise as the script.
     """
-    fitting = [definitions_aggregate(panel, as_inserted=True, places=script.places)] if script else []
-    measured = edition.write_measured(PANEL, panel, fmt, *profile.profile_aggregates(panel), *fitting)
-    edition.build_and_write(DICTIONARY, lambda: profile.dictionary_of(measured(), descriptions, panel.columns), fmt)
     if numeric_columns(panel):
         rounded = partial(profile.round_statistics, places=(script or ScriptFormat()).places)
         edition.build_and_write(STATISTICS, lambda: rounded(profile.column_statistics(panel)), fmt)
     if script:
         write_inserts(edition, panel, script.table, script.places)
-        write_definition(edition, measured().select(F.inline("definitions")), script.table)
-    edition.notes[OVERVIEW] = measured().drop("columns", "definitions").first().asDict()
+    write_documented = _write_and_scan if is_wide(panel) else _write_and_observe
+    write_documented(edition, panel, descriptions, fmt, script)
 
 
 def publish_panel(
@@ -59,3 +63,24 @@ def publish_panel(
     if summaries:
         edition.build_and_write(SUMMARIES, lambda: profile.entity_summaries(ordered), "json")
     write_bundle(edition, ordered, descriptions, "csv", script)
+
+
+def _write_and_observe(
+    edition: Draft, panel: DataFrame, descriptions: DataFrame | None, fmt: str, script: ScriptFormat | None
+) -> None:
+    fitting = [definitions_aggregate(panel, as_inserted=True, places=script.places)] if script else []
+    measured = edition.write_measured(PANEL, panel, fmt, *profile.profile_aggregates(panel), *fitting)
+    edition.build_and_write(DICTIONARY, lambda: profile.dictionary_of(measured(), descriptions, panel.columns), fmt)
+    if script:
+        write_definition(edition, measured().select(F.inline("definitions")), script.table)
+    edition.notes[OVERVIEW] = measured().drop("columns", "definitions").first().asDict()
+
+
+def _write_and_scan(
+    edition: Draft, panel: DataFrame, descriptions: DataFrame | None, fmt: str, script: ScriptFormat | None
+) -> None:
+    edition.write(PANEL, panel, fmt)
+    edition.build_and_write(DICTIONARY, lambda: profile.build_dictionary(panel, descriptions), fmt)
+    if script:
+        write_definition(edition, column_definitions(panel, as_inserted=True, places=script.places), script.table)
+    edition.notes[OVERVIEW] = profile.dataset_overview(panel).first().asDict()

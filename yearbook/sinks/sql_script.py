@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, IntegralType, LongType, NumericType, StringType, StructField
 
 from yearbook.functions.formatting import fixed_point, sql_identifier, sql_string
-from yearbook.functions.sql_text import finite, is_floating, literal, quote, without_nan
+from yearbook.functions.sql_text import finite, is_floating, literal, quote, text_array, without_nan
 from yearbook.functions.values import is_finite
+from yearbook.limits import is_wide
+from yearbook.operators.measures import measure_columns
 from yearbook.storage.editions import Draft
 
 DEFINITION = "sql/create_table.sql"
@@ -36,7 +38,15 @@ def column_definitions(df: DataFrame, as_inserted: bool = False, places: int | N
     Null and NaN make a column nullable. With `as_inserted` so do infinities, which inserts give as NULL.
     Doubles become decimals with `places` places, or stay doubles with `None`.
     """
-    return df.agg(definitions_aggregate(df, as_inserted, places)).select(F.inline("definitions"))
+    if not is_wide(df):
+        return df.agg(definitions_aggregate(df, as_inserted, places)).select(F.inline("definitions"))
+    sql_type = f"""
+        CASE WHEN dtype IN ('double', 'float') THEN {number_type("greatest(-min, max)", places)}
+             WHEN startswith(dtype, 'string') THEN {_text_type("longest")}
+             ELSE {text_array(map(_fixed_type, df.schema))}[ordinal - 1] END AS sql_type
+    """
+    nullability = f"if(n_null + n_nan > 0 OR {as_inserted} AND n_infinite > 0, 'NULL', 'NOT NULL') AS nullability"
+    return measure_columns(df).selectExpr("column_name", "ordinal", sql_type, nullability)
 
 
 def definitions_aggregate(df: DataFrame, as_inserted: bool, places: int | None) -> Column:
@@ -115,14 +125,23 @@ def write_definition(edition: Draft, definitions: DataFrame, table: str) -> None
 
 def _sql_type(field: StructField, places: int | None) -> str:
     """SQL for an aggregate that gives the name of the column's type."""
-    kind = field.dataType
     if is_floating(field):
         return number_type(f"max(abs({finite(field.name)}))", places)
-    if isinstance(kind, StringType):
-        return f"if(max(length({quote(field.name)})) > {_VARCHAR_LENGTH}, 'TEXT', 'VARCHAR({_VARCHAR_LENGTH})')"
+    if isinstance(field.dataType, StringType):
+        return _text_type(f"max(length({quote(field.name)}))")
+    return literal(_fixed_type(field))
+
+
+def _text_type(longest: str) -> str:
+    return f"if({longest} > {_VARCHAR_LENGTH}, 'TEXT', 'VARCHAR({_VARCHAR_LENGTH})')"
+
+
+def _fixed_type(field: StructField) -> str:
+    """The type of a column whose values have no say in it."""
+    kind = field.dataType
     if isinstance(kind, (BooleanType, LongType, DecimalType)):
-        return literal(kind.simpleString().upper())
-    return literal("INTEGER" if isinstance(kind, IntegralType) else "TEXT")
+        return kind.simpleString().upper()
+    return "INTEGER" if isinstance(kind, IntegralType) else "TEXT"
 
 
 def _other_literal(field: StructField) -> Column:
