@@ -58,6 +58,33 @@ def test_bounds_spare_most_products_and_lose_none(monkeypatch):
     assert sum(n_products) < 0.02 * 1_000 * 5_000
 
 
+@pytest.mark.parametrize(
+    "make",
+    [
+        lambda draw: 2**27 + draw.integers(0, 4, (900, 24)),
+        lambda draw: draw.integers(-1, 2, (900, 4)),
+        lambda draw: draw.integers(-9, 10, (900, 8)) * 2.0 ** draw.integers(-600, 400, (900, 1)),
+    ],
+    ids=["closer than single precision", "ties and zeros", "beyond the range of single precision"],
+)
+def test_rounded_bounds_lose_no_match(make):
+    draw = np.random.default_rng(5)
+    values, ids = make(draw), draw.permutation(900)
+    order = np.lexsort((ids, *values.T, -np.linalg.norm(values, axis=1)))
+    values, ids, axes = values[order], ids[order], np.linalg.qr(draw.normal(size=(values.shape[1],) * 2)).Q
+    for asked in (values, -values):
+        queries, items = (norm_scan.rotate(ids, side, axes, len(axes) - 1) for side in (asked, values))
+        found = norm_scan.search(queries, items, np.full(900, -INF), 5, skip_own_id=False)
+        expected = [ids[np.lexsort((ids, -(query * values).sum(axis=1)))[:5]] for query in asked]
+        assert (found.ids.reshape(-1, 5) == expected).all()
+
+
+def test_a_query_whose_squares_underflow_still_reaches_later_waves(spark):
+    queries, items = [(0, [2.0**-600, 0.0])], [(1, [1.0, 9.0]), (2, [2.0, 0.0])]
+    found = top_inner_products(frame(spark, DOUBLES, queries), frame(spark, DOUBLES, items), 1, first_wave=1)
+    assert rows_of(found) == brute_force(queries, items, 1)
+
+
 def test_blocks_that_no_query_asks_for_are_not_shuffled(spark, monkeypatch):
     items = list(enumerate(lopsided_vectors(4_000, 3, seed=4).tolist()))
     n_shuffled, pair_blocks = [], top_k._pair_blocks

@@ -3,6 +3,8 @@
 Vectors are rotated onto their principal axes, so that the first components, the *head*, carry most of an inner
 product. By Cauchy-Schwarz the rest adds at most the product of the two *residual* lengths. Only pairs whose head
 sum plus that bound can reach a query's k-th best score are multiplied out, in the original components.
+
+Bounds are taken in single precision, on vectors scaled to at most unit length, with an allowance for all rounding.
 """
 
 from __future__ import annotations
@@ -14,13 +16,15 @@ import numpy as np
 
 _QUERY_TILE = 512
 _LARGEST_ITEM_TILE = 2048
-_CELLS_PER_GATHER = 1 << 20
+_CELLS_PER_CHUNK = 1 << 17
 # Lengths are overstated by this share, which is far more than rounding can take from a bound.
 MARGIN = 1e-9
+# And by this amount, which is more than the components whose squares underflow can make up.
+LEAST_LENGTH = 1e-150
 
 
 class Vectors(NamedTuple):
-    """Rows of a matrix with their ids. The inner product of two `bounding` rows is at least that of the vectors."""
+    """Rows of a matrix with their ids. The inner product of two `bounding` rows is at least the vectors' cosine."""
 
     ids: np.ndarray
     values: np.ndarray
@@ -38,41 +42,89 @@ class Matches(NamedTuple):
     ids: np.ndarray
     scores: np.ndarray
 
+    def take(self, rows: np.ndarray) -> Matches:
+        return Matches(*(column[rows] for column in self))
+
 
 def rotate(ids: np.ndarray, values: np.ndarray, axes: np.ndarray, head_width: int) -> Vectors:
     """Prepare vectors for `search`. Components beyond those that `axes` rotates belong to the head as they are."""
-    doubles = values.astype(np.float64)
-    rotated, lengths = doubles[:, : len(axes)] @ axes, np.linalg.norm(doubles, axis=1)
-    residuals = np.linalg.norm(rotated[:, head_width:], axis=1)
-    bounding = np.column_stack([rotated[:, :head_width], doubles[:, len(axes) :], residuals, lengths * MARGIN**0.5])
-    return Vectors(ids, values, lengths * (1 + MARGIN), bounding)
+    lengths, bounding = [], []
+    for part in _chunks(*values.shape):
+        doubles = values[part].astype(np.float64)
+        lengths.append(np.linalg.norm(doubles, axis=1) * (1 + MARGIN) + LEAST_LENGTH)
+        units = doubles / lengths[-1][:, None]
+        rotated = units[:, : len(axes)] @ axes
+        residuals = np.linalg.norm(rotated[:, head_width:], axis=1, keepdims=True)
+        bounding.append(np.hstack([rotated[:, :head_width], units[:, len(axes) :], residuals], dtype=np.float32))
+    return Vectors(ids, values, np.concatenate(lengths), np.concatenate(bounding))
 
 
 def search(queries: Vectors, items: Vectors, floors: np.ndarray, k: int, skip_own_id: bool) -> Matches:
     """Each query's `k` best items, ties to the smaller id, among those that score at least its floor."""
-    items = items.take(_can_win(items, k))
+    contenders = np.flatnonzero(_can_win(items, k))
+    tiles = [_scaled_to_longest(items.take(contenders[tile])) for tile in _growing_tiles(len(contenders), 2 * k)]
     found = []
     for start in range(0, len(floors), _QUERY_TILE):
-        tile = slice(start, start + _QUERY_TILE)
-        best = _scan(queries.take(tile), items, floors[tile].copy(), k, skip_own_id)
+        own = slice(start, start + _QUERY_TILE)
+        best = _scan(queries.take(own), tiles, _Leaders(floors[own], k, _score_type(items)), skip_own_id)
         found.append(best._replace(queries=best.queries + start))
     return _concatenate(found)
 
 
-def _scan(queries: Vectors, items: Vectors, floors: np.ndarray, k: int, skip_own_id: bool) -> Matches:
-    best = Matches(np.empty(0, np.int64), items.ids[:0], np.empty(0, _score_type(items)))
-    for tile in map(items.take, _growing_tiles(len(items.ids), 2 * k)):
-        unsettled = np.flatnonzero(queries.lengths * tile.lengths[0] >= floors)
+class _Leaders:
+    """Each query's `k` best matches so far, and the `floors` that they set.
+
+    Sorting costs more than a slightly low floor does, so new matches wait until there is one per query.
+    """
+
+    def __init__(self, floors: np.ndarray, k: int, score_type: type):
+        self.floors, self._k = floors.copy(), k
+        self._last_ids = np.full(len(floors), np.iinfo(np.int64).max)
+        self._last_scores = np.zeros(len(floors), score_type)
+        self._parts = [Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, score_type))]
+        self._n_waiting = 0
+
+    def offer(self, matches: Matches) -> None:
+        queries, ids, scores = matches
+        loses_tie = (scores == self._last_scores[queries]) & (ids > self._last_ids[queries])
+        self._parts.append(matches.take((scores >= self.floors[queries]) & ~loses_tie))
+        self._n_waiting += len(self._parts[-1].ids)
+        if self._n_waiting >= len(self.floors):
+            self.settle()
+
+    def settle(self) -> Matches:
+        best, ranks = _first_per_query(_concatenate(self._parts), self._k)
+        queries, ids, scores = best.take(ranks == self._k - 1)
+        self.floors[queries], self._last_scores[queries], self._last_ids[queries] = scores, scores, ids
+        self._parts, self._n_waiting = [best], 0
+        return best
+
+
+def _scan(queries: Vectors, tiles: list[Vectors], leaders: _Leaders, skip_own_id: bool) -> Matches:
+    # Twice what single precision can take from an inner product of rows that are at most 1 long.
+    slack = (queries.bounding.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    for tile in tiles:
+        reach = queries.lengths * tile.lengths[0]
+        unsettled = np.flatnonzero(reach >= leaders.floors)
         if not len(unsettled):
             break
+        needed = (np.clip(leaders.floors, -reach, reach) / reach - slack).astype(np.float32)
         bounds = queries.bounding[unsettled] @ tile.bounding.T
-        rows, columns = np.divmod(np.flatnonzero(bounds >= floors[unsettled, None]), len(tile.ids))
+        rows, columns = np.divmod(np.flatnonzero(bounds >= needed[unsettled, None]), len(tile.ids))
         rows = unsettled[rows]
         pairs = Matches(rows, tile.ids[columns], _exact_scores(queries, rows, tile, columns))
-        counts = (pairs.scores >= floors[rows]) & ~(skip_own_id & (pairs.ids == queries.ids[rows]))
-        best, ranks = _first_per_query(_concatenate([best, Matches(*(column[counts] for column in pairs))]), k)
-        floors[best.queries[ranks == k - 1]] = best.scores[ranks == k - 1]
-    return best
+        leaders.offer(pairs.take(pairs.ids != queries.ids[rows]) if skip_own_id else pairs)
+    return leaders.settle()
+
+
+def _scaled_to_longest(tile: Vectors) -> Vectors:
+    """Bounds with these rows are shares of the query's length times the tile's longest."""
+    return tile._replace(bounding=tile.bounding * (tile.lengths / tile.lengths[0]).astype(np.float32)[:, None])
+
+
+def _chunks(n_rows: int, width: int) -> Iterator[slice]:
+    step = max(_CELLS_PER_CHUNK // width, 1)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
 def _growing_tiles(n_items: int, first_size: int) -> Iterator[slice]:
@@ -93,9 +145,7 @@ def _can_win(items: Vectors, k: int) -> np.ndarray:
 
 def _exact_scores(queries: Vectors, rows: np.ndarray, items: Vectors, columns: np.ndarray) -> np.ndarray:
     scores = np.empty(len(rows), _score_type(items))
-    step = max(_CELLS_PER_GATHER // items.values.shape[1], 1)
-    for start in range(0, len(rows), step):
-        part = slice(start, start + step)
+    for part in _chunks(len(rows), items.values.shape[1]):
         left, right = queries.values[rows[part]], items.values[columns[part]]
         scores[part] = np.multiply(left, right, dtype=scores.dtype).sum(axis=1)
     return scores
@@ -105,7 +155,7 @@ def _first_per_query(matches: Matches, k: int) -> tuple[Matches, np.ndarray]:
     order = np.lexsort((matches.ids, -matches.scores, matches.queries))
     queries = matches.queries[order]
     ranks = np.arange(len(order)) - np.searchsorted(queries, queries)
-    return Matches(*(column[order[ranks < k]] for column in matches)), ranks[ranks < k]
+    return matches.take(order[ranks < k]), ranks[ranks < k]
 
 
 def _concatenate(parts: list[Matches]) -> Matches:

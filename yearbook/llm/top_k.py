@@ -121,7 +121,7 @@ def _usable(table: DataFrame, id_col: str, vector_col: str, score_type: str) ->
     rows = table.select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return rows.where(F.isnotnull("id") & F.forall("vector", lambda x: is_finite(x.cast("double")))).withColumn(
-        "length", F.sqrt(squares)
+        "length", F.sqrt(squares) + norm_scan.LEAST_LENGTH
     )
 
 
