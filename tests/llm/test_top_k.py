@@ -79,6 +79,16 @@ def test_rounded_bounds_lose_no_match(make):
         assert (found.ids.reshape(-1, 5) == expected).all()
 
 
+def test_a_large_k_makes_smaller_blocks(spark, monkeypatch):
+    items = [(i, [i * 37 % 101 - 50]) for i in range(60)]
+    block_rows, pair_blocks = set(), top_k._pair_blocks
+    monkeypatch.setattr(top_k, "BLOCK_MATCHES", 1_000)
+    monkeypatch.setattr(top_k, "_pair_blocks", lambda *args: block_rows.add(args[-1]) or pair_blocks(*args))
+    table = frame(spark, INTEGERS, items)
+    assert rows_of(top_inner_products(table, table, 50, True)) == rows_of(brute_force(items, items, 50))
+    assert block_rows == {20}
+
+
 def test_a_query_whose_squares_underflow_still_reaches_later_waves(spark):
     queries, items = [(0, [2.0**-600, 0.0])], [(1, [1.0, 9.0]), (2, [2.0, 0.0])]
     found = top_inner_products(frame(spark, DOUBLES, queries), frame(spark, DOUBLES, items), 1, first_wave=1)

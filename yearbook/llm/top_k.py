@@ -33,6 +33,8 @@ from yearbook.storage.workspace import materialize, scratch_table
 
 # How many components a block of queries or items may have.
 BLOCK_CELLS = 1 << 22
+# How many matches a block of queries may keep, so that short vectors or a large k make smaller blocks.
+BLOCK_MATCHES = 1 << 21
 FIRST_WAVE = 4096
 
 _WAVE_GROWTH = 16
@@ -104,10 +106,11 @@ def top_inner_products(
         queries = materialize(queries.withColumns({"vector": compact, "query_no": F.monotonically_increasing_id()}))
         items = number_rows(items.withColumn("vector", compact), [F.desc("length"), F.hash("vector"), "id"], "place")
         search = _BlockSearch(k, skip_own_id, width, *_principal_axes(items, min(width, _MAX_ROTATED)))
+        block_rows = max(min(block_cells // width, BLOCK_MATCHES // k), 1)
         for wave in _waves(offered["n_rows"], first_wave):
             floors = best.where(F.col("rank") == k).select("query_no", F.col("score").cast("double").alias("floor"))
             waiting = queries.join(floors, "query_no", "left").fillna(-math.inf, ["floor"])
-            pairs = _pair_blocks(waiting, asked["n_rows"], items, wave, max(block_cells // width, 1))
+            pairs = _pair_blocks(waiting, asked["n_rows"], items, wave, block_rows)
             if pairs is None:
                 break
             found = pairs.applyInArrow(lambda left, right: search.matches(left, right), match_schema)
