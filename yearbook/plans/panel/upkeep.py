@@ -21,6 +21,7 @@ from yearbook.sources.responses import faulty_responses
 from yearbook.sources.tables import load_payloads, load_table
 from yearbook.standards import ISSUE, JANUARY_RUN, KEYS, MID_YEAR, STAGED_RUN, YEARS
 from yearbook.storage.editions import Edition, current_edition, new_edition
+from yearbook.storage.replacement import replace_entities, store_replaceable
 from yearbook.storage.workspace import materialize, output_folder
 
 
@@ -36,10 +37,10 @@ def refresh_chosen_entities(
 
     Chosen are `entities`, or with None all that were requested from `cutoff` on. Years run to that of `run_date`,
     or to the current year if it is None. An entity without any value keeps its rows and is reported, as are bad
-    responses. If nothing is published yet, the input panel is stored first.
+    responses. If nothing is published yet, the input panel is stored first. Only files that change are rewritten.
     """
     root = f"{output_folder(spark, output_dir)}/published"
-    published = (current_edition(spark, root) or _publish(load_table(spark, data_dir, "panel"), root)).read(PANEL)
+    published = current_edition(spark, root) or _publish(load_table(spark, data_dir, "panel"), root)
     if entities is not None:
         chosen = spark.range(1).selectExpr(f"explode(array_distinct({text_array(entities)})) AS entity")
     else:
@@ -50,13 +51,11 @@ def refresh_chosen_entities(
         lookup_join(load_payloads(spark, data_dir).where(catalog.lists(["main"])), chosen, ["entity"])
     )
     main = wide_source(decoded, catalog, "main", YEARS.up_to((run_date or datetime.now(UTC)).year))
-    fresh = materialize(_as_panel_rows(main, indicator_columns(published)).withColumn("refreshed", F.lit(True)))
-    replaced = fresh.select("entity", "refreshed").distinct()
-    kept = lookup_join(published.drop("refreshed"), replaced, ["entity"], "left").where("refreshed IS NULL")
+    fresh = materialize(_as_panel_rows(main, indicator_columns(published.read(PANEL))))
     with new_edition(spark, root) as edition:
-        edition.write(PANEL, kept.withColumn("refreshed", F.lit(False)).unionByName(fresh, allowMissingColumns=True))
         edition.write("bad_responses", faulty_responses(decoded), "json")
-        edition.write("entities_without_values", chosen.join(replaced, "entity", "left_anti"), "json")
+        edition.write("entities_without_values", chosen.join(fresh, "entity", "left_anti"), "json")
+        replace_entities(edition, published, PANEL, fresh)
     return edition.read(PANEL)
 
 
@@ -91,7 +90,7 @@ def repair_panel(
 
 def _publish(panel: DataFrame, root: str) -> Edition:
     with new_edition(panel.sparkSession, root) as edition:
-        edition.write(PANEL, nan_to_null(panel))
+        store_replaceable(edition, PANEL, nan_to_null(panel))
     return edition
 
 

@@ -8,6 +8,8 @@ at once, and a run that stops halfway leaves the previous edition in force::
         edition-000001-5f3a9c1e/    replaced
         edition-000002-b07d44e2/    current: panel/, dictionary/, ..., _EDITION.json
         edition-000003-91c0aa37/    no marker, ignored
+
+A table that changes only in part may keep files of earlier editions, which its marker then lists.
 """
 
 from __future__ import annotations
@@ -44,6 +46,7 @@ class Edition:
 
     def __init__(self, spark: SparkSession, root: str, name: str, tables: dict, notes: dict):
         self.spark = spark
+        self.root = root
         self.name = name
         self.path = f"{root}/{name}"
         self.tables = tables
@@ -55,7 +58,8 @@ class Edition:
             raise MissingInputError(f"{self.path} holds no table {table!r}.")
         entry = self.tables[table]
         schema = StructType.fromJson(entry["schema"])
-        stored = read_table(self.spark, f"{self.path}/{table}", entry["format"], schema)
+        paths = [f"{self.path}/{table}", *(f"{self.root}/{file}" for file in entry.get("kept_files", ()))]
+        stored = read_table(self.spark, paths, entry["format"], schema)
         return stored if stored.columns == schema.names else stored.selectExpr(*map(quote, schema.names))
 
 
@@ -110,6 +114,10 @@ class Draft(Edition):
         """Say how to read a table that was written as ready-made lines of text."""
         self.tables[table].update(format=fmt, schema=schema.jsonValue())
 
+    def keep_files(self, table: str, kept_files: Sequence[str]) -> None:
+        """Have a table consist of files of earlier editions too, given by their paths from the root."""
+        self.tables[table]["kept_files"] = sorted(kept_files)
+
     def write_text(self, file_name: str, text: str) -> None:
         """Add a small text file."""
         files.write_text(self.spark, f"{self.path}/{file_name}", text)
@@ -164,7 +172,8 @@ def superseded_folders(spark: SparkSession, root: str) -> list[str]:
     if current is None:
         return []
     names = [name for _, name in _edition_folders(spark, root)]
-    in_use = current.notes.get("parts", {})
+    kept_files = (file for entry in current.tables.values() for file in entry.get("kept_files", ()))
+    in_use = {*current.notes.get("parts", ()), *(file.partition("/")[0] for file in kept_files)}
     return [f"{root}/{name}" for name in names[: names.index(current.name)] if name not in in_use]
 
 
