@@ -85,3 +85,6 @@ def test_a_stored_panel_with_five_thousand_columns_is_documented_whole(spark, da
     definitions = sorted(exports.infer_sql_schema(spark, str(data), out).collect(), key=lambda column: column.ordinal)
     expected = [(f"DECIMAL({12 if n < 1_000 else 38},4)", "NULL" if n % 2 else "NOT NULL") for n in numbers]
     assert [column[2:] for column in definitions[2:]] == expected
+
+    bundle = exports.publish_bundle(spark, str(data), out).select("column_name", "min")
+    assert dict(bundle.collect()) == {"year": 2000, **{f"x{n}": n * 1e5 if n % 2 else -1 for n in numbers}}
