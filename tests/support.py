@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import math
 import os
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -125,6 +126,24 @@ def counted(df: DataFrame) -> tuple[DataFrame, Accumulator]:
     return df.mapInArrow(count, df.schema), n_read
 
 
+@contextmanager
+def started_tasks(spark: SparkSession):
+    """A function that tells, after the block, how many tasks its jobs have run."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def count() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield count
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -27,7 +27,7 @@ def decode_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Here `data_dir` is that folder, with the files in `provider=<p>/entity=<e>/code=<c>/`.
     """
-    items = responses.current_items(materialize(scan_response_files(spark, data_dir)))
+    items = responses.current_items(scan_response_files(spark, data_dir))
     return responses.average_items(items, SERIES).select(*SERIES, "year", "value", "n_items")
 
 

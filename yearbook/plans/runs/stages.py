@@ -17,8 +17,8 @@ from yearbook.sources.catalog import Catalog
 from yearbook.sources.landing import scan_response_files
 from yearbook.sources.tables import load_payloads, table_fingerprint
 from yearbook.standards import PanelRecipe
-from yearbook.storage import files
 from yearbook.storage.editions import Draft, Edition, current_edition, new_edition
+from yearbook.storage.trees import tree_fingerprint
 
 logger = logging.getLogger(__name__)
 
@@ -104,7 +104,7 @@ class Run:
     def _fingerprint(self, table: str) -> str:
         if table not in self._fingerprints:
             if table == "payloads" and self.drop_folder:
-                self._fingerprints[table] = files.fingerprint(self.spark, self.drop_folder)
+                self._fingerprints[table] = tree_fingerprint(self.spark, self.drop_folder)
             else:
                 self._fingerprints[table] = table_fingerprint(self.spark, self.data_dir, table)
         return self._fingerprints[table]

@@ -10,6 +10,8 @@ from yearbook.operators.skew import lookup_join
 from yearbook.sources.responses import SERIES
 from yearbook.storage import files
 from yearbook.storage.editions import new_edition, require_edition
+from yearbook.storage.trees import list_tree
+from yearbook.storage.workspace import scratch_table
 
 _FOLDER_KEYS = ("provider", "code")
 
@@ -44,27 +46,40 @@ def scan_response_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Files lie in `provider=<p>/entity=<e>/code=<c>/`, with the keys percent-encoded where they need it. Those in
     one folder are the pages of one successful download, and the last number in a file's name, if any, is its page.
+    Each file is opened once, however often the rows are used.
     """
     if not files.exists(spark, folder):
         raise MissingInputError(f"There are no responses: the drop folder {folder} is absent.")
     # Reading the keys from each path in the tasks spares Spark a search of all folders for partition values.
-    encoded = {key: f"get(regexp_extract_all(_metadata.file_path, '.*/{key}=([^/]*)/'), 0)" for key in SERIES}
-    return (
-        spark.read.schema("body string")
-        .text(folder, wholetext=True, recursiveFileLookup=True)
-        .withColumns({key: _percent_decoded(_percent_decoded(F.expr(value))) for key, value in encoded.items()})
+    encoded = {key: f"get(regexp_extract_all(file_path, '(?s)^.*/{key}=([^/]*)/'), 0)" for key in SERIES}
+    return scratch_table(
+        _whole_files(spark, folder)
+        .withColumns({key: _percent_decoded(F.expr(value)) for key, value in encoded.items()})
+        .withColumn("file_name", F.substring_index("file_path", "/", -1))
         .selectExpr(
-            "xxhash64(provider, entity, code, _metadata.file_name) AS response_id",
+            "xxhash64(provider, entity, code, file_name) AS response_id",
             "xxhash64(provider, entity, code) AS request_id",
             *SERIES,
-            "coalesce(try_cast(regexp_extract(_metadata.file_name, '([0-9]+)[^0-9]*$') AS int), 1) AS page",
+            "coalesce(try_cast(regexp_extract(file_name, '([0-9]+)[^0-9]*$') AS int), 1) AS page",
             "1 AS attempt",
-            "_metadata.file_modification_time AS fetched_at",
+            "modified_at AS fetched_at",
             "200 AS status",
-            "body",
+            "content AS body",
         )
     )
 
 
+def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path`, `modified_at` and `content` of every file that is not empty."""
+    tree = list_tree(spark, folder)
+    if tree and tree.is_readable():
+        return tree.where(F.col("n_bytes") > 0).contents()
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        _percent_decoded(F.col("_metadata.file_path")).alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
