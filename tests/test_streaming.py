@@ -10,10 +10,12 @@ from queue import Queue
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.samples import request, response, wb_body
 from tests.support import add_file, assert_matches_definition, assert_same_rows, at, data_folder, rows_of, setting
 from yearbook.jobs import JOBS
+from yearbook.sources import responses
 from yearbook.sources.tables import BATCH_BYTES_SETTING
 from yearbook.storage.editions import Draft, require_edition
 from yearbook.storage.incremental import MergedTable
@@ -106,6 +108,18 @@ def test_a_small_batch_makes_one_file_and_leaves_the_session_alone(spark, data,
         assert spark.conf.getAll == settings
 
 
+def test_a_larger_batch_gets_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    body, per_task = wb_body({year: 1 for year in range(1990, 2010)}), 50
+    monkeypatch.setattr(responses, "_TASK_BYTES", per_task * len(body), raising=False)
+    for n_responses in (200, 1_200):
+        data = tmp_path / str(n_responses)
+        add_file(data, "payloads", [response(number, body) for number in range(n_responses)])
+        values = stream_decode_responses(spark, str(data), str(data / "out"))
+        rows_per_task = [n_rows for _, n_rows in values.groupBy(F.input_file_name()).count().collect()]
+        assert sum(rows_per_task) == 20 * n_responses
+        assert max(rows_per_task) < 2 * 20 * per_task
+
+
 def test_faulty_responses_are_quarantined_once(spark, data, out):
     # The second body is made up, and cut off on purpose.
     rows = [response(1, wb_body({2000: 1})), response(2, "[{"), response(3, None, status=503)]
