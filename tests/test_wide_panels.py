@@ -11,11 +11,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.hostile_tables import write_hostile_tables
+from tests.hostile_tables import CELLS, write_hostile_tables
 from tests.support import INF, NAN, add_file, assert_same_rows, file_text, frame, physical_plan, rows_of, setting
 from yearbook.errors import MissingInputError
+from yearbook.functions.values import DECIMAL_NUMBER, parse_number
 from yearbook.operators.columns import nan_to_null
-from yearbook.operators.sparse import SparsePanel
+from yearbook.operators.sparse import SparsePanel, packed_cells
 from yearbook.plans.assembly import publishing
 from yearbook.plans.assembly.raw_files import process_source_files
 from yearbook.plans.assembly.wide_sources import build_panel, build_panel_from_csv
@@ -156,6 +157,29 @@ def test_a_rerun_replaces_the_output_even_by_nothing(spark, out):
     assert read_script_cells(spark, edition.path, KEYS).collect() == []
 
 
+def test_reading_back_parses_each_cell_once_and_stores_no_copy_of_the_script(spark, out):
+    cells = [("A", 2000, "a", 0.1), ("A", 2000, "c", -2.0), ("it's", 2001, "b", 1e300)]
+    publish_cells(frame(spark, "entity string, year int, column_name string, value double", cells), KEYS, out)
+    edition = require_edition(spark, f"{out}/exports/wide")
+    in_csv, in_script = read_sparse_panel(edition, KEYS).cells(), read_script_cells(spark, edition.path, KEYS)
+    assert physical_plan(in_csv).count(DECIMAL_NUMBER) + physical_plan(in_csv).count("ArrowEvalPython") == 1
+    assert rows_of(in_csv) == rows_of(in_script.drop("table_name")) == cells
+    assert {Path(path).parent.name for path in in_script.inputFiles()} == {"inserts"}
+
+
+@pytest.mark.parametrize("second_header", ["entity,year,a,b,c", "year,c,entity,d"])
+def test_sparse_rows_have_the_numbers_that_parsing_cell_by_cell_finds(spark, tmp_path, second_header):
+    # The lines are made up, and damaged on purpose.
+    draw, cells = random.Random(1), [*CELLS, "", "+1.", "-.5E+2", "1e999", "1e-999", "4.9e-324", '"7"', '"1,2"', '"é\n"']
+    for n, header in enumerate(["entity,year,a,b,c", second_header]):
+        lines = [",".join(draw.choices(cells, k=draw.randint(1, 7))) for _ in range(1_000)]
+        (tmp_path / f"{n}.csv").write_bytes("\n".join([header, *lines]).encode())
+    text = wide_csv.scan_csv(spark, str(tmp_path))
+    keyed = text.keyed({"year": "int"})
+    expected = keyed.withColumn("cells", packed_cells(F.transform(F.slice("cells", 3, 9), parse_number)))
+    assert rows_of(text.sparse(keyed.drop("cells").schema).rows) == rows_of(expected)
+
+
 def test_chosen_columns_are_read_from_their_groups_alone(spark, out):
     panel = SparsePanel.from_cells(awkward_cells(spark), KEYS)
     empty_row = panel.rows.limit(1).selectExpr("'none'", "year", "slice(cells, 1, 0)")

@@ -32,6 +32,15 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, ","))
 
 
+def cut_cells(line: Column, n: int) -> tuple[Column, Column]:
+    """The first `n` of `split_cells`, null where the line is short, and the others as one text, each behind a comma."""
+    text = F.concat(F.lit(","), line)
+    head = F.regexp_extract(text, rf"\A(?:{_CELL_AFTER_COMMA}){{0,{n}}}", 0)
+    cells = F.transform(F.regexp_extract_all(head, F.lit(_CELL_AFTER_COMMA)), _unquote)
+    padded = F.concat(cells, F.array_repeat(F.lit(None).cast("string"), n))
+    return F.slice(padded, 1, n), F.substr(text, F.length(head) + 1)
+
+
 def _unquote(cell: Column) -> Column:
     inner = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     return F.when(cell.rlike(_QUOTED_CELL), inner).otherwise(cell)

@@ -69,7 +69,9 @@ class SparsePanel:
         """One row `(*keys, column_name, value)` per filled cell."""
         keys = list(map(quote, self.keys))
         name = f"{text_array(self.names)}[slot] AS column_name"
-        return self.rows.selectExpr(*keys, "inline(cells)").selectExpr(*keys, name, "value")
+        # Before a plain `inline` Spark filters out empty arrays, and computes each array again to do so.
+        filled = self.rows.selectExpr(*keys, "inline_outer(cells)").where("slot IS NOT NULL")
+        return filled.selectExpr(*keys, name, "value")
 
     def labelled_rows(self) -> DataFrame:
         """The rows with `cells` as a map from column name to value, for people to read."""

@@ -27,6 +27,7 @@ MAX_RECORD_BYTES = 256 << 20
 _ASSUMPTIONS = ("outside", "inside")
 # Of a line: how many records its split has begun so far, and whether it starts and ends inside quotes.
 _PROGRESS = {"n_begun": "bigint", "starts_open": "boolean", "ends_open": "boolean"}
+_RECORD = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record"
 
 
 class Quoting(NamedTuple):
@@ -51,7 +52,7 @@ class Records(NamedTuple):
     splits: DataFrame
 
 
-def scan_lines(spark: SparkSession, path: str, **options) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """The scan that `read_records` takes. Lines end in LF, so a CR inside quotes is kept."""
     return spark.read.text(path, lineSep="\n", **options)
 
@@ -72,8 +73,22 @@ def read_records(scan: DataFrame, quoting: Quoting, max_record_bytes: int = MAX_
     records = placed.where("NOT spans AND NOT is_blank").select("file_path", "split", "record_no", "value")
     if any_span:
         records = records.unionByName(_stitched(placed.where("spans"), max_record_bytes))
-    record = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record"
-    return Records(records.selectExpr("file_path", "split", "record_no", record), splits.select("file_path", "split"))
+    return Records(records.selectExpr("file_path", "split", "record_no", _RECORD), splits.select("file_path", "split"))
+
+
+def read_unnumbered_records(scan: DataFrame, quoting: Quoting) -> DataFrame:
+    """Just the column `record` of `read_records`. If no line leaves a quote open, no line has to be stored."""
+    if scan.where(_opens_quote(quoting)).count():
+        return read_records(scan, quoting).rows.select("record")
+    return scan.where(~_is_blank()).selectExpr(_RECORD)
+
+
+def _is_blank() -> Column:
+    return ~F.col("value").rlike(r"[^ \t\r]")
+
+
+def _opens_quote(quoting: Quoting) -> Column:
+    return F.col("value").contains(quoting.mark) & F.col("value").rlike(quoting.leaves_open)
 
 
 def _followed_lines(scan: DataFrame, quoting: Quoting) -> DataFrame:
@@ -84,8 +99,8 @@ def _followed_lines(scan: DataFrame, quoting: Quoting) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_id"),
         line,
-        (~line.rlike(r"[^ \t\r]")).alias("is_blank"),
-        (has_mark & line.rlike(quoting.leaves_open)).alias("opens"),
+        _is_blank().alias("is_blank"),
+        _opens_quote(quoting).alias("opens"),
         (~has_mark | F.concat(F.lit(quoting.mark), line).rlike(quoting.leaves_open)).alias("stays_open"),
     )
     progress = f"struct<{', '.join(map(' '.join, _PROGRESS.items()))}>"

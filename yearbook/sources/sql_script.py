@@ -16,7 +16,7 @@ from yearbook.errors import MissingInputError
 from yearbook.functions.sql_text import literal, quote, text_array
 from yearbook.functions.values import computed_once
 from yearbook.sinks.sql_script import DEFINITION, INSERTS
-from yearbook.sources.records import SQL_QUOTING, read_records, scan_lines
+from yearbook.sources.records import SQL_QUOTING, read_unnumbered_records, scan_lines
 from yearbook.storage import files
 
 _IDENTIFIER = r'"(?:[^"]++|"")*+"'
@@ -76,7 +76,7 @@ def _defined_columns(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def _inserts(spark: SparkSession, folder: str) -> DataFrame:
     """Each statement as its `record`, `table_name`, quoted column `names` and as many `literals`."""
-    statements = read_records(scan_lines(spark, f"{folder}/{INSERTS}"), SQL_QUOTING).rows
+    statements = read_unnumbered_records(scan_lines(spark, f"{folder}/{INSERTS}"), SQL_QUOTING)
     parts = F.struct(
         F.regexp_extract("record", rf"\AINSERT INTO ({_IDENTIFIER})", 1).alias("target"),
         F.regexp_extract_all(F.regexp_extract("record", _INSERT, 2), F.lit(_IDENTIFIER), 0).alias("names"),

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from yearbook.errors import MissingInputError
+from yearbook.functions.csv_numbers import number_cells
 from yearbook.functions.csv_text import (
     MISSING_MARKERS,
     WHOLE_NUMBER,
     csv_cell,
+    cut_cells,
     is_missing_cell,
     parse_year_cell,
     split_cells,
@@ -28,7 +30,7 @@ from yearbook.functions.values import computed_once, parse_number, spells_number
 from yearbook.limits import MAX_PLAIN_COLUMNS, collect_bounded
 from yearbook.operators.columns import distinct_names
 from yearbook.operators.skew import lookup_join
-from yearbook.operators.sparse import SparsePanel, packed_cells
+from yearbook.operators.sparse import SparsePanel
 from yearbook.sources.records import CSV_QUOTING, read_records, scan_lines
 from yearbook.standards import KEYS
 from yearbook.storage import files
@@ -45,10 +47,14 @@ _INFERRED_TYPES = {kind.simpleString(): kind for kind in (LongType(), DoubleType
 
 @dataclass(frozen=True)
 class CsvTable:
-    """The cells of CSV files as text. `rows` has `cells` in the order of `names`, beside the record they came from."""
+    """The cells of CSV files as text. `rows` has `cells` in the order of `names`, beside the record they came from.
+
+    If every record is in that order already, `records` has them unsplit.
+    """
 
     names: Sequence[str]
     rows: DataFrame
+    records: DataFrame | None = None
 
     def corrupt_records(self) -> DataFrame:
         """The records that do not fit their header, with the `fault`. They are loaded as far as they go."""
@@ -95,9 +101,12 @@ class CsvTable:
 
     def sparse(self, keys: StructType) -> SparsePanel:
         """The table at any width: its first columns are the `keys`, and all others are read as finite numbers."""
-        numbers = F.transform(F.slice("cells", len(keys) + 1, len(self.names)), parse_number)
+        records = self.records or self.rows.select(F.concat_ws(",", F.transform("cells", csv_cell)).alias("record"))
+        leading, others = cut_cells(F.col("record"), len(keys))
+        cut = records.select(leading.alias("cells"), others.alias("others"))
         columns = [F.expr(self._column(position, key.dataType.simpleString())) for position, key in enumerate(keys)]
-        return SparsePanel(self.rows.select(*columns, packed_cells(numbers)), self.names[len(keys) :])
+        names = self.names[len(keys) :]
+        return SparsePanel(cut.select(*columns, number_cells(F.col("others"), len(names)).alias("cells")), names)
 
     def with_entity(self) -> CsvTable:
         """The same table. If it has no entity column, it describes one entity, which gets the empty name."""
@@ -189,7 +198,8 @@ def scan_csv(spark: SparkSession, path: str) -> CsvTable:
     table = split.select("file_path", "record_no", "record", fault.alias("fault"), cells.alias("cells"))
     keys = [name for name in KEYS if name in labels]
     others = iter(distinct_names([name for name in labels if name not in keys], KEYS))
-    return CsvTable([name if name in keys else next(others) for name in labels], table)
+    names = [name if name in keys else next(others) for name in labels]
+    return CsvTable(names, table, rows.select("record") if len(found) == 1 else None)
 
 
 def read_wide_csv(
