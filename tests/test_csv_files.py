@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.hostile_tables import CELLS, YEAR_CELLS
-from tests.support import add_file, assert_same_rows, file_text, frame, setting
+from tests.support import add_file, assert_same_rows, file_text, frame, rows_of, setting, started_tasks
 from yearbook.errors import MissingInputError
 from yearbook.operators.assembly import assemble_panel
 from yearbook.operators.file_merge import merge_files
@@ -23,6 +23,7 @@ from yearbook.sources.csv_files import (
 )
 from yearbook.sources.wide_csv import read_sources, read_wide_csv
 from yearbook.standards import SINGLE_RUN
+from yearbook.storage import trees
 from yearbook.storage.editions import require_edition
 
 
@@ -81,6 +82,36 @@ def test_a_large_file_is_read_in_many_tasks_as_the_whole_file_parser_reads_it(sp
         assert_same_rows(result(in_splits).drop("file_path"), result(whole).drop("file_path"))
 
 
+def test_many_small_files_share_a_few_tasks(spark, tmp_path):
+    for entity in range(1_000):
+        (tmp_path / str(entity)).mkdir()
+        (tmp_path / str(entity) / "who.csv").write_text(f"year,a\n2000,{entity}\n")
+    with started_tasks(spark) as n_tasks:
+        headers, lines = scan_source_files(spark, str(tmp_path))
+    assert n_tasks() < 200
+    read = lines.join(headers, "file_path").select("entity", "line")
+    assert_same_rows(read, [(str(entity), f"2000,{entity}") for entity in range(1_000)])
+
+
+def test_files_read_whole_or_in_splits_have_the_same_lines(spark, tmp_path, monkeypatch):
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    contents = ["", " \r\n\t\n", f"{mark * 2}year,a\r\r\n\n1,2\r3\r\n{mark}4,5\r", f"{mark}year,a\n" + "2000,1\n" * 500]
+    folder = tmp_path / "a [b]*{c}+%41"
+    folder.mkdir()
+    for name, content in [*((f"{n}.csv", text) for n, text in enumerate(contents)), ("_x.csv", "a"), ("x.txt", "a")]:
+        (folder / name).write_bytes(content.encode())
+
+    def scanned():
+        with setting(spark, "spark.sql.files.maxPartitionBytes", 1_000):
+            headers, lines = scan_source_files(spark, str(tmp_path))
+        return rows_of(headers.drop("splits")), rows_of(lines.drop("split"))
+
+    by_size = scanned()
+    assert list(map(len, by_size)) == [4, 502]
+    monkeypatch.setattr(trees, "_is_open_to_arrow", lambda url: False)
+    assert scanned() == by_size
+
+
 def test_inferred_types(spark):
     content = f'year,gap,text,huge,none,year\n1999.0,1,1,{10**18},,"-1"\n2000,,..,1,NA,+2'
     table = frame(spark, "source_files", files(("A", "x", content), ("B", "x", "year\n"), ("C", "x", "")))

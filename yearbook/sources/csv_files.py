@@ -6,7 +6,8 @@ skipped, a short line ends in empty cells, and cells beyond the header are ignor
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +26,12 @@ from yearbook.functions.sql_text import literal
 from yearbook.functions.values import computed_once, parse_number, spells_number
 from yearbook.sources.records import NO_QUOTING, read_records, scan_lines
 from yearbook.storage import files
+from yearbook.storage.trees import list_tree
 from yearbook.storage.workspace import scratch_table
 
+# A larger file is not read as one value.
+_MAX_WHOLE_BYTES = 8 << 20
+
 _FILE = ("file_path", "entity", "dataset")
 _YEAR_POSITION = "int(nullif(array_position(header, 'year'), 0) - 1) AS year_position"
 
@@ -73,26 +78,19 @@ class SourceFiles(NamedTuple):
 
 
 def scan_source_files(spark: SparkSession, folder: str) -> SourceFiles:
-    """Read the files `<folder>/<entity>/<dataset>.csv`, empty ones included, in one splittable scan.
+    """Read the files `<folder>/<entity>/<dataset>.csv`, empty ones included, however many and however large.
 
     An entity that is no valid folder name can be given as `entity=<percent-encoded>`. The dataset is the file's
     name up to the first dot; `is_first` marks the smallest path among an entity's files of one dataset.
     """
     if not files.exists(spark, folder):
         raise MissingInputError(f"There is no source file: the folder {folder} is absent. Run the fetch stage first.")
-    scan = scan_lines(spark, folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    path = F.expr("regexp_replace(url_decode(replace(file_path, '+', '%2B')), ':/+', ':/')")
-    tables = (*read_records(scan, NO_QUOTING), files.scanned_files(scan).toDF("file_path"))
-    records, splits, listing = (table.withColumn("file_path", path) for table in tables)
-    facts = records.where("record_no = 1").select("file_path", "record")
-    for table in (splits, listing):
-        facts = facts.unionByName(table, allowMissingColumns=True)
+    firsts, lines = (reduce(DataFrame.unionByName, tables) for tables in zip(*_read_by_size(spark, folder)))
     parent = "split_part(file_path, '/', -2)"
     encoded = f"try_url_decode(replace(substring({parent}, 8), '+', '%2B'))"
-    header = F.coalesce(split_cells(F.max("record")), F.array()).alias("header")
+    header = F.coalesce(split_cells(F.col("record")), F.array()).alias("header")
     headers = (
-        facts.groupBy("file_path")
-        .agg(header, F.collect_list("split").alias("splits"))
+        firsts.select("file_path", header, "splits")
         .selectExpr(
             "*",
             f"coalesce(if(startswith({parent}, 'entity='), {encoded}, NULL), {parent}) AS entity",
@@ -101,10 +99,53 @@ def scan_source_files(spark: SparkSession, folder: str) -> SourceFiles:
         )
         .selectExpr("*", "file_path = min(file_path) OVER (PARTITION BY entity, dataset) AS is_first")
     )
-    lines = records.where("record_no > 1").selectExpr("file_path", "split", "record_no - 1 AS row_no", "record AS line")
     return SourceFiles(scratch_table(headers), lines)
 
 
+def _read_by_size(spark: SparkSession, folder: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Small files are read whole, thousands to a task, and the others in splits.
+
+    Each way gives a table of `file_path`, first `record` and `splits`, and one of `SourceFiles.lines`.
+    """
+    tree = list_tree(spark, folder)
+    if tree is None:
+        yield _read_in_splits(scan_lines(spark, folder, recursiveFileLookup=True, pathGlobFilter="*.csv"))
+        return
+    tree = tree.where(F.col("file_path").endswith(".csv"))
+    is_small = F.col("n_bytes") <= min(_MAX_WHOLE_BYTES, files.split_size(spark))
+    yield _read_whole(tree.where(is_small).contents())
+    if large := tree.listing.where(~is_small).select("file_path").collect():
+        yield _read_in_splits(scan_lines(spark, [files.without_wildcards(path) for (path,) in large]))
+
+
+def _read_whole(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    text = F.concat(F.regexp_replace("content", r"\A\uFEFF", ""), F.lit("\n"))
+    lines = F.filter(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), lambda line: line.rlike(r"[^ \t\r]"))
+    split = contents.select(_plain_path(F.col("file_path")), lines.alias("lines"))
+    stored = scratch_table(split.selectExpr("file_path", "posexplode_outer(lines) AS (row_no, line)"))
+    return (
+        stored.where("nvl(row_no, 0) = 0").selectExpr("file_path", "line AS record", "array(0L) AS splits"),
+        stored.where("row_no > 0").selectExpr("file_path", "0L AS split", "bigint(row_no) AS row_no", "line"),
+    )
+
+
+def _read_in_splits(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    path = _plain_path(F.expr("url_decode(replace(file_path, '+', '%2B'))"))
+    tables = (*read_records(scan, NO_QUOTING), files.scanned_files(scan).toDF("file_path"))
+    records, splits, listing = (table.withColumn("file_path", path) for table in tables)
+    facts = records.where("record_no = 1").select("file_path", "record")
+    for table in (splits, listing):
+        facts = facts.unionByName(table, allowMissingColumns=True)
+    return (
+        facts.groupBy("file_path").agg(F.max("record").alias("record"), F.collect_list("split").alias("splits")),
+        records.where("record_no > 1").selectExpr("file_path", "split", "record_no - 1 AS row_no", "record AS line"),
+    )
+
+
+def _plain_path(url: Column) -> Column:
+    return F.regexp_replace(url, ":/+", ":/").alias("file_path")
+
+
 def held_files(source_files: DataFrame) -> SourceFiles:
     """The files that a table holds. Each is one value there, and so one split."""
     split = split_files(source_files)
