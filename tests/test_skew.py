@@ -140,6 +140,25 @@ def test_versions_of_a_cell_that_is_refreshed_without_end(spark):
     assert_same_rows(cell_versions(table), [*expected, ("B", "X", 2000, 1, 5.0, at(), None)])
 
 
+@pytest.mark.parametrize("limit", [0, 8, 1_000])
+def test_versions_with_null_keys_and_repeats_are_the_same_crowded_or_not(spark, limit):
+    readings = [(1.0, None), (2.0, None), (2.0, at(0)), (0.5, at(0)), (3.0, at(0, 5)), (NAN, at(1)), (2.0, at(2))]
+    versions = [(1, 2.0, None, at(0, 5)), (2, 3.0, at(0, 5), at(2)), (3, 2.0, at(2), None)]
+    copies = {("A", "X", 2000): 1, (None, "X", 2000): 2, ("A", None, None): 2, (None, None, 2000): 1, ("", "", 0): 3}
+    rows = [(entity, year, code, *row) for (entity, code, year), n in copies.items() for row in readings * n]
+    table = frame(spark, "observations", [*rows, ("B", 2000, "X", None, at()), ("B", 2001, "X", INF, at())])
+    with setting(spark, GROUP_LIMIT_SETTING, limit):
+        assert_same_rows(cell_versions(table), [(*cell, *version) for cell in copies for version in versions])
+        assert cell_versions(table.limit(0)).collect() == []
+
+
+def test_versions_of_a_crowded_cell_are_spread_over_tasks(spark):
+    columns = ["'A' AS entity", "2000 AS year", "'X' AS code", "double(id) AS value"]
+    log = spark.range(2_400).selectExpr(*columns, "timestamp_seconds(id * 3600) AS fetched_at")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert largest_partition(cell_versions(log)) < 800
+
+
 def test_what_must_be_small_is_refused_rather_than_cut_short(spark):
     assert len(limits.collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(TooLargeError, match="more than 5 rows"):

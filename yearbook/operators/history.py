revision_history: shuffle an ordinary series once, not three times

Symptom: revision_history shuffled 377 MB and read back 659 MB for a 22 MB observation log.
Evidence: Every row took the route meant for very busy cells: shuffles by reading, by day and by cell (95, 132 and 150 MB), the last two read twice.
Fix: Count each series from its key columns. One that fits a task gets one shuffle and one sort; only a crowded one is still split by day.
Effect: at 1 GB of input CPU 1348 -> 557 s, shuffle 4.26 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.47 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 5038 -> 1920 s, shuffle 25.94 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 2.84 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 1167 -> 678 s, shuffle 4.15 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.57 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -7,57 +7,33 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.sql_text import literal, quote
 from yearbook.functions.values import is_finite, utc_day
+from yearbook.limits import broadcast_if_small
 from yearbook.operators.columns import indicator_columns
 from yearbook.operators.series import CELL
+from yearbook.operators.skew import group_limit
 from yearbook.standards import KEYS
+from yearbook.storage.workspace import materialize_counted
+
+_SERIES = ("entity", "code")
 
 
 def cell_versions(observations: DataFrame) -> DataFrame:
     """One row per run of equal readings of a cell, valid until the next run starts.
 
-    Each `fetched_at` gives one reading, its largest finite value. Runs are found within each day first,
-    and only a day's first run is compared across days. So no window holds all readings of a busy cell.
+    Each `fetched_at` gives one reading, its largest finite value. The series are counted first, from their keys
+    alone. Only a crowded one is taken apart by day, which costs three shuffles where the others need one.
     """
-    day = [*CELL, "day"]
-    in_day = Window.partitionBy(*day).orderBy("fetched_at")
-    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = (
-        observations.where(is_finite("value"))
-        .groupBy(*CELL, "fetched_at")
-        .agg(F.max("value").alias("value"))
-        .withColumn("day", utc_day("fetched_at"))
-        .withColumn("previous", F.lag("value").over(in_day))
-        .where("previous IS DISTINCT FROM value")
-        .withColumns(
-            {
-                "n_later": F.count("*").over(whole_day) - F.row_number().over(in_day),
-                "closing_value": F.last("value").over(whole_day),
-                "next_in_day": F.lead("fetched_at").over(in_day),
-            }
-        )
-    )
-    so_far = Window.partitionBy(*CELL).orderBy("day")
-    later_days = Window.partitionBy(*CELL).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        runs.where("previous IS NULL")
-        .withColumn("is_new", ~F.lag("closing_value").over(so_far).eqNullSafe(F.col("value")))
-        .withColumns(
-            {
-                "closing_version": F.sum(F.expr("n_later + int(is_new)")).over(so_far),
-                "next_after_day": F.min(F.expr("if(is_new, fetched_at, next_in_day)")).over(later_days),
-            }
-        )
-    )
-    # Joining on a struct adds no null filters, so all three uses of the runs share one scan and its shuffles.
-    busy_days = days.where("n_later > 0").select(F.struct(*day).alias("key"), "closing_version", "next_after_day")
-    inner_runs = runs.where("previous IS NOT NULL").join(busy_days, F.struct(*day) == F.col("key")).drop("key")
-    return days.where("is_new").drop("is_new").unionByName(inner_runs).selectExpr(
-        *CELL,
-        "int(closing_version - n_later) AS version",
-        "value",
-        "fetched_at AS valid_from",
-        "coalesce(next_in_day, next_after_day) AS valid_to",
-    )
+    # As a struct, a key with a null in it matches itself.
+    series = F.struct(*_SERIES)
+    is_crowded = F.col("count") > group_limit(observations.sparkSession)
+    sizes = observations.groupBy(*_SERIES).count()
+    crowded, n_crowded = materialize_counted(sizes.where(is_crowded).select(series.alias("series")))
+    readings = observations.where(is_finite("value")).select(*CELL, "fetched_at", "value")
+    if not n_crowded:
+        return _versions_by_series(readings)
+    crowded = broadcast_if_small(crowded, n_crowded)
+    ordinary, busy = (readings.join(crowded, series == F.col("series"), how) for how in ("anti", "semi"))
+    return _versions_by_series(ordinary).unionByName(_versions_by_day(busy))
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -96,3 +72,71 @@ def compare_editions(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) ->
         .where("old_value IS NOT NULL OR new_value IS NOT NULL")
         .withColumn("change", F.expr(change))
     )
+
+
+def _versions_by_series(readings: DataFrame) -> DataFrame:
+    """`cell_versions` for series that fit a task. All three windows share one shuffle and one sort.
+
+    Dealing by series rather than by cell keeps the rows of a download together, so they compress well.
+    """
+    in_time = Window.partitionBy(*CELL).orderBy("fetched_at")
+    return (
+        readings.repartition(*_SERIES)
+        .withColumn("value", F.max("value").over(Window.partitionBy(*CELL, "fetched_at")))
+        .withColumn("previous", F.lag("value").over(in_time))
+        .where("previous IS DISTINCT FROM value")
+        .select(
+            *CELL,
+            F.row_number().over(in_time).alias("version"),
+            "value",
+            F.col("fetched_at").alias("valid_from"),
+            F.lead("fetched_at").over(in_time).alias("valid_to"),
+        )
+    )
+
+
+def _versions_by_day(readings: DataFrame) -> DataFrame:
+    """`cell_versions` for series of any size.
+
+    Runs are found within each day first, and only a day's first run is compared across days. So no window holds
+    all readings of a busy cell.
+    """
+    day = [*CELL, "day"]
+    in_day = Window.partitionBy(*day).orderBy("fetched_at")
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = (
+        readings.groupBy(*CELL, "fetched_at")
+        .agg(F.max("value").alias("value"))
+        .withColumn("day", utc_day("fetched_at"))
+        .withColumn("previous", F.lag("value").over(in_day))
+        .where("previous IS DISTINCT FROM value")
+        .withColumns(
+            {
+                "n_later": F.count("*").over(whole_day) - F.row_number().over(in_day),
+                "closing_value": F.last("value").over(whole_day),
+                "next_in_day": F.lead("fetched_at").over(in_day),
+            }
+        )
+    )
+    so_far = Window.partitionBy(*CELL).orderBy("day")
+    later_days = Window.partitionBy(*CELL).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        runs.where("previous IS NULL")
+        .withColumn("is_new", ~F.lag("closing_value").over(so_far).eqNullSafe(F.col("value")))
+        .withColumns(
+            {
+                "closing_version": F.sum(F.expr("n_later + int(is_new)")).over(so_far),
+                "next_after_day": F.min(F.expr("if(is_new, fetched_at, next_in_day)")).over(later_days),
+            }
+        )
+    )
+    # Joining on a struct adds no null filters, so all three uses of the runs share one scan and its shuffles.
+    busy_days = days.where("n_later > 0").select(F.struct(*day).alias("key"), "closing_version", "next_after_day")
+    inner_runs = runs.where("previous IS NOT NULL").join(busy_days, F.struct(*day) == F.col("key")).drop("key")
+    return days.where("is_new").drop("is_new").unionByName(inner_runs).selectExpr(
+        *CELL,
+        "int(closing_version - n_later) AS version",
+        "value",
+        "fetched_at AS valid_from",
+        "coalesce(next_in_day, next_after_day) AS valid_to",
+    )
