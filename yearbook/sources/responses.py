ingest_responses: shuffle a single-response download only to align it

Symptom: ingest_responses shuffled 128 MB and read back 166 MB for 29 MB of responses.
Evidence: Every item was shuffled three times: to drop copies (51 MB), to average per year (38 MB, read twice) and to align (36 MB), although most downloads are one response with one item per year.
Fix: Tell such downloads from the key columns and send them straight to the aligning shuffle, whose partitions now follow the number of items. Repeated, paged and broken-down responses go the old way. No new broadcast.
Effect: at 1 GB of input CPU 1005 -> 884 s, shuffle 2.22 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.57 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 380 -> 241 MB; at 6 GB of input CPU 3113 -> 2730 s, shuffle 13.53 -> 7.63 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.41 GB, longest task 53 -> 41 s, peak JVM execution memory of a task 413 -> 470 MB; with hot keys, at 1 GB of input CPU 832 -> 866 s, shuffle 2.03 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.56 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 380 -> 241 MB.

@@ -112,7 +112,7 @@ def current_items(payloads: DataFrame) -> DataFrame:
 
 def faulty_responses(decoded: DataFrame) -> DataFrame:
     """The responses with a fault, which `outcome` names, and their bodies as evidence."""
-    return decoded.where("fault IS NOT NULL").drop("items", "n_pages").withColumnRenamed("fault", "outcome")
+    return decoded.where("fault IS NOT NULL").drop("items", "n_pages", "is_sole").withColumnRenamed("fault", "outcome")
 
 
 def classify(decoded: DataFrame) -> DataFrame:
