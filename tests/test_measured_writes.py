@@ -4,12 +4,18 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pytest
 from pyspark import TaskContext
 
-from tests.support import counted, frame, rows_of
+from tests.samples import PANEL_SCHEMA, panel_row
+from tests.support import INF, add_file, counted, file_text, frame, rows_of
+from yearbook import limits
+from yearbook.operators.columns import derive_product
+from yearbook.plans.panel import exports
 from yearbook.session import build_session
 from yearbook.sinks.bundle import write_bundle
-from yearbook.sinks.sql_script import ScriptFormat
+from yearbook.sinks.sql_script import ScriptFormat, column_definitions, create_table_statement
+from yearbook.sources.tables import load_table
 from yearbook.storage.editions import new_edition, require_edition
 
 
@@ -30,6 +36,36 @@ def test_a_panel_without_rows_is_documented_too(spark, out):
     assert rows_of(edition.read("dictionary").select("column_name", "non_null_count")) == [("year", 0)]
 
 
+def test_the_definition_of_an_archive_costs_no_scan(spark, out, monkeypatch):
+    panel, n_read = counted(frame(spark, PANEL_SCHEMA, [panel_row(entity, 2000) for entity in "CAB"]))
+    monkeypatch.setattr(exports, "load_table", lambda *_: panel)
+    assert exports.restore_sql_script(spark, "unused", out).count() == 3
+    # One scan finds the ranges of the sort and one fills them.
+    assert n_read.value == 2 * 3
+    inserts = file_text(f"{require_edition(spark, f'{out}/exports/archive').path}/sql/inserts")
+    assert inserts.split("'")[1::2] == ["A", "B", "C"]
+
+
+ODD_ROWS = [
+    *[panel_row("B", 2000, True, "x" * 300, total_population=1e9, gdp_per_capita_usd=1.0, net_migration=1.0)] * 2,
+    panel_row(None, None, False, None, total_population=2.0, gdp_per_capita_usd=3.0, net_migration=INF),
+]
+
+
+@pytest.mark.parametrize(
+    ("rows", "places", "max_columns"), [(ODD_ROWS, None, 300), (ODD_ROWS, 4, 300), (ODD_ROWS, 4, 3), ([], None, 300)]
+)
+def test_an_archive_is_defined_as_by_a_scan(spark, data, out, monkeypatch, rows, places, max_columns):
+    monkeypatch.setattr(limits, "MAX_PLAIN_COLUMNS", max_columns)
+    add_file(data, "panel", rows, PANEL_SCHEMA)
+    restored = exports.restore_sql_script(spark, str(data), out, "t", places)
+    assert rows_of(restored.select("entity", "year", "note")) == rows_of([(*row[:2], row[-1]) for row in rows])
+    panel = load_table(spark, str(data), "panel")
+    panel = derive_product(panel, "total_gdp_usd", "total_population", "gdp_per_capita_usd")
+    definition = Path(require_edition(spark, f"{out}/exports/archive").path, "sql/create_table.sql").read_text()
+    assert definition == create_table_statement(column_definitions(panel, as_inserted=True, places=places), "t")
+
+
 def test_rows_of_a_task_that_fails_and_is_tried_again_count_once(spark, out):
     # The session of the other tests does not try a task again.
     code = f"from tests.test_measured_writes import publish_with_failures; publish_with_failures({out!r})"

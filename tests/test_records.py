@@ -7,10 +7,10 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, physical_plan, rows_of, setting
+from tests.support import assert_same_rows, physical_plan, rows_of, setting, started_tasks
 from yearbook.errors import MissingInputError
 from yearbook.plans.panel.validation import validate_panel_file
-from yearbook.sources.records import CSV_QUOTING, SQL_QUOTING, read_records, scan_lines
+from yearbook.sources.records import CSV_QUOTING, SQL_QUOTING, read_records, read_unnumbered_records, scan_lines
 from yearbook.sources.wide_csv import scan_csv
 from yearbook.storage.editions import require_edition
 
@@ -49,6 +49,24 @@ def test_statements_are_cut_outside_of_texts_names_and_comments(spark, tmp_path,
     assert rows_of(records.select("record_no", "record")) == list(enumerate(statements, start=1))
 
 
+def test_the_search_for_an_open_quote_ends_at_the_first(spark, tmp_path, tiny_splits, monkeypatch):
+    (tmp_path / "script.sql").write_text("VALUES ('two\nlines');\n" * 500)
+    scan = scan_lines(spark, str(tmp_path))
+    stitched = read_records(scan, SQL_QUOTING)
+    monkeypatch.setattr("yearbook.sources.records.read_records", lambda *_: stitched)
+    with started_tasks(spark) as n_tasks:
+        found = read_unnumbered_records(scan, SQL_QUOTING)
+    assert n_tasks() == 1 < scan.rdd.getNumPartitions()
+    assert rows_of(found) == [("VALUES ('two\nlines');",)] * 500
+
+
+def test_an_open_quote_is_found_in_the_last_split_too(spark, tmp_path, tiny_splits):
+    statements = [*["VALUES ('one line');"] * 500, "VALUES ('two\nlines');"]
+    (tmp_path / "script.sql").write_text("\n".join(statements))
+    found = read_unnumbered_records(scan_lines(spark, str(tmp_path)), SQL_QUOTING)
+    assert rows_of(found) == [(statement,) for statement in statements]
+
+
 def test_lines_that_are_whole_records_are_not_shuffled(spark, tmp_path):
     (tmp_path / "file.csv").write_text('a,b\n1,"x,y"\n')
     assert "Exchange hash" not in physical_plan(scan_csv(spark, str(tmp_path)).rows)

restore_sql_script: drop two scans that only answered a question

Symptom: restore_sql_script read 3.93 million rows to archive and restore a panel of 0.49 million.
Evidence: Of eight full passes, one scanned the panel only for column types, and one ran a pattern over all 243 MB of the script only to learn whether any text spans lines.
Fix: Measure the table definition on the rows as the inserts are written, and end the search for a line break at the first one. The notes list the figures and remaining costs, also for the two shuffle changes before this one.
Effect: at 1 GB of input CPU 665 -> 618 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 3.75 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2816 -> 2363 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 37.75 -> 22.52 GB, longest task 45 -> 52 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 596 -> 554 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 3.75 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -14,6 +14,7 @@ from yearbook.sinks.sql_script import (
     insert_statement,
     write_definition,
     write_inserts,
+    write_script,
 )
 from yearbook.sources.sql_script import read_sql_script
 from yearbook.sources.tables import load_descriptions, load_table
@@ -62,8 +63,7 @@ def restore_sql_script(
     for name, factors in STAGED_RUN.products.items():
         panel = derive_product(panel, name, *factors)
     with new_edition(spark, f"{output_folder(spark, output_dir)}/exports/archive") as edition:
-        write_inserts(edition, sort_rows(panel), table, places)
-        write_definition(edition, column_definitions(panel, as_inserted=True, places=places), table)
+        write_script(edition, panel, table, places)
     return read_sql_script(spark, edition.path)
 
 

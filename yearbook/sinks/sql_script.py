@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ from yearbook.functions.sql_text import finite, is_floating, literal, quote, tex
 from yearbook.functions.values import is_finite
 from yearbook.limits import is_wide
 from yearbook.operators.measures import measure_columns
+from yearbook.operators.ordering import sort_rows
 from yearbook.storage.editions import Draft
 
 DEFINITION = "sql/create_table.sql"
@@ -32,12 +33,17 @@ class ScriptFormat(NamedTuple):
     places: int | None = DECIMAL_PLACES
 
 
-def column_definitions(df: DataFrame, as_inserted: bool = False, places: int | None = DECIMAL_PLACES) -> DataFrame:
+def column_definitions(
+    df: DataFrame, as_inserted: bool = False, places: int | None = DECIMAL_PLACES, measured: DataFrame | None = None
+) -> DataFrame:
     """Per column: `ordinal`, the narrowest standard `sql_type` that holds its values, `nullability`.
 
     Null and NaN make a column nullable. With `as_inserted` so do infinities, which inserts give as NULL.
-    Doubles become decimals with `places` places, or stay doubles with `None`.
+    Doubles become decimals with `places` places, or stay doubles with `None`. If a write has already `measured` the
+    `definitions_aggregate`, `df` is not scanned.
     """
+    if measured is not None:
+        return measured.select(F.inline("definitions"))
     if not is_wide(df):
         return df.agg(definitions_aggregate(df, as_inserted, places)).select(F.inline("definitions"))
     sql_type = f"""
@@ -113,9 +119,32 @@ def number_type(largest: str, places: int | None) -> str:
     return f"if({largest} >= {literal(limit)}, 'DECIMAL(38,{places})', '{narrow}')"
 
 
-def write_inserts(edition: Draft, df: DataFrame, table: str, places: int | None = DECIMAL_PLACES) -> None:
-    """Write the statements under `sql/inserts/`, in the order of `df`."""
-    edition.build_and_write(INSERTS, lambda: df.select(insert_statement(df, table, places)), "text")
+def write_script(edition: Draft, df: DataFrame, table: str, places: int | None = DECIMAL_PLACES) -> None:
+    """Write the inserts, ordered by entity and year, and a definition that fits them.
+
+    The definition is measured on the rows as they are written. Only a very wide table is scanned for it.
+    """
+    fitting = None if is_wide(df) else definitions_aggregate(df, as_inserted=True, places=places)
+    measured = write_inserts(edition, sort_rows(df), table, places, fitting)
+    definitions = column_definitions(df, as_inserted=True, places=places, measured=measured() if measured else None)
+    write_definition(edition, definitions, table)
+
+
+def write_inserts(
+    edition: Draft, df: DataFrame, table: str, places: int | None = DECIMAL_PLACES, aggregate: Column | None = None
+) -> Callable[[], DataFrame] | None:
+    """Write the statements under `sql/inserts/`, in the order of `df`.
+
+    An `aggregate` is taken on the way, and returned as by `Draft.write_measured`.
+    """
+
+    def statements(rows: DataFrame) -> DataFrame:
+        return rows.select(insert_statement(rows, table, places))
+
+    if aggregate is not None:
+        return edition.write_measured(INSERTS, df, "text", aggregate, render=statements)
+    edition.build_and_write(INSERTS, lambda: statements(df), "text")
+    return None
 
 
 def write_definition(edition: Draft, definitions: DataFrame, table: str) -> None:

@@ -77,8 +77,11 @@ def read_records(scan: DataFrame, quoting: Quoting, max_record_bytes: int = MAX_
 
 
 def read_unnumbered_records(scan: DataFrame, quoting: Quoting) -> DataFrame:
-    """Just the column `record` of `read_records`. If no line leaves a quote open, no line has to be stored."""
-    if scan.where(_opens_quote(quoting)).count():
+    """Just the column `record` of `read_records`. If no line leaves a quote open, no line has to be stored.
+
+    The search for such a line ends at the first one.
+    """
+    if scan.where(_opens_quote(quoting)).take(1):
         return read_records(scan, quoting).rows.select("record")
     return scan.where(~_is_blank()).selectExpr(_RECORD)
 
